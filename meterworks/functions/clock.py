@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 HOURS_PER_DAY = 24
 MONTH_FIRST = "MM/dd/yyyy HH:mm"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _STANDARD = _DATE + r" \d\d:\d\d\z"
 _YEAR_FIRST = _DATE + r"(?:[ T]\d\d?:\d\d(?::\d\d)?)?\z"
@@ -87,7 +88,7 @@ def hour_number(time: Column | str) -> Column:
 def start_of_hour_number(number: Column | str) -> Column:
     """The inverse of ``hour_number``."""
     number = F.col(number) if isinstance(number, str) else number
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 HOUR") * number
+    return F.expr(_EPOCH) + F.expr("INTERVAL 1 HOUR") * number
 
 
 def hour_start(time: Column | str) -> Column:
@@ -106,11 +107,17 @@ def utc_candidates(time: Column, zone: str) -> tuple[Column, Column]:
     The two are equal for an ordinary time, differ in the repeated autumn hour and are null in the skipped
     spring hour.
     """
-    local, utc, day = F.lit(zone), F.lit("UTC"), F.expr("INTERVAL 24 HOURS")
+    # convert_timezone would say this directly, but looks the zone up again for every row.
+    epoch, microsecond = F.expr(_EPOCH), F.expr("INTERVAL '0.000001' SECOND")
+    shown, day = F.call_function("div", time - epoch, microsecond), 86_400_000_000
+
+    def to_utc(micros: Column) -> Column:
+        return F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(micros), zone))
 
     def if_shown(instant: Column) -> Column:
-        return F.when(F.convert_timezone(utc, local, instant) == time, instant)
+        on_clock = F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(instant), zone))
+        return F.when(on_clock == shown, epoch + microsecond * instant)
 
-    earlier = if_shown(F.convert_timezone(local, utc, time))
-    with_next_offset = if_shown(F.convert_timezone(local, utc, time + day) - day)
-    return earlier, F.coalesce(with_next_offset, earlier)
+    earlier = if_shown(to_utc(shown))
+    with_next_days_offset = if_shown(to_utc(shown + day) - day)
+    return earlier, F.coalesce(with_next_days_offset, earlier)

@@ -32,11 +32,6 @@ def is_missing_text(text: Column | str) -> Column:
     return F.coalesce(F.trim(text).isin(*MISSING_TOKENS), F.lit(True))
 
 
-def is_invalid_text(text: Column | str) -> Column:
-    """True for junk: text that is neither a finite decimal nor a way of saying "no value"."""
-    return coerce_kwh(text).isNull() & ~is_missing_text(text)
-
-
 def coerce_kwh(text: Column | str, strict: bool = False) -> Column:
     """The finite decimal in ``text``, else null. With ``strict``, junk fails the job.
 

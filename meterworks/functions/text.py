@@ -14,6 +14,11 @@ _FIELD = rf'\G,((?:[^",]++|{_QUOTED})*+)'
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value``, shielded from filter pushdown, which would otherwise repeat its parsing in every later filter."""
+    return F.explode(F.array(value))
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower A to Z and leave every other character alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -24,10 +24,10 @@ def merge_overlapping_exports(listing: DataFrame, lines: DataFrame, readings_tab
     """
     table = Table(readings_table, READINGS_BY_DAY)
     with briefly_checkpointed(readable_lines(listing, lines)) as readings:
-        if not table.exists(lines.sparkSession):
-            table.replace(readings.limit(0))
-        for (run_date,) in readings.select(RUN_DATE).distinct().orderBy(RUN_DATE).collect():
+        for run_date in sorted(row.run_date for row in readings.select(RUN_DATE).distinct().collect()):
             table.merge(readings.where(F.col(RUN_DATE) == run_date), merge_exports)
+        if not table.exists(lines.sparkSession):
+            table.replace(readings)
 
 
 def quarantine_export_lines(listing: DataFrame, lines: DataFrame, clean_table: str, quarantine_table: str) -> None:

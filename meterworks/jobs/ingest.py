@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,9 @@ from meterworks.operators.exports import CSV_SUFFIX
 from meterworks.operators.imputation import impute_mean
 from meterworks.operators.landing import OBJECT_KEY
 from meterworks.schemas import EXPORT, METER, RAW_KWH, RAW_TIME, RUN_DATE
-from meterworks.session import briefly_checkpointed
+from meterworks.session import briefly_checkpointed, settings_in_force
 from meterworks.sinks.folders import record
-from meterworks.sources.drop_folder import read_daily_exports, read_history_exports
+from meterworks.sources.drop_folder import read_daily_exports, read_history_exports, run_folder, small_file_settings
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +41,17 @@ def record_daily_verdicts(verdicts: DataFrame, landing_folder: str, batch: str)
     record(non_numeric, landing_folder, "non_numeric_exports", batch)
 
 
+@contextmanager
+def _read_once(lines: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Gather the lines of many small files into a few large ones, and fail if there was no export at all."""
+    with ExitStack() as stack:
+        with settings_in_force(lines.sparkSession, small_file_settings(lines.sparkSession)):
+            lines = stack.enter_context(briefly_checkpointed(lines))
+        if not lines.take(1):
+            raise FileNotFoundError(f"No export found in {folder}")
+        yield lines
+
+
 @contextmanager
 def _imputed(objects: DataFrame, impute: bool) -> Iterator[DataFrame]:
     if not impute:
@@ -61,8 +72,9 @@ def clean_daily(
 
     Junk kWh is reported and landed as null. With ``impute``, nulls get the mean of that meter's day.
     """
+    folder = drop_folder if run_date is None else run_folder(drop_folder, run_date)
     with (
-        briefly_checkpointed(read_daily_exports(spark, drop_folder, run_date)) as lines,
+        _read_once(cleaning.type_daily_lines(read_daily_exports(spark, folder)), folder) as lines,
         briefly_checkpointed(cleaning.latest_verdicts(cleaning.daily_verdicts(lines))) as verdicts,
         _imputed(cleaning.daily_objects(lines, verdicts), impute) as objects,
     ):
@@ -106,13 +118,13 @@ def backfill(
     if span.status != "ok":
         raise ValueError(f"The range from {from_date} to {to_date} is {span.status}")
     name = span.batch_label + OBJECT_SUFFIX
+    typed = cleaning.type_history_lines(read_history_exports(spark, history_folder), reject_junk_kwh)
     with (
-        briefly_checkpointed(read_history_exports(spark, history_folder)) as lines,
-        briefly_checkpointed(cleaning.history_verdicts(lines, reject_junk_kwh)) as verdicts,
-        _imputed(cleaning.history_objects(lines, verdicts, name, span.from_date, span.to_date), impute) as objects,
+        _read_once(typed, history_folder) as lines,
+        briefly_checkpointed(cleaning.rejected_histories(lines)) as rejected,
+        _imputed(cleaning.history_objects(lines, rejected, name, span.from_date, span.to_date), impute) as objects,
     ):
         land_objects(objects, landing_folder)
-        rejected = verdicts.select(METER, "reason").dropna(subset=["reason"])
         record(rejected, landing_folder, "rejected_histories", span.batch_label)
     log.info("Landed history %s in %s", span.batch_label, landing_folder)
     return span.batch_label

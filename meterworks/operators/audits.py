@@ -14,7 +14,7 @@ from meterworks.functions.clock import (
 )
 from meterworks.functions.dates import run_window
 from meterworks.functions.kwh import coerce_kwh, is_missing_text
-from meterworks.functions.text import ascii_lower
+from meterworks.functions.text import ascii_lower, evaluated_once
 from meterworks.operators.cleaning import has_no_timestamp
 from meterworks.operators.exports import drop_pii
 from meterworks.operators.skew import lookup
@@ -87,7 +87,7 @@ def wall_clock_to_utc(history_lines: DataFrame, zone: str) -> DataFrame:
     """
     earlier, later = utc_candidates(F.col(TIME), zone)
     lines = (
-        history_lines.select(METER, LINE, parse_timestamp_lenient(RAW_TIME).alias(TIME))
+        history_lines.select(METER, LINE, evaluated_once(parse_timestamp_lenient(RAW_TIME)).alias(TIME))
         .dropna(subset=[TIME])
         .withColumns({"earlier": earlier, "later": later})
     )

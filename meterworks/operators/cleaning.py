@@ -1,8 +1,8 @@
 """From raw export lines to typed readings that are ready to land.
 
-Cleaning has two halves. A *verdict* judges each export as a whole, in one aggregation, and gives the ``reason``
-if it is rejected. The lines of the accepted exports are then typed. Lines may carry a ``file_problem`` from
-the CSV reader, which rejects their export too.
+Cleaning has three steps. Lines are typed, which leaves no raw text behind and notes each line's ``problem``.
+A *verdict* then judges each export as a whole and gives the ``reason`` if it is rejected. Last, the lines of the
+accepted exports become landing rows. A ``file_problem`` from the CSV reader counts as a problem too.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.clock import parse_timestamp, parse_timestamp_lenient, to_interval_day
 from meterworks.functions.dates import day_object_name, kept_day
-from meterworks.functions.kwh import coerce_kwh, is_invalid_text, is_missing_text
+from meterworks.functions.kwh import coerce_kwh, is_missing_text
 from meterworks.operators.csv_exports import FILE_PROBLEM
 from meterworks.operators.date_ranges import between_days
 from meterworks.operators.exports import EXPORT_ORDER, drop_pii, listed_lines
 from meterworks.operators.skew import lookup
-from meterworks.operators.versions import newest_version
+from meterworks.operators.versions import latest_row, newest_version
 from meterworks.schemas import DAY, EXPORT, KWH, LINE, METER, OBJECT, RAW_KWH, RAW_TIME, RUN_DATE, TIME
 
 
@@ -39,12 +39,17 @@ def filter_day(lines: DataFrame) -> DataFrame:
     return lines.where(is_on_day(kept_day(RUN_DATE)))
 
 
-def numeric_counts(counted: Column) -> list[Column]:
-    """Aggregates ``n_rows``, ``n_missing``, ``n_invalid`` and ``is_numeric`` over the lines that are ``counted``."""
-    n_invalid = F.count_if(counted & is_invalid_text(RAW_KWH))
+def with_kwh(lines: DataFrame) -> DataFrame:
+    """Add the kWh as a number, and ``kwh_kind``: whether its text was ``valid``, ``missing`` or ``invalid``."""
+    kind = F.when(F.isnotnull(KWH), "valid").when(is_missing_text(RAW_KWH), "missing").otherwise("invalid")
+    return lines.withColumn(KWH, coerce_kwh(RAW_KWH)).withColumn("kwh_kind", kind)
+
+
+def _numeric_counts(counted: Column) -> list[Column]:
+    n_missing, n_invalid = (F.count_if(counted & (F.col("kwh_kind") == kind)) for kind in ("missing", "invalid"))
     return [
         F.count_if(counted).alias("n_rows"),
-        F.count_if(counted & is_missing_text(RAW_KWH)).alias("n_missing"),
+        n_missing.alias("n_missing"),
         n_invalid.alias("n_invalid"),
         (n_invalid == 0).alias("is_numeric"),
     ]
@@ -52,65 +57,64 @@ def numeric_counts(counted: Column) -> list[Column]:
 
 def check_numeric(lines: DataFrame, keys: Sequence[str] = (EXPORT,)) -> DataFrame:
     """Whether each export's kWh column is numeric. Placeholders are counted apart from junk and do not spoil it."""
-    return lines.groupBy(*keys).agg(*numeric_counts(F.lit(True)))
+    return with_kwh(lines).groupBy(*keys).agg(*_numeric_counts(F.lit(True)))
 
 
-def _reason(lines: DataFrame, line_problem: Column) -> Column:
-    file_problem = F.min(FILE_PROBLEM) if FILE_PROBLEM in lines.columns else F.lit(None)
-    return F.coalesce(file_problem, F.min(F.when(F.isnotnull(LINE), line_problem))).alias("reason")
+def _problem(lines: DataFrame, bad_timestamp: Column, bad_kwh: Column) -> Column:
+    of_line = F.when(has_no_timestamp(), "no_timestamp").when(bad_timestamp, "bad_timestamp").when(bad_kwh, "bad_kwh")
+    of_file = F.col(FILE_PROBLEM) if FILE_PROBLEM in lines.columns else F.lit(None)
+    return F.coalesce(of_file, F.when(F.isnotnull(LINE), of_line)).alias("problem")
 
 
-def daily_verdicts(lines: DataFrame) -> DataFrame:
-    """Judge each daily export and count the kWh of its kept day.
+def type_daily_lines(lines: DataFrame) -> DataFrame:
+    """Type the lines of each export's kept day; other lines get a null timestamp.
 
-    A line without a timestamp might belong to that day, so it rejects the export, as does a malformed
-    timestamp on that day. Junk kWh is only counted.
+    A line without a timestamp might belong to that day, so it is a problem, as is a malformed timestamp on that
+    day. Junk kWh is not.
     """
     kept = is_on_day(kept_day(RUN_DATE))
-    problem = F.when(has_no_timestamp(), "no_timestamp").when(kept & parse_timestamp(RAW_TIME).isNull(), "bad_timestamp")
-    return lines.groupBy(METER, RUN_DATE, *EXPORT_ORDER).agg(_reason(lines, problem), *numeric_counts(kept))
+    typed = with_kwh(lines).withColumn(TIME, F.when(kept, parse_timestamp(RAW_TIME)))
+    problem = _problem(lines, kept & F.isnull(TIME), F.lit(False))
+    return typed.select(METER, RUN_DATE, *EXPORT_ORDER, TIME, KWH, "kwh_kind", problem)
+
+
+def daily_verdicts(typed: DataFrame) -> DataFrame:
+    """Judge each daily export and count the kWh of its kept day."""
+    exports = typed.groupBy(METER, RUN_DATE, *EXPORT_ORDER)
+    return exports.agg(F.min("problem").alias("reason"), *_numeric_counts(F.isnotnull(TIME)))
 
 
 def latest_verdicts(verdicts: DataFrame) -> DataFrame:
     """The verdict on the newest export of each drop folder. If it is bad, no older export stands in for it."""
-    return newest_version(verdicts, [METER, RUN_DATE], EXPORT_ORDER)
-
-
-def daily_objects(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The kept day of each accepted export as landing rows. Repeated lines stay, and junk kWh becomes null."""
-    return lookup(filter_day(lines), verdicts.where(F.isnull("reason")), [EXPORT], "left_semi").select(
-        METER,
-        day_object_name(kept_day(RUN_DATE)).alias(OBJECT),
-        F.col("created_at").alias("uploaded_at"),
-        EXPORT,
-        parse_timestamp(RAW_TIME).alias(TIME),
-        coerce_kwh(RAW_KWH).alias(KWH),
-    )
+    figures = [name for name in verdicts.columns if name not in (METER, RUN_DATE, *EXPORT_ORDER)]
+    return latest_row(verdicts, [METER, RUN_DATE], EXPORT_ORDER, figures)
 
 
-def history_verdicts(lines: DataFrame, reject_junk_kwh: bool = True) -> DataFrame:
-    """Judge each meter's historical export. One bad line rejects it, whatever its date."""
-    problem = (
-        F.when(has_no_timestamp(), "no_timestamp")
-        .when(parse_timestamp_lenient(RAW_TIME).isNull(), "bad_timestamp")
-        .when(F.lit(reject_junk_kwh) & is_invalid_text(RAW_KWH), "bad_kwh")
-    )
-    return lines.groupBy(METER).agg(_reason(lines, problem), F.max("created_at").alias("uploaded_at"))
+def daily_objects(typed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The kept day of each accepted export as landing rows. Repeated lines stay."""
+    accepted = lookup(typed.dropna(subset=[TIME]), verdicts.where(F.isnull("reason")), [EXPORT], "left_semi")
+    name = day_object_name(kept_day(RUN_DATE))
+    return accepted.select(METER, name.alias(OBJECT), F.col("created_at").alias("uploaded_at"), EXPORT, TIME, KWH)
+
+
+def type_history_lines(lines: DataFrame, reject_junk_kwh: bool = True) -> DataFrame:
+    """Type historical lines, whose timestamps come in several spellings."""
+    typed = with_kwh(lines).withColumn(TIME, parse_timestamp_lenient(RAW_TIME))
+    problem = _problem(lines, F.isnull(TIME), F.lit(reject_junk_kwh) & (F.col("kwh_kind") == "invalid"))
+    return typed.select(METER, "created_at", TIME, KWH, problem)
+
+
+def rejected_histories(typed: DataFrame) -> DataFrame:
+    """The meters whose historical export is rejected. One bad line is enough, whatever its date."""
+    return typed.dropna(subset=["problem"]).groupBy(METER).agg(F.min("problem").alias("reason"))
 
 
 def history_objects(
-    lines: DataFrame, verdicts: DataFrame, object_name: str, first_day: datetime.date, last_day: datetime.date
+    typed: DataFrame, rejected: DataFrame, object_name: str, first_day: datetime.date, last_day: datetime.date
 ) -> DataFrame:
-    """The accepted exports' lines between two days, both included, as landing rows under ``object_name``."""
-    typed = lookup(lines, verdicts.where(F.isnull("reason")), [METER]).select(
-        METER,
-        F.lit(object_name).alias(OBJECT),
-        "uploaded_at",
-        F.lit(None).cast("long").alias(EXPORT),
-        parse_timestamp_lenient(RAW_TIME).alias(TIME),
-        coerce_kwh(RAW_KWH).alias(KWH),
-    )
-    return between_days(typed, first_day, last_day)
+    """The other meters' lines between two days, both included, as landing rows under ``object_name``."""
+    accepted = lookup(between_days(typed, first_day, last_day), rejected, [METER], "left_anti")
+    return accepted.select(METER, F.lit(object_name).alias(OBJECT), F.col("created_at").alias("uploaded_at"), TIME, KWH)
 
 
 def salvage_lines(history_lines: DataFrame, listing: DataFrame, export_lines: DataFrame) -> DataFrame:

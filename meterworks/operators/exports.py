@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.clock import parse_timestamp
 from meterworks.functions.kwh import coerce_kwh
+from meterworks.functions.text import evaluated_once
 from meterworks.operators.ordering import with_neighbour
 from meterworks.operators.skew import HotGroups, lookup
 from meterworks.operators.versions import latest_row, merge_versions
@@ -43,8 +44,8 @@ def listed_lines(listing: DataFrame, lines: DataFrame) -> DataFrame:
 
 def readable_lines(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """``listed_lines`` as typed readings, leaving out lines without a well-formed timestamp."""
-    typed = listed_lines(listing, lines).withColumns({TIME: parse_timestamp(RAW_TIME), KWH: coerce_kwh(RAW_KWH)})
-    return typed.drop(RAW_TIME, RAW_KWH).dropna(subset=[TIME])
+    typed = {TIME: evaluated_once(parse_timestamp(RAW_TIME)), KWH: evaluated_once(coerce_kwh(RAW_KWH))}
+    return listed_lines(listing, lines).withColumns(typed).drop(RAW_TIME, RAW_KWH).dropna(subset=[TIME])
 
 
 def scan_latest_export(listing: DataFrame, lines: DataFrame) -> DataFrame:

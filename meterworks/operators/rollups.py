@@ -225,10 +225,17 @@ def approx_reporting_meters(readings: DataFrame) -> DataFrame:
 
 
 def sql_over_readings(readings: DataFrame, statement: str, view_name: str = "readings") -> DataFrame:
-    """Run an analyst's SQL, in which ``view_name`` stands for the readings. The view lasts for this call only."""
+    """Run an analyst's SQL, in which ``view_name`` stands for the readings.
+
+    The view lasts for this call only; a temporary view that had the name before gets it back.
+    """
     spark = readings.sparkSession
-    readings.createTempView(view_name)
+    taken = spark.catalog.tableExists(view_name) and spark.catalog.getTable(view_name).isTemporary
+    displaced = spark.table(view_name) if taken else None
+    readings.createOrReplaceTempView(view_name)
     try:
         return spark.sql(statement)
     finally:
         spark.catalog.dropTempView(view_name)
+        if displaced is not None:
+            displaced.createTempView(view_name)

@@ -4,3 +4,26 @@ A data folder holds the tables of ``schemas.TABLES`` as ``<name>.parquet`` and i
 exercises a writing job gives it a fresh workspace and returns what the job stored there, which makes it a dry run
 on real data. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+MODULES = ("rollups", "exports", "requests", "landing", "quality", "demand", "revisions", "streams", "models")
+
+
+def catalogue() -> dict[str, Plan]:
+    """Every plan by its name."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in MODULES]
+    return {
+        name: plan
+        for module in modules
+        for name, plan in inspect.getmembers(module, inspect.isfunction)
+        if plan.__module__ == module.__name__ and not name.startswith("_")
+    }

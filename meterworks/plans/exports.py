@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.functions import clock, kwh
+from meterworks.functions import clock
 from meterworks.jobs import exports as jobs
 from meterworks.jobs.ingest import scan_uploads
 from meterworks.jobs.rollups import read_rollups
@@ -60,9 +60,7 @@ def parse_timestamp_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_kwh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export line's kWh as a number, and whether its text was ``valid``, ``missing`` or ``invalid``."""
-    typed = load_table(spark, data_dir, "export_rows").withColumn(KWH, kwh.coerce_kwh(RAW_KWH))
-    kind = F.when(F.isnotnull(KWH), "valid").when(kwh.is_missing_text(RAW_KWH), "missing").otherwise("invalid")
-    return typed.select(EXPORT, LINE, KWH, kind.alias("kind"))
+    return cleaning.with_kwh(load_table(spark, data_dir, "export_rows")).select(EXPORT, LINE, KWH, "kwh_kind")
 
 
 def check_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,13 +41,13 @@ PARSE_TIMESTAMP_LENIENT = f"SELECT meter_id, line_no, {LENIENT_TIME} AS interval
 
 COERCE_KWH = f"""
 SELECT export_id, line_no, {RAW_KWH} AS net_consumption_kwh,
-       CASE WHEN {RAW_KWH_IS_MISSING} THEN 'missing' WHEN {RAW_KWH} IS NULL THEN 'invalid' ELSE 'valid' END AS kind
+       CASE WHEN {RAW_KWH_IS_MISSING} THEN 'missing' WHEN {RAW_KWH} IS NULL THEN 'invalid' ELSE 'valid' END AS kwh_kind
 FROM export_rows
 """
 
 CHECK_NUMERIC = f"""
-SELECT export_id, count(*) AS n_rows, {count_where("kind = 'missing'")} AS n_missing,
-       {count_where("kind = 'invalid'")} AS n_invalid, bool_and(kind <> 'invalid') AS is_numeric
+SELECT export_id, count(*) AS n_rows, {count_where("kwh_kind = 'missing'")} AS n_missing,
+       {count_where("kwh_kind = 'invalid'")} AS n_invalid, bool_and(kwh_kind <> 'invalid') AS is_numeric
 FROM ({COERCE_KWH}) GROUP BY ALL
 """
 

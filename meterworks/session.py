@@ -30,6 +30,31 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings_in_force(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling session with these settings on top of the current ones, for work that outlasts a ``with`` block."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if sibling.conf.isModifiable(name) or name.startswith("spark.meterworks."):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -33,8 +33,9 @@ class Folder(PartitionedData):
         self._write(rows, "dynamic")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = self.layout.arrange(rows).write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.layout.partition)
+        with self.layout.arranged(rows) as arranged:
+            writer = arranged.write.option("partitionOverwriteMode", overwrite_mode)
+            writer.parquet(self.path, mode="overwrite", partitionBy=self.layout.partition)
 
 
 def landing_folder(path: str) -> Folder:

@@ -7,14 +7,15 @@ so a failed task or a lost executor leaves the old rows in place. One writer at
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.operators.skew import lookup
-from meterworks.session import briefly_checkpointed
+from meterworks.session import briefly_checkpointed, settings_in_force
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,16 @@ class Layout:
     def with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition, F.expr(self.derived_from)) if self.derived_from else rows
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files. Rebalancing splits a large partition over many tasks."""
+    @contextmanager
+    def arranged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows, to be written inside the block, gathered into few files per partition.
+
+        Rebalancing splits a large partition over many tasks. Small ones would all go to a single task, although
+        their cost lies in creating the files, so Spark's floor on the size of a task is lowered meanwhile.
+        """
         gathered = self.with_partition(rows).hint("rebalance", self.partition)
-        return gathered.sortWithinPartitions(self.partition, *self.sort_by)
+        with settings_in_force(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}):
+            yield gathered.sortWithinPartitions(self.partition, *self.sort_by)
 
     def values_in(self, rows: DataFrame) -> set:
         """The partitions that hold ``rows``. There are few, so they are safe to collect."""
@@ -74,22 +81,27 @@ class PartitionedData(ABC):
     def merge(self, arriving: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``arriving`` reaches into with ``combine(stored, arriving)``.
 
-        Both sides have the columns of ``arriving``. An empty batch changes nothing. For a retry to be harmless,
-        combining the same rows a second time must change nothing either.
+        Both sides have the columns of ``arriving``, which is read more than once. An empty batch changes nothing.
+        For a retry to be harmless, combining the same rows a second time must change nothing either.
         """
         spark = arriving.sparkSession
         if not self.exists(spark):
             self.replace(combine(arriving.limit(0), arriving))
-            return
-        with briefly_checkpointed(arriving) as arriving:
-            if touched := self.layout.values_in(self.layout.with_partition(arriving)):
-                stored = self.read_partitions(spark, touched).select(*arriving.columns)
-                self._overwrite_partitions(combine(stored, arriving))
+        elif touched := self.layout.values_in(self.layout.with_partition(arriving)):
+            stored = self.read_partitions(spark, touched).select(*arriving.columns)
+            self._overwrite_partitions(combine(stored, arriving))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace all stored rows that have one of the keys of ``rows``. A key must stay within one partition."""
+        """Replace all stored rows that have one of the keys of ``rows``, which are computed only once.
+
+        A key must stay within one partition.
+        """
 
         def combine(stored: DataFrame, arriving: DataFrame) -> DataFrame:
             return lookup(stored, arriving.select(*keys).distinct(), keys, "left_anti").unionByName(arriving)
 
-        self.merge(rows, combine)
+        if not self.exists(rows.sparkSession):
+            self.replace(rows)
+            return
+        with briefly_checkpointed(rows) as rows:
+            self.merge(rows, combine)

@@ -9,7 +9,7 @@ readable as ``<name>__previous`` until the next replacement starts.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -118,9 +118,9 @@ class Table(PartitionedData):
         for name in (self._next, self._previous):
             spark.sql(f"DROP TABLE IF EXISTS {name}")
         folder = self._idle_folder(spark)
-        arranged = self.layout.arrange(rows) if self.layout else rows
         partition = self.layout.partition if self.layout else None
-        arranged.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition)
+        with self.layout.arranged(rows) if self.layout else nullcontext(rows) as arranged:
+            arranged.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition)
         columns = ", ".join(f"`{name}` {kind}" for name, kind in arranged.dtypes)
         register_parquet(spark, self._next, folder, columns, partition)
 
@@ -138,7 +138,8 @@ class Table(PartitionedData):
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         columns = rows.sparkSession.read.table(self.name).columns
-        self.layout.arrange(rows).select(*columns).write.insertInto(self.name, overwrite)
+        with self.layout.arranged(rows) as arranged:
+            arranged.select(*columns).write.insertInto(self.name, overwrite)
 
     def _clear_partition(self, spark: SparkSession, value: object) -> None:
         partition = self.layout.partition

@@ -36,6 +36,17 @@ _DAILY_PATTERN = f"*{EXPORT_PREFIX}*{CSV_SUFFIX}"
 _HISTORY_PATTERN = f"*{CSV_SUFFIX}"
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which to read exports, which are a few kilobytes each.
+
+    By default Spark gives a task only 32 such files to read, and a stream starts a task just to list each one.
+    """
+    return {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+    }
+
+
 def _label(name: str) -> Column:
     return F.nullif(F.regexp_extract("path", rf"[/,]{name}=([^/,]*)[/,]", 1), F.lit(""))
 
@@ -69,30 +80,27 @@ def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return _describe(reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder))
 
 
-def _require_any(files: DataFrame, folder: str) -> DataFrame:
-    if files.select("file_name").isEmpty():
-        raise FileNotFoundError(f"No export found in {folder}")
-    return files
-
-
 def list_drop_folder(spark: SparkSession, drop_folder: str) -> DataFrame:
     """The listing of every file in the folder, export or not. No file is opened."""
     return _read_files(spark, drop_folder, "*").select(*LISTING_COLUMNS)
 
 
-def read_daily_exports(spark: SparkSession, drop_folder: str, run_date: datetime.date | None = None) -> DataFrame:
-    """The non-personal lines of the ``usage_export*.csv`` files of one run, or of all, with their listing columns.
+def run_folder(drop_folder: str, run_date: datetime.date) -> str:
+    """The part of the drop folder that holds one run."""
+    return f"{drop_folder.rstrip('/')}/{RUN_DATE}={run_date.isoformat()}"
+
+
+def read_daily_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-personal lines of the ``usage_export*.csv`` files under a folder, with their listing columns.
 
-    A file without lines gives one row with a null ``line_no``. Finding no export at all is an error.
+    A file without lines gives one row with a null ``line_no``.
     """
-    folder = drop_folder if run_date is None else f"{drop_folder.rstrip('/')}/{RUN_DATE}={run_date.isoformat()}"
-    files = _read_files(spark, folder, _DAILY_PATTERN).where(is_export("file_name"))
-    return _lines(_require_any(files, folder), (METER, RUN_DATE))
+    return _lines(_read_files(spark, folder, _DAILY_PATTERN).where(is_export("file_name")), (METER, RUN_DATE))
 
 
 def read_history_exports(spark: SparkSession, history_folder: str) -> DataFrame:
     """Like ``read_daily_exports`` for every ``*.csv`` file of a folder of historical exports."""
-    return _lines(_require_any(_read_files(spark, history_folder, _HISTORY_PATTERN), history_folder), (METER,))
+    return _lines(_read_files(spark, history_folder, _HISTORY_PATTERN), (METER,))
 
 
 def stream_daily_exports(spark: SparkSession, drop_folder: str, max_files_per_batch: int | None = None) -> DataFrame:

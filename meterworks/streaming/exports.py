@@ -11,16 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from meterworks.functions.clock import parse_timestamp
 from meterworks.functions.kwh import coerce_kwh
 from meterworks.jobs.ingest import record_daily_verdicts
-from meterworks.operators.cleaning import daily_objects, daily_verdicts
+from meterworks.operators.cleaning import daily_objects, daily_verdicts, type_daily_lines
 from meterworks.operators.exports import is_export
 from meterworks.operators.landing import OBJECT_KEY
 from meterworks.operators.versions import merge_versions
 from meterworks.schemas import EXPORT, RAW_KWH, RAW_TIME, RUN_DATE
-from meterworks.session import briefly_checkpointed
+from meterworks.session import briefly_checkpointed, session_with
 from meterworks.sinks import folders
 from meterworks.sinks.partitions import Layout
 from meterworks.sinks.tables import Table
-from meterworks.sources.drop_folder import stream_daily_exports
+from meterworks.sources.drop_folder import small_file_settings, stream_daily_exports
 from meterworks.streaming.runner import StreamRun
 
 _QUALITY_COUNTS = ("n_lines", "n_bad_timestamp", "n_without_kwh")
@@ -40,7 +40,8 @@ def incremental_ingest(
             folders.landing_folder(landing_folder).merge(daily_objects(lines, verdicts), newest_export_wins)
             record_daily_verdicts(verdicts, landing_folder, f"stream-{batch_id}")
 
-    return run.start(stream_daily_exports(spark, drop_folder, max_files_per_batch), land)
+    lines = stream_daily_exports(session_with(spark, small_file_settings(spark)), drop_folder, max_files_per_batch)
+    return run.start(type_daily_lines(lines), land)
 
 
 def stream_export_quality(
@@ -60,6 +61,7 @@ def stream_export_quality(
     exports = listing.where(is_export("file_name")).select(EXPORT, RUN_DATE)
 
     def publish(changed: DataFrame, _batch_id: int) -> None:
+        # Spark expects every partition of a stateful batch to be read, which a join with no matches may skip.
         with briefly_checkpointed(changed) as changed:
             per_export.upsert(changed.join(exports, EXPORT), [EXPORT])
         runs = per_export.read(changed.sparkSession).groupBy(RUN_DATE)

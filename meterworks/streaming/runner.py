@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from meterworks.session import settings_in_force
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -29,13 +31,8 @@ class StreamRun:
         def write_adaptively(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off in a stateful stream's own session. The batch is already
             # planned by now, and the writes need it to split skewed joins and to size their files.
-            settings = batch.sparkSession.conf
-            of_stream = settings.get(_ADAPTIVE)
-            settings.set(_ADAPTIVE, adaptive)
-            try:
+            with settings_in_force(batch.sparkSession, {_ADAPTIVE: adaptive}):
                 write_batch(batch, batch_id)
-            finally:
-                settings.set(_ADAPTIVE, of_stream)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
