@@ -12,13 +12,7 @@ from meterworks.operators.readings import HOUR_NO, hourly_means
 from meterworks.schemas import DAY, KWH, METER
 from meterworks.session import checkpointed
 
-# What each trait of a day is called when it is unusually low and unusually high; None where that is no concern.
-REASONS = {
-    "level": ("low_use", "high_use"),
-    "floor": (None, "high_baseload"),
-    "peak": (None, "spike"),
-    "swing": ("flat_load", None),
-}
+TRAITS = ("level", "floor", "peak", "swing")
 
 _SIGMA_PER_MAD = 1.4826
 # On the damped scale, about 5%. Without it a very regular meter would find every small change alarming.
@@ -38,23 +32,27 @@ def _day_traits(readings: DataFrame, min_hours: int) -> DataFrame:
             F.avg(value).alias("level"),
             F.min(value).alias("floor"),
             F.max(value).alias("peak"),
-            F.log(F.stddev_pop(value) + _MIN_SPREAD).alias("swing"),
+            damped(F.stddev_pop(KWH) * 4).alias("swing"),
         )
         .where(F.col("n_hours") >= min_hours)
     )
 
 
-def _findings(trait: str, spread: Column) -> list[Column]:
-    score = F.col(trait) / F.greatest(spread, F.lit(_MIN_SPREAD))
-    return [
-        F.struct((score * sign).alias("score"), F.lit(reason).alias("reason"))
-        for sign, reason in zip((-1, 1), REASONS[trait])
-        if reason
-    ]
+def _findings() -> dict[str, Column]:
+    """The score for each reason, from the most telling reason to the least."""
+    level, floor, peak, swing = (F.col(f"{trait}_score") for trait in TRAITS)
+    only_the_floor_rose = F.col("peak") < F.col("floor") / 2
+    return {
+        "low_use": -level,
+        "flat_load": -swing,
+        "high_baseload": F.when(only_the_floor_rose, floor),
+        "high_use": level,
+        "spike": peak,
+    }
 
 
 def anomalous_days(readings: DataFrame, min_score: float = 5.0, min_days: int = 6, min_hours: int = 20) -> DataFrame:
-    """Rank each meter's unusual days for review, with the ``reason`` that stands out most.
+    """Rank each meter's unusual days for review, each with a likely ``reason``.
 
     Four traits of a day are compared with the meter's median weekday or weekend day: its level, its lowest hour,
     its highest hour, and how much it swings. What the whole fleet did differently that day, through weather or a
@@ -69,7 +67,7 @@ def anomalous_days(readings: DataFrame, min_score: float = 5.0, min_days: int =
             {
                 "n_days": F.count("*").over(same_kind),
                 "usual_kwh": F.median("day_kwh").over(same_kind),
-                **{trait: F.col(trait) - F.median(trait).over(same_kind) for trait in REASONS},
+                **{trait: F.col(trait) - F.median(trait).over(same_kind) for trait in TRAITS},
             }
         )
         .where(F.col("n_days") >= min_days)
@@ -77,15 +75,19 @@ def anomalous_days(readings: DataFrame, min_score: float = 5.0, min_days: int =
     fleet = departures.groupBy(DAY).agg(
         *(
             F.when(F.count("*") >= _MIN_FLEET, F.percentile_approx(trait, 0.5)).otherwise(0.0).alias(f"fleet_{trait}")
-            for trait in REASONS
+            for trait in TRAITS
         )
     )
-    own = departures.join(fleet, DAY).withColumns({trait: F.col(trait) - F.col(f"fleet_{trait}") for trait in REASONS})
+    own = departures.join(fleet, DAY).withColumns({trait: F.col(trait) - F.col(f"fleet_{trait}") for trait in TRAITS})
     meter = Window.partitionBy(METER)
-    findings = [
-        finding for trait in REASONS for finding in _findings(trait, F.median(F.abs(trait)).over(meter) * _SIGMA_PER_MAD)
-    ]
-    unusual = own.withColumn("worst", F.greatest(*findings)).select("*", "worst.*").where(F.col("score") >= min_score)
+    spreads = {trait: F.greatest(F.median(F.abs(trait)).over(meter) * _SIGMA_PER_MAD, F.lit(_MIN_SPREAD)) for trait in TRAITS}
+    findings = _findings()
+    unusual = (
+        own.withColumns({f"{trait}_score": F.col(trait) / spread for trait, spread in spreads.items()})
+        .withColumn("score", F.greatest(*findings.values()))
+        .withColumn("reason", F.coalesce(*(F.when(score >= min_score, reason) for reason, score in findings.items())))
+        .where(F.col("score") >= min_score)
+    )
     return unusual.select(
         METER,
         DAY,

@@ -1,54 +1,93 @@
-"""Typical daily load shapes, by k-means."""
+"""Typical daily load shapes, by k-means.
+
+Spark ML's k-means starts from one draw that depends on partitioning, can leave clusters empty, and fails when
+there are fewer distinct points than clusters. Here the start is the best of several tries on a small sample
+that depends on the data alone, and Lloyd's passes over all meters then refine it.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.clock import HOURS_PER_DAY
-from meterworks.models.profiles import distance, in_fixed_layout, load_shapes
+from meterworks.functions.exact import exact_mean
+from meterworks.models.profiles import distance, load_shapes
 from meterworks.schemas import METER
 from meterworks.session import checkpointed
 
-# Shapes closer than this differ only by rounding error.
-_SAME_SHAPE = 1e-9
+SAMPLE_SIZE = 512
+
+_TRIES = 12
+_MAX_PASSES = 100
+# Refining ends when no more than this share of the meters is nearer to another centre than to its own.
+_STRAY_SHARE = 0.01
+
+
+def _starting_centres(sample: np.ndarray, n_clusters: int, seed: int) -> np.ndarray:
+    """The tightest of several k-means++ runs on a sample of distinct shapes."""
+    draw = np.random.default_rng(seed)
+
+    def squares_to(centres: list[np.ndarray]) -> np.ndarray:
+        return ((sample[:, None, :] - np.array(centres)) ** 2).sum(axis=2)
+
+    def one_try() -> list[np.ndarray]:
+        centres = [draw.choice(sample)]
+        while len(centres) < n_clusters:
+            gaps = squares_to(centres).min(axis=1)
+            centres.append(draw.choice(sample, p=gaps / gaps.sum()))
+        for _ in range(15):
+            nearest = squares_to(centres).argmin(axis=1)
+            centres = [sample[nearest == n].mean(axis=0) if n in nearest else old for n, old in enumerate(centres)]
+        return centres
+
+    return np.array(min((one_try() for _ in range(_TRIES)), key=lambda centres: squares_to(centres).min(axis=1).sum()))
+
+
+def _distances(centres: np.ndarray) -> Column:
+    """The array of a shape's distances to the centres."""
+    listed = F.from_json(F.lit(json.dumps(centres.tolist())), "ARRAY<ARRAY<DOUBLE>>")
+    return F.transform(listed, lambda centre: distance("shape", centre))
+
+
+def _nearest(distances: str) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _centres(members: DataFrame) -> DataFrame:
-    mean = ", ".join(f"avg(shape[{hour}])" for hour in range(HOURS_PER_DAY))
-    centres = members.groupBy("cluster").agg(
-        F.expr(f"array({mean})").alias("centre"), F.count("*").alias("cluster_size"), F.min(METER).alias("least_meter")
-    )
-    return checkpointed(centres)
+def _assigned(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
+    return shapes.withColumn("to_centres", _distances(centres)).withColumn("cluster_no", _nearest("to_centres"))
 
 
-def _with_distance(members: DataFrame, centres: DataFrame) -> DataFrame:
-    return members.join(F.broadcast(centres), "cluster").withColumn("distance", distance("shape", "centre"))
+def _means(members: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """The mean shape and the size of each cluster that has members. Exact sums make them repeatable to the bit."""
+    values = members.select("cluster_no", F.posexplode("shape").alias("hour", "value"))
+    cells = values.groupBy("cluster_no", "hour").agg(exact_mean("value").alias("mean"), F.count("*").alias("size"))
+    table = cells.toArrow().to_pandas().pivot(index="cluster_no", columns="hour")
+    return table["mean"].to_numpy(), table["size"][0].tolist()
 
 
 def cluster_load_shapes(readings: DataFrame, n_clusters: int = 6, seed: int = 0) -> DataFrame:
-    """Put each meter's load shape into one of ``n_clusters`` clusters, numbered from 0 by falling size.
+    """Put each meter's load shape into one of ``n_clusters`` clusters, numbered from 0.
 
     There are fewer clusters only if there are fewer distinct shapes. ``distance`` is to the cluster's mean shape.
     """
-    shapes = checkpointed(load_shapes(readings))
-    if n_shapes := shapes.count():
-        vectors = shapes.withColumn("features", array_to_vector("shape"))
-        k_means = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
-        members = k_means.fit(in_fixed_layout(vectors, n_shapes)).transform(vectors)
-    else:
-        members = shapes.withColumn("cluster", F.lit(0))
-    centres = _centres(members)
-    # k-means can leave a cluster empty. The shape that fits its cluster worst then starts a new one.
-    for new_cluster in range(n_clusters, 2 * n_clusters - centres.count()):
-        worst = _with_distance(members, centres).orderBy(F.desc("distance"), METER).first()
-        if worst is None or worst.distance <= 2 * _SAME_SHAPE:
-            break
-        moves = distance("shape", F.lit(worst["shape"])) <= _SAME_SHAPE
-        members = members.withColumn("cluster", F.when(moves, new_cluster).otherwise(F.col("cluster")))
-        centres = _centres(members)
-    number = F.row_number().over(Window.orderBy(F.desc("cluster_size"), "least_meter")) - 1
-    numbered = _with_distance(members, centres.withColumn("cluster_no", number))
-    return numbered.select(METER, "cluster_no", "cluster_size", "distance")
+    # Rounding makes equal the shapes of meters that differ only in size.
+    shapes = checkpointed(load_shapes(readings).withColumn("shape", F.transform("shape", lambda x: F.round(x, 9))))
+    drawn = shapes.select("shape").distinct().orderBy(F.xxhash64("shape"), "shape").limit(SAMPLE_SIZE).collect()
+    if not drawn:
+        return readings.sparkSession.createDataFrame([], f"{METER} BIGINT, cluster_no INT, cluster_size BIGINT, distance DOUBLE")
+    n_clusters = min(n_clusters, len(drawn))
+    centres = _starting_centres(np.array([row["shape"] for row in drawn]), n_clusters, seed)
+    for _ in range(_MAX_PASSES):
+        members = _assigned(shapes, centres)
+        centres, sizes = _means(members)
+        members = members.withColumn("to_means", _distances(centres))
+        if len(sizes) < n_clusters:
+            worst_fit = members.orderBy(F.array_min("to_means").desc(), "shape").first()
+            centres = np.vstack([centres, worst_fit["shape"]])
+        elif members.where(_nearest("to_means") != F.col("cluster_no")).count() <= _STRAY_SHARE * sum(sizes):
+            size, to_own = F.get(F.lit(sizes), "cluster_no").cast("long"), F.get("to_means", "cluster_no")
+            return members.select(METER, "cluster_no", size.alias("cluster_size"), to_own.alias("distance"))
+    raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes")

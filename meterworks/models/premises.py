@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions.exact import exact_mean
-from meterworks.models.profiles import N_SLOTS, damped, in_fixed_layout, slot_of
+from meterworks.models.profiles import N_SLOTS, damped, slot_of
 from meterworks.operators.demand import HOURS_PER_WEEK
 from meterworks.operators.readings import finite_readings
 from meterworks.schemas import KWH, METER, TIME
@@ -17,6 +17,8 @@ from meterworks.session import checkpointed
 # The register knows a handful of types. Spellings rarer than the commonest few dozen are noise, not classes.
 MAX_TYPES = 50
 
+_EXAMPLES_PER_TASK = 200_000
+
 
 def _usage_features(readings: DataFrame, min_readings: int) -> DataFrame:
     """Per meter, its overall level and how far each weekday and weekend hour lies above or below that."""
@@ -57,6 +59,8 @@ def classify_premise_type(
     types = F.lit(names)
     vectors = examples.withColumn("features", array_to_vector("usage"))
     training = vectors.withColumn("label", F.array_position(types, F.col("known_type")) - 1).where(F.col("label") >= 0)
-    model = LogisticRegression(regParam=0.02, maxIter=30).fit(in_fixed_layout(training, sum(row[1] for row in commonest)))
+    # A layout that depends on the data alone makes the fit repeatable.
+    n_partitions = sum(row["count"] for row in commonest) // _EXAMPLES_PER_TASK + 2
+    model = LogisticRegression(regParam=0.02, maxIter=30).fit(training.repartition(n_partitions, METER).sortWithinPartitions(METER))
     predicted = F.get(types, F.col("prediction").cast("int"))
     return model.transform(vectors).select(METER, "role", predicted.alias("predicted_type"))

@@ -59,8 +59,3 @@ def distance(one: Column | str, other: Column | str) -> Column:
     """The Euclidean distance between two arrays."""
     squares = F.zip_with(one, other, lambda a, b: (a - b) * (a - b))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-
-def in_fixed_layout(rows: DataFrame, n_rows: int, rows_per_partition: int = 200_000) -> DataFrame:
-    """Lay meters out in a way that depends on the data alone, which makes seeded Spark ML fits repeatable."""
-    return rows.repartition(n_rows // rows_per_partition + 2, METER).sortWithinPartitions(METER)

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
     }
     session = build_session("meterworks tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -35,11 +36,6 @@ def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def odd_data(small_data, tmp_path_factory) -> str:
     """The small data folder with awkward rows added to every table."""
