@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks import plans
+from meterworks.catalog import find_all_tables
 from meterworks.jobs import exports, ingest, landing, revisions, rollups
 from meterworks.operators.rollups import sql_over_readings
 from meterworks.schemas import EXPORT, LINE, METER, TABLES
@@ -138,7 +139,7 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
 
 @_command("rebuild", "--history", "--drop", "--landing", "--staging", "--avg-table", "--sum-table")
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
-    """Overwrite the landing folder, staging and both rollups from all raw exports."""
+    """Fill a new landing folder from all raw exports, then replace staging and both rollups."""
     history = read_history_exports(spark, args.history).where(F.isnotnull(METER) & F.isnotnull(LINE))
     tables = args.staging, args.avg_table, args.sum_table
     exports.rebuild_from_exports(history, *_archive(spark, args.drop), args.landing, *tables)
@@ -146,7 +147,8 @@ def _rebuild(spark: SparkSession, args: Arguments) -> None:
 
 @_command("sql", "statement", "--staging", "--output")
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run SQL over the staged readings."""
+    """Run SQL over the staged readings and the published tables."""
+    find_all_tables(spark)
     _deliver(sql_over_readings(scan_table(spark, args.staging), args.statement), args.output)
 
 
@@ -156,8 +158,16 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     _deliver(plans.catalogue()[args.plan](spark, args.data), args.output)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def parse(argv: Sequence[str] | None = None) -> Arguments:
     parser = argparse.ArgumentParser(prog="meterworks", description="Jobs for interval meter readings.")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a Spark setting; may repeat"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -171,4 +181,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("meterworks").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(f"meterworks {args.command}"), args)
+    args.run(build_session(f"meterworks {args.command}", settings=dict(args.conf)), args)

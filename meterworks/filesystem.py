@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,19 @@ class HadoopPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def matching_names(self) -> list[str]:
+        """The names of the files that the path matches as a pattern."""
+        return [status.getPath().getName() for status in self._system.globStatus(self._path) or ()]
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path)) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._system.create(self._path)) as file:
+            file.write(text.encode())
+
 
 class ScratchFolder(HadoopPath):
     """A new, empty folder that is removed when the application ends, or earlier on request."""

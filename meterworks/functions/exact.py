@@ -3,7 +3,7 @@
 Adding doubles makes 0.125 come out as 0.12499..., depending on row order, and so moves rounded results by a
 cent between runs. ``DECIMAL(38, 9)`` avoids that but is many times slower. Here each value is split into
 whole hundredths and a remainder in whole billionths. Doubles add whole numbers without error up to 2**53, so
-both parts sum exactly and in any order: for values of up to nine decimals, and totals of up to 9e13 kWh.
+both parts sum exactly and in any order: for values of up to nine decimals, and totals of up to 1e13 kWh.
 
 An unrounded result can be fed into another exact sum, which is how totals are built in several levels.
 Inputs must be finite or null.
@@ -15,13 +15,23 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
-def _split(kwh: Column | str) -> tuple[Column, Column]:
+def _round_half_away(units: Column) -> Column:
+    """As ``F.round``, which is many times slower because it makes a decimal of every double.
+
+    ``rint`` takes a half to the even neighbour. Made larger by its last bit, a half goes away from zero instead.
+    Huge values, whose last bit is no small fraction, are left alone. Adding zero turns -0.0 into 0.0.
+    """
+    return F.rint(units * F.when(F.abs(units) < 2.0**50, 1 + 2.0**-52).otherwise(1.0)) + 0.0
+
+
+def exact_parts(kwh: Column | str) -> tuple[Column, Column]:
+    """The value's whole hundredths, and the whole billionths that remain."""
     kwh = F.col(kwh) if isinstance(kwh, str) else kwh
     hundredths = F.rint(kwh * 100.0)
     return hundredths, F.rint((kwh - hundredths / 100.0) * 1e9)
 
 
-def _join(hundredths: Column, billionths: Column, places: int | None, divisor: Column | None = None) -> Column:
+def from_parts(hundredths: Column, billionths: Column, places: int | None, divisor: Column | None = None) -> Column:
     """Put the parts together in units of the last kept decimal, where a tie is an exactly representable half."""
     digits = 2 if places is None else places
     if not 2 <= digits <= 9:
@@ -29,25 +39,25 @@ def _join(hundredths: Column, billionths: Column, places: int | None, divisor: C
     units = hundredths * 10.0 ** (digits - 2) + billionths / 10.0 ** (9 - digits)
     if divisor is not None:
         units = F.try_divide(units, divisor)
-    return (units if places is None else F.round(units)) / 10.0**digits
+    return (units if places is None else _round_half_away(units)) / 10.0**digits
 
 
 def exact_sum(kwh: Column | str, places: int | None = None, over: WindowSpec | None = None) -> Column:
     """Aggregate, or window function with ``over``: the sum, halves rounded away from zero. Null without values."""
-    sums = [F.sum(part) for part in _split(kwh)]
-    return _join(*(sums if over is None else [total.over(over) for total in sums]), places)
+    sums = [F.sum(part) for part in exact_parts(kwh)]
+    return from_parts(*(sums if over is None else [total.over(over) for total in sums]), places)
 
 
 def exact_mean(kwh: Column | str, places: int | None = None) -> Column:
     """Aggregate: the mean, halves rounded away from zero. Null without values."""
-    return _join(*(F.sum(part) for part in _split(kwh)), places, F.count(kwh))
+    return from_parts(*(F.sum(part) for part in exact_parts(kwh)), places, F.count(kwh))
 
 
 def exact_ratio(total: Column | str, count: Column | str, places: int | None = None) -> Column:
     """The mean behind an unrounded total and its count. Null if the count is 0."""
-    return _join(*_split(total), places, F.col(count) if isinstance(count, str) else count)
+    return from_parts(*exact_parts(total), places, F.col(count) if isinstance(count, str) else count)
 
 
 def round_kwh(kwh: Column | str, places: int = 2) -> Column:
     """Round the decimal that the double stands for, halves away from zero: 1.005 gives 1.01."""
-    return _join(*_split(kwh), places)
+    return from_parts(*exact_parts(kwh), places)

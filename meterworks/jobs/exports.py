@@ -23,7 +23,7 @@ def merge_overlapping_exports(listing: DataFrame, lines: DataFrame, readings_tab
     committed on its own and rewrites only the days it covers, so a stopped job can simply be started again.
     """
     table = Table(readings_table, READINGS_BY_DAY)
-    with briefly_checkpointed(readable_lines(listing, lines)) as readings:
+    with briefly_checkpointed(readable_lines(listing, lines), partition=RUN_DATE) as readings:
         for run_date in sorted(row.run_date for row in readings.select(RUN_DATE).distinct().collect()):
             table.merge(readings.where(F.col(RUN_DATE) == run_date), merge_exports)
         if not table.exists(lines.sparkSession):
@@ -51,12 +51,18 @@ def rebuild_from_exports(
 ) -> None:
     """Rebuild the landing folder, staging and both rollups from raw lines, with no day counted twice.
 
-    Unlike the daily run, this rejects single lines and not whole exports. The landing folder is overwritten;
-    the tables keep their old content until their new content is whole.
+    Unlike the daily run, this rejects single lines and not whole exports. It lands by day and deletes nothing, so
+    it refuses a landing folder with other objects, such as a backfill's, which would count on top. The tables
+    keep their old content until their new content is whole.
     """
-    spark = listing.sparkSession
+    spark, landed = listing.sparkSession, folders.landing_folder(landing_folder)
     with briefly_checkpointed(salvage_lines(history_lines, listing, export_lines)) as lines:
-        folders.landing_folder(landing_folder).replace(one_source_per_day(lines))
+        objects = one_source_per_day(lines)
+        if landed.exists(spark):
+            others = landed.layout.values_in(landed.read(spark)) - landed.layout.values_in(objects)
+            if others:
+                raise FileExistsError(f"{landing_folder} also holds {others.pop()}; rebuild into a new folder")
+        landed.overwrite_partitions(objects)
         unreadable = lines.where(F.isnull(TIME)).select(METER, EXPORT, LINE, F.lit("bad_timestamp").alias("reason"))
         folders.record(unreadable, landing_folder, "quarantined_lines", "rebuild")
     reload_staging(spark, landing_folder, staging_table)

@@ -58,9 +58,9 @@ def publish_to_lake(
 
     The last uploaded object wins a day, also against what the lake already holds. Other days are left alone.
     """
-    rows = landing.dated_objects(landing.accepted_objects(landed, landing.rejected_objects(landed)))
+    rows = between_days(landing.lake_rows(landed), first_day, last_day)
     last_upload_wins = partial(merge_versions, keys=[METER, DAY], version=landing.OBJECT_ORDER)
-    folders.lake_folder(lake_folder).merge(between_days(rows, first_day, last_day), last_upload_wins)
+    folders.lake_folder(lake_folder).merge(rows, last_upload_wins)
 
 
 def compact_landing(spark: SparkSession, landing_folder: str, compacted_table: str) -> DataFrame:

@@ -31,7 +31,10 @@ def update_rollups(revisions: DataFrame, staging_table: str, avg_table: str, sum
     spark, day = revisions.sparkSession, [METER, DAY]
     stored = scan_table(spark, sum_table).select(*day, F.col("sum_kwh").alias("old_sum_kwh"))
     with briefly_checkpointed(winning_revisions(revisions)) as winners:
-        changes = checkpointed(revised_days(scan_table(spark, staging_table), winners).join(stored, day, "left"))
+        readings = scan_table(spark, staging_table)
+        if DAY in readings.columns:
+            readings = staging(staging_table).read_around(winners)
+        changes = checkpointed(revised_days(readings, winners).join(stored, day, "left"))
     remaining = changes.where(F.col("n_rows") > 0)
     for table, figure in ((avg_table, "avg_kwh"), (sum_table, "sum_kwh")):
         rollup_table(table).replace_keys(changes, remaining.select(*day, figure), day)

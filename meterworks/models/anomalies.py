@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.functions.clock import HOURS_PER_DAY, is_weekend, start_of_hour_number, to_interval_day
+from meterworks.functions.clock import HOURS_PER_DAY, is_weekend
 from meterworks.functions.exact import round_kwh
 from meterworks.models.profiles import damped
-from meterworks.operators.readings import HOUR_NO, hourly_means
+from meterworks.operators.hours import by_day, hourly_mean, unfold
+from meterworks.operators.readings import finite_readings
 from meterworks.schemas import DAY, KWH, METER
 from meterworks.session import checkpointed
 
@@ -24,8 +25,8 @@ _MIN_FLEET = 20
 def _day_traits(readings: DataFrame, min_hours: int) -> DataFrame:
     value = damped(KWH)
     return (
-        hourly_means(readings)
-        .groupBy(METER, to_interval_day(start_of_hour_number(HOUR_NO)).alias(DAY))
+        unfold(by_day(finite_readings(readings), [METER]).agg(hourly_mean()))
+        .groupBy(METER, DAY)
         .agg(
             F.count("*").alias("n_hours"),
             (F.avg(KWH) * HOURS_PER_DAY).alias("day_kwh"),
@@ -80,7 +81,9 @@ def anomalous_days(readings: DataFrame, min_score: float = 5.0, min_days: int =
     )
     own = departures.join(fleet, DAY).withColumns({trait: F.col(trait) - F.col(f"fleet_{trait}") for trait in TRAITS})
     meter = Window.partitionBy(METER)
-    spreads = {trait: F.greatest(F.median(F.abs(trait)).over(meter) * _SIGMA_PER_MAD, F.lit(_MIN_SPREAD)) for trait in TRAITS}
+    spreads = {
+        trait: F.greatest(F.median(F.abs(trait)).over(meter) * _SIGMA_PER_MAD, F.lit(_MIN_SPREAD)) for trait in TRAITS
+    }
     findings = _findings()
     unusual = (
         own.withColumns({f"{trait}_score": F.col(trait) / spread for trait, spread in spreads.items()})

@@ -20,6 +20,7 @@ from meterworks.session import checkpointed
 
 SAMPLE_SIZE = 512
 
+_CLUSTERED = f"{METER} BIGINT, cluster_no INT, cluster_size BIGINT, distance DOUBLE"
 _TRIES = 12
 _MAX_PASSES = 100
 # Refining ends when no more than this share of the meters is nearer to another centre than to its own.
@@ -77,7 +78,7 @@ def cluster_load_shapes(readings: DataFrame, n_clusters: int = 6, seed: int = 0)
     shapes = checkpointed(load_shapes(readings).withColumn("shape", F.transform("shape", lambda x: F.round(x, 9))))
     drawn = shapes.select("shape").distinct().orderBy(F.xxhash64("shape"), "shape").limit(SAMPLE_SIZE).collect()
     if not drawn:
-        return readings.sparkSession.createDataFrame([], f"{METER} BIGINT, cluster_no INT, cluster_size BIGINT, distance DOUBLE")
+        return readings.sparkSession.createDataFrame([], _CLUSTERED)
     n_clusters = min(n_clusters, len(drawn))
     centres = _starting_centres(np.array([row["shape"] for row in drawn]), n_clusters, seed)
     for _ in range(_MAX_PASSES):

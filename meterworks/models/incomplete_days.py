@@ -65,7 +65,7 @@ def _components(linked: np.ndarray) -> np.ndarray:
 
 
 def _date_factors(meters: DataFrame, observed: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The logarithm of each date's factor, and its component. A component's scale is free, so its first date is fixed."""
+    """Each date's log factor and its component. A component's scale is free, so its first date is fixed."""
     log_factors, component = start.copy(), None
     for _ in range(_MAX_PASSES):
         fitted, coupling = _fit(meters, log_factors)

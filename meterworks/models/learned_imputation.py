@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.functions.clock import hour_number, start_of_hour_number
-from meterworks.functions.exact import exact_mean
-from meterworks.models.profiles import N_SLOTS, damped, slot_of, undamped
+from meterworks.functions.clock import HOURS_PER_DAY, hour_number, is_weekend, start_of_hour_number
+from meterworks.models.profiles import damped, undamped
 from meterworks.operators.demand import HOURS_PER_WEEK
-from meterworks.operators.readings import HOUR_NO, nulled_readings
-from meterworks.schemas import HOUR, KWH, METER, TIME
+from meterworks.operators.hours import HOUR_KWH, HOUR_NO, by_day, hourly_mean, hours_with
+from meterworks.operators.readings import nulled_readings
+from meterworks.schemas import DAY, HOUR, KWH, METER
 
 # An hour's departure from its profile is predicted from the mean departure within these many hours around it.
 _REACHES = (1, 3, 12, 72)
 _RIDGE = 1.0
+_ESTIMATES = f"{METER} BIGINT, {HOUR_NO} BIGINT, is_test BOOLEAN, value DOUBLE"
 
 
-def _profile(slots: np.ndarray, values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """For each hour, the median known value of its slot, or of the whole meter if the slot has none."""
-    medians = pd.Series(values[known]).groupby(slots[known]).median().reindex(range(N_SLOTS))
-    return medians.fillna(np.median(values[known])).to_numpy()[slots]
+def _medians(values: np.ndarray) -> np.ndarray:
+    """The median of each column's known values; NaN where it has none."""
+    ordered, n_known = np.sort(values, axis=0), (~np.isnan(values)).sum(axis=0)
+    return np.take_along_axis(ordered, np.array([(n_known - 1) // 2, n_known // 2]), axis=0).mean(axis=0)
+
+
+def _profile(values: np.ndarray, weekend: np.ndarray) -> np.ndarray:
+    """For each day and hour, the median at that hour on that kind of day, or else that of the whole meter."""
+    weekdays, weekends = (_medians(np.where(kind[:, None], values, np.nan)) for kind in (~weekend, weekend))
+    profile = np.where(weekend[:, None], weekends, weekdays)
+    return np.where(np.isnan(profile), np.nanmedian(values), profile)
 
 
 def _mean_around(hours: np.ndarray, departures: np.ndarray, known: np.ndarray, reach: int) -> np.ndarray:
@@ -32,23 +40,36 @@ def _mean_around(hours: np.ndarray, departures: np.ndarray, known: np.ndarray, r
     return (sums[last] - sums[first] - departures) / (counts[last] - counts[first] - known + 0.5)
 
 
-def _fill_meter(meter: pd.DataFrame, min_readings: int) -> pd.DataFrame:
-    meter = meter.sort_values(HOUR_NO)
-    known = meter["n_training"].to_numpy() > 0
-    if meter["n_training"].sum() < min_readings or known.all():
-        return meter.head(0)[[METER, HOUR_NO, "is_test", "value"]]
-    hours, values = meter[HOUR_NO].to_numpy(), meter["value"].to_numpy()
-    profile = _profile(meter["slot"].to_numpy(), values, known)
+def _estimate(hours: np.ndarray, values: np.ndarray, profile: np.ndarray) -> np.ndarray:
+    """An estimate for each of a meter's hours, in time order, from the ``values`` that are not NaN."""
+    known = ~np.isnan(values)
     departures = np.where(known, values - profile, 0.0)
     departures = np.clip(departures, *np.quantile(departures[known], [0.01, 0.99])) * known
     features = np.column_stack([_mean_around(hours, departures, known, reach) for reach in _REACHES])
     seen = features[known]
     weights = np.linalg.solve(seen.T @ seen + _RIDGE * np.eye(len(_REACHES)), seen.T @ departures[known])
-    estimates = np.clip(profile + features @ weights, values[known].min(), values[known].max())
-    return meter.assign(value=estimates).loc[~known, [METER, HOUR_NO, "is_test", "value"]]
+    return np.clip(profile + features @ weights, values[known].min(), values[known].max())
+
+
+def _fill_meter(days: pa.Table) -> pa.Table:
+    days, hour_of_day = days.sort_by("first_hour"), np.arange(HOURS_PER_DAY)
+    hours = np.add.outer(days["first_hour"].to_numpy(), hour_of_day).ravel()
+    values = days[HOUR_KWH].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    profile = _profile(values.reshape(-1, HOURS_PER_DAY), days["weekend"].to_numpy()).ravel()
+    wanted, tested = ((days[mask].to_numpy()[:, None] >> hour_of_day & 1).ravel() == 1 for mask in ("wanted", "tested"))
+    return pa.table(
+        {
+            METER: pa.repeat(days[METER][0], wanted.sum()),
+            HOUR_NO: hours[wanted],
+            "is_test": tested[wanted],
+            "value": _estimate(hours, values, profile)[wanted],
+        }
+    )
 
 
-def learned_imputation(readings: DataFrame, hidden: Column | None = None, min_readings: int = HOURS_PER_WEEK) -> DataFrame:
+def learned_imputation(
+    readings: DataFrame, hidden: Column | None = None, min_readings: int = HOURS_PER_WEEK
+) -> DataFrame:
     """Estimate every hour that has rows but no usable value, for meters with ``min_readings`` values to learn from.
 
     The estimate is the meter's usual value at that hour and kind of day, moved by how unusual the surrounding
@@ -56,18 +77,21 @@ def learned_imputation(readings: DataFrame, hidden: Column | None = None, min_re
     ``is_test``, so that the estimates can be scored against values they never saw.
     """
     hidden = F.lit(False) if hidden is None else hidden
-    training = F.when(~hidden, F.col(KWH))
-    hours = (
-        nulled_readings(readings)
-        .groupBy(METER, hour_number(TIME).alias(HOUR_NO), slot_of(TIME).alias("slot"))
-        .agg(
-            exact_mean(damped(training)).alias("value"),
-            F.count(training).alias("n_training"),
-            F.bool_or(hidden & F.isnotnull(KWH)).alias("is_test"),
-        )
+    rows = nulled_readings(readings).withColumns(
+        {"is_test": hidden & F.isnotnull(KWH), KWH: damped(F.when(~hidden, F.col(KWH)))}
+    )
+    days = by_day(rows, [METER]).agg(
+        hourly_mean(),
+        F.count(KWH).alias("n_training"),
+        hours_with().bitwiseXOR(hours_with(F.isnotnull(KWH))).alias("wanted"),
+        hours_with(F.col("is_test")).alias("tested"),
     )
-    filled = hours.groupBy(METER).applyInPandas(
-        lambda meter: _fill_meter(meter, min_readings), f"{METER} BIGINT, {HOUR_NO} BIGINT, is_test BOOLEAN, value DOUBLE"
+    filled = (
+        days.withColumn("n_training", F.sum("n_training").over(Window.partitionBy(METER)))
+        .where(F.col("n_training") >= max(min_readings, 1))
+        .withColumns({"first_hour": hour_number(F.col(DAY).cast("timestamp_ntz")), "weekend": is_weekend(DAY)})
+        .groupBy(METER)
+        .applyInArrow(_fill_meter, _ESTIMATES)
     )
     return filled.select(
         METER, start_of_hour_number(HOUR_NO).alias(HOUR), "is_test", undamped(F.col("value")).alias("estimate_kwh")

@@ -66,8 +66,8 @@ def _cells_to_probe(members: DataFrame, panel: pd.DataFrame, centres: np.ndarray
             found = _match(panel, batch, count)
             yield found.merge(batch.rename(columns={METER: "neighbour_id"}), on="neighbour_id")
 
-    exact = _best(members.select(METER, "shape").mapInPandas(search, f"{_MATCHES}, shape ARRAY<DOUBLE>"), "query_id", count)
-    found = exact.where(F.col("query_id") != F.col("neighbour_id")).toPandas()
+    matches = members.select(METER, "shape").mapInPandas(search, f"{_MATCHES}, shape ARRAY<DOUBLE>")
+    found = _best(matches, "query_id", count).where(F.col("query_id") != F.col("neighbour_id")).toPandas()
     if found.empty:
         return 1
     by_nearness = dict(zip(panel[METER], _nearest(np.stack(panel["shape"]), centres, len(centres))))
@@ -113,7 +113,8 @@ def _search_cells(placed: DataFrame, count: int) -> DataFrame:
     asks = queries.join(blocks, "cell").withColumns(
         {"member_block": every_block("member_blocks"), "query_block": own_block("query_blocks"), "asks": F.lit(True)}
     )
-    tasks = offers.unionByName(asks).drop("member_blocks", "query_blocks").groupBy("cell", "member_block", "query_block")
+    both = offers.unionByName(asks).drop("member_blocks", "query_blocks")
+    tasks = both.groupBy("cell", "member_block", "query_block")
     return tasks.applyInPandas(lambda rows: _match(rows[rows["asks"]], rows[~rows["asks"]], count), _MATCHES)
 
 

@@ -33,7 +33,8 @@ def _usage_features(readings: DataFrame, min_readings: int) -> DataFrame:
         F.sum("n").alias("n"),
     )
     offsets = F.expr(f"transform(sequence(0, {N_SLOTS - 1}), slot -> coalesce(by_slot[slot] - level, 0D))")
-    return meters.where(F.col("n") >= min_readings).select(METER, F.array_append(offsets, F.col("level")).alias("usage"))
+    usage = F.array_append(offsets, F.col("level"))
+    return meters.where(F.col("n") >= min_readings).select(METER, usage.alias("usage"))
 
 
 def classify_premise_type(
@@ -61,6 +62,7 @@ def classify_premise_type(
     training = vectors.withColumn("label", F.array_position(types, F.col("known_type")) - 1).where(F.col("label") >= 0)
     # A layout that depends on the data alone makes the fit repeatable.
     n_partitions = sum(row["count"] for row in commonest) // _EXAMPLES_PER_TASK + 2
-    model = LogisticRegression(regParam=0.02, maxIter=30).fit(training.repartition(n_partitions, METER).sortWithinPartitions(METER))
+    training = training.repartition(n_partitions, METER).sortWithinPartitions(METER)
+    model = LogisticRegression(regParam=0.02, maxIter=30).fit(training)
     predicted = F.get(types, F.col("prediction").cast("int"))
     return model.transform(vectors).select(METER, "role", predicted.alias("predicted_type"))

@@ -55,7 +55,7 @@ def pii_leak_audit(lines: DataFrame) -> DataFrame:
         return F.when(fits & F.contains(ascii_lower(kept), ascii_lower(value)), pair)
 
     leaks = F.array(*(leak(kept, personal) for kept in (RAW_TIME, RAW_KWH) for personal in PERSONAL_COLUMNS))
-    return lines.select(EXPORT, LINE, F.explode(leaks).alias("leak")).dropna(subset=["leak"]).select(EXPORT, LINE, "leak.*")
+    return lines.withColumn("leak", F.explode(leaks)).dropna(subset=["leak"]).select(EXPORT, LINE, "leak.*")
 
 
 def timestamp_format_audit(history_lines: DataFrame) -> DataFrame:

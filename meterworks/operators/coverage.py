@@ -6,21 +6,40 @@ day crosses the network, and repeated readings make no difference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.clock import HOURS_PER_DAY, month_start, start_of_hour_number, to_interval_day
 from meterworks.functions.kwh import is_finite
 from meterworks.operators.date_ranges import days_in_service, months_between
+from meterworks.operators.hours import HOUR_OF_DAY, by_day, hours_with
 from meterworks.schemas import DAY, KWH, METER, MONTH, TIME
 
 
-def hour_masks(readings: DataFrame) -> DataFrame:
-    """Per meter and date, the hours ``covered`` by a finite kWh and those that hold only ``placeholders``."""
-    hour_bit = F.expr(f"shiftleft(1, hour({TIME}))")
-    covered = F.bit_or(F.when(is_finite(KWH), hour_bit).otherwise(0))
-    return readings.groupBy(METER, to_interval_day(TIME).alias(DAY)).agg(
-        covered.alias("covered"), F.bit_or(hour_bit).bitwiseXOR(covered).alias("placeholders")
+def hour_masks(readings: DataFrame, keys: Sequence[str] = (METER,)) -> DataFrame:
+    """Per key and date, the hours ``covered`` by a finite kWh and those that hold only ``placeholders``."""
+    covered = hours_with(is_finite(KWH))
+    return by_day(readings, keys).agg(covered.alias("covered"), hours_with().bitwiseXOR(covered).alias("placeholders"))
+
+
+def _hours_in(mask: str) -> Column:
+    return F.explode(F.expr(f"filter(sequence(0, {HOURS_PER_DAY - 1}), h -> bit_get({mask}, h) = 1)"))
+
+
+def placeholder_times(readings: DataFrame) -> DataFrame:
+    """Each meter's timestamps that have rows but no finite kWh, with their ``hour_of_day``.
+
+    A time off the hour gets a mask apart, so that a value elsewhere in its hour does not cover it.
+    """
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    moved = readings.withColumn("in_first_hour", F.col(TIME) - one_hour * F.hour(TIME))
+    return (
+        hour_masks(moved, [METER, "in_first_hour"])
+        .where(F.col("placeholders") != 0)
+        .withColumn(HOUR_OF_DAY, _hours_in("placeholders"))
+        .select(METER, (F.col("in_first_hour") + one_hour * F.col(HOUR_OF_DAY)).alias(TIME), HOUR_OF_DAY)
     )
 
 
@@ -34,10 +53,7 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
         }
     )
     # One row per run of covered hours within a day; a full day is a single run.
-    runs = days.select(
-        "*",
-        F.explode(F.expr(f"filter(sequence(0, {HOURS_PER_DAY - 1}), h -> bit_get(run_starts, h) = 1)")).alias("hour"),
-    ).select(
+    runs = days.withColumn("hour", _hours_in("run_starts")).select(
         METER,
         (F.unix_date(DAY).cast("long") * HOURS_PER_DAY + F.col("hour")).alias("first"),
         F.expr("bit_count(shiftright(covered, hour) ^ (shiftright(covered, hour) + 1)) - 1").alias("length"),

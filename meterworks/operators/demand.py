@@ -9,53 +9,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.functions.clock import hour_number, month_start, start_of_hour_number
-from meterworks.functions.exact import exact_mean, exact_ratio, exact_sum, round_kwh
+from meterworks.functions.clock import hour_number, month_start
+from meterworks.functions.exact import exact_ratio, exact_sum, round_kwh
+from meterworks.operators.hours import HOUR_KWH, HOUR_NO, by_day, hourly_max, hourly_sum, unfold
 from meterworks.operators.ordering import nearest_rank, order_statistics, percentiles, value_at, with_positions
-from meterworks.operators.readings import HOUR_NO, finite_readings, hourly_maxima
+from meterworks.operators.readings import finite_readings
 from meterworks.operators.rollups import monthly_totals, register_labels, share_of
 from meterworks.operators.skew import lookup
-from meterworks.schemas import ACCOUNT, HOUR, KWH, METER, MONTH, TIME
+from meterworks.schemas import ACCOUNT, DAY, HOUR, KWH, METER, MONTH, TIME
 from meterworks.session import checkpointed
 
 HOURS_PER_WEEK = 168
 
 
 def account_loads(readings: DataFrame) -> DataFrame:
-    """``load_kwh`` per account and ``hour_start``: the sum of each of its meters' greatest value in that hour."""
-    return (
-        hourly_maxima(readings, [ACCOUNT, METER])
-        .groupBy(ACCOUNT, HOUR_NO)
-        .agg(exact_sum(KWH, 2).alias("load_kwh"))
-        .select(ACCOUNT, start_of_hour_number(HOUR_NO).alias(HOUR), "load_kwh")
-    )
+    """Per account and date, each hour's load: the sum of each of the account's meters' greatest value in that hour."""
+    meter_hours = unfold(by_day(finite_readings(readings), [ACCOUNT, METER]).agg(hourly_max()))
+    return by_day(meter_hours, [ACCOUNT]).agg(hourly_sum(2))
 
 
 def account_month_to_date(readings: DataFrame) -> DataFrame:
     """Each account's use per hour, and its running total since the start of the month."""
-    hours = (
-        finite_readings(readings)
-        .groupBy(ACCOUNT, hour_number(TIME).alias(HOUR_NO))
-        .agg(exact_sum(KWH).alias(KWH))
-        .withColumn(HOUR, start_of_hour_number(HOUR_NO))
-    )
-    so_far = Window.partitionBy(ACCOUNT, month_start(HOUR)).orderBy(HOUR).rowsBetween(Window.unboundedPreceding, 0)
-    return hours.select(
-        ACCOUNT, HOUR, round_kwh(KWH).alias("hour_kwh"), exact_sum(KWH, 2, over=so_far).alias("month_to_date_kwh")
+    days = by_day(finite_readings(readings), [ACCOUNT]).agg(hourly_sum()).withColumn(MONTH, month_start(DAY))
+    so_far = Window.partitionBy(ACCOUNT, MONTH).orderBy(TIME).rowsBetween(Window.unboundedPreceding, 0)
+    return unfold(days.repartition(ACCOUNT, MONTH)).select(
+        ACCOUNT,
+        F.col(TIME).alias(HOUR),
+        round_kwh(KWH).alias("hour_kwh"),
+        exact_sum(KWH, 2, over=so_far).alias("month_to_date_kwh"),
     )
 
 
 def account_peak_demand(readings: DataFrame) -> DataFrame:
     """Each account's monthly peak and its earliest hour, the sum of its meters' own peaks, and its load factor."""
-    peaks = (
-        account_loads(readings)
-        .groupBy(ACCOUNT, month_start(HOUR).alias(MONTH))
+    peak = F.col("peak_kwh")
+    days = (
+        unfold(account_loads(readings).withColumn("peak_kwh", F.array_max(HOUR_KWH)))
+        .groupBy(ACCOUNT, DAY, peak)
         .agg(
-            F.max("load_kwh").alias("peak_kwh"),
-            F.min(F.struct(-F.col("load_kwh"), HOUR))[HOUR].alias("peak_hour"),
-            exact_mean("load_kwh").alias("mean_kwh"),
+            F.min(F.when(F.col(KWH) == peak, F.col(TIME))).alias("peak_hour"),
+            exact_sum(KWH).alias("total_kwh"),
+            F.count("*").alias("n_hours"),
         )
     )
+    peaks = days.groupBy(ACCOUNT, month_start(DAY).alias(MONTH)).agg(
+        F.max(peak).alias("peak_kwh"),
+        F.min_by("peak_hour", F.struct(-peak, DAY)).alias("peak_hour"),
+        exact_ratio(exact_sum("total_kwh"), F.sum("n_hours")).alias("mean_kwh"),
+    )
     meter_peaks = (
         finite_readings(readings)
         .groupBy(ACCOUNT, METER, month_start(TIME).alias(MONTH))
@@ -63,33 +64,30 @@ def account_peak_demand(readings: DataFrame) -> DataFrame:
         .groupBy(ACCOUNT, MONTH)
         .agg(exact_sum(KWH, 2).alias("meter_peaks_kwh"))
     )
-    load_factor = share_of(F.col("mean_kwh"), F.col("peak_kwh"))
+    load_factor = share_of(F.col("mean_kwh"), peak)
     return peaks.join(meter_peaks, [ACCOUNT, MONTH]).withColumn("load_factor", load_factor).drop("mean_kwh")
 
 
 def system_peak_contribution(readings: DataFrame, n_hours: int = 10) -> DataFrame:
     """What each account contributed to the ``n_hours`` hours of highest total load, ties to the earlier hour."""
-    system = account_loads(readings).groupBy(HOUR).agg(exact_sum("load_kwh", 2).alias("system_kwh"))
-    highest = (F.desc("system_kwh"), HOUR)
+    system = unfold(account_loads(readings)).groupBy(HOUR_NO).agg(exact_sum(KWH, 2).alias("system_kwh"))
+    highest = (F.desc("system_kwh"), HOUR_NO)
     top = system.orderBy(*highest).limit(n_hours)
     # At most n_hours rows, so they are ranked in one task and broadcast.
     peaks = F.broadcast(checkpointed(top.withColumn("place", F.row_number().over(Window.orderBy(*highest)))))
-    in_peaks = readings.join(peaks, hour_number(TIME) == hour_number(HOUR), "left_semi")
-    share = share_of(F.col("load_kwh"), F.col("system_kwh"))
+    in_peaks = readings.join(peaks, hour_number(TIME) == F.col(HOUR_NO), "left_semi")
     return (
-        account_loads(in_peaks)
-        .join(peaks, HOUR)
-        .select("place", ACCOUNT, HOUR, "system_kwh", F.col("load_kwh").alias("account_kwh"), share.alias("share"))
+        unfold(account_loads(in_peaks))
+        .join(peaks, HOUR_NO)
+        .select("place", ACCOUNT, F.col(TIME).alias(HOUR), "system_kwh", F.col(KWH).alias("account_kwh"))
+        .withColumn("share", share_of(F.col("account_kwh"), F.col("system_kwh")))
     )
 
 
 def load_duration_curve(readings: DataFrame, step: int = 5) -> DataFrame:
     """Per account, the load that is reached or exceeded in 0, 5, ... 100 percent of its hours."""
-    curves = (
-        account_loads(readings)
-        .groupBy(ACCOUNT)
-        .agg(F.sort_array(F.collect_list("load_kwh"), asc=False).alias("loads"))
-    )
+    loads = F.flatten(F.collect_list(F.array_compact(HOUR_KWH)))
+    curves = account_loads(readings).groupBy(ACCOUNT).agg(F.sort_array(loads, asc=False).alias("loads"))
     n_hours = F.size("loads").cast("long")
     points = F.transform(
         F.sequence(F.lit(0), F.lit(100), F.lit(step)),

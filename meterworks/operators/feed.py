@@ -45,7 +45,8 @@ def feed_export_reconciliation(
         .where(F.col("n_intervals") == INTERVALS_PER_HOUR)
         .select(METER, F.col(HOUR).alias(TIME), F.col(KWH).alias("fed"))
     )
-    exported = latest_row(readable_lines(listing, lines).dropna(subset=[KWH]), [METER, TIME], [*EXPORT_ORDER, LINE], [KWH])
+    numbers = readable_lines(listing, lines).dropna(subset=[KWH])
+    exported = latest_row(numbers, [METER, TIME], [*EXPORT_ORDER, LINE], [KWH])
     mismatched = round_kwh(F.abs(F.col("fed") - F.col(KWH)), 9) > tolerance_kwh
     return (
         fed.join(exported, [METER, TIME])
@@ -68,7 +69,8 @@ def latest_readings(messages: DataFrame) -> DataFrame:
     """Per meter, when it was last heard and its usable message for the newest interval. Works on streams."""
     newest = F.max(F.when(F.isnotnull(TIME) & is_finite(KWH), F.struct(TIME, *MESSAGE_ORDER, KWH)))
     return messages.groupBy(METER).agg(
-        F.max("received_at").alias("last_received_at"), *(newest[name].alias(name) for name in ("message_id", TIME, KWH))
+        F.max("received_at").alias("last_received_at"),
+        *(newest[name].alias(name) for name in ("message_id", TIME, KWH)),
     )
 
 
@@ -130,5 +132,8 @@ def silences(merged_spans: DataFrame, max_quiet_minutes: int = 60) -> DataFrame:
     gaps = merged_spans.select(METER, F.col("heard_until").alias("silent_from"), back_at.alias("silent_until"))
     ended = gaps.withColumn("end", F.coalesce("silent_until", merged_spans.select(F.max("heard_until")).scalar()))
     return ended.where(_longer_than(F.col("silent_from"), F.col("end"), max_quiet_minutes)).select(
-        METER, "silent_from", "silent_until", F.expr("(end - silent_from) DIV INTERVAL 1 SECOND").alias("silent_seconds")
+        METER,
+        "silent_from",
+        "silent_until",
+        F.expr("(end - silent_from) DIV INTERVAL 1 SECOND").alias("silent_seconds"),
     )

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.clock import is_weekend, start_of_hour_number, to_interval_day
 from meterworks.functions.exact import exact_mean, exact_ratio, exact_sum, round_kwh
-from meterworks.operators.readings import HOUR_NO, finite_readings, hourly_means, nulled_readings
+from meterworks.operators.coverage import placeholder_times
+from meterworks.operators.hours import HOUR_NO, HOUR_OF_DAY, by_day, hourly_mean, unfold
+from meterworks.operators.readings import finite_readings, nulled_readings
 from meterworks.operators.skew import lookup
 from meterworks.schemas import ACCOUNT, DAY, KWH, METER, TIME
 
@@ -37,11 +39,14 @@ def impute_hour_profile(readings: DataFrame) -> DataFrame:
 
     ``basis`` says what was available: that ``profile``, only the ``meter``'s overall mean, or ``none``.
     """
-    slot = [METER, "weekend", "hour_of_day"]
-    in_slot = {"weekend": is_weekend(TIME), "hour_of_day": F.hour(TIME)}
+    slot = [METER, "weekend", HOUR_OF_DAY]
     rows = nulled_readings(readings)
-    missing = rows.groupBy(METER, TIME).agg(F.count(KWH).alias("n")).where(F.col("n") == 0).withColumns(in_slot)
-    slots = rows.withColumns(in_slot).groupBy(*slot).agg(F.sum(KWH).alias("total"), F.count(KWH).alias("n"))
+    missing = placeholder_times(readings).withColumn("weekend", is_weekend(TIME))
+    slots = (
+        rows.withColumns({"weekend": is_weekend(TIME), HOUR_OF_DAY: F.hour(TIME)})
+        .groupBy(*slot)
+        .agg(F.sum(KWH).alias("total"), F.count(KWH).alias("n"))
+    )
     meter = Window.partitionBy(METER)
     means = slots.select(
         *slot,
@@ -86,7 +91,8 @@ def interpolate_gaps(readings: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """
     in_order = Window.partitionBy(METER).orderBy(HOUR_NO)
     kwh, step, span = F.col(KWH), F.col("step"), F.col("span")
-    hours = hourly_means(readings).withColumns(
+    days = by_day(finite_readings(readings), [METER]).agg(hourly_mean())
+    hours = unfold(days.repartition(METER)).withColumns(
         {
             "span": F.coalesce(F.lead(HOUR_NO).over(in_order) - F.col(HOUR_NO), F.lit(1)),
             "next_kwh": F.lead(KWH).over(in_order),

@@ -70,10 +70,15 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, batches)
 
 
-def dated_objects(accepted: DataFrame) -> DataFrame:
-    """Lake rows: each with its ``interval_day``, and with its object's last ``uploaded_at`` in place of its own."""
-    uploads = accepted.groupBy(*OBJECT_KEY).agg(F.max("uploaded_at").alias("uploaded_at"))
-    return lookup(accepted.drop("uploaded_at"), uploads, OBJECT_KEY).select(
+def lake_rows(landing: DataFrame) -> DataFrame:
+    """``accepted_objects``, each row with its ``interval_day`` and with its object's last ``uploaded_at``."""
+    rows = nulled_readings(parquet_objects(landing))
+    accepted = (
+        rows.groupBy(*OBJECT_KEY)
+        .agg(F.max("uploaded_at").alias("uploaded_at"), F.every(F.isnotnull(TIME)).alias("timed"))
+        .where("timed")
+    )
+    return lookup(rows.drop("uploaded_at"), accepted, OBJECT_KEY).select(
         METER, to_interval_day(TIME).alias(DAY), OBJECT, "uploaded_at", TIME, KWH
     )
 

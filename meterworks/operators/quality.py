@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.clock import HOURS_PER_DAY, hour_number, start_of_hour_number, to_interval_day
+from meterworks.operators.hours import HOUR_KWH, HOUR_NO, HOUR_OF_DAY, by_day, hourly_max, hours_with, unfold
 from meterworks.operators.ordering import percentiles
-from meterworks.operators.readings import HOUR_NO, finite_readings, hourly_maxima, nulled_readings
+from meterworks.operators.readings import finite_readings, nulled_readings
 from meterworks.operators.skew import HotGroups, lookup
 from meterworks.schemas import ACCOUNT, DAY, KWH, METER, TIME
 from meterworks.session import checkpointed
@@ -36,35 +37,46 @@ def dedupe_readings(readings: DataFrame, repeated_hours: Sequence[datetime.datet
 
     A timestamp may have one value, or two inside one of ``repeated_hours``, the hours the clock showed twice.
     """
-    moment = [METER, TIME]
-    values = finite_readings(readings)
+    day, moment = [METER, DAY], [METER, TIME]
+    rows = nulled_readings(readings).select(METER, ACCOUNT, TIME, (F.col(KWH) + 0.0).alias(KWH))
+    # On most days no two rows even share an hour. Those days pass through without being grouped.
+    days = by_day(rows, [METER]).agg((F.count("*") > F.bit_count(hours_with())).alias("crowded"))
+    dated = lookup(rows.withColumn(DAY, to_interval_day(TIME)), checkpointed(days.where("crowded")), day, "left")
+    single = dated.where(F.isnull("crowded")).select(*rows.columns, F.lit(1).cast("long").alias("n_copies"))
+    folded = dated.where("crowded").groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+
     hour_numbers = [hour_number(F.lit(hour.isoformat()).cast("timestamp_ntz")) for hour in repeated_hours]
-    came_twice = hour_number(TIME).isin(hour_numbers) if hour_numbers else F.lit(False)
-    # Outside those hours, comparing the extremes spares the extra shuffle of a distinct count.
-    ordinary = values.where(~came_twice).groupBy(*moment).agg((F.min(KWH) < F.max(KWH)).alias("conflicting"))
-    doubled = values.where(came_twice).groupBy(*moment).agg((F.count_distinct(KWH) > 2).alias("conflicting"))
-    conflicts = ordinary.unionByName(doubled).where("conflicting")
-    folded = nulled_readings(readings).groupBy(METER, ACCOUNT, TIME, KWH).agg(F.count("*").alias("n_copies"))
-    return lookup(folded, conflicts, moment, "left").fillna(False, ["conflicting"])
+    n_allowed = F.when(hour_number(TIME).isin(hour_numbers), 2).otherwise(1)
+    # Reading n_copies makes Spark reuse the folded rows here, instead of going back to the readings.
+    too_many = (F.sum("n_copies") > 1) & (F.count_distinct(KWH) > n_allowed)
+    conflicts = folded.groupBy(*moment).agg(too_many.alias("conflicting")).where("conflicting")
+    flagged = lookup(folded, conflicts, moment, "left")
+    return flagged.unionByName(single, allowMissingColumns=True).fillna(False, ["conflicting"])
 
 
 def stuck_meter_runs(readings: DataFrame, min_hours: int = 6) -> DataFrame:
     """Runs of at least ``min_hours`` consecutive hours in which a meter reported the very same value."""
-    # Among the hours with one value, consecutive ones share the difference between hour and rank.
-    rank = F.row_number().over(Window.partitionBy(METER, KWH).orderBy(HOUR_NO))
+    if min_hours < 2:
+        raise ValueError("A run takes at least two hours")
+    by_date, hour = Window.partitionBy(METER).orderBy(DAY), F.col(HOUR_OF_DAY)
+    follows_on = F.lag(DAY).over(by_date) == F.date_sub(DAY, 1)
+    days = by_day(finite_readings(readings), [METER]).agg(hourly_max())
+    days = days.withColumn("last_night", F.when(follows_on, F.lag(F.element_at(HOUR_KWH, -1)).over(by_date)))
+    hour_before = F.when(hour == 0, F.col("last_night")).otherwise(F.get(HOUR_KWH, hour - 1))
+    # Only the hours that repeat the one before are sorted. Consecutive ones share the difference between hour and rank.
     runs = (
-        hourly_maxima(readings)
-        .withColumn("run", F.col(HOUR_NO) - rank)
-        .groupBy(METER, KWH, "run")
-        .agg(F.min(HOUR_NO).alias("first"), F.max(HOUR_NO).alias("last"), F.count("*").alias("n_hours"))
-    )
-    return runs.where(F.col("n_hours") >= min_hours).select(
-        METER,
-        start_of_hour_number("first").alias("run_start"),
-        start_of_hour_number("last").alias("run_end"),
-        "n_hours",
-        F.col(KWH).alias("stuck_kwh"),
+        unfold(days)
+        .where(F.col(KWH) == hour_before)
+        .withColumn("run", F.col(HOUR_NO) - F.row_number().over(Window.partitionBy(METER).orderBy(HOUR_NO)))
+        .groupBy(METER, "run")
+        .agg(
+            start_of_hour_number(F.min(HOUR_NO) - 1).alias("run_start"),
+            F.max(TIME).alias("run_end"),
+            (F.count("*") + 1).alias("n_hours"),
+            (F.max(KWH) + 0.0).alias("stuck_kwh"),
+        )
     )
+    return runs.where(F.col("n_hours") >= min_hours).drop("run")
 
 
 def usage_spikes(readings: DataFrame, max_score: float = 10.0, min_values: int = 14) -> DataFrame:
@@ -72,8 +84,8 @@ def usage_spikes(readings: DataFrame, max_score: float = 10.0, min_values: int =
 
     The score is scaled to read like a z-score. Hours of day with few values, or a MAD of 0, are not judged.
     """
-    group = [METER, "hour_of_day"]
-    values = finite_readings(readings).select(METER, TIME, KWH, F.hour(TIME).alias("hour_of_day"))
+    group = [METER, HOUR_OF_DAY]
+    values = finite_readings(readings).select(METER, TIME, KWH, F.hour(TIME).alias(HOUR_OF_DAY))
     hot = HotGroups.find(values, group)
     offset = F.col(KWH) - F.col("median_kwh")
 
@@ -83,9 +95,10 @@ def usage_spikes(readings: DataFrame, max_score: float = 10.0, min_values: int =
         return centred.withColumn("mad", F.median(F.abs(offset)).over(whole))
 
     def by_joins(rows: DataFrame) -> DataFrame:
-        centred = lookup(rows, checkpointed(percentiles(rows, group, KWH, {"median_kwh": 50}, hot)), group)
-        spreads = percentiles(centred.select(*group, F.abs(offset).alias("away")), group, "away", {"mad": 50}, hot)
-        return lookup(centred, spreads.drop("n_values"), group)
+        medians = checkpointed(percentiles(rows, group, KWH, {"median_kwh": 50}, hot))
+        distances = lookup(rows, medians, group).select(*group, F.abs(offset).alias("away"))
+        spreads = percentiles(distances, group, "away", {"mad": 50}, hot).drop("n_values")
+        return lookup(rows, medians.join(spreads, group), group)
 
     return (
         hot.route(values, by_window, by_joins)
@@ -98,33 +111,23 @@ def usage_spikes(readings: DataFrame, max_score: float = 10.0, min_values: int =
 def copied_days(readings: DataFrame) -> DataFrame:
     """Meter days whose 24 varying values equal another day's, with the earliest member and size of each group.
 
-    A first pass keeps only a fingerprint per day. The values themselves are gathered just for days whose
-    fingerprint occurs twice, and decide the matter, so a hash collision cannot produce a false match.
+    Only the days whose hash occurs twice are compared in full, and their values decide the matter, so a
+    collision cannot produce a false match.
     """
-    day = [METER, DAY]
-    hours = nulled_readings(readings).select(
-        METER, to_interval_day(TIME).alias(DAY), F.hour(TIME).alias("hour"), (F.col(KWH) + 0.0).alias(KWH)
-    )
-    one_value_each_hour = (F.count("*") == HOURS_PER_DAY) & (
-        F.bit_or(F.expr(f"if({KWH} IS NULL, 0, shiftleft(1, hour))")) == ALL_HOURS
-    )
-    fingerprints = (
-        hours.groupBy(*day)
-        .agg(F.when(one_value_each_hour & (F.min(KWH) < F.max(KWH)), F.bit_xor(F.xxhash64("hour", KWH))).alias("print"))
-        .dropna()
-    )
-    recurring = fingerprints.groupBy("print").count().where(F.col("count") > 1)
-    suspects = lookup(fingerprints, recurring, ["print"], "left_semi")
-    profiles = checkpointed(
-        lookup(hours, suspects, day, "left_semi")
-        .groupBy(*day)
-        .agg(F.sort_array(F.collect_list(F.struct("hour", KWH)))[KWH].alias("profile"))
+    one_value_each_hour = (F.count("*") == HOURS_PER_DAY) & (hours_with(F.isnotnull(KWH)) == ALL_HOURS)
+    days = checkpointed(
+        by_day(nulled_readings(readings).withColumn(KWH, F.col(KWH) + 0.0), [METER])
+        .agg(hourly_max(), (one_value_each_hour & (F.min(KWH) < F.max(KWH))).alias("has_profile"))
+        .where("has_profile")
+        .select(METER, DAY, HOUR_KWH, F.xxhash64(HOUR_KWH).alias("hash"))
     )
+    recurring = days.groupBy("hash").count().where(F.col("count") > 1)
+    suspects = lookup(days, recurring, ["hash"], "left_semi").drop("hash")
     first = F.min(F.struct(DAY, METER))
-    groups = profiles.groupBy("profile").agg(
+    groups = suspects.groupBy(HOUR_KWH).agg(
         first[METER].alias("first_meter_id"),
         first[DAY].alias("first_day"),
         F.count("*").alias("n_days"),
         F.count_distinct(METER).alias("n_meters"),
     )
-    return lookup(profiles, groups.where(F.col("n_days") > 1), ["profile"]).drop("profile")
+    return lookup(suspects, groups.where(F.col("n_days") > 1), [HOUR_KWH]).drop(HOUR_KWH)

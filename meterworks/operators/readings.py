@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.clock import HOURS_PER_DAY, hour_number, to_interval_day
-from meterworks.functions.exact import exact_mean, exact_sum
+from meterworks.functions.clock import HOURS_PER_DAY, to_interval_day
+from meterworks.functions.exact import exact_sum
 from meterworks.functions.kwh import finite, is_finite
 from meterworks.schemas import DAY, KWH, METER, TIME
 
-HOUR_NO = "hour_no"
-
 
 def finite_readings(readings: DataFrame) -> DataFrame:
     """Only the rows whose kWh is a number: not null, NaN or infinite."""
@@ -25,20 +21,6 @@ def nulled_readings(readings: DataFrame) -> DataFrame:
     return readings.withColumn(KWH, finite(KWH))
 
 
-def hourly_maxima(readings: DataFrame, keys: Sequence[str] = (METER,)) -> DataFrame:
-    """The greatest finite kWh per key and ``hour_no``, so that an hour loaded twice does not count twice."""
-    return finite_readings(readings).groupBy(*keys, hour_number(TIME).alias(HOUR_NO)).agg(F.max(KWH).alias(KWH))
-
-
-def hourly_means(readings: DataFrame) -> DataFrame:
-    """The mean finite kWh per meter and ``hour_no``, and ``n_values``, the number of values behind it."""
-    return (
-        finite_readings(readings)
-        .groupBy(METER, hour_number(TIME).alias(HOUR_NO))
-        .agg(exact_mean(KWH).alias(KWH), F.count("*").alias("n_values"))
-    )
-
-
 def meter_days(readings: DataFrame) -> DataFrame:
     """Per meter and date: ``n_rows``, the unrounded ``total_kwh``, and ``complete``: exactly 24 rows, all finite."""
     return (

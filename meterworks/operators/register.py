@@ -16,7 +16,8 @@ from meterworks.session import checkpointed
 
 def _extend_walks(walks: DataFrame) -> DataFrame:
     """Append to each unfinished walk the walk of the meter it stopped before, which doubles its reach."""
-    onward = walks.select(F.col(METER).alias("next_id"), F.struct("origin_id", "next_id", "n_steps", "kwh").alias("rest"))
+    walk = F.struct("origin_id", "next_id", "n_steps", "kwh")
+    onward = walks.select(F.col(METER).alias("next_id"), walk.alias("rest"))
     rest = F.col("rest")
     extended = lookup(walks.dropna(subset=["next_id"]), onward, ["next_id"], "left").select(
         METER,

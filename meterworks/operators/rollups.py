@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.functions.clock import HOURS_PER_DAY, is_weekend, month_start, to_interval_day, week_start
+from meterworks.functions.clock import is_weekend, month_start, to_interval_day, week_start
 from meterworks.functions.exact import exact_mean, exact_ratio, exact_sum, round_kwh
 from meterworks.functions.text import clean_label
 from meterworks.operators.date_ranges import between_days
+from meterworks.operators.hours import HOUR_KWH, by_day, hourly_sum, hours_with
 from meterworks.operators.readings import finite_readings, nulled_readings
 from meterworks.operators.skew import lookup
 from meterworks.schemas import ACCOUNT, DAY, KWH, METER, MONTH, TIME
@@ -80,16 +81,10 @@ def rolling_daily_usage(readings: DataFrame) -> DataFrame:
 
 def daily_hour_matrix(readings: DataFrame) -> DataFrame:
     """One row per meter and date with its 24 hourly sums, how many of them exist, and the earliest peak hour."""
-    hours = (
-        nulled_readings(readings)
-        .groupBy(METER, to_interval_day(TIME).alias(DAY), F.hour(TIME).alias("hour"))
-        .agg(exact_sum(KWH, 2).alias(KWH))
-    )
-    slots = ", ".join(f"max(if(hour = {hour}, {KWH}, NULL))" for hour in range(HOURS_PER_DAY))
-    days = hours.groupBy(METER, DAY).agg(
-        F.expr(f"array({slots})").alias("hour_kwh"), F.count(KWH).cast("int").alias("n_hours")
+    days = by_day(nulled_readings(readings), [METER]).agg(
+        hourly_sum(2), F.bit_count(hours_with(F.isnotnull(KWH))).alias("n_hours")
     )
-    peak_hour = F.array_position("hour_kwh", F.array_max("hour_kwh")) - 1
+    peak_hour = F.array_position(HOUR_KWH, F.array_max(HOUR_KWH)) - 1
     return days.withColumn("peak_hour", peak_hour.cast("int"))
 
 

@@ -28,6 +28,8 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     it relies on its partitioning. Facts aggregated by the join's own keys fail that test, and a hot key would
     go to a single task. Packing the keys into a struct hides the shared partitioning from the planner, at the
     price of one more shuffle of the facts. Whether to broadcast is left to Spark's own size check.
+
+    Two lookups in a row by the same keys would share a partitioning again: join their facts first.
     """
     others = [name for name in facts.columns if name not in keys]
     packed = facts.select(F.struct(*keys).alias("_lookup_key"), *others)

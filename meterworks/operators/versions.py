@@ -1,4 +1,4 @@
-"""Last-writer-wins, by aggregation instead of by window, so that any number of copies is combined before the shuffle."""
+"""Last-writer-wins, by aggregation and not by window, so that copies are combined before the shuffle."""
 
 from __future__ import annotations
 

@@ -68,7 +68,8 @@ def rounded_sum(kwh: str = "kwh", places: int = 2) -> str:
 def rounded_ratio(exact_total: str, count: str, places: int = 2) -> str:
     """An exact decimal divided by a count, in whole numbers, because DuckDB divides decimals as doubles."""
     billionths, divisor = f"CAST({exact_total} * 1000000000 AS HUGEINT)", f"(nullif({count}, 0) * {10 ** (9 - places)})"
-    return f"CAST(sign({billionths}) * ((2 * abs({billionths}) + {divisor}) // (2 * {divisor})) AS DOUBLE) / {10**places}"
+    units = f"sign({billionths}) * ((2 * abs({billionths}) + {divisor}) // (2 * {divisor}))"
+    return f"CAST({units} AS DOUBLE) / {10**places}"
 
 
 def rounded_mean(kwh: str = "kwh", places: int = 2) -> str:

@@ -35,7 +35,8 @@ FROM {_LOADS} JOIN peaks USING (hour_start)
 LOAD_DURATION_CURVE = f"""
 SELECT account_id, CAST(pct AS INTEGER) AS pct, len(loads) AS n_hours,
        loads[greatest((pct * len(loads) + 99) // 100, 1)] AS load_kwh
-FROM (SELECT account_id, list(load_kwh ORDER BY load_kwh DESC) AS loads FROM {_LOADS} GROUP BY ALL), range(0, 101, 5) p(pct)
+FROM (SELECT account_id, list(load_kwh ORDER BY load_kwh DESC) AS loads FROM {_LOADS} GROUP BY ALL),
+     range(0, 101, 5) p(pct)
 """
 
 METER_BASELOAD = f"""

@@ -69,7 +69,8 @@ FROM (SELECT meter_id, trim(interval_start, ' ') AS text, {LENIENT_TIME} AS time
 """
 
 FREQUENT_KWH_TEXTS = """
-SELECT trim(net_consumption, ' ') AS kwh_text, count(*) AS approx_count, CAST(sum(count(*)) OVER () AS BIGINT) AS n_total
+SELECT trim(net_consumption, ' ') AS kwh_text, count(*) AS approx_count,
+       CAST(sum(count(*)) OVER () AS BIGINT) AS n_total
 FROM (SELECT net_consumption FROM export_rows UNION ALL SELECT net_consumption FROM history_rows)
 WHERE net_consumption IS NOT NULL GROUP BY 1 QUALIFY approx_count * 200 > n_total
 """
@@ -78,13 +79,15 @@ WHERE net_consumption IS NOT NULL GROUP BY 1 QUALIFY approx_count * 200 > n_tota
 WALL_CLOCK_TO_UTC = f"""
 SELECT meter_id, line_no, time AS interval_start_date_time,
        CASE WHEN status = 'skipped' THEN NULL
-            WHEN status = 'second' OR (time >= '2020-11-01 02:00' AND time < '2021-03-14 02:00') THEN time + INTERVAL 8 HOUR
+            WHEN status = 'second' OR (time >= '2020-11-01 02:00' AND time < '2021-03-14 02:00')
+                THEN time + INTERVAL 8 HOUR
             ELSE time + INTERVAL 7 HOUR END AS utc_time,
        status
 FROM (
     SELECT *, CASE WHEN date_trunc('hour', time) = '2021-03-14 02:00' THEN 'skipped'
                    WHEN date_trunc('hour', time) <> '2020-11-01 01:00' THEN 'plain'
-                   WHEN line_no = min(line_no) OVER (PARTITION BY meter_id, time) THEN 'first' ELSE 'second' END AS status
+                   WHEN line_no = min(line_no) OVER (PARTITION BY meter_id, time) THEN 'first'
+                   ELSE 'second' END AS status
     FROM (SELECT meter_id, line_no, {LENIENT_TIME} AS time FROM history_rows) WHERE time IS NOT NULL)
 """
 

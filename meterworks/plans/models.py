@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.clock import hour_number
-from meterworks.models import anomalies, clipping, clustering, forecasts, incomplete_days, neighbours, premises, segments
+from meterworks.models import (
+    anomalies,
+    clipping,
+    clustering,
+    forecasts,
+    incomplete_days,
+    neighbours,
+    premises,
+    segments,
+)
 from meterworks.models.learned_imputation import learned_imputation as fill_hours
 from meterworks.schemas import METER, TIME
 from meterworks.sources.tables import load_table

@@ -31,7 +31,8 @@ FROM {READINGS} JOIN moments USING (meter_id, interval_start_date_time) GROUP BY
 STUCK_METER_RUNS = f"""
 WITH hours AS (SELECT meter_id, hour_start, max(kwh) AS kwh FROM {FINITE_READINGS} GROUP BY ALL),
 marked AS (
-    SELECT *, coalesce(lag(kwh) OVER w = kwh AND lag(hour_start) OVER w + INTERVAL 1 HOUR = hour_start, false) AS goes_on
+    SELECT *,
+           coalesce(lag(kwh) OVER w = kwh AND lag(hour_start) OVER w + INTERVAL 1 HOUR = hour_start, false) AS goes_on
     FROM hours WINDOW w AS (PARTITION BY meter_id ORDER BY hour_start)),
 numbered AS (SELECT *, sum(if(goes_on, 0, 1)) OVER (PARTITION BY meter_id ORDER BY hour_start) AS run FROM marked)
 SELECT meter_id, min(hour_start) AS run_start, max(hour_start) AS run_end, count(*) AS n_hours, max(kwh) AS stuck_kwh

@@ -13,7 +13,8 @@ RANGE_LABEL = f"""
 SELECT request_id, from_date, to_date,
        CASE WHEN from_date IS NULL OR to_date IS NULL THEN 'unreadable'
             WHEN from_date > to_date THEN 'reversed' ELSE 'ok' END AS status,
-       CASE WHEN status = 'ok' THEN strftime(from_date, '%Y%m%d') || '-' || strftime(to_date, '%Y%m%d') END AS batch_label,
+       CASE WHEN status = 'ok'
+            THEN strftime(from_date, '%Y%m%d') || '-' || strftime(to_date, '%Y%m%d') END AS batch_label,
        CASE WHEN status = 'ok' THEN CAST(to_date - from_date + 1 AS INTEGER) END AS n_days
 FROM (SELECT request_id, {_form_date("from")} AS from_date, {_form_date("to")} AS to_date FROM range_requests)
 """
@@ -26,7 +27,8 @@ WHERE interval_day BETWEEN from_date AND to_date
 
 MISSED_RUN_WINDOWS = f"""
 WITH runs AS (
-    SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)) AS DATE) AS run_date FROM export_files),
+    SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)) AS DATE) AS run_date
+    FROM export_files),
 delivered AS (SELECT meter_id AS meter, run_date AS run FROM export_files WHERE {IS_EXPORT})
 SELECT meter_id, run_date, run_date - 2 AS from_date, run_date - 1 AS to_date,
        strftime(run_date - 2, '%-d %b %Y') AS from_text, strftime(run_date - 1, '%-d %b %Y') AS to_text,

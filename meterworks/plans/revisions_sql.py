@@ -4,7 +4,8 @@ from meterworks.plans.common_sql import DAY, KWH, READINGS, rounded_mean, rounde
 
 WINNING_REVISIONS = f"""
 SELECT * REPLACE ({KWH} AS net_consumption_kwh) FROM reading_revisions
-QUALIFY row_number() OVER (PARTITION BY meter_id, interval_start_date_time ORDER BY issued_at DESC, revision_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY meter_id, interval_start_date_time ORDER BY issued_at DESC, revision_id DESC) = 1
 """
 
 APPLY_REVISIONS = f"""

@@ -70,7 +70,8 @@ GROUP BY 1, 2, 3
 """
 
 DAILY_HOUR_MATRIX = f"""
-WITH sums AS (SELECT meter_id, interval_day, hour(hour_start) AS hour, {rounded_sum()} AS kwh FROM {READINGS} GROUP BY ALL),
+WITH sums AS (
+    SELECT meter_id, interval_day, hour(hour_start) AS hour, {rounded_sum()} AS kwh FROM {READINGS} GROUP BY ALL),
 grid AS (SELECT *, unnest(range(24)) AS hour FROM (SELECT DISTINCT meter_id, interval_day FROM sums))
 SELECT meter_id, interval_day, list(kwh ORDER BY hour) AS hour_kwh, CAST(count(kwh) AS INTEGER) AS n_hours,
        CAST(first(hour ORDER BY kwh DESC, hour) FILTER (WHERE kwh IS NOT NULL) AS INTEGER) AS peak_hour
@@ -86,7 +87,8 @@ FROM {FINITE_READINGS} GROUP BY ALL
 
 MONTHLY_USAGE_CUBE = f"""
 SELECT coalesce(c, 'ALL') AS city, coalesce(p, 'ALL') AS premise_type, coalesce(m, 'ALL') AS usage_month,
-       count(DISTINCT meter_id) AS n_meters, count(*) AS n_readings, {rounded_sum()} AS sum_kwh, {rounded_mean()} AS avg_kwh
+       count(DISTINCT meter_id) AS n_meters, count(*) AS n_readings,
+       {rounded_sum()} AS sum_kwh, {rounded_mean()} AS avg_kwh
 FROM (
     SELECT meter_id, kwh, coalesce({label("city")}, 'unknown') AS c, coalesce({label("premise_type")}, 'unknown') AS p,
            strftime(month_start, '%Y-%m') AS m

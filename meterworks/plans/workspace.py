@@ -6,9 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterworks.catalog import Definition, location_literal
 from meterworks.schemas import TABLES
 from meterworks.session import scratch_folder
-from meterworks.sinks.tables import register_parquet
 from meterworks.sources.tables import scan_table, table_path
 from meterworks.streaming.runner import StreamRun
 
@@ -28,8 +28,8 @@ class Workspace:
         """The qualified name for a table of this workspace."""
         if self._database is None:
             self._database = f"meterworks_{uuid.uuid4().hex}"
-            location = self.path("tables").replace("'", r"\'")
-            self.spark.sql(f"CREATE DATABASE {self._database} LOCATION '{location}'")
+            location = location_literal(self.spark, self.path("tables"))
+            self.spark.sql(f"CREATE DATABASE {self._database} LOCATION {location}")
         return f"{self._database}.{name}"
 
     def read(self, name: str) -> DataFrame:
@@ -37,7 +37,7 @@ class Workspace:
 
     def attach(self, data_dir: str, name: str) -> str:
         """Give a table of the data folder a name in the catalog, without copying it, and return that name."""
-        register_parquet(self.spark, self.table(name), table_path(data_dir, name), TABLES[name])
+        Definition(table_path(data_dir, name), TABLES[name]).register(self.spark, self.table(name))
         return self.table(name)
 
     def stream_run(self) -> StreamRun:

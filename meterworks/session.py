@@ -17,6 +17,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -76,9 +77,9 @@ def scratch_folder(spark: SparkSession) -> ScratchFolder:
     return ScratchFolder(spark, f"{shared_folder(spark)}/meterworks-{uuid.uuid4().hex}")
 
 
-def _through(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
+def _through(folder: ScratchFolder, rows: DataFrame, partition: str | None = None) -> DataFrame:
     path = f"{folder}/rows"
-    rows.write.parquet(path)
+    (rows.hint("rebalance", partition) if partition else rows).write.parquet(path, partitionBy=partition)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -92,10 +93,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def briefly_checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
-    """``checkpointed`` for the length of a ``with`` block, so that a long-running stream leaves nothing behind."""
+def briefly_checkpointed(rows: DataFrame, partition: str | None = None) -> Iterator[DataFrame]:
+    """``checkpointed`` for the length of a ``with`` block, so that a long-running stream leaves nothing behind.
+
+    Name a ``partition`` column if the block works through its values one at a time.
+    """
     folder = scratch_folder(rows.sparkSession)
     try:
-        yield _through(folder, rows)
+        yield _through(folder, rows, partition)
     finally:
         folder.remove()

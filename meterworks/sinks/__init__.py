@@ -1 +1 @@
-"""Writers for Parquet folders and catalog tables that can be retried, and that keep old data until new data is whole."""
+"""Writers for Parquet folders and catalog tables. They can be retried, and keep old data until new data is whole."""

@@ -13,7 +13,7 @@ from meterworks.sinks.partitions import Layout, PartitionedData
 
 @dataclass(frozen=True)
 class Folder(PartitionedData):
-    """A partitioned Parquet folder with a declared schema."""
+    """A partitioned Parquet folder with a declared schema. It is only ever changed a partition at a time."""
 
     path: str
     schema: str
@@ -25,16 +25,12 @@ class Folder(PartitionedData):
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. If this fails the folder is incomplete until it is run again."""
-        self._write(rows, "static")
+    def _create(self, rows: DataFrame) -> None:
+        self.overwrite_partitions(rows)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._write(rows, "dynamic")
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def overwrite_partitions(self, rows: DataFrame) -> None:
         with self.layout.arranged(rows) as arranged:
-            writer = arranged.write.option("partitionOverwriteMode", overwrite_mode)
+            writer = arranged.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, mode="overwrite", partitionBy=self.layout.partition)
 
 

@@ -65,11 +65,11 @@ class PartitionedData(ABC):
     def read(self, spark: SparkSession) -> DataFrame: ...
 
     @abstractmethod
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
+    def _create(self, rows: DataFrame) -> None: ...
 
     @abstractmethod
-    def _overwrite_partitions(self, rows: DataFrame) -> None: ...
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the partitions that they fall into, and leave the others alone."""
 
     def read_partitions(self, spark: SparkSession, values: Collection) -> DataFrame:
         return self.read(spark).where(self.layout.within(values))
@@ -86,10 +86,10 @@ class PartitionedData(ABC):
         """
         spark = arriving.sparkSession
         if not self.exists(spark):
-            self.replace(combine(arriving.limit(0), arriving))
+            self._create(combine(arriving.limit(0), arriving))
         elif touched := self.layout.values_in(self.layout.with_partition(arriving)):
             stored = self.read_partitions(spark, touched).select(*arriving.columns)
-            self._overwrite_partitions(combine(stored, arriving))
+            self.overwrite_partitions(combine(stored, arriving))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows that have one of the keys of ``rows``, which are computed only once.
@@ -101,7 +101,7 @@ class PartitionedData(ABC):
             return lookup(stored, arriving.select(*keys).distinct(), keys, "left_anti").unionByName(arriving)
 
         if not self.exists(rows.sparkSession):
-            self.replace(rows)
+            self._create(rows)
             return
         with briefly_checkpointed(rows) as rows:
             self.merge(rows, combine)

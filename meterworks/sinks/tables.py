@@ -11,11 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterworks.filesystem import HadoopPath
+from meterworks.catalog import Definition, default_location, find_table
 from meterworks.operators.skew import lookup
 from meterworks.schemas import DAY, METER, TIME
 from meterworks.session import briefly_checkpointed
@@ -27,18 +26,6 @@ READINGS_BY_DAY = Layout(DAY, f"to_date({TIME})", (METER, TIME))
 ROLLUPS_BY_MONTH = Layout("interval_month", f"trunc({DAY}, 'month')", (DAY,))
 
 
-def register_parquet(spark: SparkSession, name: str, path: str, schema: str, partition: str | None = None) -> None:
-    """Name existing Parquet data in the catalog. The table is external: dropping it leaves the files alone."""
-    partitioning = f"PARTITIONED BY ({partition})" if partition else ""
-    location = str(HadoopPath(spark, path)).replace("'", r"\'")
-    spark.sql(
-        f"CREATE TABLE {name} ({schema}) USING parquet "
-        f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION '{location}'"
-    )
-    if partition:
-        spark.catalog.recoverPartitions(name)
-
-
 @dataclass(frozen=True)
 class Table(PartitionedData):
     """A Parquet table, named ``table`` or ``database.table``. It needs a layout for anything but ``replace``."""
@@ -47,22 +34,21 @@ class Table(PartitionedData):
     layout: Layout | None = None
 
     def exists(self, spark: SparkSession) -> bool:
-        return spark.catalog.tableExists(self.name)
+        return find_table(spark, self.name)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return scan_table(spark, self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table or replace its content. If the write fails, the old content stays."""
-        self._build(rows)
-        self._publish(rows.sparkSession)
+        self._publish(rows.sparkSession, self._build(rows))
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
         """``replace`` in two steps: the block gets the rows as written, and can refuse them by raising."""
-        self._build(rows)
+        written = self._build(rows)
         yield scan_table(rows.sparkSession, self._next)
-        self._publish(rows.sparkSession)
+        self._publish(rows.sparkSession, written)
 
     def replace_keys(self, scope: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
         """Delete the stored rows whose keys are in ``scope`` and insert ``rows``, whose keys must all be in it too.
@@ -80,7 +66,7 @@ class Table(PartitionedData):
             emptied = touched - layout.values_in(rows)
             if emptied:
                 emptied -= layout.values_in(kept.where(layout.within(emptied)))
-            self._overwrite_partitions(kept.unionByName(rows, allowMissingColumns=True))
+            self.overwrite_partitions(kept.unionByName(rows, allowMissingColumns=True))
         for value in emptied:
             self._clear_partition(spark, value)
 
@@ -104,16 +90,14 @@ class Table(PartitionedData):
         return f"{self.name}__previous"
 
     def _idle_folder(self, spark: SparkSession) -> str:
-        database, _, table = self.name.rpartition(".")
-        home = unquote(spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri)
-        blue, green = f"{home}/{table}__blue", f"{home}/{table}__green"
+        blue, green = (f"{default_location(spark, self.name)}__{colour}" for colour in ("blue", "green"))
         if not self.exists(spark):
             return blue
         described = spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        in_use = [row.data_type for row in described if row.col_name == "Location"]
-        return green if any(location.lower().endswith(f"/{table}__blue".lower()) for location in in_use) else blue
+        in_use = any(row.col_name == "Location" and row.data_type.endswith("__blue") for row in described)
+        return green if in_use else blue
 
-    def _build(self, rows: DataFrame) -> None:
+    def _build(self, rows: DataFrame) -> Definition:
         spark = rows.sparkSession
         for name in (self._next, self._previous):
             spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -121,19 +105,25 @@ class Table(PartitionedData):
         partition = self.layout.partition if self.layout else None
         with self.layout.arranged(rows) if self.layout else nullcontext(rows) as arranged:
             arranged.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition)
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in arranged.dtypes)
-        register_parquet(spark, self._next, folder, columns, partition)
+        written = Definition(folder, ", ".join(f"`{name}` {kind}" for name, kind in arranged.dtypes), partition)
+        written.register(spark, self._next)
+        return written
 
-    def _publish(self, spark: SparkSession) -> None:
-        if self.exists(spark):
+    def _publish(self, spark: SparkSession, written: Definition) -> None:
+        replacing = spark.catalog.tableExists(self.name)
+        if replacing:
             spark.sql(f"ALTER TABLE {self.name} RENAME TO {self._previous}")
         try:
             spark.sql(f"ALTER TABLE {self._next} RENAME TO {self.name}")
         finally:
-            if not self.exists(spark) and spark.catalog.tableExists(self._previous):
+            if replacing and not spark.catalog.tableExists(self.name):
                 spark.sql(f"ALTER TABLE {self._previous} RENAME TO {self.name}")
+        written.remember(spark, self.name)
+
+    def _create(self, rows: DataFrame) -> None:
+        self.replace(rows)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame) -> None:
         self._insert(rows, overwrite=True)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:

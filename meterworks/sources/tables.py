@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterworks.catalog import find_table
 from meterworks.schemas import LANDING, TABLES
 
 
@@ -24,7 +25,8 @@ def scan_landing(spark: SparkSession, landing_folder: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """A catalog table as it is now, even if another session has rewritten it since it was last read."""
-    spark.catalog.refreshTable(name)
+    if find_table(spark, name):
+        spark.catalog.refreshTable(name)
     return spark.read.table(name)
 
 

@@ -43,15 +43,18 @@ def stream_hourly_kwh(
             _keep_latest_intervals(intervals, arriving.where(~is_late))
             late.upsert(arriving.where(is_late).distinct(), ["message_id"])
             sums = feed.hourly_sums(intervals.read_around(arriving))
-            n_late = late.read_around(arriving).groupBy(METER, hour_start(TIME).alias(HOUR)).agg(F.count("*").alias("n_late"))
-            touched = arriving.select(METER, hour_start(TIME).alias(HOUR)).distinct()
+            its_hour = hour_start(TIME).alias(HOUR)
+            n_late = late.read_around(arriving).groupBy(METER, its_hour).agg(F.count("*").alias("n_late"))
+            touched = arriving.select(METER, its_hour).distinct()
             hours = touched.join(sums, hour, "left").join(n_late, hour, "left").fillna(0, ["n_intervals", "n_late"])
             hourly.upsert(hours, hour)
 
     return run.start(messages, close_hours)
 
 
-def stream_rolling_demand(messages: DataFrame, intervals_table: str, demand_table: str, run: StreamRun) -> StreamingQuery:
+def stream_rolling_demand(
+    messages: DataFrame, intervals_table: str, demand_table: str, run: StreamRun
+) -> StreamingQuery:
     """Keep each account's use over one-hour windows, a quarter of an hour apart, current.
 
     A resent interval takes the place of its old value, which a running sum could not undo. So the windows that

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from meterworks.schemas import TABLES
 from meterworks.sources.tables import table_path
 
-# Unrounded means depend on the order of addition in their last few bits. Rounded figures differ by far more or not at all.
+# Unrounded means depend on the order of addition in their last bits. Rounded figures differ by far more.
 _RELATIVE_TOLERANCE = 1e-11
 
 
@@ -59,7 +59,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         differs = pc.invert(_agree(actual[name], expected[name]))
         assert not pc.any(differs, min_count=0).as_py(), (
             f"{pc.sum(differs)} rows differ in {name}, such as\n"
-            f"{actual.filter(differs).slice(0, 2).to_pylist()}\ninstead of\n{expected.filter(differs).slice(0, 2).to_pylist()}"
+            f"{actual.filter(differs).slice(0, 2).to_pylist()}\n"
+            f"instead of\n{expected.filter(differs).slice(0, 2).to_pylist()}"
         )
 
 

@@ -40,7 +40,11 @@ def dirtied(clean: pd.DataFrame, seed: int = 0) -> pd.DataFrame:
     for value in (np.nan, np.inf, 9999.99):
         rows.loc[draw.random(len(rows)) < 0.001, KWH] = value
     one_meter = clean[clean[METER] == 0]
-    useless = [one_meter.assign(**{METER: -1, KWH: np.nan}), one_meter.assign(**{METER: -2, KWH: 0.1}), one_meter.head(5).assign(**{METER: -3})]
+    useless = [
+        one_meter.assign(**{METER: -1, KWH: np.nan}),
+        one_meter.assign(**{METER: -2, KWH: 0.1}),
+        one_meter.head(5).assign(**{METER: -3}),
+    ]
     parts = [rows.sample(frac=0.999, random_state=seed), rows.sample(frac=0.001, random_state=seed + 1), *useless]
     return pd.concat(parts).sample(frac=1, random_state=seed).reset_index(drop=True)
 

@@ -111,7 +111,8 @@ def daily_forecast_fit(forecast: pd.DataFrame, rows: pd.DataFrame) -> tuple[floa
     assert set(forecast[METER]) == set(training.size().loc[lambda n_days: n_days >= 28].index)
     assert forecast["forecast_kwh"].between(forecast["low_kwh"], forecast["high_kwh"]).all()
     scored = forecast.merge(days, on=[METER, DAY])
-    errors = [(guess - scored["total"]).abs().median() for guess in (scored["forecast_kwh"], scored[METER].map(training.mean()))]
+    guesses = scored["forecast_kwh"], scored[METER].map(training.mean())
+    errors = [(guess - scored["total"]).abs().median() for guess in guesses]
     return scored["total"].between(scored["low_kwh"], scored["high_kwh"]).mean(), errors[0] / errors[1]
 
 

@@ -48,7 +48,7 @@ def expected_records(files):
         if TIME_HEADER in header and KWH_HEADER in header:
             for number, fields in enumerate(records, 1):
                 fields = fields + [""] * len(header)
-                yield file_id, number, fields[header.index(TIME_HEADER)] or None, fields[header.index(KWH_HEADER)] or None
+                yield file_id, number, *(fields[header.index(name)] or None for name in (TIME_HEADER, KWH_HEADER))
 
 
 def expected_headers(files):
@@ -102,7 +102,8 @@ def test_what_python_writes_comes_back_in_any_column_order(spark, space, quoting
 
 def test_rejected_files_are_filed_with_the_absent_column(spark, space):
     texts = [None, f'{HEADER}\n"cut off', f"Holder,{TIME_HEADER}\nAnn Example,x", "<html>", HEADER]
-    scan_uploads(frame(spark, "csv_files", [(n, 1, "upload.csv", text) for n, text in enumerate(texts)]), space.root, "test")
+    uploads = frame(spark, "csv_files", [(n, 1, "upload.csv", text) for n, text in enumerate(texts)])
+    scan_uploads(uploads, space.root, "test")
     assert tuples(spark.read.parquet(audit_path(space.root, "rejected_files"))) == [
         (0, "no_content", "test"),
         (1, "unclosed_quote", "test"),
@@ -113,6 +114,7 @@ def test_rejected_files_are_filed_with_the_absent_column(spark, space):
 
 def test_columns_are_renamed_unless_they_collide(spark):
     pair = spark.range(1).select("id", "id")
-    assert normalize_columns(pair.toDF(TIME_HEADER, KWH_HEADER)).columns == ["interval_start_date_time", "net_consumption_kwh"]
+    renamed = normalize_columns(pair.toDF(TIME_HEADER, KWH_HEADER))
+    assert renamed.columns == ["interval_start_date_time", "net_consumption_kwh"]
     with pytest.raises(ValueError, match="Account Number"):
         normalize_columns(pair.toDF("Account Number", "account_number"))

@@ -98,7 +98,8 @@ def test_sums_and_means_equal_decimal_arithmetic(spark):
         for size in (10, 10**3, 10**9)
         for _ in range(200)
     ]
-    rows = frame(spark, "key INT, kwh DOUBLE", [(key, float(value)) for key, group in enumerate(groups) for value in group])
+    values = [(key, float(value)) for key, group in enumerate(groups) for value in group]
+    rows = frame(spark, "key INT, kwh DOUBLE", values)
     figures = rows.groupBy("key").agg(
         exact.exact_sum("kwh", 2).alias("two"), exact.exact_sum("kwh", 3).alias("three"), exact.exact_mean("kwh", 2)
     )

@@ -1,6 +1,8 @@
-"""From CSV files on disk to landing, staging and rollups. The account holder in these files is made up for the tests."""
+"""From CSV files on disk to landing, staging and rollups. The account holder in them is made up for the tests."""
 
+import datetime
 import os
+import random
 
 import pytest
 
@@ -13,7 +15,7 @@ from meterworks.sinks.folders import audit_path, lake_folder
 from meterworks.sources.drop_folder import list_drop_folder, read_daily_exports
 from meterworks.sources.tables import scan_landing
 from meterworks.streaming.exports import incremental_ingest
-from tests.frames import at, local, on, tuples
+from tests.frames import at, data_files, local, on, tuples
 
 HOLDER = "Ann Example"
 RUN = on("2021-01-12")
@@ -67,7 +69,8 @@ def test_only_yesterday_of_the_newest_export_lands_and_bad_exports_are_filed(spa
     export(drop, daily(1), TWO_DAYS, modified=2_000)
     export(drop, daily(1, "usage_export (old).csv"), [("2021-01-11 00:00", "9")])
     export(drop, daily(1, "usage_export.csv.download"), [("2021-01-11 00:00", "9")], modified=3_000)
-    export(drop, f"run_date={RUN}/meter_id=2,usage_export.csv", [("2021-01-10 junk", "1"), ("2021-01-11 00:00", HOLDER)])
+    slipped = [("2021-01-10 junk", "1"), ("2021-01-11 00:00", HOLDER)]
+    export(drop, f"run_date={RUN}/meter_id=2,usage_export.csv", slipped)
     export(drop, daily(3, "usage_export_good.csv"), TWO_DAYS)
     export(drop, daily(3), [*TWO_DAYS, ("", "1")], modified=2_000)
     export(drop, daily(4), [("2021-01-11 5:00", "1")])
@@ -138,7 +141,27 @@ def test_backfill_lands_the_range_once_and_rejects_bad_exports_whole(spark, spac
     assert report(spark, landing, "rejected_histories", METER, "reason") == [(2, "bad_kwh"), (3, "bad_timestamp")]
 
     ingest.backfill(spark, history, landing, *RANGE, impute=True, reject_junk_kwh=False)
-    assert tuples(scan_landing(spark, landing), METER, KWH) == [(m, kwh) for m in (1, 2) for kwh in (0.5, 0.7, 1.0, 1.3, 3.0)]
+    imputed = [(meter, kwh) for meter in (1, 2) for kwh in (0.5, 0.7, 1.0, 1.3, 3.0)]
+    assert tuples(scan_landing(spark, landing), METER, KWH) == imputed
+
+
+def test_a_backfill_lands_the_same_readings_as_the_daily_runs_of_its_range(spark, space, drop):
+    draw, days = random.Random(1), [on("2020-10-31") + datetime.timedelta(days=n) for n in range(-1, 4)]
+    for meter in (1, 2):
+        # Hours are drawn with repeats and gaps, and the range holds the end of daylight saving.
+        lines = {
+            day: [(f"{day} {draw.randrange(24):02}:00", draw.choice(["N/A", "", " 1e1", "-0.25"])) for _ in range(24)]
+            for day in days
+        }
+        export(space.path("history"), f"meter_id={meter}/all.csv", sum(lines.values(), []))
+        for before, day, run in zip(days, days[1:], days[2:]):
+            export(drop, daily(meter, run=run), lines[before] + lines[day])
+
+    ingest.backfill(spark, space.path("history"), space.path("at once"), ("31", "Oct", "2020"), ("2", "Nov", "2020"))
+    ingest.clean_daily(spark, drop, space.path("by day"))
+
+    at_once, by_day = (tuples(scan_landing(spark, space.path(way)), METER, TIME, KWH) for way in ("at once", "by day"))
+    assert at_once == by_day and len(by_day) == 2 * 3 * 24
 
 
 def test_backfill_reports_a_bad_range_and_a_failed_write(spark, space):
@@ -179,11 +202,19 @@ def test_the_command_line_takes_raw_files_to_rollups_and_the_lake(spark, space,
     cli.main(["backfill", "--history", space.path("history"), *dates, *to_landing])
     cli.main(["daily-ingest", "--run-date", str(RUN), "--drop", drop, *to_landing, *to_staging])
     cli.main(["refresh-rollups", *to_staging, *to_rollups, "--all-meters"])
-    assert tuples(read_rollups(spark, averages, totals, ())) == [(on("2021-01-10"), 0.6, 1.2), (on("2021-01-11"), 1.45, 5.8)]
+    published = tuples(read_rollups(spark, averages, totals, ()))
+    assert published == [(on("2021-01-10"), 0.6, 1.2), (on("2021-01-11"), 1.45, 5.8)]
 
     cli.main(["publish", *to_landing, "--lake", space.path("lake"), "--first-day", "2021-01-11"])
     assert tuples(lake_folder(space.path("lake")).read(spark), KWH) == [(None,), (0.2,), (0.4,), (1.2,)]
 
-    cli.main(["rebuild", "--history", space.path("history"), "--drop", drop, *to_landing, *to_staging, *to_rollups])
-    assert tuples(read_rollups(spark, averages, totals), DAY, "sum_kwh")[-2:] == [(on("2021-01-10"), 1.2), (on("2021-01-11"), 1.8)]
+    rebuild = ["rebuild", "--history", space.path("history"), "--drop", drop, *to_staging, *to_rollups]
+    landed = data_files(landing)
+    with pytest.raises(FileExistsError, match="20210110-20210111"):
+        cli.main([*rebuild, *to_landing])
+    assert data_files(landing) == landed
+    for _ in range(2):
+        cli.main([*rebuild, "--landing", space.path("rebuilt")])
+        last_days = tuples(read_rollups(spark, averages, totals), DAY, "sum_kwh")[-2:]
+        assert last_days == [(on("2021-01-10"), 1.2), (on("2021-01-11"), 1.8)]
     assert tuples(space.read("staging").where(f"{DAY} = '2021-01-11'"), KWH) == [(None,), (0.2,), (0.4,), (1.2,)]

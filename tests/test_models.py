@@ -7,7 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from meterworks.models import anomalies, clipping, clustering, forecasts, incomplete_days, neighbours, premises, segments
+from meterworks.models import (
+    anomalies,
+    clipping,
+    clustering,
+    forecasts,
+    incomplete_days,
+    neighbours,
+    premises,
+    segments,
+)
 from meterworks.operators import register
 from meterworks.plans import catalogue, demand, models, rollups
 from meterworks.schemas import ACCOUNT, DAY, HOUR, KWH, METER, TABLES, TIME
@@ -26,7 +35,8 @@ def to_pandas(rows):
 
 def to_folder(folder, rows):
     pq.write_table(pa.Table.from_pandas(rows, preserve_index=False), table_path(str(folder), "readings"))
-    listed = [(meter, 0, None, None if meter % 7 == 3 else fleet.premise_type(meter), None, None, None) for meter in range(60)]
+    types = {meter: None if meter % 7 == 3 else fleet.premise_type(meter) for meter in range(60)}
+    listed = [(meter, 0, None, kind, None, None, None) for meter, kind in types.items()]
     pq.write_table(arrow_table("meters", listed), table_path(str(folder), "meters"))
     return str(folder)
 
@@ -63,7 +73,8 @@ def test_clipping_matches_exact_fractions(spark, rows, data_dir):
 def test_clipping_at_the_limit_and_over_many_passes(spark, request, distributed):
     if distributed:
         request.getfixturevalue("tiny_group_limit")
-    rows = pd.concat([series(meter, values) for meter, values in enumerate([*CLIPPING_CASES, [-3.0, 3.0] + [0.0] * 16])])
+    cases = [*CLIPPING_CASES, [-3.0, 3.0] + [0.0] * 16]
+    rows = pd.concat([series(meter, values) for meter, values in enumerate(cases)])
     clipped = to_pandas(clipping.clipped_meter_mean(to_spark(spark, rows)))
     scoring.assert_close(clipped, scoring.clipped_means(rows))
     assert clipped.sort_values(METER)["n_rounds"].tolist() == [0, 1, 0, 0, 4, 0]
@@ -87,7 +98,7 @@ def test_incomplete_days_match_alternate_rescaling(spark, rows, data_dir):
 def test_estimates_travel_along_a_chain_of_meters_but_not_between_chains(spark):
     chain = [with_daily_totals(meter, [1.0, 1.1], first_day=meter) for meter in range(40)]
     apart = [with_daily_totals(100, [5.0], first_day=50), with_daily_totals(101, [0.004], first_day=0)]
-    asked = [with_daily_totals(meter, [1.0], first_day).head(3) for meter, first_day in ((0, 40), (0, 50), (0, 60), (101, 1))]
+    asked = [with_daily_totals(meter, [1.0], day).head(3) for meter, day in ((0, 40), (0, 50), (0, 60), (101, 1))]
     found = incomplete_days.estimate_incomplete_days(to_spark(spark, pd.concat(chain + apart + asked)))
     assert [row[-1] for row in tuples(found)] == [pytest.approx(1.1**40), None, None, None]
 
@@ -140,7 +151,8 @@ def test_premise_types_are_learned_without_the_held_out_labels(spark, data_dir):
     unseen = found[(found["role"] != "train") & (found.index >= 0)]
     assert (unseen["predicted_type"] == unseen.index.map(fleet.premise_type)).mean() >= 0.9
 
-    readings, meters, held_out = load_table(spark, data_dir, "readings"), load_table(spark, data_dir, "meters"), F.col(METER) % 5 == 0
+    readings, meters = load_table(spark, data_dir, "readings"), load_table(spark, data_dir, "meters")
+    held_out = F.col(METER) % 5 == 0
     falsified = meters.withColumn("premise_type", F.when(held_out, "barn").otherwise(F.col("premise_type")))
     again = premises.classify_premise_type(readings, falsified, held_out)
     assert [kind for _, kind in tuples(again, METER, "predicted_type")] == found["predicted_type"].tolist()
@@ -206,7 +218,8 @@ def test_sketches_stay_within_their_error_bounds(spark, rows, data_dir):
         assert ((values[KWH] < level).groupby(dates).mean() <= share + 0.002).all()
         assert ((values[KWH] <= level).groupby(dates).mean() >= share - 0.002).all()
 
-    starts = {grain: values[TIME].dt.to_period(code).dt.start_time.dt.date for grain, code in zip(("day", "week", "month"), "DWM")}
+    codes = {"day": "D", "week": "W", "month": "M"}
+    starts = {grain: values[TIME].dt.to_period(code).dt.start_time.dt.date for grain, code in codes.items()}
     exact = [
         (grain, start, len(part), part[METER].nunique(), part[ACCOUNT].nunique())
         for grain in sorted(starts)

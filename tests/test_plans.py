@@ -11,7 +11,9 @@ from tests.compare import assert_matches_sql
 
 def statement_of(plan) -> str | None:
     module = f"{plan.__module__}_sql"
-    return getattr(importlib.import_module(module), plan.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), plan.__name__.upper(), None)
 
 
 PLANS = plans.catalogue()
@@ -25,7 +27,14 @@ def test_plan_matches_its_statement(spark, odd_data, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["account_high_readings", "export_restatements", "meter_baseload", "peer_usage_rank", "revision_history", "usage_spikes"],
+    [
+        "account_high_readings",
+        "export_restatements",
+        "meter_baseload",
+        "peer_usage_rank",
+        "revision_history",
+        "usage_spikes",
+    ],
 )
 def test_hot_groups_give_the_same_result(spark, odd_data, tiny_group_limit, name):
     assert_matches_sql(PLANS[name](spark, odd_data), statement_of(PLANS[name]), odd_data)

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterworks import plans
-from meterworks.operators import imputation, ordering, register, rollups
+from meterworks.operators import imputation, landing, ordering, register, rollups
 from meterworks.operators.skew import GROUP_ROW_LIMIT, HotGroups
-from meterworks.schemas import KWH, METER
+from meterworks.schemas import KWH, METER, OBJECT, TIME
 from meterworks.session import CHECKPOINT_DIR, settings_in_force, shared_folder
 from meterworks.sinks.tables import READINGS_BY_DAY, Table
 from meterworks.sources.tables import load_table
@@ -17,6 +17,7 @@ from tests.frames import frame, on, tuples
 # Stands in for data so large that nothing can be broadcast and a hot partition is far above the threshold.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -42,6 +43,15 @@ def test_a_daily_rollup_reads_two_columns_and_shuffles_partial_sums_once(spark,
     assert "ReadSchema: struct<interval_start_date_time:timestamp_ntz,net_consumption_kwh:double>" in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["account_month_to_date", "daily_hour_matrix", "interpolate_gaps", "load_duration_curve", "stuck_meter_runs"],
+)
+def test_hourly_figures_are_shuffled_as_days(spark, small_data, name):
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((.*)\)", plan_of(plans.catalogue()[name](spark, small_data)))
+    assert shuffled_by and not any(re.search("hour|date_time", keys) for keys in shuffled_by)
+
+
 def test_a_day_range_skips_the_other_partitions(spark, space):
     table = Table(space.table("staging"), READINGS_BY_DAY)
     table.replace(frame(spark, "readings", [(1, 1, f"2021-01-0{day} 23:00", 1.0) for day in range(1, 6)]))
@@ -66,11 +76,20 @@ def test_personal_columns_are_not_even_read(spark, small_data):
 def test_joining_rows_to_their_own_aggregate_splits_the_hot_key(spark, skewed):
     with settings_in_force(spark, AS_IF_LARGE):
         filled = imputation.impute_mean(skewed, [METER])
-        by_same_key = filled.groupBy(METER).agg(F.max(F.col(KWH) - F.col("batch_mean")).alias("top")).agg(F.count("top"))
+        tops = filled.groupBy(METER).agg(F.max(F.col(KWH) - F.col("batch_mean")).alias("top"))
+        by_same_key = tops.agg(F.count("top"))
         assert by_same_key.collect()[0][0] == 60_001
         assert "skew=true" in plan_of(by_same_key)
 
 
+def test_a_hot_object_is_split_on_its_way_to_the_lake(spark, skewed):
+    noon = F.lit("2021-01-01 12:00").cast("timestamp_ntz")
+    landed = skewed.withColumns({OBJECT: F.lit("20210101.parquet"), "uploaded_at": noon, TIME: noon})
+    with settings_in_force(spark, AS_IF_LARGE):
+        total = landing.lake_rows(landed).agg(F.count(KWH))
+        assert total.collect()[0][0] == 90_000 and "skew=true" in plan_of(total)
+
+
 def test_a_hot_group_is_sorted_in_many_tasks(spark, skewed):
     with settings_in_force(spark, {**AS_IF_LARGE, GROUP_ROW_LIMIT: "1000"}):
         assert tuples(HotGroups.find(skewed, [METER]).groups) == [(0,)]

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from meterworks import cli
 from meterworks.jobs import exports, landing, revisions, rollups
 from meterworks.operators.landing import SchemaViolation, conform, enforce_schema
 from meterworks.operators.rollups import daily_rollups, sql_over_readings
@@ -52,6 +53,37 @@ def test_a_table_made_elsewhere_can_be_replaced(spark, space, readings):
     assert tuples(space.read("t"), KWH) == [(2.0,)]
 
 
+def test_a_table_that_the_catalog_forgot_is_found_again_with_its_newest_content(spark, space, readings):
+    table = Table(space.table("t"), READINGS_BY_DAY)
+
+    def as_in_a_new_application():
+        for name in (table.name, f"{table.name}__previous"):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    table.replace(readings.limit(0))
+    table.replace(readings)
+    as_in_a_new_application()
+    table.upsert(frame(spark, "readings", [(2, 1, "2021-01-02 00:00", 7.0)]), [METER, TIME])
+    as_in_a_new_application()
+    with pytest.raises(Exception, match="lost"):
+        table.replace(failing(readings))
+    as_in_a_new_application()
+    assert tuples(space.read("t"), KWH) == [(1.0,), (2.0,), (7.0,)]
+
+
+def test_the_sql_command_sees_the_tables_of_earlier_applications(spark, space, readings):
+    for name in ("staging", "totals"):
+        Table(space.table(name)).replace(readings)
+        spark.sql(f"DROP TABLE {space.table(name)}")
+    statement = "SELECT (SELECT count(*) FROM readings) + (SELECT count(*) FROM totals) AS n"
+    spark.catalog.setCurrentDatabase(space.table("staging").partition(".")[0])
+    try:
+        cli.main(["sql", statement, "--staging", "staging", "--output", space.path("result")])
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+    assert tuples(spark.read.parquet(space.path("result"))) == [(6,)]
+
+
 def test_a_failed_merge_leaves_the_old_rows(spark, space, readings):
     table = Table(space.table("t"), READINGS_BY_DAY)
     table.replace(readings)
@@ -152,6 +184,17 @@ def test_revised_tables_equal_a_full_recompute_and_a_second_run_changes_nothing(
     assert rewritten == {f"{DAY}={day}" for day in ("2020-11-01", "2021-02-20", "2021-03-14")}
 
 
+def test_updating_rollups_opens_only_the_revised_days(spark, space, readings):
+    names = space.table("staging"), space.table("avg"), space.table("sum")
+    landing.staging(names[0]).replace(conform(readings, STAGING))
+    rollups.refresh_rollups(spark, *names)
+    (first_day,) = (local(path) for path in space.read("staging").inputFiles() if f"{DAY}=2021-01-01" in path)
+    # A file that only pretends to be Parquet, made up for the test.
+    first_day.write_text("not Parquet")
+    correction = frame(spark, "reading_revisions", [(1, 2, "2021-01-02 00:00", 4.0, False, "2021-01-05")])
+    assert tuples(revisions.update_rollups(correction, *names)) == [(2, on("2021-01-02"), 3.0, 4.0, 4.0, 1)]
+
+
 def test_exports_merge_to_the_same_rows_in_any_order_and_twice(spark, space):
     listing, lines = (frame(spark, name, odd_rows.ROWS[name]) for name in ("export_files", "export_rows"))
     for export_ids in ([4], [2], [1, 2]):
@@ -186,7 +229,8 @@ def test_connectors_get_their_format_and_options(spark, space, readings):
 def test_sql_sees_the_readings_without_disturbing_the_sessions_views(spark, readings):
     spark.range(7).createOrReplaceTempView("readings")
     try:
-        assert tuples(sql_over_readings(readings, "SELECT meter_id, count(*) FROM readings GROUP BY 1")) == [(1, 2), (2, 1)]
+        counts = sql_over_readings(readings, "SELECT meter_id, count(*) FROM readings GROUP BY 1")
+        assert tuples(counts) == [(1, 2), (2, 1)]
         assert spark.table("readings").count() == 7
     finally:
         spark.catalog.dropTempView("readings")

@@ -54,8 +54,9 @@ def test_order_batches_and_replays_do_not_matter(spark, space, data_dir, job):
     inbox, run = space.path("inbox"), space.stream_run()
 
     def catch_up(run):
-        inputs = [file_stream(spark, inbox, TABLES[streamed]), *([load_table(spark, data_dir, stored)] if stored else [])]
-        job(*inputs, *map(space.table, [*side_tables, "result"]), run).awaitTermination()
+        stream = file_stream(spark, inbox, TABLES[streamed])
+        beside = [load_table(spark, data_dir, stored)] if stored else []
+        job(stream, *beside, *map(space.table, [*side_tables, "result"]), run).awaitTermination()
 
     # Neighbouring rows are copies, resends or corrections of each other; alternating them splits every such pair.
     rows = odd_rows.ROWS[streamed]
