@@ -11,7 +11,6 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterworks import plans
 from meterworks.catalog import find_all_tables
@@ -19,7 +18,8 @@ from meterworks.jobs import exports, ingest, landing, revisions, rollups
 from meterworks.operators.rollups import sql_over_readings
 from meterworks.schemas import EXPORT, LINE, METER, TABLES
 from meterworks.session import build_session
-from meterworks.sources.drop_folder import list_drop_folder, read_daily_exports, read_history_exports
+from meterworks.sources.bundles import read_daily_bundles, read_history_bundles
+from meterworks.sources.drop_folder import LISTING_COLUMNS, list_drop_folder, read_daily_exports, read_history_exports
 from meterworks.sources.tables import scan_landing, scan_table
 from meterworks.streaming.exports import incremental_ingest
 from meterworks.streaming.runner import StreamRun
@@ -45,6 +45,7 @@ _OPTIONS = {
     "--first-day": {"type": datetime.date.fromisoformat, "help": "first day to publish"},
     "--last-day": {"type": datetime.date.fromisoformat, "help": "last day to publish"},
     "--impute": {"action": "store_true", "help": "fill missing kWh with the mean of the meter's batch"},
+    "--bundled": {"action": "store_true", "help": "each CSV file holds many exports, with columns that label them"},
     "--all-meters": {"action": "store_true", "help": "one row per day instead of one per meter and day"},
     "--interval": {"help": "keep running and look for input this often, such as '15 minutes'"},
     "--data": {"required": True, "help": "data folder"},
@@ -70,27 +71,30 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
-def _archive(spark: SparkSession, drop_folder: str) -> tuple[DataFrame, DataFrame]:
-    listing = list_drop_folder(spark, drop_folder).dropna().dropDuplicates([EXPORT])
-    return listing, read_daily_exports(spark, drop_folder).dropna(subset=[LINE])
+def _archive(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    lines = (read_daily_bundles if args.bundled else read_daily_exports)(spark, args.drop)
+    listing = lines.select(*LISTING_COLUMNS) if args.bundled else list_drop_folder(spark, args.drop)
+    return listing.dropna().dropDuplicates([EXPORT]), lines.dropna(subset=[LINE])
 
 
-@_command("daily-ingest", "--run-date", "--drop", "--landing", "--staging", "--impute")
+@_command("daily-ingest", "--run-date", "--drop", "--bundled", "--landing", "--staging", "--impute")
 def _daily_ingest(spark: SparkSession, args: Arguments) -> None:
     """Clean and land yesterday's exports, then reload the staging table."""
-    ingest.daily_ingest(spark, args.run_date, args.drop, args.landing, args.staging, args.impute)
+    ingest.daily_ingest(spark, args.run_date, args.drop, args.landing, args.staging, args.impute, args.bundled)
 
 
-@_command("backfill", "--from-date", "--to-date", "--history", "--landing", "--impute")
+@_command("backfill", "--from-date", "--to-date", "--history", "--bundled", "--landing", "--impute")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Clean and land historical exports as one labelled batch."""
-    print(ingest.backfill(spark, args.history, args.landing, args.from_date, args.to_date, args.impute))
+    dates = args.from_date, args.to_date
+    print(ingest.backfill(spark, args.history, args.landing, *dates, args.impute, bundled=args.bundled))
 
 
-@_command("incremental-ingest", "--drop", "--landing", "--checkpoint", "--interval")
+@_command("incremental-ingest", "--drop", "--bundled", "--landing", "--checkpoint", "--interval")
 def _incremental_ingest(spark: SparkSession, args: Arguments) -> None:
     """Land every export that has not been seen before."""
-    incremental_ingest(spark, args.drop, args.landing, StreamRun(args.checkpoint, args.interval)).awaitTermination()
+    run = StreamRun(args.checkpoint, args.interval)
+    incremental_ingest(spark, args.drop, args.landing, run, bundled=args.bundled).awaitTermination()
 
 
 @_command("reload-staging", "--landing", "--staging")
@@ -125,24 +129,25 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     landing.compact_landing(spark, args.landing, args.table).orderBy("landing_month").show(truncate=False)
 
 
-@_command("merge-exports", "--drop", "--table")
+@_command("merge-exports", "--drop", "--bundled", "--table")
 def _merge_exports(spark: SparkSession, args: Arguments) -> None:
     """Upsert both days of every export into one table."""
-    exports.merge_overlapping_exports(*_archive(spark, args.drop), args.table)
+    exports.merge_overlapping_exports(*_archive(spark, args), args.table)
 
 
-@_command("quarantine", "--drop", "--table", "--quarantine-table")
+@_command("quarantine", "--drop", "--bundled", "--table", "--quarantine-table")
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """Split all export lines into a clean table and a quarantine."""
-    exports.quarantine_export_lines(*_archive(spark, args.drop), args.table, args.quarantine_table)
+    exports.quarantine_export_lines(*_archive(spark, args), args.table, args.quarantine_table)
 
 
-@_command("rebuild", "--history", "--drop", "--landing", "--staging", "--avg-table", "--sum-table")
+@_command("rebuild", "--history", "--drop", "--bundled", "--landing", "--staging", "--avg-table", "--sum-table")
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
     """Fill a new landing folder from all raw exports, then replace staging and both rollups."""
-    history = read_history_exports(spark, args.history).where(F.isnotnull(METER) & F.isnotnull(LINE))
+    read_history = read_history_bundles if args.bundled else read_history_exports
+    history = read_history(spark, args.history).dropna(subset=[METER, LINE])
     tables = args.staging, args.avg_table, args.sum_table
-    exports.rebuild_from_exports(history, *_archive(spark, args.drop), args.landing, *tables)
+    exports.rebuild_from_exports(history, *_archive(spark, args), args.landing, *tables)
 
 
 @_command("sql", "statement", "--staging", "--output")

@@ -1,7 +1,7 @@
 """The daily run and the historical backfill: from CSV exports to the landing folder and the staging table.
 
 Inputs are never moved or deleted, and errors are never swallowed. What a job sets aside is filed under
-``<landing folder>/_audit``.
+``<landing folder>/_audit``. Each job reads a file per export, or with ``bundled`` files that hold many exports.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from meterworks.operators.landing import OBJECT_KEY
 from meterworks.schemas import EXPORT, METER, RAW_KWH, RAW_TIME, RUN_DATE
 from meterworks.session import briefly_checkpointed, settings_in_force
 from meterworks.sinks.folders import record
+from meterworks.sources.bundles import read_daily_bundles, read_history_bundles
 from meterworks.sources.drop_folder import read_daily_exports, read_history_exports, run_folder, small_file_settings
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ def record_daily_verdicts(verdicts: DataFrame, landing_folder: str, batch: str)
 
 @contextmanager
 def _read_once(lines: DataFrame, folder: str) -> Iterator[DataFrame]:
-    """Gather the lines of many small files into a few large ones, and fail if there was no export at all."""
+    """Parse the CSV files once, into a few large Parquet files, and fail if there was no export at all."""
     with ExitStack() as stack:
         with settings_in_force(lines.sparkSession, small_file_settings(lines.sparkSession)):
             lines = stack.enter_context(briefly_checkpointed(lines))
@@ -67,14 +68,16 @@ def clean_daily(
     landing_folder: str,
     run_date: datetime.date | None = None,
     impute: bool = False,
+    bundled: bool = False,
 ) -> None:
     """Land the day before ``run_date``, or before every run in the drop folder, from each meter's newest export.
 
     Junk kWh is reported and landed as null. With ``impute``, nulls get the mean of that meter's day.
     """
-    folder = drop_folder if run_date is None else run_folder(drop_folder, run_date)
+    read = read_daily_bundles if bundled else read_daily_exports
+    typed = cleaning.type_daily_lines(read(spark, drop_folder, run_date))
     with (
-        _read_once(cleaning.type_daily_lines(read_daily_exports(spark, folder)), folder) as lines,
+        _read_once(typed, run_folder(drop_folder, run_date)) as lines,
         briefly_checkpointed(cleaning.latest_verdicts(cleaning.daily_verdicts(lines))) as verdicts,
         _imputed(cleaning.daily_objects(lines, verdicts), impute) as objects,
     ):
@@ -89,9 +92,10 @@ def daily_ingest(
     landing_folder: str,
     staging_table: str,
     impute: bool = False,
+    bundled: bool = False,
 ) -> None:
     """The whole daily run: clean and land yesterday, then reload the staging table from the landing folder."""
-    clean_daily(spark, drop_folder, landing_folder, run_date, impute)
+    clean_daily(spark, drop_folder, landing_folder, run_date, impute, bundled)
     reload_staging(spark, landing_folder, staging_table)
 
 
@@ -103,6 +107,7 @@ def backfill(
     to_date: FormDate,
     impute: bool = False,
     reject_junk_kwh: bool = True,
+    bundled: bool = False,
 ) -> str:
     """Land each meter's history between two dates, both included, as one object, and return the batch's label.
 
@@ -118,7 +123,8 @@ def backfill(
     if span.status != "ok":
         raise ValueError(f"The range from {from_date} to {to_date} is {span.status}")
     name = span.batch_label + OBJECT_SUFFIX
-    typed = cleaning.type_history_lines(read_history_exports(spark, history_folder), reject_junk_kwh)
+    read = read_history_bundles if bundled else read_history_exports
+    typed = cleaning.type_history_lines(read(spark, history_folder), reject_junk_kwh)
     with (
         _read_once(typed, history_folder) as lines,
         briefly_checkpointed(cleaning.rejected_histories(lines)) as rejected,

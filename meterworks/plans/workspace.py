@@ -14,7 +14,10 @@ from meterworks.streaming.runner import StreamRun
 
 
 class Workspace:
-    """A new folder inside the shared folder, and a database that lives in it. Both last as long as the application."""
+    """A new folder inside the shared folder, and a database that lives in it.
+
+    The folder is removed when the application ends. A metastore keeps the database's name, ``meterworks_<id>``.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark

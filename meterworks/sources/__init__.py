@@ -1 +1 @@
-"""Readers for tables, drop folders and streams. Paths may be any URI that Hadoop can reach."""
+"""Readers for tables, CSV exports and streams. Paths may be any URI that Hadoop can reach."""

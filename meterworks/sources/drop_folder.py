@@ -6,7 +6,7 @@ a folder or a prefix of the file name that ends in a comma::
     drop/run_date=2021-01-12/meter_id=17/usage_export_0112.csv
     drop/run_date=2021-01-12/meter_id=17,export_id=905,usage_export_0112.csv
 
-For a large fleet use the second form: one flat folder per run is listed far faster than one per meter.
+One flat folder per run is listed far faster than one per meter. For a large fleet, see ``bundles``.
 
 ``meter_id``    required; files without it are rejected.
 ``run_date``    required for daily exports.
@@ -18,6 +18,7 @@ For a large fleet use the second form: one flat folder per run is listed far fas
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +52,25 @@ def _label(name: str) -> Column:
     return F.nullif(F.regexp_extract("path", rf"[/,]{name}=([^/,]*)[/,]", 1), F.lit(""))
 
 
+def modified_at(modification_time: Column) -> Column:
+    """A file's modification time as a UTC clock shows it."""
+    microsecond = F.expr("INTERVAL '0.000001' SECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + microsecond * F.unix_micros(modification_time)
+
+
+def absent_label(required: Sequence[str]) -> Column:
+    """The problem of a row that lacks one of these labels, else null."""
+    return F.coalesce(*(F.when(F.isnull(label), f"absent_label: {label}") for label in required))
+
+
+def require_folder(spark: SparkSession, folder: str) -> None:
+    """Fail, naming the path, if a folder of exports does not exist."""
+    if not HadoopPath(spark, folder).exists():
+        raise FileNotFoundError(f"No export found in {folder}: the folder does not exist")
+
+
 def _describe(files: DataFrame) -> DataFrame:
-    modified = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros(modificationTime)")
+    modified = modified_at(F.col("modificationTime"))
     return files.select(
         F.coalesce(_label(EXPORT).try_cast("long"), F.xxhash64("path")).alias(EXPORT),
         _label(METER).try_cast("long").alias(METER),
@@ -64,18 +82,17 @@ def _describe(files: DataFrame) -> DataFrame:
     )
 
 
-def _lines(files: DataFrame, required_labels: tuple[str, ...]) -> DataFrame:
-    absent = [F.when(F.isnull(label), f"absent_label: {label}") for label in required_labels]
+def _lines(files: DataFrame, required_labels: Sequence[str]) -> DataFrame:
+    problem = F.coalesce(absent_label(required_labels), FILE_PROBLEM)
     return (
         export_records(files)
-        .withColumns({LINE: F.col("first_line") + F.col(RECORD) - 1, FILE_PROBLEM: F.coalesce(*absent, FILE_PROBLEM)})
+        .withColumns({LINE: F.col("first_line") + F.col(RECORD) - 1, FILE_PROBLEM: problem})
         .drop("first_line", RECORD)
     )
 
 
 def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    if not HadoopPath(spark, folder).exists():
-        raise FileNotFoundError(f"No export found in {folder}: the folder does not exist")
+    require_folder(spark, folder)
     reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA)
     return _describe(reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder))
 
@@ -85,17 +102,18 @@ def list_drop_folder(spark: SparkSession, drop_folder: str) -> DataFrame:
     return _read_files(spark, drop_folder, "*").select(*LISTING_COLUMNS)
 
 
-def run_folder(drop_folder: str, run_date: datetime.date) -> str:
-    """The part of the drop folder that holds one run."""
-    return f"{drop_folder.rstrip('/')}/{RUN_DATE}={run_date.isoformat()}"
+def run_folder(drop_folder: str, run_date: datetime.date | None) -> str:
+    """The part of the drop folder that holds one run, or all of it."""
+    return drop_folder if run_date is None else f"{drop_folder.rstrip('/')}/{RUN_DATE}={run_date.isoformat()}"
 
 
-def read_daily_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-personal lines of the ``usage_export*.csv`` files under a folder, with their listing columns.
+def read_daily_exports(spark: SparkSession, drop_folder: str, run_date: datetime.date | None = None) -> DataFrame:
+    """The non-personal lines of the ``usage_export*.csv`` files of one run or of all, with their listing columns.
 
     A file without lines gives one row with a null ``line_no``.
     """
-    return _lines(_read_files(spark, folder, _DAILY_PATTERN).where(is_export("file_name")), (METER, RUN_DATE))
+    files = _read_files(spark, run_folder(drop_folder, run_date), _DAILY_PATTERN)
+    return _lines(files.where(is_export("file_name")), (METER, RUN_DATE))
 
 
 def read_history_exports(spark: SparkSession, history_folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from meterworks.session import briefly_checkpointed, session_with
 from meterworks.sinks import folders
 from meterworks.sinks.partitions import Layout
 from meterworks.sinks.tables import Table
+from meterworks.sources.bundles import stream_daily_bundles
 from meterworks.sources.drop_folder import small_file_settings, stream_daily_exports
 from meterworks.streaming.runner import StreamRun
 
@@ -27,7 +28,12 @@ _QUALITY_COUNTS = ("n_lines", "n_bad_timestamp", "n_without_kwh")
 
 
 def incremental_ingest(
-    spark: SparkSession, drop_folder: str, landing_folder: str, run: StreamRun, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    drop_folder: str,
+    landing_folder: str,
+    run: StreamRun,
+    max_files_per_batch: int | None = None,
+    bundled: bool = False,
 ) -> StreamingQuery:
     """Land each export that appears in the drop folder once, without deleting it.
 
@@ -40,7 +46,8 @@ def incremental_ingest(
             folders.landing_folder(landing_folder).merge(daily_objects(lines, verdicts), newest_export_wins)
             record_daily_verdicts(verdicts, landing_folder, f"stream-{batch_id}")
 
-    lines = stream_daily_exports(session_with(spark, small_file_settings(spark)), drop_folder, max_files_per_batch)
+    read = stream_daily_bundles if bundled else stream_daily_exports
+    lines = read(session_with(spark, small_file_settings(spark)), drop_folder, max_files_per_batch)
     return run.start(type_daily_lines(lines), land)
 
 
