@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.clock import hour_number, month_start
 from meterworks.functions.exact import exact_ratio, exact_sum, round_kwh
-from meterworks.operators.hours import HOUR_KWH, HOUR_NO, by_day, hourly_max, hourly_sum, unfold
+from meterworks.operators.hours import HOUR_KWH, HOUR_NO, by_day, hourly_max, hourly_sum, refold, unfold
 from meterworks.operators.ordering import nearest_rank, order_statistics, percentiles, value_at, with_positions
 from meterworks.operators.readings import finite_readings
 from meterworks.operators.rollups import monthly_totals, register_labels, share_of
@@ -25,7 +25,7 @@ HOURS_PER_WEEK = 168
 def account_loads(readings: DataFrame) -> DataFrame:
     """Per account and date, each hour's load: the sum of each of the account's meters' greatest value in that hour."""
     meter_hours = unfold(by_day(finite_readings(readings), [ACCOUNT, METER]).agg(hourly_max()))
-    return by_day(meter_hours, [ACCOUNT]).agg(hourly_sum(2))
+    return refold(meter_hours, [ACCOUNT]).agg(hourly_sum(2))
 
 
 def account_month_to_date(readings: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def account_high_readings(readings: DataFrame, percent: int = 99) -> DataFrame:
     """The readings strictly above their account's exact 99th percentile."""
     thresholds = high_levels(readings, ACCOUNT, percent).select(ACCOUNT, F.col("high_kwh").alias("threshold_kwh"))
     return (
-        lookup(finite_readings(readings), thresholds, [ACCOUNT])
+        lookup(finite_readings(readings), checkpointed(thresholds), [ACCOUNT])
         .where(F.col(KWH) > F.col("threshold_kwh"))
         .select(ACCOUNT, METER, TIME, KWH, "threshold_kwh")
     )

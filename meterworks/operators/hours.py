@@ -20,13 +20,19 @@ HOUR_KWH = "hour_kwh"
 HOUR_OF_DAY = "hour_of_day"
 HOUR_NO = "hour_no"
 
+_HUNDREDTHS = "_hundredths"
+_BILLIONTHS = "_billionths"
+
 
 def by_day(readings: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group by key and date, for the aggregates below. kWh must be finite or null."""
+    """Group by key and date, for the aggregates below. Those of kWh need it to be finite or null."""
+    return refold(readings.withColumns({DAY: to_interval_day(TIME), HOUR_OF_DAY: F.hour(TIME)}), keys)
+
+
+def refold(hours: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``by_day`` for the result of ``unfold``, whose date and hour of day need not be worked out again."""
     hundredths, billionths = exact_parts(KWH)
-    return readings.withColumns(
-        {DAY: to_interval_day(TIME), HOUR_OF_DAY: F.hour(TIME), "_hundredths": hundredths, "_billionths": billionths}
-    ).groupBy(*keys, DAY)
+    return hours.withColumns({_HUNDREDTHS: hundredths, _BILLIONTHS: billionths}).groupBy(*keys, DAY)
 
 
 def _for_each_hour(aggregate: str) -> Column:
@@ -41,7 +47,7 @@ def hourly_max() -> Column:
 
 def hourly_sum(places: int | None = None) -> Column:
     """Aggregate: ``hour_kwh``, the exact sum of each of the 24 hours, null where there is no value."""
-    parts = _for_each_hour("sum(_hundredths)"), _for_each_hour("sum(_billionths)")
+    parts = _for_each_hour(f"sum({_HUNDREDTHS})"), _for_each_hour(f"sum({_BILLIONTHS})")
     return F.zip_with(*parts, lambda hundredths, billionths: from_parts(hundredths, billionths, places)).alias(HOUR_KWH)
 
 

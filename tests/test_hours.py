@@ -6,10 +6,11 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterworks.operators import coverage, hours, quality
 from meterworks.operators.readings import nulled_readings
-from meterworks.schemas import KWH, METER, TIME
+from meterworks.schemas import DAY, KWH, METER, TIME
 from tests.frames import INF, NAN, at, frame, tuples
 
 START = at("2021-03-13 00:00")
@@ -47,6 +48,13 @@ def test_folded_hours_equal_plain_groups(spark, rows, aggregate, plainly):
     assert found == [(*key, pytest.approx(float(plainly(values)), abs=1e-11)) for key, values in groups if values]
 
 
+def test_the_timestamp_decides_over_a_stale_date_and_hour(spark):
+    stale = {DAY: F.lit(datetime.date(2020, 1, 1)), hours.HOUR_OF_DAY: F.lit(7)}
+    readings = frame(spark, "readings", [(1, 1, START, 0.5)]).withColumns(stale)
+    days = hours.by_day(readings, [METER]).agg(hours.hourly_max())
+    assert tuples(hours.unfold(days), TIME, KWH) == [(START, 0.5)]
+
+
 def test_a_placeholder_is_covered_only_by_a_value_at_the_very_same_time(spark, rows):
     found = tuples(coverage.placeholder_times(frame(spark, "readings", rows)), METER, TIME)
     assert found == sorted(key for key, values in usable_values(rows, lambda time: time).items() if not values)
