@@ -7,11 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.llm import html_text, packing, quality, secret_scan, simhash, toxicity
+from meterworks.llm import embeddings, html_text, lattice, packing, quality, secret_scan, simhash, toxicity, urls
+from meterworks.llm.katz import KatzModel
+from meterworks.llm.piece_table import PieceTable
+from meterworks.llm.texts import text_of
 from meterworks.sources.tables import table_path
 
 TOXIC_FROM = 0.3
 SEQUENCE_TOKENS = 2048
+SITE_RULES = [
+    urls.SiteRule(urls.ALLOW, "com", "/"),
+    urls.SiteRule(urls.BLOCK, "example.com", "/en/"),
+    urls.SiteRule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.SiteRule(urls.BLOCK, "net", "/es/"),
+    urls.SiteRule(urls.BLOCK, "net", "/fr/"),
+]
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -36,6 +46,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *figures, base_failed.alias("base_failed"), "kept")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict: that of the site list, or else of rules mined from the URLs that the list judges."""
+    judged = urls.filter_urls(read(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(read(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
@@ -64,6 +80,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read(spark, data_dir, "documents"))
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group of near duplicates, within its label."""
+    return embeddings.near_duplicates(read(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability, under a model of all but the held-out seventh."""
+    documents = read(spark, data_dir, "documents").withColumn("held_out", is_held_out(7))
+    scored = KatzModel.train(documents.where(~F.col("held_out"))).score(documents)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
@@ -86,3 +114,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         F.array_max("secrets.guess_bits").alias("max_guess_bits"),
     )
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to the text."""
+    table = PieceTable.load(tokenizer_file("piece_bpe_32k.model"))
+    decoded = lattice.decode(lattice.encode(read(spark, data_dir, "documents"), table), table, "decoded")
+    round_trip = (F.col("decoded") == text_of()).alias("round_trip")
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), round_trip)

@@ -19,11 +19,10 @@ from xxhash import xxh64_intdigest
 
 from meterworks.llm.components import merge_roots, smallest_ids
 from meterworks.llm.golay import INDEX_BITS, TOLERANCE, fuzzy_keys
-from meterworks.llm.texts import as_bytes, spare_name, text_of, with_fields
+from meterworks.llm.texts import HASH_SEED, as_bytes, spare_name, text_of, with_fields
 from meterworks.llm.tiles import deal_into_tiles, map_tiles
 from meterworks.session import checkpointed
 
-SEED = 42
 # The first bit and the width of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 MAX_DISTANCE = len(SEGMENTS) * (TOLERANCE + 1) - 1
@@ -33,7 +32,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     """A signed 64-bit number whose bits are set where over half of the shingles' hashes have them set."""
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = map(xxh64_intdigest, shingles, repeat(SEED))
+    hashes = map(xxh64_intdigest, shingles, repeat(HASH_SEED))
     ones, total = np.zeros(64, np.int64), 0
     while len(block := np.fromiter(islice(hashes, 65535), "<u8")):
         ones += np.unpackbits(block.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.uint16)

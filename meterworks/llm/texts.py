@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+HASH_SEED = 42
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 2048
 
@@ -30,25 +31,35 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def with_fields(rows: DataFrame, source: Column, fields: str, compute: Callable) -> DataFrame:
+def with_fields(rows: DataFrame, source: Column, fields: str, compute: Callable, *more: Column) -> DataFrame:
     """Add the columns ``fields``, given as DDL, in place of any that have their names. Nothing is shuffled.
 
-    ``compute`` gets a slice of ``source`` as an Arrow array and returns a tuple for each value, or a struct array.
+    ``compute`` gets a slice of ``source``, and of any ``more`` columns, as Arrow arrays. It returns a tuple for each
+    row, or a struct array.
     """
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def computed(values: pa.Array) -> pa.Array:
-        parts = [pa.array(compute(values[part]), arrow_type) for part in slices(values)]
+    def computed(*columns: pa.Array) -> pa.Array:
+        parts = [pa.array(compute(*(column[part] for column in columns)), arrow_type) for part in slices(columns[0])]
         return pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
 
     # Without the mark, Spark would copy the call into a later filter and so compute every row twice.
     result = spare_name()
-    rows = rows.withColumn(result, computed.asNondeterministic()(source))
+    rows = rows.withColumn(result, computed.asNondeterministic()(source, *more))
     return rows.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
+def frequent_from(words: DataFrame, size: Column, budget: int) -> int:
+    """The least power of two such that the words whose count ``n`` reaches it have at most ``budget`` of ``size``."""
+    levels = words.groupBy((F.length(F.bin("n")) - 1).alias("level")).agg(F.sum(size)).collect()
+    for level, total in sorted(levels, reverse=True):
+        if (budget := budget - total) < 0:
+            return 2 << level
+    return 1
+
+
 def slices(values: pa.Array) -> Iterator[slice]:
     """Cut a batch of texts or lists into runs of about ``SLICE_BYTES``, which bounds a task's working memory."""
     bounds = offsets_of(values)[:-1]
@@ -84,8 +95,8 @@ def as_bytes(texts: pa.Array) -> np.ndarray:
 
 
 def hashes_of(texts: pa.Array) -> np.ndarray:
-    """A signed 64-bit hash of each text."""
-    return np.fromiter(map(xxh64_intdigest, as_bytes(texts)), np.uint64, len(texts)).view(np.int64)
+    """The hash of each text that Spark's ``xxhash64`` gives."""
+    return np.fromiter(map(xxh64_intdigest, as_bytes(texts), repeat(HASH_SEED)), np.uint64, len(texts)).view(np.int64)
 
 
 def positions_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
