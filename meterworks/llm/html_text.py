@@ -37,6 +37,7 @@ _FURNITURE_WORDS = set(
     "replies share sidebar social sponsor sponsored subscribe".split()
 )
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no)[-_]\S+")
+_TAG_START = re.compile("<[A-Za-z/!]")
 _PUNCTUATION = re.compile("[.,;:!?、。，！？]")
 
 
@@ -65,7 +66,8 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[_Path, str]] = []
         self._path, self._parts, self._link_chars, self._has_article = self.paths[0], [], 0, False
         self._open, self._unread = Counter(), None
-        self.feed(html.replace("<![", "<!_["))
+        cut_off = _TAG_START.search(html, html.rfind(">") + 1)
+        self.feed(html[: cut_off.start() if cut_off else None].replace("<![", "<!_["))
         self.close()
         self._end_block()
 
