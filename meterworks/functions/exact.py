@@ -5,6 +5,9 @@ cent between runs. ``DECIMAL(38, 9)`` avoids that but is many times slower. Here
 whole hundredths and a remainder in whole billionths. Doubles add whole numbers without error up to 2**53, so
 both parts sum exactly and in any order: for values of up to nine decimals, and totals of up to 1e13 kWh.
 
+What a value has beyond nine decimals stays in its remainder, and a value of 1e13 or more is all remainder. Those
+add up as doubles do, without overflowing on the way.
+
 An unrounded result can be fed into another exact sum, which is how totals are built in several levels.
 Inputs must be finite or null.
 """
@@ -14,6 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+_HUGE_KWH = 1e13
+# Remainders are carried times this power of two, which changes none of their digits.
+_SHRUNK = 2.0**-64
+
 
 def _round_half_away(units: Column) -> Column:
     """As ``F.round``, which is many times slower because it makes a decimal of every double.
@@ -25,21 +32,30 @@ def _round_half_away(units: Column) -> Column:
 
 
 def exact_parts(kwh: Column | str) -> tuple[Column, Column]:
-    """The value's whole hundredths, and the whole billionths that remain."""
+    """The value's whole hundredths, and the billionths that remain, which are whole unless it has more decimals."""
     kwh = F.col(kwh) if isinstance(kwh, str) else kwh
-    hundredths = F.rint(kwh * 100.0)
-    return hundredths, F.rint((kwh - hundredths / 100.0) * 1e9)
+    hundredths = F.when(F.abs(kwh) >= _HUGE_KWH, 0.0).otherwise(F.rint(kwh * 100.0))
+    remainder = (kwh - hundredths / 100.0) * (1e9 * _SHRUNK)
+    whole = F.rint(remainder / _SHRUNK) * _SHRUNK
+    # A double is a few last bits away from the decimal that it stands for, and more after a subtraction.
+    noise = F.abs(kwh) * (1e-6 * _SHRUNK) + F.least(F.abs(whole), F.lit(1e-4 * _SHRUNK))
+    return hundredths, F.when(F.abs(remainder - whole) <= noise, whole).otherwise(remainder)
 
 
-def from_parts(hundredths: Column, billionths: Column, places: int | None, divisor: Column | None = None) -> Column:
+def from_parts(hundredths: Column, remainder: Column, places: int | None, divisor: Column | None = None) -> Column:
     """Put the parts together in units of the last kept decimal, where a tie is an exactly representable half."""
     digits = 2 if places is None else places
     if not 2 <= digits <= 9:
         raise ValueError(f"places must be between 2 and 9, not {places}")
-    units = hundredths * 10.0 ** (digits - 2) + billionths / 10.0 ** (9 - digits)
+    units, huge = hundredths * 10.0 ** (digits - 2) + remainder / (10.0 ** (9 - digits) * _SHRUNK), remainder / 1e9
     if divisor is not None:
-        units = F.try_divide(units, divisor)
-    return (units if places is None else _round_half_away(units)) / 10.0**digits
+        units, huge = F.try_divide(units, divisor), F.try_divide(huge, divisor)
+    usual = (units if places is None else _round_half_away(units)) / 10.0**digits
+    return F.when(F.abs(remainder) < 1e15, usual).otherwise(huge / _SHRUNK)
+
+
+def _in_whole_billionths(remainder: Column) -> Column:
+    return F.when(F.abs(remainder) < 1, F.rint(remainder / _SHRUNK) * _SHRUNK).otherwise(remainder)
 
 
 def exact_sum(kwh: Column | str, places: int | None = None, over: WindowSpec | None = None) -> Column:
@@ -53,6 +69,18 @@ def exact_mean(kwh: Column | str, places: int | None = None) -> Column:
     return from_parts(*(F.sum(part) for part in exact_parts(kwh)), places, F.count(kwh))
 
 
+def sum_of_quotients(kwh: Column) -> Column:
+    """Aggregate: the sum of values whose decimals never end. Only the total is taken to the nearest billionth."""
+    hundredths, remainder = map(F.sum, exact_parts(kwh))
+    return from_parts(hundredths, _in_whole_billionths(remainder), None)
+
+
+def repeatable_mean(value: Column | str) -> Column:
+    """Aggregate: the mean of values taken to the nearest billionth, which is the same to the bit in any row order."""
+    hundredths, remainder = exact_parts(value)
+    return from_parts(F.sum(hundredths), F.sum(_in_whole_billionths(remainder)), None, F.count(value))
+
+
 def exact_ratio(total: Column | str, count: Column | str, places: int | None = None) -> Column:
     """The mean behind an unrounded total and its count. Null if the count is 0."""
     return from_parts(*exact_parts(total), places, F.col(count) if isinstance(count, str) else count)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions.clock import HOURS_PER_DAY, is_weekend
-from meterworks.functions.exact import exact_mean
+from meterworks.functions.exact import repeatable_mean
 from meterworks.operators.readings import finite_readings
 from meterworks.schemas import KWH, METER, TIME
 
@@ -41,7 +41,7 @@ def load_shapes(readings: DataFrame) -> DataFrame:
     means = (
         finite_readings(readings)
         .groupBy(METER, F.hour(TIME).alias("hour"))
-        .agg(exact_mean(KWH).alias(KWH))
+        .agg(repeatable_mean(KWH).alias(KWH))
         .groupBy(METER)
         .agg(F.sort_array(F.collect_list(F.struct("hour", KWH)))[KWH].alias("means"))
         .where(F.size("means") == HOURS_PER_DAY)

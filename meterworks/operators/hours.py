@@ -48,7 +48,7 @@ def hourly_max() -> Column:
 def hourly_sum(places: int | None = None) -> Column:
     """Aggregate: ``hour_kwh``, the exact sum of each of the 24 hours, null where there is no value."""
     parts = _for_each_hour(f"sum({_HUNDREDTHS})"), _for_each_hour(f"sum({_BILLIONTHS})")
-    return F.zip_with(*parts, lambda hundredths, billionths: from_parts(hundredths, billionths, places)).alias(HOUR_KWH)
+    return F.zip_with(*parts, lambda hundredths, remainder: from_parts(hundredths, remainder, places)).alias(HOUR_KWH)
 
 
 def hourly_mean() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.clock import is_weekend, start_of_hour_number, to_interval_day
-from meterworks.functions.exact import exact_mean, exact_ratio, exact_sum, round_kwh
+from meterworks.functions.exact import exact_mean, exact_ratio, exact_sum, round_kwh, sum_of_quotients
 from meterworks.operators.coverage import placeholder_times
 from meterworks.operators.hours import HOUR_NO, HOUR_OF_DAY, by_day, hourly_mean, unfold
 from meterworks.operators.readings import finite_readings, nulled_readings
@@ -78,8 +78,8 @@ def imputed_daily_rollups(readings: DataFrame) -> DataFrame:
         .agg(
             F.sum(n_imputed).alias("n_imputed"),
             exact_sum("measured", 2).alias("measured_kwh"),
-            exact_ratio(exact_sum(filled), F.sum(F.col("n_measured") + n_imputed), 2).alias("avg_kwh"),
-            exact_sum(filled, 2).alias("sum_kwh"),
+            exact_ratio(sum_of_quotients(filled), F.sum(F.col("n_measured") + n_imputed), 2).alias("avg_kwh"),
+            round_kwh(sum_of_quotients(filled)).alias("sum_kwh"),
         )
     )
 

@@ -15,19 +15,23 @@ from meterworks.sources import tables
 from meterworks.sources.tables import load_table
 
 # An analyst's statement: weekly usage per account. Summing days first spares two distinct counts over every reading.
+# Values too large for decimals are added up apart, as doubles.
 WEEKLY_USAGE = """
-WITH days AS (
-    SELECT account_id, meter_id, CAST(interval_start_date_time AS DATE) AS interval_day,
-           count(kwh) AS n_values, sum(kwh) AS total
-    FROM (SELECT *, try_cast(net_consumption_kwh AS DECIMAL(28, 9)) AS kwh FROM readings)
+WITH finite AS (
+    SELECT *, if(abs(net_consumption_kwh) < double('inf'), net_consumption_kwh, NULL) AS kwh FROM readings
+), days AS (
+    SELECT account_id, meter_id, CAST(interval_start_date_time AS DATE) AS interval_day, count(kwh) AS n_values,
+           sum(CAST(if(abs(kwh) >= 1e13, 0, kwh) AS DECIMAL(28, 9))) AS total, sum(if(abs(kwh) >= 1e13, kwh, 0)) AS huge
+    FROM finite
     GROUP BY 1, 2, 3
 )
 SELECT account_id,
        trunc(interval_day, 'week') AS week_start,
        count(DISTINCT meter_id) FILTER (WHERE n_values > 0) AS n_meters,
        CAST(bit_count(bit_or(if(n_values > 0, shiftleft(1, weekday(interval_day)), 0))) AS BIGINT) AS n_days,
-       CAST(round(sum(total), 2) AS DOUBLE) AS sum_kwh,
-       CAST(round(try_divide(CAST(sum(total) AS DECIMAL(28, 9)), sum(n_values)), 2) AS DOUBLE) AS avg_kwh
+       CAST(round(sum(total), 2) AS DOUBLE) + sum(huge) AS sum_kwh,
+       CAST(round(try_divide(CAST(sum(total) AS DECIMAL(28, 9)), sum(n_values)), 2) AS DOUBLE)
+           + try_divide(sum(huge), sum(n_values)) AS avg_kwh
 FROM days
 GROUP BY 1, 2
 """
