@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from meterworks.functions.clock import HOURS_PER_DAY, is_weekend
 from meterworks.functions.exact import round_kwh
 from meterworks.models.profiles import damped
-from meterworks.operators.hours import by_day, hourly_mean, unfold
-from meterworks.operators.readings import finite_readings
+from meterworks.operators.hours import HOUR_KWH, by_day, hourly_mean
+from meterworks.operators.readings import nulled_readings
 from meterworks.schemas import DAY, KWH, METER
 from meterworks.session import checkpointed
 
@@ -18,24 +18,25 @@ TRAITS = ("level", "floor", "peak", "swing")
 _SIGMA_PER_MAD = 1.4826
 # On the damped scale, about 5%. Without it a very regular meter would find every small change alarming.
 _MIN_SPREAD = 0.05
-# With fewer meters than this, a date's median says more about them than about the weather.
-_MIN_FLEET = 20
+# A date's median over few meters says more about them than about the weather. With this many others, half of it counts.
+_HALF_TRUSTED_FLEET = 5
 
 
-def _day_traits(readings: DataFrame, min_hours: int) -> DataFrame:
+def _day_traits(readings: DataFrame) -> DataFrame:
+    """A row for every day with readings. One without any usable value has no hours and no traits."""
     value = damped(KWH)
+    days = by_day(nulled_readings(readings), [METER]).agg(hourly_mean())
     return (
-        unfold(by_day(finite_readings(readings), [METER]).agg(hourly_mean()))
+        days.select(METER, DAY, F.explode(HOUR_KWH).alias(KWH))
         .groupBy(METER, DAY)
         .agg(
-            F.count("*").alias("n_hours"),
+            F.count(KWH).alias("n_hours"),
             (F.avg(KWH) * HOURS_PER_DAY).alias("day_kwh"),
             F.avg(value).alias("level"),
             F.min(value).alias("floor"),
             F.max(value).alias("peak"),
             damped(F.stddev_pop(KWH) * 4).alias("swing"),
         )
-        .where(F.col("n_hours") >= min_hours)
     )
 
 
@@ -59,26 +60,22 @@ def anomalous_days(readings: DataFrame, min_score: float = 5.0, min_days: int =
     its highest hour, and how much it swings. What the whole fleet did differently that day, through weather or a
     holiday, is taken off. ``score`` is the largest remaining departure, in robust standard deviations.
     ``low_use`` suggests vacancy or a bypass, ``flat_load`` tampering or a stuck meter, and ``high_baseload`` an
-    appliance that never switches off. A kind of day needs ``min_days`` days to have a norm.
+    appliance that never switches off.
+
+    Days that cannot be scored follow the others, with a null score: ``few_readings`` for one with under ``min_hours``
+    usable hours, as when a meter goes dark, and ``no_norm`` if its kind of day was seen under ``min_days`` times.
     """
-    same_kind = Window.partitionBy(METER, is_weekend(DAY))
-    departures = checkpointed(
-        _day_traits(readings, min_hours)
-        .withColumns(
-            {
-                "n_days": F.count("*").over(same_kind),
-                "usual_kwh": F.median("day_kwh").over(same_kind),
-                **{trait: F.col(trait) - F.median(trait).over(same_kind) for trait in TRAITS},
-            }
-        )
-        .where(F.col("n_days") >= min_days)
-    )
-    fleet = departures.groupBy(DAY).agg(
-        *(
-            F.when(F.count("*") >= _MIN_FLEET, F.percentile_approx(trait, 0.5)).otherwise(0.0).alias(f"fleet_{trait}")
-            for trait in TRAITS
+    same_kind, is_full = Window.partitionBy(METER, is_weekend(DAY)), F.col("n_hours") >= min_hours
+    norms = {name: F.median(F.when(is_full, F.col(name))).over(same_kind) for name in ("day_kwh", *TRAITS)}
+    unscored = F.when(~is_full, "few_readings").when(F.count_if(is_full).over(same_kind) < min_days, "no_norm")
+    days = checkpointed(
+        _day_traits(readings).withColumns(
+            {"reason": unscored, "usual_kwh": norms["day_kwh"], **{t: F.col(t) - norms[t] for t in TRAITS}}
         )
     )
+    departures, others = days.where(F.isnull("reason")), F.pow(F.count("*") - 1, 2)
+    trust = others / (others + _HALF_TRUSTED_FLEET**2)
+    fleet = departures.groupBy(DAY).agg(*((trust * F.percentile_approx(t, 0.5)).alias(f"fleet_{t}") for t in TRAITS))
     own = departures.join(fleet, DAY).withColumns({trait: F.col(trait) - F.col(f"fleet_{trait}") for trait in TRAITS})
     meter = Window.partitionBy(METER)
     spreads = {
@@ -91,7 +88,7 @@ def anomalous_days(readings: DataFrame, min_score: float = 5.0, min_days: int =
         .withColumn("reason", F.coalesce(*(F.when(score >= min_score, reason) for reason, score in findings.items())))
         .where(F.col("score") >= min_score)
     )
-    return unusual.select(
+    return unusual.unionByName(days.dropna(subset=["reason"]), allowMissingColumns=True).select(
         METER,
         DAY,
         F.row_number().over(meter.orderBy(F.desc("score"), DAY)).alias("place"),

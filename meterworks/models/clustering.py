@@ -1,8 +1,8 @@
 """Typical daily load shapes, by k-means.
 
 Spark ML's k-means starts from one draw that depends on partitioning, can leave clusters empty, and fails when
-there are fewer distinct points than clusters. Here the start is the best of several tries on a small sample
-that depends on the data alone, and Lloyd's passes over all meters then refine it.
+there are fewer distinct points than clusters. Here the start is that of k-means|| (Bahmani and others, 2012) with
+draws by hash, so it depends on the data alone, and Lloyd's passes over all meters then refine it.
 """
 
 from __future__ import annotations
@@ -13,38 +13,57 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.exact import exact_mean
+from meterworks.functions.exact import repeatable_mean
 from meterworks.models.profiles import distance, load_shapes
 from meterworks.schemas import METER
 from meterworks.session import checkpointed
 
-SAMPLE_SIZE = 512
+DRAWS_PER_PASS = 16
 
 _CLUSTERED = f"{METER} BIGINT, cluster_no INT, cluster_size BIGINT, distance DOUBLE"
+_DRAWING_PASSES = 4
 _TRIES = 12
 _MAX_PASSES = 100
 # Refining ends when no more than this share of the meters is nearer to another centre than to its own.
 _STRAY_SHARE = 0.01
 
 
-def _starting_centres(sample: np.ndarray, n_clusters: int, seed: int) -> np.ndarray:
-    """The tightest of several k-means++ runs on a sample of distinct shapes."""
+def _candidates(shapes: DataFrame, n_draws: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shapes to start from, and for how many meters each stands.
+
+    Every pass draws from all shapes, with odds of their squared distance to the earlier draws, so a rare shape
+    that is far from the others is all but sure to be drawn.
+    """
+    distinct, drawn = checkpointed(shapes.groupBy("shape").count()), []
+    for pass_no in range(_DRAWING_PASSES):
+        gap = F.array_min(_distances(np.array(drawn))) if drawn else F.lit(1.0)
+        luck = (F.pmod(F.xxhash64("shape", F.lit(seed), F.lit(pass_no)), 2**52) + 1) / 2**52
+        priorities = distinct.select("shape", (F.col("count") * F.pow(gap, 2) / luck).alias("priority"))
+        best = priorities.orderBy(F.desc("priority"), "shape").limit(n_draws).collect()
+        drawn += [row["shape"] for row in best if row["priority"] > 0]
+    sizes = _assigned(distinct, np.array(drawn)).groupBy("cluster_no").sum("count").collect()
+    return np.array(drawn), np.array([size for _, size in sorted(sizes)])
+
+
+def _starting_centres(candidates: np.ndarray, weights: np.ndarray, n_clusters: int, seed: int) -> np.ndarray:
+    """The tightest of several k-means++ runs on the weighted candidates."""
     draw = np.random.default_rng(seed)
 
     def squares_to(centres: list[np.ndarray]) -> np.ndarray:
-        return ((sample[:, None, :] - np.array(centres)) ** 2).sum(axis=2)
+        return ((candidates[:, None, :] - np.array(centres)) ** 2).sum(axis=2)
 
     def one_try() -> list[np.ndarray]:
-        centres = [draw.choice(sample)]
+        centres = []
         while len(centres) < n_clusters:
-            gaps = squares_to(centres).min(axis=1)
-            centres.append(draw.choice(sample, p=gaps / gaps.sum()))
+            odds = weights * squares_to(centres).min(axis=1) if centres else weights
+            centres.append(draw.choice(candidates, p=odds / odds.sum()))
         for _ in range(15):
             nearest = squares_to(centres).argmin(axis=1)
-            centres = [sample[nearest == n].mean(axis=0) if n in nearest else old for n, old in enumerate(centres)]
+            for n in set(nearest):
+                centres[n] = np.average(candidates[nearest == n], axis=0, weights=weights[nearest == n])
         return centres
 
-    return np.array(min((one_try() for _ in range(_TRIES)), key=lambda centres: squares_to(centres).min(axis=1).sum()))
+    return np.array(min((one_try() for _ in range(_TRIES)), key=lambda found: weights @ squares_to(found).min(axis=1)))
 
 
 def _distances(centres: np.ndarray) -> Column:
@@ -64,7 +83,7 @@ def _assigned(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
 def _means(members: DataFrame) -> tuple[np.ndarray, list[int]]:
     """The mean shape and the size of each cluster that has members. Exact sums make them repeatable to the bit."""
     values = members.select("cluster_no", F.posexplode("shape").alias("hour", "value"))
-    cells = values.groupBy("cluster_no", "hour").agg(exact_mean("value").alias("mean"), F.count("*").alias("size"))
+    cells = values.groupBy("cluster_no", "hour").agg(repeatable_mean("value").alias("mean"), F.count("*").alias("size"))
     table = cells.toArrow().to_pandas().pivot(index="cluster_no", columns="hour")
     return table["mean"].to_numpy(), table["size"][0].tolist()
 
@@ -76,11 +95,11 @@ def cluster_load_shapes(readings: DataFrame, n_clusters: int = 6, seed: int = 0)
     """
     # Rounding makes equal the shapes of meters that differ only in size.
     shapes = checkpointed(load_shapes(readings).withColumn("shape", F.transform("shape", lambda x: F.round(x, 9))))
-    drawn = shapes.select("shape").distinct().orderBy(F.xxhash64("shape"), "shape").limit(SAMPLE_SIZE).collect()
-    if not drawn:
+    candidates, weights = _candidates(shapes, max(DRAWS_PER_PASS, n_clusters), seed)
+    if not len(candidates):
         return readings.sparkSession.createDataFrame([], _CLUSTERED)
-    n_clusters = min(n_clusters, len(drawn))
-    centres = _starting_centres(np.array([row["shape"] for row in drawn]), n_clusters, seed)
+    n_clusters = min(n_clusters, len(candidates))
+    centres = _starting_centres(candidates, weights, n_clusters, seed)
     for _ in range(_MAX_PASSES):
         members = _assigned(shapes, centres)
         centres, sizes = _means(members)

@@ -15,9 +15,8 @@ from meterworks.schemas import DAY, HOUR, KWH, METER, TIME
 from meterworks.session import checkpointed
 
 _ONE_DAY = datetime.timedelta(days=1)
-# With fewer backtest errors than this, intervals fall back on those of a normal distribution.
-_MIN_BACKTEST_DAYS = 100
-_NORMAL_80_PERCENT_IN_MEAN_DEVIATIONS = 1.61
+# The bounds of an 80% interval of a normal distribution, in mean deviations, and how many backtest errors they weigh.
+_PRIOR_BOUNDS, _PRIOR_WEIGHT = (-1.61, 1.61), 30
 
 
 def _recency(day: Column, origin: datetime.date, half_life_days: float) -> Column:
@@ -96,6 +95,7 @@ def forecast_daily_usage(
 
     The interval is calibrated by a backtest. The same model forecasts the last ``n_days`` of history, and the
     10th and 90th percentile of its errors over the fleet, each in units of its meter's own spread, set the bounds.
+    The fewer errors there are, the more the bounds lean on those of a normal distribution.
     """
     history = meter_days(between_days(readings, None, origin - _ONE_DAY))
     days = checkpointed(history.where("complete").select(METER, DAY, "total_kwh"))
@@ -107,8 +107,8 @@ def forecast_daily_usage(
         .agg(F.count(error), F.percentile_approx(error, [0.1, 0.9]))
         .first()
     )
-    if n_errors < _MIN_BACKTEST_DAYS:
-        bounds = [-_NORMAL_80_PERCENT_IN_MEAN_DEVIATIONS, _NORMAL_80_PERCENT_IN_MEAN_DEVIATIONS]
+    trust = n_errors / (n_errors + _PRIOR_WEIGHT)
+    bounds = [prior + trust * (seen - prior) for seen, prior in zip(bounds or _PRIOR_BOUNDS, _PRIOR_BOUNDS)]
     horizon = F.explode(F.sequence(F.lit(origin), F.lit(origin + (n_days - 1) * _ONE_DAY)))
     models = _daily_models(days, origin, half_life_days).where(F.col("n_train_days") >= min_days)
     forecast = _daily_forecast()

@@ -4,11 +4,16 @@ The factors must reproduce the observed total of every meter and of every date.
 meter's follows at once, so only the dates are unknown, and the calendar bounds their number. Newton's method
 finds them in a few passes over the meters. Alternately rescaling meters and dates would be simpler, but can take
 thousands of passes when meters overlap little in time.
+
+The matrix of a Newton step, dates by dates, is never formed. A pass over the meters multiplies it with a few
+vectors, and the step is sought among those: first a fixed number of smooth shapes over time, then one more
+direction for each pass until little is left. Only vectors of dates are ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,82 +26,138 @@ from meterworks.schemas import DAY, METER
 from meterworks.session import checkpointed
 
 MIN_OBSERVED_KWH = 0.005
-# About eleven years. Each pass brings one number per pair of dates together for solving.
-MAX_DATES = 4_000
 
-_MAX_PASSES = 200
-# Newton's error squares with each step, so after a step this small it is far below rounding.
-_LAST_STEP = 1e-5
+_SHAPES = 128
+_DAYS_PER_CHUNK = 20_000
+_MAX_STEPS = 200
+# Newton's error falls at least this much with each step, so after a step this small it is far below the tolerance.
+_LEFT_OVER, _LAST_STEP = 1e-4, 1e-6
 
 
-def _fit(meters: DataFrame, log_factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """With these date factors: each date's fitted total, and how strongly each pair of dates shares meters."""
-    n_dates = len(log_factors)
+def _summed(meters: DataFrame, of_chunk: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+    """Add up a table over chunks of meters. Returns a row of date, column and value for each cell that is not 0."""
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coupling = np.zeros((n_dates, n_dates))
-        for batch in batches:
-            logs = np.full((len(batch), n_dates), -np.inf)
-            dates = np.concatenate(batch["dates"].to_numpy())
-            logs[np.repeat(np.arange(len(batch)), batch["dates"].map(len)), dates] = log_factors[dates]
-            shares = np.exp(logs - logs.max(axis=1, keepdims=True))
-            shares /= shares.sum(axis=1, keepdims=True)
-            coupling += (shares * batch["total_kwh"].to_numpy()[:, None]).T @ shares
-        one, other = np.nonzero(np.triu(coupling))
-        yield pd.DataFrame({"one": one, "other": other, "weight": coupling[one, other]})
-
-    parts = meters.mapInPandas(partial_sums, "one INT, other INT, weight DOUBLE")
-    sums = parts.groupBy("one", "other").agg(F.sum("weight").alias("weight")).toArrow()
-    one, other, weight = (sums[name].to_numpy() for name in sums.column_names)
-    coupling = np.zeros((n_dates, n_dates))
-    coupling[one, other] = coupling[other, one] = weight
-    return coupling.sum(axis=1), coupling
-
-
-def _components(linked: np.ndarray) -> np.ndarray:
-    """For each date, the first date that it is linked to through any chain of meters."""
-    component = np.full(len(linked), -1)
-    for first in range(len(linked)):
-        reached = np.array([first] if component[first] < 0 else [], dtype=int)
-        while len(reached):
-            component[reached] = first
-            reached = np.flatnonzero(linked[reached].any(axis=0) & (component < 0))
-    return component
+        chunks = (b.groupby(b["dates"].map(len).cumsum() // _DAYS_PER_CHUNK) for b in batches)
+        total = np.atleast_2d(sum(of_chunk(chunk) for grouped in chunks for _, chunk in grouped))
+        date, column = np.nonzero(total)
+        yield pd.DataFrame({"date": date, "column": column, "value": total[date, column].astype(float)})
+
+    parts = meters.mapInPandas(partial_sums, "date INT, column INT, value DOUBLE")
+    return parts.groupBy("date", "column").agg(F.sum("value")).toArrow().to_pandas().to_numpy()
+
+
+def _products(meters: DataFrame, log_factors: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """By date: the fitted total, the matrix's diagonal, its link to the next date, and its product with ``vectors``."""
+    shared = meters.sparkSession.sparkContext.broadcast(vectors)
+
+    def of_chunk(chunk: pd.DataFrame) -> np.ndarray:
+        sizes, dates = chunk["dates"].map(len).to_numpy(), np.concatenate(chunk["dates"].to_numpy())
+        starts, meter = sizes.cumsum() - sizes, np.repeat(np.arange(len(chunk)), sizes)
+        shares = np.exp(log_factors[dates] - np.maximum.reduceat(log_factors[dates], starts)[meter])
+        shares /= np.add.reduceat(shares, starts)[meter]
+        fitted = shares * chunk["total_kwh"].to_numpy()[meter]
+        to_next = np.append(fitted[:-1] * shares[1:] * (np.diff(dates) == 1) * (np.diff(meter) == 0), 0)
+        values = shared.value[dates]
+        products = fitted[:, None] * (values - np.add.reduceat(shares[:, None] * values, starts)[meter])
+        sums = np.zeros((len(log_factors), 3 + values.shape[1]))
+        np.add.at(sums, dates, np.column_stack([fitted, fitted * (1 - shares), to_next, products]))
+        return sums
+
+    date, column, value = _summed(meters, of_chunk).T
+    shared.unpersist()
+    sums = np.zeros((len(log_factors), 3 + vectors.shape[1]))
+    sums[date.astype(int), column.astype(int)] = value
+    return sums
+
+
+def _firsts(n_dates: int, links: Iterable[tuple[int, int]]) -> np.ndarray:
+    """For each date, the first date that the links lead to."""
+    parents = list(range(n_dates))
+
+    def first(date: int) -> int:
+        while parents[date] != date:
+            parents[date] = date = parents[parents[date]]
+        return date
+
+    for link in links:
+        earlier, later = sorted(map(first, link))
+        parents[later] = earlier
+    return np.array([first(date) for date in range(n_dates)], dtype=int)
+
+
+def _components(meters: DataFrame, n_dates: int) -> np.ndarray:
+    """For each date, the first date that it is linked to through any chain of meters. A task sends one link a date."""
+
+    def thinned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        firsts = _firsts(n_dates, (link for batch in batches for link in zip(batch["one"], batch["other"])))
+        yield pd.DataFrame({"one": np.arange(n_dates), "other": firsts})
+
+    neighbours = F.arrays_zip(F.col("dates").alias("one"), F.array_prepend("dates", F.col("dates")[0]).alias("other"))
+    links = meters.select(F.inline(neighbours)).dropna().distinct().mapInPandas(thinned, "one INT, other INT")
+    return _firsts(n_dates, links.distinct().collect())
+
+
+def _solve_chain(diagonal: np.ndarray, to_next: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Solve with only the links between consecutive dates, which is a good guess at solving with all."""
+    pivots, result = diagonal.copy(), wanted.copy()
+    for date in range(1, len(result)):
+        carried = to_next[date - 1] / pivots[date - 1]
+        pivots[date] -= carried * to_next[date - 1]
+        result[date] += carried * result[date - 1]
+    later = 0.0
+    for date in reversed(range(len(result))):
+        result[date] = later = (result[date] + to_next[date] * later) / pivots[date]
+    return result
+
+
+def _newton_step(meters: DataFrame, log_factors: np.ndarray, observed: np.ndarray, free: np.ndarray) -> np.ndarray:
+    places = np.arange(len(free)) / math.ceil(len(free) / _SHAPES)
+    vectors = np.maximum(1 - np.abs(places[:, None] - np.arange(math.ceil(places[-1]) + 1)), 0) * free[:, None]
+    sums = _products(meters, log_factors, vectors)
+    wanted, products = (observed - sums[:, 0]) * free, sums[:, 3:]
+    diagonal, to_next = np.where(free, sums[:, 1], 1) * (1 + 1e-12), sums[:, 2] * free * np.roll(free, -1)
+    enough = _LEFT_OVER * np.abs(_solve_chain(diagonal, to_next, wanted)).max() + 1e-11
+    while True:
+        matrix = vectors.T @ products
+        scale = 1 / np.sqrt(np.where(matrix.diagonal() > 0, matrix.diagonal(), 1))
+        mix = scale * np.linalg.lstsq(scale[:, None] * matrix * scale, scale * (vectors.T @ wanted))[0]
+        direction = _solve_chain(diagonal, to_next, (wanted - products @ mix) * free)
+        if np.abs(direction).max() <= enough or vectors.shape[1] >= 2 * _SHAPES:
+            return vectors @ mix
+        vectors = np.column_stack([vectors, direction])
+        products = np.column_stack([products, _products(meters, log_factors, direction[:, None])[:, 3]])
 
 
 def _date_factors(meters: DataFrame, observed: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each date's log factor and its component. A component's scale is free, so its first date is fixed."""
-    log_factors, component = start.copy(), None
-    for _ in range(_MAX_PASSES):
-        fitted, coupling = _fit(meters, log_factors)
-        if component is None:
-            component = _components(coupling > 0)
-        free = component != np.arange(len(observed))
-        np.fill_diagonal(coupling, 0)
-        curvature = np.diag(coupling.sum(axis=1)) - coupling
-        step = np.zeros(len(observed))
-        step[free] = np.linalg.solve(curvature[np.ix_(free, free)], (observed - fitted)[free])
-        # Shortening a step of spread s to log(1 + s) guarantees progress from any starting point.
-        spread = np.ptp(step)
+    log_factors, component = start.copy(), _components(meters, len(start))
+    for _ in range(_MAX_STEPS):
+        step = _newton_step(meters, log_factors, observed, component != np.arange(len(start)))
+        # Shortening a step whose spread within one meter is s to log(1 + s) guarantees progress from any start.
+        spread = _widest_spread(meters, step) if np.ptp(step) > 0.1 else np.ptp(step)
         log_factors += step * (np.log1p(spread) / spread if spread else 1)
         if spread < _LAST_STEP:
             return log_factors, component
-    raise RuntimeError(f"The date factors did not settle in {_MAX_PASSES} passes")
+    raise RuntimeError(f"The date factors did not settle in {_MAX_STEPS} steps")
+
+
+def _widest_spread(meters: DataFrame, step: np.ndarray) -> float:
+    spread = F.pandas_udf(lambda dates: dates.map(lambda own: np.ptp(step[own])), "DOUBLE")
+    return meters.agg(F.max(spread("dates"))).first()[0]
 
 
 def _solve_dates(observed: DataFrame) -> DataFrame:
     spark, schema = observed.sparkSession, f"{DAY} DATE, log_factor DOUBLE, component INT"
     totals = observed.groupBy(DAY).agg(F.sum("total_kwh").alias("total"), F.avg("total_kwh").alias("mean"))
-    dates = totals.orderBy(DAY).limit(MAX_DATES + 1).toPandas()
-    if len(dates) > MAX_DATES:
-        raise ValueError(f"The readings span over {MAX_DATES} dates; estimate shorter periods separately")
+    dates = totals.orderBy(DAY).toPandas()
     if dates.empty:
         return spark.createDataFrame([], schema)
     numbers = F.broadcast(spark.createDataFrame(dates[[DAY]].reset_index(), f"date_no INT, {DAY} DATE"))
     meters = checkpointed(
         observed.join(numbers, DAY)
         .groupBy(METER)
-        .agg(F.collect_list("date_no").alias("dates"), F.sum("total_kwh").alias("total_kwh"))
+        .agg(F.sort_array(F.collect_list("date_no")).alias("dates"), F.sum("total_kwh").alias("total_kwh"))
     )
     log_factors, component = _date_factors(meters, dates["total"].to_numpy(), np.log(dates["mean"].to_numpy()))
     return spark.createDataFrame(dates[[DAY]].assign(log_factor=log_factors, component=component), schema)

@@ -1,14 +1,13 @@
-"""Meters with similar load shapes, by an inverted-file nearest-neighbour search.
+"""Meters with similar load shapes, by a forest of random-projection trees and neighbour-of-neighbour refinement.
 
-About sqrt(n) shapes serve as centres, and every shape lives in the cell of its nearest centre. A shape is compared
-only with the members of the few cells nearest to it. How many cells that takes depends on the data, so it is
-measured: a small panel of shapes is searched exactly, and enough cells are probed to find nearly all of its
-true neighbours. Equal shapes are searched once, and large cells are cut into blocks of a fixed size.
+Each tree sorts the shapes by their sides of a series of random hyperplanes, and cuts that order into cells of a fixed
+size, within which the search is exact. Neighbours that no cell brought together usually have a neighbour in common,
+so the neighbours of each shape are then compared with one another until few lists still improve. The work per shape
+does not grow with the fleet, and equal shapes are searched once.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,128 +15,99 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterworks.functions.clock import HOURS_PER_DAY
 from meterworks.models.profiles import load_shapes
+from meterworks.operators.ordering import with_positions
 from meterworks.operators.skew import lookup
 from meterworks.schemas import METER
 from meterworks.session import checkpointed
 
-MAX_CELLS = 16_384
-PANEL_SIZE = 256
-BLOCK_SIZE = 2_048
+BLOCK_SIZE = 1_024
 
+_TREE_DEPTH = 48
 _MATCHES = "query_id BIGINT, neighbour_id BIGINT, distance DOUBLE"
 
 
-def _nearest(queries: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
-    """For each query the indexes of its nearest targets, nearest first, a block of queries at a time."""
-    count, sizes, blocks = min(count, len(targets)), (targets**2).sum(axis=1), []
-    for start in range(0, len(queries), BLOCK_SIZE // 4):
-        scores = sizes - 2 * queries[start : start + BLOCK_SIZE // 4] @ targets.T
-        best = np.argpartition(scores, count - 1, axis=1)[:, :count]
-        blocks.append(np.take_along_axis(best, np.take_along_axis(scores, best, axis=1).argsort(axis=1), axis=1))
-    return np.concatenate(blocks)
-
-
-def _match(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
-    if queries.empty or members.empty:
-        return pd.DataFrame({"query_id": [], "neighbour_id": [], "distance": []})
-    members = members.sort_values(METER)
-    wanted, offered = np.stack(queries["shape"]), np.stack(members["shape"])
-    best = _nearest(wanted, offered, count)
-    return pd.DataFrame(
-        {
-            "query_id": np.repeat(queries[METER].to_numpy(), best.shape[1]),
-            "neighbour_id": members[METER].to_numpy()[best].ravel(),
-            "distance": np.linalg.norm(offered[best] - wanted[:, None, :], axis=2).ravel(),
-        }
-    )
-
-
-def _best(matches: DataFrame, key: str, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(key).orderBy("distance", "neighbour_id"))
-    return matches.withColumn("place", place).where(F.col("place") <= count)
+def _match(ids: np.ndarray, shapes: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Each shape's ``count`` nearest among the shapes given, itself included, as the columns of ``_MATCHES``."""
+    count = min(count, len(ids))
+    best = np.argpartition((shapes**2).sum(axis=1) - 2 * shapes @ shapes.T, count - 1, axis=1)[:, :count]
+    return np.repeat(ids, count), ids[best].ravel(), np.linalg.norm(shapes[best] - shapes[:, None], axis=2).ravel()
 
 
-def _cells_to_probe(members: DataFrame, panel: pd.DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    """How many of a shape's nearest cells it takes to hold the share ``recall`` of its true neighbours."""
+def _search(groups: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """Compare the shapes of each group, of bounded size, with one another."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = _match(panel, batch, count)
-            yield found.merge(batch.rename(columns={METER: "neighbour_id"}), on="neighbour_id")
+            for _, chunk in batch.groupby(batch["ids"].map(len).cumsum() // (16 * BLOCK_SIZE)):
+                pairs = zip(chunk["ids"], chunk["values"])
+                found = [_match(ids, values.reshape(len(ids), -1), count) for ids, values in pairs]
+                columns = map(np.concatenate, zip(*found))
+                yield pd.DataFrame(dict(zip(("query_id", "neighbour_id", "distance"), columns)))
 
-    matches = members.select(METER, "shape").mapInPandas(search, f"{_MATCHES}, shape ARRAY<DOUBLE>")
-    found = _best(matches, "query_id", count).where(F.col("query_id") != F.col("neighbour_id")).toPandas()
-    if found.empty:
-        return 1
-    by_nearness = dict(zip(panel[METER], _nearest(np.stack(panel["shape"]), centres, len(centres))))
-    homes = _nearest(np.stack(found["shape"]), centres, 1)[:, 0]
-    depths = [np.flatnonzero(by_nearness[query] == home)[0] + 1 for query, home in zip(found["query_id"], homes)]
-    return int(np.quantile(depths, recall, method="higher"))
+    members = groups.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(METER, "shape"))).alias("members"))
+    packed = members.select(F.col("members")[METER].alias("ids"), F.flatten("members.shape").alias("values"))
+    return packed.mapInPandas(search, _MATCHES)
 
 
-def _with_cells(members: DataFrame, centres: pd.DataFrame, n_probes: int) -> DataFrame:
-    """Add the nearest cells as ``probes`` and the ``home`` cell. A centre is at home in its own, so none is empty."""
-    shared = members.sparkSession.sparkContext.broadcast((pd.Index(centres[METER]), np.stack(centres["shape"])))
+def _best(matches: DataFrame, key: str, count: int, other: str = "neighbour_id") -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(key).orderBy("distance", other))
+    return matches.withColumn("place", place).where(F.col("place") <= count)
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        centre_ids, points = shared.value
-        for batch in batches:
-            probes = _nearest(np.stack(batch["shape"]), points, n_probes)
-            own = centre_ids.get_indexer(batch[METER])
-            yield batch.assign(probes=list(probes), home=np.where(own >= 0, own, probes[:, 0]))
 
-    schema = f"{METER} BIGINT, shape ARRAY<DOUBLE>, copy_no INT, probes ARRAY<BIGINT>, home BIGINT"
-    return members.mapInPandas(assign, schema)
+def _nearest(matches: DataFrame, count: int) -> DataFrame:
+    pairs = matches.groupBy("query_id", "neighbour_id").agg(F.min("distance").alias("distance"))
+    return checkpointed(_best(pairs, "query_id", count).drop("place"))
 
 
-def _search_cells(placed: DataFrame, count: int) -> DataFrame:
-    """Compare every block of a cell's queries with every block of its members."""
-    members = placed.select(METER, "shape", F.col("home").alias("cell"))
-    queries = placed.where(F.col("copy_no") == 1).select(METER, "shape", F.explode("probes").alias("cell"))
+def _paths(n_trees: int, seed: int) -> Column:
+    """For each tree, a number whose bits are the shape's sides of that tree's hyperplanes, the root's first."""
+    planes = np.random.default_rng(seed).normal(size=(HOURS_PER_DAY, n_trees * _TREE_DEPTH))
 
-    def n_blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias(name))
+    def paths(shapes: pd.Series) -> pd.Series:
+        sides = (np.stack(shapes) @ planes > 0).reshape(-1, n_trees, _TREE_DEPTH)
+        return pd.Series(list(sides @ (1 << np.arange(_TREE_DEPTH)[::-1])))
 
-    def own_block(of: str) -> Column:
-        return F.pmod(F.xxhash64(METER), F.col(of))
+    return F.pandas_udf(paths, "ARRAY<BIGINT>")("shape")
 
-    def every_block(of: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
 
-    # One row per cell, so at most MAX_CELLS.
-    blocks = F.broadcast(n_blocks(members, "member_blocks").join(n_blocks(queries, "query_blocks"), "cell"))
-    offers = members.join(blocks, "cell").withColumns(
-        {"member_block": own_block("member_blocks"), "query_block": every_block("query_blocks"), "asks": F.lit(False)}
-    )
-    asks = queries.join(blocks, "cell").withColumns(
-        {"member_block": every_block("member_blocks"), "query_block": own_block("query_blocks"), "asks": F.lit(True)}
-    )
-    both = offers.unionByName(asks).drop("member_blocks", "query_blocks")
-    tasks = both.groupBy("cell", "member_block", "query_block")
-    return tasks.applyInPandas(lambda rows: _match(rows[rows["asks"]], rows[~rows["asks"]], count), _MATCHES)
+def _refined(nearest: DataFrame, shapes: DataFrame, count: int) -> DataFrame:
+    """Let the shapes meet that a shape lists, and the nearest of those that list it."""
+    listed = nearest.select(F.col("query_id").alias("hub"), F.col("neighbour_id").alias(METER))
+    listing = _best(nearest, "neighbour_id", count, other="query_id").select("neighbour_id", "query_id")
+    circles = lookup(listed.union(listing).distinct(), shapes, [METER])
+    return _nearest(nearest.union(_search(circles, ["hub"], count // 2)), count)
 
 
-def similar_meters(readings: DataFrame, n_neighbours: int = 5, recall: float = 0.95) -> DataFrame:
+def similar_meters(
+    readings: DataFrame, n_neighbours: int = 5, n_trees: int = 8, settled_share: float = 0.02, seed: int = 0
+) -> DataFrame:
     """For each meter, ``n_neighbours`` others with the nearest load shapes, placed by their exact distance.
 
-    About the share ``recall`` of them are the true nearest; the others are close runners-up.
+    Most are the true nearest, and the others are close runners-up. Refining ends with a pass that replaces no more
+    than ``settled_share`` of the neighbours.
     """
-    count = n_neighbours + 1
+    count, list_size = n_neighbours + 1, 3 * (n_neighbours + 1)
     shapes = checkpointed(load_shapes(readings))
     # Ties go to the least id, so of any number of equal shapes only the first few can be anyone's neighbour.
     copy_no = F.row_number().over(Window.partitionBy("shape").orderBy(METER))
-    members = checkpointed(shapes.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count))
-    distinct = members.where(F.col("copy_no") == 1).select(METER, "shape")
-    n_cells = min(math.ceil(math.sqrt(distinct.count())), MAX_CELLS)
-    if n_cells == 0:
-        matches = readings.sparkSession.createDataFrame([], _MATCHES)
-    else:
-        drawn = distinct.orderBy(F.xxhash64(METER), METER).limit(n_cells + PANEL_SIZE).toPandas()
-        centres, panel = drawn.head(n_cells), drawn.tail(PANEL_SIZE)
-        n_probes = max(_cells_to_probe(members, panel, np.stack(centres["shape"]), count, recall), count)
-        matches = _search_cells(checkpointed(_with_cells(members, centres, n_probes)), count)
-    nearest = _best(matches, "query_id", count).drop("place")
+    copies = shapes.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count)
+    kinds = checkpointed(copies.groupBy("shape").agg(F.min(METER).alias(METER), F.collect_list(METER).alias("copies")))
+    distinct = kinds.select(METER, "shape")
+
+    paths = checkpointed(distinct.select(METER, F.posexplode(_paths(n_trees, seed)).alias("tree", "path")))
+    cells = with_positions(paths, ["tree"], ["path", METER]).withColumn("cell", F.expr(f"n_before DIV {BLOCK_SIZE}"))
+    nearest = _nearest(_search(cells.join(distinct, METER), ["tree", "cell"], list_size), list_size)
+    n_settled = settled_share * count * distinct.count()
+    while True:
+        earlier, nearest = nearest, _refined(nearest, distinct, list_size)
+        best = _best(nearest, "query_id", count).drop("place")
+        if best.join(earlier, ["query_id", "neighbour_id"], "left_anti").count() <= n_settled:
+            break
+
+    of_kind = kinds.select(F.col(METER).alias("neighbour_id"), "copies")
+    found = lookup(best, of_kind, ["neighbour_id"]).withColumn("neighbour_id", F.explode("copies")).drop("copies")
     asked_by = lookup(shapes, distinct.withColumnRenamed(METER, "query_id"), ["shape"]).select(METER, "query_id")
-    others = lookup(asked_by, nearest, ["query_id"]).where(F.col(METER) != F.col("neighbour_id"))
+    others = lookup(asked_by, found, ["query_id"]).where(F.col(METER) != F.col("neighbour_id"))
     return _best(others, METER, n_neighbours).select(METER, "place", "neighbour_id", "distance")

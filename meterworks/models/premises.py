@@ -7,16 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.exact import exact_mean
+from meterworks.functions.exact import repeatable_mean
 from meterworks.models.profiles import N_SLOTS, damped, slot_of
 from meterworks.operators.demand import HOURS_PER_WEEK
 from meterworks.operators.readings import finite_readings
 from meterworks.schemas import KWH, METER, TIME
 from meterworks.session import checkpointed
 
-# The register knows a handful of types. Spellings rarer than the commonest few dozen are noise, not classes.
-MAX_TYPES = 50
-
 _EXAMPLES_PER_TASK = 200_000
 
 
@@ -25,11 +22,11 @@ def _usage_features(readings: DataFrame, min_readings: int) -> DataFrame:
     slots = (
         finite_readings(readings)
         .groupBy(METER, slot_of(TIME).alias("slot"))
-        .agg(exact_mean(damped(KWH)).alias("value"), F.count("*").alias("n"))
+        .agg(repeatable_mean(damped(KWH)).alias("value"), F.count("*").alias("n"))
     )
     meters = slots.groupBy(METER).agg(
         F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("by_slot"),
-        exact_mean("value").alias("level"),
+        repeatable_mean("value").alias("level"),
         F.sum("n").alias("n"),
     )
     offsets = F.expr(f"transform(sequence(0, {N_SLOTS - 1}), slot -> coalesce(by_slot[slot] - level, 0D))")
@@ -43,7 +40,7 @@ def classify_premise_type(
     """Predict every meter's premise type by logistic regression on its usage pattern.
 
     ``role`` is ``unlabelled`` without a registered type, ``test`` where ``held_out`` is true, and else ``train``.
-    Only the labels of ``train`` meters are learned from; without any, the prediction is null.
+    All labels of ``train`` meters are learned from, and no others; without any, the prediction is null.
     """
     role = F.when(F.isnull("premise_type"), "unlabelled")
     role = (role if held_out is None else role.when(held_out, "test")).otherwise("train")
@@ -53,7 +50,7 @@ def classify_premise_type(
         .select(METER, "usage", role.alias("role"), F.when(role == "train", F.col("premise_type")).alias("known_type"))
     )
     counts = examples.dropna(subset=["known_type"]).groupBy("known_type").count()
-    commonest = counts.orderBy(F.desc("count"), "known_type").limit(MAX_TYPES).collect()
+    commonest = counts.orderBy(F.desc("count"), "known_type").collect()
     names = [row.known_type for row in commonest]
     if len(names) < 2:
         return examples.select(METER, "role", F.lit(names[0] if names else None).cast("string").alias("predicted_type"))

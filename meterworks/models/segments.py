@@ -5,6 +5,7 @@ from __future__ import annotations
 from fractions import Fraction
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,25 @@ from meterworks.operators.readings import meter_days
 from meterworks.schemas import DAY, METER
 
 
-def segment_bounds(totals: list[float], min_days: int) -> list[int]:
-    """The positions at which segments start, and the series' length. Whole numbers make ties and thresholds exact."""
-    units = [round(Fraction(total) * 10**9) for total in totals]
+def _nearly_best_cuts(totals: np.ndarray, min_days: int) -> list[int]:
+    """The cuts that lower the error most, as far as doubles can tell. Usually there is one."""
+    cuts = np.arange(min_days, len(totals) - min_days + 1)
+    offsets = totals / 2 - totals[0] / 2
+    if not len(cuts) or not offsets.any():
+        return []
+    offsets /= np.abs(offsets).max()
+    sums = np.cumsum(offsets - offsets.mean())[cuts - 1]
+    gains = sums**2 * len(totals) / (cuts * (len(totals) - cuts))
+    return cuts[gains >= gains.max() * (1 - 1e-6)].tolist()
+
+
+def segment_bounds(totals: np.ndarray, min_days: int) -> list[int]:
+    """The positions at which segments start, and the series' length.
+
+    NumPy weighs all cuts at once. Only the best are compared in whole numbers, which makes ties and thresholds exact.
+    """
+    fractions, wholes = np.modf(totals)
+    units = [int(whole) * 10**9 + int(part) for whole, part in zip(wholes.tolist(), np.rint(fractions * 1e9).tolist())]
     sums, squares = [0, *accumulate(units)], [0, *accumulate(unit * unit for unit in units)]
 
     def explained(start: int, end: int) -> Fraction:
@@ -25,7 +42,7 @@ def segment_bounds(totals: list[float], min_days: int) -> list[int]:
     bounds, pending = [len(units)], [(0, len(units))]
     while pending:
         start, end = pending.pop()
-        cuts = range(start + min_days, end - min_days + 1)
+        cuts = (start + cut for cut in _nearly_best_cuts(totals[start:end], min_days))
         cut = max(cuts, key=lambda at: explained(start, at) + explained(at, end), default=None)
         error = squares[end] - squares[start] - explained(start, end)
         if cut is not None and 2 * (explained(start, cut) + explained(cut, end) - explained(start, end)) > error:
@@ -43,7 +60,7 @@ def usage_level_segments(readings: DataFrame, min_days: int = 7) -> DataFrame:
     """
 
     def find_bounds(series: pd.Series) -> pd.Series:
-        return series.map(lambda totals: segment_bounds(totals.tolist(), min_days))
+        return series.map(lambda totals: segment_bounds(totals, min_days))
 
     meters = (
         meter_days(readings)

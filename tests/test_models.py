@@ -124,8 +124,8 @@ def test_a_small_fleet_gets_all_other_meters_and_a_cluster_per_shape(spark):
     assert scoring.cluster_fit(to_pandas(clusters), rows) == (1, pytest.approx(0))
 
 
-def test_clusters_recover_the_fleets_habits_from_a_small_sample(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "SAMPLE_SIZE", 20)
+def test_clusters_recover_the_fleets_habits_from_few_candidates(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "DRAWS_PER_PASS", 5)
     rows = fleet.readings()
     found = to_pandas(clustering.cluster_load_shapes(to_spark(spark, rows)))
     nearest_own, left_over = scoring.cluster_fit(found, rows)
@@ -208,6 +208,46 @@ def test_planted_anomalies_are_found_and_a_cold_day_for_everyone_is_not(spark):
     assert len(found) - len(planted) <= 5
 
 
+def test_days_that_cannot_be_scored_are_listed_with_a_reason(spark):
+    rows = series(1, [1.0] * 24 * 9 + [np.nan] * 24 + [1.0] * 5)
+    found = to_pandas(anomalies.anomalous_days(to_spark(spark, rows), min_days=4))
+    assert found["reason"].value_counts().to_dict() == {"few_readings": 2, "no_norm": 2} and found["score"].isna().all()
+
+
+def test_each_of_sixty_premise_types_can_be_predicted(spark):
+    week = np.arange(24 * 7)
+    peaks = {kind: np.where(week % 24 == kind % 20, 9.0, 0.0) + np.where(
+        week % 24 == 20 + kind // 20, 9.0, 0.1
+    ) for kind in range(60)}
+    rows = pd.concat([series(meter, peaks[meter % 60]) for meter in range(120)])
+    listed = frame(spark, "meters", [(meter, 0, None, f"type {meter % 60}", None, None, None) for meter in range(120)])
+    found = tuples(premises.classify_premise_type(to_spark(spark, rows), listed), METER, "predicted_type")
+    assert found == [(meter, f"type {meter % 60}") for meter in range(120)]
+
+
+@pytest.mark.parametrize("days_per_meter, stride", [(2, 1), (400, 150)])
+def test_estimates_over_more_than_four_thousand_dates(spark, days_per_meter, stride):
+    draw = np.random.default_rng(0)
+    factors, starts = draw.uniform(0.5, 2, 4_500), np.arange(0, 4_100, stride)
+    levels = draw.uniform(1, 9, len(starts))
+    days = (starts[:, None] + np.arange(days_per_meter)).ravel()
+    meters = np.repeat(np.arange(len(starts)), days_per_meter)
+    times = (np.datetime64("2000-01-01", "h") + days[:, None] * 24 + np.arange(24)).ravel().astype("datetime64[us]")
+    kwh = np.repeat(levels[meters] * factors[days], 24)
+    rows = pd.DataFrame({METER: np.repeat(meters, 24), ACCOUNT: 0, TIME: times, KWH: kwh})
+    asked = series(0, [1.0], pd.Timestamp("2000-01-01") + pd.Timedelta(days=4_050))
+    ((*_, estimate),) = tuples(incomplete_days.estimate_incomplete_days(to_spark(spark, pd.concat([rows, asked]))))
+    assert estimate == pytest.approx(24 * levels[0] * factors[4_050], rel=1e-7)
+
+
+def test_a_rare_shape_gets_a_cluster_of_its_own(spark):
+    draw, hours = np.random.default_rng(0), np.arange(24)
+    days = [np.roll(hours, 12 * (meter % 2)) + draw.normal(0, 0.01, 24) for meter in range(1_500)] + [hours % 2]
+    rows = pd.concat([series(meter, values) for meter, values in enumerate(days)])
+    found = clustering.cluster_load_shapes(to_spark(spark, rows), n_clusters=3)
+    assert sorted(size for (size,) in set(tuples(found, "cluster_size"))) == [1, 750]
+
+
 def test_sketches_stay_within_their_error_bounds(spark, rows, data_dir):
     values = fleet.usable(rows)
     dates = values[TIME].dt.date
@@ -252,4 +292,4 @@ def test_the_sample_favours_no_range_of_ids(spark):
 @pytest.mark.parametrize("name", [name for name, plan in catalogue().items() if plan.__module__ == models.__name__])
 def test_models_accept_readings_without_any_usable_value(spark, tmp_path, name):
     result = getattr(models, name)(spark, to_folder(tmp_path, series(1, [np.nan] * 30)))
-    assert result.count() == (2 if name == "estimate_incomplete_days" else 0)
+    assert result.count() == (2 if name in ("estimate_incomplete_days", "anomalous_days") else 0)
