@@ -14,6 +14,12 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 from meterworks.filesystem import HadoopPath
+from meterworks.session import CHECKPOINT_DIR
+
+# While a table is replaced, these endings name its new content and then its old content.
+NEXT, PREVIOUS = "__next", "__previous"
+# Set this to true if every machine of the cluster mounts the same file system under the same paths.
+SHARED_MOUNT = "spark.meterworks.sharedMount"
 
 _SUFFIX = ".table.json"
 
@@ -51,13 +57,26 @@ def default_location(spark: SparkSession, name: str) -> str:
     """Where the database of ``table`` or ``database.table`` would put a table of that name."""
     database, _, table = name.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{unquote(home)}/{table.lower()}"
+    return require_shared(spark, f"{unquote(home)}/{table.lower()}")
+
+
+def require_shared(spark: SparkSession, location: str) -> str:
+    """Refuse a ``file:`` location on a cluster, where each executor would write to a disk of its own."""
+    is_local_folder = location.startswith("file:") and not spark.sparkContext.master.startswith("local")
+    if is_local_folder and spark.conf.get(SHARED_MOUNT, "false") != "true":
+        shared = spark.conf.get(CHECKPOINT_DIR, None)
+        if not (shared and location.startswith(f"{HadoopPath(spark, shared)}/")):
+            raise RuntimeError(f"{location} is local to each machine; set spark.sql.warehouse.dir to a shared folder")
+    return location
 
 
 def find_table(spark: SparkSession, name: str) -> bool:
-    """Whether the table exists. One that only an earlier application knew is named again."""
+    """Whether the table exists. One that an earlier application knew, or left between two names, is named again."""
     if spark.catalog.tableExists(name):
         return True
+    if spark.catalog.tableExists(name + NEXT) and spark.catalog.tableExists(name + PREVIOUS):
+        spark.sql(f"ALTER TABLE {name}{PREVIOUS} RENAME TO {name}")
+        return True
     if _is_forgetful(spark) and (stored := _definition_file(spark, name)).exists():
         Definition(**json.loads(stored.read_text())).register(spark, name)
         return True

@@ -46,6 +46,14 @@ _OPTIONS = {
     "--last-day": {"type": datetime.date.fromisoformat, "help": "last day to publish"},
     "--impute": {"action": "store_true", "help": "fill missing kWh with the mean of the meter's batch"},
     "--bundled": {"action": "store_true", "help": "each CSV file holds many exports, with columns that label them"},
+    "--single-line": {
+        "action": "store_true", "help": "no field of a bundle holds a line break, so bundles can be split"
+    },
+    "--meter": {"type": int, "help": "the folder holds plain *.csv downloads, all of this meter"},
+    "--register": {"help": "Parquet path of the meter register; without it each meter is its own account"},
+    "--connector": {"help": "Spark format through which the tables are read and written, such as jdbc or orc"},
+    "--table-option": {"default": "table", "help": "the connector's option that names a table (default: %(default)s)"},
+    "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "for the connector; may repeat"},
     "--all-meters": {"action": "store_true", "help": "one row per day instead of one per meter and day"},
     "--interval": {"help": "keep running and look for input this often, such as '15 minutes'"},
     "--data": {"required": True, "help": "data folder"},
@@ -53,6 +61,7 @@ _OPTIONS = {
     "statement": {"help": "SQL in which 'readings' stands for the staging table"},
     "plan": {"choices": sorted(plans.catalogue()), "metavar": "plan", "help": "one of: %(choices)s"},
 }
+_CONNECTOR_OPTIONS = "--connector", "--table-option", "--option"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {}
 
 
@@ -77,36 +86,50 @@ def _archive(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame
     return listing.dropna().dropDuplicates([EXPORT]), lines.dropna(subset=[LINE])
 
 
-@_command("daily-ingest", "--run-date", "--drop", "--bundled", "--landing", "--staging", "--impute")
+def _register(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    return spark.read.schema(TABLES["meters"]).parquet(args.register) if args.register else None
+
+
+@_command(
+    "daily-ingest", "--run-date", "--drop", "--bundled", "--meter", "--landing", "--staging", "--register", "--impute"
+)
 def _daily_ingest(spark: SparkSession, args: Arguments) -> None:
     """Clean and land yesterday's exports, then reload the staging table."""
-    ingest.daily_ingest(spark, args.run_date, args.drop, args.landing, args.staging, args.impute, args.bundled)
+    places = args.drop, args.landing, args.staging
+    ingest.daily_ingest(spark, args.run_date, *places, args.impute, args.bundled, args.meter, _register(spark, args))
 
 
-@_command("backfill", "--from-date", "--to-date", "--history", "--bundled", "--landing", "--impute")
+@_command("backfill", "--from-date", "--to-date", "--history", "--bundled", "--meter", "--landing", "--impute")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Clean and land historical exports as one labelled batch."""
     dates = args.from_date, args.to_date
-    print(ingest.backfill(spark, args.history, args.landing, *dates, args.impute, bundled=args.bundled))
+    layout = {"bundled": args.bundled, "meter_id": args.meter}
+    print(ingest.backfill(spark, args.history, args.landing, *dates, args.impute, **layout))
 
 
-@_command("incremental-ingest", "--drop", "--bundled", "--landing", "--checkpoint", "--interval")
+@_command("incremental-ingest", "--drop", "--bundled", "--single-line", "--landing", "--checkpoint", "--interval")
 def _incremental_ingest(spark: SparkSession, args: Arguments) -> None:
     """Land every export that has not been seen before."""
     run = StreamRun(args.checkpoint, args.interval)
-    incremental_ingest(spark, args.drop, args.landing, run, bundled=args.bundled).awaitTermination()
+    layout = {"bundled": args.bundled, "multi_line": not args.single_line}
+    incremental_ingest(spark, args.drop, args.landing, run, **layout).awaitTermination()
 
 
-@_command("reload-staging", "--landing", "--staging")
+@_command("reload-staging", "--landing", "--staging", "--register")
 def _reload_staging(spark: SparkSession, args: Arguments) -> None:
     """Replace the staging table with all of the landing folder."""
-    landing.reload_staging(spark, args.landing, args.staging)
+    landing.reload_staging(spark, args.landing, args.staging, meters=_register(spark, args))
 
 
-@_command("refresh-rollups", "--staging", "--avg-table", "--sum-table", "--all-meters")
+@_command("refresh-rollups", "--staging", "--avg-table", "--sum-table", "--all-meters", *_CONNECTOR_OPTIONS)
 def _refresh_rollups(spark: SparkSession, args: Arguments) -> None:
     """Recompute the daily average and total tables."""
-    rollups.refresh_rollups(spark, args.staging, args.avg_table, args.sum_table, () if args.all_meters else (METER,))
+    tables, keys = (args.staging, args.avg_table, args.sum_table), () if args.all_meters else (METER,)
+    if args.connector:
+        options = dict(map(_setting, args.option))
+        rollups.refresh_connector_rollups(spark, args.connector, *tables, keys, args.table_option, **options)
+    else:
+        rollups.refresh_rollups(spark, *tables, keys)
 
 
 @_command("apply-revisions", "--revisions", "--staging", "--avg-table", "--sum-table")

@@ -47,6 +47,10 @@ class ScratchFolder(HadoopPath):
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def outlive_application(self) -> None:
+        """From now on, only ``remove`` removes the folder."""
+        self._system.cancelDeleteOnExit(self._path)
+
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._path)
         self._system.delete(self._path, True)

@@ -10,10 +10,11 @@ from meterworks.jobs.rollups import refresh_rollups
 from meterworks.operators.audits import validate_lines
 from meterworks.operators.cleaning import one_source_per_day, salvage_lines
 from meterworks.operators.exports import merge_exports, readable_lines
-from meterworks.schemas import EXPORT, LINE, METER, RUN_DATE, TIME
+from meterworks.schemas import EXPORT, LINE, METER, OBJECT, RUN_DATE, TIME
 from meterworks.session import briefly_checkpointed
 from meterworks.sinks import folders
 from meterworks.sinks.tables import READINGS_BY_DAY, Table
+from meterworks.sources.tables import scan_landing
 
 
 def merge_overlapping_exports(listing: DataFrame, lines: DataFrame, readings_table: str) -> None:
@@ -59,9 +60,9 @@ def rebuild_from_exports(
     with briefly_checkpointed(salvage_lines(history_lines, listing, export_lines)) as lines:
         objects = one_source_per_day(lines)
         if landed.exists(spark):
-            others = landed.layout.values_in(landed.read(spark)) - landed.layout.values_in(objects)
-            if others:
-                raise FileExistsError(f"{landing_folder} also holds {others.pop()}; rebuild into a new folder")
+            landed.recover(spark)
+            if other := scan_landing(spark, landing_folder).select(OBJECT).subtract(objects.select(OBJECT)).first():
+                raise FileExistsError(f"{landing_folder} also holds {other[0]}; rebuild into a new folder")
         landed.overwrite_partitions(objects)
         unreadable = lines.where(F.isnull(TIME)).select(METER, EXPORT, LINE, F.lit("bad_timestamp").alias("reason"))
         folders.record(unreadable, landing_folder, "quarantined_lines", "rebuild")

@@ -22,11 +22,17 @@ from meterworks.operators.date_ranges import label_ranges
 from meterworks.operators.exports import CSV_SUFFIX
 from meterworks.operators.imputation import impute_mean
 from meterworks.operators.landing import OBJECT_KEY
-from meterworks.schemas import EXPORT, METER, RAW_KWH, RAW_TIME, RUN_DATE
+from meterworks.schemas import EXPORT, METER, OBJECT, RAW_KWH, RAW_TIME, RUN_DATE
 from meterworks.session import briefly_checkpointed, settings_in_force
 from meterworks.sinks.folders import record
 from meterworks.sources.bundles import read_daily_bundles, read_history_bundles
-from meterworks.sources.drop_folder import read_daily_exports, read_history_exports, run_folder, small_file_settings
+from meterworks.sources.drop_folder import (
+    read_daily_exports,
+    read_history_exports,
+    read_household_exports,
+    run_folder,
+    small_file_settings,
+)
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +40,14 @@ FormDate = tuple[str, str, str]
 
 
 def record_daily_verdicts(verdicts: DataFrame, landing_folder: str, batch: str) -> None:
-    """File the rejected exports with their reasons, and the accepted ones whose kWh column held junk."""
+    """File the rejected exports with their reasons, and the accepted ones whose day held junk or only placeholders."""
     export = [EXPORT, METER, RUN_DATE]
     accepted = F.isnull("reason")
     record(verdicts.where(~accepted).select(*export, "reason"), landing_folder, "rejected_exports", batch)
     non_numeric = verdicts.where(accepted & ~F.col("is_numeric")).select(*export, "n_rows", "n_missing", "n_invalid")
     record(non_numeric, landing_folder, "non_numeric_exports", batch)
+    all_missing = verdicts.where(accepted & (F.col("n_rows") > 0) & (F.col("n_missing") == F.col("n_rows")))
+    record(all_missing.select(*export, "n_rows"), landing_folder, "missing_days", batch)
 
 
 @contextmanager
@@ -69,15 +77,19 @@ def clean_daily(
     run_date: datetime.date | None = None,
     impute: bool = False,
     bundled: bool = False,
+    meter_id: int | None = None,
 ) -> None:
     """Land the day before ``run_date``, or before every run in the drop folder, from each meter's newest export.
 
-    Junk kWh is reported and landed as null. With ``impute``, nulls get the mean of that meter's day.
+    Junk kWh is reported and landed as null. With ``impute``, nulls get the mean of that meter's day. With
+    ``meter_id``, the folder holds the plain ``*.csv`` downloads of that one meter, and the newest is cleaned.
     """
-    read = read_daily_bundles if bundled else read_daily_exports
-    typed = cleaning.type_daily_lines(read(spark, drop_folder, run_date))
+    if meter_id is None:
+        raw = (read_daily_bundles if bundled else read_daily_exports)(spark, drop_folder, run_date)
+    else:
+        raw = read_household_exports(spark, drop_folder, meter_id, run_date)
     with (
-        _read_once(typed, run_folder(drop_folder, run_date)) as lines,
+        _read_once(cleaning.type_daily_lines(raw), run_folder(drop_folder, run_date)) as lines,
         briefly_checkpointed(cleaning.latest_verdicts(cleaning.daily_verdicts(lines))) as verdicts,
         _imputed(cleaning.daily_objects(lines, verdicts), impute) as objects,
     ):
@@ -93,10 +105,12 @@ def daily_ingest(
     staging_table: str,
     impute: bool = False,
     bundled: bool = False,
+    meter_id: int | None = None,
+    meters: DataFrame | None = None,
 ) -> None:
     """The whole daily run: clean and land yesterday, then reload the staging table from the landing folder."""
-    clean_daily(spark, drop_folder, landing_folder, run_date, impute, bundled)
-    reload_staging(spark, landing_folder, staging_table)
+    clean_daily(spark, drop_folder, landing_folder, run_date, impute, bundled, meter_id)
+    reload_staging(spark, landing_folder, staging_table, meters=meters)
 
 
 def backfill(
@@ -108,11 +122,13 @@ def backfill(
     impute: bool = False,
     reject_junk_kwh: bool = True,
     bundled: bool = False,
+    meter_id: int | None = None,
 ) -> str:
     """Land each meter's history between two dates, both included, as one object, and return the batch's label.
 
     Dates are given as in the export form: ``("03", "Aug", "2020")``. History reaches the staging table with
-    the next reload. With ``impute``, missing kWh gets the mean of that meter's range.
+    the next reload. With ``impute``, missing kWh gets the mean of that meter's range. Of several exports of a
+    meter the newest counts, and a rerun replaces the object of every meter in its input, if need be with nothing.
     """
     fields = {
         f"{end}_{part}": F.lit(text)
@@ -123,14 +139,17 @@ def backfill(
     if span.status != "ok":
         raise ValueError(f"The range from {from_date} to {to_date} is {span.status}")
     name = span.batch_label + OBJECT_SUFFIX
-    read = read_history_bundles if bundled else read_history_exports
-    typed = cleaning.type_history_lines(read(spark, history_folder), reject_junk_kwh)
+    if meter_id is None:
+        raw = (read_history_bundles if bundled else read_history_exports)(spark, history_folder)
+    else:
+        raw = read_household_exports(spark, history_folder, meter_id)
     with (
-        _read_once(typed, history_folder) as lines,
-        briefly_checkpointed(cleaning.rejected_histories(lines)) as rejected,
-        _imputed(cleaning.history_objects(lines, rejected, name, span.from_date, span.to_date), impute) as objects,
+        _read_once(cleaning.type_history_lines(raw, reject_junk_kwh), history_folder) as lines,
+        briefly_checkpointed(cleaning.history_verdicts(lines)) as verdicts,
+        _imputed(cleaning.history_objects(lines, verdicts, name, span.from_date, span.to_date), impute) as objects,
     ):
-        land_objects(objects, landing_folder)
+        land_objects(objects, landing_folder, replacing=verdicts.select(METER, F.lit(name).alias(OBJECT)))
+        rejected = verdicts.dropna(subset=["reason"]).select(METER, "reason")
         record(rejected, landing_folder, "rejected_histories", span.batch_label)
     log.info("Landed history %s in %s", span.batch_label, landing_folder)
     return span.batch_label

@@ -6,15 +6,17 @@ import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterworks.operators import landing
 from meterworks.operators.date_ranges import between_days
+from meterworks.operators.revisions import revised
 from meterworks.operators.versions import merge_versions
 from meterworks.schemas import DAY, LANDING, METER, STAGING, TIME
 from meterworks.session import briefly_checkpointed
 from meterworks.sinks import folders
 from meterworks.sinks.partitions import Layout
-from meterworks.sinks.tables import READINGS_BY_DAY, Table
+from meterworks.sinks.tables import READINGS_BY_DAY, REVISIONS_BY_MONTH, Table
 from meterworks.sources.tables import scan_landing
 
 _BY_MONTH = Layout("landing_month", f"coalesce(date_format(to_date({TIME}), 'yyyy-MM'), 'unknown')", (METER, TIME))
@@ -29,23 +31,47 @@ def staging(name: str) -> Table:
     return Table(name, READINGS_BY_DAY)
 
 
-def land_objects(objects: DataFrame, landing_folder: str) -> None:
-    """Write days or histories, replacing only the same meter's object of the same name."""
-    folders.landing_folder(landing_folder).upsert(landing.conform(objects, LANDING), landing.OBJECT_KEY)
+def revisions_in_force(staging_table: str) -> Table:
+    """Beside a staging table, the winning revision of every hour that was ever corrected or withdrawn."""
+    return Table(f"{staging_table}__revisions", REVISIONS_BY_MONTH)
+
+
+def land_objects(objects: DataFrame, landing_folder: str, replacing: DataFrame | None = None) -> None:
+    """Write days or histories, replacing only the same meter's object of the same name.
+
+    ``replacing`` may list more objects than have rows. The others are then removed.
+    """
+    folder, rows = folders.landing_folder(landing_folder), landing.conform(objects, LANDING)
+    if replacing is None:
+        folder.upsert(rows, landing.OBJECT_KEY)
+    else:
+        folder.replace_keys(replacing, rows, landing.OBJECT_KEY)
 
 
 def reload_staging(
-    spark: SparkSession, landing_folder: str, staging_table: str, audit_folder: str | None = None
+    spark: SparkSession,
+    landing_folder: str,
+    staging_table: str,
+    audit_folder: str | None = None,
+    meters: DataFrame | None = None,
 ) -> None:
-    """Create or replace the staging table with all of the landing folder. Overlapping objects both count.
+    """Create or replace the staging table with all of the landing folder, and the corrections in force on top.
 
-    Objects that lack a timestamp are found and filed, under ``audit_folder`` or else the landing folder,
-    before the table is touched.
+    Overlapping objects both count. Before the table is touched, objects that break its schema are filed under
+    ``audit_folder`` or else the landing folder, and rows without a meter or an object's name stop the job. Accounts
+    come from the register ``meters``.
     """
-    landed = scan_landing(spark, landing_folder)
+    folders.landing_folder(landing_folder).recover(spark)
+    landed, corrections = scan_landing(spark, landing_folder), revisions_in_force(staging_table)
     with briefly_checkpointed(landing.rejected_objects(landed)) as rejected:
         folders.record(rejected, audit_folder or landing_folder, "rejected_objects", "latest")
-        staging(staging_table).replace(landing.conform(landing.accepted_objects(landed, rejected), STAGING))
+        if not rejected.where(F.col("reason") == landing.UNATTRIBUTED).isEmpty():
+            raise landing.SchemaViolation(f"{landing_folder} holds rows without a meter or an object's name")
+        readings = landing.accepted_objects(landed, rejected)
+        if corrections.exists(spark):
+            corrections.recover(spark)
+            readings = revised(readings, corrections.read(spark))
+        staging(staging_table).replace(landing.conform(landing.with_accounts(readings, meters), STAGING))
 
 
 def publish_to_lake(
@@ -58,9 +84,12 @@ def publish_to_lake(
 
     The last uploaded object wins a day, also against what the lake already holds. Other days are left alone.
     """
-    rows = between_days(landing.lake_rows(landed), first_day, last_day)
-    last_upload_wins = partial(merge_versions, keys=[METER, DAY], version=landing.OBJECT_ORDER)
-    folders.lake_folder(lake_folder).merge(rows, last_upload_wins)
+    rows, lake = between_days(landing.lake_rows(landed), first_day, last_day), folders.lake_folder(lake_folder)
+    if not lake.exists(landed.sparkSession):
+        lake.overwrite_partitions(rows)
+        return
+    with briefly_checkpointed(rows) as rows:
+        lake.merge(rows, partial(merge_versions, keys=[METER, DAY], version=landing.OBJECT_ORDER))
 
 
 def compact_landing(spark: SparkSession, landing_folder: str, compacted_table: str) -> DataFrame:

@@ -1,26 +1,53 @@
 """Applying the provider's corrections to stored tables, touching only the days that they name.
 
-Give these jobs all revisions of the hours concerned, not only the newest delivery: the winner is chosen among
-the rows that are passed in. Reloading staging drops the corrections, so apply them again after a reload.
+Deliveries may come in any order and more than once. Each is first merged into a table of the winning revisions,
+withdrawals included, which the reload of staging applies too. So an older revision never undoes a newer one, and
+no reload erases a correction.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.jobs.landing import staging
+from meterworks.functions.clock import to_interval_day
+from meterworks.jobs.landing import revisions_in_force, staging
 from meterworks.jobs.rollups import rollup_table
+from meterworks.operators.landing import with_accounts
 from meterworks.operators.revisions import READING_KEY, revised_days, revised_rows, winning_revisions
-from meterworks.schemas import DAY, METER
+from meterworks.operators.skew import lookup
+from meterworks.schemas import ACCOUNT, DAY, METER, TIME
 from meterworks.session import briefly_checkpointed, checkpointed
+from meterworks.sinks.tables import Table
 from meterworks.sources.tables import scan_table
 
 
+@contextmanager
+def remembered_winners(revisions: DataFrame, winners: Table) -> Iterator[DataFrame]:
+    """Merge a delivery into the table of winners, and give the winners of the hours that the delivery names."""
+    with briefly_checkpointed(winning_revisions(revisions)) as arriving:
+        winners.merge(arriving, lambda stored, new: winning_revisions(stored.unionByName(new)))
+        yield lookup(winners.read_around(arriving).select(*arriving.columns), arriving, READING_KEY, "left_semi")
+
+
+def _staged_accounts(table: Table, winners: DataFrame) -> DataFrame:
+    """The revised meters' accounts. Other days are read only for a meter that has no reading on the revised ones."""
+    accounts = checkpointed(table.read_around(winners).select(METER, ACCOUNT).distinct())
+    elsewhere = checkpointed(winners.select(METER).subtract(accounts.select(METER)))
+    if elsewhere.isEmpty():
+        return accounts
+    return accounts.union(lookup(table.read(winners.sparkSession), elsewhere, [METER]).select(METER, ACCOUNT))
+
+
 def apply_revisions(revisions: DataFrame, staging_table: str) -> None:
     """Update, insert and delete staged hours. Applying the same revisions again changes nothing."""
-    with briefly_checkpointed(winning_revisions(revisions)) as winners:
-        staging(staging_table).replace_keys(winners, revised_rows(winners), READING_KEY)
+    table = staging(staging_table)
+    with remembered_winners(revisions, revisions_in_force(staging_table)) as winners:
+        rows = with_accounts(revised_rows(winners), _staged_accounts(table, winners))
+        table.replace_keys(winners, rows, READING_KEY)
 
 
 def update_rollups(revisions: DataFrame, staging_table: str, avg_table: str, sum_table: str) -> DataFrame:
@@ -30,7 +57,10 @@ def update_rollups(revisions: DataFrame, staging_table: str, avg_table: str, sum
     """
     spark, day = revisions.sparkSession, [METER, DAY]
     stored = scan_table(spark, sum_table).select(*day, F.col("sum_kwh").alias("old_sum_kwh"))
-    with briefly_checkpointed(winning_revisions(revisions)) as winners:
+    in_force = revisions_in_force(staging_table)
+    with remembered_winners(revisions, in_force) as named:
+        named_days = named.select(METER, to_interval_day(TIME).alias(DAY)).distinct()
+        winners = lookup(in_force.read_around(named).withColumn(DAY, to_interval_day(TIME)), named_days, day).drop(DAY)
         readings = scan_table(spark, staging_table)
         if DAY in readings.columns:
             readings = staging(staging_table).read_around(winners)

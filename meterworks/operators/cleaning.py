@@ -75,7 +75,7 @@ def type_daily_lines(lines: DataFrame) -> DataFrame:
     kept = is_on_day(kept_day(RUN_DATE))
     typed = with_kwh(lines).withColumn(TIME, F.when(kept, parse_timestamp(RAW_TIME)))
     problem = _problem(lines, kept & F.isnull(TIME), F.lit(False))
-    return typed.select(METER, RUN_DATE, *EXPORT_ORDER, TIME, KWH, "kwh_kind", problem)
+    return typed.select(METER, RUN_DATE, *EXPORT_ORDER, LINE, TIME, KWH, "kwh_kind", problem)
 
 
 def daily_verdicts(typed: DataFrame) -> DataFrame:
@@ -101,19 +101,23 @@ def type_history_lines(lines: DataFrame, reject_junk_kwh: bool = True) -> DataFr
     """Type historical lines, whose timestamps come in several spellings."""
     typed = with_kwh(lines).withColumn(TIME, parse_timestamp_lenient(RAW_TIME))
     problem = _problem(lines, F.isnull(TIME), F.lit(reject_junk_kwh) & (F.col("kwh_kind") == "invalid"))
-    return typed.select(METER, "created_at", TIME, KWH, problem)
+    return typed.select(METER, *EXPORT_ORDER, TIME, KWH, problem)
 
 
-def rejected_histories(typed: DataFrame) -> DataFrame:
-    """The meters whose historical export is rejected. One bad line is enough, whatever its date."""
-    return typed.dropna(subset=["problem"]).groupBy(METER).agg(F.min("problem").alias("reason"))
+def history_verdicts(typed: DataFrame) -> DataFrame:
+    """The verdict on each meter's newest historical export. One bad line is enough, whatever its date."""
+    exports = typed.groupBy(METER, EXPORT).agg(
+        F.max("created_at").alias("created_at"), F.min("problem").alias("reason")
+    )
+    return latest_row(exports, [METER], EXPORT_ORDER, ["reason"])
 
 
 def history_objects(
-    typed: DataFrame, rejected: DataFrame, object_name: str, first_day: datetime.date, last_day: datetime.date
+    typed: DataFrame, verdicts: DataFrame, object_name: str, first_day: datetime.date, last_day: datetime.date
 ) -> DataFrame:
-    """The other meters' lines between two days, both included, as landing rows under ``object_name``."""
-    accepted = lookup(between_days(typed, first_day, last_day), rejected, [METER], "left_anti")
+    """The accepted exports' lines between two days, both included, as landing rows under ``object_name``."""
+    in_range = between_days(typed, first_day, last_day)
+    accepted = lookup(in_range, verdicts.where(F.isnull("reason")), [METER, EXPORT], "left_semi")
     return accepted.select(METER, F.lit(object_name).alias(OBJECT), F.col("created_at").alias("uploaded_at"), TIME, KWH)
 
 

@@ -14,6 +14,14 @@ from meterworks.operators.exports import is_export
 from meterworks.operators.skew import lookup
 from meterworks.schemas import DAY, KWH, METER, MONTH, OBJECT, RUN_DATE, TIME
 
+# Requests that span more than this are worth a pass to find the days that are stored.
+_LONG_RANGE = datetime.timedelta(days=3653)
+
+
+def _date(day: datetime.date | None) -> Column:
+    """A literal by way of its text, since PySpark cannot pass a date before the year 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
 
 def between_days(readings: DataFrame, first_day: datetime.date | None, last_day: datetime.date | None) -> DataFrame:
     """The readings from ``first_day`` through ``last_day``; a missing bound is open.
@@ -22,9 +30,9 @@ def between_days(readings: DataFrame, first_day: datetime.date | None, last_day:
     """
     day = F.col(DAY) if DAY in readings.columns else to_interval_day(TIME)
     if first_day is not None:
-        readings = readings.where(day >= first_day)
+        readings = readings.where(day >= _date(first_day))
     if last_day is not None:
-        readings = readings.where(day <= last_day)
+        readings = readings.where(day <= _date(last_day))
     return readings
 
 
@@ -55,12 +63,20 @@ def label_ranges(requests: DataFrame) -> DataFrame:
 def serve_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Each good request's readings, both end days included.
 
-    The join is on meter and month, so a reading meets only the requests that reach into its month.
+    The join is on meter and month, so a reading meets only the requests that reach into its month. Days that no
+    request reaches are not read, and a request for centuries is first cut down to the days that are stored.
     """
     first, last = F.col("from_date"), F.col("to_date")
+    good = label_ranges(requests).where(first <= last)
+    earliest, latest = good.agg(F.min(first), F.max(last)).first()
+    readings = between_days(readings, earliest, latest)
+    if earliest and latest - earliest > _LONG_RANGE:
+        day = F.col(DAY) if DAY in readings.columns else to_interval_day(TIME)
+        earliest, latest = readings.agg(F.min(day), F.max(day)).first()
+    stored = {"from_date": F.greatest(first, _date(earliest)), "to_date": F.least(last, _date(latest))}
     wanted = (
-        label_ranges(requests)
-        .where(first <= last)
+        good.withColumns(stored)
+        .where(F.lit(earliest is not None) & (first <= last))
         .select("request_id", METER, first, last, F.explode(months_between(first, last)).alias(MONTH))
     )
     return (

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,11 +11,13 @@ from meterworks.functions.dates import OBJECT_SUFFIX
 from meterworks.functions.exact import exact_sum, round_kwh
 from meterworks.operators.readings import nulled_readings
 from meterworks.operators.skew import lookup
-from meterworks.schemas import DAY, KWH, METER, OBJECT, TIME
+from meterworks.operators.versions import latest_row
+from meterworks.schemas import ACCOUNT, DAY, KWH, METER, OBJECT, STAGING, TIME
 
 OBJECT_KEY = (METER, OBJECT)
 # Of two objects the one uploaded later is newer; within the same instant, the one with the greater name.
 OBJECT_ORDER = ("uploaded_at", OBJECT)
+UNATTRIBUTED = "unattributed"
 
 
 class SchemaViolation(ValueError):
@@ -29,13 +29,25 @@ def parquet_objects(landing: DataFrame) -> DataFrame:
     return landing.where(F.col(OBJECT).endswith(OBJECT_SUFFIX))
 
 
+def schema_verdicts(landing: DataFrame, schema: str) -> DataFrame:
+    """For every object: its rows, how many of them lack a required column, and the first such column."""
+    required = [field.name for field in StructType.fromDDL(schema).fields if not field.nullable]
+    lacking = F.coalesce(*(F.when(F.isnull(name), name) for name in required))
+    return landing.groupBy(*OBJECT_KEY).agg(
+        F.count("*").alias("n_rows"),
+        F.count(lacking).alias("n_bad_rows"),
+        F.min(lacking).alias("null_column"),
+        (F.count(lacking) == 0).alias("conforms"),
+    )
+
+
 def rejected_objects(landing: DataFrame) -> DataFrame:
-    """The objects that hold a row without a timestamp, and how many such rows each holds."""
-    return (
-        parquet_objects(landing)
-        .where(F.isnull(TIME))
-        .groupBy(*OBJECT_KEY)
-        .agg(F.lit("null_timestamp").alias("reason"), F.count("*").alias("n_bad_rows"))
+    """The ``*.parquet`` objects that break the staging schema, and the rows that are ``unattributed`` to any object."""
+    is_unattributed = F.isnull(METER) | F.isnull(OBJECT)
+    reason = F.when(is_unattributed, UNATTRIBUTED).otherwise("null_timestamp")
+    verdicts = schema_verdicts(landing.where(F.isnull(OBJECT) | F.col(OBJECT).endswith(OBJECT_SUFFIX)), STAGING)
+    return verdicts.where(is_unattributed | ~F.col("conforms")).select(
+        *OBJECT_KEY, reason.alias("reason"), "n_bad_rows"
     )
 
 
@@ -65,22 +77,28 @@ def enforce_schema(rows: DataFrame, schema: str) -> DataFrame:
     return conformed
 
 
-def union_batches(*batches: DataFrame) -> DataFrame:
-    """All rows of all batches, matched by column name. Where history and daily batches overlap, both stay."""
-    return reduce(DataFrame.unionByName, batches)
-
-
 def lake_rows(landing: DataFrame) -> DataFrame:
-    """``accepted_objects``, each row with its ``interval_day`` and with its object's last ``uploaded_at``."""
-    rows = nulled_readings(parquet_objects(landing))
-    accepted = (
-        rows.groupBy(*OBJECT_KEY)
-        .agg(F.max("uploaded_at").alias("uploaded_at"), F.every(F.isnotnull(TIME)).alias("timed"))
-        .where("timed")
-    )
-    return lookup(rows.drop("uploaded_at"), accepted, OBJECT_KEY).select(
-        METER, to_interval_day(TIME).alias(DAY), OBJECT, "uploaded_at", TIME, KWH
+    """For each meter and ``interval_day``, the rows of the last uploaded of the accepted objects that hold it.
+
+    The winners are chosen among one row per object and day, and the rows are then read once more to be kept.
+    """
+    rows = nulled_readings(parquet_objects(landing)).withColumn(DAY, to_interval_day(TIME))
+    whole = Window.partitionBy(*OBJECT_KEY)
+    days = (
+        rows.groupBy(*OBJECT_KEY, DAY)
+        .agg(F.max("uploaded_at").alias("uploaded_at"))
+        .withColumns({"uploaded_at": F.max("uploaded_at").over(whole), "timed": F.every(F.isnotnull(DAY)).over(whole)})
     )
+    winners = latest_row(days.where("timed"), [METER, DAY], OBJECT_ORDER, [])
+    kept = lookup(rows.drop("uploaded_at"), winners, [METER, DAY, OBJECT])
+    return kept.select(METER, DAY, OBJECT, "uploaded_at", TIME, KWH)
+
+
+def with_accounts(readings: DataFrame, accounts: DataFrame | None) -> DataFrame:
+    """Add each meter's ``account_id``, null if it is not listed. Without a list, a meter is its own account."""
+    if accounts is None:
+        return readings.withColumn(ACCOUNT, F.col(METER))
+    return lookup(readings.drop(ACCOUNT), accounts.groupBy(METER).agg(F.min(ACCOUNT).alias(ACCOUNT)), [METER], "left")
 
 
 def landing_overlap_audit(landing: DataFrame) -> DataFrame:

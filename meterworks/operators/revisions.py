@@ -28,6 +28,12 @@ def revised_rows(winners: DataFrame) -> DataFrame:
     return winners.where(~F.col("withdrawn")).select(METER, TIME, KWH, "revision_id")
 
 
+def revised(readings: DataFrame, winners: DataFrame) -> DataFrame:
+    """The readings with the winning revisions applied. Applying them again changes nothing."""
+    untouched = lookup(readings, winners, READING_KEY, "left_anti")
+    return untouched.unionByName(revised_rows(winners), allowMissingColumns=True)
+
+
 def revised_days(readings: DataFrame, winners: DataFrame) -> DataFrame:
     """The rollups, after revision, of just the meter days that revisions name. An emptied day has ``n_rows`` 0.
 
@@ -35,8 +41,7 @@ def revised_days(readings: DataFrame, winners: DataFrame) -> DataFrame:
     """
     affected = winners.select(METER, to_interval_day(TIME).alias(DAY)).distinct()
     dated = readings if DAY in readings.columns else readings.withColumn(DAY, to_interval_day(TIME))
-    untouched = lookup(dated.join(affected, [METER, DAY], "left_semi"), winners, READING_KEY, "left_anti")
-    after = untouched.select(METER, TIME, KWH).unionByName(revised_rows(winners).drop("revision_id"))
+    after = revised(dated.join(affected, [METER, DAY], "left_semi").select(METER, TIME, KWH), winners)
     return affected.join(daily_rollups(after, [METER]), [METER, DAY], "left").fillna(0, ["n_rows"])
 
 

@@ -46,16 +46,13 @@ def land_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and daily objects as one table, in which overlaps count twice. ``source`` tells them apart."""
-    objects = scan_landing(spark, data_dir)
-    history = objects.where(_is_history()).withColumn("source", F.lit("history"))
-    daily = objects.where(~_is_history()).withColumn("source", F.lit("daily"))
-    return landing.union_batches(history, daily).select(METER, "source", TIME, KWH)
+    source = F.when(_is_history(), "history").otherwise("daily")
+    return scan_landing(spark, data_dir).select(METER, source.alias("source"), TIME, KWH)
 
 
 def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loadable objects, checked against the staging table's declared schema."""
-    landed = _landed(spark, data_dir)
-    return landing.enforce_schema(landing.accepted_objects(landed, landing.rejected_objects(landed)), STAGING)
+    """The verdict on every landed object against the staging table's declared schema, as a reload reaches it."""
+    return landing.schema_verdicts(_landed(spark, data_dir), STAGING)
 
 
 def column_mean(spark: SparkSession, data_dir: str) -> DataFrame:

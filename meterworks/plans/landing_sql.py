@@ -21,7 +21,11 @@ FROM ({SCAN_LANDING})
 
 RELOAD_STAGING = f"SELECT meter_id, interval_start_date_time, net_consumption_kwh FROM {ACCEPTED_OBJECTS}"
 
-ENFORCE_SCHEMA = f"SELECT *, CAST(NULL AS BIGINT) AS revision_id FROM ({RELOAD_STAGING})"
+ENFORCE_SCHEMA = """
+SELECT meter_id, object_name, count(*) AS n_rows, count(*) - count(interval_start_date_time) AS n_bad_rows,
+       if(n_bad_rows > 0, 'interval_start_date_time', NULL) AS null_column, n_bad_rows = 0 AS conforms
+FROM landing_rows GROUP BY meter_id, object_name
+"""
 
 COLUMN_MEAN = """
 SELECT meter_id, object_name, avg(net_consumption_kwh) AS mean_kwh FROM landing_rows

@@ -66,7 +66,7 @@ def stream_meter_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     space, messages = Workspace(spark), _stream(spark, data_dir, "meter_feed")
     tables = space.table("spans"), space.table("silences")
     feed.stream_meter_silences(messages, *tables, space.stream_run()).awaitTermination()
-    return space.read("silences")
+    return space.read("silences").drop("end_day")
 
 
 def stream_usage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ OBJECT = "object_name"
 RAW_TIME = "interval_start"
 RAW_KWH = "net_consumption"
 
+# The meter of readings that name none, as in the files of a single household.
+HOUSEHOLD_METER = 0
+
 # The only two CSV headers that cleaning keeps. Every other column of an export is treated as personal data.
 TIME_HEADER = "Interval Start Date/Time"
 KWH_HEADER = "Net Consumption (kWh)"
@@ -59,6 +62,6 @@ LAKE = f"meter_id BIGINT, interval_day DATE, object_name STRING, uploaded_at TIM
 
 # revision_id names the correction that produced a row; it is null for rows as they were landed.
 STAGING = (
-    "meter_id BIGINT NOT NULL, interval_start_date_time TIMESTAMP_NTZ NOT NULL, "
+    "meter_id BIGINT NOT NULL, account_id BIGINT, interval_start_date_time TIMESTAMP_NTZ NOT NULL, "
     "net_consumption_kwh DOUBLE, revision_id BIGINT"
 )

@@ -10,6 +10,13 @@ from meterworks.filesystem import HadoopPath
 from meterworks.schemas import DAY, LAKE, LANDING, METER, OBJECT, TIME
 from meterworks.sinks.partitions import Layout, PartitionedData
 
+# An object's name is free text, so it names no folder. Each day has a partition, and all other names share sixteen.
+_OBJECTS_BY_NAME = Layout(
+    "object_group",
+    f"if({OBJECT} RLIKE '^[0-9]{{8}}[.]parquet$', 'day-' || left({OBJECT}, 8), 'other-' || pmod(hash({OBJECT}), 16))",
+    (OBJECT, METER, TIME),
+)
+
 
 @dataclass(frozen=True)
 class Folder(PartitionedData):
@@ -33,10 +40,17 @@ class Folder(PartitionedData):
             writer = arranged.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, mode="overwrite", partitionBy=self.layout.partition)
 
+    def _clear_partition(self, spark: SparkSession, value: str) -> None:
+        nothing = self.read(spark).drop(self.layout.partition).limit(0)
+        nothing.write.parquet(f"{self.path}/{self.layout.partition}={value}", mode="overwrite")
+
+    def _journal(self, spark: SparkSession) -> str:
+        return f"{self.path}/_journal"
+
 
 def landing_folder(path: str) -> Folder:
     """The landing folder. All meters' objects of one name share a partition, so a day is a few large files."""
-    return Folder(path, LANDING, Layout(OBJECT, sort_by=(METER, TIME)))
+    return Folder(path, f"{LANDING}, {_OBJECTS_BY_NAME.partition} STRING", _OBJECTS_BY_NAME)
 
 
 def lake_folder(path: str) -> Folder:

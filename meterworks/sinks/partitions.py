@@ -1,23 +1,33 @@
 """Changing partitioned Parquet data by rewriting only the partitions that a change touches.
 
 Writes use dynamic partition overwrite: Spark builds the new files aside and swaps them in when the job commits,
-so a failed task or a lost executor leaves the old rows in place. One writer at a time is assumed.
+so a failed task or a lost executor leaves the old rows in place. That commit deletes a partition before it moves
+the new one in, and a stop between the two would lose rows that exist nowhere else. So the new content is first
+written to a journal beside the data, and the next writer finishes what a stopped one began. One writer at a time
+is assumed.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.filesystem import HadoopPath, ScratchFolder
 from meterworks.operators.skew import lookup
 from meterworks.session import briefly_checkpointed, settings_in_force
 
 
+def columns_as_ddl(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+
 @dataclass(frozen=True)
 class Layout:
     """How rows are laid out: by a partition column with few values, such as days, and sorted within each file.
@@ -71,7 +81,47 @@ class PartitionedData(ABC):
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions that they fall into, and leave the others alone."""
 
+    @abstractmethod
+    def _clear_partition(self, spark: SparkSession, value: str) -> None: ...
+
+    @abstractmethod
+    def _journal(self, spark: SparkSession) -> str:
+        """A folder that outlasts the application, and that readers of the data do not see."""
+
+    def recover(self, spark: SparkSession) -> None:
+        """Finish the rewrite that a stopped job left half done, if any. Its copy of the rows stays in the journal."""
+        note, pending = self._note(spark), None
+        # A note that was cut off while it was written belongs to a rewrite that never touched the data.
+        with suppress(json.JSONDecodeError):
+            pending = json.loads(note.read_text()) if note.exists() else None
+        if pending:
+            self.overwrite_partitions(spark.read.schema(pending["columns"]).parquet(pending["rows"]))
+            for value in pending["emptied"]:
+                self._clear_partition(spark, value)
+            note.write_text("null")
+
+    def rewrite(self, rows: DataFrame, cleared: Collection = ()) -> None:
+        """``overwrite_partitions`` for rows that are computed from those partitions.
+
+        An overwrite only sees partitions that get rows. Those of ``cleared`` that get none are emptied.
+        """
+        spark, rows = rows.sparkSession, self.layout.with_partition(rows)
+        copy = ScratchFolder(spark, f"{self._journal(spark)}/{uuid.uuid4().hex}")
+        pending = {"rows": f"{copy}/rows", "columns": columns_as_ddl(rows), "emptied": []}
+        rows.write.parquet(pending["rows"])
+        if cleared:
+            filled = self.layout.values_in(spark.read.schema(rows.schema).parquet(pending["rows"]))
+            pending["emptied"] = [str(value) for value in set(cleared) - filled]
+        copy.outlive_application()
+        self._note(spark).write_text(json.dumps(pending))
+        self.recover(spark)
+        copy.remove()
+
+    def _note(self, spark: SparkSession) -> HadoopPath:
+        return HadoopPath(spark, f"{self._journal(spark)}/pending.json")
+
     def read_partitions(self, spark: SparkSession, values: Collection) -> DataFrame:
+        self.recover(spark)
         return self.read(spark).where(self.layout.within(values))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
@@ -89,7 +139,7 @@ class PartitionedData(ABC):
             self._create(combine(arriving.limit(0), arriving))
         elif touched := self.layout.values_in(self.layout.with_partition(arriving)):
             stored = self.read_partitions(spark, touched).select(*arriving.columns)
-            self.overwrite_partitions(combine(stored, arriving))
+            self.rewrite(combine(stored, arriving))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows that have one of the keys of ``rows``, which are computed only once.
@@ -105,3 +155,15 @@ class PartitionedData(ABC):
             return
         with briefly_checkpointed(rows) as rows:
             self.merge(rows, combine)
+
+    def replace_keys(self, scope: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Delete the stored rows whose keys are in ``scope`` and insert ``rows``, whose keys must all be in it too.
+
+        ``scope`` also needs the columns that the layout reads.
+        """
+        spark, layout = rows.sparkSession, self.layout
+        if not self.exists(spark):
+            self._create(rows)
+        elif touched := layout.values_in(layout.with_partition(scope)):
+            kept = lookup(self.read_partitions(spark, touched), scope.select(*keys).distinct(), keys, "left_anti")
+            self.rewrite(kept.unionByName(layout.with_partition(rows), allowMissingColumns=True), touched)

@@ -14,16 +14,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterworks.catalog import Definition, default_location, find_table
+from meterworks.catalog import NEXT, PREVIOUS, Definition, default_location, find_table
 from meterworks.operators.skew import lookup
 from meterworks.schemas import DAY, METER, TIME
 from meterworks.session import briefly_checkpointed
-from meterworks.sinks.partitions import Layout, PartitionedData
+from meterworks.sinks.partitions import Layout, PartitionedData, columns_as_ddl
 from meterworks.sources.tables import scan_table
 
 READINGS_BY_DAY = Layout(DAY, f"to_date({TIME})", (METER, TIME))
 # A month of daily rollups has about as many rows as a day of hourly readings.
 ROLLUPS_BY_MONTH = Layout("interval_month", f"trunc({DAY}, 'month')", (DAY,))
+# Only about one reading in a hundred is ever revised, so a month of revisions is smaller than a day of readings.
+REVISIONS_BY_MONTH = Layout("interval_month", f"trunc(to_date({TIME}), 'month')", (METER, TIME))
 
 
 @dataclass(frozen=True)
@@ -50,26 +52,6 @@ class Table(PartitionedData):
         yield scan_table(rows.sparkSession, self._next)
         self._publish(rows.sparkSession, written)
 
-    def replace_keys(self, scope: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Delete the stored rows whose keys are in ``scope`` and insert ``rows``, whose keys must all be in it too.
-
-        ``scope`` also needs the columns that the layout reads.
-        """
-        spark, layout = rows.sparkSession, self.layout
-        if not self.exists(spark):
-            self.replace(rows)
-            return
-        with briefly_checkpointed(layout.with_partition(rows)) as rows:
-            touched = layout.values_in(layout.with_partition(scope))
-            kept = lookup(self.read_partitions(spark, touched), scope.select(*keys).distinct(), keys, "left_anti")
-            # A dynamic overwrite only sees partitions that get rows, so those left without any are cleared apart.
-            emptied = touched - layout.values_in(rows)
-            if emptied:
-                emptied -= layout.values_in(kept.where(layout.within(emptied)))
-            self.overwrite_partitions(kept.unionByName(rows, allowMissingColumns=True))
-        for value in emptied:
-            self._clear_partition(spark, value)
-
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys the table does not hold yet, so that a retry adds nothing."""
         spark = rows.sparkSession
@@ -83,11 +65,11 @@ class Table(PartitionedData):
 
     @property
     def _next(self) -> str:
-        return f"{self.name}__next"
+        return self.name + NEXT
 
     @property
     def _previous(self) -> str:
-        return f"{self.name}__previous"
+        return self.name + PREVIOUS
 
     def _idle_folder(self, spark: SparkSession) -> str:
         blue, green = (f"{default_location(spark, self.name)}__{colour}" for colour in ("blue", "green"))
@@ -99,13 +81,15 @@ class Table(PartitionedData):
 
     def _build(self, rows: DataFrame) -> Definition:
         spark = rows.sparkSession
+        if self.exists(spark):
+            self.recover(spark)
         for name in (self._next, self._previous):
             spark.sql(f"DROP TABLE IF EXISTS {name}")
         folder = self._idle_folder(spark)
         partition = self.layout.partition if self.layout else None
         with self.layout.arranged(rows) if self.layout else nullcontext(rows) as arranged:
             arranged.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition)
-        written = Definition(folder, ", ".join(f"`{name}` {kind}" for name, kind in arranged.dtypes), partition)
+        written = Definition(folder, columns_as_ddl(arranged), partition)
         written.register(spark, self._next)
         return written
 
@@ -131,7 +115,10 @@ class Table(PartitionedData):
         with self.layout.arranged(rows) as arranged:
             arranged.select(*columns).write.insertInto(self.name, overwrite)
 
-    def _clear_partition(self, spark: SparkSession, value: object) -> None:
+    def _journal(self, spark: SparkSession) -> str:
+        return f"{default_location(spark, self.name)}__journal"
+
+    def _clear_partition(self, spark: SparkSession, value: str) -> None:
         partition = self.layout.partition
         kinds = [kind for name, kind in spark.read.table(self.name).dtypes if name != partition]
         nothing = ", ".join(f"CAST(NULL AS {kind})" for kind in kinds)

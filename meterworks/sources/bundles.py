@@ -54,9 +54,24 @@ def _daily_lines(records: DataFrame) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    """The records, with their file's time as ``modified_at``.
+
+    A file in which every record is one line is split among tasks. Only one with a line break inside quotes, which
+    shows as a line with an odd number of them, has to be read by a single task.
+    """
     require_folder(spark, folder)
+    path, options = F.col("_metadata.file_path"), {**_READ_OPTIONS, "basePath": base}
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    text = spark.read.options(**options).text(folder)
+    unsplittable = [row[0] for row in text.where(n_quotes % 2 == 1).select(path).distinct().collect()]
+
+    def records(multi_line: bool) -> DataFrame:
+        files = spark.read.options(**{**options, "multiLine": multi_line}).csv(folder)
+        dated = files.withColumn("modified_at", modified_at(F.col("_metadata.file_modification_time")))
+        return dated.where(path.isin(unsplittable) if multi_line else ~path.isin(unsplittable))
+
     try:
-        return spark.read.options(**_READ_OPTIONS, basePath=base).csv(folder)
+        return records(False).unionByName(records(True)) if unsplittable else records(False)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             raise FileNotFoundError(f"No export found in {folder}") from error
@@ -69,18 +84,27 @@ def read_daily_bundles(spark: SparkSession, drop_folder: str, run_date: datetime
 
 
 def read_history_bundles(spark: SparkSession, history_folder: str) -> DataFrame:
-    """``read_history_exports`` for a folder of bundles. A history is as old as its file."""
-    records = _read(spark, history_folder, history_folder)
-    dated = records.withColumn("created_at", modified_at(F.col("_metadata.file_modification_time")))
-    return _lines(dated, (METER,), "created_at")
+    """``read_history_exports`` for a folder of bundles.
+
+    A history is as old as its newest file. Without an ``export_id`` column, all lines of a meter are one export.
+    """
+    records = _read(spark, history_folder, history_folder).withColumn("created_at", F.col("modified_at"))
+    export_id = F.col(EXPORT).try_cast("long") if EXPORT in records.columns else F.lit(None).cast("long")
+    return _lines(records.withColumn(EXPORT, export_id), (METER,), "created_at", EXPORT)
 
 
 def stream_daily_bundles(
-    spark: SparkSession, drop_folder: str, max_files_per_batch: int | None = None, header: Sequence[str] = DAILY_HEADER
+    spark: SparkSession,
+    drop_folder: str,
+    max_files_per_batch: int | None = None,
+    header: Sequence[str] = DAILY_HEADER,
+    multi_line: bool = True,
 ) -> DataFrame:
     """``read_daily_bundles`` as a stream under a declared ``header``.
 
-    Leave the limit unset if an export can span bundles, and make those bundles visible together.
+    A stream cannot look at its files beforehand. Turn ``multi_line`` off if no field ever holds a line break, and
+    large bundles are split among tasks.
     """
     schema = ", ".join([*(f"`{name}` STRING" for name in header), f"{RUN_DATE} DATE"])
-    return _daily_lines(file_stream(spark, drop_folder, schema, "csv", max_files_per_batch, **_READ_OPTIONS))
+    options = {**_READ_OPTIONS, "multiLine": str(multi_line)}
+    return _daily_lines(file_stream(spark, drop_folder, schema, "csv", max_files_per_batch, **options))

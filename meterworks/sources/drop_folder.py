@@ -8,7 +8,7 @@ a folder or a prefix of the file name that ends in a comma::
 
 One flat folder per run is listed far faster than one per meter. For a large fleet, see ``bundles``.
 
-``meter_id``    required; files without it are rejected.
+``meter_id``    required, unless the job is told that all files are one meter's.
 ``run_date``    required for daily exports.
 ``export_id``   defaults to a hash of the path. Files that share one are parts of the same export.
 ``created_at``  as ``yyyyMMddTHHmmss[.SSSSSS]``; defaults to the file's modification time in UTC.
@@ -121,11 +121,17 @@ def read_history_exports(spark: SparkSession, history_folder: str) -> DataFrame:
     return _lines(_read_files(spark, history_folder, _HISTORY_PATTERN), (METER,))
 
 
-def stream_daily_exports(spark: SparkSession, drop_folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """``read_daily_exports`` as a stream, in which each file appears once and whole.
+def read_household_exports(
+    spark: SparkSession, folder: str, meter_id: int, run_date: datetime.date | None = None
+) -> DataFrame:
+    """Like ``read_daily_exports`` for the ``*.csv`` files of one meter, which need no label and no special name."""
+    labels = {METER: F.lit(meter_id).cast("long"), RUN_DATE: F.coalesce(RUN_DATE, F.lit(run_date))}
+    files = _read_files(spark, folder, _HISTORY_PATTERN).withColumns(labels)
+    return _lines(files.where(F.col(RUN_DATE) == run_date) if run_date else files, (METER,))
 
-    Leave the limit unset if exports come in several parts, and make all parts of an export visible together.
-    """
+
+def stream_daily_exports(spark: SparkSession, drop_folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """``read_daily_exports`` as a stream, in which each file appears once and whole."""
     options = {"recursiveFileLookup": "true", "pathGlobFilter": _DAILY_PATTERN}
     files = file_stream(spark, drop_folder, _FILE_SCHEMA, "binaryFile", max_files_per_batch, **options)
     return _lines(_describe(files).where(is_export("file_name")), (METER, RUN_DATE))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterworks.catalog import find_table
-from meterworks.schemas import LANDING, TABLES
+from meterworks.schemas import HOUSEHOLD_METER, LANDING, METER, OBJECT, TABLES
+from meterworks.sources.drop_folder import modified_at
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,9 +20,23 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def scan_landing(spark: SparkSession, landing_folder: str) -> DataFrame:
-    """Every row of the landing folder, under the declared schema. A folder that does not exist is an error."""
-    return spark.read.schema(LANDING).parquet(landing_folder)
+def scan_landing(spark: SparkSession, landing_folder: str, meter_id: int = HOUSEHOLD_METER) -> DataFrame:
+    """Every row of the landing folder, under the declared schema. A folder that does not exist is an error.
+
+    Other tools may put plain files there, named ``yyyyMMdd.parquet`` or ``from-to.parquet``, with just a timestamp
+    and kWh. Such a file is an object of that name, uploaded when it was last changed. It belongs to the meter of a
+    ``meter_id=`` folder above it, or else to ``meter_id``. Jobs never rewrite it.
+    """
+    rows = spark.read.schema(LANDING).option("recursiveFileLookup", "true").parquet(landing_folder)
+    file = F.col("_metadata")
+    is_plain = F.isnull(OBJECT) & file["file_name"].rlike(r"^\d+(-\d+)?\.parquet$")
+    labelled = F.regexp_extract(file["file_path"], rf"/{METER}=(-?\d+)/", 1).try_cast("long")
+    of_file = {
+        METER: F.coalesce(labelled, F.lit(meter_id)),
+        OBJECT: file["file_name"],
+        "uploaded_at": modified_at(file["file_modification_time"]),
+    }
+    return rows.withColumns({name: F.coalesce(name, F.when(is_plain, value)) for name, value in of_file.items()})
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

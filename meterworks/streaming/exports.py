@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterworks.functions.clock import parse_timestamp
+from meterworks.functions.dates import day_object_name, kept_day
 from meterworks.functions.kwh import coerce_kwh
 from meterworks.jobs.ingest import record_daily_verdicts
 from meterworks.operators.cleaning import daily_objects, daily_verdicts, type_daily_lines
 from meterworks.operators.exports import is_export
 from meterworks.operators.landing import OBJECT_KEY
-from meterworks.operators.versions import merge_versions
-from meterworks.schemas import EXPORT, RAW_KWH, RAW_TIME, RUN_DATE
+from meterworks.operators.skew import lookup
+from meterworks.operators.versions import newest_version
+from meterworks.schemas import EXPORT, LINE, METER, OBJECT, RAW_KWH, RAW_TIME, RUN_DATE
 from meterworks.session import briefly_checkpointed, session_with
 from meterworks.sinks import folders
-from meterworks.sinks.partitions import Layout
+from meterworks.sinks.partitions import Layout, columns_as_ddl
 from meterworks.sinks.tables import Table
 from meterworks.sources.bundles import stream_daily_bundles
 from meterworks.sources.drop_folder import small_file_settings, stream_daily_exports
@@ -34,21 +34,52 @@ def incremental_ingest(
     run: StreamRun,
     max_files_per_batch: int | None = None,
     bundled: bool = False,
+    multi_line: bool = True,
 ) -> StreamingQuery:
     """Land each export that appears in the drop folder once, without deleting it.
 
-    A meter's day holds its newest accepted export that has lines for it, in whatever order exports arrive.
+    A meter's day holds its newest accepted export that has lines for it, in whatever order exports arrive. An export
+    may come in parts, in any batches: its typed lines are kept under ``<landing folder>/_lines``, and it is judged
+    anew from all of them. If a later part spoils it, the meter's day falls back on the export before it.
     """
-    newest_export_wins = partial(merge_versions, keys=OBJECT_KEY, version=("uploaded_at", EXPORT))
+    reading = session_with(spark, small_file_settings(spark))
+    if bundled:
+        arriving = type_daily_lines(
+            stream_daily_bundles(reading, drop_folder, max_files_per_batch, multi_line=multi_line)
+        )
+    else:
+        arriving = type_daily_lines(stream_daily_exports(reading, drop_folder, max_files_per_batch))
+    seen = folders.Folder(
+        f"{landing_folder}/_lines", columns_as_ddl(arriving), Layout(RUN_DATE, sort_by=(EXPORT, LINE))
+    )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with briefly_checkpointed(batch) as lines, briefly_checkpointed(daily_verdicts(lines)) as verdicts:
-            folders.landing_folder(landing_folder).merge(daily_objects(lines, verdicts), newest_export_wins)
-            record_daily_verdicts(verdicts, landing_folder, f"stream-{batch_id}")
+        with briefly_checkpointed(batch) as new:
+            seen.upsert(new, [EXPORT, LINE])
+            lines = lookup(
+                seen.read_around(new), new.select(METER, RUN_DATE).distinct(), [METER, RUN_DATE], "left_semi"
+            )
+            # Parts may differ in age, and an export is as old as its newest.
+            ages = lines.groupBy(EXPORT).agg(F.max("created_at").alias("created_at"))
+            with (
+                briefly_checkpointed(lookup(lines.drop("created_at"), ages, [EXPORT])) as lines,
+                briefly_checkpointed(daily_verdicts(lines)) as verdicts,
+            ):
+                _land_newest(lines, verdicts, folders.landing_folder(landing_folder))
+                touched = lookup(verdicts, new.select(EXPORT).distinct(), [EXPORT], "left_semi")
+                record_daily_verdicts(touched, landing_folder, f"stream-{batch_id}")
+
+    return run.start(arriving, land)
+
 
-    read = stream_daily_bundles if bundled else stream_daily_exports
-    lines = read(session_with(spark, small_file_settings(spark)), drop_folder, max_files_per_batch)
-    return run.start(type_daily_lines(lines), land)
+def _land_newest(lines: DataFrame, verdicts: DataFrame, landing: folders.Folder) -> None:
+    """Land the judged exports in place of their earlier copies, where no other job has landed a newer one."""
+    days = verdicts.select(METER, day_object_name(kept_day(RUN_DATE)).alias(OBJECT)).dropna()
+    objects = daily_objects(lines, verdicts)
+    if landing.exists(lines.sparkSession):
+        stored = lookup(landing.read_around(days), days, OBJECT_KEY, "left_semi").select(*objects.columns)
+        objects = objects.unionByName(lookup(stored, verdicts, [EXPORT], "left_anti"))
+    landing.replace_keys(days, newest_version(objects, OBJECT_KEY, ("uploaded_at", EXPORT)), OBJECT_KEY)
 
 
 def stream_export_quality(

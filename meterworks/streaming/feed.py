@@ -18,7 +18,13 @@ from meterworks.streaming.runner import StreamRun
 
 _HOURS_BY_DAY = Layout(DAY, f"to_date({HOUR})", (METER, HOUR))
 _WINDOWS_BY_DAY = Layout(DAY, "to_date(window_start)", (ACCOUNT, "window_start"))
-_BY_METER = Layout("meter_bucket", f"pmod(hash({METER}), 8)", (METER,))
+# An open silence grows with every batch. A closed one changes only if a backlog lands inside it.
+_SILENCES_BY_END = Layout("end_day", "coalesce(CAST(to_date(silent_until) AS STRING), 'open')", (METER, "silent_from"))
+
+
+def _by_meter(n_buckets: int) -> Layout:
+    """A batch rewrites the buckets of its meters. Choose enough to keep each small, and keep the number for good."""
+    return Layout("meter_bucket", f"pmod(hash({METER}), {n_buckets})", (METER,))
 
 
 def _keep_latest_intervals(table: Table, messages: DataFrame) -> None:
@@ -74,23 +80,38 @@ def stream_rolling_demand(
     return run.start(messages, refresh_windows)
 
 
-def stream_latest_reading(messages: DataFrame, latest_table: str, run: StreamRun) -> StreamingQuery:
+def stream_latest_reading(
+    messages: DataFrame, latest_table: str, run: StreamRun, n_buckets: int = 32
+) -> StreamingQuery:
     """Keep one row per meter: when it was last heard, and its usable reading for the newest interval."""
-    table = Table(latest_table, _BY_METER)
+    table = Table(latest_table, _by_meter(n_buckets))
     return run.start(feed.latest_readings(messages), lambda changed, _: table.upsert(changed, [METER]), "update")
 
 
-def stream_meter_silences(messages: DataFrame, spans_table: str, silences_table: str, run: StreamRun) -> StreamingQuery:
+def stream_meter_silences(
+    messages: DataFrame, spans_table: str, silences_table: str, run: StreamRun, n_buckets: int = 32
+) -> StreamingQuery:
     """Keep the table of silences of over an hour current, closing each when its meter is heard again.
 
     ``spans_table`` holds the stretches in which each meter was heard. A backlog that lands inside a silence
-    shortens or splits it, and every batch lengthens all open ones, so the silences are rewritten as a whole.
+    shortens or splits it, and every batch lengthens all open ones. Only the partitions in which a silence has
+    changed are written: that of the open ones, and the days on which others ended.
     """
-    spans = Table(spans_table, _BY_METER)
+    spans, silences = Table(spans_table, _by_meter(n_buckets)), Table(silences_table, _SILENCES_BY_END)
 
     def track(batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
         spans.merge(feed.heard_spans(batch), lambda stored, new: feed.merge_spans(stored.unionByName(new)))
-        Table(silences_table).replace(feed.silences(spans.read(batch.sparkSession)))
+        current = feed.silences(spans.read(spark))
+        if not silences.exists(spark):
+            silences.replace(current)
+            return
+        silences.recover(spark)
+        stored = silences.read(spark).select(*current.columns)
+        marked = current.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))
+        sides = marked.groupBy(*current.columns).agg(F.max("is_new").alias("is_new"), F.count("*").alias("n_sides"))
+        with briefly_checkpointed(sides.where(F.col("n_sides") == 1)) as changed:
+            silences.replace_keys(changed, changed.where("is_new").select(*current.columns), current.columns)
 
     return run.start(messages, track)
 

@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterworks.operators.revisions import READING_KEY, winning_revisions
+from meterworks.jobs.revisions import remembered_winners
+from meterworks.operators.revisions import READING_KEY
 from meterworks.operators.rollups import daily_rollups
-from meterworks.operators.skew import lookup
-from meterworks.schemas import ACCOUNT, DAY, METER, TIME
-from meterworks.session import briefly_checkpointed
+from meterworks.schemas import ACCOUNT, DAY
 from meterworks.sinks.partitions import Layout
-from meterworks.sinks.tables import Table
+from meterworks.sinks.tables import REVISIONS_BY_MONTH, Table
 from meterworks.streaming.runner import StreamRun
 
-# Only about one reading in a hundred is ever revised, so a month of revisions is smaller than a day of readings.
-_REVISIONS_BY_MONTH = Layout("interval_month", f"trunc(to_date({TIME}), 'month')", (METER, TIME))
-
 
 def stream_daily_rollups(readings: DataFrame, rollup_table: str, run: StreamRun, key: str = ACCOUNT) -> StreamingQuery:
     """Keep each account's daily count, average and total current, however late a reading comes."""
@@ -32,12 +28,10 @@ def stream_apply_revisions(
 
     ``winners_table`` also remembers withdrawals, so that an older revision cannot bring a withdrawn hour back.
     """
-    winners, in_force = Table(winners_table, _REVISIONS_BY_MONTH), Table(in_force_table, _REVISIONS_BY_MONTH)
+    winners, in_force = Table(winners_table, REVISIONS_BY_MONTH), Table(in_force_table, REVISIONS_BY_MONTH)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        with briefly_checkpointed(winning_revisions(batch)) as arriving:
-            winners.merge(arriving, lambda stored, new: winning_revisions(stored.unionByName(new)))
-            current = lookup(winners.read_around(arriving), arriving, READING_KEY, "left_semi")
-            in_force.replace_keys(arriving, current.where(~F.col("withdrawn")).drop("withdrawn"), READING_KEY)
+        with remembered_winners(batch, winners) as current:
+            in_force.replace_keys(current, current.where(~F.col("withdrawn")).drop("withdrawn"), READING_KEY)
 
     return run.start(revisions, apply)

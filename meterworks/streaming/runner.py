@@ -11,17 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from meterworks.session import settings_in_force
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream remembers its progress, and how often it looks for input.
 
-    Without an ``interval`` such as ``"15 minutes"``, it works off what has arrived and then stops.
+    Without an ``interval`` such as ``"15 minutes"``, it works off what has arrived and then stops. State
+    that is kept for every key grows with history, so by default it lies in RocksDB on disk, and not on the heap.
     """
 
     checkpoint_folder: str
     interval: str | None = None
+    state_store: str = ROCKSDB
 
     def start(
         self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
@@ -35,10 +39,6 @@ class StreamRun:
                 write_batch(batch, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", self.checkpoint_folder)
-            .trigger(**trigger)
-            .foreachBatch(write_adaptively)
-            .start()
-        )
+        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint_folder)
+        with settings_in_force(stream.sparkSession, {_STATE_STORE: self.state_store}):
+            return writer.trigger(**trigger).foreachBatch(write_adaptively).start()

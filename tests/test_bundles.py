@@ -3,12 +3,14 @@
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterworks import cli
 from meterworks.jobs import ingest
 from meterworks.schemas import EXPORT, KWH, LINE, METER, OBJECT
+from meterworks.session import settings_in_force
 from meterworks.sinks.folders import audit_path
-from meterworks.sources.bundles import DAILY_HEADER, PROVIDER_HEADER
+from meterworks.sources.bundles import DAILY_HEADER, PROVIDER_HEADER, read_daily_bundles
 from meterworks.sources.tables import scan_landing
 from meterworks.streaming.exports import incremental_ingest
 from meterworks.streaming.runner import StreamRun
@@ -101,3 +103,13 @@ def test_the_command_line_backfills_and_merges_bundles(spark, space, run_folder)
     bundle(f"{run_folder}/a.csv", [line(1, 1, 1, kwh="1"), line(1, 2, 1, kwh="2"), line(1, 3, 1, kwh="N/A")])
     cli.main(["merge-exports", "--drop", space.path("drop"), "--bundled", "--table", space.table("merged")])
     assert tuples(space.read("merged"), EXPORT, KWH) == [(2, 2.0)]
+
+
+def test_a_large_bundle_is_split_among_tasks_unless_a_record_spans_lines(spark, space, run_folder):
+    one_line = [(*record[:7], "1 Sample Road", *record[8:]) for record in (line(1, 1, n) for n in range(5_000))]
+    bundle(f"{run_folder}/a.csv", one_line)
+    bundle(f"{run_folder}/b.csv", [line(2, 2, n) for n in range(5_000)])
+    with settings_in_force(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        lines = read_daily_bundles(spark, space.path("drop")).withColumn("task", F.spark_partition_id())
+        (_, n_split, tasks), whole = tuples(lines.groupBy(METER).agg(F.count(LINE), F.count_distinct("task")))
+    assert n_split == 5_000 and tasks > 3 and whole == (2, 5_000, 1)

@@ -4,18 +4,20 @@ import datetime
 import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterworks import cli
 from meterworks.jobs import ingest
 from meterworks.jobs.rollups import read_rollups
 from meterworks.operators.exports import scan_latest_export
-from meterworks.schemas import DAY, KWH, KWH_HEADER, METER, OBJECT, TIME, TIME_HEADER
+from meterworks.operators.rollups import daily_usage_series
+from meterworks.schemas import DAY, HOUSEHOLD_METER, KWH, KWH_HEADER, METER, OBJECT, TIME, TIME_HEADER
 from meterworks.sinks.folders import audit_path, lake_folder
 from meterworks.sources.drop_folder import list_drop_folder, read_daily_exports
 from meterworks.sources.tables import scan_landing
 from meterworks.streaming.exports import incremental_ingest
-from tests.frames import at, data_files, local, on, tuples
+from tests.frames import arrow_table, at, data_files, local, on, tuples
 
 HOLDER = "Ann Example"
 RUN = on("2021-01-12")
@@ -218,3 +220,26 @@ def test_the_command_line_takes_raw_files_to_rollups_and_the_lake(spark, space,
         last_days = tuples(read_rollups(spark, averages, totals), DAY, "sum_kwh")[-2:]
         assert last_days == [(on("2021-01-10"), 1.2), (on("2021-01-11"), 1.8)]
     assert tuples(space.read("staging").where(f"{DAY} = '2021-01-11'"), KWH) == [(None,), (0.2,), (0.4,), (1.2,)]
+
+
+def test_one_households_plain_files_reach_the_daily_series(spark, space, drop, landing):
+    export(drop, "download.csv", TWO_DAYS)
+    export(space.path("history"), "all.csv", HISTORY[-2:])
+    local(landing).mkdir()
+    plain = arrow_table(f"{TIME} TIMESTAMP_NTZ, {KWH} DOUBLE", [("2021-01-09 10:00", 4.0)])
+    pq.write_table(plain, local(landing) / "20210109.parquet")
+    dates = ["--from-date", "10", "Jan", "2021", "--to-date", "10", "Jan", "2021"]
+    household = ["--meter", str(HOUSEHOLD_METER), "--landing", landing]
+
+    cli.main(["backfill", "--history", space.path("history"), *dates, *household])
+    cli.main(["daily-ingest", "--run-date", str(RUN), "--drop", drop, "--staging", space.table("staging"), *household])
+
+    series = tuples(daily_usage_series(space.read("staging")), "point_no", DAY, "sum_kwh")
+    assert series == [(1, on("2021-01-09"), 4.0), (2, on("2021-01-10"), 1.2), (3, on("2021-01-11"), 1.8)]
+
+
+def test_a_day_of_placeholders_is_filed(spark, drop, landing):
+    export(drop, daily(1), TWO_DAYS)
+    export(drop, daily(2), [*TWO_DAYS[:2], *((f"2021-01-11 {hour:02}:00", "N/A") for hour in range(24))])
+    ingest.clean_daily(spark, drop, landing, RUN)
+    assert report(spark, landing, "missing_days", METER, "n_rows") == [(2, 24)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterworks import plans
 from meterworks.operators import imputation, landing, ordering, register, rollups
+from meterworks.operators.date_ranges import serve_requests
 from meterworks.operators.skew import GROUP_ROW_LIMIT, HotGroups
 from meterworks.schemas import KWH, METER, OBJECT, TIME
 from meterworks.session import CHECKPOINT_DIR, settings_in_force, shared_folder
@@ -60,6 +61,18 @@ def test_a_day_range_skips_the_other_partitions(spark, space):
     assert tuples(series) == [(1, on("2021-01-02"), 1, 1.0), (1, on("2021-01-03"), 2, 1.0)]
 
 
+def test_requests_skip_the_days_that_none_of_them_reaches(spark, space):
+    table = Table(space.table("staging"), READINGS_BY_DAY)
+    table.replace(frame(spark, "readings", [(1, 1, f"2021-01-0{day} 00:00", 1.0) for day in (1, 2, 3)]))
+    served = serve_requests(frame(spark, "range_requests", [(1, 1, *["2", "Jan", "2021"] * 2)]), table.read(spark))
+    assert re.search(r"PartitionFilters: \[[^\]]*interval_day#\d+ >= 2021-01-02", plan_of(served))
+    assert served.count() == 1
+
+
+def test_the_rows_for_the_lake_take_two_scans(spark, small_data):
+    assert plan_of(landing.lake_rows(load_table(spark, small_data, "landing_rows"))).count("FileScan") == 2
+
+
 @pytest.mark.parametrize("module", ["quality", "demand", "requests"])
 def test_plans_stay_in_the_jvm_and_pair_no_rows_blindly(spark, small_data, module):
     for name, plan in plans.catalogue().items():

@@ -99,7 +99,7 @@ def test_landing_rewrites_only_the_named_objects(spark, space):
     landing.land_objects(frame(spark, "landing_rows", []), folder)
     assert data_files(folder) == before
     landing.land_objects(frame(spark, "landing_rows", [(3, *LANDED[2][1:])]), folder)
-    assert {path.parent.name for path in before - data_files(folder)} == {f"{OBJECT}=20210102.parquet"}
+    assert {path.parent.name for path in before - data_files(folder)} == {"object_group=day-20210102"}
     assert tuples(scan_landing(spark, folder), METER, KWH) == [(1, 1.0), (1, 2.0), (2, 3.0), (3, 3.0)]
 
 
@@ -212,7 +212,7 @@ def test_clean_and_quarantined_lines_add_up_to_the_input(spark, space):
 
 
 def test_the_declared_schema_is_enforced(spark, readings):
-    assert enforce_schema(readings, STAGING).columns == [METER, TIME, KWH, "revision_id"]
+    assert enforce_schema(readings, STAGING).columns == [METER, "account_id", TIME, KWH, "revision_id"]
     with pytest.raises(SchemaViolation, match=TIME):
         enforce_schema(frame(spark, "readings", [(1, 1, None, 1.0)]), STAGING)
     with pytest.raises(SchemaViolation, match=TIME):
@@ -226,6 +226,15 @@ def test_connectors_get_their_format_and_options(spark, space, readings):
     assert tuples(scan_connector(spark, "orc", path=space.path("orc"))) == tuples(readings)
 
 
+def test_rollups_are_refreshed_through_a_connector(spark, space, readings):
+    readings.write.orc(space.path("staging"))
+    tables = [f"--{name}={space.path(name)}" for name in ("staging", "avg-table", "sum-table")]
+    for _ in range(2):
+        cli.main(["refresh-rollups", *tables, "--all-meters", "--connector", "orc", "--table-option", "path"])
+    assert tuples(spark.read.orc(space.path("avg-table")), "avg_kwh") == [(1.0,), (2.5,)]
+    assert tuples(spark.read.orc(space.path("sum-table")), "sum_kwh") == [(1.0,), (5.0,)]
+
+
 def test_sql_sees_the_readings_without_disturbing_the_sessions_views(spark, readings):
     spark.range(7).createOrReplaceTempView("readings")
     try:

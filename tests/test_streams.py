@@ -87,3 +87,17 @@ def test_a_withdrawal_deletes_the_hour_and_an_older_revision_does_not_bring_it_b
     assert in_force_after(1, False, "2021-01-02") == [(1,)]
     assert in_force_after(2, True, "2021-01-04") == []
     assert in_force_after(3, False, "2021-01-03") == []
+
+
+@pytest.mark.parametrize(
+    "job, names", [(feed.stream_latest_reading, ["result"]), (feed.stream_meter_silences, ["spans", "result"])]
+)
+def test_a_batch_of_one_meter_leaves_older_files_alone(spark, space, job, names):
+    def files_after(meters, *times):
+        deliver(space.path("inbox"), arrow_table("meter_feed", [(1, m, 1, t, 1.0, t) for m in meters for t in times]))
+        stream = file_stream(spark, space.path("inbox"), TABLES["meter_feed"])
+        job(stream, *map(space.table, names), space.stream_run()).awaitTermination()
+        return set(space.read("result").inputFiles())
+
+    before = files_after(range(40), "2021-01-01", "2021-01-02", "2021-01-03")
+    assert len(before) > 1 and len(before - files_after([7], "2021-01-05")) <= 1
