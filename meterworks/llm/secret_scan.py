@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.llm.guesses import MIN_WORD, Guesser
-from meterworks.llm.texts import WHITE_SPACE, slices, split_words, text_of, with_fields
+from meterworks.llm.texts import slices, split_words, text_of, with_fields
 
 Span = tuple[int, int, str, float]
 
@@ -58,13 +58,12 @@ def common_words(documents: DataFrame, top: int = 30_000) -> list[str]:
 
     Texts that may hold a secret are left out, so that a secret which is copied often does not become a cheap word.
     """
-    separators = WHITE_SPACE + b".,;:!?()\"'"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch[0].filter(pc.invert(pc.match_substring_regex(batch[0], _CLUE)))
             for part in slices(texts):
-                words = split_words(texts[part], separators)
+                words = split_words(texts[part], b".,;:!?()\"'")
                 spelled = pc.utf8_lower(words.distinct.cast(pa.string()))
                 counts = pa.record_batch([spelled, np.bincount(words.codes, minlength=len(spelled))], ["word", "n"])
                 yield counts.filter(pc.utf8_is_alpha(spelled))

@@ -9,6 +9,7 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -103,7 +104,10 @@ def positions_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The position of each value in a sorted array, or -1."""
     if not len(ordered):
         return np.full(len(values), -1)
-    found = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    # Searching in order keeps a large array in the processor's cache.
+    order = np.argsort(values)
+    found = np.empty_like(order)
+    found[order] = np.minimum(np.searchsorted(ordered, values[order]), len(ordered) - 1)
     return np.where(ordered[found] == values, found, -1)
 
 
@@ -134,15 +138,14 @@ class Words:
         return Words(distinct, codes, self.offsets + np.arange(len(self.offsets)))
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """The runs of bytes between ASCII ``separators``."""
-    data, offsets = bytes_of(texts)
-    marks = bytes(byte not in separators for byte in range(256))
-    inside = np.frombuffer(data.tobytes().translate(marks), bool)
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[:-1] & inside[1:]
-    joined[offsets] = False
-    starts = np.flatnonzero(inside & ~joined[:-1])
-    lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
-    letters = np.frombuffer(data.tobytes().translate(None, separators), np.uint8)
-    return Words.of(from_bytes(letters, np.concatenate([[0], lengths.cumsum()])), np.searchsorted(starts, offsets))
+def split_words(texts: pa.Array, punctuation: bytes = b"") -> Words:
+    """The runs of bytes between ASCII white space, and any ASCII ``punctuation``."""
+    if punctuation:
+        data, offsets = bytes_of(texts)
+        spaced = data.tobytes().translate(bytes.maketrans(punctuation, b" " * len(punctuation)))
+        texts = from_bytes(np.frombuffer(spaced, np.uint8), offsets).view(pa.string())
+    lists = pc.ascii_split_whitespace(texts)
+    letters, starts = bytes_of(lists.flatten())
+    # White space at either end of a text leaves an empty word.
+    empty, firsts = np.flatnonzero(starts[1:] == starts[:-1]), offsets_of(lists)
+    return Words.of(from_bytes(letters, np.delete(starts, empty)), firsts - np.searchsorted(empty, firsts))

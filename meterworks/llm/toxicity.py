@@ -17,12 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.llm.texts import WHITE_SPACE, hashes_of, positions_in, slices, split_words, text_of, with_fields
+from meterworks.llm.texts import hashes_of, positions_in, slices, split_words, text_of, with_fields
 from meterworks.session import briefly_checkpointed
 
 HASH_BITS = 30
 STEM_LETTERS = 5
-_SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _TERM_FIELDS = "terms array<int>, counts array<int>, n_words int"
 
 
@@ -38,7 +37,7 @@ class Bags:
     @classmethod
     def of(cls, texts: pa.Array, only: np.ndarray | None = None) -> Bags:
         """All terms of the texts, or ``only`` those in a sorted array."""
-        words = split_words(texts, _SEPARATORS)
+        words = split_words(texts, string.punctuation.encode())
         spelled = pc.utf8_trim(pc.utf8_lower(words.distinct.cast(pa.string())), "«»“”‘’„¿¡…—–")
         stems = pc.utf8_slice_codeunits(spelled, 0, STEM_LETTERS).dictionary_encode()
         stem_hashes = ~hashes_of(stems.dictionary)[stems.indices.to_numpy()]
