@@ -7,7 +7,8 @@ over it. The words' ids are then put together again in the order of each text.
 
 from __future__ import annotations
 
-import math
+import base64
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.llm.piece_table import MAX_WORD_BYTES, SPACE_MARK, PieceTable
+from meterworks.llm.piece_table import MAX_IDS, MAX_WORD_BYTES, SPACE_MARK, PieceTable
 from meterworks.llm.texts import (
     Words,
     bytes_of,
@@ -30,54 +31,71 @@ from meterworks.llm.texts import (
     text_of,
     with_fields,
 )
-from meterworks.session import checkpointed
+from meterworks.session import checkpointed, settings_in_force
+
+# A path is one array of numbers: its cost, then _COST_END, then _STEP + position * MAX_IDS + id for each piece.
+# So paths compare by their cost, and the fold needs no nested values, which Spark evaluates slowly.
+_COST_END, _STEP = 2.0**49, 2.0**50
+_NO_PIECE = MAX_IDS - 1
+_CHARS_PER_TASK = 100_000
+_GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 
 def segment(words: DataFrame, table: PieceTable) -> DataFrame:
     """Add ``ids`` to distinct rows with a ``word``: the cheapest path through the word's lattice."""
-    rows = [{"piece": piece, "id": n, "cost": cost} for piece, (n, cost) in table.costs.items()]
-    schema = pa.schema({"piece": pa.string(), "id": pa.int32(), "cost": pa.list_(pa.float64())})
-    pieces = checkpointed(words.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema)))
-    start, end, length = F.col("start"), F.col("end"), F.length("word")
+    spark, start, end, length = words.sparkSession, F.col("start"), F.col("end"), F.length("word")
+    rows = [{"piece": piece, "id": n, "path": [*cost, _STEP + n]} for piece, (n, cost) in table.costs.items()]
+    schema = pa.schema({"piece": pa.string(), "id": pa.int32(), "path": pa.list_(pa.float64())})
+    pieces = checkpointed(spark.createDataFrame(pa.Table.from_pylist(rows, schema)))
+    # A lattice is far larger than its word, so tasks are sized by characters, and can then group without sorting.
+    n_tasks = 1 + (words.agg(F.sum(length)).first()[0] or 0) // _CHARS_PER_TASK
+    spans = words.repartition(n_tasks, "word").withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
     last_end = F.least(start + max(map(len, table.costs)), length)
-    spans = words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
     spans = spans.withColumn("end", F.explode(F.sequence(start + 1, last_end)))
     spans = spans.withColumn("piece", F.col("word").substr(start + 1, end - start))
-    edges = spans.join(F.broadcast(pieces), "piece", "left").where(F.col("id").isNotNull() | (end == start + 1))
-    # Until the path is chosen, a character without a piece stands in it as minus its position.
-    cost = F.coalesce("cost", F.array(*map(F.lit, table.unknown_cost)).cast("array<double>"))
-    edge = F.struct("start", "end", F.coalesce("id", -end).alias("id"), cost.alias("cost"))
-    lattices = edges.groupBy(*words.columns).agg(F.collect_list(edge).alias("edges"))
-    ids = F.flatten(F.transform(_viterbi(length, table.by_merges), lambda step: _ids_of(step, table)))
-    return lattices.select(*words.columns, ids.alias("ids"))
+    matches = spans.join(F.broadcast(pieces), "piece", "left").where(F.col("id").isNotNull() | (end == start + 1))
+    letter = F.when(end == start + 1, _STEP + start * MAX_IDS + F.coalesce("id", F.lit(_NO_PIECE)))
+    edge = F.when(F.size("path") > 1, F.struct("start", "end", (start * float(MAX_IDS)).alias("shift"), "path"))
+    lattices = matches.groupBy(*words.columns).agg(
+        F.sort_array(F.collect_list(letter)).alias("letters"), F.collect_list(edge).alias("edges")
+    )
+    steps = F.filter(_viterbi(table), lambda number: number >= _STEP)
+    ids = F.flatten(F.transform(steps, lambda step: _ids_of((step - _STEP).cast("int"), table)))
+    with settings_in_force(spark, {_GROUPS_IN_MEMORY: str(_CHARS_PER_TASK)}):
+        return checkpointed(lattices.select(*words.columns, ids.alias("ids")).hint("rebalance"))
+
+
+def _viterbi(table: PieceTable) -> Column:
+    """Fold over the positions of a word. Entry ``i`` of the state is the best path to position ``i``."""
 
+    def by_letter(path: Column, letter: Column) -> Column:
+        return F.array_append(path if table.by_merges else with_cost(path, F.lit(table.unknown_cost)), letter)
 
-def _viterbi(length: Column, by_merges: bool) -> Column:
-    """Fold over the positions of a word. Entry ``i`` of the state is the best path to position ``i``."""
+    def by_edge(path: Column, edge: Column) -> Column:
+        shift = edge["shift"]
+        if table.by_merges:
+            return F.sort_array(F.concat(path, F.transform(edge["path"], lambda number: number + shift)))
+        return F.array_append(with_cost(path, edge["path"][0]), edge["path"][1] + shift)
 
-    def extended(path: Column, edge: Column) -> Column:
-        if by_merges:
-            cost = F.sort_array(F.concat(path["cost"], F.transform(edge["cost"], lambda merge: merge + edge["start"])))
-        else:
-            cost = F.array(path["cost"][0] + edge["cost"][0])
-        return F.struct(cost.alias("cost"), F.concat(path["ids"], F.array(edge["id"])).alias("ids"))
+    def with_cost(path: Column, more: Column) -> Column:
+        return F.array_prepend(F.slice(path, 2, F.size(path)), path[0] + more)
 
     def step(best: Column, end: Column) -> Column:
-        arriving = F.filter("edges", lambda edge: edge["end"] == end)
-        return F.concat(best, F.array(F.array_min(F.transform(arriving, lambda e: extended(best[e["start"]], e)))))
+        arriving, letter = F.filter("edges", lambda edge: edge["end"] == end), F.element_at("letters", end)
+        cheapest = F.array_min(F.transform(arriving, lambda edge: by_edge(best[edge["start"]], edge)))
+        return F.array_append(best, F.least(by_letter(F.element_at(best, -1), letter), cheapest))
 
-    # A list of merges ends with infinity, so that one more merge puts a path first.
-    empty = F.array(F.struct(F.array(F.lit(math.inf if by_merges else 0.0)), F.array().cast("array<int>")))
-    empty = empty.cast("array<struct<cost: array<double>, ids: array<int>>>")
-    return F.aggregate(F.sequence(F.lit(1), length), empty, step, lambda best: F.element_at(best, -1)["ids"])
+    empty = F.lit([[_COST_END] if table.by_merges else [0.0, _COST_END]]).cast("array<array<double>>")
+    return F.aggregate(F.sequence(F.lit(1), F.size("letters")), empty, step, lambda best: F.element_at(best, -1))
 
 
 def _ids_of(step: Column, table: PieceTable) -> Column:
     fallback = F.array(F.lit(table.unknown_id))
     if table.first_byte_id is not None:
-        octets = F.regexp_extract_all(F.hex(F.col("word").substr(-step, F.lit(1))), F.lit(".."), 0)
+        letter = F.col("word").substr(F.floor(step / MAX_IDS).cast("int") + 1, F.lit(1))
+        octets = F.regexp_extract_all(F.hex(letter), F.lit(".."), 0)
         fallback = F.transform(octets, lambda octet: F.conv(octet, 16, 10).cast("int") + table.first_byte_id)
-    return F.when(step >= 0, F.array(step)).otherwise(fallback)
+    return F.when(step % MAX_IDS == _NO_PIECE, fallback).otherwise(F.array(step % MAX_IDS))
 
 
 def _split(texts: pa.Array, inseparable: np.ndarray) -> Words:
@@ -110,10 +128,12 @@ def encode(documents: DataFrame, table: PieceTable, broadcast_bytes: int = 128 <
             yield pa.record_batch([words.distinct.cast(pa.string()), np.bincount(words.codes)], ["word", "n"])
 
     counts = documents.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = checkpointed(segment(counts, table).select(F.xxhash64("word").alias("hash"), "n", "ids"))
+    words = segment(checkpointed(counts), table).select(F.xxhash64("word").alias("hash"), "n", "ids")
     least = frequent_from(words, 12 + 4 * F.size("ids"), broadcast_bytes)
     frequent = words.where(F.col("n") >= least).select("hash", "ids").toArrow().sort_by("hash")
-    shared = documents.sparkSession.sparkContext.broadcast((frequent["hash"].to_numpy(), frequent["ids"].combine_chunks()))
+    narrow = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(len(table.texts))))
+    known = frequent["hash"].to_numpy(), frequent["ids"].cast(narrow).combine_chunks()
+    shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def rare_words(texts: pa.Array) -> pa.StructArray:
         split = _split(texts, inseparable)
@@ -126,7 +146,7 @@ def encode(documents: DataFrame, table: PieceTable, broadcast_bytes: int = 128 <
         split = _split(texts, inseparable)
         hashes = hashes_of(split.distinct)
         places = positions_in(shared.value[0], hashes)
-        ids = shared.value[1].take(pa.array(places, mask=places < 0))
+        ids = shared.value[1].take(pa.array(places, mask=places < 0)).cast(pa.list_(pa.int32()))
         if joined is not None:
             rare_hashes, rare_ids = joined.flatten().flatten()
             ids = pc.coalesce(ids, rare_ids.cast(ids.type).take(pc.index_in(hashes, rare_hashes)))
@@ -139,8 +159,12 @@ def encode(documents: DataFrame, table: PieceTable, broadcast_bytes: int = 128 <
     key, joined = spare_name(), spare_name()
     keyed = documents.withColumn(key, F.xxhash64(text))
     wanted = with_fields(keyed, text, "rare array<long>", rare_words).select(key, F.explode("rare").alias("hash"))
-    found = wanted.distinct().join(words, "hash").groupBy(key).agg(F.collect_list(F.struct("hash", "ids")).alias(joined))
-    return with_fields(keyed.join(found, key, "left"), text, "ids array<int>", assemble, F.col(joined)).drop(key, joined)
+    found = wanted.distinct().join(words, "hash").groupBy(key).agg(
+        F.collect_list(F.struct("hash", "ids")).alias(joined)
+    )
+    return with_fields(
+        keyed.join(found, key, "left"), text, "ids array<int>", assemble, F.col(joined)
+    ).drop(key, joined)
 
 
 def decode(encoded: DataFrame, table: PieceTable, output: str = "text") -> DataFrame:
@@ -149,15 +173,8 @@ def decode(encoded: DataFrame, table: PieceTable, output: str = "text") -> DataF
     Null or no ids give the empty text. An id that is null or not the model's reads as the unknown piece, and bytes
     that are no UTF-8 as U+FFFD. A ``SPACE_MARK`` in the original comes back as a space, as in the model itself.
     """
-    texts = pa.array(table.texts, pa.binary())
-
-    def spell(ids: pa.Array) -> pa.StructArray:
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        data, ends = bytes_of(texts.take(np.where((flat >= 0) & (flat < len(texts)), flat, table.unknown_id)))
-        offsets = offsets_of(ids)
-        spelled = from_bytes(data, ends[offsets - offsets[0]])
-        trimmed = pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled)
-        return pa.StructArray.from_arrays([trimmed], [output])
-
-    decoded = with_fields(encoded, F.coalesce("ids", F.array()), f"`{output}` binary", spell)
-    return decoded.withColumn(output, text_of(output))
+    listed = json.dumps([base64.b64encode(text).decode() for text in table.texts])
+    texts = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    spelled = F.array_join(F.transform("ids", lambda n: F.get(texts, n)), "", table.texts[table.unknown_id].decode())
+    trimmed = F.regexp_replace(F.make_valid_utf8(spelled), r"\A ", "")
+    return encoded.withColumn(output, F.coalesce(trimmed, F.lit("")))

@@ -17,8 +17,8 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
-# A merge is numbered rank * MAX_WORD_BYTES + position, so no word may be longer.
-MAX_WORD_BYTES = 512
+# A merge is numbered (rank * MAX_WORD_BYTES + position) * MAX_IDS, so no word may be longer.
+MAX_WORD_BYTES, MAX_IDS = 512, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class PieceTable:
     costs: Mapping[str, tuple[int, list[float]]]
     texts: list[bytes]
     by_merges: bool
-    unknown_cost: list[float]
+    unknown_cost: float
     unknown_id: int
     first_byte_id: int | None
 
@@ -68,12 +68,12 @@ class PieceTable:
         """The table for pieces with these ids and scores."""
         if not by_merges:
             costs = {piece: (n, [-score]) for piece, (n, score) in scores.items()}
-            return cls(costs, texts, False, [10 + max(cost for _, (cost,) in costs.values())], unknown_id, first_byte_id)
+            return cls(costs, texts, False, 10 - min(score for _, score in scores.values()), unknown_id, first_byte_id)
         places = {score: place for place, score in enumerate(sorted({s for _, s in scores.values()}, reverse=True))}
         ranks = {piece: places[score] for piece, (_, score) in scores.items()}
         costs = {piece: (n, _merges(piece, ranks)) for piece, (n, _) in scores.items()}
         reachable = {piece: (n, merges) for piece, (n, merges) in costs.items() if len(merges) == len(piece) - 1}
-        return cls(reachable, texts, True, [], unknown_id, first_byte_id)
+        return cls(reachable, texts, True, 0.0, unknown_id, first_byte_id)
 
     def inseparable(self) -> np.ndarray:
         """For each two bytes, as a 16-bit number, whether a piece or a character may hold them side by side."""
@@ -98,6 +98,6 @@ def _merges(piece: str, ranks: Mapping[str, int]) -> list[float]:
     while pairs := [(ranks[p], n) for n in range(len(cuts) - 2) if (p := piece[cuts[n] : cuts[n + 2]]) in ranks]:
         rank, n = min(pairs)
         ready[n : n + 2] = [max(rank, *ready[n : n + 2])]
-        merges.append(float(ready[n] * MAX_WORD_BYTES + cuts[n]))
+        merges.append(float((ready[n] * MAX_WORD_BYTES + cuts[n]) * MAX_IDS))
         del cuts[n + 1]
     return merges

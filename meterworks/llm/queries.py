@@ -11,10 +11,13 @@ from meterworks.llm import embeddings, html_text, lattice, packing, quality, sec
 from meterworks.llm.katz import KatzModel
 from meterworks.llm.piece_table import PieceTable
 from meterworks.llm.texts import text_of
+from meterworks.session import session_with
 from meterworks.sources.tables import table_path
 
 TOXIC_FROM = 0.3
 SEQUENCE_TOKENS = 2048
+# For operators whose workers also hold a large table, so that they need no room for large batches beside it.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 SITE_RULES = [
     urls.SiteRule(urls.ALLOW, "com", "/"),
     urls.SiteRule(urls.BLOCK, "example.com", "/en/"),
@@ -119,6 +122,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to the text."""
     table = PieceTable.load(tokenizer_file("piece_bpe_32k.model"))
-    decoded = lattice.decode(lattice.encode(read(spark, data_dir, "documents"), table), table, "decoded")
+    documents = read(session_with(spark, SMALL_BATCHES), data_dir, "documents")
+    decoded = lattice.decode(lattice.encode(documents, table), table, "decoded")
     round_trip = (F.col("decoded") == text_of()).alias("round_trip")
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), round_trip)
