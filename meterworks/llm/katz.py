@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,8 +209,17 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
 
 
-def _token_blocks(texts: DataFrame, words: DataFrame, shared, pack: Callable[[_Tokens], list[bytes]]) -> DataFrame:
-    """Every token of ``texts(key, text)``, in blocks by shard. Rare words first fetch their counts by a join."""
+def _token_blocks(
+    texts: DataFrame,
+    words: DataFrame,
+    shared: Broadcast[_Unigrams],
+    route: Callable[[_Tokens], np.ndarray],
+    pack: Callable[[_Tokens], list[bytes]],
+) -> DataFrame:
+    """Every token of ``texts(key, text)``, in blocks by ``route``. Rare words first fetch their counts by a join.
+
+    A token's route depends on that token alone, so a task that is run again sends it to the same place.
+    """
 
     def occurrences(batches: Iterator[pa.RecordBatch], rare: bool) -> Iterator[_Tokens]:
         for keys, batch_texts in (batch.columns for batch in batches):
@@ -222,8 +232,8 @@ def _token_blocks(texts: DataFrame, words: DataFrame, shared, pack: Callable[[_T
 
     def blocks(parts: Iterable[_Tokens]) -> Iterator[pa.RecordBatch]:
         for tokens in (part for part in parts if len(part.word)):
-            shards = shared.value.shards(tokens)
-            order = np.argsort(shards.astype(np.min_scalar_type(shared.value.n_shards)), kind="stable")
+            shards = route(tokens)
+            order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
             starts = _run_starts(shards[order])
             packed = [pack(tokens[chosen]) for chosen in np.split(order, starts[1:])]
             yield pa.record_batch([shards[order[starts]].astype(np.int32), pa.array(packed)], ["shard", "block"])
@@ -277,13 +287,14 @@ class KatzModel:
         """Add ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, ``base_score`` and ``score``.
 
         ``score`` is the log10 probability of the whole text, and always finite. ``base_score`` is that under add-one
-        word counts. A null text counts as empty, and has one token. Equal texts get equal scores, whatever their
-        ids. A model of no documents scores every text 0. Other columns stay, unless they have the name of a result.
+        word counts. A null text counts as empty, and has one token. Each row is scored by its own text, even if
+        its ``doc_id`` is null or repeated. A model of no documents scores every text 0. Other columns stay, unless
+        they have the name of a result.
         """
         key = spare_name()
-        documents = documents.withColumn(key, F.xxhash64(text_of()))
+        documents = documents.withColumn(key, F.xxhash64("doc_id", text_of()))
         sums = self._shard_sums(documents.select(F.col(key).alias("key"), text_of()))
-        # Equal texts share a key, so their sums are added up together, and divided by their number.
+        # Repeated rows share a key, so their sums are added up together, and divided by their number.
         sums = sums.unionByName(documents.select(F.col(key).alias("key"), F.lit(1).alias("copies")), True)
         figures = {name: F.sum(name) / F.sum("copies") for name in ("n_tokens", "n_known", "base_score", "score")}
         figures |= {name: figures[name].cast("long") for name in ("n_tokens", "n_known")}
@@ -303,7 +314,10 @@ class KatzModel:
 
     def _count_pairs(self, documents: DataFrame) -> DataFrame:
         """A row for each shard. Pairs are added up before the shuffle, and again as their blocks come in."""
-        shard_tokens = self._unigrams.shard_tokens
+        shared, shard_tokens = self._shared, self._unigrams.shard_tokens
+
+        def pack(tokens: _Tokens) -> list[bytes]:
+            return _pack(*vars(_summed([tokens])).values())
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, rows in groupby(_rows(batches), lambda row: row["shard"]):
@@ -318,7 +332,7 @@ class KatzModel:
                 yield pa.record_batch(columns, ["shard", "block", "tokens", "n_with_count"])
 
         texts = documents.select(F.lit(1).cast("long"), text_of())
-        blocks = _token_blocks(texts, self._table("words"), self._shared, lambda t: _pack(*vars(_summed([t])).values()))
+        blocks = _token_blocks(texts, self._table("words"), shared, lambda tokens: shared.value.shards(tokens), pack)
         schema = f"{_BLOCKS}, tokens long, n_with_count array<long>"
         return blocks.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, schema)
 
@@ -356,7 +370,17 @@ class KatzModel:
 
     def _shard_sums(self, texts: DataFrame) -> DataFrame:
         """Each shard's share of the figures of each text. A task holds one shard, and its tokens stream past it."""
-        shared, factors = self._shared, self._pair_factors()
+        shared, factors, n_shards = self._shared, self._pair_factors(), self._unigrams.n_shards
+        # A shard that very frequent pairs crowd is copied to several lanes, among which the texts are dealt.
+        n_lanes = F.ceil(F.col("tokens") / (2 * self._unigrams.shard_tokens)).alias("lanes")
+        crowded = checkpointed(self._table("pairs").select("shard", n_lanes).where("lanes > 1"))
+        lanes = np.ones(n_shards, np.uint32)
+        for shard, count in crowded.collect():
+            lanes[shard] = count
+
+        def route(tokens: _Tokens) -> np.ndarray:
+            shards = shared.value.shards(tokens)
+            return shards + n_shards * (_scrambled(tokens.key) % lanes[shards])
 
         def pack(tokens: _Tokens) -> list[bytes]:
             starts = _run_starts(tokens.key)
@@ -364,7 +388,7 @@ class KatzModel:
 
         def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             unigrams, nothing = shared.value, np.zeros(0, np.int64)
-            for _, rows in groupby(_rows(batches), lambda row: (row["shard"], row["lane"])):
+            for _, rows in groupby(_rows(batches), lambda row: row["shard"]):
                 stored, bigrams = {"pairs": [nothing] * 4, "contexts": [nothing] * 3}, None
                 for row in rows:
                     if row["kind"] in stored:
@@ -379,14 +403,10 @@ class KatzModel:
                     sums = (np.add.reduceat(figure, runs.cumsum() - runs) for figure in figures)
                     yield pa.record_batch([keys, runs, *sums], ["key", "n_tokens", "n_known", "base_score", "score"])
 
-        # A shard that very frequent pairs crowd is copied to several lanes, which share its tokens.
-        n_lanes = F.ceil(F.col("tokens") / (2 * self._unigrams.shard_tokens)).alias("lanes")
-        crowded = checkpointed(self._table("pairs").select("shard", n_lanes).where("lanes > 1"))
-        lanes = F.coalesce("lanes", F.lit(1))
-        tokens = _token_blocks(texts, self._table("words"), shared, pack).join(crowded, "shard", "left")
-        rows = tokens.select("shard", F.pmod(F.xxhash64("block"), lanes).alias("lane"), F.lit("tokens").alias("kind"), "block")
+        rows = _token_blocks(texts, self._table("words"), shared, route, pack).withColumn("kind", F.lit("tokens"))
+        last_lane = F.col("shard") + (F.coalesce("lanes", F.lit(1)) - 1) * n_shards
+        copies = F.explode(F.sequence("shard", last_lane.cast("int"), F.lit(n_shards)))
         for name in ("pairs", "contexts"):
-            stored = self._table(name).join(crowded, "shard", "left")
-            rows = rows.union(stored.select("shard", F.explode(F.sequence(F.lit(0), lanes - 1)), F.lit(name), "block"))
-        rows = rows.repartition("shard", "lane").sortWithinPartitions("shard", "lane", F.col("kind") == "tokens")
+            rows = rows.union(self._table(name).join(crowded, "shard", "left").select(copies, "block", F.lit(name)))
+        rows = rows.repartition("shard").sortWithinPartitions("shard", F.col("kind") == "tokens")
         return rows.mapInArrow(evaluate, _SUMS)

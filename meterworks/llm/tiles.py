@@ -37,7 +37,9 @@ def deal_into_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     return dealt.select(*members.columns, tile.alias("tile"), side.alias("side"))
 
 
-def map_tiles(tiles: DataFrame, compare: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+def map_tiles(
+    tiles: DataFrame, compare: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
+) -> DataFrame:
     """Call ``compare(rows, starts)`` on runs of whole tiles. Tile ``i`` is ``rows[starts[i]:starts[i + 1]]``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,4 +53,5 @@ def map_tiles(tiles: DataFrame, compare: Callable[[pa.RecordBatch, np.ndarray],
         for rows in unfinished:
             yield compare(rows, np.array([0, len(rows)]))
 
-    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(run, schema)
+    # With the members in a fixed order, a task that is run again chooses the same links to stand for a component.
+    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "node").mapInArrow(run, schema)
