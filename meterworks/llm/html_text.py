@@ -27,6 +27,7 @@ _BLOCKS = _DIVISIONS | set(
 )
 _UNREAD = set("button canvas iframe noscript object script select style svg template textarea title".split())
 _FURNITURE = {"aside", "dialog", "footer", "menu", "nav"}
+_HEADERS = {"header", "page-header", "site-header"}
 # Start tags that end these open elements without an end tag.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -106,10 +107,13 @@ class _Page(HTMLParser):
     def _enter(self, tag: str, attrs: dict) -> None:
         parent = self._path
         labelled = tag not in ("body", "main") and _is_labelled_furniture(attrs)
-        furniture = labelled or tag in _FURNITURE or tag == "form" or tag == "header" and not parent.in_article
+        is_header = not _HEADERS.isdisjoint([tag, attrs.get("id"), *(attrs.get("class") or "").split()])
+        furniture = labelled or tag in _FURNITURE or tag == "form" or is_header and not parent.in_article
         step = tag, furniture, re.sub(r"\d+", "", attrs.get("class") or "") if tag in _DIVISIONS else ""
         if step not in parent.children:
-            parent.children[step] = _Path(parent, tag, len(self.paths), parent.in_article or tag == "article", furniture)
+            parent.children[step] = _Path(
+                parent, tag, len(self.paths), parent.in_article or tag == "article", furniture
+            )
             self.paths.append(parent.children[step])
         self._path = parent.children[step]
         self._open[tag] += 1
@@ -175,10 +179,15 @@ def _smoothed(paths: list[_Path], ratios: np.ndarray, decay: float) -> np.ndarra
 
 
 def main_text(html: str, threshold: float = 0.4, decay: float = 0.5) -> str:
-    """The blocks of one page whose path has at least ``threshold`` times the best score, one block to a line."""
+    """The blocks of one page whose path has at least ``threshold`` times the best score, one block to a line.
+
+    Where the page marks an ``article``, the paths outside it score less by ``decay``.
+    """
     page = _Page(html)
     ratios = _ratios(page.paths)
     scores = _smoothed(page.paths, ratios, decay).prod(axis=1) ** 0.25 * (ratios[:, 0] > 0)
+    if any(path.in_article and scores[path.number] for path in page.paths):
+        scores *= [1 if path.in_article else decay for path in page.paths]
     chosen = (scores > 0) & (scores >= threshold * scores.max())
     return "\n".join(text for path, text in page.blocks if chosen[path.number])
 

@@ -33,11 +33,12 @@ MENU = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9))
         ("<p> a\n\t b&nbsp;&amp;&#233;&#x1F600; &lt;p&gt; c<i>d</i> <a href=x>e</a></p>", "a b &é😀 <p> cd e"),
         (f"<article><h1></h1><p></p></article><div class=ad>{CHATTER}</div><footer>x</footer>", ""),
         (f"<article><p>Hi</p></article><footer>{CHATTER}</footer>", "Hi"),
+        (f'<div id="header">{CHATTER}</div><p>We are closed, sorry.</p><article>{FIRST}</article>', FIRST),
         ("no markup at all", "no markup at all"),
         ("</div></p><![if x]><p>one<p>two <b", "one\ntwo"),
         ("<div>" * 5_000 + "deep", "deep"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_the_article_and_nothing_else(html, expected):
     assert main_text(html) == expected
