@@ -7,9 +7,7 @@ over it. The words' ids are then put together again in the order of each text.
 
 from __future__ import annotations
 
-import base64
-import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +29,7 @@ from meterworks.llm.texts import (
     text_of,
     with_fields,
 )
+from meterworks.operators.skew import lookup
 from meterworks.session import checkpointed, settings_in_force
 
 # A path is one array of numbers: its cost, then _COST_END, then _STEP + position * MAX_IDS + id for each piece.
@@ -112,14 +111,18 @@ def _split(texts: pa.Array, inseparable: np.ndarray) -> Words:
     return Words.of(from_bytes(data, cuts), np.searchsorted(cuts, offsets))
 
 
-def encode(documents: DataFrame, table: PieceTable, broadcast_bytes: int = 128 << 20) -> DataFrame:
+def encode(
+    documents: DataFrame, table: PieceTable, broadcast_bytes: int = 128 << 20, also_decode: bool = False
+) -> DataFrame:
     """Add ``ids``, the pieces of each whole ``text``. A null or empty text has none.
 
     The ids of the most frequent words are broadcast, up to ``broadcast_bytes``, and those of all other words are
     joined to the documents. A run of over ``MAX_WORD_BYTES`` in which pieces could span every cut is segmented in
     parts; it still decodes exactly. Repeated rows stay. Other columns stay, except one named ``ids``.
+
+    ``also_decode`` adds ``decoded``, as ``decode`` would, without sending the ids to a worker a second time.
     """
-    inseparable = table.inseparable()
+    inseparable, spell = table.inseparable(), _speller(table)
     spaced = F.replace(text_of(), F.lit(SPACE_MARK), F.lit(" "))
     text = F.concat(F.when(F.octet_length("text") > 0, " ").otherwise(""), spaced)
 
@@ -140,7 +143,7 @@ def encode(documents: DataFrame, table: PieceTable, broadcast_bytes: int = 128 <
         hashes = hashes_of(split.distinct)
         is_rare = (positions_in(shared.value[0], hashes) < 0)[split.codes]
         offsets = np.concatenate([[0], is_rare.cumsum()])[split.offsets].astype(np.int32)
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, hashes[split.codes[is_rare]])], ["rare"])
+        return _fields({"rare": pa.ListArray.from_arrays(offsets, hashes[split.codes[is_rare]])})
 
     def assemble(texts: pa.Array, joined: pa.Array | None = None) -> pa.StructArray:
         split = _split(texts, inseparable)
@@ -151,20 +154,18 @@ def encode(documents: DataFrame, table: PieceTable, broadcast_bytes: int = 128 <
             rare_hashes, rare_ids = joined.flatten().flatten()
             ids = pc.coalesce(ids, rare_ids.cast(ids.type).take(pc.index_in(hashes, rare_hashes)))
         ids = ids.take(split.codes)
-        offsets = offsets_of(ids)[split.offsets].astype(np.int32)
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, ids.flatten())], ["ids"])
+        ids = pa.ListArray.from_arrays(offsets_of(ids)[split.offsets].astype(np.int32), ids.flatten())
+        return _fields({"ids": ids, "decoded": spell(ids)} if also_decode else {"ids": ids})
 
+    fields = "ids array<int>" + ", decoded string" * also_decode
     if least <= 1:
-        return with_fields(documents, text, "ids array<int>", assemble)
+        return with_fields(documents, text, fields, assemble)
     key, joined = spare_name(), spare_name()
     keyed = documents.withColumn(key, F.xxhash64(text))
     wanted = with_fields(keyed, text, "rare array<long>", rare_words).select(key, F.explode("rare").alias("hash"))
-    found = wanted.distinct().join(words, "hash").groupBy(key).agg(
-        F.collect_list(F.struct("hash", "ids")).alias(joined)
-    )
-    return with_fields(
-        keyed.join(found, key, "left"), text, "ids array<int>", assemble, F.col(joined)
-    ).drop(key, joined)
+    found = wanted.distinct().join(words, "hash").groupBy(key)
+    found = found.agg(F.collect_list(F.struct("hash", "ids")).alias(joined))
+    return with_fields(lookup(keyed, found, [key], "left"), text, fields, assemble, F.col(joined)).drop(key, joined)
 
 
 def decode(encoded: DataFrame, table: PieceTable, output: str = "text") -> DataFrame:
@@ -173,8 +174,24 @@ def decode(encoded: DataFrame, table: PieceTable, output: str = "text") -> DataF
     Null or no ids give the empty text. An id that is null or not the model's reads as the unknown piece, and bytes
     that are no UTF-8 as U+FFFD. A ``SPACE_MARK`` in the original comes back as a space, as in the model itself.
     """
-    listed = json.dumps([base64.b64encode(text).decode() for text in table.texts])
-    texts = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
-    spelled = F.array_join(F.transform("ids", lambda n: F.get(texts, n)), "", table.texts[table.unknown_id].decode())
-    trimmed = F.regexp_replace(F.make_valid_utf8(spelled), r"\A ", "")
-    return encoded.withColumn(output, F.coalesce(trimmed, F.lit("")))
+    spell, ids = _speller(table), F.coalesce("ids", F.array())
+    decoded = with_fields(encoded, ids, f"`{output}` binary", lambda part: _fields({output: spell(part)}))
+    return decoded.withColumn(output, text_of(output))
+
+
+def _speller(table: PieceTable) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of ids to the bytes that they spell, without the space that encoding put in front."""
+    texts, unknown_id = pa.array(table.texts, pa.binary()), table.unknown_id
+
+    def spell(ids: pa.Array) -> pa.Array:
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        data, ends = bytes_of(texts.take(np.where((flat >= 0) & (flat < len(texts)), flat, unknown_id)))
+        offsets = offsets_of(ids)
+        spelled = from_bytes(data, ends[offsets - offsets[0]])
+        return pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled)
+
+    return spell
+
+
+def _fields(columns: dict[str, pa.Array]) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -31,11 +31,11 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library, table, br
     rows = [(n, "".join(draw.choices(parts, k=30))) for n in range(150)]
     rows += [(200 + n, "a" + sign * n + "b") for sign in " =l" for n in range(40)]
     rows += [row for row in ODD_ROWS if row[0] != 907]
-    encoded = lattice.encode(documents(spark, rows, ("ids", "rare", "hash")), table, broadcast_bytes)
-    found = lattice.decode(encoded, table, "decoded").select("text", "ids", "decoded").collect()
+    encoded = lattice.encode(documents(spark, rows, ("ids", "rare", "hash")), table, broadcast_bytes, True)
+    found = lattice.decode(encoded, table, "again").select("text", "ids", "decoded", "again").collect()
     assert len(found) == len(rows)
     assert [row.text for row in found if row.ids != library.encode(row.text or "")] == []
-    assert all(row.decoded == (row.text or "") for row in found)
+    assert all(row.decoded == row.again == (row.text or "") for row in found)
 
 
 def test_an_endless_word_still_round_trips(spark, table):
