@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterworks.operators.skew import lookup
 from meterworks.session import briefly_checkpointed, checkpointed
 
 
@@ -20,7 +21,7 @@ def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     roots = _stars(links).select(F.col("high").alias("node"), F.col("low").alias("root"))
     members = roots.union(roots.select("root", "root").distinct()).join(nodes.select("node", "first_id"), "node")
     smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    linked = checkpointed(members.join(smallest, "root").select("node", "component_id"))
+    linked = checkpointed(lookup(members, smallest, ["root"]).select("node", "component_id"))
     return nodes.join(linked, "node", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))
 
 
@@ -42,13 +43,14 @@ def _parents(links: DataFrame, node: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its least neighbour."""
-    return links.join(_parents(links, "low"), "low", "left").select("high", F.coalesce("parent", "low").alias("low"))
+    joined = lookup(links, _parents(links, "low"), ["low"], "left")
+    return joined.select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the least of them."""
     moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    joined = links.join(_parents(links, "high"), "high")
+    joined = lookup(links, _parents(links, "high"), ["high"])
     return joined.select(moved.alias("high"), F.col("parent").alias("low")).distinct()
 
 

@@ -21,6 +21,7 @@ from meterworks.llm.components import merge_roots, smallest_ids
 from meterworks.llm.golay import INDEX_BITS, TOLERANCE, fuzzy_keys
 from meterworks.llm.texts import HASH_SEED, as_bytes, spare_name, text_of, with_fields
 from meterworks.llm.tiles import deal_into_tiles, map_tiles
+from meterworks.operators.skew import lookup
 from meterworks.session import checkpointed
 
 # The first bit and the width of each segment.
@@ -105,7 +106,7 @@ def near_duplicates(
     members = nodes.select("node").repartition(tasks, "node").mapInArrow(spread, "bucket int, node long")
     tiles = deal_into_tiles(members, block_rows)
     links = map_tiles(tiles, lambda rows, starts: _verified_links(rows, starts, max_distance), "a long, b long")
-    grouped = prints.join(smallest_ids(nodes, links), "node")
+    grouped = lookup(prints, smallest_ids(nodes, links), ["node"])
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
@@ -123,4 +124,6 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     kept = keyed.join(winners.where(F.col(copy) == 1), key, "left_semi")
     repeated = keyed.join(winners.where(F.col(copy) > 1), key, "left_semi").dropDuplicates([key])
     has_repeats = not winners.where(F.col(copy) > 1).isEmpty()
-    return (kept.unionByName(repeated) if has_repeats else kept).select(*(documents[name] for name in documents.columns))
+    return (
+        kept.unionByName(repeated) if has_repeats else kept
+    ).select(*(documents[name] for name in documents.columns))
