@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.llm.guesses import MIN_WORD, Guesser
-from meterworks.llm.texts import slices, split_words, text_of, with_fields
+from meterworks.llm.texts import frequent_from, slices, split_words, text_of, with_fields
+from meterworks.session import briefly_checkpointed
 
 Span = tuple[int, int, str, float]
 
@@ -53,8 +54,8 @@ PLACEHOLDERS = (
 ).split()
 
 
-def common_words(documents: DataFrame, top: int = 30_000) -> list[str]:
-    """The ``top`` most frequent words of letters, in lower case, most frequent first and ties by spelling.
+def common_words(documents: DataFrame, most: int = 50_000) -> list[str]:
+    """Up to ``most`` of the most frequent words of letters, in lower case, most frequent first and ties by spelling.
 
     Texts that may hold a secret are left out, so that a secret which is copied often does not become a cheap word.
     """
@@ -70,7 +71,9 @@ def common_words(documents: DataFrame, top: int = 30_000) -> list[str]:
 
     counts = documents.select(text_of()).mapInArrow(count, "word string, n long")
     totals = counts.where(F.length("word").between(MIN_WORD, 24)).groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in totals.orderBy(F.desc("n"), "word").limit(top).collect()]
+    with briefly_checkpointed(totals) as totals:
+        frequent = totals.where(F.col("n") >= frequent_from(totals, F.lit(1), most)).toArrow()
+    return frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
 def spans_in(text: str, guesser: Guesser, min_bits: float) -> list[Span]:
