@@ -11,13 +11,13 @@ from meterworks.llm import embeddings, html_text, lattice, packing, quality, sec
 from meterworks.llm.katz import KatzModel
 from meterworks.llm.piece_table import PieceTable
 from meterworks.llm.texts import text_of
-from meterworks.session import session_with
+from meterworks.session import session_with, settings_in_force
 from meterworks.sources.tables import table_path
 
 TOXIC_FROM = 0.3
 SEQUENCE_TOKENS = 2048
-# For operators whose workers also hold a large table, so that they need no room for large batches beside it.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+# Lowered for operators whose workers hold a large table of words, and have little room for batches beside it.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SITE_RULES = [
     urls.SiteRule(urls.ALLOW, "com", "/"),
     urls.SiteRule(urls.BLOCK, "example.com", "/en/"),
@@ -75,7 +75,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_plan(documents: DataFrame) -> DataFrame:
     """The place of every piece of the documents, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(documents, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    with settings_in_force(documents.sparkSession, {BATCH_BYTES: "8m"}):
+        return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to the text."""
     table = PieceTable.load(tokenizer_file("piece_bpe_32k.model"))
-    documents = read(session_with(spark, SMALL_BATCHES), data_dir, "documents")
+    documents = read(session_with(spark, {BATCH_BYTES: "8m"}), data_dir, "documents")
     decoded = lattice.encode(documents, table, also_decode=True)
     round_trip = (F.col("decoded") == text_of()).alias("round_trip")
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), round_trip)
