@@ -16,6 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterworks.operators.skew import lookup
 from meterworks.session import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
@@ -87,18 +88,18 @@ def mine_rules(
     Rows with a null teach nothing. A repeated URL counts once, as blocked if any row says so.
     """
     urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("blocked"))
-    urls = checkpointed(urls.withColumn("tokens", tokens_of(F.col("url"))))
+    urls = checkpointed(urls.select(F.md5("url").alias("url_id"), "blocked", tokens_of(F.col("url")).alias("tokens")))
     n_blocked = urls.where("blocked").count()
     least = max(min_urls, math.ceil(min_support * n_blocked), 1)
     if n_blocked < least:
         return labelled.sparkSession.range(0).select(F.from_json(F.lit("{}"), RULES).alias("rule")).select("rule.*")
 
-    postings = urls.select("url", "blocked", F.explode("tokens").alias("token"))
+    postings = urls.select("url_id", "blocked", F.explode("tokens").alias("token"))
     frequent = checkpointed(_measured(postings, "token").where(F.col("support") >= least))
     ranked = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    baskets = postings.where("blocked").join(frequent, "token").groupBy("url").agg(ranked.alias("ranked"))
+    baskets = postings.where("blocked").join(frequent, "token").groupBy("url_id").agg(ranked.alias("ranked"))
     baskets = checkpointed(baskets.select(F.slice("ranked.token", 1, basket_tokens).alias("items")))
-    # FP-growth rounds its share of the baskets up to a count, so half a basket less gives exactly ``least``.
+    # FP-growth raises its share of the baskets to a whole count, so half a basket less gives exactly ``least``.
     miner = FPGrowth(minSupport=(least - 0.5) / max(baskets.count(), least))
     itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= rule_tokens)
 
@@ -118,9 +119,13 @@ def _measured(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with every rule whose tokens are all among the row's ``tokens``."""
-    candidates = rows.withColumn("key", F.explode("tokens")).join(rules, "key")
-    return candidates.where(F.size(F.array_except("rule_tokens", "tokens")) == 0)
+    """Each row with every rule whose tokens are all among the row's ``tokens``.
+
+    The index is probed under a hash of the tokens, so a long URL is not copied for each of them.
+    """
+    rows = rows.withColumn("basket", F.xxhash64("tokens"))
+    candidates = rows.select("basket", F.explode("tokens").alias("key")).join(rules, "key").distinct()
+    return lookup(rows, candidates, ["basket"]).where(F.size(F.array_except("rule_tokens", "tokens")) == 0)
 
 
 def apply_mined_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -133,7 +138,7 @@ def apply_mined_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     surest = F.max(F.struct("confidence", "support", F.array_join("rule_tokens", " ").alias("rule")))
     found = _matches(distinct, rules).groupBy("url").agg(surest.alias("surest"))
     found = found.select("url", F.col("surest.rule").alias("mined_rule"), "surest.confidence")
-    return urls.drop("mined_rule", "confidence").join(found, "url", "left")
+    return lookup(urls.drop("mined_rule", "confidence"), found, ["url"], "left")
 
 
 def filter_urls(urls: DataFrame, site_rules: Iterable[SiteRule], labelled: DataFrame | None = None) -> DataFrame:

@@ -4,10 +4,12 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterworks.llm import urls
 from meterworks.llm.queries import SITE_RULES
+from meterworks.session import settings_in_force
 from tests.frames import frame, tuples
 from tests.llm.corpus import in_order
 
@@ -61,13 +63,16 @@ def test_mined_rules_equal_trying_every_combination(spark):
     assert [rule for rule, _ in sorted(minimal)] == [["host:free", "path:bets"], ["host:pills"]]
 
 
-def test_mined_rules_judge_what_the_list_leaves_open(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_mined_rules_judge_what_the_list_leaves_open(spark, broadcast_bytes):
     very_long = "http://free.io/" + "/".join(f"w{n}x" for n in range(20_000)) + "/bets"
     expected = [("http://free.io/bets", "block")] * 2 + [("http://free.io/maps", "allow"), (very_long, "block")]
     expected += [("http://pills.com/", "allow"), ("http://pills.io/", "block"), (None, "allow"), ("", "allow")]
     pages = frame(spark, "url STRING", expected).withColumns({n: F.lit(1) for n in ("verdict", "tokens", "mined_rule")})
-    judged = urls.filter_urls(pages, SITE_RULES, frame(spark, "url STRING, blocked BOOLEAN", labelled_urls()))
-    assert tuples(judged, "url", "verdict") == in_order(expected)
+    labelled = frame(spark, "url STRING, blocked BOOLEAN", [*labelled_urls(), (very_long, True)])
+    with settings_in_force(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        judged = urls.filter_urls(pages, SITE_RULES, labelled)
+        assert tuples(judged, "url", "verdict") == in_order(expected)
     assert not re.search("Python|Arrow|Pandas", judged._jdf.queryExecution().executedPlan().toString())
 
 
