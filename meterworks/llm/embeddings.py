@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from meterworks.llm.components import merge_roots, smallest_ids
 from meterworks.llm.texts import offsets_of, with_fields
 from meterworks.llm.tiles import LEFT, RIGHT, deal_into_tiles, map_tiles
+from meterworks.operators.skew import lookup
 from meterworks.session import checkpointed
 
 
@@ -101,10 +102,11 @@ def near_duplicates(
     nodes = checkpointed(keyed.withColumn("node", F.monotonically_increasing_id()))
 
     members = nodes.select("node", "label", F.size("embedding").alias("width"), F.posexplode("keys"))
-    members = members.select(F.xxhash64("label", "width", "pos", "col").alias("bucket"), "node", F.col("pos").alias("table"))
+    bucket = F.xxhash64("label", "width", "pos", "col")
+    members = members.select(bucket.alias("bucket"), "node", F.col("pos").alias("table"))
     # A vector travels only to the buckets in which it is not alone.
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    tiles = deal_into_tiles(checkpointed(members.join(shared, "bucket", "left_semi")), block_rows)
+    tiles = deal_into_tiles(checkpointed(lookup(members, shared, ["bucket"], "left_semi")), block_rows)
     tiles = tiles.join(nodes.select("node", "copies", "keys", "embedding"), "node")
     schema = "a long, b long, n_links long"
     links = checkpointed(map_tiles(tiles, lambda *run: _verified_links(*run, threshold, n_tables), schema))
