@@ -64,7 +64,9 @@ class _Encoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
 
     def _each(self, words: np.ndarray) -> list[bytes]:
-        found = self._tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
+        found = self._tokenizer.encode(
+            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
+        )
         data = np.array(found.ids, _ID).tobytes()
         starts = np.searchsorted(found.word_ids, np.arange(len(words) + 1)) * _ID.itemsize
         return [data[start:stop] for start, stop in pairwise(starts.tolist())]

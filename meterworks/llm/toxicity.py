@@ -98,7 +98,7 @@ def train(
 ) -> ToxicityModel:
     """Learn ``labels(doc_id, toxic)`` from the texts of at most ``max_rows`` labelled documents, chosen by hash.
 
-    The model reads at most ``max_terms`` terms, so the driver holds at most ``max_rows * max_terms`` counts. A term
+    The model reads at most ``max_terms`` terms, so at most ``max_rows * max_terms`` counts are collected. A term
     needs ``min_evidence`` in a likelihood-ratio test against the labels. Null labels and ids teach nothing, an id
     with both labels counts as toxic, and copies of a text count once. Without labels, every text scores near 0.
     """

@@ -47,7 +47,9 @@ def test_fingerprints_within_the_distance_share_a_bucket(distance):
     draw = random.Random(distance)
     for _ in range(500):
         one = draw.getrandbits(64)
-        pair = np.array([one, one ^ sum(1 << bit for bit in draw.sample(range(64), distance))], np.uint64).view(np.int64)
+        pair = np.array(
+            [one, one ^ sum(1 << bit for bit in draw.sample(range(64), distance))], np.uint64
+        ).view(np.int64)
         found = [{int(b) for keys, _ in simhash.buckets(pair[[n]], distance) for b in keys} for n in (0, 1)]
         assert found[0] & found[1]
 

@@ -22,7 +22,9 @@ def fewest_by_trying_all(lengths, capacity):
         options = []
         for item in (n for n in range(len(lengths)) if left >> n & 1):
             bins, load = best(left ^ 1 << item)
-            options.append((bins, load + lengths[item]) if load + lengths[item] <= capacity else (bins + 1, lengths[item]))
+            options.append(
+                (bins, load + lengths[item]) if load + lengths[item] <= capacity else (bins + 1, lengths[item])
+            )
         return min(options, default=(0, capacity))
 
     return best((1 << len(lengths)) - 1)[0]
@@ -32,7 +34,9 @@ def test_the_search_finds_the_optimum_and_often_beats_best_fit():
     draw, wins = random.Random(0), 0
     for _ in range(300):
         capacity = draw.choice([7, 20, 60, 101])
-        lengths = [draw.randint(*draw.choice([(1, capacity), *[(capacity // 5, capacity // 2)] * 5])) for _ in range(11)]
+        lengths = [
+            draw.randint(*draw.choice([(1, capacity), *[(capacity // 5, capacity // 2)] * 5])) for _ in range(11)
+        ]
         bins = fewest_bins(lengths, capacity, 10**6)
         assert sorted(sum(bins, ())) == sorted(lengths) and max(map(sum, bins)) <= capacity
         assert fewest_possible(lengths, capacity) <= len(bins) == fewest_by_trying_all(lengths, capacity)

@@ -60,5 +60,5 @@ def test_spans_are_listed_and_digested(spark, data_dir):
 def test_toxicity_is_found_in_held_out_documents_of_the_given_tables(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = queries.toxicity_scores(spark, data_dir).join(queries.read(spark, data_dir, "labels"), "doc_id")
-    counts = {(toxic, predicted): n for toxic, predicted, n in tuples(scored.where("held_out").groupBy("toxic", "predicted").count())}
-    assert counts[1, 1] >= 0.85 * (counts[1, 1] + counts.get((1, 0), 0)) and counts.get((0, 1), 0) <= 0.01 * counts[0, 0]
+    flagged = dict(tuples(scored.where("held_out").groupBy("toxic").avg("predicted")))
+    assert flagged[1] >= 0.85 and flagged[0] <= 0.005

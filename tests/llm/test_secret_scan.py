@@ -31,14 +31,18 @@ def test_dynamic_programming_equals_trying_every_segmentation():
 
         @cache
         def cheapest(start):
-            by_force = [(stop, sum(map(brute_force_bits, value[start:stop]))) for stop in range(start + 1, len(value) + 1)]
+            by_force = [
+                (stop, sum(map(brute_force_bits, value[start:stop]))) for stop in range(start + 1, len(value) + 1)
+            ]
             options = by_force + [(stop, bits) for first, stop, bits in matches if first == start]
             return min((SEGMENT_BITS + bits + cheapest(stop) for stop, bits in options), default=0)
 
         assert GUESSER.bits(value) == pytest.approx(cheapest(0))
 
 
-@pytest.mark.parametrize("value", ["P@ssw0rdSUMMER", "1987-06-21", "zxcvbnm,./", "1qazxsw2", "k9k9k9k9k9k9", "mnopqrstu"])
+@pytest.mark.parametrize(
+    "value", ["P@ssw0rdSUMMER", "1987-06-21", "zxcvbnm,./", "1qazxsw2", "k9k9k9k9k9k9", "mnopqrstu"]
+)
 def test_patterns_are_far_cheaper_than_brute_force(value):
     assert GUESSER.bits(value) < min(30, 0.8 * sum(map(brute_force_bits, value)))
 
