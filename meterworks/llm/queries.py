@@ -123,7 +123,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to the text."""
     table = PieceTable.load(tokenizer_file("piece_bpe_32k.model"))
-    documents = read(session_with(spark, {BATCH_BYTES: "8m"}), data_dir, "documents")
+    documents = read(session_with(spark, {BATCH_BYTES: "2m"}), data_dir, "documents")
     decoded = lattice.encode(documents, table, also_decode=True)
     round_trip = (F.col("decoded") == text_of()).alias("round_trip")
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), round_trip)
