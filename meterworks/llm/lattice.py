@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,6 +112,14 @@ def _split(texts: pa.Array, inseparable: np.ndarray) -> Words:
     return Words.of(from_bytes(data, cuts), np.searchsorted(cuts, offsets))
 
 
+def _broadcast_ids(words: DataFrame, n_ids: int) -> Broadcast[tuple[np.ndarray, pa.Array]]:
+    """The words' hashes in order, and their ids. Spark sorts and narrows them, so that they are copied only once."""
+    narrow = F.col("ids").cast("array<short>" if n_ids <= 2**15 else "array<int>")
+    hashes, ids = words.select("hash", narrow).orderBy("hash").toArrow().combine_chunks().columns
+    ids = ids.chunk(0) if len(ids) else pa.array([], ids.type)
+    return words.sparkSession.sparkContext.broadcast((hashes.to_numpy(), ids))
+
+
 def encode(
     documents: DataFrame, table: PieceTable, broadcast_bytes: int = 128 << 20, also_decode: bool = False
 ) -> DataFrame:
@@ -133,10 +142,7 @@ def encode(
     counts = documents.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = segment(checkpointed(counts), table).select(F.xxhash64("word").alias("hash"), "n", "ids")
     least = frequent_from(words, 12 + 4 * F.size("ids"), broadcast_bytes)
-    frequent = words.where(F.col("n") >= least).select("hash", "ids").toArrow().sort_by("hash")
-    narrow = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(len(table.texts))))
-    known = frequent["hash"].to_numpy(), frequent["ids"].cast(narrow).combine_chunks()
-    shared = documents.sparkSession.sparkContext.broadcast(known)
+    shared = _broadcast_ids(words.where(F.col("n") >= least), len(table.texts))
 
     def rare_words(texts: pa.Array) -> pa.StructArray:
         split = _split(texts, inseparable)
