@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks import plans
 from meterworks.catalog import find_all_tables
-from meterworks.jobs import exports, ingest, landing, revisions, rollups
+from meterworks.jobs import chains, exports, ingest, landing, revisions, rollups
 from meterworks.operators.rollups import sql_over_readings
-from meterworks.schemas import EXPORT, LINE, METER, TABLES
+from meterworks.schemas import EXPORT, HOUSEHOLD_METER, LINE, METER, TABLES
 from meterworks.session import build_session
+from meterworks.sinks.warehouse import Warehouse
 from meterworks.sources.bundles import read_daily_bundles, read_history_bundles
 from meterworks.sources.drop_folder import LISTING_COLUMNS, list_drop_folder, read_daily_exports, read_history_exports
 from meterworks.sources.tables import scan_landing, scan_table
@@ -33,6 +34,10 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "landing folder"},
     "--lake": {"required": True, "help": "lake folder"},
     "--revisions": {"required": True, "help": "Parquet path of the provider's corrections"},
+    "--downloads": {"required": True, "help": "folder of one household's plain *.csv downloads"},
+    "--corrections": {"help": "Parquet path of corrections that have come in meanwhile"},
+    "--staged-history": {"help": "Parquet path of readings that are older than the landing folder"},
+    "--series-table": {"default": "daily_usage_series", "help": "table of the accounts' series (default: %(default)s)"},
     "--checkpoint": {"required": True, "help": "folder in which the stream remembers its progress"},
     "--staging": {"default": "staging_readings", "help": "staging table (default: %(default)s)"},
     "--avg-table": {"default": "daily_avg_kwh", "help": "table of daily averages (default: %(default)s)"},
@@ -62,6 +67,7 @@ _OPTIONS = {
     "plan": {"choices": sorted(plans.catalogue()), "metavar": "plan", "help": "one of: %(choices)s"},
 }
 _CONNECTOR_OPTIONS = "--connector", "--table-option", "--option"
+_TABLE_OPTIONS = "--staging", "--avg-table", "--sum-table"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {}
 
 
@@ -86,8 +92,12 @@ def _archive(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame
     return listing.dropna().dropDuplicates([EXPORT]), lines.dropna(subset=[LINE])
 
 
+def _optional(spark: SparkSession, table: str, path: str | None) -> DataFrame | None:
+    return spark.read.schema(TABLES[table]).parquet(path) if path else None
+
+
 def _register(spark: SparkSession, args: Arguments) -> DataFrame | None:
-    return spark.read.schema(TABLES["meters"]).parquet(args.register) if args.register else None
+    return _optional(spark, "meters", args.register)
 
 
 @_command(
@@ -99,6 +109,33 @@ def _daily_ingest(spark: SparkSession, args: Arguments) -> None:
     ingest.daily_ingest(spark, args.run_date, *places, args.impute, args.bundled, args.meter, _register(spark, args))
 
 
+@_command(
+    "catch-up", "--drop", "--bundled", "--landing", *_TABLE_OPTIONS, "--staged-history", "--corrections", "--register"
+)
+def _catch_up(spark: SparkSession, args: Arguments) -> None:
+    """Do every daily run of the drop folder, then reload staging and refresh the rollups."""
+    places = args.drop, args.landing, args.staging, args.avg_table, args.sum_table
+    history = _optional(spark, "readings", args.staged_history)
+    corrections = _optional(spark, "reading_revisions", args.corrections)
+    chains.catch_up(spark, *places, history, corrections, args.bundled, _register(spark, args))
+
+
+@_command("ingest-household", "--downloads", "--meter", "--landing", *_TABLE_OPTIONS)
+def _ingest_household(spark: SparkSession, args: Arguments) -> None:
+    """Take one household's plain CSV downloads all the way to its daily averages and totals."""
+    places = args.downloads, args.landing, args.staging, args.avg_table, args.sum_table
+    chains.ingest_household(spark, *places, HOUSEHOLD_METER if args.meter is None else args.meter)
+
+
+@_command("publish-dashboard", "--landing", "--register", "--staging", "--series-table", *_CONNECTOR_OPTIONS)
+def _publish_dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Load the landing folder into a warehouse and publish each account's daily series there."""
+    if not args.connector:
+        raise SystemExit("publish-dashboard needs --connector")
+    warehouse = Warehouse(args.connector, dict(map(_setting, args.option)), args.table_option)
+    chains.publish_dashboard(spark, args.landing, warehouse, args.staging, args.series_table, _register(spark, args))
+
+
 @_command("backfill", "--from-date", "--to-date", "--history", "--bundled", "--meter", "--landing", "--impute")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Clean and land historical exports as one labelled batch."""
@@ -121,7 +158,7 @@ def _reload_staging(spark: SparkSession, args: Arguments) -> None:
     landing.reload_staging(spark, args.landing, args.staging, meters=_register(spark, args))
 
 
-@_command("refresh-rollups", "--staging", "--avg-table", "--sum-table", "--all-meters", *_CONNECTOR_OPTIONS)
+@_command("refresh-rollups", *_TABLE_OPTIONS, "--all-meters", *_CONNECTOR_OPTIONS)
 def _refresh_rollups(spark: SparkSession, args: Arguments) -> None:
     """Recompute the daily average and total tables."""
     tables, keys = (args.staging, args.avg_table, args.sum_table), () if args.all_meters else (METER,)
@@ -132,7 +169,7 @@ def _refresh_rollups(spark: SparkSession, args: Arguments) -> None:
         rollups.refresh_rollups(spark, *tables, keys)
 
 
-@_command("apply-revisions", "--revisions", "--staging", "--avg-table", "--sum-table")
+@_command("apply-revisions", "--revisions", *_TABLE_OPTIONS)
 def _apply_revisions(spark: SparkSession, args: Arguments) -> None:
     """Merge corrections into the staging table and update the affected days of the per-meter rollups."""
     corrections = spark.read.schema(TABLES["reading_revisions"]).parquet(args.revisions)
@@ -164,7 +201,7 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
     exports.quarantine_export_lines(*_archive(spark, args), args.table, args.quarantine_table)
 
 
-@_command("rebuild", "--history", "--drop", "--bundled", "--landing", "--staging", "--avg-table", "--sum-table")
+@_command("rebuild", "--history", "--drop", "--bundled", "--landing", *_TABLE_OPTIONS)
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
     """Fill a new landing folder from all raw exports, then replace staging and both rollups."""
     read_history = read_history_bundles if args.bundled else read_history_exports

@@ -11,10 +11,10 @@ import logging
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.functions.dates import OBJECT_SUFFIX
+from meterworks.functions.dates import OBJECT_SUFFIX, day_object_name, kept_day
 from meterworks.jobs.landing import land_objects, reload_staging
 from meterworks.operators import cleaning
 from meterworks.operators.csv_exports import FILE_PROBLEM, RECORD, export_records, rejected_files
@@ -24,7 +24,7 @@ from meterworks.operators.imputation import impute_mean
 from meterworks.operators.landing import OBJECT_KEY
 from meterworks.schemas import EXPORT, METER, OBJECT, RAW_KWH, RAW_TIME, RUN_DATE
 from meterworks.session import briefly_checkpointed, settings_in_force
-from meterworks.sinks.folders import record
+from meterworks.sinks.folders import daily_runs, record
 from meterworks.sources.bundles import read_daily_bundles, read_history_bundles
 from meterworks.sources.drop_folder import (
     read_daily_exports,
@@ -51,12 +51,12 @@ def record_daily_verdicts(verdicts: DataFrame, landing_folder: str, batch: str)
 
 
 @contextmanager
-def _read_once(lines: DataFrame, folder: str) -> Iterator[DataFrame]:
+def read_once(lines: DataFrame, folder: str, of_export: Column | None = None) -> Iterator[DataFrame]:
     """Parse the CSV files once, into a few large Parquet files, and fail if there was no export at all."""
     with ExitStack() as stack:
         with settings_in_force(lines.sparkSession, small_file_settings(lines.sparkSession)):
             lines = stack.enter_context(briefly_checkpointed(lines))
-        if not lines.take(1):
+        if (lines if of_export is None else lines.where(of_export)).isEmpty():
             raise FileNotFoundError(f"No export found in {folder}")
         yield lines
 
@@ -78,22 +78,28 @@ def clean_daily(
     impute: bool = False,
     bundled: bool = False,
     meter_id: int | None = None,
+    retract: bool = False,
 ) -> None:
     """Land the day before ``run_date``, or before every run in the drop folder, from each meter's newest export.
 
     Junk kWh is reported and landed as null. With ``impute``, nulls get the mean of that meter's day. With
     ``meter_id``, the folder holds the plain ``*.csv`` downloads of that one meter, and the newest is cleaned.
+    A day that was landed before stays if its newest export is rejected or empty, unless ``retract`` is set.
+
+    Each meter's verdict goes to the audit table ``daily_runs``, in place of an earlier one on the same run.
     """
     if meter_id is None:
-        raw = (read_daily_bundles if bundled else read_daily_exports)(spark, drop_folder, run_date)
+        raw = (read_daily_bundles if bundled else read_daily_exports)(spark, drop_folder, run_date, other_files=True)
     else:
         raw = read_household_exports(spark, drop_folder, meter_id, run_date)
     with (
-        _read_once(cleaning.type_daily_lines(raw), run_folder(drop_folder, run_date)) as lines,
+        read_once(cleaning.type_daily_lines(raw), run_folder(drop_folder, run_date), cleaning.has_export()) as lines,
         briefly_checkpointed(cleaning.latest_verdicts(cleaning.daily_verdicts(lines))) as verdicts,
         _imputed(cleaning.daily_objects(lines, verdicts), impute) as objects,
     ):
-        land_objects(objects, landing_folder)
+        days = verdicts.where(cleaning.has_export()).select(METER, day_object_name(kept_day(RUN_DATE)).alias(OBJECT))
+        land_objects(objects, landing_folder, replacing=days.dropna() if retract else None)
+        daily_runs(landing_folder).upsert(cleaning.run_statuses(verdicts), [METER, RUN_DATE])
         record_daily_verdicts(verdicts, landing_folder, run_date.isoformat() if run_date else "all-runs")
 
 
@@ -144,7 +150,7 @@ def backfill(
     else:
         raw = read_household_exports(spark, history_folder, meter_id)
     with (
-        _read_once(cleaning.type_history_lines(raw, reject_junk_kwh), history_folder) as lines,
+        read_once(cleaning.type_history_lines(raw, reject_junk_kwh), history_folder) as lines,
         briefly_checkpointed(cleaning.history_verdicts(lines)) as verdicts,
         _imputed(cleaning.history_objects(lines, verdicts, name, span.from_date, span.to_date), impute) as objects,
     ):

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.functions.clock import to_interval_day
+from meterworks.functions.dates import OBJECT_SUFFIX
 from meterworks.operators import landing
 from meterworks.operators.date_ranges import between_days
 from meterworks.operators.revisions import revised
 from meterworks.operators.versions import merge_versions
-from meterworks.schemas import DAY, LANDING, METER, STAGING, TIME
+from meterworks.schemas import DAY, EXPORT, LANDING, METER, OBJECT, STAGING, TIME
 from meterworks.session import briefly_checkpointed
 from meterworks.sinks import folders
 from meterworks.sinks.partitions import Layout
@@ -48,6 +52,39 @@ def land_objects(objects: DataFrame, landing_folder: str, replacing: DataFrame |
         folder.replace_keys(replacing, rows, landing.OBJECT_KEY)
 
 
+def land_if_newer(objects: DataFrame, landing_folder: str) -> None:
+    """``land_objects``, but an object that came from a newer export stays. So the order of runs does not matter."""
+    newest = partial(merge_versions, keys=landing.OBJECT_KEY, version=("uploaded_at", EXPORT))
+    with briefly_checkpointed(landing.conform(objects, LANDING)) as rows:
+        folder = folders.landing_folder(landing_folder)
+        if folder.exists(rows.sparkSession):
+            folder.merge(rows, newest)
+        else:
+            folder.overwrite_partitions(rows)
+
+
+def land_staged_history(readings: DataFrame, landing_folder: str) -> None:
+    """Land readings that were staged by other means, so that reloads keep them: an object for each meter and month."""
+    month = F.coalesce(F.date_format(to_interval_day(TIME), "yyyyMM"), F.lit("undated"))
+    land_objects(readings.withColumn(OBJECT, F.concat(F.lit("staged-"), month, F.lit(OBJECT_SUFFIX))), landing_folder)
+
+
+@contextmanager
+def loadable_readings(spark: SparkSession, landing_folder: str, audit_folder: str | None = None) -> Iterator[DataFrame]:
+    """The landed rows that may be staged, for the length of a ``with`` block. Overlapping objects both count.
+
+    Objects that break the staging schema are filed under ``audit_folder`` or else the landing folder. Rows without a
+    meter or an object's name stop the job before the block starts.
+    """
+    folders.landing_folder(landing_folder).recover(spark)
+    landed = scan_landing(spark, landing_folder)
+    with briefly_checkpointed(landing.rejected_objects(landed)) as rejected:
+        folders.record(rejected, audit_folder or landing_folder, "rejected_objects", "latest")
+        if not rejected.where(F.col("reason") == landing.UNATTRIBUTED).isEmpty():
+            raise landing.SchemaViolation(f"{landing_folder} holds rows without a meter or an object's name")
+        yield landing.accepted_objects(landed, rejected)
+
+
 def reload_staging(
     spark: SparkSession,
     landing_folder: str,
@@ -57,17 +94,11 @@ def reload_staging(
 ) -> None:
     """Create or replace the staging table with all of the landing folder, and the corrections in force on top.
 
-    Overlapping objects both count. Before the table is touched, objects that break its schema are filed under
-    ``audit_folder`` or else the landing folder, and rows without a meter or an object's name stop the job. Accounts
-    come from the register ``meters``.
+    ``loadable_readings`` says what is set aside before the table is touched. Accounts come from the register
+    ``meters``.
     """
-    folders.landing_folder(landing_folder).recover(spark)
-    landed, corrections = scan_landing(spark, landing_folder), revisions_in_force(staging_table)
-    with briefly_checkpointed(landing.rejected_objects(landed)) as rejected:
-        folders.record(rejected, audit_folder or landing_folder, "rejected_objects", "latest")
-        if not rejected.where(F.col("reason") == landing.UNATTRIBUTED).isEmpty():
-            raise landing.SchemaViolation(f"{landing_folder} holds rows without a meter or an object's name")
-        readings = landing.accepted_objects(landed, rejected)
+    corrections = revisions_in_force(staging_table)
+    with loadable_readings(spark, landing_folder, audit_folder) as readings:
         if corrections.exists(spark):
             corrections.recover(spark)
             readings = revised(readings, corrections.read(spark))

@@ -25,11 +25,21 @@ from meterworks.sinks.tables import Table
 from meterworks.sources.tables import scan_table
 
 
+def _later_wins(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    return winning_revisions(stored.unionByName(arriving))
+
+
+def put_in_force(revisions: DataFrame, staging_table: str) -> None:
+    """Remember a delivery without touching the staging table, for a job that goes on to reload it."""
+    with briefly_checkpointed(winning_revisions(revisions)) as arriving:
+        revisions_in_force(staging_table).merge(arriving, _later_wins)
+
+
 @contextmanager
 def remembered_winners(revisions: DataFrame, winners: Table) -> Iterator[DataFrame]:
     """Merge a delivery into the table of winners, and give the winners of the hours that the delivery names."""
     with briefly_checkpointed(winning_revisions(revisions)) as arriving:
-        winners.merge(arriving, lambda stored, new: winning_revisions(stored.unionByName(new)))
+        winners.merge(arriving, _later_wins)
         yield lookup(winners.read_around(arriving).select(*arriving.columns), arriving, READING_KEY, "left_semi")
 
 

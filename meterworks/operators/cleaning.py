@@ -70,18 +70,19 @@ def type_daily_lines(lines: DataFrame) -> DataFrame:
     """Type the lines of each export's kept day; other lines get a null timestamp.
 
     A line without a timestamp might belong to that day, so it is a problem, as is a malformed timestamp on that
-    day. Junk kWh is not.
+    day. Junk kWh is not. Only the kept day's lines have a ``kwh_kind``, whether or not their timestamp is readable.
     """
     kept = is_on_day(kept_day(RUN_DATE))
     typed = with_kwh(lines).withColumn(TIME, F.when(kept, parse_timestamp(RAW_TIME)))
     problem = _problem(lines, kept & F.isnull(TIME), F.lit(False))
-    return typed.select(METER, RUN_DATE, *EXPORT_ORDER, LINE, TIME, KWH, "kwh_kind", problem)
+    kind = F.when(kept, F.col("kwh_kind")).alias("kwh_kind")
+    return typed.select(METER, RUN_DATE, *EXPORT_ORDER, LINE, TIME, KWH, kind, problem)
 
 
 def daily_verdicts(typed: DataFrame) -> DataFrame:
     """Judge each daily export and count the kWh of its kept day."""
     exports = typed.groupBy(METER, RUN_DATE, *EXPORT_ORDER)
-    return exports.agg(F.min("problem").alias("reason"), *_numeric_counts(F.isnotnull(TIME)))
+    return exports.agg(F.min("problem").alias("reason"), *_numeric_counts(F.isnotnull("kwh_kind")))
 
 
 def latest_verdicts(verdicts: DataFrame) -> DataFrame:
@@ -90,6 +91,25 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
     return latest_row(verdicts, [METER, RUN_DATE], EXPORT_ORDER, figures)
 
 
+def has_export() -> Column:
+    """False for the typed line or the verdict that only stands for a drop folder with other files in it."""
+    return F.isnotnull(EXPORT) | F.isnotnull("created_at")
+
+
+def run_statuses(verdicts: DataFrame) -> DataFrame:
+    """What came of each meter's run, given its latest verdict. Only the last three statuses land a day."""
+    n_usable = F.col("n_rows") - F.col("n_missing") - F.col("n_invalid")
+    status = (
+        F.when(F.isnotnull("reason"), "rejected")
+        .when(~has_export(), "no_export")
+        .when(F.col("n_rows") == 0, "empty")
+        .when(n_usable == 0, "all_missing")
+        .when(n_usable < F.col("n_rows"), "some_missing")
+        .otherwise("ok")
+    )
+    return verdicts.select(METER, RUN_DATE, EXPORT, status.alias("status"), "n_rows", n_usable.alias("n_usable"))
+
+
 def daily_objects(typed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The kept day of each accepted export as landing rows. Repeated lines stay."""
     accepted = lookup(typed.dropna(subset=[TIME]), verdicts.where(F.isnull("reason")), [EXPORT], "left_semi")
@@ -121,6 +141,18 @@ def history_objects(
     return accepted.select(METER, F.lit(object_name).alias(OBJECT), F.col("created_at").alias("uploaded_at"), TIME, KWH)
 
 
+def type_download_lines(lines: DataFrame) -> DataFrame:
+    """Type the lines of downloads that may cover any days. Every one needs a timestamp in the standard spelling."""
+    typed = lines.withColumn(TIME, parse_timestamp(RAW_TIME))
+    problem = _problem(lines, F.isnull(TIME), F.lit(False))
+    return typed.select(METER, *EXPORT_ORDER, TIME, coerce_kwh(RAW_KWH).alias(KWH), problem)
+
+
+def rejected_downloads(typed: DataFrame) -> DataFrame:
+    """The downloads that have a problem, with its ``reason``. One bad line is enough."""
+    return typed.dropna(subset=["problem"]).groupBy(METER, EXPORT).agg(F.min("problem").alias("reason"))
+
+
 def salvage_lines(history_lines: DataFrame, listing: DataFrame, export_lines: DataFrame) -> DataFrame:
     """Type every line of both sources leniently. History has no ``export_id``; an unreadable timestamp is null."""
     both = drop_pii(history_lines, [METER, LINE]).unionByName(

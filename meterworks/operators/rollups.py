@@ -66,6 +66,13 @@ def daily_usage_series(
     return totals.select(key, DAY, point_no.alias("point_no"), "sum_kwh")
 
 
+def account_series(readings: DataFrame) -> DataFrame:
+    """Each account's daily rollups, numbered by date. Readings without an account belong to no series."""
+    point_no = F.row_number().over(Window.partitionBy(ACCOUNT).orderBy(DAY))
+    days = daily_rollups(readings.dropna(subset=[ACCOUNT]), [ACCOUNT])
+    return days.select(ACCOUNT, DAY, point_no.alias("point_no"), "n_rows", "avg_kwh", "sum_kwh")
+
+
 def rolling_daily_usage(readings: DataFrame) -> DataFrame:
     """Each meter's daily total, its mean over the last seven calendar days, and its change from a week before."""
     by_date = Window.partitionBy(METER).orderBy(F.unix_date(DAY))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions import clock
+from meterworks.jobs import chains
 from meterworks.jobs import exports as jobs
 from meterworks.jobs.ingest import scan_uploads
 from meterworks.jobs.rollups import read_rollups
@@ -26,6 +27,17 @@ def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_uploads(load_table(spark, data_dir, "csv_files"), Workspace(spark).root, "uploads")
 
 
+def ingest_household_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, land and stage the uploaded files, and return each household's rollups with the file behind each day."""
+    space = Workspace(spark)
+    rollups = space.table("daily_avg_kwh"), space.table("daily_sum_kwh")
+    files = load_table(spark, data_dir, "csv_files")
+    chains.ingest_downloads(files, space.path("landing"), space.table("staging"), *rollups)
+    landed = scan_landing(spark, space.path("landing"))
+    sources = landed.groupBy(METER, clock.to_interval_day(TIME).alias(DAY)).agg(F.max(EXPORT).alias("file_id"))
+    return sources.join(read_rollups(spark, *rollups), [METER, DAY])
+
+
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse name of every header of the uploaded files, and which of them collide."""
     return csv_exports.header_names(load_table(spark, data_dir, "csv_files"))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.jobs import chains
 from meterworks.jobs import landing as jobs
 from meterworks.operators import imputation, landing
 from meterworks.operators.readings import nulled_readings
 from meterworks.plans.workspace import Workspace
 from meterworks.schemas import DAY, EXPORT, KWH, METER, OBJECT, STAGING, TIME
 from meterworks.sinks.folders import lake_folder
+from meterworks.sinks.warehouse import Warehouse
 from meterworks.sources import tables
 from meterworks.sources.tables import table_path
 
@@ -77,6 +79,13 @@ def reload_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return space.read("staging").select(METER, TIME, KWH)
 
 
+def landing_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed objects into a warehouse of ORC files, and return the accounts' series as published there."""
+    space, meters = Workspace(spark), tables.load_table(spark, data_dir, "meters")
+    places = table_path(data_dir, "landing_rows"), Warehouse("orc"), space.path("staging"), space.path("series")
+    return chains.publish_dashboard(spark, *places, meters, audit_folder=space.root)
+
+
 def publish_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed objects to a lake, and return it."""
     lake = Workspace(spark).path("lake")

@@ -1,6 +1,6 @@
 """What the plans in ``landing`` return, in DuckDB's SQL."""
 
-from meterworks.plans.common_sql import ACCEPTED_OBJECTS, DAY, IS_PARQUET, KWH, rounded_sum
+from meterworks.plans.common_sql import ACCEPTED_OBJECTS, DAY, IS_PARQUET, KWH, rounded_mean, rounded_sum
 
 _ROW = "meter_id, object_name, interval_start_date_time, net_consumption_kwh"
 _IS_HISTORY = "contains(object_name, '-')"
@@ -21,6 +21,16 @@ FROM ({SCAN_LANDING})
 
 RELOAD_STAGING = f"SELECT meter_id, interval_start_date_time, net_consumption_kwh FROM {ACCEPTED_OBJECTS}"
 
+LANDING_TO_DASHBOARD = f"""
+SELECT account_id, interval_day,
+       CAST(row_number() OVER (PARTITION BY account_id ORDER BY interval_day) AS INTEGER) AS point_no,
+       count(*) AS n_rows, {rounded_mean()} AS avg_kwh, {rounded_sum()} AS sum_kwh
+FROM (
+    SELECT account_id, {DAY} AS interval_day, net_consumption_kwh AS kwh
+    FROM {ACCEPTED_OBJECTS} JOIN meters USING (meter_id))
+GROUP BY account_id, interval_day
+"""
+
 ENFORCE_SCHEMA = """
 SELECT meter_id, object_name, count(*) AS n_rows, count(*) - count(interval_start_date_time) AS n_bad_rows,
        if(n_bad_rows > 0, 'interval_start_date_time', NULL) AS null_column, n_bad_rows = 0 AS conforms

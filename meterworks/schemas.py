@@ -59,6 +59,7 @@ TABLES = {
 # export_id names the daily export that an object came from; it is null for history.
 LANDING = f"meter_id BIGINT, object_name STRING, uploaded_at TIMESTAMP_NTZ, export_id BIGINT, {_READING}"
 LAKE = f"meter_id BIGINT, interval_day DATE, object_name STRING, uploaded_at TIMESTAMP_NTZ, {_READING}"
+DAILY_RUNS = "meter_id BIGINT, run_date DATE, export_id BIGINT, status STRING, n_rows BIGINT, n_usable BIGINT"
 
 # revision_id names the correction that produced a row; it is null for rows as they were landed.
 STAGING = (

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.filesystem import HadoopPath
-from meterworks.schemas import DAY, LAKE, LANDING, METER, OBJECT, TIME
+from meterworks.schemas import DAILY_RUNS, DAY, LAKE, LANDING, METER, OBJECT, RUN_DATE, TIME
 from meterworks.sinks.partitions import Layout, PartitionedData
 
 # An object's name is free text, so it names no folder. Each day has a partition, and all other names share sixteen.
@@ -63,6 +63,11 @@ def audit_path(folder: str, report: str) -> str:
     return f"{folder.rstrip('/')}/_audit/{report}"
 
 
+def daily_runs(folder: str) -> Folder:
+    """A landing folder's audit table, with the verdict on each meter's daily run. It holds only ids and counts."""
+    return Folder(audit_path(folder, "daily_runs"), DAILY_RUNS, Layout(RUN_DATE, sort_by=(METER,)))
+
+
 def record(findings: DataFrame, folder: str, report: str, batch: str) -> None:
     """File a batch's findings under ``<folder>/_audit/<report>``, in place of those of an earlier attempt."""
     findings.hint("rebalance").write.parquet(f"{audit_path(folder, report)}/batch={batch}", mode="overwrite")

@@ -35,6 +35,7 @@ PROVIDER_HEADER = ("Account Number", "Account Holder", "Service Address", TIME_H
 DAILY_HEADER = (METER, EXPORT, "file_name", "created_at", LINE, *PROVIDER_HEADER)
 
 _READ_OPTIONS = {**CSV_OPTIONS, "enforceSchema": "false", "pathGlobFilter": f"*{CSV_SUFFIX}"}
+_DAILY_LABELS = (METER, EXPORT, RUN_DATE, "created_at")
 _TYPES = {METER: "long", EXPORT: "long", RUN_DATE: "date", "created_at": "timestamp_ntz", LINE: "long"}
 
 
@@ -50,7 +51,7 @@ def _lines(records: DataFrame, labels: Sequence[str], *described: str) -> DataFr
 
 
 def _daily_lines(records: DataFrame) -> DataFrame:
-    return _lines(records.where(is_export("file_name")), (METER, EXPORT, RUN_DATE, "created_at"), "file_name")
+    return _lines(records.where(is_export("file_name")), _DAILY_LABELS, "file_name")
 
 
 def _read(spark: SparkSession, folder: str, base: str) -> DataFrame:
@@ -78,9 +79,16 @@ def _read(spark: SparkSession, folder: str, base: str) -> DataFrame:
         raise
 
 
-def read_daily_bundles(spark: SparkSession, drop_folder: str, run_date: datetime.date | None = None) -> DataFrame:
+def read_daily_bundles(
+    spark: SparkSession, drop_folder: str, run_date: datetime.date | None = None, other_files: bool = False
+) -> DataFrame:
     """``read_daily_exports`` for a drop folder of bundles. Columns are found by name and read as text."""
-    return _daily_lines(_read(spark, run_folder(drop_folder, run_date), drop_folder))
+    records = _read(spark, run_folder(drop_folder, run_date), drop_folder)
+    if not other_files:
+        return _daily_lines(records)
+    lines, real = _lines(records, _DAILY_LABELS, "file_name"), is_export("file_name")
+    blanked = {name: F.when(real, F.col(name)) for name in lines.columns if name not in (METER, RUN_DATE)}
+    return lines.where(real | F.isnotnull(METER)).withColumns(blanked)
 
 
 def read_history_bundles(spark: SparkSession, history_folder: str) -> DataFrame:

@@ -107,13 +107,20 @@ def run_folder(drop_folder: str, run_date: datetime.date | None) -> str:
     return drop_folder if run_date is None else f"{drop_folder.rstrip('/')}/{RUN_DATE}={run_date.isoformat()}"
 
 
-def read_daily_exports(spark: SparkSession, drop_folder: str, run_date: datetime.date | None = None) -> DataFrame:
+def read_daily_exports(
+    spark: SparkSession, drop_folder: str, run_date: datetime.date | None = None, other_files: bool = False
+) -> DataFrame:
     """The non-personal lines of the ``usage_export*.csv`` files of one run or of all, with their listing columns.
 
-    A file without lines gives one row with a null ``line_no``.
+    A file without lines gives one row with a null ``line_no``. With ``other_files``, what is no export gives rows
+    of only its meter and run date, so that a drop folder without an export shows.
     """
-    files = _read_files(spark, run_folder(drop_folder, run_date), _DAILY_PATTERN)
-    return _lines(files.where(is_export("file_name")), (METER, RUN_DATE))
+    folder = run_folder(drop_folder, run_date)
+    lines = _lines(_read_files(spark, folder, _DAILY_PATTERN).where(is_export("file_name")), (METER, RUN_DATE))
+    if not other_files:
+        return lines
+    others = list_drop_folder(spark, folder).where(~is_export("file_name")).select(METER, RUN_DATE).dropna()
+    return lines.unionByName(others, allowMissingColumns=True)
 
 
 def read_history_exports(spark: SparkSession, history_folder: str) -> DataFrame:

@@ -46,6 +46,7 @@ def test_only_known_plans_lack_a_statement():
     assert set(PLANS) - set(STATED) - models == {
         "approx_daily_percentiles",
         "approx_reporting_meters",
+        "ingest_household_csv",
         "load_research_sample",
         "normalize_columns",
         "scan_raw_csv",
