@@ -33,11 +33,13 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
 _ENDS["tr"] = {"td", "th", "tr"}
 # Words in a class, id or role with which pages label what is not their article.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
-    "replies share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments "
+    "complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice "
+    "popup promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no)[-_]\S+")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+_NOT_SHOWN = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _TAG_START = re.compile("<[A-Za-z/!]")
 _PUNCTUATION = re.compile("[.,;:!?、。，！？]")
 
@@ -66,7 +68,7 @@ class _Page(HTMLParser):
         self.paths = [_Path(None, "", 0)]
         self.blocks: list[tuple[_Path, str]] = []
         self._path, self._parts, self._link_chars, self._has_article = self.paths[0], [], 0, False
-        self._open, self._unread = Counter(), None
+        self._open, self._unread, self._article_has_prose = Counter(), None, False
         cut_off = _TAG_START.search(html, html.rfind(">") + 1)
         self.feed(html[: cut_off.start() if cut_off else None].replace("<![", "<!_["))
         self.close()
@@ -108,7 +110,10 @@ class _Page(HTMLParser):
         parent = self._path
         labelled = tag not in ("body", "main") and _is_labelled_furniture(attrs)
         is_header = not _HEADERS.isdisjoint([tag, attrs.get("id"), *(attrs.get("class") or "").split()])
-        furniture = labelled or tag in _FURNITURE or tag == "form" or is_header and not parent.in_article
+        # HTML marks a reader's comment as an article inside the article that it answers.
+        is_reply = tag == "article" and parent.in_article and self._article_has_prose
+        furniture = labelled or is_reply or tag in _FURNITURE or tag == "form" or is_header and not parent.in_article
+        self._article_has_prose &= parent.in_article
         step = tag, furniture, re.sub(r"\d+", "", attrs.get("class") or "") if tag in _DIVISIONS else ""
         if step not in parent.children:
             parent.children[step] = _Path(
@@ -141,6 +146,7 @@ class _Page(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             path = self._path
             self.blocks.append((path, text))
+            self._article_has_prose |= path.in_article and path.tag == "p"
             path.blocks += 1
             path.chars += len(text)
             path.link_chars += min(self._link_chars, len(text))
@@ -149,8 +155,13 @@ class _Page(HTMLParser):
 
 
 def _is_labelled_furniture(attrs: dict) -> bool:
-    labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).lower()
-    return "hidden" in attrs or not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", _LAYOUT_CLASS.sub("", labels)))
+    if not attrs:
+        return False
+    if "hidden" in attrs or _NOT_SHOWN.search(attrs.get("style") or ""):
+        return True
+    labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
+    labels = _LAYOUT_CLASS.sub("", _CAMEL_HUMP.sub("-", labels).lower())
+    return not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", labels))
 
 
 def _ratios(paths: list[_Path]) -> np.ndarray:
@@ -181,13 +192,15 @@ def _smoothed(paths: list[_Path], ratios: np.ndarray, decay: float) -> np.ndarra
 def main_text(html: str, threshold: float = 0.4, decay: float = 0.5) -> str:
     """The blocks of one page whose path has at least ``threshold`` times the best score, one block to a line.
 
-    Where the page marks an ``article``, the paths outside it score less by ``decay``.
+    Where the page marks an ``article``, the paths outside it score less by ``decay``. If the article holds both the
+    page's title and paragraphs, they score nothing, so that no length of unlabelled comments can outweigh it.
     """
     page = _Page(html)
     ratios = _ratios(page.paths)
     scores = _smoothed(page.paths, ratios, decay).prod(axis=1) ** 0.25 * (ratios[:, 0] > 0)
-    if any(path.in_article and scores[path.number] for path in page.paths):
-        scores *= [1 if path.in_article else decay for path in page.paths]
+    if article_tags := {path.tag for path in page.paths if path.in_article and scores[path.number]}:
+        outside = 0 if {"h1", "p"} <= article_tags else decay
+        scores *= [1 if path.in_article else outside for path in page.paths]
     chosen = (scores > 0) & (scores >= threshold * scores.max())
     return "\n".join(text for path, text in page.blocks if chosen[path.number])
 

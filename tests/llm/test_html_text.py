@@ -34,11 +34,16 @@ MENU = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9))
         (f"<article><h1></h1><p></p></article><div class=ad>{CHATTER}</div><footer>x</footer>", ""),
         (f"<article><p>Hi</p></article><footer>{CHATTER}</footer>", "Hi"),
         (f'<div id="header">{CHATTER}</div><p>We are closed, sorry.</p><article>{FIRST}</article>', FIRST),
+        (f'<div id="cookieBanner">{CHATTER}</div><p>{FIRST}</p><div class="userComments">{CHATTER}</div>', FIRST),
+        (f'<div class="hasSidebar"><p>{FIRST}</p><p style="DISPLAY: none">{CHATTER}</p></div>', FIRST),
+        (f'<article><h1>Head</h1><p>{FIRST}</p></article><div class="x"><p>{CHATTER * 9}</p></div>', f"Head\n{FIRST}"),
+        (f"<article><p>{FIRST}</p><section><article><p>{CHATTER}</p></article></section></article>", FIRST),
+        (f"<article><h1>Head</h1><article><p>{FIRST}</p></article></article>", f"Head\n{FIRST}"),
         ("no markup at all", "no markup at all"),
         ("</div></p><![if x]><p>one<p>two <b", "one\ntwo"),
         ("<div>" * 5_000 + "deep", "deep"),
     ],
-    ids=range(11),
+    ids=range(16),
 )
 def test_the_article_and_nothing_else(html, expected):
     assert main_text(html) == expected
