@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,12 +43,18 @@ def publish_daily_sum(spark: SparkSession, staging_table: str, sum_table: str =
 def refresh_rollups(
     spark: SparkSession, staging_table: str, avg_table: str, sum_table: str, keys: Sequence[str] = (METER,)
 ) -> None:
-    """Recompute both rollup tables from one scan of staging. Neither is published unless both were written."""
+    """Recompute both rollup tables from one scan of staging. Neither is published unless both were written.
+
+    The days are gathered by month once, and both tables are written from that copy without another shuffle.
+    """
+    computed = rollups.daily_rollups(scan_table(spark, staging_table), keys)
+    layout = replace(ROLLUPS_BY_MONTH, gather=False) if keys else None
     with (
-        briefly_checkpointed(rollups.daily_rollups(scan_table(spark, staging_table), keys)) as days,
-        rollup_table(avg_table, keys).staged(days.select(*keys, DAY, "avg_kwh")),
+        ROLLUPS_BY_MONTH.arranged(computed) if keys else nullcontext(computed) as arranged,
+        briefly_checkpointed(arranged) as days,
+        Table(avg_table, layout).staged(days.select(*keys, DAY, "avg_kwh")),
     ):
-        rollup_table(sum_table, keys).replace(days.select(*keys, DAY, "sum_kwh"))
+        Table(sum_table, layout).replace(days.select(*keys, DAY, "sum_kwh"))
 
 
 def refresh_connector_rollups(

@@ -126,11 +126,16 @@ def merge_spans(spans: DataFrame, max_quiet_minutes: int = 60) -> DataFrame:
     )
 
 
-def silences(merged_spans: DataFrame, max_quiet_minutes: int = 60) -> DataFrame:
-    """The gaps between merged spans. A silence that lasts up to the feed's newest message has no end yet."""
-    back_at = F.lead("heard_from").over(Window.partitionBy(METER).orderBy("heard_from"))
-    gaps = merged_spans.select(METER, F.col("heard_until").alias("silent_from"), back_at.alias("silent_until"))
-    ended = gaps.withColumn("end", F.coalesce("silent_until", merged_spans.select(F.max("heard_until")).scalar()))
+def with_next_start(merged_spans: DataFrame) -> DataFrame:
+    """Add ``silent_until``, when the meter was heard again after the span. It is null for the meter's newest."""
+    in_order = Window.partitionBy(METER).orderBy("heard_from")
+    return merged_spans.withColumn("silent_until", F.lead("heard_from").over(in_order))
+
+
+def silences(spans: DataFrame, max_quiet_minutes: int = 60) -> DataFrame:
+    """The gaps after the spans of ``with_next_start``. One that lasts up to the newest message has no end yet."""
+    gaps = spans.select(METER, F.col("heard_until").alias("silent_from"), "silent_until")
+    ended = gaps.withColumn("end", F.coalesce("silent_until", spans.select(F.max("heard_until")).scalar()))
     return ended.where(_longer_than(F.col("silent_from"), F.col("end"), max_quiet_minutes)).select(
         METER,
         "silent_from",

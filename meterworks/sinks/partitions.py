@@ -32,12 +32,14 @@ def columns_as_ddl(rows: DataFrame) -> str:
 class Layout:
     """How rows are laid out: by a partition column with few values, such as days, and sorted within each file.
 
-    ``derived_from`` is the SQL that computes the partition column, unless the rows bring it along.
+    ``derived_from`` is the SQL that computes the partition column, unless the rows bring it along. ``gather`` can be
+    turned off for rows that are read from a copy which is already arranged, and saves their shuffle.
     """
 
     partition: str
     derived_from: str | None = None
     sort_by: Sequence[str] = ()
+    gather: bool = True
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition, F.expr(self.derived_from)) if self.derived_from else rows
@@ -49,7 +51,8 @@ class Layout:
         Rebalancing splits a large partition over many tasks. Small ones would all go to a single task, although
         their cost lies in creating the files, so Spark's floor on the size of a task is lowered meanwhile.
         """
-        gathered = self.with_partition(rows).hint("rebalance", self.partition)
+        rows = self.with_partition(rows)
+        gathered = rows.hint("rebalance", self.partition) if self.gather else rows
         with settings_in_force(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}):
             yield gathered.sortWithinPartitions(self.partition, *self.sort_by)
 
@@ -120,9 +123,13 @@ class PartitionedData(ABC):
     def _note(self, spark: SparkSession) -> HadoopPath:
         return HadoopPath(spark, f"{self._journal(spark)}/pending.json")
 
-    def read_partitions(self, spark: SparkSession, values: Collection) -> DataFrame:
+    def read_where(self, spark: SparkSession, partitions: Column) -> DataFrame:
+        """The stored rows of the partitions that meet a condition, once any stopped rewrite is finished."""
         self.recover(spark)
-        return self.read(spark).where(self.layout.within(values))
+        return self.read(spark).where(partitions)
+
+    def read_partitions(self, spark: SparkSession, values: Collection) -> DataFrame:
+        return self.read_where(spark, self.layout.within(values))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just the partitions that ``rows`` would fall into."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,10 @@ from meterworks.streaming.runner import StreamRun
 _HOURS_BY_DAY = Layout(DAY, f"to_date({HOUR})", (METER, HOUR))
 _WINDOWS_BY_DAY = Layout(DAY, "to_date(window_start)", (ACCOUNT, "window_start"))
 # An open silence grows with every batch. A closed one changes only if a backlog lands inside it.
-_SILENCES_BY_END = Layout("end_day", "coalesce(CAST(to_date(silent_until) AS STRING), 'open')", (METER, "silent_from"))
+_OPEN = "open"
+_END_DAY = f"coalesce(CAST(to_date(silent_until) AS STRING), '{_OPEN}')"
+_SILENCES_BY_END = Layout("end_day", _END_DAY, (METER, "silent_from"))
+_SPANS_BY_END = Layout("end_day", _END_DAY, (METER, "heard_from"))
 
 
 def _by_meter(n_buckets: int) -> Layout:
@@ -88,30 +91,42 @@ def stream_latest_reading(
     return run.start(feed.latest_readings(messages), lambda changed, _: table.upsert(changed, [METER]), "update")
 
 
-def stream_meter_silences(
-    messages: DataFrame, spans_table: str, silences_table: str, run: StreamRun, n_buckets: int = 32
-) -> StreamingQuery:
+def _ending_from(first_day: str | None) -> Column:
+    """The partitions of the silences that are open, or that ended on ``first_day`` or later."""
+    end_day = F.col("end_day")
+    return (end_day == _OPEN) | (end_day.try_cast("date") >= F.lit(first_day).cast("date"))
+
+
+def _write_changes(table: Table, current: DataFrame, partitions: Column) -> None:
+    """Make the distinct rows ``current`` the content of ``partitions``, and rewrite only those that differ."""
+    spark = current.sparkSession
+    if not table.exists(spark):
+        table.replace(current)
+        return
+    stored = table.read_where(spark, partitions).select(*current.columns)
+    marked = current.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))
+    sides = marked.groupBy(*current.columns).agg(F.max("is_new").alias("is_new"), F.count("*").alias("n_sides"))
+    with briefly_checkpointed(sides.where(F.col("n_sides") == 1)) as changed:
+        table.replace_keys(changed, changed.where("is_new").select(*current.columns), current.columns)
+
+
+def stream_meter_silences(messages: DataFrame, spans_table: str, silences_table: str, run: StreamRun) -> StreamingQuery:
     """Keep the table of silences of over an hour current, closing each when its meter is heard again.
 
-    ``spans_table`` holds the stretches in which each meter was heard. A backlog that lands inside a silence
-    shortens or splits it, and every batch lengthens all open ones. Only the partitions in which a silence has
-    changed are written: that of the open ones, and the days on which others ended.
+    ``spans_table`` holds the stretches in which each meter was heard, each filed with the silence that follows it.
+    A backlog that lands inside a silence shortens or splits it, and every batch lengthens all open ones. A silence
+    that ended before a batch's first message cannot change, so earlier days are neither read nor written.
     """
-    spans, silences = Table(spans_table, _by_meter(n_buckets)), Table(silences_table, _SILENCES_BY_END)
+    spans, silences = Table(spans_table, _SPANS_BY_END), Table(silences_table, _SILENCES_BY_END)
 
     def track(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        spans.merge(feed.heard_spans(batch), lambda stored, new: feed.merge_spans(stored.unionByName(new)))
-        current = feed.silences(spans.read(spark))
-        if not silences.exists(spark):
-            silences.replace(current)
-            return
-        silences.recover(spark)
-        stored = silences.read(spark).select(*current.columns)
-        marked = current.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))
-        sides = marked.groupBy(*current.columns).agg(F.max("is_new").alias("is_new"), F.count("*").alias("n_sides"))
-        with briefly_checkpointed(sides.where(F.col("n_sides") == 1)) as changed:
-            silences.replace_keys(changed, changed.where("is_new").select(*current.columns), current.columns)
+        with briefly_checkpointed(feed.heard_spans(batch.dropna(subset=["received_at"]))) as heard:
+            recent = _ending_from(heard.agg(F.to_date(F.min("heard_from")).cast("string")).first()[0])
+            if spans.exists(spark):
+                heard = heard.union(spans.read_where(spark, recent).select(*heard.columns))
+            _write_changes(spans, feed.with_next_start(feed.merge_spans(heard)), recent)
+        _write_changes(silences, feed.silences(spans.read_where(spark, recent)), recent)
 
     return run.start(messages, track)
 

@@ -14,7 +14,7 @@ from meterworks.streaming import exports, feed, readings
 from meterworks.streaming.runner import StreamRun
 from tests import odd_rows
 from tests.compare import assert_same_table, connect
-from tests.frames import arrow_table, deliver, tuples
+from tests.frames import arrow_table, deliver, local, tuples
 
 # For each job: the table it streams, the table it reads beside that, and the side tables it keeps.
 JOBS = {
@@ -101,3 +101,31 @@ def test_a_batch_of_one_meter_leaves_older_files_alone(spark, space, job, names)
 
     before = files_after(range(40), "2021-01-01", "2021-01-02", "2021-01-03")
     assert len(before) > 1 and len(before - files_after([7], "2021-01-05")) <= 1
+
+
+def test_a_backlog_splits_a_silence_without_opening_earlier_days(spark, space):
+    def hear(meter, *times):
+        deliver(space.path("inbox"), arrow_table("meter_feed", [(1, meter, 1, t, 1.0, t) for t in times]))
+        stream = file_stream(spark, space.path("inbox"), TABLES["meter_feed"])
+        tables = space.table("spans"), space.table("result")
+        feed.stream_meter_silences(stream, *tables, space.stream_run()).awaitTermination()
+
+    hear(1, "2021-01-01 00:00", "2021-01-02 00:00", "2021-01-05 00:00")
+    files = [path for name in ("spans", "result") for path in space.read(name).inputFiles()]
+    earlier = {local(path): local(path).read_bytes() for path in files if "end_day=2021-01-02" in path}
+    assert len(earlier) == 2
+    for path in earlier:
+        # A file that only pretends to be Parquet, made up for the test.
+        path.write_text("not Parquet")
+    hear(1, "2021-01-03 00:00", "2021-01-04 23:30")
+    hear(2, "2021-01-05 02:00")
+    for path, content in earlier.items():
+        path.write_bytes(content)
+
+    found = space.read("result").selectExpr("meter_id", "string(silent_from)", "string(silent_until)", "silent_seconds")
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "2021-01-01 00:00:00", "2021-01-02 00:00:00", 24 * 3600),
+        (1, "2021-01-02 00:00:00", "2021-01-03 00:00:00", 24 * 3600),
+        (1, "2021-01-03 00:00:00", "2021-01-04 23:30:00", 47 * 3600 + 1800),
+        (1, "2021-01-05 00:00:00", None, 2 * 3600),
+    ]
