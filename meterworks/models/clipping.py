@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterworks.operators.readings import finite_readings
 from meterworks.operators.skew import HotGroups, lookup
 from meterworks.schemas import KWH, METER
-from meterworks.session import checkpointed
+from meterworks.session import Passes, checkpointed
 
 # One value among nine equal ones lies at exactly three deviations; rounding error must not push it over.
 _SLACK = 1 + 1e-10
@@ -42,6 +42,7 @@ def _clip_in_one_task(histogram: DataFrame, reach: float) -> DataFrame:
 
 def _clip_across_tasks(histogram: DataFrame, reach: float) -> DataFrame:
     copies, away, finished = F.col("count"), F.abs(F.col(KWH) - F.col("clipped_mean_kwh")), []
+    passes = Passes()
     for n_passes in itertools.count():
         means = histogram.groupBy(METER).agg((F.sum(F.col(KWH) * copies) / F.sum(copies)).alias("clipped_mean_kwh"))
         limit = reach * F.sqrt(F.sum(away * away * copies) / F.sum(copies))
@@ -55,7 +56,7 @@ def _clip_across_tasks(histogram: DataFrame, reach: float) -> DataFrame:
         if spreads.where("drops").isEmpty():
             return reduce(DataFrame.unionByName, finished)
         remaining = lookup(histogram, spreads.where("drops"), [METER]).where(away <= F.col("limit"))
-        histogram = checkpointed(remaining.select(METER, KWH, "count"))
+        histogram = passes.checkpointed(remaining.select(METER, KWH, "count"))
 
 
 def clipped_meter_mean(readings: DataFrame, max_deviations: float = 3.0) -> DataFrame:

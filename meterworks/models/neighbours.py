@@ -20,7 +20,7 @@ from meterworks.models.profiles import load_shapes
 from meterworks.operators.ordering import with_positions
 from meterworks.operators.skew import lookup
 from meterworks.schemas import METER
-from meterworks.session import checkpointed
+from meterworks.session import Passes, checkpointed
 
 BLOCK_SIZE = 1_024
 
@@ -58,7 +58,7 @@ def _best(matches: DataFrame, key: str, count: int, other: str = "neighbour_id")
 
 def _nearest(matches: DataFrame, count: int) -> DataFrame:
     pairs = matches.groupBy("query_id", "neighbour_id").agg(F.min("distance").alias("distance"))
-    return checkpointed(_best(pairs, "query_id", count).drop("place"))
+    return _best(pairs, "query_id", count).drop("place")
 
 
 def _paths(n_trees: int, seed: int) -> Column:
@@ -98,10 +98,12 @@ def similar_meters(
 
     paths = checkpointed(distinct.select(METER, F.posexplode(_paths(n_trees, seed)).alias("tree", "path")))
     cells = with_positions(paths, ["tree"], ["path", METER]).withColumn("cell", F.expr(f"n_before DIV {BLOCK_SIZE}"))
-    nearest = _nearest(_search(cells.join(distinct, METER), ["tree", "cell"], list_size), list_size)
+    passes = Passes(n_kept=2)
+    within_cells = _search(cells.join(distinct, METER), ["tree", "cell"], list_size)
+    nearest = passes.checkpointed(_nearest(within_cells, list_size))
     n_settled = settled_share * count * distinct.count()
     while True:
-        earlier, nearest = nearest, _refined(nearest, distinct, list_size)
+        earlier, nearest = nearest, passes.checkpointed(_refined(nearest, distinct, list_size))
         best = _best(nearest, "query_id", count).drop("place")
         if best.join(earlier, ["query_id", "neighbour_id"], "left_anti").count() <= n_settled:
             break

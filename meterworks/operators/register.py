@@ -11,7 +11,7 @@ from meterworks.operators.readings import meter_totals
 from meterworks.operators.rollups import UNKNOWN
 from meterworks.operators.skew import lookup
 from meterworks.schemas import METER
-from meterworks.session import checkpointed
+from meterworks.session import Passes, checkpointed
 
 
 def _extend_walks(walks: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def meter_lineage(meters: DataFrame, readings: DataFrame) -> DataFrame:
     A chain of n meters takes about log2(n) joins. While any finite chain is unfinished, every join finishes at
     least one walk; so when a join finishes none, those that remain run into a loop.
     """
-    walks = checkpointed(
+    passes = Passes()
+    walks = passes.checkpointed(
         meters.join(meter_totals(readings), METER, "left").select(
             METER,
             F.col(METER).alias("origin_id"),
@@ -46,7 +47,7 @@ def meter_lineage(meters: DataFrame, readings: DataFrame) -> DataFrame:
     )
     n_open_before = None
     while (n_open := walks.dropna(subset=["next_id"]).count()) not in (0, n_open_before):
-        walks, n_open_before = checkpointed(_extend_walks(walks)), n_open
+        walks, n_open_before = passes.checkpointed(_extend_walks(walks)), n_open
     ended = F.isnull("next_id")
     return walks.select(
         METER,

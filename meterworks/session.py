@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -92,6 +93,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return _through(scratch_folder(rows.sparkSession), rows)
 
 
+class Passes:
+    """``checkpointed`` for the passes of a loop. Only the newest ``n_kept`` stay readable, and take up disk."""
+
+    def __init__(self, n_kept: int = 1):
+        self._n_kept = n_kept
+        self._folders: deque[ScratchFolder] = deque()
+
+    def checkpointed(self, rows: DataFrame) -> DataFrame:
+        self._folders.append(scratch_folder(rows.sparkSession))
+        written = _through(self._folders[-1], rows)
+        if len(self._folders) > self._n_kept:
+            self._folders.popleft().remove()
+        return written
+
+
 @contextmanager
 def briefly_checkpointed(rows: DataFrame, partition: str | None = None) -> Iterator[DataFrame]:
     """``checkpointed`` for the length of a ``with`` block, so that a long-running stream leaves nothing behind.

@@ -8,7 +8,7 @@ from meterworks.jobs import exports, landing, revisions, rollups
 from meterworks.operators.landing import SchemaViolation, conform, enforce_schema
 from meterworks.operators.rollups import daily_rollups, sql_over_readings
 from meterworks.schemas import DAY, EXPORT, KWH, LINE, METER, OBJECT, STAGING, TIME
-from meterworks.session import briefly_checkpointed, shared_folder
+from meterworks.session import Passes, briefly_checkpointed, shared_folder
 from meterworks.sinks.folders import audit_path, lake_folder
 from meterworks.sinks.tables import READINGS_BY_DAY, Table, overwrite_connector
 from meterworks.sources.tables import scan_connector, scan_landing
@@ -160,6 +160,23 @@ def test_neither_rollup_changes_unless_both_can_be_written(spark, space, reading
     assert rollups.read_rollups(spark, averages, space.table("sum")).count() == 3
 
 
+def test_rollups_are_written_as_one_file_a_month_from_scattered_staging(spark, space):
+    rows = [(meter, 1, f"2021-0{month}-01 00:00", 1.0) for meter in range(50) for month in (1, 2, 3)]
+    Table(space.table("staging")).replace(frame(spark, "readings", rows).repartition(8))
+    rollups.refresh_rollups(spark, space.table("staging"), space.table("avg"), space.table("sum"))
+    assert [len(space.read(name).inputFiles()) for name in ("avg", "sum")] == [3, 3]
+    assert rollups.read_rollups(spark, space.table("avg"), space.table("sum")).count() == len(rows)
+
+
+def test_a_loop_keeps_only_its_newest_passes(spark):
+    passes, rows, folders = Passes(n_kept=2), spark.range(3), []
+    for _ in range(4):
+        rows = passes.checkpointed(rows.select((F.col("id") + 1).alias("id")))
+        folders.append(local(rows.inputFiles()[0]).parent)
+    assert [folder.exists() for folder in folders] == [False, False, True, True]
+    assert tuples(rows) == [(4,), (5,), (6,)]
+
+
 def test_publishing_shows_the_rows_and_the_schema(spark, space, readings, capsys):
     Table(space.table("staging")).replace(readings)
     rollups.publish_daily_sum(spark, space.table("staging"), space.table("sum"))
