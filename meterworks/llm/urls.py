@@ -1,8 +1,9 @@
 """Allowing and blocking URLs, by a list of sites and by association rules mined from labelled URLs.
 
-FP-growth finds the combinations of tokens that are frequent among blocked URLs. Those with enough support and
-confidence become rules. An inverted index files each rule under its rarest token, so a URL is compared only with the
-few rules that one of its own tokens leads to. Everything here runs in the JVM.
+FP-growth finds the combinations of tokens that are frequent among blocked URLs; in URLs with too many tokens for it,
+they are counted level by level. Those with enough support and confidence become rules. An inverted index files each
+rule under its rarest token, so a URL is compared only with the few rules that one of its own tokens leads to.
+Everything here runs in the JVM.
 """
 
 from __future__ import annotations
@@ -82,8 +83,8 @@ def mine_rules(
 
     A rule has up to ``rule_tokens`` tokens. It fits at least ``min_urls`` and the share ``min_support`` of the blocked
     URLs, and at least ``min_confidence`` of the labelled URLs that it fits are blocked. A rule that only adds tokens
-    to another is left out. Support and confidence are counted on all tokens of all URLs. Candidates come from each
-    blocked URL's ``basket_tokens`` most telling tokens, since FP-growth lists every subset of a frequent basket.
+    to another is left out, and every other rule is found. ``basket_tokens`` only shares out the work: FP-growth lists
+    every subset of a frequent basket, so baskets with more tokens than that are searched level by level instead.
 
     Rows with a null teach nothing. A repeated URL counts once, as blocked if any row says so.
     """
@@ -94,28 +95,78 @@ def mine_rules(
     if n_blocked < least:
         return labelled.sparkSession.range(0).select(F.from_json(F.lit("{}"), RULES).alias("rule")).select("rule.*")
 
-    postings = urls.select("url_id", "blocked", F.explode("tokens").alias("token"))
+    counts = [F.col("blocked").cast("long").alias("support"), (~F.col("blocked")).cast("long").alias("allowed")]
+    postings = urls.select("url_id", *counts, F.explode("tokens").alias("token"))
     frequent = checkpointed(_measured(postings, "token").where(F.col("support") >= least))
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    baskets = postings.where("blocked").join(frequent, "token").groupBy("url_id").agg(ranked.alias("ranked"))
-    baskets = checkpointed(baskets.select(F.slice("ranked.token", 1, basket_tokens).alias("items")))
+    key, key_urls = F.col("token"), F.col("support") + F.col("allowed")
+    level = frequent.withColumns({"rule_tokens": F.array(key), "key": key, "key_urls": key_urls}).drop("token")
+    is_rule, columns = F.col("confidence") >= min_confidence, ["rule_tokens", "key", "support", "confidence"]
+    rules = level.where(is_rule).select(columns)
+
+    # A token that is a rule alone is part of no other, so baskets hold only the rest.
+    held = postings.join(frequent.where(~is_rule), "token", "left_semi").groupBy("url_id", "support", "allowed")
+    held = checkpointed(held.agg(F.sort_array(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1))
+    baskets = checkpointed(_measured(held, "tokens"))
+    is_blocked, is_long = F.col("support") > 0, F.size("tokens") > basket_tokens
+    sizes = dict(baskets.groupBy(is_long).agg(F.sum("support")).collect())
+    n_short, n_long = sizes.get(False, 0), sizes.get(True, 0)
+    # What stays below both of these counts fits fewer than ``least`` URLs in all, so no rule escapes both searches.
+    least_short = max(math.ceil(least * n_short / max(n_short + n_long, 1)), 1)
+    least_long = least + 1 - least_short
+    itemsets = _frequent_itemsets(held.where(is_blocked & ~is_long), n_short, least_short, rule_tokens)
+    stems = baskets.where(is_blocked & is_long)
+    stems = stems.withColumns({"basket": F.md5(F.array_join("tokens", " ")), "stem": F.array().cast("array<string>")})
+
+    for size in range(2, rule_tokens + 1):
+        grown = _grown(stems)
+        in_long = grown.groupBy("rule_tokens").agg(F.sum("support").alias("n")).where(F.col("n") >= least_long)
+        candidates = itemsets.where(F.size("rule_tokens") == size).union(in_long.select("rule_tokens")).distinct()
+        level = _next_level(baskets, candidates, level.where(~is_rule), least)
+        rules = rules.union(level.where(is_rule).select(columns))
+        stems = grown.join(level.where(~is_rule), "rule_tokens", "left_semi").groupBy("basket", "support", "stem")
+        stems = stems.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    return checkpointed(rules)
+
+
+def _frequent_itemsets(baskets: DataFrame, n_baskets: int, least: int, most_tokens: int) -> DataFrame:
+    """By FP-growth, the sorted ``rule_tokens`` that at least ``least`` of the baskets hold."""
+    if n_baskets < least:
+        return baskets.select(F.col("tokens").alias("rule_tokens")).limit(0)
     # FP-growth raises its share of the baskets to a whole count, so half a basket less gives exactly ``least``.
-    miner = FPGrowth(minSupport=(least - 0.5) / max(baskets.count(), least))
-    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= rule_tokens)
+    miner = FPGrowth(itemsCol="tokens", minSupport=(least - 0.5) / n_baskets)
+    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= most_tokens)
+    return checkpointed(itemsets.select(F.sort_array("items").alias("rule_tokens")))
 
-    candidates = itemsets.select(F.sort_array("items").alias("rule_tokens"), F.explode("items").alias("token"))
-    rarest = F.min(F.struct(F.col("support") / F.col("confidence"), "token"))["token"]
-    candidates = checkpointed(candidates.join(frequent, "token").groupBy("rule_tokens").agg(rarest.alias("key")))
-    rules = _measured(_matches(urls, candidates), "rule_tokens", "key")
-    rules = checkpointed(rules.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)))
-    longer = _matches(rules.select(F.col("rule_tokens").alias("tokens")), rules)
-    longer = longer.where(F.size("tokens") > F.size("rule_tokens")).select(F.col("tokens").alias("rule_tokens"))
-    return checkpointed(rules.join(longer, "rule_tokens", "left_anti"))
+
+def _grown(stems: DataFrame) -> DataFrame:
+    """Each ``stem`` with every two of its sorted ``tokens``, as ``rule_tokens``: a longer ``stem`` and a ``token``."""
+    firsts = stems.select("*", F.posexplode("tokens").alias("place", "first"))
+    stem, later = F.array_append("stem", F.col("first")), F.slice("tokens", F.col("place") + 2, F.size("tokens"))
+    grown = firsts.select("basket", "support", stem.alias("stem"), F.explode(later).alias("token"))
+    return grown.withColumn("rule_tokens", F.array_append("stem", F.col("token")))
+
+
+def _next_level(baskets: DataFrame, candidates: DataFrame, unsure: DataFrame, least: int) -> DataFrame:
+    """The frequent candidates that are a rule or may grow into one, measured on all baskets.
+
+    Without any one of its tokens, such a candidate is among the ``unsure`` of the level below and fits more allowed
+    URLs. A token that shuts out no allowed URL could be dropped from any rule that the candidate grows into.
+    """
+    parts = candidates.withColumn("token", F.explode("rule_tokens"))
+    parts = parts.withColumn("part", F.array_remove("rule_tokens", F.col("token")))
+    parts = parts.join(unsure.withColumnRenamed("rule_tokens", "part"), "part")
+    figures = [F.min(F.struct("key_urls", "key")).alias("rarest"), F.min("allowed").alias("allowed_before")]
+    candidates = parts.groupBy("rule_tokens").agg(*figures, F.count("*").alias("n_parts"))
+    candidates = candidates.where(F.col("n_parts") == F.size("rule_tokens"))
+    candidates = checkpointed(candidates.select("rule_tokens", "rarest.*", "allowed_before"))
+    level = _measured(_matches(baskets, candidates), *candidates.columns)
+    return checkpointed(level.where((F.col("support") >= least) & (F.col("allowed") < F.col("allowed_before"))))
 
 
 def _measured(rows: DataFrame, *keys: str) -> DataFrame:
-    support = F.count_if("blocked")
-    return rows.groupBy(*keys).agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
+    """The sums of the blocked URLs, ``support``, and of the ``allowed`` ones, and the share of the former."""
+    sums = rows.groupBy(*keys).agg(F.sum("support").alias("support"), F.sum("allowed").alias("allowed"))
+    return sums.withColumn("confidence", F.col("support") / (F.col("support") + F.col("allowed")))
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

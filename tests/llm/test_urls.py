@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -39,6 +40,19 @@ def labelled_urls():
     return rows
 
 
+def rules_by_trying_all(rows):
+    """The rules that hold no other rule, each with its support."""
+    fitting = defaultdict(list)
+    for url, blocked in rows:
+        host, path = re.fullmatch("https://([^/]*)(.*)", url).groups()
+        tokens = [f"host:{word}" for word in host.split(".")] + [f"path:{word}" for word in re.findall("[a-z]+", path)]
+        for rule in (rule for n in (1, 2, 3) for rule in combinations(sorted(set(tokens)), n)):
+            fitting[rule].append(blocked)
+    passing = {rule: sum(found) for rule, found in fitting.items() if sum(found) >= max(5, 0.95 * len(found))}
+    holds_other = {rule for rule in passing for n in range(len(rule)) if passing.keys() & combinations(rule, n)}
+    return sorted((list(rule), n) for rule, n in passing.items() if rule not in holds_other)
+
+
 def test_the_longest_site_rule_that_fits_wins(spark):
     listed = urls.apply_site_rules(frame(spark, "url STRING", JUDGED), SITE_RULES)
     assert tuples(listed, "url", "host", "path", "rule", "verdict") == in_order(JUDGED)
@@ -46,23 +60,40 @@ def test_the_longest_site_rule_that_fits_wins(spark):
 
 def test_mined_rules_equal_trying_every_combination(spark):
     rows = labelled_urls()
-    baskets = []
-    for url, blocked in rows:
-        host, path = re.fullmatch("https://([^/]*)(.*)", url).groups()
-        tokens = [f"host:{word}" for word in host.split(".")] + [f"path:{word}" for word in re.findall("[a-z]+", path)]
-        baskets.append((set(tokens), blocked))
-    passing = {}
-    for rule in {rule for tokens, _ in baskets for n in (1, 2, 3) for rule in combinations(sorted(tokens), n)}:
-        fitting = [blocked for tokens, blocked in baskets if tokens.issuperset(rule)]
-        if sum(fitting) >= 5 and sum(fitting) >= 0.95 * len(fitting):
-            passing[rule] = sum(fitting)
-    minimal = [(list(rule), n) for rule, n in passing.items() if not any(set(other) < set(rule) for other in passing)]
+    minimal = rules_by_trying_all(rows)
 
     labelled = frame(spark, "url STRING, blocked BOOLEAN", [*rows, *rows[:50], (None, True), (rows[0][0], None)])
     assert tuples(urls.mine_rules(labelled), "rule_tokens", "support") == sorted(minimal)
     assert [rule for rule, _ in sorted(minimal)] == [["host:free", "path:bets"], ["host:pills"]]
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 10])
+def test_rules_of_long_and_short_urls_equal_trying_every_combination(spark, basket_tokens):
+    draw, rows = random.Random(0), []
+    for number in range(400):
+        host, path = draw.choice(["free", "news"]), draw.sample("abcdefghijklmnopqrst", draw.choice([4, 7, 13]))
+        blocked = host == "free" and "a" in path or {"b", "c", "d"} <= set(path) or draw.random() < 0.3
+        rows.append((f"https://{host}.example.org/{'/'.join(path)}/{number}", blocked))
+    # "odds" with "tips" has just enough support, and only if long and short URLs are counted together.
+    slugs = ["odds/tips"] * 2 + ["odds/tips/e/f/g/h/i/j/k/l/m/n"] * 3 + ["odds", "tips"]
+    rows += [(f"https://news.example.org/{slug}/{n}", "/" in slug) for n, slug in enumerate(slugs)]
+    expected = rules_by_trying_all(rows)
+    assert (["path:odds", "path:tips"], 5) in expected
+    assert {("host:free", "path:a"), ("path:b", "path:c", "path:d")} <= {tuple(rule) for rule, _ in expected}
+    mined = urls.mine_rules(frame(spark, "url STRING, blocked BOOLEAN", rows), basket_tokens=basket_tokens)
+    assert tuples(mined, "rule_tokens", "support") == expected
+
+
+def test_weak_tokens_behind_a_deep_path_still_block_together(spark):
+    deep = "/".join(f"w{n}x" for n in range(60))
+    rows = [(f"http://free.org/{deep}/bets/{n}", True) for n in range(10)] + [(f"http://news.org/{deep}", False)]
+    rows += [(f"http://{site}/{n}", False) for site in ("free.org/maps", "news.org/bets") for n in range(10)]
+    expected = [("http://free.io/bets", "block"), ("http://free.io/maps", "allow"), ("http://news.io/bets", "allow")]
+    labelled = frame(spark, "url STRING, blocked BOOLEAN", rows)
+    judged = urls.filter_urls(frame(spark, "url STRING", expected), [], labelled)
+    assert tuples(judged, "url", "verdict") == expected
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
 def test_mined_rules_judge_what_the_list_leaves_open(spark, broadcast_bytes):
     very_long = "http://free.io/" + "/".join(f"w{n}x" for n in range(20_000)) + "/bets"
@@ -79,7 +110,7 @@ def test_mined_rules_judge_what_the_list_leaves_open(spark, broadcast_bytes):
 def test_many_long_urls_that_are_alike_do_not_explode_the_search(spark):
     path = "/".join(f"w{n}x" for n in range(60))
     labelled = frame(spark, "url STRING, blocked BOOLEAN", [(f"http://a.org/{path}/{n}", True) for n in range(10)])
-    assert urls.mine_rules(labelled).count() == 10
+    assert urls.mine_rules(labelled).count() == 62
 
 
 def test_no_urls_give_no_rows_and_no_labels_block_nothing(spark):
