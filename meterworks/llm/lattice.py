@@ -2,7 +2,8 @@
 
 Texts are cut into words wherever no piece can span the cut. Each different word is segmented once: its substrings
 are joined to the piece table, the matches are grouped into its lattice, and a higher-order aggregate folds Viterbi
-over it. The words' ids are then put together again in the order of each text.
+over it. The fold holds a path for every position, so a word of over ``MAX_WORD_BYTES`` is instead walked, whole, by a
+Python worker. The words' ids are then put together again in the order of each text.
 """
 
 from __future__ import annotations
@@ -43,13 +44,28 @@ _GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 def segment(words: DataFrame, table: PieceTable) -> DataFrame:
     """Add ``ids`` to distinct rows with a ``word``: the cheapest path through the word's lattice."""
+
+    def walk(part: pa.Array) -> list[tuple]:
+        return [(table.ids_of(word),) for word in part.to_pylist()]
+
+    is_long = F.octet_length("word") > MAX_WORD_BYTES
+    # A lattice is far larger than its word, so tasks are sized by characters, and can then group without sorting.
+    n_chars = dict(words.groupBy(is_long).agg(F.sum(F.length("word"))).collect())
+    found = _folded(words.where(~is_long).repartition(1 + n_chars.get(False, 0) // _CHARS_PER_TASK, "word"), table)
+    if True in n_chars:
+        long_words = words.where(is_long).repartition(1 + n_chars[True] // _CHARS_PER_TASK, "word")
+        found = found.unionByName(with_fields(long_words, F.col("word"), "ids array<int>", walk))
+    with settings_in_force(words.sparkSession, {_GROUPS_IN_MEMORY: str(_CHARS_PER_TASK)}):
+        return checkpointed(found.hint("rebalance"))
+
+
+def _folded(words: DataFrame, table: PieceTable) -> DataFrame:
+    """Add ``ids`` to words of at most ``MAX_WORD_BYTES``, without leaving the JVM."""
     spark, start, end, length = words.sparkSession, F.col("start"), F.col("end"), F.length("word")
     rows = [{"piece": piece, "id": n, "path": [*cost, _STEP + n]} for piece, (n, cost) in table.costs.items()]
     schema = pa.schema({"piece": pa.string(), "id": pa.int32(), "path": pa.list_(pa.float64())})
     pieces = checkpointed(spark.createDataFrame(pa.Table.from_pylist(rows, schema)))
-    # A lattice is far larger than its word, so tasks are sized by characters, and can then group without sorting.
-    n_tasks = 1 + (words.agg(F.sum(length)).first()[0] or 0) // _CHARS_PER_TASK
-    spans = words.repartition(n_tasks, "word").withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
+    spans = words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
     last_end = F.least(start + max(map(len, table.costs)), length)
     spans = spans.withColumn("end", F.explode(F.sequence(start + 1, last_end)))
     spans = spans.withColumn("piece", F.col("word").substr(start + 1, end - start))
@@ -61,8 +77,7 @@ def segment(words: DataFrame, table: PieceTable) -> DataFrame:
     )
     steps = F.filter(_viterbi(table), lambda number: number >= _STEP)
     ids = F.flatten(F.transform(steps, lambda step: _ids_of((step - _STEP).cast("int"), table)))
-    with settings_in_force(spark, {_GROUPS_IN_MEMORY: str(_CHARS_PER_TASK)}):
-        return checkpointed(lattices.select(*words.columns, ids.alias("ids")).hint("rebalance"))
+    return lattices.select(*words.columns, ids.alias("ids"))
 
 
 def _viterbi(table: PieceTable) -> Column:
@@ -104,11 +119,6 @@ def _split(texts: pa.Array, inseparable: np.ndarray) -> Words:
     is_cut[1:-1] = ~inseparable[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    too_long = np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES)
-    for word in too_long:
-        starts = cuts[word] + np.flatnonzero(data[cuts[word] : cuts[word + 1]] & 0xC0 != 0x80)
-        is_cut[starts[:: MAX_WORD_BYTES // 4]] = True
-    cuts = np.flatnonzero(is_cut) if len(too_long) else cuts
     return Words.of(from_bytes(data, cuts), np.searchsorted(cuts, offsets))
 
 
@@ -126,8 +136,7 @@ def encode(
     """Add ``ids``, the pieces of each whole ``text``. A null or empty text has none.
 
     The ids of the most frequent words are broadcast, up to ``broadcast_bytes``, and those of all other words are
-    joined to the documents. A run of over ``MAX_WORD_BYTES`` in which pieces could span every cut is segmented in
-    parts; it still decodes exactly. Repeated rows stay. Other columns stay, except one named ``ids``.
+    joined to the documents. Repeated rows stay. Other columns stay, except one named ``ids``.
 
     ``also_decode`` adds ``decoded``, as ``decode`` would, without sending the ids to a worker a second time.
     """

@@ -9,7 +9,10 @@ and a path costs the sorted list of them all. The path whose list comes first in
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import heapq
+import math
+from array import array
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
-# A merge is numbered (rank * MAX_WORD_BYTES + position) * MAX_IDS, so no word may be longer.
+# A merge is numbered (rank * MAX_WORD_BYTES + position) * MAX_IDS, so longer words go to ``ids_of``.
 MAX_WORD_BYTES, MAX_IDS = 512, 1 << 20
 
 
@@ -26,7 +29,7 @@ class PieceTable:
     """``costs`` has the id and cost of each piece, spelled with plain spaces. ``texts`` has the bytes of every id.
 
     A character without a piece costs ``unknown_cost``. It becomes its bytes, which have the 256 ids from
-    ``first_byte_id`` on, or else ``unknown_id``.
+    ``first_byte_id`` on, or else ``unknown_id``. In a BPE model, ``ranks`` orders the merges that make the pieces.
     """
 
     costs: Mapping[str, tuple[int, list[float]]]
@@ -35,6 +38,7 @@ class PieceTable:
     unknown_cost: float
     unknown_id: int
     first_byte_id: int | None
+    ranks: Mapping[str, int] | None = None
 
     @classmethod
     def load(cls, model_file: str) -> PieceTable:
@@ -73,7 +77,7 @@ class PieceTable:
         ranks = {piece: places[score] for piece, (_, score) in scores.items()}
         costs = {piece: (n, _merges(piece, ranks)) for piece, (n, _) in scores.items()}
         reachable = {piece: (n, merges) for piece, (n, merges) in costs.items() if len(merges) == len(piece) - 1}
-        return cls(reachable, texts, True, 0.0, unknown_id, first_byte_id)
+        return cls(reachable, texts, True, 0.0, unknown_id, first_byte_id, {piece: ranks[piece] for piece in reachable})
 
     def inseparable(self) -> np.ndarray:
         """For each two bytes, as a 16-bit number, whether a piece or a character may hold them side by side."""
@@ -83,6 +87,64 @@ class PieceTable:
             pairs[list(data[:-1]), list(data[1:])] = True
         return pairs.ravel()
 
+    def ids_of(self, word: str) -> list[int]:
+        """The ids on the cheapest path through a word of any length, in memory that is linear in it."""
+        ids = []
+        for piece in self._merged(word) if self.by_merges else self._best_sum(word):
+            if piece in self.costs:
+                ids.append(self.costs[piece][0])
+            elif self.first_byte_id is None:
+                ids.append(self.unknown_id)
+            else:
+                ids += [self.first_byte_id + octet for octet in piece.encode()]
+        return ids
+
+    def _merged(self, word: str) -> Iterator[str]:
+        """Make the best merge left, leftmost first. Pieces are linked by their starts; a swallowed one ends at 0."""
+        size, waiting = len(word), []
+        ends, before = array("i", range(1, size + 1)), array("i", range(-1, size))
+
+        def merge_at(start: int) -> int | None:
+            if start < 0 or not 0 < ends[start] < size:
+                return None
+            rank = self.ranks.get(word[start : ends[ends[start]]])
+            return None if rank is None else rank * size + start
+
+        def offer(start: int) -> None:
+            if (merge := merge_at(start)) is not None:
+                heapq.heappush(waiting, merge)
+
+        for start in range(size):
+            offer(start)
+        while waiting:
+            merge = heapq.heappop(waiting)
+            if merge == merge_at(start := merge % size):
+                middle = ends[start]
+                ends[start], ends[middle] = ends[middle], 0
+                before[ends[start]] = start
+                offer(before[start])
+                offer(start)
+        return (word[start:end] for start, end in enumerate(ends) if end)
+
+    def _best_sum(self, word: str) -> Iterator[str]:
+        """Viterbi that keeps, for each position, only the best cost and where its last piece starts."""
+        longest, best, starts = max(map(len, self.costs)), array("d", [0.0]), array("i", [0])
+
+        def cost_of(piece: str) -> float:
+            if piece in self.costs:
+                return self.costs[piece][1][0]
+            return self.unknown_cost if len(piece) == 1 else math.inf
+
+        for end in range(1, len(word) + 1):
+            cost, start = min((best[n] + cost_of(word[n:end]), n) for n in range(max(end - longest, 0), end))
+            best.append(cost)
+            starts.append(start)
+        pieces, end = [], len(word)
+        while end:
+            pieces.append(word[starts[end] : end])
+            end = starts[end]
+        return reversed(pieces)
+
 
 def _is_bpe(model: SentencePieceProcessor) -> bool:
     """Only unigram models can list their several best encodings."""

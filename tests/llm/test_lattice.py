@@ -30,7 +30,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library, table, br
     parts = [*draw.sample(sorted(table.costs), 3_000), *[" ", "  ", "l", "ll", "ss", "=", "-", "\n", "𒀀", "ก"] * 100]
     rows = [(n, "".join(draw.choices(parts, k=30))) for n in range(150)]
     rows += [(200 + n, "a" + sign * n + "b") for sign in " =l" for n in range(40)]
-    rows += [row for row in ODD_ROWS if row[0] != 907]
+    rows += ODD_ROWS
     encoded = lattice.encode(documents(spark, rows, ("ids", "rare", "hash")), table, broadcast_bytes, True)
     found = lattice.decode(encoded, table, "again").select("text", "ids", "decoded", "again").collect()
     assert len(found) == len(rows)
@@ -44,6 +44,23 @@ def test_an_endless_word_still_round_trips(spark, table):
     assert tuples(decoded, "text") == sorted((text.replace("▁", " "),) for text in texts)
 
 
+def test_long_runs_without_a_safe_cut_get_the_librarys_ids(spark, library, table):
+    # Deliberately unbroken text, made up for the test.
+    draw = random.Random(0)
+    texts = ["a" + sign * n + "b" for sign in (" ", "=", "-", "l", "ла", "the") for n in (511, 512, 513, 1_001)]
+    texts += ["".join(draw.choices(letters, k=5_000)) for letters in ("aeinrst", "=-", "аеинот")] + ["ла" * 20_000]
+    found = tuples(lattice.encode(documents(spark, list(enumerate(texts))), table), "doc_id", "ids")
+    assert len(found) == len(texts)
+    assert [n for n, ids in found if ids != library.encode(texts[n])] == []
+
+
+def test_a_unigram_model_takes_a_long_word_whole(spark):
+    scores = {"a": (1, -5.0), "b": (2, -5.0), "ab": (3, -2.0), "ba": (4, -1.0)}
+    table = PieceTable.of(scores, [b"?", *map(str.encode, scores)], by_merges=False)
+    words = frame(spark, "word STRING", [("ab" * 3_000 + "?",), ("abab",)])
+    assert tuples(lattice.segment(words, table), "ids") == [([1, *[4] * 2_999, 2, 0],), ([3, 3],)]
+
+
 def test_a_unigram_model_takes_the_best_sum(spark):
     draw = random.Random(0)
     pieces = ["a", "b", *sorted({"".join(draw.choices("ab", k=draw.randint(2, 4))) for _ in range(15)})]
