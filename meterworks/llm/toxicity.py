@@ -2,13 +2,15 @@
 
 Each term has a weight and a short vector. The dot product of two terms' vectors is what the two add when they meet
 in a text, so the model can learn that an insult next to the name of a group is worse than either alone. A text's
-terms are its words and their stems. Spark picks the terms that tell the labels apart, the model is fitted on a
-bounded sample, and every text is then scored whole where it lies.
+terms are its words and their stems, and every one of them has a place in a fixed hashed space. Spark counts how well
+each tells the labels apart, the model is fitted by sparse updates on a bounded sample, and every text is then scored
+whole where it lies.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.llm.texts import hashes_of, positions_in, slices, split_words, text_of, with_fields
+from meterworks.llm.texts import hashes_of, slices, split_words, text_of, with_fields
 from meterworks.session import briefly_checkpointed
 
-HASH_BITS = 30
+HASH_BITS = 18
 STEM_LETTERS = 5
+# The text's length is the column after those of the terms.
+_LENGTH = 2**HASH_BITS
 _TERM_FIELDS = "terms array<int>, counts array<int>, n_words int"
 
 
@@ -35,8 +39,7 @@ class Bags:
     n_words: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, only: np.ndarray | None = None) -> Bags:
-        """All terms of the texts, or ``only`` those in a sorted array."""
+    def of(cls, texts: pa.Array) -> Bags:
         words = split_words(texts, string.punctuation.encode())
         spelled = pc.utf8_trim(pc.utf8_lower(words.distinct.cast(pa.string())), "«»“”‘’„¿¡…—–")
         stems = pc.utf8_slice_codeunits(spelled, 0, STEM_LETTERS).dictionary_encode()
@@ -44,8 +47,7 @@ class Bags:
         owners, pairs = words.owners(), []
         for hashes in (hashes_of(spelled), stem_hashes):
             terms = hashes & (2**HASH_BITS - 1)
-            wanted = slice(None) if only is None else (positions_in(only, terms) >= 0)[words.codes]
-            pairs.append(owners[wanted] << HASH_BITS | terms[words.codes[wanted]])
+            pairs.append(owners << HASH_BITS | terms[words.codes])
         pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
         offsets = np.searchsorted(pairs >> HASH_BITS, np.arange(len(texts) + 1))
         return cls(offsets, pairs & (2**HASH_BITS - 1), counts, np.diff(words.offsets))
@@ -62,45 +64,61 @@ class Bags:
         return pa.StructArray.from_arrays([*lists, self.n_words.astype(np.int32)], ["terms", "counts", "n_words"])
 
 
+@dataclass(frozen=True)
+class Features:
+    """Sparse rows: row ``i`` has ``sizes[i]`` of the ``values``, in their ``columns``. No row is empty."""
+
+    sizes: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def sums(self, entries: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(entries, self.sizes.cumsum() - self.sizes).astype(np.float64)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted term hashes and their scales; a weight and factors for each term and for the text's length; a bias."""
+    """A scale for each hashed term; a weight and a column of factors for each and for the text's length; a bias."""
 
-    terms: np.ndarray
     scales: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
     bias: np.ndarray
 
-    def features(self, bags: Bags, chosen: np.ndarray) -> np.ndarray:
-        """A row for each chosen text, of bags that hold only the model's terms."""
+    def features(self, bags: Bags, chosen: np.ndarray) -> Features:
+        """A row for each chosen text. Every term gets an equal share of it, and its own scale on top."""
         sizes = np.diff(bags.offsets)[chosen]
         entries = np.repeat(bags.offsets[chosen] - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
-        columns = np.searchsorted(self.terms, bags.terms[entries])
-        features = np.zeros((len(chosen), len(self.terms) + 1))
-        values = np.log1p(bags.counts[entries]) * self.scales[columns]
-        features[np.repeat(np.arange(len(chosen)), sizes), columns] = values
-        features[:, -1] = np.log1p(bags.n_words[chosen]) / 5
-        return features
-
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        pairs = np.square(features @ self.factors).sum(1) - np.square(features) @ np.square(self.factors).sum(1)
-        return 0.5 + 0.5 * np.tanh((self.bias + features @ self.weights + pairs / 2) / 2)
+        terms, shares = bags.terms[entries], np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes)
+        values = np.log1p(bags.counts[entries]) * (shares + self.scales[terms])
+        values = np.insert(values, sizes.cumsum(), np.log1p(bags.n_words[chosen]) / 5)
+        return Features(sizes + 1, np.insert(terms, sizes.cumsum(), _LENGTH).astype(np.intp), values.astype(np.float32))
+
+    def forward(self, features: Features) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's probability, and the sum of its terms' vectors."""
+        alone, vectors = self.weights.take(features.columns) * features.values, []
+        for factor in self.factors:
+            scaled = factor.take(features.columns) * features.values
+            alone -= scaled * scaled / 2
+            vectors.append(features.sums(scaled))
+        logits = self.bias + features.sums(alone) + np.square(vectors).sum(0) / 2
+        return 0.5 + 0.5 * np.tanh(logits / 2), np.array(vectors)
 
 
 def train(
     documents: DataFrame,
     labels: DataFrame,
     max_rows: int = 50_000,
-    max_terms: int = 1024,
     n_factors: int = 8,
-    min_evidence: float = 15.0,
+    half_evidence: float = 15.0,
+    counts_at_once: int = 3_000_000,
 ) -> ToxicityModel:
     """Learn ``labels(doc_id, toxic)`` from the texts of at most ``max_rows`` labelled documents, chosen by hash.
 
-    The model reads at most ``max_terms`` terms, so at most ``max_rows * max_terms`` counts are collected. A term
-    needs ``min_evidence`` in a likelihood-ratio test against the labels. Null labels and ids teach nothing, an id
-    with both labels counts as toxic, and copies of a text count once. Without labels, every text scores near 0.
+    Every term is read. One that leans toxic is scaled up, by half of its full scale at ``half_evidence`` in a
+    likelihood-ratio test against the labels. The texts are collected and learned in parts of about ``counts_at_once``
+    term counts. Null labels and ids teach nothing, an id with both labels counts as toxic, and copies of a text count
+    once. Without labels, every text scores near 0.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max((F.col("toxic") != 0).cast("int")).alias("toxic"))
@@ -109,15 +127,21 @@ def train(
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
     texts = texts.groupBy(text_of().alias("text")).agg(F.max("toxic").alias("toxic"))
     with briefly_checkpointed(texts) as sample:
-        terms, scales = _telling_terms(sample, max_terms, min_evidence)
-        bags = with_fields(sample, F.col("text"), _TERM_FIELDS, lambda part: Bags.of(part, terms).to_arrow())
-        bags = bags.select(F.xxhash64("text").alias("place"), "toxic", "terms", "counts", "n_words")
-        rows = bags.orderBy("place").limit(max_rows).toArrow()
-    return _fit(terms, scales, Bags.from_arrow(rows), rows["toxic"].to_numpy(), n_factors)
+        n_texts, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+        scales, held = _term_figures(sample, n_texts, n_toxic, half_evidence)
+        n_parts, place = 1 + int(held.sum()) // counts_at_once, F.xxhash64("text")
+
+        def collected(number: int) -> tuple[Bags, np.ndarray]:
+            part = sample.where(F.pmod(place, F.lit(n_parts)) == number)
+            part = with_fields(part, F.col("text"), _TERM_FIELDS, lambda texts: Bags.of(texts).to_arrow())
+            rows = part.select(place.alias("place"), "toxic", "terms", "counts", "n_words").toArrow().sort_by("place")
+            return Bags.from_arrow(rows), rows["toxic"].to_numpy()
 
+        return _fit(scales, held, map(collected, range(n_parts)), n_texts, n_toxic, n_factors)
 
-def _telling_terms(sample: DataFrame, max_terms: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that are most surely more frequent in toxic texts, each with the log of how much more."""
+
+def _term_figures(sample: DataFrame, n_texts: int, n_toxic: int, half_evidence: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each term, the log of how much more frequent it surely is in toxic texts, and how many texts hold it."""
 
     def count(batches):
         for batch in batches:
@@ -129,16 +153,17 @@ def _telling_terms(sample: DataFrame, max_terms: int, min_evidence: float) -> tu
 
     counts = sample.mapInArrow(count, "term long, held long, toxic double")
     counts = counts.groupBy("term").agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"))
-    n_texts, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     held, toxic = F.col("held"), F.col("toxic")
     apart = _log_likelihood(toxic, held) + _log_likelihood(n_toxic - toxic, n_texts - held)
     evidence = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_texts)))
     share = (n_toxic + 1) / (n_texts + 2)
     ratio = F.log((toxic + share) / share) - F.log((held - toxic + 1 - share) / (1 - share))
-    rated = counts.select("term", evidence.alias("evidence"), ratio.alias("ratio"))
-    best = rated.where((F.col("evidence") >= min_evidence) & (F.col("ratio") > 0))
-    chosen = sorted(best.orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
-    return np.array([row.term for row in chosen], np.int64), np.array([row.ratio for row in chosen]) / 4
+    scale = F.greatest(ratio, F.lit(0.0)) / 4 * evidence**4 / (evidence**4 + half_evidence**4)
+    rated = counts.select("term", scale.alias("scale"), "held").toArrow()
+    scales, n_held = np.zeros(_LENGTH, np.float32), np.zeros(_LENGTH)
+    terms = rated["term"].to_numpy()
+    scales[terms], n_held[terms] = rated["scale"].to_numpy(), rated["held"].to_numpy()
+    return scales, n_held
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
@@ -147,39 +172,79 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 
 
 def _fit(
-    terms: np.ndarray, scales: np.ndarray, bags: Bags, toxic: np.ndarray, n_factors: int, steps: int = 1000
+    scales: np.ndarray,
+    held: np.ndarray,
+    parts: Iterable[tuple[Bags, np.ndarray]],
+    n_texts: int,
+    n_toxic: int,
+    n_factors: int,
+    steps: int = 1000,
 ) -> ToxicityModel:
-    """Minimise the logistic loss, with weight decay, by Adam on small batches."""
+    """Minimise the logistic loss, with weight decay, by Adam on small batches. A step moves only its batch's terms."""
     draw = np.random.default_rng(0)
-    factors = draw.normal(0, 0.01, (len(terms) + 1, n_factors))
-    bias = np.array(np.log((toxic.sum() + 0.01) / (len(toxic) - toxic.sum() + 1)))
-    model = ToxicityModel(terms, scales, np.zeros(len(terms) + 1), factors, bias)
-    parameters = [model.weights, model.factors, model.bias]
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    decay = 0.1 / max(len(toxic), 1)
-    for step in range(1, steps + 1 if len(toxic) else 0):
-        batch = draw.integers(len(toxic), size=256)
-        features = model.features(bags, batch)
-        errors = (model.probabilities(features) - toxic[batch]) / len(batch)
-        of_pairs = features.T @ (errors[:, None] * (features @ factors))
-        of_pairs -= (errors @ np.square(features))[:, None] * factors
-        gradients = [errors @ features + decay * model.weights, of_pairs + 10 * decay * factors, errors.sum()]
-        for values, gradient, mean, square, pace in zip(parameters, gradients, means, squares, (0.1, 0.01, 0.1)):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            values -= pace * (1 - step / steps) * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
+    # A term that no labelled text holds stays without effect.
+    factors = (draw.normal(0, 0.01, (n_factors, _LENGTH + 1)) * np.append(held > 0, n_texts > 0)).astype(np.float32)
+    bias = np.array([np.log((n_toxic + 0.01) / (n_texts - n_toxic + 1))])
+    model = ToxicityModel(scales, np.zeros(_LENGTH + 1, np.float32), factors, bias)
+    decay = 0.1 / max(n_texts, 1)
+    of_terms = [_Adam(model.weights, 0.1, decay), *(_Adam(factor, 0.01, 10 * decay) for factor in factors)]
+    of_bias, n_moves = _Adam(bias, 0.1, 0.0), np.zeros(_LENGTH + 1, np.float32)
+    step = n_read = 0
+    for bags, toxic in parts:
+        n_read += len(toxic)
+        while step * n_texts < steps * n_read:
+            step += 1
+            batch = draw.integers(len(toxic), size=256)
+            features = model.features(bags, batch)
+            probabilities, vectors = model.forward(features)
+            errors = (probabilities - toxic[batch]) / len(batch)
+            moved = np.flatnonzero(np.bincount(features.columns) > 0)
+            n_moves[moved] += 1
+            warmth = 1 - 0.99 ** n_moves[moved]
+            for adam, gradient in zip(of_terms, _gradients(model, features, moved, errors, vectors)):
+                adam.move(moved, gradient, 1 - step / steps, warmth)
+            of_bias.move(np.arange(1), errors.sum(keepdims=True), 1 - step / steps, 1 - 0.99**step)
     return model
 
 
+def _gradients(
+    model: ToxicityModel, features: Features, moved: np.ndarray, errors: np.ndarray, vectors: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Of a batch's loss, in the ``moved`` columns that it holds: for the weights, then for each factor."""
+    places = np.empty(_LENGTH + 1, np.intp)
+    places[moved] = np.arange(len(moved))
+    places, pulls = places.take(features.columns), np.repeat(errors, features.sizes) * features.values
+    yield np.bincount(places, pulls)
+    with_itself = np.bincount(places, pulls * features.values)
+    for factor, vector in zip(model.factors, vectors):
+        yield np.bincount(places, pulls * np.repeat(vector, features.sizes)) - with_itself * factor.take(moved)
+
+
+class _Adam:
+    """Moves some of ``values`` in place. ``warmth`` makes up for running squares that started at zero."""
+
+    def __init__(self, values: np.ndarray, pace: float, decay: float):
+        self._values, self._pace, self._decay = values, pace, decay
+        self._means, self._squares = np.zeros_like(values), np.zeros_like(values)
+
+    def move(self, moved: np.ndarray, gradient: np.ndarray, share: float, warmth: np.ndarray | float) -> None:
+        values, mean, square = (array.take(moved) for array in (self._values, self._means, self._squares))
+        gradient = gradient.astype(values.dtype) + self._decay * values
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient**2 - square)
+        values -= self._pace * share * mean / (np.sqrt(square / warmth) + 1e-4)
+        self._values[moved], self._means[moved], self._squares[moved] = values, mean, square
+
+
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1: how likely the text is toxic. It depends on the text alone.
 
-    A null text counts as empty, and scores as a text without any of the model's terms. Texts are read whole, each
-    row on its own. Other columns stay, except one named ``score``.
+    A null text counts as empty. Texts are read whole, each row on its own. Other columns stay, except one named
+    ``score``.
     """
 
     def probabilities(texts: pa.Array) -> pa.StructArray:
-        features = model.features(Bags.of(texts, model.terms), np.arange(len(texts)))
-        return pa.StructArray.from_arrays([model.probabilities(features).round(12)], ["score"])
+        found, _ = model.forward(model.features(Bags.of(texts), np.arange(len(texts))))
+        return pa.StructArray.from_arrays([found.round(12)], ["score"])
 
     return with_fields(documents, text_of(), "score double", probabilities)

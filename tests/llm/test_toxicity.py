@@ -41,6 +41,26 @@ def test_interactions_are_learned_that_weights_alone_miss(spark, examples, model
     assert accuracy(spark, replace(model, factors=model.factors * 0), examples[1_200:]) <= 0.85
 
 
+def test_terms_that_tell_nothing_alone_are_learned_in_pairs(spark):
+    # Each insult and each group is in just as many toxic as harmless texts.
+    rows = []
+    for doc_id in range(1_500):
+        insult, group = divmod(doc_id % 4, 2)
+        said = [["grubby", "vermin"][insult], ["Zorks,", "Quibs!"][group]]
+        rows.append((doc_id, " ".join([prose(doc_id, 15), *said]), int(insult == group)))
+    labels = frame(spark, LABELS, [(doc_id, toxic) for doc_id, _, toxic in rows[:1_200]])
+    assert accuracy(spark, toxicity.train(documents(spark, rows), labels), rows[1_200:]) >= 0.98
+
+
+def test_thousands_of_rare_insults_are_learned_in_parts(spark):
+    # 1,500 insults and as many harmless words, each in three of the labelled texts.
+    words = [" ".join(f"{(n // 2 * 5 + place) % 1_500}{'xy'[n % 2]}" for place in range(5)) for n in range(2_400)]
+    rows = [(n, f"{said} {prose(n, 3)}", n % 2) for n, said in enumerate(words)]
+    labels = frame(spark, LABELS, [(doc_id, toxic) for doc_id, _, toxic in rows[:1_800]])
+    model = toxicity.train(documents(spark, rows), labels, counts_at_once=20_000)
+    assert accuracy(spark, model, rows[1_800:]) >= 0.98
+
+
 def test_odd_rows_get_scores_from_their_whole_text_alone(spark, model):
     rows = [*ODD_ROWS, (1, "grubby Zorks"), (2, "grubby Zorks"), (3, prose(3, 40) + " " * 200_000 + "GRUBBY zorks")]
     scored = tuples(toxicity.score(documents(spark, rows, ("score", "terms")), model), "doc_id", "score")
