@@ -24,7 +24,8 @@ def _positions_in_one_task(rows: DataFrame, keys: Sequence[str], order: Sequence
     return rows.withColumns({"n_before": F.sum(weight).over(so_far) - weight, "n_total": F.sum(weight).over(whole)})
 
 
-def _positions_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
+def positions_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
+    """``with_positions`` for groups that may all be large, which saves counting them first."""
     # The checkpoint pins the range bounds, which are sampled anew each time the plan runs.
     ranged = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     sizes = ranged.groupBy(*keys, "_range").agg(F.sum(weight).alias("_size"))
@@ -54,7 +55,7 @@ def with_positions(
     return (hot or HotGroups.find(rows, keys)).route(
         rows,
         lambda ordinary: _positions_in_one_task(ordinary, keys, order, weight),
-        lambda large: _positions_across_tasks(large, keys, order, weight),
+        lambda large: positions_across_tasks(large, keys, order, weight),
     )
 
 
@@ -78,7 +79,7 @@ def with_neighbour(
         )
 
     def by_join(large: DataFrame) -> DataFrame:
-        placed = _positions_across_tasks(large, keys, order, F.lit(1))
+        placed = positions_across_tasks(large, keys, order, F.lit(1))
         numbered = placed.select(*large.columns, (F.col("n_before") + 1).alias("position"))
         shifted = numbered.select(*keys, (F.col("position") - offset).alias("position"), value.alias("neighbour"))
         return lookup(numbered, shifted, [*keys, "position"], "left")
@@ -113,7 +114,7 @@ def order_statistics(
 
     def from_histogram(large: DataFrame) -> DataFrame:
         copies, n = F.col("count"), F.col("n_total")
-        placed = _positions_across_tasks(large.groupBy(*keys, value).count(), keys, [value], copies)
+        placed = positions_across_tasks(large.groupBy(*keys, value).count(), keys, [value], copies)
         picks = [value_at(value, copies, at(n)).alias(name) for name, at in positions.items()]
         return placed.groupBy(*keys).agg(F.max(n).alias("n_values"), *picks)
 
