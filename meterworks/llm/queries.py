@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.llm import embeddings, html_text, lattice, packing, quality, secret_scan, simhash, toxicity, urls
+from meterworks.llm import bpe, embeddings, html_text, lattice, packing, quality, secret_scan, simhash, toxicity, urls
 from meterworks.llm.katz import KatzModel
 from meterworks.llm.piece_table import PieceTable
 from meterworks.llm.texts import text_of
@@ -127,3 +127,12 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = lattice.encode(documents, table, also_decode=True)
     round_trip = (F.col("decoded") == text_of()).alias("round_trip")
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), round_trip)
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
+    vocabulary = bpe.Vocabulary.load(tokenizer_file("word_bpe_49k.json"))
+    figures = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2("packed_ids", 256)}
+    encoded = bpe.encode(read(spark, data_dir, "documents"), vocabulary).withColumns(figures)
+    decoded = bpe.decode(encoded, vocabulary, keep=["doc_id", *figures])
+    return decoded.select("doc_id", *figures, F.sha2("text", 256).alias("decoded_sha256"))
