@@ -22,6 +22,7 @@ NEXT, PREVIOUS = "__next", "__previous"
 SHARED_MOUNT = "spark.meterworks.sharedMount"
 
 _SUFFIX = ".table.json"
+_SESSION_CATALOG = "spark_catalog"
 
 
 @dataclass(frozen=True)
@@ -70,10 +71,24 @@ def require_shared(spark: SparkSession, location: str) -> str:
     return location
 
 
+def names_plugged_catalog(spark: SparkSession, name: str) -> bool:
+    """Whether the name begins with a catalog of the caller's, which ``spark.sql.catalog.<name>`` has plugged in."""
+    first, dot, _ = name.partition(".")
+    return bool(dot and first != _SESSION_CATALOG and spark.conf.get(f"spark.sql.catalog.{first}", None))
+
+
+def in_plugged_catalog(spark: SparkSession, name: str) -> bool:
+    """Whether the table lies in such a catalog, by its name or because that catalog is the current one."""
+    by_default = spark.catalog.currentCatalog() != _SESSION_CATALOG and not name.startswith(f"{_SESSION_CATALOG}.")
+    return by_default or names_plugged_catalog(spark, name)
+
+
 def find_table(spark: SparkSession, name: str) -> bool:
     """Whether the table exists. One that an earlier application knew, or left between two names, is named again."""
     if spark.catalog.tableExists(name):
         return True
+    if in_plugged_catalog(spark, name):
+        return False
     if spark.catalog.tableExists(name + NEXT) and spark.catalog.tableExists(name + PREVIOUS):
         spark.sql(f"ALTER TABLE {name}{PREVIOUS} RENAME TO {name}")
         return True
@@ -86,8 +101,8 @@ def find_table(spark: SparkSession, name: str) -> bool:
 def find_all_tables(spark: SparkSession) -> None:
     """``find_table`` for every table of the current database, so that SQL can name any of them."""
     if _is_forgetful(spark):
-        for file_name in _definition_file(spark, "*").matching_names():
-            find_table(spark, file_name.removesuffix(_SUFFIX))
+        for path in _definition_file(spark, "*").matching_paths():
+            find_table(spark, path.rpartition("/")[2].removesuffix(_SUFFIX))
 
 
 def _is_forgetful(spark: SparkSession) -> bool:

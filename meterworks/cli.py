@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks import plans
 from meterworks.catalog import find_all_tables
-from meterworks.jobs import chains, exports, ingest, landing, revisions, rollups
+from meterworks.jobs import chains, downloads, exports, ingest, landing, revisions, rollups
+from meterworks.jobs.ledger import Ledger
+from meterworks.operators.date_ranges import serve_requests
 from meterworks.operators.rollups import sql_over_readings
 from meterworks.schemas import EXPORT, HOUSEHOLD_METER, LINE, METER, TABLES
 from meterworks.session import build_session
 from meterworks.sinks.warehouse import Warehouse
 from meterworks.sources.bundles import read_daily_bundles, read_history_bundles
 from meterworks.sources.drop_folder import LISTING_COLUMNS, list_drop_folder, read_daily_exports, read_history_exports
-from meterworks.sources.tables import scan_landing, scan_table
+from meterworks.sources.landing import scan_landing
+from meterworks.sources.tables import scan_table
 from meterworks.streaming.exports import incremental_ingest
 from meterworks.streaming.runner import StreamRun
 
@@ -51,13 +54,19 @@ _OPTIONS = {
     "--last-day": {"type": datetime.date.fromisoformat, "help": "last day to publish"},
     "--impute": {"action": "store_true", "help": "fill missing kWh with the mean of the meter's batch"},
     "--bundled": {"action": "store_true", "help": "each CSV file holds many exports, with columns that label them"},
-    "--single-line": {
-        "action": "store_true", "help": "no field of a bundle holds a line break, so bundles can be split"
-    },
     "--meter": {"type": int, "help": "the folder holds plain *.csv downloads, all of this meter"},
-    "--register": {"help": "Parquet path of the meter register; without it each meter is its own account"},
+    "--register": {"help": "Parquet path of the meter register; without it the last one given stays in force"},
     "--connector": {"help": "Spark format through which the tables are read and written, such as jdbc or orc"},
-    "--table-option": {"default": "table", "help": "the connector's option that names a table (default: %(default)s)"},
+    "--table-option": {
+        "default": "table",
+        "help": "the connector's option that names a table, or '' for names in a catalog (default: %(default)s)",
+    },
+    "--kept-beside": {
+        "default": "staging_readings",
+        "help": "catalog table beside which the corrections and accounts in force are kept (default: %(default)s)",
+    },
+    "--requests": {"required": True, "help": "Parquet path of the date ranges that were requested"},
+    "--audit": {"required": True, "help": "folder under which the verdicts are filed"},
     "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "for the connector; may repeat"},
     "--all-meters": {"action": "store_true", "help": "one row per day instead of one per meter and day"},
     "--interval": {"help": "keep running and look for input this often, such as '15 minutes'"},
@@ -67,6 +76,9 @@ _OPTIONS = {
     "plan": {"choices": sorted(plans.catalogue()), "metavar": "plan", "help": "one of: %(choices)s"},
 }
 _CONNECTOR_OPTIONS = "--connector", "--table-option", "--option"
+_DELIVERY_OPTIONS = "--staged-history", "--corrections", "--register"
+_DASHBOARD_OPTIONS = "--series-table", "--kept-beside", *_CONNECTOR_OPTIONS
+_DAILY_OPTIONS = "--run-date", "--drop", "--bundled", "--meter", "--landing"
 _TABLE_OPTIONS = "--staging", "--avg-table", "--sum-table"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {}
 
@@ -100,40 +112,58 @@ def _register(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return _optional(spark, "meters", args.register)
 
 
-@_command(
-    "daily-ingest", "--run-date", "--drop", "--bundled", "--meter", "--landing", "--staging", "--register", "--impute"
-)
+def _deliveries(spark: SparkSession, args: Arguments) -> dict[str, DataFrame | None]:
+    return {
+        "history": _optional(spark, "readings", args.staged_history),
+        "revisions": _optional(spark, "reading_revisions", args.corrections),
+        "meters": _register(spark, args),
+    }
+
+
+def _household(args: Arguments) -> int:
+    return HOUSEHOLD_METER if args.meter is None else args.meter
+
+
+def _warehouse(args: Arguments) -> Warehouse:
+    if not args.connector:
+        raise SystemExit(f"{args.command} needs --connector")
+    return Warehouse(args.connector, dict(map(_setting, args.option)), args.table_option)
+
+
+@_command("daily-ingest", *_DAILY_OPTIONS, "--staging", "--register", "--impute")
 def _daily_ingest(spark: SparkSession, args: Arguments) -> None:
     """Clean and land yesterday's exports, then reload the staging table."""
     places = args.drop, args.landing, args.staging
     ingest.daily_ingest(spark, args.run_date, *places, args.impute, args.bundled, args.meter, _register(spark, args))
 
 
-@_command(
-    "catch-up", "--drop", "--bundled", "--landing", *_TABLE_OPTIONS, "--staged-history", "--corrections", "--register"
-)
+@_command("daily-dashboard", *_DAILY_OPTIONS, *_TABLE_OPTIONS, *_DELIVERY_OPTIONS, *_DASHBOARD_OPTIONS)
+def _daily_dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Clean and land yesterday's exports, then replace a warehouse's staging table, rollups and series."""
+    places = args.drop, args.landing, _warehouse(args), args.staging, args.avg_table, args.sum_table, args.series_table
+    layout = {"bundled": args.bundled, "meter_id": args.meter}
+    chains.daily_run_to_dashboard(spark, args.run_date, *places, args.kept_beside, **_deliveries(spark, args), **layout)
+
+
+@_command("catch-up", "--drop", "--bundled", "--landing", *_TABLE_OPTIONS, *_DELIVERY_OPTIONS)
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
-    """Do every daily run of the drop folder, then reload staging and refresh the rollups."""
+    """Do every outstanding daily run of the drop folder, then reload staging and refresh the rollups."""
     places = args.drop, args.landing, args.staging, args.avg_table, args.sum_table
-    history = _optional(spark, "readings", args.staged_history)
-    corrections = _optional(spark, "reading_revisions", args.corrections)
-    chains.catch_up(spark, *places, history, corrections, args.bundled, _register(spark, args))
+    chains.catch_up(spark, *places, bundled=args.bundled, **_deliveries(spark, args))
 
 
 @_command("ingest-household", "--downloads", "--meter", "--landing", *_TABLE_OPTIONS)
 def _ingest_household(spark: SparkSession, args: Arguments) -> None:
     """Take one household's plain CSV downloads all the way to its daily averages and totals."""
     places = args.downloads, args.landing, args.staging, args.avg_table, args.sum_table
-    chains.ingest_household(spark, *places, HOUSEHOLD_METER if args.meter is None else args.meter)
+    chains.ingest_household(spark, *places, _household(args))
 
 
-@_command("publish-dashboard", "--landing", "--register", "--staging", "--series-table", *_CONNECTOR_OPTIONS)
+@_command("publish-dashboard", "--landing", "--register", "--staging", *_DASHBOARD_OPTIONS)
 def _publish_dashboard(spark: SparkSession, args: Arguments) -> None:
-    """Load the landing folder into a warehouse and publish each account's daily series there."""
-    if not args.connector:
-        raise SystemExit("publish-dashboard needs --connector")
-    warehouse = Warehouse(args.connector, dict(map(_setting, args.option)), args.table_option)
-    chains.publish_dashboard(spark, args.landing, warehouse, args.staging, args.series_table, _register(spark, args))
+    """Load the landing folder into a warehouse, with the corrections in force, and publish the accounts' series."""
+    places = args.landing, _warehouse(args), args.staging, args.series_table
+    chains.publish_dashboard(spark, *places, _register(spark, args), kept_beside=args.kept_beside)
 
 
 @_command("backfill", "--from-date", "--to-date", "--history", "--bundled", "--meter", "--landing", "--impute")
@@ -144,12 +174,37 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     print(ingest.backfill(spark, args.history, args.landing, *dates, args.impute, **layout))
 
 
-@_command("incremental-ingest", "--drop", "--bundled", "--single-line", "--landing", "--checkpoint", "--interval")
+@_command("incremental-ingest", "--drop", "--bundled", "--landing", "--checkpoint", "--interval")
 def _incremental_ingest(spark: SparkSession, args: Arguments) -> None:
     """Land every export that has not been seen before."""
     run = StreamRun(args.checkpoint, args.interval)
-    layout = {"bundled": args.bundled, "multi_line": not args.single_line}
-    incremental_ingest(spark, args.drop, args.landing, run, **layout).awaitTermination()
+    incremental_ingest(spark, args.drop, args.landing, run, bundled=args.bundled).awaitTermination()
+
+
+@_command("ledger", "--landing", "--output")
+def _ledger(spark: SparkSession, args: Arguments) -> None:
+    """Show which files of the drop folder have been consumed, newest first."""
+    _deliver(Ledger(spark, args.landing).entries().orderBy("intake", ascending=False), args.output)
+
+
+@_command("audit-landing", "--landing", "--output")
+def _audit_landing(spark: SparkSession, args: Arguments) -> None:
+    """Show what a reload makes of each file that another tool has put into the landing folder."""
+    _deliver(landing.audit_files(spark, args.landing), args.output)
+
+
+@_command("deletable-downloads", "--downloads", "--meter", "--staging", "--audit", "--output")
+def _deletable_downloads(spark: SparkSession, args: Arguments) -> None:
+    """List the raw downloads whose every reading is staged, so that their owner can delete them."""
+    places = args.downloads, args.staging, args.audit
+    _deliver(downloads.deletable_downloads(spark, *places, _household(args)), args.output)
+
+
+@_command("serve-requests", "--requests", "--staging", "--output")
+def _serve_requests(spark: SparkSession, args: Arguments) -> None:
+    """Serve requested date ranges from the staging table, reading only their days."""
+    requests = _optional(spark, "range_requests", args.requests)
+    _deliver(serve_requests(requests, scan_table(spark, args.staging)), args.output)
 
 
 @_command("reload-staging", "--landing", "--staging", "--register")
@@ -163,8 +218,8 @@ def _refresh_rollups(spark: SparkSession, args: Arguments) -> None:
     """Recompute the daily average and total tables."""
     tables, keys = (args.staging, args.avg_table, args.sum_table), () if args.all_meters else (METER,)
     if args.connector:
-        options = dict(map(_setting, args.option))
-        rollups.refresh_connector_rollups(spark, args.connector, *tables, keys, args.table_option, **options)
+        warehouse = _warehouse(args)
+        rollups.refresh_warehouse_rollups(warehouse.read(spark, args.staging), warehouse, *tables[1:], keys)
     else:
         rollups.refresh_rollups(spark, *tables, keys)
 

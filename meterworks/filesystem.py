@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JVMView
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _as_texts(jvm: JVMView, array: JavaArray | None) -> list[str]:
+    """The items of a Java array, fetched in one call instead of one for each."""
+    return jvm.scala.Predef.genericWrapArray(array).mkString("\0").split("\0") if array else []
+
+
+def listed_paths(scan: DataFrame) -> list[str]:
+    """The files of a scan, spelled as ``_metadata.file_path`` spells them."""
+    return [path.replace(":///", ":/", 1) for path in _as_texts(scan.sparkSession._jvm, scan._jdf.inputFiles())]
+
+
+def exact_patterns(file_paths: Iterable[str]) -> list[str]:
+    """Values of ``_metadata.file_path`` as Spark's readers take them: decoded, and with no character a wildcard."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in file_paths]
 
 
 class HadoopPath:
     """A path as the session's Hadoop configuration resolves it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
@@ -23,9 +44,13 @@ class HadoopPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def matching_names(self) -> list[str]:
-        """The names of the files that the path matches as a pattern."""
-        return [status.getPath().getName() for status in self._system.globStatus(self._path) or ()]
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def matching_paths(self) -> list[str]:
+        """What the path matches as a pattern."""
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.globStatus(self._path))
+        return _as_texts(self._jvm, paths)
 
     def read_text(self) -> str:
         """The content of a small file."""

@@ -5,21 +5,23 @@ Each is a chain of steps that can all be repeated, so after a failure it is simp
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.filesystem import HadoopPath
 from meterworks.functions.clock import to_interval_day
-from meterworks.jobs.ingest import clean_daily, read_once
-from meterworks.jobs.landing import land_if_newer, land_staged_history, loadable_readings, reload_staging
+from meterworks.jobs.ingest import clean_daily, land_outstanding, read_once
+from meterworks.jobs.landing import as_staged, land_if_newer, land_staged_history, loadable_readings, reload_staging
 from meterworks.jobs.revisions import put_in_force
-from meterworks.jobs.rollups import refresh_rollups
+from meterworks.jobs.rollups import refresh_rollups, refresh_warehouse_rollups
 from meterworks.operators import cleaning
 from meterworks.operators.csv_exports import CSV_TEXT, RECORD, export_records
 from meterworks.operators.exports import CSV_SUFFIX
-from meterworks.operators.landing import conform, with_accounts
 from meterworks.operators.rollups import account_series
 from meterworks.operators.skew import lookup
-from meterworks.schemas import ACCOUNT, DAY, EXPORT, HOUSEHOLD_METER, LINE, METER, STAGING, TIME
+from meterworks.schemas import ACCOUNT, DAY, EXPORT, HOUSEHOLD_METER, LINE, METER, TIME
 from meterworks.session import briefly_checkpointed
 from meterworks.sinks.folders import record
 from meterworks.sinks.warehouse import Warehouse
@@ -61,7 +63,7 @@ def _publish_downloads(
     with briefly_checkpointed(cleaning.rejected_downloads(typed)) as rejected:
         accepted = lookup(typed, rejected, [METER, EXPORT], "left_anti")
         land_if_newer(cleaning.one_source_per_day(accepted), landing_folder)
-        record(rejected, landing_folder, "rejected_downloads", "latest")
+        record(rejected, landing_folder, "rejected_downloads", "latest", replacing=typed.select(METER, EXPORT))
     reload_staging(typed.sparkSession, landing_folder, staging_table)
     refresh_rollups(typed.sparkSession, staging_table, avg_table, sum_table)
 
@@ -78,19 +80,26 @@ def catch_up(
     bundled: bool = False,
     meters: DataFrame | None = None,
 ) -> None:
-    """Do every daily run of the drop folder in one pass, then reload staging once and overwrite both rollups.
+    """Do every outstanding daily run in one pass, then reload staging once and overwrite both rollups.
 
     ``history`` holds readings that were staged before the landing folder was begun, and is needed only once.
-    ``revisions`` stay in force through all later runs. The tables depend only on what has been delivered, not on its
-    order: if a run's newest export is rejected, the day that an older one landed is taken back.
+    ``revisions`` and ``meters`` stay in force through all later runs. Any of them may come before the first export.
+    ``land_outstanding`` says which runs are done, and why their order does not matter.
     """
+    _take_deliveries(spark, landing_folder, staging_table, history, revisions)
+    land_outstanding(spark, drop_folder, landing_folder, bundled)
+    reload_staging(spark, landing_folder, staging_table, meters=meters)
+    refresh_rollups(spark, staging_table, avg_table, sum_table)
+
+
+def _take_deliveries(
+    spark: SparkSession, landing_folder: str, kept_beside: str, history: DataFrame | None, revisions: DataFrame | None
+) -> None:
+    HadoopPath(spark, landing_folder).make_folder()
     if history is not None:
         land_staged_history(history, landing_folder)
-    clean_daily(spark, drop_folder, landing_folder, bundled=bundled, retract=True)
     if revisions is not None:
-        put_in_force(revisions, staging_table)
-    reload_staging(spark, landing_folder, staging_table, meters=meters)
-    refresh_rollups(spark, staging_table, avg_table, sum_table)
+        put_in_force(revisions, kept_beside)
 
 
 def publish_dashboard(
@@ -101,17 +110,55 @@ def publish_dashboard(
     series_table: str,
     meters: DataFrame | None = None,
     audit_folder: str | None = None,
+    kept_beside: str | None = None,
+    rollup_tables: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Load the landing folder into a warehouse, publish each account's daily series there, and return it as stored.
 
-    Meters that the register ``meters`` does not list are staged without an account, and are filed beside the rejected
-    objects. Without a register each meter is its own account. Corrections, which are kept beside a catalog table,
-    are not applied.
+    ``kept_beside`` names the catalog's staging table, beside which the other jobs keep the corrections and accounts in
+    force; that table itself need not exist. ``rollup_tables`` name the warehouse's tables of daily averages and totals
+    per meter. They and the series are computed from the staging table as the warehouse holds it, so all agree.
+
+    Meters that the register does not list are staged without an account, and are filed beside the rejected objects.
     """
     with loadable_readings(spark, landing_folder, audit_folder) as readings:
-        rows = conform(with_accounts(readings, meters), STAGING).drop("revision_id")
+        rows = as_staged(readings, kept_beside, meters)
         staged = warehouse.replace(staging_table, rows.withColumn(DAY, to_interval_day(TIME)))
     unlisted = staged.where(F.isnull(ACCOUNT)).groupBy(METER).agg(F.count("*").alias("n_rows"))
     record(unlisted, audit_folder or landing_folder, "unlisted_meters", "latest")
     # Some warehouses move timestamps into a time zone. None does that to a date.
-    return warehouse.replace(series_table, account_series(staged.withColumn(TIME, F.col(DAY))))
+    dated = staged.withColumn(TIME, F.col(DAY))
+    if rollup_tables:
+        refresh_warehouse_rollups(dated, warehouse, *rollup_tables)
+    return warehouse.replace(series_table, account_series(dated))
+
+
+def daily_run_to_dashboard(
+    spark: SparkSession,
+    run_date: datetime.date,
+    drop_folder: str,
+    landing_folder: str,
+    warehouse: Warehouse,
+    staging_table: str,
+    avg_table: str,
+    sum_table: str,
+    series_table: str,
+    kept_beside: str,
+    *,
+    history: DataFrame | None = None,
+    revisions: DataFrame | None = None,
+    meters: DataFrame | None = None,
+    bundled: bool = False,
+    meter_id: int | None = None,
+    require_export: bool = True,
+) -> DataFrame:
+    """One daily run into a warehouse: land yesterday, then replace its staging table, both rollups and the series.
+
+    ``history``, ``revisions`` and ``meters`` are each needed only when they are new, as in ``catch_up``. Returns the
+    series as it is read back. ``publish_dashboard`` explains ``kept_beside``, and ``clean_daily`` the last three.
+    """
+    _take_deliveries(spark, landing_folder, kept_beside, history, revisions)
+    layout = {"bundled": bundled, "meter_id": meter_id}
+    clean_daily(spark, drop_folder, landing_folder, run_date, **layout, require_export=require_export)
+    tables = {"kept_beside": kept_beside, "rollup_tables": (avg_table, sum_table)}
+    return publish_dashboard(spark, landing_folder, warehouse, staging_table, series_table, meters, **tables)

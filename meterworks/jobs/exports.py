@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterworks.filesystem import HadoopPath
 from meterworks.jobs.landing import reload_staging
 from meterworks.jobs.rollups import refresh_rollups
 from meterworks.operators.audits import validate_lines
@@ -14,7 +15,7 @@ from meterworks.schemas import EXPORT, LINE, METER, OBJECT, RUN_DATE, TIME
 from meterworks.session import briefly_checkpointed
 from meterworks.sinks import folders
 from meterworks.sinks.tables import READINGS_BY_DAY, Table
-from meterworks.sources.tables import scan_landing
+from meterworks.sources.landing import scan_landing
 
 
 def merge_overlapping_exports(listing: DataFrame, lines: DataFrame, readings_table: str) -> None:
@@ -56,10 +57,11 @@ def rebuild_from_exports(
     it refuses a landing folder with other objects, such as a backfill's, which would count on top. The tables
     keep their old content until their new content is whole.
     """
-    spark, landed = listing.sparkSession, folders.landing_folder(landing_folder)
+    spark = listing.sparkSession
+    landed = folders.landing_folder(spark, landing_folder)
     with briefly_checkpointed(salvage_lines(history_lines, listing, export_lines)) as lines:
         objects = one_source_per_day(lines)
-        if landed.exists(spark):
+        if HadoopPath(spark, landing_folder).exists():
             landed.recover(spark)
             if other := scan_landing(spark, landing_folder).select(OBJECT).subtract(objects.select(OBJECT)).first():
                 raise FileExistsError(f"{landing_folder} also holds {other[0]}; rebuild into a new folder")

@@ -11,11 +11,13 @@ import logging
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.filesystem import HadoopPath
 from meterworks.functions.dates import OBJECT_SUFFIX, day_object_name, kept_day
 from meterworks.jobs.landing import land_objects, reload_staging
+from meterworks.jobs.ledger import CAUGHT_UP, Ledger
 from meterworks.operators import cleaning
 from meterworks.operators.csv_exports import FILE_PROBLEM, RECORD, export_records, rejected_files
 from meterworks.operators.date_ranges import label_ranges
@@ -25,9 +27,9 @@ from meterworks.operators.landing import OBJECT_KEY
 from meterworks.schemas import EXPORT, METER, OBJECT, RAW_KWH, RAW_TIME, RUN_DATE
 from meterworks.session import briefly_checkpointed, settings_in_force
 from meterworks.sinks.folders import daily_runs, record
-from meterworks.sources.bundles import read_daily_bundles, read_history_bundles
+from meterworks.sources.bundles import read_history_bundles
 from meterworks.sources.drop_folder import (
-    read_daily_exports,
+    list_files,
     read_history_exports,
     read_household_exports,
     run_folder,
@@ -51,12 +53,12 @@ def record_daily_verdicts(verdicts: DataFrame, landing_folder: str, batch: str)
 
 
 @contextmanager
-def read_once(lines: DataFrame, folder: str, of_export: Column | None = None) -> Iterator[DataFrame]:
+def read_once(lines: DataFrame, folder: str, require_export: bool = True) -> Iterator[DataFrame]:
     """Parse the CSV files once, into a few large Parquet files, and fail if there was no export at all."""
     with ExitStack() as stack:
         with settings_in_force(lines.sparkSession, small_file_settings(lines.sparkSession)):
             lines = stack.enter_context(briefly_checkpointed(lines))
-        if (lines if of_export is None else lines.where(of_export)).isEmpty():
+        if require_export and lines.isEmpty():
             raise FileNotFoundError(f"No export found in {folder}")
         yield lines
 
@@ -70,6 +72,19 @@ def _imputed(objects: DataFrame, impute: bool) -> Iterator[DataFrame]:
         yield impute_mean(objects, OBJECT_KEY).select(*objects.columns)
 
 
+def _land_runs(lines: DataFrame, landing_folder: str, batch: str, impute: bool = False, retract: bool = False) -> bool:
+    """Judge, land and audit the meters' runs that the typed lines belong to, and say whether any had an export."""
+    with (
+        briefly_checkpointed(cleaning.latest_verdicts(cleaning.daily_verdicts(lines))) as verdicts,
+        _imputed(cleaning.daily_objects(lines, verdicts), impute) as objects,
+    ):
+        days = verdicts.where(cleaning.has_export()).select(METER, day_object_name(kept_day(RUN_DATE)).alias(OBJECT))
+        land_objects(objects, landing_folder, replacing=days.dropna() if retract else None)
+        daily_runs(landing_folder).upsert(cleaning.run_statuses(verdicts), [METER, RUN_DATE])
+        record_daily_verdicts(verdicts, landing_folder, batch)
+        return not days.isEmpty()
+
+
 def clean_daily(
     spark: SparkSession,
     drop_folder: str,
@@ -78,29 +93,52 @@ def clean_daily(
     impute: bool = False,
     bundled: bool = False,
     meter_id: int | None = None,
-    retract: bool = False,
+    require_export: bool = True,
 ) -> None:
     """Land the day before ``run_date``, or before every run in the drop folder, from each meter's newest export.
 
     Junk kWh is reported and landed as null. With ``impute``, nulls get the mean of that meter's day. With
     ``meter_id``, the folder holds the plain ``*.csv`` downloads of that one meter, and the newest is cleaned.
-    A day that was landed before stays if its newest export is rejected or empty, unless ``retract`` is set.
+    A day that was landed before stays if its newest export is rejected or empty. The run's files are always read anew,
+    and labelled ones are entered in the ledger, so that no catch-up or stream opens them again.
 
-    Each meter's verdict goes to the audit table ``daily_runs``, in place of an earlier one on the same run.
+    Each meter's verdict goes to the audit table ``daily_runs``, in place of an earlier one on the same run. Only then
+    does a run without any export fail, or with ``require_export`` turned off, log a warning.
     """
-    if meter_id is None:
-        raw = (read_daily_bundles if bundled else read_daily_exports)(spark, drop_folder, run_date, other_files=True)
-    else:
+    folder, batch = run_folder(drop_folder, run_date), run_date.isoformat() if run_date else "all-runs"
+    if meter_id is not None:
         raw = read_household_exports(spark, drop_folder, meter_id, run_date)
-    with (
-        read_once(cleaning.type_daily_lines(raw), run_folder(drop_folder, run_date), cleaning.has_export()) as lines,
-        briefly_checkpointed(cleaning.latest_verdicts(cleaning.daily_verdicts(lines))) as verdicts,
-        _imputed(cleaning.daily_objects(lines, verdicts), impute) as objects,
-    ):
-        days = verdicts.where(cleaning.has_export()).select(METER, day_object_name(kept_day(RUN_DATE)).alias(OBJECT))
-        land_objects(objects, landing_folder, replacing=days.dropna() if retract else None)
-        daily_runs(landing_folder).upsert(cleaning.run_statuses(verdicts), [METER, RUN_DATE])
-        record_daily_verdicts(verdicts, landing_folder, run_date.isoformat() if run_date else "all-runs")
+        with read_once(cleaning.type_daily_lines(raw), folder, require_export) as lines:
+            found = _land_runs(lines, landing_folder, batch, impute)
+    elif found := HadoopPath(spark, folder).exists():
+        lines = Ledger(spark, landing_folder, bundled).take_in(list_files(spark, folder))
+        found = _land_runs(lines, landing_folder, batch, impute)
+    if not found:
+        if require_export:
+            raise FileNotFoundError(f"No export found in {folder}")
+        log.warning("No export found in %s", folder)
+
+
+def land_outstanding(spark: SparkSession, drop_folder: str, landing_folder: str, bundled: bool = False) -> int:
+    """Do the daily run of every meter for which a file has come or changed since the last call, and count the files.
+
+    Old files are listed but not opened, and other runs' days are not rewritten. The landed days depend only on what has
+    been delivered, not on its order: if a run's newest export is rejected, the day that an older one landed is taken
+    back. A drop folder that is empty or does not exist yet has nothing outstanding.
+    """
+    if not HadoopPath(spark, drop_folder).exists():
+        log.warning("%s does not exist yet", drop_folder)
+        return 0
+    ledger = Ledger(spark, landing_folder, bundled)
+    with briefly_checkpointed(ledger.outstanding(list_files(spark, drop_folder), CAUGHT_UP)) as files:
+        # The batch is named after its files, so a retry replaces its own findings and no others.
+        n_files, name = files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()
+        if n_files:
+            with ledger.runs_of(files) as lines:
+                _land_runs(lines, landing_folder, f"catch-up-{name}", retract=True)
+            ledger.enter(files, CAUGHT_UP)
+    log.info("Caught up with %d files of %s", n_files, drop_folder)
+    return n_files
 
 
 def daily_ingest(
@@ -113,9 +151,10 @@ def daily_ingest(
     bundled: bool = False,
     meter_id: int | None = None,
     meters: DataFrame | None = None,
+    require_export: bool = True,
 ) -> None:
     """The whole daily run: clean and land yesterday, then reload the staging table from the landing folder."""
-    clean_daily(spark, drop_folder, landing_folder, run_date, impute, bundled, meter_id)
+    clean_daily(spark, drop_folder, landing_folder, run_date, impute, bundled, meter_id, require_export)
     reload_staging(spark, landing_folder, staging_table, meters=meters)
 
 
@@ -135,6 +174,7 @@ def backfill(
     Dates are given as in the export form: ``("03", "Aug", "2020")``. History reaches the staging table with
     the next reload. With ``impute``, missing kWh gets the mean of that meter's range. Of several exports of a
     meter the newest counts, and a rerun replaces the object of every meter in its input, if need be with nothing.
+    It rewrites only those meters' buckets, and leaves the other meters' rejections on file.
     """
     fields = {
         f"{end}_{part}": F.lit(text)
@@ -156,7 +196,7 @@ def backfill(
     ):
         land_objects(objects, landing_folder, replacing=verdicts.select(METER, F.lit(name).alias(OBJECT)))
         rejected = verdicts.dropna(subset=["reason"]).select(METER, "reason")
-        record(rejected, landing_folder, "rejected_histories", span.batch_label)
+        record(rejected, landing_folder, "rejected_histories", span.batch_label, replacing=verdicts.select(METER))
     log.info("Landed history %s in %s", span.batch_label, landing_folder)
     return span.batch_label
 

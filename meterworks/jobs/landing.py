@@ -16,12 +16,12 @@ from meterworks.operators import landing
 from meterworks.operators.date_ranges import between_days
 from meterworks.operators.revisions import revised
 from meterworks.operators.versions import merge_versions
-from meterworks.schemas import DAY, EXPORT, LANDING, METER, OBJECT, STAGING, TIME
+from meterworks.schemas import ACCOUNT, DAY, EXPORT, LANDING, METER, OBJECT, STAGING, TIME
 from meterworks.session import briefly_checkpointed
 from meterworks.sinks import folders
 from meterworks.sinks.partitions import Layout
 from meterworks.sinks.tables import READINGS_BY_DAY, REVISIONS_BY_MONTH, Table
-from meterworks.sources.tables import scan_landing
+from meterworks.sources.landing import LandingFiles, scan_landing
 
 _BY_MONTH = Layout("landing_month", f"coalesce(date_format(to_date({TIME}), 'yyyy-MM'), 'unknown')", (METER, TIME))
 
@@ -40,12 +40,18 @@ def revisions_in_force(staging_table: str) -> Table:
     return Table(f"{staging_table}__revisions", REVISIONS_BY_MONTH)
 
 
+def accounts_in_force(staging_table: str) -> Table:
+    """Beside a staging table, each meter's account in the last register that a load was given."""
+    return Table(f"{staging_table}__accounts")
+
+
 def land_objects(objects: DataFrame, landing_folder: str, replacing: DataFrame | None = None) -> None:
     """Write days or histories, replacing only the same meter's object of the same name.
 
-    ``replacing`` may list more objects than have rows. The others are then removed.
+    A file of that meter and name which another tool has uploaded stays where it is, but is no longer read.
+    ``replacing`` may list more objects than have rows. The others are then removed, and such a file shows again.
     """
-    folder, rows = folders.landing_folder(landing_folder), landing.conform(objects, LANDING)
+    folder, rows = folders.landing_folder(objects.sparkSession, landing_folder), landing.conform(objects, LANDING)
     if replacing is None:
         folder.upsert(rows, landing.OBJECT_KEY)
     else:
@@ -56,7 +62,7 @@ def land_if_newer(objects: DataFrame, landing_folder: str) -> None:
     """``land_objects``, but an object that came from a newer export stays. So the order of runs does not matter."""
     newest = partial(merge_versions, keys=landing.OBJECT_KEY, version=("uploaded_at", EXPORT))
     with briefly_checkpointed(landing.conform(objects, LANDING)) as rows:
-        folder = folders.landing_folder(landing_folder)
+        folder = folders.landing_folder(rows.sparkSession, landing_folder)
         if folder.exists(rows.sparkSession):
             folder.merge(rows, newest)
         else:
@@ -64,27 +70,57 @@ def land_if_newer(objects: DataFrame, landing_folder: str) -> None:
 
 
 def land_staged_history(readings: DataFrame, landing_folder: str) -> None:
-    """Land readings that were staged by other means, so that reloads keep them: an object for each meter and month."""
-    month = F.coalesce(F.date_format(to_interval_day(TIME), "yyyyMM"), F.lit("undated"))
-    land_objects(readings.withColumn(OBJECT, F.concat(F.lit("staged-"), month, F.lit(OBJECT_SUFFIX))), landing_folder)
+    """Land readings that were staged by other means, so that reloads keep them: an object for each meter and month.
+
+    They must keep the staging schema. Otherwise a reload would set them aside, and drop them from staging.
+    """
+    name = F.concat(F.lit("staged-"), F.date_format(to_interval_day(TIME), "yyyyMM"), F.lit(OBJECT_SUFFIX))
+    land_objects(landing.enforce_schema(readings, STAGING).withColumn(OBJECT, name), landing_folder)
+
+
+def _settled_files(spark: SparkSession, landing_folder: str) -> LandingFiles:
+    folders.landing_folder(spark, landing_folder).recover(spark)
+    return LandingFiles(spark, landing_folder)
+
+
+def audit_files(spark: SparkSession, landing_folder: str) -> DataFrame:
+    """What a reload makes of each file that another tool has put into the landing folder, and of its rows."""
+    files = _settled_files(spark, landing_folder)
+    return landing.file_audit(files.other_tools_files(), files.uploaded_rows())
 
 
 @contextmanager
 def loadable_readings(spark: SparkSession, landing_folder: str, audit_folder: str | None = None) -> Iterator[DataFrame]:
     """The landed rows that may be staged, for the length of a ``with`` block. Overlapping objects both count.
 
-    Objects that break the staging schema are filed under ``audit_folder`` or else the landing folder. Rows without a
-    meter or an object's name stop the job before the block starts.
+    Before the block starts, what is set aside is filed under ``audit_folder`` or else the landing folder: the uploads
+    that cannot be read as ``unreadable_files``, and the objects that break the staging schema as ``rejected_objects``.
     """
-    folders.landing_folder(landing_folder).recover(spark)
-    landed = scan_landing(spark, landing_folder)
+    files, audit_folder = _settled_files(spark, landing_folder), audit_folder or landing_folder
+    landed = files.rows()
     with briefly_checkpointed(landing.rejected_objects(landed)) as rejected:
-        folders.record(rejected, audit_folder or landing_folder, "rejected_objects", "latest")
-        if not rejected.where(F.col("reason") == landing.UNATTRIBUTED).isEmpty():
-            raise landing.SchemaViolation(f"{landing_folder} holds rows without a meter or an object's name")
+        folders.record(files.unreadable_files(), audit_folder, "unreadable_files", "latest")
+        folders.record(rejected, audit_folder, "rejected_objects", "latest")
         yield landing.accepted_objects(landed, rejected)
 
 
+def as_staged(readings: DataFrame, kept_beside: str | None, meters: DataFrame | None = None) -> DataFrame:
+    """Landed readings under the staging schema, with the corrections and accounts that are ``kept_beside`` a name.
+
+    A register ``meters`` replaces the accounts that are kept, so later loads need none.
+    """
+    spark = readings.sparkSession
+    if kept_beside:
+        corrections, accounts = revisions_in_force(kept_beside), accounts_in_force(kept_beside)
+        if corrections.exists(spark):
+            corrections.recover(spark)
+            readings = revised(readings, corrections.read(spark))
+        if meters is not None:
+            accounts.replace(meters.select(METER, ACCOUNT))
+        meters = accounts.read(spark) if accounts.exists(spark) else None
+    return landing.conform(landing.with_accounts(readings, meters), STAGING)
+
+
 def reload_staging(
     spark: SparkSession,
     landing_folder: str,
@@ -95,14 +131,10 @@ def reload_staging(
     """Create or replace the staging table with all of the landing folder, and the corrections in force on top.
 
     ``loadable_readings`` says what is set aside before the table is touched. Accounts come from the register
-    ``meters``.
+    ``meters``, or else from the last one that was given.
     """
-    corrections = revisions_in_force(staging_table)
     with loadable_readings(spark, landing_folder, audit_folder) as readings:
-        if corrections.exists(spark):
-            corrections.recover(spark)
-            readings = revised(readings, corrections.read(spark))
-        staging(staging_table).replace(landing.conform(landing.with_accounts(readings, meters), STAGING))
+        staging(staging_table).replace(as_staged(readings, staging_table, meters))
 
 
 def publish_to_lake(

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterworks.operators import rollups
 from meterworks.schemas import DAY, METER
 from meterworks.session import briefly_checkpointed
-from meterworks.sinks.tables import ROLLUPS_BY_MONTH, Table, overwrite_connector
-from meterworks.sources.tables import scan_connector, scan_table
+from meterworks.sinks.tables import ROLLUPS_BY_MONTH, Table
+from meterworks.sinks.warehouse import Warehouse
+from meterworks.sources.tables import scan_table
 
 
 def rollup_table(name: str, keys: Sequence[str] = (METER,)) -> Table:
@@ -57,25 +58,13 @@ def refresh_rollups(
         Table(sum_table, layout).replace(days.select(*keys, DAY, "sum_kwh"))
 
 
-def refresh_connector_rollups(
-    spark: SparkSession,
-    connector: str,
-    staging_table: str,
-    avg_table: str,
-    sum_table: str,
-    keys: Sequence[str] = (METER,),
-    table_option: str = "table",
-    **options: str,
+def refresh_warehouse_rollups(
+    readings: DataFrame, warehouse: Warehouse, avg_table: str, sum_table: str, keys: Sequence[str] = (METER,)
 ) -> None:
-    """``refresh_rollups`` for tables behind any Spark connector, such as a cloud warehouse.
-
-    Each table's name is passed as ``table_option``, beside the other ``options``. Both rollups are computed in full
-    before either table is overwritten.
-    """
-    readings = scan_connector(spark, connector, **{**options, table_option: staging_table})
+    """``refresh_rollups`` for tables in any warehouse. Both are computed in full before either is replaced."""
     with briefly_checkpointed(rollups.daily_rollups(readings, keys)) as days:
         for table, figure in ((avg_table, "avg_kwh"), (sum_table, "sum_kwh")):
-            overwrite_connector(days.select(*keys, DAY, figure), connector, **{**options, table_option: table})
+            warehouse.replace(table, days.select(*keys, DAY, figure))
 
 
 def read_rollups(spark: SparkSession, avg_table: str, sum_table: str, keys: Sequence[str] = (METER,)) -> DataFrame:

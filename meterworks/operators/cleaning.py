@@ -66,8 +66,8 @@ def _problem(lines: DataFrame, bad_timestamp: Column, bad_kwh: Column) -> Column
     return F.coalesce(of_file, F.when(F.isnotnull(LINE), of_line)).alias("problem")
 
 
-def type_daily_lines(lines: DataFrame) -> DataFrame:
-    """Type the lines of each export's kept day; other lines get a null timestamp.
+def type_daily_lines(lines: DataFrame, *carried: str) -> DataFrame:
+    """Type the lines of each export's kept day; other lines get a null timestamp. The ``carried`` columns stay.
 
     A line without a timestamp might belong to that day, so it is a problem, as is a malformed timestamp on that
     day. Junk kWh is not. Only the kept day's lines have a ``kwh_kind``, whether or not their timestamp is readable.
@@ -76,7 +76,7 @@ def type_daily_lines(lines: DataFrame) -> DataFrame:
     typed = with_kwh(lines).withColumn(TIME, F.when(kept, parse_timestamp(RAW_TIME)))
     problem = _problem(lines, kept & F.isnull(TIME), F.lit(False))
     kind = F.when(kept, F.col("kwh_kind")).alias("kwh_kind")
-    return typed.select(METER, RUN_DATE, *EXPORT_ORDER, LINE, TIME, KWH, kind, problem)
+    return typed.select(METER, RUN_DATE, *EXPORT_ORDER, LINE, TIME, KWH, kind, problem, *carried)
 
 
 def daily_verdicts(typed: DataFrame) -> DataFrame:

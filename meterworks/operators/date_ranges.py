@@ -14,8 +14,8 @@ from meterworks.operators.exports import is_export
 from meterworks.operators.skew import lookup
 from meterworks.schemas import DAY, KWH, METER, MONTH, OBJECT, RUN_DATE, TIME
 
-# Requests that span more than this are worth a pass to find the days that are stored.
-_LONG_RANGE = datetime.timedelta(days=3653)
+# A request that spans more than this is worth a pass to find the days that are stored.
+_LONG_RANGE_DAYS = 3653
 
 
 def _date(day: datetime.date | None) -> Column:
@@ -36,6 +36,19 @@ def between_days(readings: DataFrame, first_day: datetime.date | None, last_day:
     return readings
 
 
+def on_days(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """Of readings that are laid out by day, only the partitions in ``days(interval_day)``. Others stay as they are.
+
+    The days need not be known when the query is planned: Spark computes them first, and lists and opens only their
+    partitions (dynamic partition pruning). It does that only for a broadcast that has a filter. The one here keeps the
+    days within the calendar, which also bounds the broadcast.
+    """
+    if DAY not in readings.columns:
+        return readings
+    in_calendar = days.select(DAY).distinct().where(F.year(DAY).between(datetime.MINYEAR, datetime.MAXYEAR))
+    return readings.join(F.broadcast(in_calendar), DAY, "left_semi").select(readings.columns)
+
+
 def months_between(first_day: Column, last_day: Column) -> Column:
     """The first days of the months that an ordered pair of days touches."""
     return F.sequence(month_start(first_day), month_start(last_day), F.expr("INTERVAL 1 MONTH"))
@@ -63,14 +76,15 @@ def label_ranges(requests: DataFrame) -> DataFrame:
 def serve_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Each good request's readings, both end days included.
 
-    The join is on meter and month, so a reading meets only the requests that reach into its month. Days that no
-    request reaches are not read, and a request for centuries is first cut down to the days that are stored.
+    The join is on meter and month, so a reading meets only the requests that reach into its month. Of a table that is
+    laid out by day, only the requested days are read, however far apart they lie. Of any other, Parquet skips what lies
+    before the first or after the last. A request for centuries is first cut down to the days that are stored.
     """
     first, last = F.col("from_date"), F.col("to_date")
     good = label_ranges(requests).where(first <= last)
-    earliest, latest = good.agg(F.min(first), F.max(last)).first()
+    earliest, latest, most_days = good.agg(F.min(first), F.max(last), F.max("n_days")).first()
     readings = between_days(readings, earliest, latest)
-    if earliest and latest - earliest > _LONG_RANGE:
+    if earliest and most_days > _LONG_RANGE_DAYS:
         day = F.col(DAY) if DAY in readings.columns else to_interval_day(TIME)
         earliest, latest = readings.agg(F.min(day), F.max(day)).first()
     stored = {"from_date": F.greatest(first, _date(earliest)), "to_date": F.least(last, _date(latest))}
@@ -79,6 +93,9 @@ def serve_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
         .where(F.lit(earliest is not None) & (first <= last))
         .select("request_id", METER, first, last, F.explode(months_between(first, last)).alias(MONTH))
     )
+    # A month has under 500 different stretches, so the requests are combined before they are spelled out as days.
+    stretches = wanted.select(F.greatest(first, MONTH).alias("a"), F.least(last, F.last_day(MONTH)).alias("b"))
+    readings = on_days(readings, stretches.distinct().select(F.explode(F.sequence("a", "b")).alias(DAY)))
     return (
         readings.withColumn(MONTH, month_start(TIME))
         .join(wanted, [METER, MONTH])

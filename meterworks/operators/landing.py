@@ -12,7 +12,7 @@ from meterworks.functions.exact import exact_sum, round_kwh
 from meterworks.operators.readings import nulled_readings
 from meterworks.operators.skew import lookup
 from meterworks.operators.versions import latest_row
-from meterworks.schemas import ACCOUNT, DAY, KWH, METER, OBJECT, STAGING, TIME
+from meterworks.schemas import ACCOUNT, DAY, HOUSEHOLD_METER, KWH, METER, OBJECT, STAGING, TIME
 
 OBJECT_KEY = (METER, OBJECT)
 # Of two objects the one uploaded later is newer; within the same instant, the one with the greater name.
@@ -95,12 +95,29 @@ def lake_rows(landing: DataFrame) -> DataFrame:
 
 
 def with_accounts(readings: DataFrame, accounts: DataFrame | None) -> DataFrame:
-    """Add each meter's ``account_id``, null if it is not listed. Without a list, a meter is its own account."""
+    """Add each meter's ``account_id``, null if it is not listed. Without a list, only the household has one."""
     if accounts is None:
-        return readings.withColumn(ACCOUNT, F.col(METER))
+        return readings.withColumn(ACCOUNT, F.when(F.col(METER) == HOUSEHOLD_METER, F.col(METER)))
     return lookup(readings.drop(ACCOUNT), accounts.groupBy(METER).agg(F.min(ACCOUNT).alias(ACCOUNT)), [METER], "left")
 
 
+def file_audit(files: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """Account for each of ``files(file, reason)`` and for its ``uploaded`` rows: superseded, rejected or staged.
+
+    ``status`` is ``ignored`` for another name, ``unreadable`` for a footer that does not fit, and else ``read``.
+    """
+    parts = uploaded.groupBy("file", *OBJECT_KEY, "superseded").agg(
+        F.count("*").alias("n_rows"), F.every(F.isnotnull(TIME)).alias("timed")
+    )
+    is_whole = F.every("timed").over(Window.partitionBy(*OBJECT_KEY))
+    loads = is_whole & F.isnotnull(METER) & F.col(OBJECT).endswith(OBJECT_SUFFIX)
+    fate = F.when(F.col("superseded"), "n_superseded").when(loads, "n_staged").otherwise("n_rejected")
+    fates = ["n_superseded", "n_rejected", "n_staged"]
+    counts = parts.withColumn("fate", fate).groupBy("file").pivot("fate", fates).sum("n_rows")
+    status = F.when(F.isnull("reason"), "read").when(F.col("reason") == "other_name", "ignored").otherwise("unreadable")
+    return files.join(counts, "file", "left").select("file", status.alias("status"), "reason", *fates).fillna(0, fates)
+
+
 def landing_overlap_audit(landing: DataFrame) -> DataFrame:
     """The meter days found in several objects: what loading them all adds up to, and what the latest alone holds."""
     per_object = (

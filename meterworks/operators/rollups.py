@@ -30,13 +30,10 @@ _PERCENTILE_ACCURACY = 2_000
 _SKETCH_BITS = 14
 
 
-def daily_rollups(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``n_rows``, ``avg_kwh`` and ``sum_kwh`` per key and calendar date, in one shuffle. Works on streams too."""
-    return (
-        nulled_readings(readings)
-        .groupBy(*keys, to_interval_day(TIME).alias(DAY))
-        .agg(F.count("*").alias("n_rows"), exact_mean(KWH, 2).alias("avg_kwh"), exact_sum(KWH, 2).alias("sum_kwh"))
-    )
+def daily_rollups(readings: DataFrame, keys: Sequence[str] = (), *more: Column) -> DataFrame:
+    """``n_rows``, ``avg_kwh``, ``sum_kwh`` and any ``more`` per key and date, in one shuffle. Works on streams too."""
+    figures = F.count("*").alias("n_rows"), exact_mean(KWH, 2).alias("avg_kwh"), exact_sum(KWH, 2).alias("sum_kwh")
+    return nulled_readings(readings).groupBy(*keys, to_interval_day(TIME).alias(DAY)).agg(*figures, *more)
 
 
 def daily_avg_kwh(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -67,10 +64,13 @@ def daily_usage_series(
 
 
 def account_series(readings: DataFrame) -> DataFrame:
-    """Each account's daily rollups, numbered by date. Readings without an account belong to no series."""
+    """Each account's daily rollups of staged readings, numbered by date, with how many came from corrections.
+
+    Readings without an account belong to no series.
+    """
     point_no = F.row_number().over(Window.partitionBy(ACCOUNT).orderBy(DAY))
-    days = daily_rollups(readings.dropna(subset=[ACCOUNT]), [ACCOUNT])
-    return days.select(ACCOUNT, DAY, point_no.alias("point_no"), "n_rows", "avg_kwh", "sum_kwh")
+    days = daily_rollups(readings.dropna(subset=[ACCOUNT]), [ACCOUNT], F.count("revision_id").alias("n_corrected"))
+    return days.select(ACCOUNT, DAY, point_no.alias("point_no"), "n_rows", "avg_kwh", "sum_kwh", "n_corrected")
 
 
 def rolling_daily_usage(readings: DataFrame) -> DataFrame:

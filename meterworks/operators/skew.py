@@ -6,6 +6,7 @@ were first reduced to one per hour or day, because the calendar bounds them. The
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -32,8 +33,9 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     Two lookups in a row by the same keys would share a partitioning again: join their facts first.
     """
     others = [name for name in facts.columns if name not in keys]
-    packed = facts.select(F.struct(*keys).alias("_lookup_key"), *others)
-    return rows.join(packed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
+    key = f"_key_{uuid.uuid4().hex}"
+    packed = facts.select(F.struct(*keys).alias(key), *others)
+    return rows.join(packed, F.struct(*keys) == F.col(key), how).drop(key)
 
 
 @dataclass(frozen=True)

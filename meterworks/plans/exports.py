@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from meterworks.functions import clock
 from meterworks.jobs import chains
 from meterworks.jobs import exports as jobs
+from meterworks.jobs.downloads import judge_downloads
 from meterworks.jobs.ingest import scan_uploads
 from meterworks.jobs.rollups import read_rollups
-from meterworks.operators import audits, cleaning, csv_exports, exports
+from meterworks.operators import audits, cleaning, csv_exports, downloads, exports
 from meterworks.plans.workspace import Workspace
 from meterworks.schemas import DAY, EXPORT, KWH, LINE, METER, RAW_KWH, RAW_TIME, RUN_DATE, TIME
-from meterworks.sources.tables import load_table, scan_landing
+from meterworks.sources.landing import scan_landing
+from meterworks.sources.tables import load_table
 
 PROVIDER_ZONE = "America/Vancouver"
 
@@ -38,6 +40,12 @@ def ingest_household_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.join(read_rollups(spark, *rollups), [METER, DAY])
 
 
+def purge_stored_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of a purge: each uploaded file's verdict, which is ``purged`` if all its readings are stored."""
+    files, readings = load_table(spark, data_dir, "csv_files"), load_table(spark, data_dir, "readings")
+    return judge_downloads(files, readings, Workspace(spark).root).replace(downloads.STORED, "purged", ["status"])
+
+
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse name of every header of the uploaded files, and which of them collide."""
     return csv_exports.header_names(load_table(spark, data_dir, "csv_files"))

@@ -13,12 +13,13 @@ from meterworks.plans.workspace import Workspace
 from meterworks.schemas import DAY, EXPORT, KWH, METER, OBJECT, STAGING, TIME
 from meterworks.sinks.folders import lake_folder
 from meterworks.sinks.warehouse import Warehouse
+from meterworks.sources import landing as sources
 from meterworks.sources import tables
 from meterworks.sources.tables import table_path
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.scan_landing(spark, table_path(data_dir, "landing_rows")).drop(EXPORT)
+    return tables.load_table(spark, data_dir, "landing_rows")
 
 
 def _is_history() -> Column:
@@ -28,12 +29,13 @@ def _is_history() -> Column:
 def _land(objects: DataFrame) -> DataFrame:
     folder = Workspace(objects.sparkSession).path("landing")
     jobs.land_objects(nulled_readings(objects), folder)
-    return tables.scan_landing(objects.sparkSession, folder).select(METER, OBJECT, TIME, KWH)
+    return sources.scan_landing(objects.sparkSession, folder).select(METER, OBJECT, TIME, KWH)
 
 
 def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all ``*.parquet`` objects, under the declared schema."""
-    return nulled_readings(landing.parquet_objects(_landed(spark, data_dir)))
+    landed = sources.scan_landing(spark, table_path(data_dir, "landing_rows")).drop(EXPORT)
+    return nulled_readings(landing.parquet_objects(landed))
 
 
 def land_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ def landing_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed objects into a warehouse of ORC files, and return the accounts' series as published there."""
     space, meters = Workspace(spark), tables.load_table(spark, data_dir, "meters")
     places = table_path(data_dir, "landing_rows"), Warehouse("orc"), space.path("staging"), space.path("series")
-    return chains.publish_dashboard(spark, *places, meters, audit_folder=space.root)
+    return chains.publish_dashboard(spark, *places, meters, audit_folder=space.root).drop("n_corrected")
 
 
 def publish_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:

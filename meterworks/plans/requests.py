@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions import dates
+from meterworks.jobs.landing import staging
 from meterworks.operators import date_ranges
+from meterworks.operators.rollups import daily_rollups
+from meterworks.plans.workspace import Workspace
 from meterworks.schemas import EXPORT, OBJECT, RUN_DATE
 from meterworks.sources.tables import load_table
 
@@ -23,6 +26,14 @@ def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_ranges.serve_requests(requests, load_table(spark, data_dir, "readings"))
 
 
+def serve_staged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the readings out by day, serve the requests from only their days, and sum up what each one gets."""
+    space = Workspace(spark)
+    staging(space.table("staging")).replace(load_table(spark, data_dir, "readings"))
+    served = date_ranges.serve_requests(load_table(spark, data_dir, "range_requests"), space.read("staging"))
+    return daily_rollups(served, ["request_id"])
+
+
 def missed_run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that delivered no export, ready to be requested again."""
     listing = load_table(spark, data_dir, "export_files")

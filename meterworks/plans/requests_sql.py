@@ -1,6 +1,6 @@
 """What the plans in ``requests`` return, in DuckDB's SQL."""
 
-from meterworks.plans.common_sql import IS_EXPORT, READINGS
+from meterworks.plans.common_sql import DAY, IS_EXPORT, READINGS, rounded_mean, rounded_sum
 
 
 def _form_date(end: str) -> str:
@@ -25,6 +25,12 @@ FROM ({RANGE_LABEL}) JOIN range_requests USING (request_id) JOIN {READINGS} USIN
 WHERE interval_day BETWEEN from_date AND to_date
 """
 
+SERVE_STAGED_REQUESTS = f"""
+SELECT request_id, interval_day, count(*) AS n_rows, {rounded_mean()} AS avg_kwh, {rounded_sum()} AS sum_kwh
+FROM (SELECT request_id, {DAY} AS interval_day, net_consumption_kwh AS kwh FROM ({FILTER_DATE_RANGE}))
+GROUP BY ALL
+"""
+
 MISSED_RUN_WINDOWS = f"""
 WITH runs AS (
     SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)) AS DATE) AS run_date

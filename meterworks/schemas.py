@@ -18,6 +18,8 @@ RUN_DATE = "run_date"
 OBJECT = "object_name"
 RAW_TIME = "interval_start"
 RAW_KWH = "net_consumption"
+FILE_PATH = "file_path"
+METER_BUCKET = "meter_bucket"
 
 # The meter of readings that name none, as in the files of a single household.
 HOUSEHOLD_METER = 0
@@ -60,6 +62,11 @@ TABLES = {
 LANDING = f"meter_id BIGINT, object_name STRING, uploaded_at TIMESTAMP_NTZ, export_id BIGINT, {_READING}"
 LAKE = f"meter_id BIGINT, interval_day DATE, object_name STRING, uploaded_at TIMESTAMP_NTZ, {_READING}"
 DAILY_RUNS = "meter_id BIGINT, run_date DATE, export_id BIGINT, status STRING, n_rows BIGINT, n_usable BIGINT"
+LEDGER_FILES = "file_path STRING, length BIGINT, modified_at TIMESTAMP_NTZ, step STRING, intake BIGINT, run_date DATE"
+LEDGER_LINES = (
+    f"meter_id BIGINT, created_at TIMESTAMP_NTZ, export_id BIGINT, line_no BIGINT, {_READING}, "
+    "kwh_kind STRING, problem STRING, file_id BIGINT, intake BIGINT, run_date DATE"
+)
 
 # revision_id names the correction that produced a row; it is null for rows as they were landed.
 STAGING = (

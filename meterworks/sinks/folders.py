@@ -2,55 +2,101 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterworks.filesystem import HadoopPath
-from meterworks.schemas import DAILY_RUNS, DAY, LAKE, LANDING, METER, OBJECT, RUN_DATE, TIME
-from meterworks.sinks.partitions import Layout, PartitionedData
+from meterworks.schemas import DAILY_RUNS, DAY, LAKE, LANDING, METER, METER_BUCKET, OBJECT, RUN_DATE, TIME
+from meterworks.session import no_rows
+from meterworks.sinks.partitions import Layout, PartitionedData, columns_as_ddl
 
+# Into how many buckets of meters a landing folder splits its histories. A folder keeps the number it first used.
+METER_BUCKETS = "spark.meterworks.meterBuckets"
+DEFAULT_METER_BUCKETS = 16
+
+_IS_DAY = f"{OBJECT} RLIKE '^[0-9]{{8}}[.]parquet$'"
 # An object's name is free text, so it names no folder. Each day has a partition, and all other names share sixteen.
-_OBJECTS_BY_NAME = Layout(
-    "object_group",
-    f"if({OBJECT} RLIKE '^[0-9]{{8}}[.]parquet$', 'day-' || left({OBJECT}, 8), 'other-' || pmod(hash({OBJECT}), 16))",
-    (OBJECT, METER, TIME),
-)
+_OBJECT_GROUP = f"if({_IS_DAY}, 'day-' || left({OBJECT}, 8), 'other-' || pmod(hash({OBJECT}), 16))"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Folder(PartitionedData):
-    """A partitioned Parquet folder with a declared schema. It is only ever changed a partition at a time."""
+    """A partitioned Parquet folder with a declared schema. It is only ever changed a partition at a time.
+
+    Whatever lies beside the partitions is neither read nor changed.
+    """
 
     path: str
     schema: str
     layout: Layout
 
     def exists(self, spark: SparkSession) -> bool:
-        return HadoopPath(spark, self.path).exists()
+        return bool(HadoopPath(spark, f"{self.path}/{{{self.layout.partition}=*,_journal}}").matching_paths())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path)
+        return self._read(spark, self._pattern())
 
-    def _create(self, rows: DataFrame) -> None:
-        self.overwrite_partitions(rows)
+    def read_partitions(self, spark: SparkSession, partitions: Collection[tuple]) -> DataFrame:
+        """Only these partitions are listed, so the cost does not grow with the folder's history."""
+        self.recover(spark)
+        return self._read(spark, self._pattern(partitions)).where(self.layout.within(partitions))
+
+    def rewrite(self, rows: DataFrame, touched: Collection[tuple], may_empty: bool = False) -> None:
+        """Partitions that are new, like each day's, hold nothing that a stop could lose, and need no journal."""
+        if HadoopPath(rows.sparkSession, self._pattern(touched)).matching_paths():
+            super().rewrite(rows, touched, may_empty)
+        else:
+            self.overwrite_partitions(rows)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
+        self._write(rows, "overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows, "append")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
         with self.layout.arranged(rows) as arranged:
-            writer = arranged.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, mode="overwrite", partitionBy=self.layout.partition)
+            arranged.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, self.layout.columns)
+
+    def _pattern(self, partitions: Collection[tuple] | None = None) -> str:
+        """Matches the folders of all partitions, or of those that share their first value with one of these."""
+        firsts = {_NULL_PARTITION if values[0] is None else str(values[0]) for values in partitions or ()}
+        return self._folder_of(["*" if partitions is None else f"{{{','.join(firsts)}}}", "*"])
 
-    def _clear_partition(self, spark: SparkSession, value: str) -> None:
-        nothing = self.read(spark).drop(self.layout.partition).limit(0)
-        nothing.write.parquet(f"{self.path}/{self.layout.partition}={value}", mode="overwrite")
+    def _folder_of(self, values: Sequence[str]) -> str:
+        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.layout.columns, values))])
+
+    def _read(self, spark: SparkSession, pattern: str) -> DataFrame:
+        if not (folders := HadoopPath(spark, pattern).matching_paths()):
+            return no_rows(spark, self.schema)
+        return spark.read.schema(self.schema).options(basePath=self.path, pathGlobFilter="*.parquet").parquet(*folders)
+
+    def _create(self, rows: DataFrame) -> None:
+        self.overwrite_partitions(rows)
+
+    def _clear_partition(self, spark: SparkSession, values: Sequence[str]) -> None:
+        no_rows(spark, self.schema).drop(*self.layout.columns).write.parquet(self._folder_of(values), mode="overwrite")
 
     def _journal(self, spark: SparkSession) -> str:
         return f"{self.path}/_journal"
 
 
-def landing_folder(path: str) -> Folder:
-    """The landing folder. All meters' objects of one name share a partition, so a day is a few large files."""
-    return Folder(path, f"{LANDING}, {_OBJECTS_BY_NAME.partition} STRING", _OBJECTS_BY_NAME)
+def landing_folder(spark: SparkSession, path: str) -> Folder:
+    """The objects that jobs have landed. All meters' objects of a day share a partition, so a day is a few large files.
+
+    A history is many days long, so its label's partition is split into buckets of meters, and landing one meter again
+    rewrites a single bucket. A bucket is named like ``3-of-16``, from which later jobs learn the number.
+    """
+    in_use = HadoopPath(spark, f"{path}/object_group=other-*/{METER_BUCKET}=*-of-*").matching_paths()
+    wanted = spark.conf.get(METER_BUCKETS, str(DEFAULT_METER_BUCKETS))
+    n_buckets = int(in_use[0].rpartition("-")[2] if in_use else wanted)
+    bucket = f"if({_IS_DAY}, 'all', pmod(hash({METER}), {n_buckets}) || '-of-{n_buckets}')"
+    layout = Layout("object_group", _OBJECT_GROUP, (OBJECT, METER, TIME), split_by=(METER_BUCKET, bucket))
+    return Folder(path, f"{LANDING}, object_group STRING, {METER_BUCKET} STRING", layout)
 
 
 def lake_folder(path: str) -> Folder:
@@ -68,6 +114,14 @@ def daily_runs(folder: str) -> Folder:
     return Folder(audit_path(folder, "daily_runs"), DAILY_RUNS, Layout(RUN_DATE, sort_by=(METER,)))
 
 
-def record(findings: DataFrame, folder: str, report: str, batch: str) -> None:
-    """File a batch's findings under ``<folder>/_audit/<report>``, in place of those of an earlier attempt."""
-    findings.hint("rebalance").write.parquet(f"{audit_path(folder, report)}/batch={batch}", mode="overwrite")
+def record(findings: DataFrame, folder: str, report: str, batch: str, replacing: DataFrame | None = None) -> None:
+    """File a batch's findings under ``<folder>/_audit/<report>``, in place of those of an earlier attempt.
+
+    If this attempt has judged only the keys in ``replacing``, the earlier findings on all other keys stay.
+    """
+    path = audit_path(folder, report)
+    filed = Folder(path, f"{columns_as_ddl(findings)}, batch STRING", Layout("batch", repr(batch)))
+    if replacing is None or not filed.exists(findings.sparkSession):
+        findings.hint("rebalance").write.parquet(f"{path}/batch={batch}", mode="overwrite")
+    else:
+        filed.replace_keys(replacing, findings, replacing.columns)

@@ -33,16 +33,24 @@ class Layout:
     """How rows are laid out: by a partition column with few values, such as days, and sorted within each file.
 
     ``derived_from`` is the SQL that computes the partition column, unless the rows bring it along. ``gather`` can be
-    turned off for rows that are read from a copy which is already arranged, and saves their shuffle.
+    turned off for rows that are read from a copy which is already arranged, and saves their shuffle. ``split_by`` is
+    the name and the SQL of a second partition column, for partitions that would be too large to rewrite whole.
     """
 
     partition: str
     derived_from: str | None = None
     sort_by: Sequence[str] = ()
     gather: bool = True
+    split_by: tuple[str, str] | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.partition, self.split_by[0]] if self.split_by else [self.partition]
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partition, F.expr(self.derived_from)) if self.derived_from else rows
+        if self.derived_from:
+            rows = rows.withColumn(self.partition, F.expr(self.derived_from))
+        return rows.withColumn(self.split_by[0], F.expr(self.split_by[1])) if self.split_by else rows
 
     @contextmanager
     def arranged(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -52,18 +60,21 @@ class Layout:
         their cost lies in creating the files, so Spark's floor on the size of a task is lowered meanwhile.
         """
         rows = self.with_partition(rows)
-        gathered = rows.hint("rebalance", self.partition) if self.gather else rows
+        gathered = rows.hint("rebalance", *self.columns) if self.gather else rows
         with settings_in_force(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}):
-            yield gathered.sortWithinPartitions(self.partition, *self.sort_by)
+            yield gathered.sortWithinPartitions(*self.columns, *self.sort_by)
 
-    def values_in(self, rows: DataFrame) -> set:
-        """The partitions that hold ``rows``. There are few, so they are safe to collect."""
-        return {row[0] for row in rows.select(self.partition).distinct().collect()}
+    def values_in(self, rows: DataFrame) -> set[tuple]:
+        """The partitions that hold ``rows``, each as its values of ``columns``. They are few enough to collect."""
+        return {tuple(row) for row in rows.select(self.columns).distinct().collect()}
 
-    def within(self, values: Collection) -> Column:
+    def within(self, partitions: Collection[tuple]) -> Column:
         """A filter for these partitions, which Spark applies before it reads any file."""
-        listed = F.col(self.partition).isin([value for value in values if value is not None])
-        return listed | F.isnull(self.partition) if None in values else listed
+        firsts = {values[0] for values in partitions}
+        listed = F.col(self.partition).isin(list(firsts - {None}))
+        if self.split_by:
+            return listed & F.concat_ws("/", *self.columns).isin(["/".join(map(str, values)) for values in partitions])
+        return listed | F.isnull(self.partition) if None in firsts else listed
 
 
 class PartitionedData(ABC):
@@ -85,7 +96,7 @@ class PartitionedData(ABC):
         """Make ``rows`` the content of the partitions that they fall into, and leave the others alone."""
 
     @abstractmethod
-    def _clear_partition(self, spark: SparkSession, value: str) -> None: ...
+    def _clear_partition(self, spark: SparkSession, values: Sequence[str]) -> None: ...
 
     @abstractmethod
     def _journal(self, spark: SparkSession) -> str:
@@ -99,22 +110,22 @@ class PartitionedData(ABC):
             pending = json.loads(note.read_text()) if note.exists() else None
         if pending:
             self.overwrite_partitions(spark.read.schema(pending["columns"]).parquet(pending["rows"]))
-            for value in pending["emptied"]:
-                self._clear_partition(spark, value)
+            for values in pending["emptied"]:
+                self._clear_partition(spark, values)
             note.write_text("null")
 
-    def rewrite(self, rows: DataFrame, cleared: Collection = ()) -> None:
-        """``overwrite_partitions`` for rows that are computed from those partitions.
+    def rewrite(self, rows: DataFrame, touched: Collection[tuple], may_empty: bool = False) -> None:
+        """``overwrite_partitions`` for rows that are computed from those partitions, the ``touched`` ones.
 
-        An overwrite only sees partitions that get rows. Those of ``cleared`` that get none are emptied.
+        An overwrite only sees partitions that get rows. With ``may_empty``, those that get none are emptied.
         """
         spark, rows = rows.sparkSession, self.layout.with_partition(rows)
         copy = ScratchFolder(spark, f"{self._journal(spark)}/{uuid.uuid4().hex}")
         pending = {"rows": f"{copy}/rows", "columns": columns_as_ddl(rows), "emptied": []}
         rows.write.parquet(pending["rows"])
-        if cleared:
+        if may_empty:
             filled = self.layout.values_in(spark.read.schema(rows.schema).parquet(pending["rows"]))
-            pending["emptied"] = [str(value) for value in set(cleared) - filled]
+            pending["emptied"] = [list(map(str, values)) for values in set(touched) - filled]
         copy.outlive_application()
         self._note(spark).write_text(json.dumps(pending))
         self.recover(spark)
@@ -128,8 +139,8 @@ class PartitionedData(ABC):
         self.recover(spark)
         return self.read(spark).where(partitions)
 
-    def read_partitions(self, spark: SparkSession, values: Collection) -> DataFrame:
-        return self.read_where(spark, self.layout.within(values))
+    def read_partitions(self, spark: SparkSession, partitions: Collection[tuple]) -> DataFrame:
+        return self.read_where(spark, self.layout.within(partitions))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just the partitions that ``rows`` would fall into."""
@@ -146,7 +157,7 @@ class PartitionedData(ABC):
             self._create(combine(arriving.limit(0), arriving))
         elif touched := self.layout.values_in(self.layout.with_partition(arriving)):
             stored = self.read_partitions(spark, touched).select(*arriving.columns)
-            self.rewrite(combine(stored, arriving))
+            self.rewrite(combine(stored, arriving), touched)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows that have one of the keys of ``rows``, which are computed only once.
@@ -173,4 +184,5 @@ class PartitionedData(ABC):
             self._create(rows)
         elif touched := layout.values_in(layout.with_partition(scope)):
             kept = lookup(self.read_partitions(spark, touched), scope.select(*keys).distinct(), keys, "left_anti")
-            self.rewrite(kept.unionByName(layout.with_partition(rows), allowMissingColumns=True), touched)
+            changed = kept.unionByName(layout.with_partition(rows), allowMissingColumns=True)
+            self.rewrite(changed, touched, may_empty=True)

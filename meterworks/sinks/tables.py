@@ -4,17 +4,21 @@ A plain overwrite deletes a Parquet table before it writes the new one, so a fai
 alternates between two folders of its database, ``<name>__blue`` and ``<name>__green``. The new content is written
 to the folder that is not in use, and only then does the name move over to it. The content before that remains
 readable as ``<name>__previous`` until the next replacement starts.
+
+None of this is needed in a catalog that the caller has plugged in, such as one for Iceberg or Delta tables. A table
+there is written through ``DataFrameWriterV2``, and the catalog's own transactions keep it whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from meterworks.catalog import NEXT, PREVIOUS, Definition, default_location, find_table
+from meterworks.catalog import NEXT, PREVIOUS, Definition, default_location, find_table, in_plugged_catalog
 from meterworks.operators.skew import lookup
 from meterworks.schemas import DAY, METER, TIME
 from meterworks.session import briefly_checkpointed
@@ -30,7 +34,7 @@ REVISIONS_BY_MONTH = Layout("interval_month", f"trunc(to_date({TIME}), 'month')"
 
 @dataclass(frozen=True)
 class Table(PartitionedData):
-    """A Parquet table, named ``table`` or ``database.table``. It needs a layout for anything but ``replace``."""
+    """A table, named ``[[catalog.]database.]table``. It needs a layout for anything but ``replace``."""
 
     name: str
     layout: Layout | None = None
@@ -43,15 +47,34 @@ class Table(PartitionedData):
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table or replace its content. If the write fails, the old content stays."""
-        self._publish(rows.sparkSession, self._build(rows))
+        if in_plugged_catalog(rows.sparkSession, self.name):
+            replace_in_catalog(rows, self.name, layout=self.layout)
+        else:
+            self._publish(rows.sparkSession, self._build(rows))
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
         """``replace`` in two steps: the block gets the rows as written, and can refuse them by raising."""
+        if in_plugged_catalog(rows.sparkSession, self.name):
+            with briefly_checkpointed(rows) as computed:
+                yield computed
+                _create_or_replace(computed, self.name, None, self.layout)
+            return
         written = self._build(rows)
         yield scan_table(rows.sparkSession, self._next)
         self._publish(rows.sparkSession, written)
 
+    def recover(self, spark: SparkSession) -> None:
+        if not in_plugged_catalog(spark, self.name):
+            super().recover(spark)
+
+    def rewrite(self, rows: DataFrame, touched: Collection[tuple], may_empty: bool = False) -> None:
+        if not in_plugged_catalog(rows.sparkSession, self.name):
+            super().rewrite(rows, touched, may_empty)
+            return
+        with briefly_checkpointed(rows) as computed, self.layout.arranged(computed) as arranged:
+            arranged.writeTo(self.name).overwrite(self.layout.within(touched))
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys the table does not hold yet, so that a retry adds nothing."""
         spark = rows.sparkSession
@@ -60,7 +83,8 @@ class Table(PartitionedData):
             return
         with briefly_checkpointed(rows) as rows:
             # The catalog learns of a new partition only after its files are in place, and a stop may fall between.
-            spark.catalog.recoverPartitions(self.name)
+            if not in_plugged_catalog(spark, self.name):
+                spark.catalog.recoverPartitions(self.name)
             self._insert(lookup(rows, self.read_around(rows).select(*keys), keys, "left_anti"), overwrite=False)
 
     @property
@@ -86,10 +110,10 @@ class Table(PartitionedData):
         for name in (self._next, self._previous):
             spark.sql(f"DROP TABLE IF EXISTS {name}")
         folder = self._idle_folder(spark)
-        partition = self.layout.partition if self.layout else None
+        partitions = self.layout.columns if self.layout else None
         with self.layout.arranged(rows) if self.layout else nullcontext(rows) as arranged:
-            arranged.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition)
-        written = Definition(folder, columns_as_ddl(arranged), partition)
+            arranged.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partitions)
+        written = Definition(folder, columns_as_ddl(arranged), partitions and ", ".join(partitions))
         written.register(spark, self._next)
         return written
 
@@ -118,17 +142,49 @@ class Table(PartitionedData):
     def _journal(self, spark: SparkSession) -> str:
         return f"{default_location(spark, self.name)}__journal"
 
-    def _clear_partition(self, spark: SparkSession, value: str) -> None:
-        partition = self.layout.partition
-        kinds = [kind for name, kind in spark.read.table(self.name).dtypes if name != partition]
+    def _clear_partition(self, spark: SparkSession, values: Sequence[str]) -> None:
+        partition = ", ".join(f"{name} = '{value}'" for name, value in zip(self.layout.columns, values))
+        kinds = [kind for name, kind in spark.read.table(self.name).dtypes if name not in self.layout.columns]
         nothing = ", ".join(f"CAST(NULL AS {kind})" for kind in kinds)
-        spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition} = '{value}') SELECT {nothing} WHERE false")
+        spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nothing} WHERE false")
+
+
+def replace_in_catalog(
+    rows: DataFrame, name: str, sink_format: str | None = None, layout: Layout | None = None, **options: str
+) -> None:
+    """Create or replace a table by its name, in the catalog's own format unless another is given.
+
+    A catalog that can stage tables swaps the new one in at once, so a failed write leaves the old. Any other drops the
+    old table first. The rows are therefore computed in full beforehand, so that at least an error in the query cannot
+    cost it.
+    """
+    with briefly_checkpointed(rows) as computed:
+        _create_or_replace(computed, name, sink_format, layout, **options)
+
+
+def _create_or_replace(
+    rows: DataFrame, name: str, sink_format: str | None, layout: Layout | None, **options: str
+) -> None:
+    with layout.arranged(rows) if layout else nullcontext(rows) as arranged:
+        writer = arranged.writeTo(name).options(**options)
+        if sink_format:
+            writer = writer.using(sink_format)
+        if layout:
+            writer = writer.partitionedBy(*layout.columns)
+        try:
+            writer.createOrReplace()
+        except AnalysisException as error:
+            # Spark's own catalog does not offer replacement for its file formats, and says so before it writes.
+            if error.getCondition() != "UNSUPPORTED_FEATURE.TABLE_OPERATION":
+                raise
+            arranged.write.saveAsTable(name, sink_format, "overwrite", layout and layout.columns, **options)
 
 
 def overwrite_connector(rows: DataFrame, sink_format: str, **options: str) -> None:
     """Overwrite a table behind any Spark connector. The options are passed on unchanged.
 
-    The rows are computed in full first, so an error in the query cannot cost the old table.
+    The rows are computed in full first, so an error in the query cannot cost the old table. A failure of the write
+    itself can, since most connectors empty the table before they fill it. Prefer ``replace_in_catalog``.
     """
     with briefly_checkpointed(rows) as rows:
         rows.write.format(sink_format).options(**options).mode("overwrite").save()

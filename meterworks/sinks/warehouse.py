@@ -7,9 +7,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterworks.catalog import names_plugged_catalog
 from meterworks.operators.landing import conform
 from meterworks.sinks.partitions import columns_as_ddl
-from meterworks.sinks.tables import overwrite_connector
+from meterworks.sinks.tables import overwrite_connector, replace_in_catalog
+from meterworks.sources.tables import scan_connector, scan_table
 
 # Formats whose files do not say what types their columns have.
 _UNTYPED_FORMATS = ("csv", "json", "xml")
@@ -17,21 +19,36 @@ _UNTYPED_FORMATS = ("csv", "json", "xml")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A Spark ``format`` with its ``options``. A table's name is passed as ``table_option``: ``path`` for files."""
+    """A Spark ``format`` with its ``options``. A table's name is passed as ``table_option``: ``path`` for files.
+
+    Without a ``table_option``, and for a name like ``lake.energy.daily`` whose first part is a catalog that the session
+    has plugged in, tables are replaced through the catalog instead, which is atomic where the catalog can stage them.
+    """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
-    table_option: str = "path"
+    table_option: str | None = "path"
 
     def _options_for(self, table: str) -> dict[str, str]:
         return {**self.options, self.table_option: table}
 
-    def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
-        """The table's columns in their declared types, whatever the warehouse made of them."""
-        reader = spark.read.format(self.format).options(**self._options_for(table))
-        return conform((reader.schema(schema) if self.format.lower() in _UNTYPED_FORMATS else reader).load(), schema)
+    def _is_in_catalog(self, spark: SparkSession, table: str) -> bool:
+        return not self.table_option or names_plugged_catalog(spark, table)
+
+    def read(self, spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+        """The table, and given its ``schema``, in those types, whatever the warehouse made of them."""
+        if self._is_in_catalog(spark, table):
+            rows = scan_table(spark, table)
+        elif schema and self.format.lower() in _UNTYPED_FORMATS:
+            rows = spark.read.load(format=self.format, schema=schema, **self._options_for(table))
+        else:
+            rows = scan_connector(spark, self.format, **self._options_for(table))
+        return conform(rows, schema) if schema else rows
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Overwrite the table once the rows are computed in full, and return it as it is read back."""
-        overwrite_connector(rows, self.format, **self._options_for(table))
+        if self._is_in_catalog(rows.sparkSession, table):
+            replace_in_catalog(rows, table, self.format, **self.options)
+        else:
+            overwrite_connector(rows, self.format, **self._options_for(table))
         return self.read(rows.sparkSession, table, columns_as_ddl(rows))

@@ -9,24 +9,33 @@ in which five more columns say where the line came from::
     17,905,usage_export_0112.csv,2021-01-12 16:00:07,1,0001,...,0.50
 
 An export may be spread over any number of bundles. One without lines is a record with an empty ``line_no``.
-Bundles of history need only ``meter_id`` and ``line_no``. All bundles of a folder must have the same header;
-one that differs fails the job, because Spark would otherwise bind its columns by position.
+Bundles of history need only ``meter_id`` and ``line_no``.
+
+Spark's CSV reader binds columns by position, and either splits all its files or none. So a first pass over the plain
+lines finds each bundle's *layout*: its header, and whether a record spans lines. Each layout then gets a CSV scan of
+its own. Columns may thus be reordered, added or doubled from one bundle to the next. Where one is absent, the exports
+in that bundle are rejected, and the other bundles load.
 """
 
 from __future__ import annotations
 
+import csv
 import datetime
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.filesystem import exact_patterns
+from meterworks.functions.text import has_unclosed_quote
 from meterworks.operators.csv_exports import FILE_PROBLEM
 from meterworks.operators.exports import CSV_SUFFIX, is_export
-from meterworks.schemas import EXPORT, KWH_HEADER, LINE, METER, RAW_KWH, RAW_TIME, RUN_DATE, TIME_HEADER
+from meterworks.schemas import EXPORT, FILE_PATH, KWH_HEADER, LINE, METER, RAW_KWH, RAW_TIME, RUN_DATE, TIME_HEADER
+from meterworks.session import no_rows
 from meterworks.sources.drop_folder import absent_label, modified_at, require_folder, run_folder
-from meterworks.sources.streams import file_stream
 
 # RFC 4180, in which quotes are doubled and may enclose line breaks. Without the second escape option Spark takes
 # NUL for an escape character and drops it, which would turn junk into a number.
@@ -34,61 +43,103 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "charToEsca
 PROVIDER_HEADER = ("Account Number", "Account Holder", "Service Address", TIME_HEADER, KWH_HEADER)
 DAILY_HEADER = (METER, EXPORT, "file_name", "created_at", LINE, *PROVIDER_HEADER)
 
-_READ_OPTIONS = {**CSV_OPTIONS, "enforceSchema": "false", "pathGlobFilter": f"*{CSV_SUFFIX}"}
+_DAILY_COLUMNS = (METER, EXPORT, "file_name", "created_at", LINE, TIME_HEADER, KWH_HEADER)
+_HISTORY_COLUMNS = (METER, LINE, TIME_HEADER, KWH_HEADER)
 _DAILY_LABELS = (METER, EXPORT, RUN_DATE, "created_at")
 _TYPES = {METER: "long", EXPORT: "long", RUN_DATE: "date", "created_at": "timestamp_ntz", LINE: "long"}
 
 
-def _lines(records: DataFrame, labels: Sequence[str], *described: str) -> DataFrame:
-    """The typed labels and the two non-personal columns. No other field leaves this function."""
+class BundleLayout(NamedTuple):
+    """Where a bundle has each wanted column, if anywhere, and whether a single task must read it."""
+
+    positions: tuple[int | None, ...]
+    multi_line: bool
+
+
+def find_layouts(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> dict[BundleLayout, list[str]]:
+    """The ``*.csv`` files in or among ``paths``, by layout. Of equal names in a header the first counts.
+
+    A line break inside quotes shows as a line with an odd number of them. Only lines that may be a header leave their
+    task, and only a header and a flag for each file reach Spark's driver, which has listed the files already.
+    """
+    text = spark.read.text(list(paths), pathGlobFilter=f"*{CSV_SUFFIX}", recursiveFileLookup=True)
+    is_leading = (F.col("_metadata.file_block_start") == 0) & (F.trim("value") != "")
+    lines = text.select(
+        F.col("_metadata.file_path").alias(FILE_PATH),
+        F.when(is_leading & F.col("value").contains(LINE), F.col("value")).alias("header"),
+        F.when(is_leading, F.monotonically_increasing_id()).alias("place"),
+        has_unclosed_quote("value").alias("is_open"),
+    )
+    kinds = lines.groupBy(FILE_PATH, "header").agg(F.min("place").alias("place"), F.max("is_open").alias("is_open"))
+    files = kinds.groupBy(FILE_PATH).agg(F.min_by("header", "place"), F.max("is_open"))
+    layouts = defaultdict(list)
+    for path, header, multi_line in sorted(files.collect()):
+        names = next(csv.reader([header])) if header else []
+        positions = tuple(names.index(name) if name in names else None for name in columns)
+        layouts[BundleLayout(positions, multi_line)].append(path)
+    return layouts
+
+
+def _scan(spark: SparkSession, layout: BundleLayout, files: Sequence[str]) -> DataFrame:
+    """The records of the files, with columns named by position. A file that is no bundle gives a single row."""
+    if not (found := [position for position in layout.positions if position is not None]):
+        return spark.read.load(exact_patterns(files), "binaryFile")
+    schema = ", ".join(f"_{position} STRING" for position in range(max(found) + 1))
+    return spark.read.options(**{**CSV_OPTIONS, "multiLine": layout.multi_line}).csv(exact_patterns(files), schema)
+
+
+def _records(spark: SparkSession, paths: Sequence[str], required: Sequence[str], *optional: str) -> DataFrame:
+    """The named columns of all bundles as text, with each file's path, time and problem. No other field is kept."""
+    columns, parts = [*required, *optional], []
+    for layout, files in (find_layouts(spark, paths, columns) if paths else {}).items():
+        found = {name: F.col(f"_{at}") for name, at in zip(columns, layout.positions) if at is not None}
+        absent = ", ".join(name for name in required if name not in found)
+        parts.append(
+            _scan(spark, layout, files).select(
+                *(found.get(name, F.lit(None).cast("string")).alias(name) for name in columns),
+                F.lit(f"absent_column: {absent}" if absent else None).cast("string").alias(FILE_PROBLEM),
+                F.col("_metadata.file_path").alias(FILE_PATH),
+                modified_at(F.col("_metadata.file_modification_time")).alias("modified_at"),
+            )
+        )
+    texts = "".join(f"`{name}` STRING, " for name in (*columns, FILE_PROBLEM, FILE_PATH))
+    return reduce(DataFrame.union, parts) if parts else no_rows(spark, f"{texts} modified_at TIMESTAMP_NTZ")
+
+
+def _lines(records: DataFrame, labels: Sequence[str], *described: Column | str) -> DataFrame:
     lines = records.select(
         *(F.col(name).try_cast(_TYPES[name]).alias(name) for name in (*labels, LINE)),
         *described,
         F.col(TIME_HEADER).alias(RAW_TIME),
         F.col(KWH_HEADER).alias(RAW_KWH),
+        FILE_PROBLEM,
+        FILE_PATH,
     )
-    return lines.withColumn(FILE_PROBLEM, absent_label(labels))
+    return lines.withColumn(FILE_PROBLEM, F.coalesce(FILE_PROBLEM, absent_label(labels)))
 
 
-def _daily_lines(records: DataFrame) -> DataFrame:
-    return _lines(records.where(is_export("file_name")), _DAILY_LABELS, "file_name")
+def read_bundle_files(spark: SparkSession, paths: Sequence[str], other_files: bool = False) -> DataFrame:
+    """The non-personal lines of the ``usage_export*.csv`` exports in these daily bundles, or folders of them.
 
+    With ``other_files``, the lines of what is no export give rows of only a meter and a run date, so that a run without
+    an export shows.
+    """
+    run_date = F.substring_index(F.substring_index(FILE_PATH, f"/{RUN_DATE}=", -1), "/", 1)
+    records = _records(spark, paths, _DAILY_COLUMNS).withColumn(RUN_DATE, run_date)
+    # Where the names cannot be read, anything may be an export, and is rejected as one.
+    may_be_export = F.coalesce(is_export("file_name"), F.isnotnull(FILE_PROBLEM))
+    lines, real = _lines(records, _DAILY_LABELS, "file_name", may_be_export.alias("real")), F.col("real")
+    if not other_files:
+        return lines.where(real).drop("real")
+    blanked = {name: F.when(real, F.col(name)) for name in lines.columns if name not in (METER, RUN_DATE, FILE_PATH)}
+    return lines.where(real | F.isnotnull(METER)).withColumns(blanked).drop("real")
 
-def _read(spark: SparkSession, folder: str, base: str) -> DataFrame:
-    """The records, with their file's time as ``modified_at``.
 
-    A file in which every record is one line is split among tasks. Only one with a line break inside quotes, which
-    shows as a line with an odd number of them, has to be read by a single task.
-    """
+def read_daily_bundles(spark: SparkSession, drop_folder: str, run_date: datetime.date | None = None) -> DataFrame:
+    """``read_daily_exports`` for a drop folder of bundles."""
+    folder = run_folder(drop_folder, run_date)
     require_folder(spark, folder)
-    path, options = F.col("_metadata.file_path"), {**_READ_OPTIONS, "basePath": base}
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    text = spark.read.options(**options).text(folder)
-    unsplittable = [row[0] for row in text.where(n_quotes % 2 == 1).select(path).distinct().collect()]
-
-    def records(multi_line: bool) -> DataFrame:
-        files = spark.read.options(**{**options, "multiLine": multi_line}).csv(folder)
-        dated = files.withColumn("modified_at", modified_at(F.col("_metadata.file_modification_time")))
-        return dated.where(path.isin(unsplittable) if multi_line else ~path.isin(unsplittable))
-
-    try:
-        return records(False).unionByName(records(True)) if unsplittable else records(False)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            raise FileNotFoundError(f"No export found in {folder}") from error
-        raise
-
-
-def read_daily_bundles(
-    spark: SparkSession, drop_folder: str, run_date: datetime.date | None = None, other_files: bool = False
-) -> DataFrame:
-    """``read_daily_exports`` for a drop folder of bundles. Columns are found by name and read as text."""
-    records = _read(spark, run_folder(drop_folder, run_date), drop_folder)
-    if not other_files:
-        return _daily_lines(records)
-    lines, real = _lines(records, _DAILY_LABELS, "file_name"), is_export("file_name")
-    blanked = {name: F.when(real, F.col(name)) for name in lines.columns if name not in (METER, RUN_DATE)}
-    return lines.where(real | F.isnotnull(METER)).withColumns(blanked)
+    return _require_bundles(read_bundle_files(spark, [folder]), folder)
 
 
 def read_history_bundles(spark: SparkSession, history_folder: str) -> DataFrame:
@@ -96,23 +147,12 @@ def read_history_bundles(spark: SparkSession, history_folder: str) -> DataFrame:
 
     A history is as old as its newest file. Without an ``export_id`` column, all lines of a meter are one export.
     """
-    records = _read(spark, history_folder, history_folder).withColumn("created_at", F.col("modified_at"))
-    export_id = F.col(EXPORT).try_cast("long") if EXPORT in records.columns else F.lit(None).cast("long")
-    return _lines(records.withColumn(EXPORT, export_id), (METER,), "created_at", EXPORT)
-
-
-def stream_daily_bundles(
-    spark: SparkSession,
-    drop_folder: str,
-    max_files_per_batch: int | None = None,
-    header: Sequence[str] = DAILY_HEADER,
-    multi_line: bool = True,
-) -> DataFrame:
-    """``read_daily_bundles`` as a stream under a declared ``header``.
-
-    A stream cannot look at its files beforehand. Turn ``multi_line`` off if no field ever holds a line break, and
-    large bundles are split among tasks.
-    """
-    schema = ", ".join([*(f"`{name}` STRING" for name in header), f"{RUN_DATE} DATE"])
-    options = {**_READ_OPTIONS, "multiLine": str(multi_line)}
-    return _daily_lines(file_stream(spark, drop_folder, schema, "csv", max_files_per_batch, **options))
+    require_folder(spark, history_folder)
+    records = _require_bundles(_records(spark, [history_folder], _HISTORY_COLUMNS, EXPORT), history_folder)
+    return _lines(records, (METER,), F.col("modified_at").alias("created_at"), F.col(EXPORT).try_cast("long"))
+
+
+def _require_bundles(rows: DataFrame, folder: str) -> DataFrame:
+    if not rows.inputFiles():
+        raise FileNotFoundError(f"No export found in {folder}")
+    return rows

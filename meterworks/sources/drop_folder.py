@@ -23,10 +23,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.filesystem import HadoopPath
+from meterworks.filesystem import HadoopPath, exact_patterns
 from meterworks.operators.csv_exports import CSV_TEXT, FILE_PROBLEM, RECORD, export_records
 from meterworks.operators.exports import CSV_SUFFIX, EXPORT_PREFIX, is_export
-from meterworks.schemas import EXPORT, LINE, METER, RUN_DATE
+from meterworks.schemas import EXPORT, FILE_PATH, LINE, METER, RUN_DATE
+from meterworks.session import no_rows
 from meterworks.sources.streams import file_stream
 
 CREATED_AT_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
@@ -35,6 +36,8 @@ LISTING_COLUMNS = (EXPORT, METER, RUN_DATE, "file_name", "created_at")
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _DAILY_PATTERN = f"*{EXPORT_PREFIX}*{CSV_SUFFIX}"
 _HISTORY_PATTERN = f"*{CSV_SUFFIX}"
+# A download in progress is renamed when it is done, perhaps just after it was listed.
+_MAY_VANISH = {"ignoreMissingFiles": "true"}
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
@@ -69,7 +72,13 @@ def require_folder(spark: SparkSession, folder: str) -> None:
         raise FileNotFoundError(f"No export found in {folder}: the folder does not exist")
 
 
-def _describe(files: DataFrame) -> DataFrame:
+def _located(files: DataFrame) -> DataFrame:
+    """A scan of files with their ``file_path``, and their size and time as they were listed."""
+    listed = {FILE_PATH: "file_path", "length": "file_size", "modificationTime": "file_modification_time"}
+    return files.withColumns({name: F.col(f"_metadata.{field}") for name, field in listed.items()})
+
+
+def _describe(files: DataFrame, *kept: Column | str) -> DataFrame:
     modified = modified_at(F.col("modificationTime"))
     return files.select(
         F.coalesce(_label(EXPORT).try_cast("long"), F.xxhash64("path")).alias(EXPORT),
@@ -79,9 +88,16 @@ def _describe(files: DataFrame) -> DataFrame:
         F.coalesce(F.to_timestamp_ntz(_label("created_at"), F.lit(CREATED_AT_FORMAT)), modified).alias("created_at"),
         F.coalesce(_label("first_line").try_cast("long"), F.lit(1)).alias("first_line"),
         F.col("content").cast("string").alias(CSV_TEXT),
+        *kept,
     )
 
 
+def _listing(files: DataFrame) -> DataFrame:
+    modified = modified_at(F.col("modificationTime")).alias("modified_at")
+    described = _describe(_located(files), FILE_PATH, "length", modified)
+    return described.select(FILE_PATH, "length", "modified_at", METER, RUN_DATE, "file_name")
+
+
 def _lines(files: DataFrame, required_labels: Sequence[str]) -> DataFrame:
     problem = F.coalesce(absent_label(required_labels), FILE_PROBLEM)
     return (
@@ -91,10 +107,13 @@ def _lines(files: DataFrame, required_labels: Sequence[str]) -> DataFrame:
     )
 
 
+def _scan(spark: SparkSession, paths: str | list[str], **options: str) -> DataFrame:
+    return spark.read.load(paths, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, **options)
+
+
 def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     require_folder(spark, folder)
-    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA)
-    return _describe(reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder))
+    return _describe(_scan(spark, folder, pathGlobFilter=pattern))
 
 
 def list_drop_folder(spark: SparkSession, drop_folder: str) -> DataFrame:
@@ -102,25 +121,41 @@ def list_drop_folder(spark: SparkSession, drop_folder: str) -> DataFrame:
     return _read_files(spark, drop_folder, "*").select(*LISTING_COLUMNS)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's ``file_path``, ``length`` and ``modified_at``, with its meter, run and name. None is opened."""
+    return _listing(_scan(spark, folder, **_MAY_VANISH))
+
+
+def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """``list_files`` as a stream, in which each path appears once."""
+    options = {"recursiveFileLookup": "true", **_MAY_VANISH}
+    return _listing(file_stream(spark, folder, _FILE_SCHEMA, "binaryFile", max_files_per_batch, **options))
+
+
 def run_folder(drop_folder: str, run_date: datetime.date | None) -> str:
     """The part of the drop folder that holds one run, or all of it."""
     return drop_folder if run_date is None else f"{drop_folder.rstrip('/')}/{RUN_DATE}={run_date.isoformat()}"
 
 
-def read_daily_exports(
-    spark: SparkSession, drop_folder: str, run_date: datetime.date | None = None, other_files: bool = False
-) -> DataFrame:
+def read_daily_exports(spark: SparkSession, drop_folder: str, run_date: datetime.date | None = None) -> DataFrame:
     """The non-personal lines of the ``usage_export*.csv`` files of one run or of all, with their listing columns.
 
-    A file without lines gives one row with a null ``line_no``. With ``other_files``, what is no export gives rows
-    of only its meter and run date, so that a drop folder without an export shows.
+    A file without lines gives one row with a null ``line_no``.
+    """
+    files = _read_files(spark, run_folder(drop_folder, run_date), _DAILY_PATTERN)
+    return _lines(files.where(is_export("file_name")), (METER, RUN_DATE))
+
+
+def read_listed_exports(files: DataFrame) -> DataFrame:
+    """``read_daily_exports`` for some rows of ``list_files``, with each line's ``file_path``.
+
+    What is no export is not opened. It gives a row of only its meter and run date, so that a run without one shows.
     """
-    folder = run_folder(drop_folder, run_date)
-    lines = _lines(_read_files(spark, folder, _DAILY_PATTERN).where(is_export("file_name")), (METER, RUN_DATE))
-    if not other_files:
-        return lines
-    others = list_drop_folder(spark, folder).where(~is_export("file_name")).select(METER, RUN_DATE).dropna()
-    return lines.unionByName(others, allowMissingColumns=True)
+    spark, real = files.sparkSession, is_export("file_name")
+    paths = exact_patterns(path for (path,) in files.where(real).select(FILE_PATH).collect())
+    opened = _located(_scan(spark, paths)) if paths else no_rows(spark, f"{_FILE_SCHEMA}, {FILE_PATH} STRING")
+    others = files.where(~real).select(METER, RUN_DATE, FILE_PATH).dropna()
+    return _lines(_describe(opened, FILE_PATH), (METER, RUN_DATE)).unionByName(others, allowMissingColumns=True)
 
 
 def read_history_exports(spark: SparkSession, history_folder: str) -> DataFrame:
@@ -137,8 +172,11 @@ def read_household_exports(
     return _lines(files.where(F.col(RUN_DATE) == run_date) if run_date else files, (METER,))
 
 
-def stream_daily_exports(spark: SparkSession, drop_folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """``read_daily_exports`` as a stream, in which each file appears once and whole."""
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": _DAILY_PATTERN}
-    files = file_stream(spark, drop_folder, _FILE_SCHEMA, "binaryFile", max_files_per_batch, **options)
-    return _lines(_describe(files).where(is_export("file_name")), (METER, RUN_DATE))
+def read_downloads(spark: SparkSession, folder: str, meter_id: int) -> DataFrame:
+    """Every file of a folder as a row of ``csv_files``, with its ``path`` and ``length``. Only ``*.csv`` are opened."""
+    require_folder(spark, folder)
+    files, is_csv = _scan(spark, folder), F.col("_metadata.file_name").endswith(CSV_SUFFIX)
+    unopened = _located(files.where(~is_csv)).withColumn("content", F.lit(None).cast("binary"))
+    described = _describe(_located(files.where(is_csv)).union(unopened), "path", "length")
+    meter = F.coalesce(METER, F.lit(meter_id)).alias(METER)
+    return described.select(F.xxhash64("path").alias("file_id"), meter, "file_name", CSV_TEXT, "path", "length")

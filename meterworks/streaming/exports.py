@@ -10,18 +10,18 @@ from meterworks.functions.clock import parse_timestamp
 from meterworks.functions.dates import day_object_name, kept_day
 from meterworks.functions.kwh import coerce_kwh
 from meterworks.jobs.ingest import record_daily_verdicts
-from meterworks.operators.cleaning import daily_objects, daily_verdicts, type_daily_lines
+from meterworks.jobs.ledger import Ledger
+from meterworks.operators.cleaning import daily_objects, daily_verdicts, has_export
 from meterworks.operators.exports import is_export
 from meterworks.operators.landing import OBJECT_KEY
 from meterworks.operators.skew import lookup
 from meterworks.operators.versions import newest_version
-from meterworks.schemas import EXPORT, LINE, METER, OBJECT, RAW_KWH, RAW_TIME, RUN_DATE
+from meterworks.schemas import EXPORT, METER, OBJECT, RAW_KWH, RAW_TIME, RUN_DATE
 from meterworks.session import briefly_checkpointed, session_with
 from meterworks.sinks import folders
-from meterworks.sinks.partitions import Layout, columns_as_ddl
+from meterworks.sinks.partitions import Layout
 from meterworks.sinks.tables import Table
-from meterworks.sources.bundles import stream_daily_bundles
-from meterworks.sources.drop_folder import small_file_settings, stream_daily_exports
+from meterworks.sources.drop_folder import small_file_settings, stream_files
 from meterworks.streaming.runner import StreamRun
 
 _QUALITY_COUNTS = ("n_lines", "n_bad_timestamp", "n_without_kwh")
@@ -34,42 +34,32 @@ def incremental_ingest(
     run: StreamRun,
     max_files_per_batch: int | None = None,
     bundled: bool = False,
-    multi_line: bool = True,
 ) -> StreamingQuery:
     """Land each export that appears in the drop folder once, without deleting it.
 
+    The stream carries only the files' names. Each batch hands them to the ledger, which opens those that no job has
+    parsed yet, and splits every bundle among tasks unless one of its records spans lines.
+
     A meter's day holds its newest accepted export that has lines for it, in whatever order exports arrive. An export
-    may come in parts, in any batches: its typed lines are kept under ``<landing folder>/_lines``, and it is judged
-    anew from all of them. If a later part spoils it, the meter's day falls back on the export before it.
+    may come in parts, in any batches, and is judged anew from all of them. If a later part spoils it, the meter's day
+    falls back on the export before it.
     """
-    reading = session_with(spark, small_file_settings(spark))
-    if bundled:
-        arriving = type_daily_lines(
-            stream_daily_bundles(reading, drop_folder, max_files_per_batch, multi_line=multi_line)
-        )
-    else:
-        arriving = type_daily_lines(stream_daily_exports(reading, drop_folder, max_files_per_batch))
-    seen = folders.Folder(
-        f"{landing_folder}/_lines", columns_as_ddl(arriving), Layout(RUN_DATE, sort_by=(EXPORT, LINE))
-    )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with briefly_checkpointed(batch) as new:
-            seen.upsert(new, [EXPORT, LINE])
-            lines = lookup(
-                seen.read_around(new), new.select(METER, RUN_DATE).distinct(), [METER, RUN_DATE], "left_semi"
-            )
-            # Parts may differ in age, and an export is as old as its newest.
-            ages = lines.groupBy(EXPORT).agg(F.max("created_at").alias("created_at"))
+        session = batch.sparkSession
+        with briefly_checkpointed(batch) as files:
+            if files.isEmpty():
+                return
             with (
-                briefly_checkpointed(lookup(lines.drop("created_at"), ages, [EXPORT])) as lines,
-                briefly_checkpointed(daily_verdicts(lines)) as verdicts,
+                Ledger(session, landing_folder, bundled).runs_of(files) as lines,
+                briefly_checkpointed(daily_verdicts(lines).where(has_export())) as verdicts,
             ):
-                _land_newest(lines, verdicts, folders.landing_folder(landing_folder))
-                touched = lookup(verdicts, new.select(EXPORT).distinct(), [EXPORT], "left_semi")
+                _land_newest(lines, verdicts, folders.landing_folder(session, landing_folder))
+                touched = lookup(verdicts, lines.where("is_asked").select(EXPORT).distinct(), [EXPORT], "left_semi")
                 record_daily_verdicts(touched, landing_folder, f"stream-{batch_id}")
 
-    return run.start(arriving, land)
+    listing = session_with(spark, small_file_settings(spark))
+    return run.start(stream_files(listing, drop_folder, max_files_per_batch), land)
 
 
 def _land_newest(lines: DataFrame, verdicts: DataFrame, landing: folders.Folder) -> None:

@@ -11,6 +11,12 @@ from meterworks.plans.workspace import Workspace
 from meterworks.session import CHECKPOINT_DIR, build_session, settings_in_force
 from tests import odd_rows
 
+# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC "
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +28,7 @@ def spark(tmp_path_factory):
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("meterworks tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

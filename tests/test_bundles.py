@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from meterworks import cli
 from meterworks.jobs import ingest
-from meterworks.schemas import EXPORT, KWH, LINE, METER, OBJECT
+from meterworks.schemas import EXPORT, KWH, KWH_HEADER, LINE, METER, OBJECT
 from meterworks.session import settings_in_force
 from meterworks.sinks.folders import audit_path
-from meterworks.sources.bundles import DAILY_HEADER, PROVIDER_HEADER, read_daily_bundles
-from meterworks.sources.tables import scan_landing
+from meterworks.sources.bundles import DAILY_HEADER, PROVIDER_HEADER, find_layouts, read_daily_bundles
+from meterworks.sources.landing import scan_landing
 from meterworks.streaming.exports import incremental_ingest
 from meterworks.streaming.runner import StreamRun
 from tests.frames import local, on, tuples
@@ -25,6 +25,10 @@ def line(meter, export_id, line_no, time="2021-01-11 00:00", kwh="1", name="usag
     return meter, export_id, name, f"2021-01-12 16:00:{export_id:02}", line_no, *PERSON, time, kwh
 
 
+def on_one_line(record):
+    return *record[:7], "1 Sample Road", *record[8:]
+
+
 def bundle(path, records, header=DAILY_HEADER, reverse_columns=False):
     local(path).parent.mkdir(parents=True, exist_ok=True)
     with local(path).open("w", newline="") as file:
@@ -61,18 +65,33 @@ def test_an_export_is_judged_whole_even_if_it_spans_bundles(spark, space, run_fo
     assert tuples(rejected, EXPORT, "reason") == [(3, "no_timestamp"), (5, "absent_label: meter_id")]
 
 
-def test_no_bundle_and_bundles_that_disagree_fail_the_job(spark, space, run_folder):
-    def clean():
-        ingest.clean_daily(spark, space.path("drop"), space.path("landing"), RUN, bundled=True)
-
+def test_no_bundle_fails_the_job(spark, space, run_folder):
     bundle(f"{run_folder}/a.csv.download", [line(1, 1, 1)])
     with pytest.raises(FileNotFoundError, match=f"run_date={RUN}"):
-        clean()
-    bundle(f"{run_folder}/a.csv", [line(1, 1, 1)])
-    bundle(f"{run_folder}/b.csv", [line(2, 2, 1)], reverse_columns=True)
-    with pytest.raises(Exception, match="header does not conform"):
-        clean()
-    assert not local(space.path("landing")).exists()
+        ingest.clean_daily(spark, space.path("drop"), space.path("landing"), RUN, bundled=True)
+    with pytest.raises(FileNotFoundError, match=f"run_date={RUN}"):
+        read_daily_bundles(spark, space.path("drop"), RUN)
+
+
+def test_bundles_with_different_headers_load_together_and_a_bad_one_is_filed(spark, space, run_folder):
+    bundle(f"{run_folder}/a.csv", [line(1, 1, 1, kwh="1")])
+    bundle(f"{run_folder}/a [again] 100%.csv", [line(1, 1, 2, kwh="1.5")])
+    bundle(f"{run_folder}/reversed.csv", [line(2, 2, 1, kwh="2")], reverse_columns=True)
+    wider = [("0001", *on_one_line(line(3, 3, 1, kwh="3")), "9")]
+    bundle(f"{run_folder}/wider.csv", wider, header=("Note, quoted", *DAILY_HEADER, KWH_HEADER))
+    for meter, start in ((4, "\ufeff"), (5, "\r\n\n")):
+        bundle(path := f"{run_folder}/{meter}.csv", [on_one_line(line(meter, meter, 1, kwh=meter))])
+        local(path).write_bytes(start.encode() + local(path).read_bytes())
+    bundle(f"{run_folder}/no kwh.csv", [line(6, 6, 1)[:-1]], header=DAILY_HEADER[:-1])
+    local(f"{run_folder}/error.csv").write_text(f"<html>\n{','.join(DAILY_HEADER)}\n")
+
+    ingest.clean_daily(spark, space.path("drop"), space.path("landing"), RUN, bundled=True)
+
+    assert [row[::2] for row in landed(spark, space)] == [(1, 1.0), (1, 1.5), (2, 2.0), (3, 3.0), (4, 4.0), (5, 5.0)]
+    rejected = dict(tuples(spark.read.parquet(audit_path(space.path("landing"), "rejected_exports")), METER, "reason"))
+    assert rejected.pop(None).startswith("absent_column: meter_id") and rejected == {6: f"absent_column: {KWH_HEADER}"}
+    layouts = find_layouts(spark, [run_folder], [METER, KWH_HEADER])
+    assert sorted(map(len, layouts.values())) == [1, 1, 1, 1, 2, 2]
 
 
 def test_the_stream_may_start_before_the_first_bundle_arrives(spark, space, run_folder):
@@ -106,8 +125,7 @@ def test_the_command_line_backfills_and_merges_bundles(spark, space, run_folder)
 
 
 def test_a_large_bundle_is_split_among_tasks_unless_a_record_spans_lines(spark, space, run_folder):
-    one_line = [(*record[:7], "1 Sample Road", *record[8:]) for record in (line(1, 1, n) for n in range(5_000))]
-    bundle(f"{run_folder}/a.csv", one_line)
+    bundle(f"{run_folder}/a.csv", [on_one_line(line(1, 1, n)) for n in range(5_000)])
     bundle(f"{run_folder}/b.csv", [line(2, 2, n) for n in range(5_000)])
     with settings_in_force(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
         lines = read_daily_bundles(spark, space.path("drop")).withColumn("task", F.spark_partition_id())

@@ -12,11 +12,13 @@ import pytest
 from meterworks import cli
 from meterworks.jobs import chains, ingest
 from meterworks.jobs.rollups import read_rollups
+from meterworks.operators.landing import SchemaViolation
 from meterworks.plans import exports
 from meterworks.schemas import DAY, EXPORT, KWH, KWH_HEADER, METER, OBJECT, RUN_DATE, TIME, TIME_HEADER
 from meterworks.sinks.folders import audit_path, daily_runs
 from meterworks.sinks.warehouse import Warehouse
-from meterworks.sources.tables import load_table, scan_landing
+from meterworks.sources.landing import scan_landing
+from meterworks.sources.tables import load_table
 from tests.frames import NAN, arrow_table, deliver, frame, local, on, tuples
 from tests.test_csv_exports import expected_records
 from tests.test_ingest import HOLDER, RUN, daily, export
@@ -74,6 +76,9 @@ def test_the_greatest_upload_wins_a_day_in_any_order_of_delivery(spark, space, t
     for delivery in ([upload(2, "2021-01-11 00:00,2"), (3, 7, "b.csv", None)], [older], []):
         chains.ingest_downloads(frame(spark, "csv_files", delivery), space.path("landing"), *tables)
     assert published(spark, tables) == [(7, on("2021-01-10"), 1.0, 1.0), (7, on("2021-01-11"), 2.0, 2.0)]
+    assert report(spark, space.path("landing"), "rejected_downloads", EXPORT, "reason") == [(3, "no_content")]
+    chains.ingest_downloads(frame(spark, "csv_files", [upload(3)]), space.path("landing"), *tables)
+    assert report(spark, space.path("landing"), "rejected_downloads", EXPORT) == []
 
 
 def test_a_household_folder_reaches_the_rollups_without_personal_data(spark, space, tables):
@@ -134,6 +139,43 @@ def test_catching_up_in_steps_keeps_history_and_corrections_and_takes_back_a_spo
     ]
 
 
+def test_history_and_corrections_catch_up_before_the_first_export(spark, space, tables):
+    places = space.path("drop"), space.path("landing"), *tables
+    correction = frame(spark, "reading_revisions", [(1, 1, "2021-01-09 01:00", 6.0, False, "2021-02-01")])
+    chains.catch_up(spark, *places, revisions=correction)
+    local(places[0]).mkdir()
+    chains.catch_up(spark, *places, frame(spark, "readings", [(1, 1, "2021-01-09 00:00", 4.0)]))
+    assert published(spark, tables) == [(1, on("2021-01-09"), 5.0, 10.0)]
+    with pytest.raises(SchemaViolation, match=TIME):
+        chains.catch_up(spark, *places, frame(spark, "readings", [(1, 1, None, 4.0)]))
+
+
+def test_a_daily_run_leaves_all_of_a_warehouses_tables_with_the_same_corrected_readings(spark, space):
+    export(space.path("drop"), daily(1), [("2021-01-11 00:00", "1"), ("2021-01-11 01:00", "2")])
+    given = {
+        "staged-history": arrow_table("readings", [(1, 5, "2021-01-10 00:00", 4.0)]),
+        "corrections": arrow_table("reading_revisions", [(1, 1, "2021-01-11 00:00", 7.0, False, "2021-02-01")]),
+        "register": arrow_table("meter_id BIGINT, account_id BIGINT", [(1, 10)]),
+    }
+    for name, table in given.items():
+        deliver(space.path(name), table)
+
+    def places(*names):
+        return [f"--{name}={space.path(name)}" for name in names]
+
+    dashboard = [*places("landing", "staging", "series-table"), f"--kept-beside={space.table('staging')}"]
+    dashboard += ["--connector=orc", "--table-option=path"]
+    run = ["daily-dashboard", f"--run-date={RUN}", *places("drop", "avg-table", "sum-table"), *dashboard]
+    for command in (run + places(*given), run, ["publish-dashboard", *dashboard]):
+        cli.main(command)
+        staged, averages, totals, series = (
+            spark.read.orc(space.path(name)) for name in ("staging", "avg-table", "sum-table", "series-table")
+        )
+        assert tuples(staged, "account_id", KWH, "revision_id") == [(10, 2.0, None), (10, 4.0, None), (10, 7.0, 1)]
+        assert (tuples(averages, "avg_kwh"), tuples(totals, "sum_kwh")) == ([(4.0,), (4.5,)], [(4.0,), (9.0,)])
+        assert tuples(series) == [(10, on("2021-01-10"), 1, 1, 4.0, 4.0, 0), (10, on("2021-01-11"), 2, 2, 4.5, 9.0, 1)]
+
+
 @pytest.mark.parametrize("warehouse", [Warehouse("orc"), Warehouse("json"), Warehouse("csv", {"header": "true"})])
 def test_the_series_is_the_same_in_any_warehouse(spark, space, warehouse):
     rows = [
@@ -148,7 +190,7 @@ def test_the_series_is_the_same_in_any_warehouse(spark, space, warehouse):
     meters = frame(spark, "meter_id BIGINT, account_id BIGINT", [(1, 10), (2, 10)])
     spark.range(3).write.parquet(space.path("series"))
     series = chains.publish_dashboard(spark, landing, warehouse, space.path("staging"), space.path("series"), meters)
-    assert tuples(series) == [(10, on("2021-03-14"), 1, 2, 0.13, 0.25), (10, on("2021-03-20"), 2, 1, None, None)]
+    assert tuples(series) == [(10, on("2021-03-14"), 1, 2, 0.13, 0.25, 0), (10, on("2021-03-20"), 2, 1, None, None, 0)]
     assert report(spark, landing, "unlisted_meters", METER, "n_rows") == [(3, 1)]
     assert report(spark, landing, "rejected_objects", METER, OBJECT) == [(2, "b.parquet")]
 

@@ -15,7 +15,7 @@ from meterworks.operators.rollups import daily_usage_series
 from meterworks.schemas import DAY, HOUSEHOLD_METER, KWH, KWH_HEADER, METER, OBJECT, TIME, TIME_HEADER
 from meterworks.sinks.folders import audit_path, lake_folder
 from meterworks.sources.drop_folder import list_drop_folder, read_daily_exports
-from meterworks.sources.tables import scan_landing
+from meterworks.sources.landing import scan_landing
 from meterworks.streaming.exports import incremental_ingest
 from tests.frames import arrow_table, at, data_files, local, on, tuples
 

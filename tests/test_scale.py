@@ -13,7 +13,7 @@ from meterworks.schemas import KWH, METER, OBJECT, TIME
 from meterworks.session import CHECKPOINT_DIR, settings_in_force, shared_folder
 from meterworks.sinks.tables import READINGS_BY_DAY, Table
 from meterworks.sources.tables import load_table
-from tests.frames import frame, on, tuples
+from tests.frames import at, frame, local, on, tuples
 
 # Stands in for data so large that nothing can be broadcast and a hot partition is far above the threshold.
 AS_IF_LARGE = {
@@ -69,6 +69,21 @@ def test_requests_skip_the_days_that_none_of_them_reaches(spark, space):
     assert served.count() == 1
 
 
+def test_two_requests_years_apart_open_only_their_two_days(spark, space):
+    days = ["2009-01-31", "2009-02-01", "2015-06-01", "2021-01-01", "2021-01-02"]
+    table = Table(space.table("staging"), READINGS_BY_DAY)
+    table.replace(frame(spark, "readings", [(1, 1, f"{day} 23:00", 1.0) for day in days]))
+    for path in table.read(spark).inputFiles():
+        if days[0] not in path and days[-1] not in path:
+            # A file that only pretends to be Parquet, made up for the test.
+            local(path).write_text("not Parquet")
+    requests = frame(spark, "range_requests", [(1, 1, *["31", "Jan", "2009"] * 2), (2, 1, *["2", "Jan", "2021"] * 2)])
+    with settings_in_force(spark, AS_IF_LARGE):
+        served = serve_requests(requests, table.read(spark))
+        assert "dynamicpruning" in plan_of(served)
+        assert tuples(served, "request_id", TIME) == [(1, at(f"{days[0]} 23:00")), (2, at(f"{days[-1]} 23:00"))]
+
+
 def test_the_rows_for_the_lake_take_two_scans(spark, small_data):
     assert plan_of(landing.lake_rows(load_table(spark, small_data, "landing_rows"))).count("FileScan") == 2
 

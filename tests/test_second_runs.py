@@ -8,11 +8,10 @@ import pytest
 
 from meterworks.catalog import SHARED_MOUNT, require_shared
 from meterworks.jobs import ingest, landing, revisions, rollups
-from meterworks.operators.landing import SchemaViolation
 from meterworks.schemas import ACCOUNT, KWH, METER, OBJECT, TIME
 from meterworks.sinks.folders import Folder, audit_path
 from meterworks.sinks.tables import READINGS_BY_DAY, Table
-from meterworks.sources.tables import scan_landing
+from meterworks.sources.landing import scan_landing
 from meterworks.streaming.exports import incremental_ingest
 from tests.frames import arrow_table, data_files, deliver, frame, local, tuples
 from tests.test_bundles import RUN, bundle, line
@@ -86,13 +85,11 @@ def test_any_object_name_lands_and_is_replaced(spark, space):
         assert tuples(scan_landing(spark, space.path("landing")), OBJECT, KWH) == sorted((name, kwh) for name in names)
 
 
-def test_rows_that_belong_to_no_object_stop_the_reload(spark, space):
+def test_rows_of_an_object_without_a_meter_are_filed_and_not_staged(spark, space):
     folder = space.path("landing")
     landing.land_objects(frame(spark, "landing_rows", LANDED), folder)
+    deliver(folder, arrow_table("landing_rows", [(None, *LANDED[0][1:])]))
     landing.reload_staging(spark, folder, space.table("staging"))
-    deliver(folder, arrow_table(f"{TIME} TIMESTAMP_NTZ, {KWH} DOUBLE", [("2021-01-05", 1.0)]))
-    with pytest.raises(SchemaViolation, match="without a meter"):
-        landing.reload_staging(spark, folder, space.table("staging"))
     assert space.read("staging").count() == 3
     assert tuples(spark.read.parquet(audit_path(folder, "rejected_objects")), "reason") == [("unattributed",)]
 

@@ -11,7 +11,8 @@ from meterworks.schemas import DAY, EXPORT, KWH, LINE, METER, OBJECT, STAGING, T
 from meterworks.session import Passes, briefly_checkpointed, shared_folder
 from meterworks.sinks.folders import audit_path, lake_folder
 from meterworks.sinks.tables import READINGS_BY_DAY, Table, overwrite_connector
-from meterworks.sources.tables import scan_connector, scan_landing
+from meterworks.sources.landing import scan_landing
+from meterworks.sources.tables import scan_connector
 from tests import odd_rows
 from tests.frames import NAN, arrow_table, data_files, deliver, frame, local, on, tuples
 
@@ -99,7 +100,7 @@ def test_landing_rewrites_only_the_named_objects(spark, space):
     landing.land_objects(frame(spark, "landing_rows", []), folder)
     assert data_files(folder) == before
     landing.land_objects(frame(spark, "landing_rows", [(3, *LANDED[2][1:])]), folder)
-    assert {path.parent.name for path in before - data_files(folder)} == {"object_group=day-20210102"}
+    assert {path.parent.parent.name for path in before - data_files(folder)} == {"object_group=day-20210102"}
     assert tuples(scan_landing(spark, folder), METER, KWH) == [(1, 1.0), (1, 2.0), (2, 3.0), (3, 3.0)]
 
 
@@ -112,7 +113,12 @@ def test_reloading_files_rejected_objects_and_survives_a_broken_file(spark, spac
     ]
     # A file that only pretends to be Parquet, made up for the test.
     (local(folder) / "broken.parquet").write_text("not Parquet")
-    with pytest.raises(Exception, match="broken.parquet"):
+    landing.reload_staging(spark, folder, table)
+    assert tuples(spark.read.parquet(audit_path(folder, "unreadable_files")), "file") == [("broken.parquet",)]
+    landing.land_objects(frame(spark, "landing_rows", LANDED[2:]), folder)
+    (own,) = data_files(folder)
+    own.write_text("not Parquet")
+    with pytest.raises(Exception, match=own.name):
         landing.reload_staging(spark, folder, table)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         landing.reload_staging(spark, space.path("mistyped"), table)
