@@ -9,9 +9,11 @@ whole where it lies.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.llm.texts import hashes_of, slices, split_words, text_of, with_fields
-from meterworks.session import briefly_checkpointed
+from meterworks.session import briefly_checkpointed, scratch_folder
 
 HASH_BITS = 18
 STEM_LETTERS = 5
+BATCH_ROWS = 256
+# The fit takes whole passes over the sample, until it has made at least so many of them and so many steps.
+MIN_EPOCHS, MIN_STEPS = 3, 900
 # The text's length is the column after those of the terms.
 _LENGTH = 2**HASH_BITS
 _TERM_FIELDS = "terms array<int>, counts array<int>, n_words int"
@@ -85,13 +90,11 @@ class ToxicityModel:
     factors: np.ndarray
     bias: np.ndarray
 
-    def features(self, bags: Bags, chosen: np.ndarray) -> Features:
-        """A row for each chosen text. Every term gets an equal share of it, and its own scale on top."""
-        sizes = np.diff(bags.offsets)[chosen]
-        entries = np.repeat(bags.offsets[chosen] - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
-        terms, shares = bags.terms[entries], np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes)
-        values = np.log1p(bags.counts[entries]) * (shares + self.scales[terms])
-        values = np.insert(values, sizes.cumsum(), np.log1p(bags.n_words[chosen]) / 5)
+    def features(self, bags: Bags) -> Features:
+        """A row for each text. Every term gets an equal share of it, and its own scale on top."""
+        sizes, terms = np.diff(bags.offsets), bags.terms
+        values = np.log1p(bags.counts) * (np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes) + self.scales[terms])
+        values = np.insert(values, sizes.cumsum(), np.log1p(bags.n_words) / 5)
         return Features(sizes + 1, np.insert(terms, sizes.cumsum(), _LENGTH).astype(np.intp), values.astype(np.float32))
 
     def forward(self, features: Features) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +119,11 @@ def train(
     """Learn ``labels(doc_id, toxic)`` from the texts of at most ``max_rows`` labelled documents, chosen by hash.
 
     Every term is read. One that leans toxic is scaled up, by half of its full scale at ``half_evidence`` in a
-    likelihood-ratio test against the labels. The texts are collected and learned in parts of about ``counts_at_once``
-    term counts. Null labels and ids teach nothing, an id with both labels counts as toxic, and copies of a text count
-    once. Without labels, every text scores near 0.
+    likelihood-ratio test against the labels. Every sampled text is learned in every epoch, in a batch and an order that
+    its hash fixes. ``counts_at_once`` says about how many term counts are fetched at a time, and changes no weight.
+
+    Null labels and ids teach nothing, an id with both labels counts as toxic, and copies of a text count once. Without
+    labels or documents, every text scores near 0.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max((F.col("toxic") != 0).cast("int")).alias("toxic"))
@@ -129,15 +134,32 @@ def train(
     with briefly_checkpointed(texts) as sample:
         n_texts, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
         scales, held = _term_figures(sample, n_texts, n_toxic, half_evidence)
-        n_parts, place = 1 + int(held.sum()) // counts_at_once, F.xxhash64("text")
-
-        def collected(number: int) -> tuple[Bags, np.ndarray]:
-            part = sample.where(F.pmod(place, F.lit(n_parts)) == number)
-            part = with_fields(part, F.col("text"), _TERM_FIELDS, lambda texts: Bags.of(texts).to_arrow())
-            rows = part.select(place.alias("place"), "toxic", "terms", "counts", "n_words").toArrow().sort_by("place")
-            return Bags.from_arrow(rows), rows["toxic"].to_numpy()
-
-        return _fit(scales, held, map(collected, range(n_parts)), n_texts, n_toxic, n_factors)
+        n_batches, n_parts = math.ceil(n_texts / BATCH_ROWS), 1 + int(held.sum()) // counts_at_once
+        n_epochs = max(MIN_EPOCHS, math.ceil(MIN_STEPS / max(n_batches, 1)))
+        batches = _batches(sample, n_batches, min(n_parts, n_batches), n_epochs) if n_texts else ()
+        return _fit(scales, held, batches, n_epochs * n_batches, n_texts, n_toxic, n_factors)
+
+
+def _batches(sample: DataFrame, n_batches: int, n_parts: int, n_epochs: int) -> Iterator[tuple[Bags, np.ndarray]]:
+    """Each batch's texts and labels, epoch after epoch. They wait in the shared folder, in parts of whole batches."""
+    folder = scratch_folder(sample.sparkSession)
+    dealt = sample.withColumn("place", F.xxhash64("text")).withColumn("batch", F.pmod("place", F.lit(n_batches)))
+    bags = with_fields(dealt, F.col("text"), _TERM_FIELDS, lambda texts: Bags.of(texts).to_arrow()).drop("text")
+
+    @lru_cache(maxsize=1)
+    def fetched(part: int) -> list[tuple[Bags, np.ndarray]]:
+        rows = stored.where(F.col("part") == part).toArrow().sort_by([("batch", "ascending"), ("place", "ascending")])
+        _, starts, sizes = np.unique(rows["batch"].to_numpy(), return_index=True, return_counts=True)
+        return [(Bags.from_arrow(batch), batch["toxic"].to_numpy()) for batch in map(rows.slice, starts, sizes)]
+
+    try:
+        parts = bags.withColumn("part", F.floor(F.col("batch") * n_parts / n_batches))
+        parts.write.parquet(f"{folder}/bags", partitionBy="part")
+        stored = sample.sparkSession.read.parquet(f"{folder}/bags")
+        for turn in range(n_epochs * n_parts):
+            yield from fetched(turn % n_parts)
+    finally:
+        folder.remove()
 
 
 def _term_figures(sample: DataFrame, n_texts: int, n_toxic: int, half_evidence: float) -> tuple[np.ndarray, np.ndarray]:
@@ -174,11 +196,11 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 def _fit(
     scales: np.ndarray,
     held: np.ndarray,
-    parts: Iterable[tuple[Bags, np.ndarray]],
+    batches: Iterable[tuple[Bags, np.ndarray]],
+    steps: int,
     n_texts: int,
     n_toxic: int,
     n_factors: int,
-    steps: int = 1000,
 ) -> ToxicityModel:
     """Minimise the logistic loss, with weight decay, by Adam on small batches. A step moves only its batch's terms."""
     draw = np.random.default_rng(0)
@@ -189,25 +211,20 @@ def _fit(
     decay = 0.1 / max(n_texts, 1)
     of_terms = [_Adam(model.weights, 0.1, decay), *(_Adam(factor, 0.01, 10 * decay) for factor in factors)]
     of_bias, n_moves = _Adam(bias, 0.1, 0.0), np.zeros(_LENGTH + 1, np.float32)
-    step = n_read = 0
-    for bags, toxic in parts:
-        n_read += len(toxic)
-        while step * n_texts < steps * n_read:
-            step += 1
-            batch = draw.integers(len(toxic), size=256)
-            features = model.features(bags, batch)
-            probabilities, vectors = model.forward(features)
-            errors = (probabilities - toxic[batch]) / len(batch)
-            moved = np.flatnonzero(np.bincount(features.columns) > 0)
-            n_moves[moved] += 1
-            warmth = 1 - 0.99 ** n_moves[moved]
-            for adam, gradient in zip(of_terms, _gradients(model, features, moved, errors, vectors)):
-                adam.move(moved, gradient, 1 - step / steps, warmth)
-            of_bias.move(np.arange(1), errors.sum(keepdims=True), 1 - step / steps, 1 - 0.99**step)
+    for step, (bags, toxic) in enumerate(batches):
+        features = model.features(bags)
+        probabilities, vectors = model.forward(features)
+        errors = (probabilities - toxic) / len(toxic)
+        moved = np.flatnonzero(np.bincount(features.columns) > 0)
+        n_moves[moved] += 1
+        warmth = 1 - 0.99 ** n_moves[moved]
+        for adam, gradient in zip(of_terms, gradients(model, features, moved, errors, vectors)):
+            adam.move(moved, gradient, 1 - step / steps, warmth)
+        of_bias.move(np.arange(1), errors.sum(keepdims=True), 1 - step / steps, 1 - 0.99 ** (step + 1))
     return model
 
 
-def _gradients(
+def gradients(
     model: ToxicityModel, features: Features, moved: np.ndarray, errors: np.ndarray, vectors: np.ndarray
 ) -> Iterator[np.ndarray]:
     """Of a batch's loss, in the ``moved`` columns that it holds: for the weights, then for each factor."""
@@ -239,12 +256,12 @@ class _Adam:
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1: how likely the text is toxic. It depends on the text alone.
 
-    A null text counts as empty. Texts are read whole, each row on its own. Other columns stay, except one named
-    ``score``.
+    A null text counts as empty. Texts are read whole, each row on its own, and an empty table gives no rows. Other
+    columns stay, except one named ``score``.
     """
 
     def probabilities(texts: pa.Array) -> pa.StructArray:
-        found, _ = model.forward(model.features(Bags.of(texts), np.arange(len(texts))))
+        found, _ = model.forward(model.features(Bags.of(texts)))
         return pa.StructArray.from_arrays([found.round(12)], ["score"])
 
     return with_fields(documents, text_of(), "score double", probabilities)

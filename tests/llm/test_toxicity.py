@@ -2,8 +2,10 @@
 
 import random
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,50 @@ def test_thousands_of_rare_insults_are_learned_in_parts(spark):
     assert accuracy(spark, model, rows[1_800:]) >= 0.98
 
 
+def test_the_memory_setting_changes_no_weight_and_every_text_is_learned_equally_often(spark, examples, monkeypatch):
+    corpus, labels = documents(spark, examples), frame(spark, LABELS, [(row[0], row[2]) for row in examples])
+    features, lengths = toxicity.ToxicityModel.features, []
+
+    def noting(model, bags):
+        lengths.extend(bags.n_words)
+        return features(model, bags)
+
+    monkeypatch.setattr(toxicity, "MIN_STEPS", 20)
+    whole = toxicity.train(corpus, labels)
+    monkeypatch.setattr(toxicity.ToxicityModel, "features", noting)
+    in_parts = toxicity.train(corpus.repartition(5), labels, counts_at_once=12_000)
+    assert all(np.array_equal(one, other) for one, other in zip(vars(whole).values(), vars(in_parts).values()))
+    assert len(lengths) == 4 * len(examples) and lengths == lengths[: len(examples)] * 4
+    assert sorted(lengths[: len(examples)]) == sorted(len(text.split()) for _, text, _ in examples)
+
+
+def test_scores_equal_a_sum_over_all_pairs_and_gradients_equal_small_differences():
+    draw, size = np.random.default_rng(0), 2**toxicity.HASH_BITS + 1
+    random_values = draw.random(size - 1), draw.normal(0, 0.3, size), draw.normal(0, 0.3, (3, size)), np.array([-0.5])
+    model, toxic = toxicity.ToxicityModel(*random_values), np.array([1, 0, 0])
+    features = model.features(toxicity.Bags.of(pa.array(["grubby grubby Zorks!", "", "kind Zorks"])))
+
+    def by_pairs():
+        for stop, n_terms in zip(features.sizes.cumsum(), features.sizes):
+            terms = list(zip(features.columns, features.values.astype(float)))[stop - n_terms : stop]
+            alone = sum(model.weights[term] * value for term, value in terms)
+            paired = sum(model.factors[:, a] @ model.factors[:, b] * x * y for (a, x), (b, y) in combinations(terms, 2))
+            yield 1 / (1 + np.exp(-model.bias[0] - alone - paired))
+
+    def loss_with(values, term, change):
+        values[term] += change
+        loss = -sum(np.log(p if label else 1 - p) for p, label in zip(by_pairs(), toxic))
+        values[term] -= change
+        return loss
+
+    (probabilities, vectors), moved = model.forward(features), np.unique(features.columns)
+    assert probabilities == pytest.approx(list(by_pairs()))
+    found = toxicity.gradients(model, features, moved, probabilities - toxic, vectors)
+    for values, gradient in zip([model.weights, *model.factors], found, strict=True):
+        slopes = [(loss_with(values, term, 1e-5) - loss_with(values, term, -1e-5)) / 2e-5 for term in moved]
+        assert gradient == pytest.approx(slopes, abs=1e-6)
+
+
 def test_odd_rows_get_scores_from_their_whole_text_alone(spark, model):
     rows = [*ODD_ROWS, (1, "grubby Zorks"), (2, "grubby Zorks"), (3, prose(3, 40) + " " * 200_000 + "GRUBBY zorks")]
     scored = tuples(toxicity.score(documents(spark, rows, ("score", "terms")), model), "doc_id", "score")
