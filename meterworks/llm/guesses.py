@@ -10,13 +10,14 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import groupby, pairwise
 
 Match = tuple[int, int, float]
 
 # The cost of choosing which kind of segment comes next, so that a random value is not explained by many scraps.
 SEGMENT_BITS = 2.0
-MIN_WORD, MIN_WALK, MAX_REPEATED_UNIT = 3, 4, 12
+MIN_WORD, MIN_WALK = 3, 4
 
 # The rows of a US keyboard, plain and shifted. Each lower row starts under the second key of the top row.
 _KEY_ROWS = ["`1234567890-=", " qwertyuiop[]\\", " asdfghjkl;'", " zxcvbnm,./"]
@@ -43,7 +44,6 @@ _DATES = [
         (rf"{_MONTH}([-/.]?){_DAY}\2{_YEAR}", 4 * 200 * 366),
     ]
 ]
-_REPEATS = [re.compile(rf"(.{{{length}}})\1+", re.DOTALL) for length in range(1, MAX_REPEATED_UNIT + 1)]
 
 
 def brute_force_bits(char: str) -> float:
@@ -60,7 +60,7 @@ class Guesser:
         self._prefixes = {word[:stop] for word in ranked for stop in range(1, len(word) + 1)}
 
     def bits(self, value: str) -> float:
-        """The cost of the cheapest segmentation of the whole value, in time linear in its length."""
+        """The cost of the cheapest segmentation of the whole value."""
         ending_at = defaultdict(list)
         for start, stop, bits in self.matches(value):
             ending_at[stop].append((start, bits))
@@ -77,9 +77,9 @@ class Guesser:
         yield from _walks(value)
         for pattern, bits in _DATES:
             yield from ((*date.span(1), bits) for date in pattern.finditer(value))
-        for pattern in _REPEATS[: len(value) // 2]:
-            for run in pattern.finditer(value):
-                yield *run.span(), self.bits(run[1]) + math.log2(len(run[0]) / len(run[1]))
+        unit_bits = cache(self.bits)
+        for start, period, copies in repeats(value):
+            yield start, start + period * copies, unit_bits(value[start : start + period]) + math.log2(copies)
 
     def _words(self, value: str) -> Iterator[Match]:
         """A word costs its rank, and a bit for each changed letter, or one in all if it is in capitals."""
@@ -94,6 +94,39 @@ class Guesser:
                 stop += 1
 
 
+def repeats(value: str) -> Iterator[tuple[int, int, int]]:
+    """The ``(start, period, whole copies)`` of each longest stretch that holds its shortest unit twice or more.
+
+    Units may have any length. One that is repeated covers a multiple of its own length, so only those places are tried.
+    """
+    size, backwards = len(value), value[::-1]
+    last_found = [(1, 0)] * size
+    for period in range(1, size // 2 + 1):
+        stop = 0
+        for place in range(0, size - period, period):
+            if place + period < stop or value[place] != value[place + period]:
+                continue
+            shorter, stop = last_found[place]
+            if period % shorter or place + period >= stop:
+                start = place - _shared_length(backwards, size - place - period, size - place)
+                stop = place + period + _shared_length(value, place, place + period)
+                if stop - start >= 2 * period and (unit := value[start : start + period]) not in (unit * 2)[1:-1]:
+                    last_found[start:stop] = [(period, stop)] * (stop - start)
+                    yield start, period, (stop - start) // period
+
+
+def _shared_length(value: str, first: int, second: int) -> int:
+    """For how many characters the value reads alike from two places, found in growing and then shrinking strides."""
+    length, stride = 0, 1
+    while stride:
+        ahead = value[second + length : second + length + stride]
+        if len(ahead) == stride and value.startswith(ahead, first + length):
+            length, stride = length + stride, 2 * stride
+        else:
+            stride //= 2
+    return length
+
+
 def _walks(value: str) -> Iterator[Match]:
     """Runs over neighbouring keys, or along the alphabet. A walk costs its first key, its length and its turns."""
     keys = [_KEYS.get(char, (-9, -9)) for char in value]

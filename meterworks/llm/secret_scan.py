@@ -28,6 +28,8 @@ GUESSED_KIND = "credential"
 KINDS = (*PATTERN_KINDS, GUESSED_KIND)
 SPANS = "array<struct<start: long, end: long, kind: string, guess_bits: double>>"
 MASK = "[REDACTED]"
+# A longer run of letters is taken for no word of a language. This also bounds the dictionary's broadcast.
+LONGEST_WORD = 24
 
 # For each kind of PATTERN_KINDS, a pattern whose group is the secret, and the least length of a secret.
 _PATTERNS = [
@@ -55,7 +57,7 @@ PLACEHOLDERS = (
 
 
 def common_words(documents: DataFrame, most: int = 50_000) -> list[str]:
-    """Up to ``most`` of the most frequent words of letters, in lower case, most frequent first and ties by spelling.
+    """The guesser's dictionary: the ``most`` commonest words of letters in lower case, with ties by spelling.
 
     Texts that may hold a secret are left out, so that a secret which is copied often does not become a cheap word.
     """
@@ -70,10 +72,11 @@ def common_words(documents: DataFrame, most: int = 50_000) -> list[str]:
                 yield counts.filter(pc.utf8_is_alpha(spelled))
 
     counts = documents.select(text_of()).mapInArrow(count, "word string, n long")
-    totals = counts.where(F.length("word").between(MIN_WORD, 24)).groupBy("word").agg(F.sum("n").alias("n"))
+    totals = counts.where(F.length("word").between(MIN_WORD, LONGEST_WORD)).groupBy("word").agg(F.sum("n").alias("n"))
     with briefly_checkpointed(totals) as totals:
-        frequent = totals.where(F.col("n") >= frequent_from(totals, F.lit(1), most)).toArrow()
-    return frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
+        # No word below the band of counts in which the list fills up can make it, so only the others are ranked.
+        contenders = totals.where(F.col("n") >= frequent_from(totals, F.lit(1), most) // 2)
+        return [row.word for row in contenders.orderBy(F.desc("n"), "word").take(most)]
 
 
 def spans_in(text: str, guesser: Guesser, min_bits: float) -> list[Span]:
@@ -121,8 +124,8 @@ def find_secrets(documents: DataFrame, min_bits: float = 32.0, words: Sequence[s
 
     Positions count code points from 0, and ``end`` is exclusive. A value in a credential's place is a secret from
     ``min_bits`` of guessing on. ``words`` is the guesser's list, by default ``common_words`` of the documents.
-    Null and empty texts have no secrets. Texts are scanned whole, each row on its own. Other columns stay, unless
-    they have the name of a result.
+    Null and empty texts have no secrets. Texts are scanned whole, each row on its own, and an empty table gives no
+    rows. Other columns stay, unless they have the name of a result.
     """
     ranked = [*PLACEHOLDERS, *(common_words(documents) if words is None else words)]
     guesser = documents.sparkSession.sparkContext.broadcast(Guesser(ranked))

@@ -6,9 +6,10 @@ from functools import cache
 import pytest
 
 from meterworks.llm import secret_scan
-from meterworks.llm.guesses import SEGMENT_BITS, Guesser, brute_force_bits
+from meterworks.llm.guesses import SEGMENT_BITS, Guesser, brute_force_bits, repeats
 from tests.frames import tuples
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.test_periodic_runs import runs_by_trying_all
 
 GUESSER = Guesser(["password", "summer", "dragon", "sum", "mer"])
 HEX, ACCESS, STRONG = "0a1b2c3d4e5f60718293a4b5", "AKIA" + "MADEUP0123456789", "x7#Qz!p2Lw9$"
@@ -47,6 +48,26 @@ def test_patterns_are_far_cheaper_than_brute_force(value):
     assert GUESSER.bits(value) < min(30, 0.8 * sum(map(brute_force_bits, value)))
 
 
+def test_repeats_of_any_period_equal_trying_every_place():
+    draw = random.Random(0)
+    for _ in range(500):
+        value = "".join("".join(draw.choices("ab", k=draw.randrange(1, 20))) * draw.randrange(4) for _ in range(3))
+        runs = runs_by_trying_all(value, min_words=2, min_repeats=2)
+        assert sorted(repeats(value)) == [(start, period, length // period) for start, length, period in runs]
+
+
+@pytest.mark.parametrize("length", [12, 13, 500])
+def test_four_copies_cost_little_more_than_one(length):
+    unit = "".join(random.Random(length).choices("bcdfgXYZ2689#%", k=length))
+    assert GUESSER.bits(unit * 4) <= GUESSER.bits(unit) + SEGMENT_BITS + 2 and GUESSER.bits("0" * 50_000) < 30
+
+
+def test_the_dictionary_is_exactly_the_commonest_words(spark):
+    corpus = documents(spark, [(1, "Eel eel eel eel dog dog dog cat cat cat bee bee ant")])
+    assert secret_scan.common_words(corpus, 2) == ["eel", "cat"]
+    assert secret_scan.common_words(corpus, 9) == ["eel", "cat", "dog", "bee", "ant"]
+
+
 def test_spans_and_masking(spark):
     late = f"{prose(0, 30_000)} pwd={STRONG}"
     found = {**FOUND, late: [("credential", STRONG)]}
