@@ -1,14 +1,15 @@
 """Near duplicates by SimHash, with candidates from Golay-code fuzzy hashing.
 
 A 64-bit fingerprint is cut into three segments, and each segment is decoded to a few keys that survive two changed
-bits. If fingerprints differ in at most five bits, only one segment can hold three or more of them, so two segments
-share a key. Pairs of keys are therefore buckets that miss no link. The members of a bucket are verified by their
-exact distance, and the links are closed into components. Texts are never shuffled, and copies only once.
+bits. However four changed bits fall, some segment has at most two of them while two of the four halves of the other
+segments have none. A key with two such halves, 33 bits in all, is therefore a bucket that misses no link and that
+unrelated texts seldom share. The members of a bucket are verified by their exact distance, and the links are closed
+into components. Texts are never shuffled, and copies only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -26,6 +27,7 @@ from meterworks.session import checkpointed
 
 # The first bit and the width of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
+_MAX_DISTANCE_WITH_HALVES = 4
 MAX_DISTANCE = len(SEGMENTS) * (TOLERANCE + 1) - 1
 
 
@@ -53,17 +55,37 @@ def with_fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame
     return with_fields(documents, text_of(), "fingerprint long", compute)
 
 
+def _patterns(max_distance: int) -> Iterator[tuple[Sequence[int], Sequence[tuple[int, int]]]]:
+    """Which segments a bucket takes fuzzily, and which bits exactly. Errors within the distance fit one pattern.
+
+    Beyond four errors no half is sure to be clean. Only one segment, and from six on only two, can then lose its keys.
+    """
+    numbers = range(len(SEGMENTS))
+    if max_distance > _MAX_DISTANCE_WITH_HALVES:
+        yield from ((fuzzy, ()) for fuzzy in combinations(numbers, len(SEGMENTS) - max_distance // (TOLERANCE + 1)))
+        return
+    halves = [((first, width // 2), (first + width // 2, width - width // 2)) for first, width in SEGMENTS]
+    for fuzzy in numbers:
+        others = [half for number in numbers if number != fuzzy for half in halves[number]]
+        yield from (([fuzzy], exact) for exact in combinations(others, 2))
+
+
 def buckets(fingerprints: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Arrays of buckets and of the fingerprints in them. Fingerprints within ``max_distance`` share a bucket."""
-    keys = [fuzzy_keys(fingerprints >> first & (1 << width) - 1) for first, width in SEGMENTS]
-    sure_segments = min(2, len(SEGMENTS) - max_distance // (TOLERANCE + 1))
-    for number, chosen in enumerate(combinations(keys, sure_segments)):
-        owners, combined = np.arange(len(fingerprints)), np.full(len(fingerprints), number)
-        for segment_keys in chosen:
-            entry, column = np.nonzero(segment_keys[owners] >= 0)
+
+    def bits(first: int, width: int) -> np.ndarray:
+        return fingerprints >> first & (1 << width) - 1
+
+    keys = [fuzzy_keys(bits(*segment)) for segment in SEGMENTS]
+    for number, (fuzzy, exact) in enumerate(patterns := list(_patterns(max_distance))):
+        owners, combined = np.arange(len(fingerprints)), np.zeros(len(fingerprints), np.int64)
+        for first, width in exact:
+            combined = combined << width | bits(first, width)
+        for segment in fuzzy:
+            entry, column = np.nonzero(keys[segment][owners] >= 0)
             owners = owners[entry]
-            combined = combined[entry] << INDEX_BITS | segment_keys[owners, column]
-        yield combined.astype(np.int32), fingerprints[owners]
+            combined = combined[entry] << INDEX_BITS | keys[segment][owners, column]
+        yield combined * len(patterns) + number, fingerprints[owners]
 
 
 def _verified_links(rows: pa.RecordBatch, starts: np.ndarray, max_distance: int) -> pa.RecordBatch:
@@ -88,7 +110,8 @@ def near_duplicates(
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Null and empty texts have fingerprint 0 and
     link like any other. Rows that share an id are grouped each by its own text. A null id is never a component's
-    id, unless the component has no other. Other columns are ignored. ``block_rows`` changes only the size of tasks.
+    id, unless the component has no other. An empty table gives no rows. Other columns are ignored. ``block_rows``
+    changes only the size of tasks.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
@@ -101,9 +124,9 @@ def near_duplicates(
     prints = with_fingerprints(documents.select("doc_id", "text"), shingle_words)
     prints = checkpointed(prints.select("doc_id", F.col("fingerprint").alias("node")))
     nodes = checkpointed(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
-    # A fingerprint is in about 85 buckets, so the nodes are spread over all tasks before they multiply.
+    # A fingerprint is in about 95 buckets, so the nodes are spread over all tasks before they multiply.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = nodes.select("node").repartition(tasks, "node").mapInArrow(spread, "bucket int, node long")
+    members = nodes.select("node").repartition(tasks, "node").mapInArrow(spread, "bucket long, node long")
     tiles = deal_into_tiles(members, block_rows)
     links = map_tiles(tiles, lambda rows, starts: _verified_links(rows, starts, max_distance), "a long, b long")
     grouped = lookup(prints, smallest_ids(nodes, links), ["node"])

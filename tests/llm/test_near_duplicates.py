@@ -54,6 +54,20 @@ def test_fingerprints_within_the_distance_share_a_bucket(distance):
         assert found[0] & found[1]
 
 
+def test_every_way_to_change_four_bits_keeps_a_bucket():
+    changes = np.bitwise_or.reduce(1 << np.array(list(combinations(range(64), 4))), axis=1)
+    original = np.random.default_rng(0).integers(-(2**63), 2**63, 1)
+    own = np.concatenate([keys for keys, _ in simhash.buckets(original, 4)])
+    reached = [members[np.isin(keys, own)] for keys, members in simhash.buckets(original ^ changes, 4)]
+    assert len(np.unique(np.concatenate(reached))) == len(changes)
+
+
+def test_unrelated_fingerprints_hardly_ever_share_a_bucket():
+    unrelated = np.random.default_rng(0).integers(-(2**63), 2**63, 800_000)
+    sizes = (np.unique(keys, return_counts=True)[1] for keys, _ in simhash.buckets(unrelated, 4))
+    assert sum((size * (size - 1) // 2).sum() for size in sizes) < len(unrelated) / 10
+
+
 @pytest.mark.parametrize("block_rows", [3, 2048])
 def test_simhash_groups_equal_comparing_all_pairs(spark, block_rows):
     rows = [*ODD_ROWS, *edited_copies(), (7, prose(908).upper().replace("É", "é"))]
