@@ -76,15 +76,16 @@ def mine_rules(
     min_support: float = 0.01,
     min_urls: int = 5,
     min_confidence: float = 0.95,
-    rule_tokens: int = 3,
+    rule_tokens: int | None = None,
     basket_tokens: int = 10,
 ) -> DataFrame:
     """Blocking rules, as ``RULES``, from ``labelled(url, blocked)``.
 
-    A rule has up to ``rule_tokens`` tokens. It fits at least ``min_urls`` and the share ``min_support`` of the blocked
-    URLs, and at least ``min_confidence`` of the labelled URLs that it fits are blocked. A rule that only adds tokens
-    to another is left out, and every other rule is found. ``basket_tokens`` only shares out the work: FP-growth lists
-    every subset of a frequent basket, so baskets with more tokens than that are searched level by level instead.
+    A rule fits at least ``min_urls`` and the share ``min_support`` of the blocked URLs, and at least ``min_confidence``
+    of the labelled URLs that it fits are blocked. A rule that only adds tokens to another is left out, and every other
+    rule is found, however long. Where labels are close to random and URLs share most of their tokens, such rules can be
+    exponentially many; ``rule_tokens`` then asks for only those of up to so many tokens. ``basket_tokens`` only shares
+    out the work: FP-growth lists every subset of a frequent basket, so longer ones are searched level by level instead.
 
     Rows with a null teach nothing. A repeated URL counts once, as blocked if any row says so.
     """
@@ -113,28 +114,31 @@ def mine_rules(
     # What stays below both of these counts fits fewer than ``least`` URLs in all, so no rule escapes both searches.
     least_short = max(math.ceil(least * n_short / max(n_short + n_long, 1)), 1)
     least_long = least + 1 - least_short
-    itemsets = _frequent_itemsets(held.where(is_blocked & ~is_long), n_short, least_short, rule_tokens)
+    itemsets = _frequent_itemsets(held.where(is_blocked & ~is_long), n_short, least_short)
     stems = baskets.where(is_blocked & is_long)
     stems = stems.withColumns({"basket": F.md5(F.array_join("tokens", " ")), "stem": F.array().cast("array<string>")})
 
-    for size in range(2, rule_tokens + 1):
-        grown = _grown(stems)
+    size = 1
+    # A longer candidate needs more open ones below it than they have tokens.
+    while size != rule_tokens and level.where(~is_rule).count() > size:
+        size += 1
+        grown = _grown(checkpointed(stems))
         in_long = grown.groupBy("rule_tokens").agg(F.sum("support").alias("n")).where(F.col("n") >= least_long)
         candidates = itemsets.where(F.size("rule_tokens") == size).union(in_long.select("rule_tokens")).distinct()
         level = _next_level(baskets, candidates, level.where(~is_rule), least)
         rules = rules.union(level.where(is_rule).select(columns))
         stems = grown.join(level.where(~is_rule), "rule_tokens", "left_semi").groupBy("basket", "support", "stem")
-        stems = stems.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        stems = stems.agg(F.sort_array(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1)
     return checkpointed(rules)
 
 
-def _frequent_itemsets(baskets: DataFrame, n_baskets: int, least: int, most_tokens: int) -> DataFrame:
+def _frequent_itemsets(baskets: DataFrame, n_baskets: int, least: int) -> DataFrame:
     """By FP-growth, the sorted ``rule_tokens`` that at least ``least`` of the baskets hold."""
     if n_baskets < least:
         return baskets.select(F.col("tokens").alias("rule_tokens")).limit(0)
     # FP-growth raises its share of the baskets to a whole count, so half a basket less gives exactly ``least``.
     miner = FPGrowth(itemsCol="tokens", minSupport=(least - 0.5) / n_baskets)
-    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= most_tokens)
+    itemsets = miner.fit(baskets).freqItemsets
     return checkpointed(itemsets.select(F.sort_array("items").alias("rule_tokens")))
 
 
@@ -192,15 +196,18 @@ def apply_mined_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup(urls.drop("mined_rule", "confidence"), found, ["url"], "left")
 
 
-def filter_urls(urls: DataFrame, site_rules: Iterable[SiteRule], labelled: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    urls: DataFrame, site_rules: Iterable[SiteRule], labelled: DataFrame | None = None, **mining: float
+) -> DataFrame:
     """Give every row a ``verdict``: that of the site rules, else ``block`` if a mined rule fits, else ``allow``.
 
-    Rules are mined from ``labelled(url, blocked)``, by default from the URLs that the site rules judge. The columns
-    of ``apply_site_rules`` and ``apply_mined_rules`` are added too. An empty table gives no rows.
+    Rules are mined from ``labelled(url, blocked)``, by default from the URLs that the site rules judge, with any
+    ``mining`` settings of ``mine_rules``. The columns of ``apply_site_rules`` and ``apply_mined_rules`` are added too.
+    An empty table gives no rows.
     """
     listed = apply_site_rules(urls, site_rules)
     if labelled is None:
         labelled = listed.select("url", (F.col("verdict") == BLOCK).alias("blocked"))
-    judged = apply_mined_rules(listed, mine_rules(labelled))
+    judged = apply_mined_rules(listed, mine_rules(labelled, **mining))
     by_mining = F.when(F.col("mined_rule").isNotNull(), BLOCK).otherwise(ALLOW)
     return judged.withColumn("verdict", F.coalesce("verdict", by_mining))

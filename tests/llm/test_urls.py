@@ -40,15 +40,25 @@ def labelled_urls():
     return rows
 
 
+def tokens_in(url):
+    host, path = re.match("[^:]*://([^/]*)([^?#]*)", url.lower()).groups()
+    parts = {"host": re.findall(r"[^\W_]+", host), "path": re.findall(r"[^\W_]+", path)}
+    return {f"{mark}:{word}" for mark, words in parts.items() for word in words if not word.isdigit()}
+
+
 def rules_by_trying_all(rows):
-    """The rules that hold no other rule, each with its support."""
-    fitting = defaultdict(list)
-    for url, blocked in rows:
-        host, path = re.fullmatch("https://([^/]*)(.*)", url).groups()
-        tokens = [f"host:{word}" for word in host.split(".")] + [f"path:{word}" for word in re.findall("[a-z]+", path)]
-        for rule in (rule for n in (1, 2, 3) for rule in combinations(sorted(set(tokens)), n)):
-            fitting[rule].append(blocked)
-    passing = {rule: sum(found) for rule, found in fitting.items() if sum(found) >= max(5, 0.95 * len(found))}
+    """The rules of any length that hold no other rule, each with its support."""
+    holders, blocked = defaultdict(set), {number for number, row in enumerate(rows) if row[1]}
+    for number, (url, _) in enumerate(rows):
+        for token in tokens_in(url):
+            holders[token].add(number)
+    passing, open_rules = {}, [((), set(range(len(rows))))]
+    for rule, fitting in open_rules:
+        if rule and len(fitting & blocked) >= 0.95 * len(fitting):
+            passing[rule] = len(fitting & blocked)
+            continue
+        longer = [((*rule, token), fitting & held) for token, held in holders.items() if rule[-1:] < (token,)]
+        open_rules += [candidate for candidate in longer if len(candidate[1] & blocked) >= 5]
     holds_other = {rule for rule in passing for n in range(len(rule)) if passing.keys() & combinations(rule, n)}
     return sorted((list(rule), n) for rule, n in passing.items() if rule not in holds_other)
 
@@ -78,7 +88,7 @@ def test_rules_of_long_and_short_urls_equal_trying_every_combination(spark, bask
     slugs = ["odds/tips"] * 2 + ["odds/tips/e/f/g/h/i/j/k/l/m/n"] * 3 + ["odds", "tips"]
     rows += [(f"https://news.example.org/{slug}/{n}", "/" in slug) for n, slug in enumerate(slugs)]
     expected = rules_by_trying_all(rows)
-    assert (["path:odds", "path:tips"], 5) in expected
+    assert (["path:odds", "path:tips"], 5) in expected and max(len(rule) for rule, _ in expected) > 4
     assert {("host:free", "path:a"), ("path:b", "path:c", "path:d")} <= {tuple(rule) for rule, _ in expected}
     mined = urls.mine_rules(frame(spark, "url STRING, blocked BOOLEAN", rows), basket_tokens=basket_tokens)
     assert tuples(mined, "rule_tokens", "support") == expected
@@ -99,7 +109,8 @@ def test_mined_rules_judge_what_the_list_leaves_open(spark, broadcast_bytes):
     very_long = "http://free.io/" + "/".join(f"w{n}x" for n in range(20_000)) + "/bets"
     expected = [("http://free.io/bets", "block")] * 2 + [("http://free.io/maps", "allow"), (very_long, "block")]
     expected += [("http://pills.com/", "allow"), ("http://pills.io/", "block"), (None, "allow"), ("", "allow")]
-    pages = frame(spark, "url STRING", expected).withColumns({n: F.lit(1) for n in ("verdict", "tokens", "mined_rule")})
+    clashing = {name: F.lit(1) for name in ("verdict", "tokens", "mined_rule", "_lookup_key")}
+    pages = frame(spark, "url STRING", expected).withColumns(clashing)
     labelled = frame(spark, "url STRING, blocked BOOLEAN", [*labelled_urls(), (very_long, True)])
     with settings_in_force(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
         judged = urls.filter_urls(pages, SITE_RULES, labelled)
