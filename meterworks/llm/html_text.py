@@ -2,8 +2,9 @@
 
 The paragraphs of an article share a root-to-leaf tag path, and hold long, punctuated text. So each page's text
 length and punctuation are added up per path, smoothed over nearby paths so that headings and lists follow their
-article, and fused into one score. Blocks on the paths that reach a threshold are the content. A page needs no other
-page for this, so nothing is shuffled.
+article, and fused into one score. Blocks on the paths that reach a threshold are the content. What a page says about
+its parts, by class names or by marking an article, only weighs these ratios. A page needs no other page for this, so
+nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -26,49 +27,82 @@ _BLOCKS = _DIVISIONS | set(
     "ol p pre summary table tbody td tfoot th thead tr ul".split()
 )
 _UNREAD = set("button canvas iframe noscript object script select style svg template textarea title".split())
+_NEVER_LABELLED = set("area base body col embed head html img input link main meta param source track wbr".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _FURNITURE = {"aside", "dialog", "footer", "menu", "nav"}
 _HEADERS = {"header", "page-header", "site-header"}
 # Start tags that end these open elements without an end tag.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
-# Words in a class, id or role with which pages label what is not their article.
-_FURNITURE_WORDS = set(
+# A class, id or role labels what is not the article if it is made of these words, alone or with the neutral ones.
+_LABEL_WORDS = set(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments "
     "complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice "
     "popup promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
-_LAYOUT_CLASS = re.compile(r"\b(?:has|with|no)[-_]\S+")
-_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+_NEUTRAL_WORDS = set(
+    "area articles bar block body bottom box buttons container content form global icons inline item left links list "
+    "main mobile page post posts primary reader right secondary section signup site slot stories text thread top unit "
+    "user widget wrap wrapper".split()
+)
+_NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _NOT_SHOWN = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _TAG_START = re.compile("<[A-Za-z/!]")
 _PUNCTUATION = re.compile("[.,;:!?、。，！？]")
 
+# Under a label, a paragraph scores less than a single letter elsewhere. Several paragraphs can still be the content.
+_LABEL_WEIGHT = 0.004
+# One huge block is no better a sign of an article than a paragraph of this size.
+_FULL_CHARS, _FULL_MARKS = 600, 12
+# So many like divisions side by side are records, such as comments or teasers, and share a path.
+_LEAST_RECORDS = 4
+
+
+@dataclass(eq=False)
+class _Element:
+    parent: _Element | None
+    tag: str
+    classes: str = ""
+    weight: float = 1.0
+    in_article: bool = False
+    is_header: bool = False
+    child_tags: list[str] = field(default_factory=list)
+
+    def is_titled(self) -> bool:
+        """Whether this is an article in all but name: a part of the page with the title and paragraphs under it."""
+        is_part = self.tag in ("div", "form", "main", "section", "td") and not self.is_header
+        return is_part and "h1" in self.child_tags and self.child_tags.count("p") > 1
+
 
 @dataclass(eq=False)
 class _Path:
-    """A tag path, with the totals of the blocks that end in it."""
+    """A tag path, with the totals of the blocks that end in it. ``copies`` counts the records that it runs through."""
 
     parent: _Path | None
     tag: str
     number: int
+    step_weight: float = 1.0
+    weight: float = 1.0
+    copies: int = 1
     in_article: bool = False
-    furniture: bool = False
-    children: dict = field(default_factory=dict)
+    is_marked: bool = False
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
-    punctuation: int = 0
+    prose_chars: int = 0
+    marks: int = 0
 
 
 class _Page(HTMLParser):
-    """Reads a page into ``blocks`` of text, each with its path. ``paths`` lists parents before their children."""
+    """Reads a page into its block ``elements``, parents first, and ``blocks`` of element, text and linked letters."""
 
     def __init__(self, html: str):
         super().__init__()
-        self.paths = [_Path(None, "", 0)]
-        self.blocks: list[tuple[_Path, str]] = []
-        self._path, self._parts, self._link_chars, self._has_article = self.paths[0], [], 0, False
+        self.elements = [_Element(None, "")]
+        self.blocks: list[tuple[_Element, str, int]] = []
+        self._element, self._parts, self._link_chars = self.elements[0], [], 0
         self._open, self._unread, self._article_has_prose = Counter(), None, False
+        self._blocks_unread = Counter()
         cut_off = _TAG_START.search(html, html.rfind(">") + 1)
         self.feed(html[: cut_off.start() if cut_off else None].replace("<![", "<!_["))
         self.close()
@@ -77,28 +111,31 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self._unread:
             self._open[tag] += tag == self._unread
+            self._blocks_unread[tag] += tag in _BLOCKS
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag in _BLOCKS:
             self._end_block()
-            while self._path.tag == "p" or self._path.tag in _ENDS.get(tag, ()):
+            while self._element.tag == "p" or self._element.tag in _ENDS.get(tag, ()):
                 self._leave()
             self._enter(tag, dict(attrs))
-        elif tag in _UNREAD or tag == "span" and _is_labelled_furniture(dict(attrs)):
-            self._unread, self._open[tag] = tag, 1
-        elif tag == "a":
+        elif tag in _UNREAD or self._label_weight(tag, dict(attrs)) < 1:
+            self._unread, self._open[tag], self._blocks_unread = tag, 1, Counter()
+        elif tag in ("a", "code"):
             self._open[tag] = 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == self._unread:
             self._open[tag] -= 1
             self._unread = tag if self._open[tag] else None
-        elif tag in _BLOCKS and self._open[tag] and self._unread in (None, "span", "button"):
+        elif self._unread and (self._blocks_unread[tag] or self._unread in _UNREAD and self._unread != "button"):
+            self._blocks_unread[tag] -= 1
+        elif tag in _BLOCKS and self._open[tag]:
             self._end_block()
-            self._unread, self._open["a"] = None, 0
+            self._unread, self._open["a"], self._open["code"] = None, 0, 0
             while self._leave() != tag:
                 pass
-        elif tag == "a":
+        elif tag in ("a", "code"):
             self._open[tag] = 0
 
     def handle_data(self, data: str) -> None:
@@ -106,103 +143,147 @@ class _Page(HTMLParser):
             self._parts.append(data)
             self._link_chars += self._open["a"] * len(data.strip())
 
+    def _label_weight(self, tag: str, attrs: dict) -> float:
+        """In code a class names a kind of token, and a heading's id only repeats its words."""
+        if not attrs or tag in _NEVER_LABELLED:
+            return 1.0
+        if "hidden" in attrs or _NOT_SHOWN.search(attrs.get("style") or ""):
+            return 0.0
+        if self._open["pre"] or self._open["code"]:
+            return 1.0
+        names = [attrs.get("class"), attrs.get("role"), None if tag in _HEADINGS else attrs.get("id")]
+        return _LABEL_WEIGHT if any(map(_is_label, " ".join(filter(None, names)).split())) else 1.0
+
     def _enter(self, tag: str, attrs: dict) -> None:
-        parent = self._path
-        labelled = tag not in ("body", "main") and _is_labelled_furniture(attrs)
-        is_header = not _HEADERS.isdisjoint([tag, attrs.get("id"), *(attrs.get("class") or "").split()])
+        parent, classes = self._element, attrs.get("class") or ""
+        is_header = not parent.in_article and not _HEADERS.isdisjoint([tag, attrs.get("id"), *classes.split()])
         # HTML marks a reader's comment as an article inside the article that it answers.
         is_reply = tag == "article" and parent.in_article and self._article_has_prose
-        furniture = labelled or is_reply or tag in _FURNITURE or tag == "form" or is_header and not parent.in_article
+        by_tag = 0.0 if tag in _FURNITURE else _LABEL_WEIGHT if is_reply or is_header or tag == "form" else 1.0
+        weight, in_article = min(by_tag, self._label_weight(tag, attrs)), parent.in_article or tag == "article"
         self._article_has_prose &= parent.in_article
-        step = tag, furniture, re.sub(r"\d+", "", attrs.get("class") or "") if tag in _DIVISIONS else ""
-        if step not in parent.children:
-            parent.children[step] = _Path(
-                parent, tag, len(self.paths), parent.in_article or tag == "article", furniture
-            )
-            self.paths.append(parent.children[step])
-        self._path = parent.children[step]
+        self._element = _Element(parent, tag, classes and re.sub(r"\d+", "", classes), weight, in_article, is_header)
+        self.elements.append(self._element)
+        parent.child_tags.append(tag)
         self._open[tag] += 1
-        if tag in ("article", "main") and not self._has_article:
-            self._has_article = self._excuse_wrappers()
-
-    def _excuse_wrappers(self) -> bool:
-        """A form or labelled element around the page's first article is its layout, not furniture."""
-        wrappers, path = [], self._path
-        while path:
-            wrappers.append(path)
-            path = path.parent
-        if any(path.tag in _FURNITURE for path in wrappers):
-            return False
-        for path in wrappers:
-            path.furniture = False
-        return True
 
     def _leave(self) -> str:
-        tag, self._path = self._path.tag, self._path.parent
+        tag, self._element = self._element.tag, self._element.parent
         self._open[tag] -= 1
         return tag
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            path = self._path
-            self.blocks.append((path, text))
-            self._article_has_prose |= path.in_article and path.tag == "p"
-            path.blocks += 1
-            path.chars += len(text)
-            path.link_chars += min(self._link_chars, len(text))
-            path.punctuation += len(_PUNCTUATION.findall(text))
+            self.blocks.append((self._element, text, min(self._link_chars, len(text))))
+            self._article_has_prose |= self._element.in_article and self._element.tag == "p"
         self._parts, self._link_chars = [], 0
 
 
-def _is_labelled_furniture(attrs: dict) -> bool:
-    if not attrs:
-        return False
-    if "hidden" in attrs or _NOT_SHOWN.search(attrs.get("style") or ""):
-        return True
-    labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-    labels = _LAYOUT_CLASS.sub("", _CAMEL_HUMP.sub("-", labels).lower())
-    return not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", labels))
+def _is_label(name: str) -> bool:
+    words = {word.lower() for word in _NAME_WORD.findall(name)} - _NEUTRAL_WORDS
+    return bool(words) and words <= _LABEL_WORDS
+
+
+def _excuse_wrappers(elements: list[_Element]) -> None:
+    """A form or a labelled element around the page's first article is its layout, and loses no weight."""
+    shown = {None}
+    for element in elements:
+        if element.weight and element.parent in shown:
+            shown.add(element)
+            if element.tag == "main" or element.is_titled() or element.tag == "article" and element.weight == 1:
+                while element:
+                    element.weight, element = 1.0, element.parent
+                return
 
 
-def _ratios(paths: list[_Path]) -> np.ndarray:
-    """Each path's text outside links and its punctuation, in all and per block. Furniture and menus have none."""
+def _tag_paths(elements: list[_Element]) -> dict[_Element, _Path]:
+    """Each element's path. Divisions are told apart by their place, unless they are records or lie inside one."""
+
+    def kind_of(element: _Element) -> tuple:
+        build = (element.classes, frozenset(element.child_tags)) if element.tag in _DIVISIONS else None
+        return element.tag, element.weight, build
+
+    kinds = {element: kind_of(element) for element in elements[1:]}
+    n_alike = Counter((element.parent, kind) for element, kind in kinds.items() if element.tag in _DIVISIONS)
+    paths, steps = {elements[0]: _Path(None, "", 0)}, {}
+    for element, kind in kinds.items():
+        parent, alike = paths[element.parent], n_alike[element.parent, kind]
+        copies = parent.copies * (alike if alike >= _LEAST_RECORDS and element.tag != "section" else 1)
+        step = parent, kind, element if alike and copies == 1 else None
+        if step not in steps:
+            is_marked = parent.is_marked or element.in_article or element.is_titled()
+            weights = element.weight, parent.weight * element.weight
+            steps[step] = _Path(parent, element.tag, len(steps) + 1, *weights, copies, element.in_article, is_marked)
+        paths[element] = steps[step]
+    return paths
+
+
+def _ratios(paths: list[_Path], decay: float) -> np.ndarray:
+    """Each path's text outside links and its punctuation, in all and per block. Of records, the mean one counts."""
     ratios = np.zeros((len(paths), 4))
     for path in paths:
-        path.furniture |= bool(path.parent and path.parent.furniture)
-        if path.blocks and not path.furniture and (path.link_chars < 0.8 * path.chars or path.tag == "h1"):
-            chars, marks = max(path.chars - path.link_chars, 1), path.punctuation + 1
-            ratios[path.number] = chars, chars / path.blocks, marks, marks / path.blocks
+        if path.blocks:
+            weight = path.weight * (decay if path.copies > 1 else 1)
+            chars, marks = weight * max(path.prose_chars, 1), weight * (path.marks + 1)
+            ratios[path.number] = chars / path.copies, chars / path.blocks, marks / path.copies, marks / path.blocks
     return ratios
 
 
 def _smoothed(paths: list[_Path], ratios: np.ndarray, decay: float) -> np.ndarray:
-    """Raise each path's ratios to those of any other path, times ``decay`` for every division between the two."""
-    smooth = ratios.copy()
-    steps = [
-        (path.number, path.parent.number, decay if path.tag in _DIVISIONS and not path.parent.in_article else 1.0)
-        for path in paths[1:]
-    ]
-    for child, parent, kept in reversed(steps):
-        np.maximum(smooth[parent], kept * smooth[child], out=smooth[parent])
-    for child, parent, kept in steps:
-        np.maximum(smooth[child], kept * smooth[parent], out=smooth[child])
+    """Raise each path's ratios to those of any other path, times ``decay`` for every division between the two.
+
+    Inside an article no division counts, and a section counts half. Records have paid for theirs already.
+    """
+    smooth, steps = ratios.copy(), []
+    for path in paths[1:]:
+        distance = (path.tag in _DIVISIONS and not path.parent.in_article) / (2 if path.tag == "section" else 1)
+        outwards = 1.0 if path.copies > path.parent.copies else decay**distance
+        steps.append((path.number, path.parent.number, outwards, decay**distance * path.step_weight))
+    for child, parent, outwards, _ in reversed(steps):
+        np.maximum(smooth[parent], outwards * smooth[child], out=smooth[parent])
+    for child, parent, _, inwards in steps:
+        np.maximum(smooth[child], inwards * smooth[parent], out=smooth[child])
     return smooth
 
 
-def main_text(html: str, threshold: float = 0.4, decay: float = 0.5) -> str:
-    """The blocks of one page whose path has at least ``threshold`` times the best score, one block to a line.
+def scored_blocks(html: str, threshold: float = 0.4, decay: float = 0.5) -> list[tuple[str, float]]:
+    """Every block of one page with its path's score, as a share of the best, or of a single letter's if that is more.
 
-    Where the page marks an ``article``, the paths outside it score less by ``decay``. If the article holds both the
-    page's title and paragraphs, they score nothing, so that no length of unlabelled comments can outweigh it.
+    An article that the page marks, or a division with its title, is believed if its own ratios reach ``threshold``.
+    All other paths then score as if two more divisions lay between. A mere teaser is not believed.
     """
     page = _Page(html)
-    ratios = _ratios(page.paths)
-    scores = _smoothed(page.paths, ratios, decay).prod(axis=1) ** 0.25 * (ratios[:, 0] > 0)
-    if article_tags := {path.tag for path in page.paths if path.in_article and scores[path.number]}:
-        outside = 0 if {"h1", "p"} <= article_tags else decay
-        scores *= [1 if path.in_article else outside for path in page.paths]
-    chosen = (scores > 0) & (scores >= threshold * scores.max())
-    return "\n".join(text for path, text in page.blocks if chosen[path.number])
+    _excuse_wrappers(page.elements)
+    path_of = _tag_paths(page.elements)
+    for element, text, link_chars in page.blocks:
+        path = path_of[element]
+        path.blocks += 1
+        path.chars += len(text)
+        path.link_chars += link_chars
+        path.prose_chars += min(len(text) - link_chars, _FULL_CHARS)
+        path.marks += min(len(_PUNCTUATION.findall(text)), _FULL_MARKS)
+
+    paths = list(dict.fromkeys(path_of.values()))
+    scores = _smoothed(paths, _ratios(paths, decay), decay).prod(axis=1) ** 0.25
+    scores *= [_own_weight(path) for path in paths]
+    is_marked = np.array([path.is_marked for path in paths])
+    if is_marked.any() and scores[is_marked].max(initial=1) >= threshold * scores.max():
+        scores[~is_marked] *= decay**2
+    shares = scores / scores.max(initial=1)
+    # A title often has a division of its own, beside that of its text.
+    shares[[path.tag == "h1" and not path.is_marked for path in paths]] /= decay
+    return [(text, shares[path_of[element].number]) for element, text, _ in page.blocks]
+
+
+def _own_weight(path: _Path) -> float:
+    """A path that is nearly all links is a menu, however near the article. A heading may link to itself."""
+    is_menu = path.link_chars >= 0.8 * path.chars and path.tag not in _HEADINGS
+    return 0.0 if not path.blocks else _LABEL_WEIGHT if is_menu else 1.0
+
+
+def main_text(html: str, threshold: float = 0.4, decay: float = 0.5) -> str:
+    """The ``scored_blocks`` of one page that reach ``threshold``, one block to a line."""
+    return "\n".join(text for text, share in scored_blocks(html, threshold, decay) if share and share >= threshold)
 
 
 def extract_text(pages: DataFrame, threshold: float = 0.4, decay: float = 0.5) -> DataFrame:
@@ -210,7 +291,7 @@ def extract_text(pages: DataFrame, threshold: float = 0.4, decay: float = 0.5) -
 
     Character references are decoded and white space within a block becomes one space. A null page, or one without
     content, gives the empty text. Broken markup is read as far as it goes, and a page of any length is read whole.
-    Repeated rows stay. Other columns stay, unless they have the name of a result.
+    Repeated rows stay, and an empty table gives none. Other columns stay, unless they have the name of a result.
     """
 
     def extract(htmls) -> list[tuple[str]]:

@@ -1,9 +1,12 @@
 """Main-text extraction. All pages are made up for the tests."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from meterworks.llm.html_text import extract_text, main_text
+from meterworks.llm.html_text import extract_text, main_text, scored_blocks
 from tests.frames import frame, tuples
 from tests.llm.corpus import in_order, prose
 
@@ -49,6 +52,70 @@ def test_the_article_and_nothing_else(html, expected):
     assert main_text(html) == expected
 
 
+BODY, TEXT = f"<h1>Head</h1><p>{FIRST}</p><p>{SECOND}</p>", f"Head\n{FIRST}\n{SECOND}"
+COMMENTS = [prose(seed, 35) for seed in range(10, 22)]
+
+
+@pytest.mark.parametrize(
+    "html, more",
+    [
+        (f'<main><article class="post tag-cookies">{BODY}</article></main>', ""),
+        (f'<div class="post tag-cookies">{BODY}</div>', ""),
+        (f'<div class="notice">{BODY}</div><div>Open daily</div>', ""),
+        (f"<article><h1>Read next</h1><p>{prose(4, 25)}</p></article><div>{BODY}</div>", ""),
+        (f'<article>{BODY}<section id="social-history"><p>Then.</p></section></article>', "\nThen."),
+        (f'<article>{BODY}<h2 id="related-work">Work</h2><h2 id="cookies">Cookies</h2></article>', "\nWork\nCookies"),
+        (f'<div>{BODY}<h2><a href="#c">Costs</a></h2></div>', "\nCosts"),
+        (f'<div>{BODY}<pre>x <span class="hljs-comment">a</span> <span class="comment">b</span></pre>', "\nx a b"),
+        (f'<div>{BODY}<a class="ad"><div>Buy</div> now</a><ins class="advert">Buy</ins><img class="ad">End', "\nEnd"),
+        (f"<div>{BODY}</div><div>" + "".join(f"<p>{text}</p>" for text in COMMENTS), ""),
+        (f"<div>{BODY}</div><ol>" + "".join(f"<li><div>Ann</div><p>{text}</p>" for text in COMMENTS), ""),
+        (f"<div>{BODY}</div>" + "".join(f"<div><p>{text}</p></div>" for text in COMMENTS), ""),
+        (f"<div><div><h1>Head</h1></div><div><p>{FIRST}</p><p>{SECOND}</p></div></div><div>Open daily</div>", ""),
+        ("<div><h1>Head</h1>" + "".join(f"<div><p>{text}</p></div>" for text in (FIRST, SECOND, "a", "b")), "\na\nb"),
+    ],
+    ids=range(14),
+)
+def test_names_and_marks_only_weigh_the_ratios(html, more):
+    assert main_text(html) == TEXT + more
+
+
+def test_the_threshold_alone_finds_the_article_of_pages_without_names_or_marks():
+    for seed in range(200):
+        draw = random.Random(seed)
+        article = [prose(seed + n, draw.randrange(50, 120)) for n in range(draw.randrange(3, 9))]
+        article.insert(draw.randrange(len(article)), "Short")
+        comments = "".join(f"<div><h4>Ann</h4><p>{prose(n, draw.randrange(5, 60))}</p></div>" for n in range(12))
+        parts = [f"<ul>{MENU}</ul>", f"<p>{prose(seed, 12)}</p>", "<p>All rights reserved.</p>", comments]
+        parts.append("<h2>Head</h2>" + "".join(f"<p>{text}</p>" for text in article))
+        html = "<body>" + "".join(f"<div>{part}</div>" for part in draw.sample(parts, len(parts)))
+        assert main_text(html) == "\n".join(["Head", *article]) != main_text(html, threshold=0)
+
+
+def test_scores_equal_smoothing_over_every_pair_of_paths():
+    draw = random.Random(0)
+
+    def division(place, texts):
+        texts[place] = [prose(draw.randrange(10**9), draw.randrange(3, 70)) for _ in range(draw.randrange(4))]
+        inner = [division((*place, n), texts) for n in range(draw.randrange(4 - len(place)))]
+        return "<div>" + "".join(f"<p>{text}</p>" for text in texts[place]) + "".join(inner) + "</div>"
+
+    def distance(one, other):
+        shared = sum(one[:length] == other[:length] for length in range(1, 1 + min(len(one), len(other))))
+        return len(one) + len(other) - 2 * shared
+
+    for _ in range(50):
+        html, ratios, fused = division((), texts := {}), {}, {}
+        for place, blocks in filter(lambda entry: entry[1], texts.items()):
+            chars, marks = len("".join(blocks)), len(re.findall("[.]", "".join(blocks))) + 1
+            ratios[place] = chars, chars / len(blocks), marks, marks / len(blocks)
+        for place in ratios:
+            a, b, c, d = (max(ratios[other][n] / 2 ** distance(place, other) for other in ratios) for n in range(4))
+            fused[place] = (a * b * c * d) ** 0.25
+        expected = {text: score / max(fused.values()) for place, score in fused.items() for text in texts[place]}
+        assert dict(scored_blocks(html)) == pytest.approx(expected)
+
+
 def test_odd_rows(spark):
     long_text = "\n".join(prose(seed) for seed in range(3_000))
     long_page = "".join(f"<p>{line}</p>" for line in long_text.split("\n"))
