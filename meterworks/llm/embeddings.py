@@ -87,8 +87,8 @@ def near_duplicates(
     links lead to, and the row with that id is kept.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or not all finite. Repeated rows
-    stay and link with one another. A null id is never a component's id, unless the component has no other. Other
-    columns are ignored. ``block_rows`` changes only the size of tasks.
+    stay and link with one another. A null id is never a component's id, unless the component has no other. An empty
+    table gives no rows. Other columns are ignored. ``block_rows`` changes only the size of tasks.
     """
     if not (0 < threshold < 1 and 0 < bits < 32):
         raise ValueError("threshold must lie between 0 and 1, and bits be from 1 to 31")

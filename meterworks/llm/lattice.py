@@ -136,7 +136,7 @@ def encode(
     """Add ``ids``, the pieces of each whole ``text``. A null or empty text has none.
 
     The ids of the most frequent words are broadcast, up to ``broadcast_bytes``, and those of all other words are
-    joined to the documents. Repeated rows stay. Other columns stay, except one named ``ids``.
+    joined to the documents. Repeated rows stay, and an empty table gives none. Other columns stay, except ``ids``.
 
     ``also_decode`` adds ``decoded``, as ``decode`` would, without sending the ids to a worker a second time.
     """

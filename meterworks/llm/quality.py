@@ -146,7 +146,7 @@ def apply_rules(
 
     ``kept`` never depends on the sample. Where several rules would reject a text, ``rejected_by`` does, and may
     differ between runs. A null text counts as empty, and so has too few words. Texts are judged whole, each row on
-    its own. Other columns stay, unless they have the name of a result.
+    its own, and an empty table gives no rows. Other columns stay, unless they have the name of a result.
     """
     cascade = [(name, rules[name]) for name in profile_rules(documents, rules, sample_rows).best_order()]
 
