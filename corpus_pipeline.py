@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result is written as
 Parquet to the shared folder and read again, so a lost executor never repeats an earlier stage.
+
+Every stage reads texts of any length whole, gives no rows for no documents, and drops all columns beyond ``COLUMNS``.
 """
 
 from __future__ import annotations
@@ -16,7 +18,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the folder's labels finds toxic. Without labels, every document stays."""
+    """Drop what a model trained on the folder's labels finds toxic. Without labels, every document stays.
+
+    A null text is scored as an empty one, and repeated rows stay or go together.
+    """
     scored = queries.with_toxicity(docs, queries.read(spark, sf_dir, "labels"))
     return scored.where(F.col("score") < queries.TOXIC_FROM).select(COLUMNS)
 
@@ -27,7 +32,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, the one with the least id."""
+    """Keep one row of each group of near duplicates, the one with the least id.
+
+    Null and empty texts form one group, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs.select(COLUMNS), shingle_words=4, max_distance=4)
 
 
