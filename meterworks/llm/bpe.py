@@ -11,7 +11,7 @@ itself never moves. Decoding joins every id to the pieces, whose number the voca
 from __future__ import annotations
 
 import json
-import re
+import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -24,36 +24,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from meterworks.llm.texts import bytes_of, frequent_from, from_bytes, spare_name, text_of, with_fields
+from meterworks.llm.texts import (
+    WHITE_SPACE,
+    Words,
+    bytes_of,
+    frequent_from,
+    from_bytes,
+    slices,
+    spare_name,
+    text_of,
+    with_fields,
+)
 from meterworks.session import checkpointed, scratch_folder, session_with, settings_in_force
 
 _ID = np.dtype("<u4")
-# Unicode's white space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_MARKS = r".,;:!?#$%&*)\x22"
-# What a word is, for tokenizers that drop white space and for those that keep it before the word. The first also cuts
-# marks off a word, which spares the table a second entry for every word that ends a clause.
-_WORD_PATTERNS = (
-    rf"[^ \t-\r](?:[^ \t-\r{_MARKS}]++|(?<![a-z])[{_MARKS}]++)*+",
-    rf"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++",
-)
+# The bytes that Unicode's white space beyond ASCII can end in.
+_ENDS_OF_WIDE_SPACE = bytes([*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+# Cutting these off a word spares the table a second entry for every word that ends a clause.
+_MARKS = b'.,;:!?#$%&*)"'
 _PROBE = " It's 12  o'clock ,\tsaid\r\nthe\x0bold\x0cman.\u00a0 (No!) \"a*b\", x#1 & y;z:\n"
-_BLOCKS_PER_TASK = 8
-# Join on the buckets as they lie. A row per word or id is tiny, so many go into a batch, and weighing the batch after
-# each of them would cost more than the row.
+_BLOCKS_PER_TASK = 16
+# A row costs far more than a join does, so each row takes so many ids through as many joins.
+_IDS_PER_ROW = 8
+# Join on the buckets as they lie, and leave the workers room for the frequent words beside a batch.
 _SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "131072",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A BPE tokenizer, the pattern of its words, and the bytes that each id spells, ``separator`` first."""
+    """A BPE tokenizer, whether it drops white space, and the bytes that each id spells, ``separator`` first."""
 
     tokenizer: Tokenizer
-    word_pattern: str
+    drops_space: bool
     pieces: dict[int, bytes]
     separator: bytes
 
@@ -68,21 +73,35 @@ class Vocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         probe = _PROBE + "".join(f"a{token.content}, " for token in tokenizer.get_added_tokens_decoder().values())
-        whole, _ = bytes_of(_ids_of(tokenizer, [probe]))
-        fitting = [p for p in _WORD_PATTERNS if np.array_equal(bytes_of(_ids_of(tokenizer, _cut(p, probe)))[0], whole)]
+        fitting = [drops_space for drops_space in (True, False) if _encodes_by_word(tokenizer, probe, drops_space)]
         if not fitting or decoder and decoder["type"] != "ByteLevel":
             raise ValueError(f"{tokenizer_file} does not encode word by word, or does not decode piece by piece")
         spell, separator = (_byte_speller(), b"") if decoder else (str.encode, b" ")
         pieces = {number: separator + spell(token) for token, number in tokenizer.get_vocab().items()}
         return cls(tokenizer, fitting[0], pieces, separator)
 
-    def words_in(self, text: Column | str) -> Column:
-        return F.regexp_extract_all(text, F.lit(self.word_pattern), 0)
 
+def _split(texts: pa.Array, drops_space: bool) -> Words:
+    """Cut the texts where no token can span the cut. White space is dropped, or else stays before its word."""
+    data, offsets = bytes_of(texts)
+    content = data.tobytes()
+
+    def among(members: bytes) -> np.ndarray:
+        return np.frombuffer(content.translate(bytes(byte in members for byte in range(256))), bool)
+
+    is_space, is_start = among(WHITE_SPACE), np.ones(len(data) + 1, bool)
+    is_start[1:-1] = among(string.ascii_lowercase.encode())[:-1] & among(_MARKS)[1:]
+    is_start[1:-1] |= is_space[:-1] if drops_space else is_space[1:] & ~among(WHITE_SPACE + _ENDS_OF_WIDE_SPACE)[:-1]
+    is_start[offsets] = True
+    is_kept = np.append(~(is_space & drops_space), True)
+    words = from_bytes(data[is_kept[:-1]], np.flatnonzero(is_start[is_kept]))
+    return Words.of(words, np.searchsorted(np.flatnonzero(is_start & is_kept), offsets))
 
-def _cut(pattern: str, text: str) -> list[str]:
-    """The words of a short text. Possessive quantifiers only save time, and Python 3.10 has none."""
-    return re.findall(re.sub(r"(?<=[+*])\+", "", pattern), text)
+
+def _encodes_by_word(tokenizer: Tokenizer, text: str, drops_space: bool) -> bool:
+    words = _split(pa.array([text]), drops_space)
+    by_word = _ids_of(tokenizer, words.distinct.take(words.codes).cast(pa.string()).to_pylist())
+    return np.array_equal(bytes_of(by_word)[0], bytes_of(_ids_of(tokenizer, [text]))[0])
 
 
 def _byte_speller() -> Callable[[str], bytes]:
@@ -101,24 +120,32 @@ def _ids_of(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
 
 def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``word`` of all texts, its number of occurrences ``n``, and its ``packed_ids``."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary.tokenizer)
+    shared, drops_space = documents.sparkSession.sparkContext.broadcast(vocabulary.tokenizer), vocabulary.drops_space
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in (_split(batch[0][part], drops_space) for batch in batches for part in slices(batch[0])):
+            yield pa.record_batch([words.distinct.cast(pa.string()), np.bincount(words.codes)], ["word", "n"])
 
     def encode_once(words: pa.Array) -> pa.StructArray:
         return pa.StructArray.from_arrays([_ids_of(shared.value, words.to_pylist())], ["packed_ids"])
 
-    occurrences = documents.select(F.explode(vocabulary.words_in(text_of())).alias("word"))
-    counted = occurrences.groupBy("word").agg(F.count("*").alias("n"))
+    counts = documents.select(text_of()).mapInArrow(count, "word string, n long")
+    counted = counts.groupBy("word").agg(F.sum("n").alias("n"))
     return with_fields(counted, F.col("word"), "packed_ids binary", encode_once)
 
 
+def _block() -> Column:
+    """One of a few blocks of the task that numbered ``row``. Such a number holds its task above 33 bits."""
+    return F.shiftright("row", 33) * _BLOCKS_PER_TASK + F.col("row") % _BLOCKS_PER_TASK
+
+
 def _bucketed(rows: DataFrame, n_buckets: int) -> DataFrame:
     """A copy in the shared folder, in which each row has a lasting number ``row``, bucketed by ``block``.
 
     A block lies within one input task, so the copy is written without a shuffle, and later joined without one.
     """
     spark = rows.sparkSession
-    block = F.spark_partition_id() * _BLOCKS_PER_TASK + F.col("row") % _BLOCKS_PER_TASK
-    numbered = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("block", block)
+    numbered = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("block", _block())
     name = f"{spark.catalog.currentDatabase()}.documents{spare_name()}"
     writer = numbered.write.bucketBy(n_buckets, "block")
     writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows", compression="zstd")
@@ -148,10 +175,6 @@ def _whole_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructAr
         yield gathered(waiting)
 
 
-def _head(*columns: str) -> Column:
-    return F.when(F.coalesce("position", F.lit(0)) == 0, F.struct(*columns)).alias("head")
-
-
 def _kept(rows: DataFrame, keep: Sequence[str], results: str) -> tuple[Column, StructType]:
     """The columns to ``keep`` as one struct, and the schema of those columns followed by ``results``."""
     added = StructType.fromDDL(results)
@@ -178,27 +201,38 @@ def encode(
     texts = _bucketed(documents.select(kept, text_of().alias("text")), n_buckets)
     with settings_in_force(texts.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
         words = checkpointed(word_table(texts, vocabulary))
-    least = frequent_from(words, 64 + F.octet_length("word") + F.octet_length("packed_ids"), broadcast_bytes)
-    frequent = F.broadcast(words.where(F.col("n") >= least).drop("n"))
-
-    def positions(rows: DataFrame) -> DataFrame:
-        exploded = rows.select("*", F.posexplode_outer(vocabulary.words_in("text")).alias("position", "word"))
-        return exploded.join(frequent, "word", "left")
-
-    open_positions = positions(texts).where(F.isnull("packed_ids")).select("block", "row", "position", "word")
-    answered = open_positions.join(words.where(F.col("n") < least).drop("n"), "word").drop("word")
-    in_order = F.array_sort(F.collect_list(F.struct("position", "packed_ids")))["packed_ids"]
-    rare = answered.repartition(n_buckets, "block").groupBy("block", "row").agg(in_order.alias("rare"))
+    least = frequent_from(words, 8 + F.octet_length("word") + F.octet_length("packed_ids"), broadcast_bytes)
+    frequent = words.where(F.col("n") >= least).select(F.col("word").cast("binary"), "packed_ids").toArrow()
+    shared = spark.sparkContext.broadcast([column.combine_chunks() for column in frequent.columns])
+    drops_space = vocabulary.drops_space
+
+    def with_frequent(part: pa.Array) -> tuple[Words, pa.Array]:
+        """The words of some texts, and for each position its row among the frequent words, or null."""
+        split = _split(part, drops_space)
+        return split, pc.index_in(split.distinct, shared.value[0]).take(split.codes)
+
+    def open_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            split, found = with_frequent(rows["text"])
+            places = np.flatnonzero(found.is_null())
+            owners, rare_words = split.owners()[places], split.distinct.take(split.codes[places]).cast(pa.string())
+            columns = [rows["row"].take(owners), places - split.offsets[owners], rare_words]
+            yield pa.record_batch(columns, ["row", "position", "word"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for heads, parts, offsets in _whole_rows(batches):
-            data, ends = bytes_of(pc.replace_with_mask(parts, parts.is_null(), heads.field("rare").flatten()))
-            ids = pa.ListArray.from_arrays((ends[offsets] // _ID.itemsize).astype(np.int32), data.view("<i4"))
-            yield pa.record_batch([*heads.field("kept").flatten(), ids, from_bytes(data, ends[offsets])], schema.names)
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            split, found = with_frequent(rows["text"])
+            by_position = pc.replace_with_mask(shared.value[1].take(found), found.is_null(), rows["rare"].flatten())
+            data, ends = bytes_of(by_position)
+            ends = ends[split.offsets]
+            ids = pa.ListArray.from_arrays((ends // _ID.itemsize).astype(np.int32), data.view("<i4"))
+            yield pa.record_batch([*rows["kept"].flatten(), ids, from_bytes(data, ends)], schema.names)
 
-    part = F.when(F.isnull("word"), F.lit(b"")).otherwise(F.col("packed_ids")).alias("part")
-    joined = positions(texts.join(rare.hint("merge"), ["block", "row"], "left"))
-    return joined.select(_head("kept", "rare"), part).mapInArrow(assemble, schema)
+    asked = texts.select("row", "text").mapInArrow(open_positions, "row long, position long, word string")
+    answered = asked.join(words.where(F.col("n") < least), "word").select("row", "position", "packed_ids")
+    in_order = F.array_sort(F.collect_list(F.struct("position", "packed_ids")))["packed_ids"].alias("rare")
+    rare = answered.withColumn("block", _block()).repartition(n_buckets, "block").groupBy("block", "row").agg(in_order)
+    return texts.join(rare.hint("merge"), ["block", "row"], "left").mapInArrow(assemble, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -218,9 +252,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("d
         for heads, parts, offsets in _whole_rows(batches):
             data, ends = bytes_of(parts)
             texts = pc.binary_replace_slice(from_bytes(data, ends[offsets]), 0, n_leading, b"")
-            yield pa.record_batch([*heads.field("kept").flatten(), texts], schema.names)
-
-    exploded = encoded.select(kept, "ids").select("kept", F.posexplode_outer("ids").alias("position", "id"))
-    joined = exploded.join(pieces, "id", "left")
-    spelled = joined.select(_head("kept"), F.coalesce("piece", F.lit(b"")).alias("part")).mapInArrow(spell, schema)
-    return spelled.withColumn("text", text_of())
+            yield pa.record_batch([*heads.flatten(), texts], schema.names)
+
+    firsts = F.sequence(F.lit(0), F.greatest(F.array_size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    joined = encoded.select(kept, "ids").withColumn("first", F.explode(firsts))
+    for n in range(_IDS_PER_ROW):
+        joined = joined.withColumn("id", F.get("ids", F.col("first") + n))
+        joined = joined.join(pieces.withColumnRenamed("piece", f"piece_{n}"), "id", "left")
+    head = F.when(F.col("first") == 0, F.col("kept")).alias("head")
+    part = F.concat(*(F.coalesce(f"piece_{n}", F.lit(b"")) for n in range(_IDS_PER_ROW))).alias("part")
+    return joined.select(head, part).mapInArrow(spell, schema).withColumn("text", text_of())
