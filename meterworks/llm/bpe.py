@@ -4,8 +4,8 @@ No merge reaches across the end of a word, so a text's ids are those of its word
 words, each distinct word is encoded once, and its ids are joined back to every position at which it stands.
 
 The frequent words are the hot keys of that join, so a bounded table of them is broadcast. Only the positions of the
-other words are shuffled, without their texts, and their ids come back to a bucketed copy of the documents, which
-itself never moves. Decoding joins every id to the pieces, whose number the vocabulary fixes.
+other words are shuffled, without their texts: to the table, and with their ids back to a copy of the documents. Both
+are bucketed, and neither moves. Decoding joins every id to the pieces, whose number the vocabulary fixes.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 from meterworks.llm.texts import (
     WHITE_SPACE,
     Words,
+    as_bytes,
     bytes_of,
     frequent_from,
     from_bytes,
@@ -35,7 +36,7 @@ from meterworks.llm.texts import (
     text_of,
     with_fields,
 )
-from meterworks.session import checkpointed, scratch_folder, session_with, settings_in_force
+from meterworks.session import checkpointed, scratch_folder, session_with
 
 _ID = np.dtype("<u4")
 # The bytes that Unicode's white space beyond ASCII can end in.
@@ -46,9 +47,12 @@ _PROBE = " It's 12  o'clock ,\tsaid\r\nthe\x0bold\x0cman.\u00a0 (No!) \"a*b\", x
 _BLOCKS_PER_TASK = 16
 # A row costs far more than a join does, so each row takes so many ids through as many joins.
 _IDS_PER_ROW = 8
-# Join on the buckets as they lie, and leave the workers room for the frequent words beside a batch.
+# What a worker spends on each frequent word, beside its bytes and those of its ids.
+_ENTRY_BYTES = 128
+# Join on the buckets as they lie, read many of their files in a task, and leave the workers room beside a batch.
 _SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
@@ -139,15 +143,14 @@ def _block() -> Column:
     return F.shiftright("row", 33) * _BLOCKS_PER_TASK + F.col("row") % _BLOCKS_PER_TASK
 
 
-def _bucketed(rows: DataFrame, n_buckets: int) -> DataFrame:
-    """A copy in the shared folder, in which each row has a lasting number ``row``, bucketed by ``block``.
+def _bucketed(rows: DataFrame, n_buckets: int, column: str) -> DataFrame:
+    """``checkpointed`` for rows of which each task holds few buckets, so that a join on ``column`` need not move them.
 
-    A block lies within one input task, so the copy is written without a shuffle, and later joined without one.
+    Spark buckets only named tables, so the copy has a name in the current database for a moment.
     """
     spark = rows.sparkSession
-    numbered = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("block", _block())
-    name = f"{spark.catalog.currentDatabase()}.documents{spare_name()}"
-    writer = numbered.write.bucketBy(n_buckets, "block")
+    name = f"{spark.catalog.currentDatabase()}.by_{column}{spare_name()}"
+    writer = rows.write.bucketBy(n_buckets, column)
     writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows", compression="zstd")
     copy = session_with(spark, _SETTINGS).table(name)
     spark.sql(f"DROP TABLE {name}")
@@ -198,23 +201,23 @@ def encode(
     kept, schema = _kept(documents, keep, "ids array<int>, packed_ids binary")
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    texts = _bucketed(documents.select(kept, text_of().alias("text")), n_buckets)
-    with settings_in_force(texts.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
-        words = checkpointed(word_table(texts, vocabulary))
-    least = frequent_from(words, 8 + F.octet_length("word") + F.octet_length("packed_ids"), broadcast_bytes)
-    frequent = words.where(F.col("n") >= least).select(F.col("word").cast("binary"), "packed_ids").toArrow()
-    shared = spark.sparkContext.broadcast([column.combine_chunks() for column in frequent.columns])
+    numbered = documents.select(kept, text_of().alias("text"), F.monotonically_increasing_id().alias("row"))
+    texts = _bucketed(numbered.withColumn("block", _block()), n_buckets, "block")
+    words = _bucketed(word_table(texts, vocabulary), n_buckets, "word")
+    least = frequent_from(words, _ENTRY_BYTES + F.octet_length("word") + F.octet_length("packed_ids"), broadcast_bytes)
+    frequent = words.where(F.col("n") >= least).select("word", "packed_ids").toArrow()
+    shared = spark.sparkContext.broadcast(dict(zip(*map(as_bytes, frequent.columns))))
     drops_space = vocabulary.drops_space
 
     def with_frequent(part: pa.Array) -> tuple[Words, pa.Array]:
-        """The words of some texts, and for each position its row among the frequent words, or null."""
+        """The words of some texts, and the ids of each distinct one, which are null unless it is frequent."""
         split = _split(part, drops_space)
-        return split, pc.index_in(split.distinct, shared.value[0]).take(split.codes)
+        return split, pa.array(list(map(shared.value.get, as_bytes(split.distinct))), pa.binary())
 
     def open_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             split, found = with_frequent(rows["text"])
-            places = np.flatnonzero(found.is_null())
+            places = np.flatnonzero(np.asarray(found.is_null())[split.codes])
             owners, rare_words = split.owners()[places], split.distinct.take(split.codes[places]).cast(pa.string())
             columns = [rows["row"].take(owners), places - split.offsets[owners], rare_words]
             yield pa.record_batch(columns, ["row", "position", "word"])
@@ -222,8 +225,9 @@ def encode(
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             split, found = with_frequent(rows["text"])
-            by_position = pc.replace_with_mask(shared.value[1].take(found), found.is_null(), rows["rare"].flatten())
-            data, ends = bytes_of(by_position)
+            sources, rare_ids = split.codes.copy(), rows["rare"].flatten()
+            sources[np.asarray(found.is_null())[sources]] = len(found) + np.arange(len(rare_ids))
+            data, ends = bytes_of(pa.concat_arrays([found, rare_ids]).take(sources))
             ends = ends[split.offsets]
             ids = pa.ListArray.from_arrays((ends // _ID.itemsize).astype(np.int32), data.view("<i4"))
             yield pa.record_batch([*rows["kept"].flatten(), ids, from_bytes(data, ends)], schema.names)
@@ -258,7 +262,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("d
     joined = encoded.select(kept, "ids").withColumn("first", F.explode(firsts))
     for n in range(_IDS_PER_ROW):
         joined = joined.withColumn("id", F.get("ids", F.col("first") + n))
-        joined = joined.join(pieces.withColumnRenamed("piece", f"piece_{n}"), "id", "left")
+        joined = joined.join(pieces, "id", "left").withColumnRenamed("piece", f"piece_{n}")
     head = F.when(F.col("first") == 0, F.col("kept")).alias("head")
     part = F.concat(*(F.coalesce(f"piece_{n}", F.lit(b"")) for n in range(_IDS_PER_ROW))).alias("part")
     return joined.select(head, part).mapInArrow(spell, schema).withColumn("text", text_of())

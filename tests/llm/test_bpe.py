@@ -57,7 +57,7 @@ def test_each_word_is_encoded_once_and_no_text_is_shuffled(spark):
     assert counts == [(",", 1), ("be", 3), ("not", 1), ("or", 1), ("to", 2)]
     with settings_in_force(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = bpe.encode(corpus, vocabulary, broadcast_bytes=200)._jdf.queryExecution().executedPlan().toString()
-    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(block") == 1
+    assert plan.count("Bucketed: true") == plan.count("Exchange hashpartitioning") == 2
 
 
 def test_an_empty_table_gives_no_rows(spark):
