@@ -1,16 +1,17 @@
-"""A bigram language model with Good-Turing discounts and Katz backoff.
+"""An n-gram language model with Good-Turing discounts and Katz backoff.
 
     P(word | context) = discounted count(context, word) / count(context)    if the pair was seen
-                      = backoff(context) * P(word)                          otherwise
+                      = backoff(context) * P(word | shorter context)        otherwise
     P(word)           = discounted count(word) / tokens                     if the word was seen
                       = an equal share of what those discounts freed        otherwise
 
 Each backoff weight hands on exactly the mass that its context's discounts freed, so every distribution sums to 1.
 The unseen words are taken to be one more than the seen ones.
 
-The model keeps every word and pair, in tables that are partitioned by shard. A pair's shard follows from its
-context, and a frequent context is spread over several. To be counted or scored, tokens travel to their shards as
-compressed blocks of columns, at about five bytes each. Words are known by a 64-bit hash.
+The model keeps every word, and for each order every pair of a context and a word, in tables that are partitioned by
+shard. A pair's shard follows from its context, and a frequent context is spread over several. To be counted or scored,
+tokens travel to their shards as compressed blocks of columns, at about five bytes each for bigrams. A token that its
+shard has not seen travels on to the order below. Words are known by a 64-bit hash, and longer contexts by 58 bits.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -84,9 +85,24 @@ class _Tokens:
     context: np.ndarray
     word: np.ndarray
     n_rare: np.ndarray
+    shorter_contexts: Sequence[np.ndarray] = ()
+
+    @classmethod
+    def of(cls, *columns: np.ndarray) -> _Tokens:
+        return cls(*columns[:4], columns[4:])
+
+    @property
+    def order(self) -> int:
+        return 2 + len(self.shorter_contexts)
+
+    def columns(self) -> list[np.ndarray]:
+        return [self.key, self.context, self.word, self.n_rare, *self.shorter_contexts]
 
     def __getitem__(self, chosen: np.ndarray) -> _Tokens:
-        return _Tokens(self.key[chosen], self.context[chosen], self.word[chosen], self.n_rare[chosen])
+        return _Tokens.of(*(column[chosen] for column in self.columns()))
+
+    def backed_off(self) -> _Tokens:
+        return replace(self, context=self.shorter_contexts[0], shorter_contexts=self.shorter_contexts[1:])
 
     def pair_ids(self) -> np.ndarray:
         return self.context * (2**32 + 15) + self.word
@@ -139,21 +155,32 @@ class _Unigrams:
         seen = _discounted(self.count_of(tokens.word) + tokens.n_rare, self.factors) / total
         return seen, (self.freed or 1) / total / (self.n_words + 1)
 
-    def homes(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def contexts(self, before: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The codes of the contexts that the words ``before``, nearest first, make up. The longest comes first.
+
+        A context is at most as frequent as its rarest word. The last six bits of a longer one keep that count's width.
+        """
+        found = [before[0]]
+        for length, word in enumerate(before[1:], 2):
+            mixed = pd.util.hash_array(pd.util.hash_array(found[-1]).view(np.int64) + word).view(np.int64)
+            found.append(mixed & ~63 | np.frexp(np.min([self.count_of(word) for word in before[:length]], axis=0))[1])
+        return found[::-1]
+
+    def homes(self, contexts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
         """Each context's first shard, and over how many shards from there its pairs are spread."""
-        ways = np.minimum(1 + 4 * self.count_of(contexts) // self.shard_tokens, self.n_shards)
-        return _scrambled(contexts) % self.n_shards, ways
+        most = self.count_of(contexts) if order == 2 else (1 << (contexts & 63)) - 1
+        return _scrambled(contexts) % self.n_shards, np.minimum(1 + 4 * most // self.shard_tokens, self.n_shards)
 
     def shards(self, tokens: _Tokens) -> np.ndarray:
-        first, ways = self.homes(tokens.context)
+        first, ways = self.homes(tokens.context, tokens.order)
         return (first + _scrambled(tokens.word) % ways) % self.n_shards
 
 
-class _Bigrams:
-    """One shard of the model, in a task."""
+class _Shard:
+    """One shard of one order, in a task."""
 
     def __init__(self, pairs: Sequence[np.ndarray], contexts: Sequence[np.ndarray], factors: np.ndarray):
-        pairs = _Tokens(*pairs)
+        pairs = _Tokens.of(*pairs)
         self._pairs, self._kept = pd.Index(pairs.pair_ids()), np.append(_discounted(pairs.key, factors), 0)
         self._contexts = pd.Index(contexts[0])
         self._totals, self._backoffs = np.append(contexts[1], 1), np.append(contexts[2].view(np.float64), 1)
@@ -164,7 +191,7 @@ class _Bigrams:
         return self._kept[self._pairs.get_indexer(tokens.pair_ids())] / self._totals[contexts], self._backoffs[contexts]
 
 
-def _probabilities(orders: Sequence[_Bigrams | _Unigrams], tokens: _Tokens) -> np.ndarray:
+def _probabilities(orders: Sequence[_Shard | _Unigrams], tokens: _Tokens) -> np.ndarray:
     """The backoff recursion, from the highest order down."""
     if not orders:
         return np.ones(len(tokens.word))
@@ -197,76 +224,119 @@ def _split(texts: pa.Array) -> Words:
 
 def _summed(parts: Sequence[_Tokens]) -> _Tokens:
     """Each pair once, with the sum of its ``key``."""
-    tokens = _Tokens(*(np.concatenate(column) for column in zip(*(vars(part).values() for part in parts))))
+    tokens = _Tokens.of(*(np.concatenate(column) for column in zip(*(part.columns() for part in parts))))
     pair_ids = tokens.pair_ids()
     order = np.argsort(pair_ids)
     starts = _run_starts(pair_ids[order])
-    first = tokens[order[starts]]
-    return _Tokens(np.add.reduceat(tokens.key[order], starts), first.context, first.word, first.n_rare)
+    return replace(tokens[order[starts]], key=np.add.reduceat(tokens.key[order], starts))
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
 
 
+def _pack_runs(tokens: _Tokens) -> list[bytes]:
+    """Pack tokens whose keys come in runs, with each run's key and length only once."""
+    starts = _run_starts(tokens.key)
+    return _pack(tokens.key[starts], np.diff(starts, append=len(tokens.key)), *tokens.columns()[1:])
+
+
+def _sums_by_key(tokens: _Tokens, **figures: np.ndarray) -> pa.RecordBatch:
+    starts = _run_starts(tokens.key)
+    sums = {name: np.add.reduceat(figure, starts) for name, figure in figures.items()}
+    return pa.record_batch({"key": tokens.key[starts], "n_tokens": np.diff(starts, append=len(tokens.key)), **sums})
+
+
+_Route, _Packer = Callable[[_Tokens], np.ndarray], Callable[[_Tokens], list[bytes]]
+
+
+def _blocks(parts: Iterable[_Tokens], route: _Route, pack: _Packer = _pack_runs) -> Iterator[pa.RecordBatch]:
+    for tokens in (part for part in parts if len(part.word)):
+        shards = route(tokens)
+        order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
+        starts = _run_starts(shards[order])
+        packed = [pack(tokens[chosen]) for chosen in np.split(order, starts[1:])]
+        yield pa.record_batch([shards[order[starts]].astype(np.int32), pa.array(packed)], ["shard", "block"])
+
+
 def _token_blocks(
-    texts: DataFrame,
-    words: DataFrame,
-    shared: Broadcast[_Unigrams],
-    route: Callable[[_Tokens], np.ndarray],
-    pack: Callable[[_Tokens], list[bytes]],
+    texts: DataFrame, words: DataFrame, shared: Broadcast[_Unigrams], order: int, route: _Route, pack: _Packer
 ) -> DataFrame:
     """Every token of ``texts(key, text)``, in blocks by ``route``. Rare words first fetch their counts by a join.
 
     A token's route depends on that token alone, so a task that is run again sends it to the same place.
     """
+    names = ["key", "context", "word", "n_rare", *(f"context_{n}" for n in range(2, order))]
 
     def occurrences(batches: Iterator[pa.RecordBatch], rare: bool) -> Iterator[_Tokens]:
         for keys, batch_texts in (batch.columns for batch in batches):
             for part in slices(batch_texts):
-                split = _split(batch_texts[part])
-                codes = shared.value.codes(hashes_of(split.distinct))
-                places = np.flatnonzero(((shared.value.count_of(codes) == 0) == rare)[split.codes])
-                key = keys[part].to_numpy()[split.owners()[places]]
-                yield _Tokens(key, codes[split.codes[places - 1]], codes[split.codes[places]], np.zeros_like(key))
-
-    def blocks(parts: Iterable[_Tokens]) -> Iterator[pa.RecordBatch]:
-        for tokens in (part for part in parts if len(part.word)):
-            shards = route(tokens)
-            order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-            starts = _run_starts(shards[order])
-            packed = [pack(tokens[chosen]) for chosen in np.split(order, starts[1:])]
-            yield pa.record_batch([shards[order[starts]].astype(np.int32), pa.array(packed)], ["shard", "block"])
+                yield tokens_of(keys[part].to_numpy(), _split(batch_texts[part]), rare)
+
+    def tokens_of(keys: np.ndarray, split: Words, rare: bool) -> _Tokens:
+        codes = shared.value.codes(hashes_of(split.distinct))
+        places = np.flatnonzero(((shared.value.count_of(codes) == 0) == rare)[split.codes])
+        owners = split.owners()[places]
+        # Before a text's first word lies the boundary that ends another, and a context stops there.
+        earlier = [places - 1, *(np.maximum(places - n, split.offsets[owners] - 1) for n in range(2, order))]
+        context, *shorter = shared.value.contexts([codes[split.codes[before]] for before in earlier])
+        return _Tokens(keys[owners], context, codes[split.codes[places]], np.zeros_like(context), shorter)
+
+    def frequent_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _blocks(occurrences(batches, rare=False), route, pack)
 
     def rare_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(vars(tokens)) for tokens in occurrences(batches, rare=True))
+        return (pa.record_batch(tokens.columns(), names) for tokens in occurrences(batches, rare=True))
 
     def rare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return blocks(_Tokens(*(column.to_numpy() for column in batch.columns)) for batch in batches)
+        return _blocks((_Tokens.of(*(column.to_numpy() for column in rows.columns)) for rows in batches), route, pack)
+
+    rare = texts.mapInArrow(rare_rows, ", ".join(f"{name} long" for name in names)).join(words, "word", "left")
+    rare = rare.withColumn("n_rare", F.coalesce("n", F.lit(0))).select(names).mapInArrow(rare_blocks, _BLOCKS)
+    return texts.mapInArrow(frequent_blocks, _BLOCKS).union(rare)
+
 
-    rare = texts.mapInArrow(rare_rows, "key long, context long, word long, n_rare long").join(words, "word", "left")
-    rare = rare.select("key", "context", "word", F.coalesce("n", F.lit(0))).mapInArrow(rare_blocks, _BLOCKS)
-    return texts.mapInArrow(lambda batches: blocks(occurrences(batches, rare=False)), _BLOCKS).union(rare)
+def _meetings(batches: Iterator[pa.RecordBatch], factors: np.ndarray) -> Iterator[tuple[_Shard, _Tokens]]:
+    """Each block of tokens with its shard. A task holds one shard at a time, and its tokens stream past it."""
+    nothing = np.zeros(0, np.int64)
+    for _, rows in groupby(_rows(batches), lambda row: row["shard"]):
+        stored, shard = {"pairs": [nothing] * 4, "contexts": [nothing] * 3}, None
+        for row in rows:
+            if row["kind"] != "tokens":
+                stored[row["kind"]] = _unpack(row["block"][:4])
+                continue
+            shard = shard or _Shard(stored.pop("pairs"), stored.pop("contexts"), factors)
+            keys, runs, *columns = _unpack(row["block"])
+            yield shard, _Tokens.of(np.repeat(keys, runs), *columns)
 
 
 class KatzModel:
-    """A model that ``train`` has written to a folder, as the tables ``words``, ``pairs`` and ``contexts``."""
+    """A model that ``train`` has written to a folder, as ``words``, ``pairs-<order>`` and ``contexts-<order>``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         settings = json.loads(HadoopPath(spark, f"{folder}/settings.json").read_text())
+        self._order = settings.pop("order")
         self._unigrams = _Unigrams.of(self._table("words"), **settings)
         self._shared = spark.sparkContext.broadcast(self._unigrams)
 
     @classmethod
     def train(
-        cls, documents: DataFrame, folder: str | None = None, shard_tokens: int = 2_000_000, ranked_words: int = 2**20
+        cls,
+        documents: DataFrame,
+        folder: str | None = None,
+        shard_tokens: int = 2_000_000,
+        ranked_words: int = 2**20,
+        order: int = 2,
     ) -> KatzModel:
         """Count all tokens of all rows, repeated ones too, into a new ``folder``, by default in the shared folder.
 
         A-Z count as lower case, words lie between ASCII white space, and every text ends with one more token. A null
         text counts as empty. ``shard_tokens`` and ``ranked_words`` bound memory, and change no probability.
+        ``order`` is the length of the longest n-grams, from 2 up. Each further order costs more than all of bigrams.
         """
+        if order < 2:
+            raise ValueError("order must be at least 2")
         spark = documents.sparkSession
         folder = folder or str(scratch_folder(spark))
 
@@ -276,11 +346,12 @@ class KatzModel:
 
         counts = documents.select(text_of()).mapInArrow(count, _TABLES["words"])
         counts.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
-        settings = {"shard_tokens": shard_tokens, "ranked_words": ranked_words}
+        settings = {"shard_tokens": shard_tokens, "ranked_words": ranked_words, "order": order}
         HadoopPath(spark, f"{folder}/settings.json").write_text(json.dumps(settings))
         model = cls(spark, folder)
-        model._write("pairs", model._count_pairs(documents))
-        model._write("contexts", model._normalise())
+        for n in range(2, order + 1):
+            model._write(f"pairs-{n}", model._count_pairs(documents, n))
+            model._write(f"contexts-{n}", model._normalise(n))
         return model
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -303,48 +374,52 @@ class KatzModel:
         return scored.withColumn("train_tokens", F.lit(self._unigrams.n_tokens).cast("long"))
 
     def _table(self, name: str) -> DataFrame:
-        return self._spark.read.schema(_TABLES[name]).parquet(f"{self._folder}/{name}")
+        return self._spark.read.schema(_TABLES[name.partition("-")[0]]).parquet(f"{self._folder}/{name}")
 
     def _write(self, name: str, shards: DataFrame) -> None:
         shards.withColumn("part", F.col("shard") % _FOLDERS).write.parquet(f"{self._folder}/{name}", partitionBy="part")
 
-    def _pair_factors(self) -> np.ndarray:
-        counts = self._table("pairs").select(F.posexplode("n_with_count"))
+    def _pair_factors(self, order: int) -> np.ndarray:
+        counts = self._table(f"pairs-{order}").select(F.posexplode("n_with_count"))
         return good_turing(dict(counts.groupBy("pos").sum("col").collect()))
 
-    def _count_pairs(self, documents: DataFrame) -> DataFrame:
+    def _count_pairs(self, documents: DataFrame, order: int) -> DataFrame:
         """A row for each shard. Pairs are added up before the shuffle, and again as their blocks come in."""
         shared, shard_tokens = self._shared, self._unigrams.shard_tokens
 
         def pack(tokens: _Tokens) -> list[bytes]:
-            return _pack(*vars(_summed([tokens])).values())
+            return _pack(*_summed([tokens]).columns())
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, rows in groupby(_rows(batches), lambda row: row["shard"]):
                 parts, waiting = [], 0
                 for row in rows:
-                    parts.append(_Tokens(*_unpack(row["block"])))
+                    parts.append(_Tokens.of(*_unpack(row["block"])))
                     if (waiting := waiting + len(parts[-1].word)) > shard_tokens // 2:
                         parts, waiting = [_summed(parts)], 0
                 pairs = _summed(parts)
                 n_with_count = np.bincount(np.minimum(pairs.key, MAX_DISCOUNTED + 2))
-                columns = [[np.int32(shard)], [_pack(*vars(pairs).values())], [pairs.key.sum()], [n_with_count]]
+                columns = [[np.int32(shard)], [_pack(*pairs.columns())], [pairs.key.sum()], [n_with_count]]
                 yield pa.record_batch(columns, ["shard", "block", "tokens", "n_with_count"])
 
-        texts = documents.select(F.lit(1).cast("long"), text_of())
-        blocks = _token_blocks(texts, self._table("words"), shared, lambda tokens: shared.value.shards(tokens), pack)
+        texts, words = documents.select(F.lit(1).cast("long"), text_of()), self._table("words")
+        blocks = _token_blocks(texts, words, shared, order, lambda tokens: shared.value.shards(tokens), pack)
         schema = f"{_BLOCKS}, tokens long, n_with_count array<long>"
         return blocks.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, schema)
 
-    def _normalise(self) -> DataFrame:
-        """A row for each shard, with the totals and backoff weights of the contexts that are spread over it."""
-        shared, factors = self._shared, self._pair_factors()
+    def _normalise(self, order: int) -> DataFrame:
+        """A row for each shard, with the totals and backoff weights of the contexts that are spread over it.
+
+        ``lower`` is what the order below gives to a context's seen words. Every task knows that only for single words.
+        """
+        shared, factors = self._shared, self._pair_factors(order)
 
         def context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for pairs in (_Tokens(*_unpack(row["block"])) for row in _rows(batches)):
+            for pairs in (_Tokens.of(*_unpack(row["block"])) for row in _rows(batches)):
                 places, contexts = pd.factorize(pairs.context)
-                masses = pairs.key, pairs.key - _discounted(pairs.key, factors), shared.value.look_up(pairs)[0]
-                homes = (column.astype(np.int64) for column in shared.value.homes(contexts))
+                lower = shared.value.look_up(pairs)[0] if order == 2 else np.zeros(len(places))
+                masses = pairs.key, pairs.key - _discounted(pairs.key, factors), lower
+                homes = (column.astype(np.int64) for column in shared.value.homes(contexts, order))
                 columns = [contexts, *homes, *(np.bincount(places, mass) for mass in masses)]
                 yield pa.record_batch(columns, ["context", "first", "ways", "total", "freed", "lower"])
 
@@ -353,8 +428,11 @@ class KatzModel:
             return pa.table([rows["shard"][:1], [block]], ["shard", "block"])
 
         schema = "context long, first long, ways long, total double, freed double, lower double"
-        sums = self._table("pairs").select("block").mapInArrow(context_sums, schema)
-        sums = sums.groupBy("context", "first", "ways").agg(*(F.sum(n).alias(n) for n in ("total", "freed", "lower")))
+        sums = self._table(f"pairs-{order}").select("block").mapInArrow(context_sums, schema)
+        if order > 2:
+            sums = sums.unionByName(self._lower_masses(order), allowMissingColumns=True)
+        home = (F.max(name).alias(name) for name in ("first", "ways"))
+        sums = sums.groupBy("context").agg(*home, *(F.sum(name).alias(name) for name in ("total", "freed", "lower")))
         # A context whose pairs are all trusted frees nothing. It is counted once more, to leave room for new words.
         spare = (F.col("freed") == 0).cast("int")
         total = F.col("total") + spare
@@ -368,12 +446,28 @@ class KatzModel:
         weights = weights.withColumn("shard", (F.col("shard") % self._unigrams.n_shards).cast("int"))
         return weights.groupBy("shard").applyInArrow(pack, _BLOCKS)
 
-    def _shard_sums(self, texts: DataFrame) -> DataFrame:
-        """Each shard's share of the figures of each text. A task holds one shard, and its tokens stream past it."""
-        shared, factors, n_shards = self._shared, self._pair_factors(), self._unigrams.n_shards
-        # A shard that very frequent pairs crowd is copied to several lanes, among which the texts are dealt.
+    def _lower_masses(self, order: int) -> DataFrame:
+        """Send each pair to the order below, which has always seen it, and bring back its probability by context."""
+        (route, meet), factors = self._way_to(order - 1), self._pair_factors(order - 1)
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shards = (_Tokens.of(*_unpack(row["block"])) for row in _rows(batches))
+            return _blocks((replace(pairs.backed_off(), key=pairs.context) for pairs in shards), route)
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_sums_by_key(pairs, lower=shard.look_up(pairs)[0]) for shard, pairs in _meetings(batches, factors))
+
+        met = meet(self._table(f"pairs-{order}").select("block").mapInArrow(ask, _BLOCKS))
+        return met.mapInArrow(answer, "key long, n_tokens long, lower double").selectExpr("key AS context", "lower")
+
+    def _way_to(self, order: int) -> tuple[_Route, Callable[[DataFrame], DataFrame]]:
+        """The route of tokens to the shards of an order, and the shuffle that lines their blocks up for ``_meetings``.
+
+        A shard that very frequent pairs crowd is copied to several lanes, among which the keys are dealt.
+        """
+        shared, n_shards = self._shared, self._unigrams.n_shards
         n_lanes = F.ceil(F.col("tokens") / (2 * self._unigrams.shard_tokens)).alias("lanes")
-        crowded = checkpointed(self._table("pairs").select("shard", n_lanes).where("lanes > 1"))
+        crowded = checkpointed(self._table(f"pairs-{order}").select("shard", n_lanes).where("lanes > 1"))
         lanes = np.ones(n_shards, np.uint32)
         for shard, count in crowded.collect():
             lanes[shard] = count
@@ -382,31 +476,43 @@ class KatzModel:
             shards = shared.value.shards(tokens)
             return shards + n_shards * (_scrambled(tokens.key) % lanes[shards])
 
-        def pack(tokens: _Tokens) -> list[bytes]:
-            starts = _run_starts(tokens.key)
-            return _pack(tokens.key[starts], np.diff(starts, append=len(tokens.key)), *list(vars(tokens).values())[1:])
+        def meet(blocks: DataFrame) -> DataFrame:
+            rows = blocks.withColumn("kind", F.lit("tokens"))
+            last_lane = F.col("shard") + (F.coalesce("lanes", F.lit(1)) - 1) * n_shards
+            copies = F.explode(F.sequence("shard", last_lane.cast("int"), F.lit(n_shards)))
+            for name in ("pairs", "contexts"):
+                stored = self._table(f"{name}-{order}").join(crowded, "shard", "left")
+                rows = rows.union(stored.select(copies, "block", F.lit(name)))
+            return rows.repartition("shard").sortWithinPartitions("shard", F.col("kind") == "tokens")
+
+        return route, meet
+
+    def _shard_sums(self, texts: DataFrame) -> DataFrame:
+        """Each shard's share of the figures of each text."""
+        route, meet = self._way_to(self._order)
+        blocks = _token_blocks(texts, self._table("words"), self._shared, self._order, route, _pack_runs)
+        return self._evaluated(meet(blocks), self._order)
+
+    def _evaluated(self, met: DataFrame, order: int) -> DataFrame:
+        """The backoff recursion across shards: an unseen token pays its weight here, and the rest an order below."""
+        shared, factors = self._shared, self._pair_factors(order)
 
         def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            unigrams, nothing = shared.value, np.zeros(0, np.int64)
-            for _, rows in groupby(_rows(batches), lambda row: row["shard"]):
-                stored, bigrams = {"pairs": [nothing] * 4, "contexts": [nothing] * 3}, None
-                for row in rows:
-                    if row["kind"] in stored:
-                        stored[row["kind"]] = _unpack(row["block"])
-                        continue
-                    bigrams = bigrams or _Bigrams(stored["pairs"], stored["contexts"], factors)
-                    keys, runs, *columns = _unpack(row["block"])
-                    tokens = _Tokens(nothing, *columns)
-                    counts = unigrams.count_of(tokens.word) + tokens.n_rare
-                    base = np.log10((counts + 1) / (unigrams.n_tokens + unigrams.n_words + 1))
-                    figures = np.sign(counts), base, np.log10(_probabilities([bigrams, unigrams], tokens))
-                    sums = (np.add.reduceat(figure, runs.cumsum() - runs) for figure in figures)
-                    yield pa.record_batch([keys, runs, *sums], ["key", "n_tokens", "n_known", "base_score", "score"])
-
-        rows = _token_blocks(texts, self._table("words"), shared, route, pack).withColumn("kind", F.lit("tokens"))
-        last_lane = F.col("shard") + (F.coalesce("lanes", F.lit(1)) - 1) * n_shards
-        copies = F.explode(F.sequence("shard", last_lane.cast("int"), F.lit(n_shards)))
-        for name in ("pairs", "contexts"):
-            rows = rows.union(self._table(name).join(crowded, "shard", "left").select(copies, "block", F.lit(name)))
-        rows = rows.repartition("shard").sortWithinPartitions("shard", F.col("kind") == "tokens")
-        return rows.mapInArrow(evaluate, _SUMS)
+            unigrams = shared.value
+            for shard, tokens in _meetings(batches, factors):
+                counts = unigrams.count_of(tokens.word) + tokens.n_rare
+                base = np.log10((counts + 1) / (unigrams.n_tokens + unigrams.n_words + 1))
+                score = np.log10(_probabilities([shard, unigrams] if order == 2 else [shard], tokens))
+                yield _sums_by_key(tokens, n_known=np.sign(counts), base_score=base, score=score)
+
+        sums = met.mapInArrow(evaluate, _SUMS)
+        if order == 2:
+            return sums
+        route, meet = self._way_to(order - 1)
+
+        def hand_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            unseen = (tokens[shard.look_up(tokens)[0] == 0] for shard, tokens in _meetings(batches, factors))
+            return _blocks((tokens.backed_off() for tokens in unseen), route)
+
+        below = self._evaluated(meet(checkpointed(met.mapInArrow(hand_down, _BLOCKS))), order - 1)
+        return sums.unionByName(below.select("key", "score"), allowMissingColumns=True)

@@ -3,14 +3,19 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from meterworks.llm import katz
 from meterworks.llm.katz import KatzModel, good_turing
+from meterworks.llm.texts import hashes_of
 from tests.frames import tuples
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, in_order, prose, words_of
 
 END = ""
 TRAINING = [*((seed, prose(seed, 40)) for seed in range(60)), *[(99, "always together " * 300)] * 3, *ODD_ROWS[:5]]
+MANY_SHARDS = {"shard_tokens": 150, "ranked_words": 40}
 FIGURES = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
@@ -19,32 +24,36 @@ def tokens_of(text):
 
 
 class PlainKatz:
-    def __init__(self, texts):
-        self.counts = defaultdict(Counter)
-        for tokens in map(tokens_of, texts):
-            for context, word in zip([END, *tokens], tokens):
-                self.counts[()][word] += 1
-                self.counts[context,][word] += 1
+    def __init__(self, texts, order=2):
+        self.counts, self.order = defaultdict(Counter), order
+        for text in texts:
+            for context, word in self.pairs_of(text):
+                for skipped in range(order):
+                    self.counts[context[skipped:]][word] += 1
         self.factors = [
             good_turing(Counter(n for context, seen in self.counts.items() if len(context) == k for n in seen.values()))
-            for k in (0, 1)
+            for k in range(order)
         ]
         self.words, self.levels = self.counts[()], {}
 
+    def pairs_of(self, text):
+        padded = [END] * (self.order - 1) + tokens_of(text)
+        return [(tuple(padded[start : start + self.order - 1]), word) for start, word in enumerate(tokens_of(text))]
+
     def probability(self, context, word):
         if context not in self.levels:
             seen = self.counts[context]
             kept = {word: n * self.factors[len(context)][min(n, 6)] for word, n in seen.items()}
             total = seen.total() + (kept == seen)
-            lower = 1 - sum(self.probability((), word) for word in seen) if context else len(seen) + 1
+            lower = 1 - sum(self.probability(context[1:], word) for word in seen) if context else len(seen) + 1
             self.levels[context] = kept, total, (1 - sum(kept.values()) / total) / lower
         kept, total, backoff = self.levels[context]
-        return kept[word] / total if word in kept else backoff * (self.probability((), word) if context else 1)
+        return kept[word] / total if word in kept else backoff * (self.probability(context[1:], word) if context else 1)
 
     def figures(self, text):
         tokens, total = tokens_of(text), self.words.total()
         base = sum(math.log10((self.words[word] + 1) / (total + len(self.words) + 1)) for word in tokens)
-        score = sum(math.log10(self.probability((context,), word)) for context, word in zip([END, *tokens], tokens))
+        score = sum(math.log10(self.probability(context, word)) for context, word in self.pairs_of(text))
         return len(tokens), sum(word in self.words for word in tokens), total, base, score
 
 
@@ -54,19 +63,31 @@ def test_discounts_follow_katzs_formula():
     assert good_turing({1: 2, 3: 5})[1:4] == pytest.approx([0.5, 0.75, 2.5 / 3])
 
 
-def test_every_distribution_sums_to_one():
-    plain = PlainKatz(text for _, text in TRAINING)
-    for context in (END, "always", "baba", "one", "never seen"):
-        unseen = (len(plain.words) + 1) * plain.probability((context,), "not a word")
-        assert unseen + sum(plain.probability((context,), word) for word in plain.words) == pytest.approx(1, abs=1e-12)
-
-
-@pytest.mark.parametrize("settings", [{}, {"shard_tokens": 150, "ranked_words": 40}], ids=["one shard", "many"])
+def test_every_stored_distribution_sums_to_one(spark):
+    model = KatzModel.train(documents(spark, TRAINING), order=3)
+    orders = [unigrams := model._unigrams]
+    for n in (2, 3):
+        pairs, contexts = (katz._unpack(model._table(f"{name}-{n}").first().block) for name in ("pairs", "contexts"))
+        orders.insert(0, katz._Shard(pairs, contexts, model._pair_factors(n)))
+    # Every seen word by its rank, and one that stands for the unseen.
+    words = np.append(np.arange(unigrams.n_words), -1)
+    for before in [(END, END), ("together", "always"), ("baba", END), ("baba", "never seen"), ("never seen", "one")]:
+        codes = unigrams.codes(hashes_of(pa.array(before)))
+        context, shorter = unigrams.contexts([np.full(len(words), code) for code in codes])
+        tokens = katz._Tokens.of(words, context, words, 0 * words, shorter)
+        bigram = katz._probabilities(orders[1:], tokens.backed_off())
+        seen, backoff = orders[0].look_up(tokens)
+        for found in (bigram, np.where(seen > 0, seen, backoff * bigram)):
+            assert found.sum() + unigrams.n_words * found[-1] == pytest.approx(1, abs=1e-12)
+        assert seen.any() == ("never seen" not in before)
+
+
+@pytest.mark.parametrize("settings", [MANY_SHARDS, {**MANY_SHARDS, "order": 3}, {"order": 4}], ids=[2, 3, 4])
 def test_scores_equal_the_plain_models(spark, space, settings):
     KatzModel.train(documents(spark, TRAINING, ("key", "word")), space.path("model"), **settings)
     rows = [*ODD_ROWS, *TRAINING[55:64], (100, "ALWAYS always apart")]
     scored = KatzModel(spark, space.path("model")).score(documents(spark, rows, ("score", "key", "n_tokens")))
-    plain = PlainKatz(text for _, text in TRAINING)
+    plain = PlainKatz((text for _, text in TRAINING), settings.get("order", 2))
     expected = in_order((doc_id, *plain.figures(text)) for doc_id, text in rows)
     for found, wanted in zip(tuples(scored, *FIGURES), expected, strict=True):
         assert found[:4] == wanted[:4] and found[4:] == pytest.approx(wanted[4:], rel=1e-9)
