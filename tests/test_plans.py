@@ -49,5 +49,6 @@ def test_only_known_plans_lack_a_statement():
         "ingest_household_csv",
         "load_research_sample",
         "normalize_columns",
+        "purge_stored_downloads",
         "scan_raw_csv",
     }
