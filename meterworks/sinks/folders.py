@@ -6,7 +6,6 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterworks.filesystem import HadoopPath
 from meterworks.schemas import DAILY_RUNS, DAY, LAKE, LANDING, METER, METER_BUCKET, OBJECT, RUN_DATE, TIME

@@ -225,3 +225,114 @@ def test_digits_beyond_the_ninth_count(spark):
     assert tuples(imputation.impute_mean(tiny), "batch_mean") == [(pytest.approx(4e-10, rel=1e-15, abs=0),)] * 2
     values = frame(spark, "kwh DOUBLE", [(0.0049999999996,), (1.0049999999996,), (1.005,), (-2.675,)])
     assert tuples(values.select(round_kwh("kwh"))) == [(-2.68,), (0.0,), (1.0,), (1.01,)]
+
+
+def test_check_missing_days(run):
+    readings = [*hours(1, "2021-01-01", [None, NAN, INF]), *hours(1, "2021-01-03", [0.0, -1.0, None])]
+    found = run("check_missing_days", "interval_day n_rows n_missing all_missing", readings=readings)
+    assert found == [(on("2021-01-01"), 3, 3, True), (on("2021-01-03"), 3, 1, False)]
+
+
+def test_rolling_daily_usage(run):
+    totals = {1: [1.0, 0.005], 2: [NAN], 7: [3.0], 8: [5.0], 9: [7.0]}
+    readings = [row for day, values in totals.items() for row in hours(1, f"2021-01-0{day}", values)]
+    found = run("rolling_daily_usage", "interval_day sum_kwh n_days_7 week_change_kwh mean_7_kwh", readings=readings)
+    expected = [(1.01, 1, None), (None, 1, None), (3.0, 2, None), (5.0, 2, 3.99), (7.0, 3, None)]
+    assert [row[1:4] for row in found] == expected
+    assert [row[4] for row in found] == pytest.approx([1.01, 1.01, 2.005, 4.0, 5.0])
+
+
+def test_hourly_load_profile(run):
+    # The first of January 2021 was a Friday.
+    readings = [row for day, kwh in enumerate([1.0, 2.0, NAN, 4.0], 1) for row in hours(1, f"2021-01-0{day}", [kwh])]
+    found = run("hourly_load_profile", "day_kind hour_of_day n_readings avg_kwh min_kwh max_kwh", readings=readings)
+    assert found == [("weekday", 0, 2, 2.5, 1.0, 4.0), ("weekend", 0, 1, 2.0, 2.0, 2.0)]
+
+
+def test_net_export_summary(run):
+    readings = [*hours(1, "2021-01-01", [1.0, -3.0, -INF]), *hours(1, "2021-01-02", [1.0, -1.004])]
+    readings += hours(1, "2021-02-01", [1.0])
+    columns = "month_start drawn_kwh returned_kwh net_kwh n_negative n_surplus_days"
+    assert run("net_export_summary", columns, readings=readings) == [(on("2021-01-01"), 2.0, 4.0, -2.0, 2, 1)]
+
+
+def test_top_meters_per_account(run):
+    readings = [row for meter, kwh in enumerate([1.0, 4.0, 1.0, 2.0]) for row in hours(meter, "2021-01-01", [kwh])]
+    readings += hours(9, "2021-01-01", [-1.0], account=2)
+    found = run("top_meters_per_account", "account_id place meter_id sum_kwh share", readings=readings)
+    assert found == [(1, 1, 1, 4.0, 0.5), (1, 2, 3, 2.0, 0.25), (1, 3, 0, 1.0, 0.125), (2, 1, 9, -1.0, None)]
+
+
+def test_timestamp_format_audit(run):
+    texts = [" ", None, " 2021-03-14 02:30", "2021-01-01 00:00", "2021-01-02", "2021-01-03T4:05:06", "01/04/2021 05:00"]
+    lines = [(1, n, *PERSON, text, "1") for n, text in enumerate([*texts, "2021-02-30 00:00"])]
+    assert run("timestamp_format_audit", "form n_lines first_time last_time", history_rows=lines) == [
+        ("date_only", 1, *[at("2021-01-02")] * 2),
+        ("iso_variant", 1, *[at("2021-01-03 04:05:06")] * 2),
+        ("missing", 2, None, None),
+        ("month_first", 1, *[at("2021-01-04 05:00")] * 2),
+        ("standard", 2, at("2021-01-01"), at("2021-03-14 02:30")),
+        ("unreadable", 1, None, None),
+    ]
+
+
+def test_frequent_kwh_texts(run):
+    texts = [None, "0.5", *["0.50"] * 2, *[" N/A", "N/A "] * 2, *[""] * 293]
+    lines = [(1, n, *PERSON, None, text) for n, text in enumerate(texts)]
+    found = run("frequent_kwh_texts", "kwh_text approx_count n_total", export_rows=lines[:6], history_rows=lines[6:])
+    assert found == [("", 293, 300), ("0.50", 2, 300), ("N/A", 4, 300)]
+
+
+def test_landing_overlap_audit(run):
+    rows = [
+        (1, "history.parquet", "2021-01-05", "2021-01-01 00:00", 1.0),
+        (1, "history.parquet", "2021-01-05", "2021-01-02 00:00", 9.0),
+        *[(1, "20210101.parquet", "2021-01-02", "2021-01-01 00:00", 2.0)] * 2,
+        (1, "20210102.parquet.tmp", "2021-01-03", "2021-01-02 00:00", 9.0),
+    ]
+    found = run("landing_overlap_audit", "n_objects n_rows latest_object loaded_kwh latest_kwh", landing_rows=rows)
+    assert found == [(2, 3, "history.parquet", 5.0, 1.0)]
+
+
+def test_dedupe_readings(run):
+    values = {"00:00": [1.0, 2.0], "01:00": [3.0, 3.0, 4.0], "02:00": [NAN, None, 0.0, -0.0]}
+    readings = [(1, 1, f"2020-11-01 {time}", kwh) for time, stated in values.items() for kwh in stated]
+    found = run("dedupe_readings", f"{KWH} n_copies conflicting", readings=readings)
+    assert found == [(None, 2, False), (0, 2, False), (1, 1, True), (2, 1, True), (3, 2, False), (4, 1, False)]
+
+
+def test_usage_spikes(run):
+    # The median is 2 and the median deviation 1. Meter 2 lacks one value of the fourteen that it takes.
+    values = [*[1.0] * 5, 2.0, 2.0, *[3.0] * 4, -18.0, 16.0, 22.0]
+    readings = [(meter, 1, "2021-01-01 05:00", kwh) for meter in (1, 2) for kwh in values[meter - 1 :]]
+    found = run("usage_spikes", f"meter_id {KWH} median_kwh score", readings=readings)
+    assert found == [(1, -18.0, 2.0, pytest.approx(-13.49)), (1, 22.0, 2.0, pytest.approx(13.49))]
+
+
+def test_impute_hour_profile(run):
+    readings = [*hours(1, "2021-01-01", [1.0, 5.0]), *hours(1, "2021-01-01", [None]), *hours(1, "2021-01-02", [NAN])]
+    readings += [*hours(1, "2021-01-04", [None]) * 2, *hours(2, "2021-01-04", [INF])]
+    found = run("impute_hour_profile", "meter_id estimate_kwh basis", readings=readings)
+    assert found == [(1, 1.0, "profile"), (1, 3.0, "meter"), (2, None, "none")]
+
+
+def test_account_high_readings(run):
+    readings = [(n % 2, account, "2021-01-01", float(n)) for account, size in ((1, 200), (2, 99)) for n in range(size)]
+    found = run("account_high_readings", f"account_id {KWH} threshold_kwh", readings=readings)
+    assert found == [(1, 198.0, 197.0), (1, 199.0, 197.0)]
+
+
+def test_peer_usage_rank(run):
+    levels = {1: 1.0, 2: 1.0, 3: 4.0, 4: 2.0, 5: 9.0}
+    readings = [(meter, 1, "2021-01-01", kwh) for meter, kwh in levels.items() for _ in range(168 - (meter == 5))]
+    meters = [listed(meter, city, "House") for meter, city in enumerate([" Ély", "ély", "ÉLY ", "Hull", "Ély"], 1)]
+    found = run("peer_usage_rank", "meter_id n_peers share_below peer_median_kwh", readings=readings, meters=meters)
+    assert found == [(1, 3, 0.0, 1.0), (2, 3, 0.0, 1.0), (3, 3, 1.0, 1.0), (4, 1, None, 2.0)]
+
+
+def test_revision_history(run):
+    first, second = at("2021-02-01"), at("2021-02-02")
+    versions = [(7, 1.0, False, first), (7, 1.0, False, first), (3, 3.0, True, second), (2, NAN, False, second)]
+    revisions = [(revision_id, 1, "2021-01-01", *rest) for revision_id, *rest in versions]
+    found = run("revision_history", f"version_no revision_id {KWH} valid_to is_current", reading_revisions=revisions)
+    assert found == [(1, 7, 1.0, second, False), (2, 2, None, second, False), (3, 3, None, None, True)]

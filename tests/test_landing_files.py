@@ -13,7 +13,7 @@ from meterworks.sinks.folders import METER_BUCKETS
 from meterworks.sources.footers import check_footers
 from meterworks.sources.landing import LandingFiles, scan_landing
 from tests.frames import arrow_table, at, data_files, frame, local, tuples
-from tests.test_ingest import HISTORY, RANGE, RUN, daily, export, report
+from tests.test_ingest import HISTORY, RANGE, RUN, export, report
 
 # The session's zone skips this time, so any detour through that zone would show.
 SKIPPED = at("2021-03-14 02:30")
