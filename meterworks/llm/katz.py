@@ -20,7 +20,7 @@ import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from meterworks.filesystem import HadoopPath
 from meterworks.llm.texts import (
     Words,
+    bytes_of,
     frequent_from,
     hashes_of,
     positions_in,
@@ -48,6 +49,8 @@ MAX_DISCOUNTED = 5
 # The token that ends a text, and is the context of its first word.
 BOUNDARY = b""
 _FOLDERS = 16
+_SHORT_WORD = 24
+_LOW_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 _BLOCKS = "shard int, block array<binary>"
 _TABLES = {
     "words": "word long, n long",
@@ -98,7 +101,7 @@ class _Tokens:
     def columns(self) -> list[np.ndarray]:
         return [self.key, self.context, self.word, self.n_rare, *self.shorter_contexts]
 
-    def __getitem__(self, chosen: np.ndarray) -> _Tokens:
+    def __getitem__(self, chosen: np.ndarray | slice) -> _Tokens:
         return _Tokens.of(*(column[chosen] for column in self.columns()))
 
     def backed_off(self) -> _Tokens:
@@ -204,14 +207,41 @@ def _scrambled(codes: np.ndarray) -> np.ndarray:
 
 
 def _pack(*columns: np.ndarray) -> list[bytes]:
-    """Compress columns of 64-bit numbers, with all their first bytes first, then all second bytes, and so on."""
-    planes = (np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T.tobytes() for column in columns)
-    return [len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True) for data in planes]
+    """Compress columns of 64-bit numbers: all their first bytes, then all second bytes, as far as any is not zero."""
+
+    def packed(column: np.ndarray) -> bytes:
+        numbers = np.ascontiguousarray(column).view("<u8")
+        width = (int(numbers.max(initial=1)).bit_length() + 7) // 8
+        planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8)[:, :width].T).ravel()
+        return bytes([width]) + len(numbers).to_bytes(7, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+    return [packed(column) for column in columns]
 
 
 def _unpack(block: Sequence[bytes]) -> list[np.ndarray]:
-    planes = (np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"), np.uint8) for data in block)
-    return [np.ascontiguousarray(data.reshape(8, -1).T).view(np.int64).ravel() for data in planes]
+    def unpacked(data: bytes) -> np.ndarray:
+        width, size = data[0], int.from_bytes(data[1:8], "little")
+        planes = np.frombuffer(pa.decompress(data[8:], width * size, "zstd"), np.uint8).reshape(width, size)
+        numbers = np.zeros((size, 8), np.uint8)
+        for place, plane in enumerate(planes):
+            numbers[:, place] = plane
+        return numbers.view("<i8").ravel()
+
+    return [unpacked(data) for data in block]
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word. Short words, which are nearly all, are mixed together, eight bytes at a time."""
+    data, offsets = bytes_of(words)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    padded = np.append(data, np.zeros(_SHORT_WORD + 8, np.uint8))
+    eights = np.ndarray(len(data) + _SHORT_WORD, "<u8", padded, strides=1)
+    hashes = pd.util.hash_array(sizes + 1)
+    for skipped in range(0, _SHORT_WORD, 8):
+        hashes = pd.util.hash_array(hashes ^ eights[starts + skipped] & _LOW_BYTES.take(sizes - skipped, mode="clip"))
+    long = np.flatnonzero(sizes > _SHORT_WORD)
+    hashes[long] = hashes_of(words.take(long)).view(np.uint64)
+    return hashes.view(np.int64)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -255,7 +285,8 @@ def _blocks(parts: Iterable[_Tokens], route: _Route, pack: _Packer = _pack_runs)
         shards = route(tokens)
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
         starts = _run_starts(shards[order])
-        packed = [pack(tokens[chosen]) for chosen in np.split(order, starts[1:])]
+        by_shard = tokens[order]
+        packed = [pack(by_shard[start:stop]) for start, stop in pairwise([*starts, len(order)])]
         yield pa.record_batch([shards[order[starts]].astype(np.int32), pa.array(packed)], ["shard", "block"])
 
 
@@ -274,7 +305,7 @@ def _token_blocks(
                 yield tokens_of(keys[part].to_numpy(), _split(batch_texts[part]), rare)
 
     def tokens_of(keys: np.ndarray, split: Words, rare: bool) -> _Tokens:
-        codes = shared.value.codes(hashes_of(split.distinct))
+        codes = shared.value.codes(_hashes(split.distinct))
         places = np.flatnonzero(((shared.value.count_of(codes) == 0) == rare)[split.codes])
         owners = split.owners()[places]
         # Before a text's first word lies the boundary that ends another, and a context stops there.
@@ -342,7 +373,7 @@ class KatzModel:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for split in (_split(batch[0][part]) for batch in batches for part in slices(batch[0])):
-                yield pa.record_batch([hashes_of(split.distinct), np.bincount(split.codes)], ["word", "n"])
+                yield pa.record_batch([_hashes(split.distinct), np.bincount(split.codes)], ["word", "n"])
 
         counts = documents.select(text_of()).mapInArrow(count, _TABLES["words"])
         counts.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")

@@ -9,7 +9,6 @@ import pytest
 
 from meterworks.llm import katz
 from meterworks.llm.katz import KatzModel, good_turing
-from meterworks.llm.texts import hashes_of
 from tests.frames import tuples
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, in_order, prose, words_of
 
@@ -63,6 +62,12 @@ def test_discounts_follow_katzs_formula():
     assert good_turing({1: 2, 3: 5})[1:4] == pytest.approx([0.5, 0.75, 2.5 / 3])
 
 
+def test_a_words_hash_depends_on_all_its_bytes_and_on_no_neighbour():
+    words = sorted({"a" * size + end for size in range(40) for end in ("", "\0", "\0\0", "b")})
+    hashes = katz._hashes(pa.array(words)).tolist()
+    assert len(set(hashes)) == len(words) and hashes == [katz._hashes(pa.array([word]))[0] for word in words]
+
+
 def test_every_stored_distribution_sums_to_one(spark):
     model = KatzModel.train(documents(spark, TRAINING), order=3)
     orders = [unigrams := model._unigrams]
@@ -72,7 +77,7 @@ def test_every_stored_distribution_sums_to_one(spark):
     # Every seen word by its rank, and one that stands for the unseen.
     words = np.append(np.arange(unigrams.n_words), -1)
     for before in [(END, END), ("together", "always"), ("baba", END), ("baba", "never seen"), ("never seen", "one")]:
-        codes = unigrams.codes(hashes_of(pa.array(before)))
+        codes = unigrams.codes(katz._hashes(pa.array(before)))
         context, shorter = unigrams.contexts([np.full(len(words), code) for code in codes])
         tokens = katz._Tokens.of(words, context, words, 0 * words, shorter)
         bigram = katz._probabilities(orders[1:], tokens.backed_off())
