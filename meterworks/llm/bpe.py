@@ -138,6 +138,15 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_fields(counted, F.col("word"), "packed_ids binary", encode_once)
 
 
+def _least_frequent(words: DataFrame, budget: int) -> int:
+    """The count from which the words fit the budget. A power of two could leave half of it unused, so it is refined."""
+    size = _ENTRY_BYTES + F.octet_length("word") + F.octet_length("packed_ids")
+    coarse = frequent_from(words, size, budget)
+    counts = sorted({max(1, coarse * sixteenths // 16) for sixteenths in range(9, 17)})
+    totals = words.agg(*(F.sum(F.when(F.col("n") >= count, size)) for count in counts)).first()
+    return next(count for count, total in zip(counts, totals) if (total or 0) <= budget)
+
+
 def _block() -> Column:
     """One of a few blocks of the task that numbered ``row``. Such a number holds its task above 33 bits."""
     return F.shiftright("row", 33) * _BLOCKS_PER_TASK + F.col("row") % _BLOCKS_PER_TASK
@@ -204,7 +213,7 @@ def encode(
     numbered = documents.select(kept, text_of().alias("text"), F.monotonically_increasing_id().alias("row"))
     texts = _bucketed(numbered.withColumn("block", _block()), n_buckets, "block")
     words = _bucketed(word_table(texts, vocabulary), n_buckets, "word")
-    least = frequent_from(words, _ENTRY_BYTES + F.octet_length("word") + F.octet_length("packed_ids"), broadcast_bytes)
+    least = _least_frequent(words, broadcast_bytes)
     frequent = words.where(F.col("n") >= least).select("word", "packed_ids").toArrow()
     shared = spark.sparkContext.broadcast(dict(zip(*map(as_bytes, frequent.columns))))
     drops_space = vocabulary.drops_space
