@@ -47,6 +47,9 @@ _PROBE = " It's 12  o'clock ,\tsaid\r\nthe\x0bold\x0cman.\u00a0 (No!) \"a*b\", x
 _BLOCKS_PER_TASK = 16
 # A row costs far more than a join does, so each row takes so many ids through as many joins.
 _IDS_PER_ROW = 8
+# Outside generated code, an explode copies its whole input row for each row that it makes. So ids are cut to these
+# lengths in turn, and a long text costs in proportion to its length and not to the square of it.
+_CUTS = (_IDS_PER_ROW << 18, _IDS_PER_ROW << 12, _IDS_PER_ROW << 6)
 # What a worker spends on each frequent word, beside its bytes and those of its ids.
 _ENTRY_BYTES = 128
 # Join on the buckets as they lie, read many of their files in a task, and leave the workers room beside a batch.
@@ -166,6 +169,12 @@ def _bucketed(rows: DataFrame, n_buckets: int, column: str) -> DataFrame:
     return copy
 
 
+def _every(rows: DataFrame, step: int) -> DataFrame:
+    """Each row once for every ``step`` of its ``ids``, from place ``first`` on. Only the first keeps the ``head``."""
+    firsts = F.sequence(F.lit(0), F.greatest(F.array_size("ids") - 1, F.lit(0)), F.lit(step))
+    return rows.withColumn("first", F.explode(firsts)).withColumn("head", F.when(F.col("first") == 0, F.col("head")))
+
+
 def _whole_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, pa.Array, np.ndarray]]:
     """Undo an explode: from ``(head, part)``, where only a row's first part has a head, to heads, parts and offsets.
 
@@ -267,11 +276,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("d
             texts = pc.binary_replace_slice(from_bytes(data, ends[offsets]), 0, n_leading, b"")
             yield pa.record_batch([*heads.flatten(), texts], schema.names)
 
-    firsts = F.sequence(F.lit(0), F.greatest(F.array_size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
-    joined = encoded.select(kept, "ids").withColumn("first", F.explode(firsts))
+    runs = encoded.select(kept.alias("head"), "ids")
+    for length in _CUTS:
+        runs = _every(runs, length).select("head", F.slice("ids", F.col("first") + 1, length).alias("ids"))
+    joined = _every(runs, _IDS_PER_ROW)
     for n in range(_IDS_PER_ROW):
         joined = joined.withColumn("id", F.get("ids", F.col("first") + n))
         joined = joined.join(pieces, "id", "left").withColumnRenamed("piece", f"piece_{n}")
-    head = F.when(F.col("first") == 0, F.col("kept")).alias("head")
     part = F.concat(*(F.coalesce(f"piece_{n}", F.lit(b"")) for n in range(_IDS_PER_ROW))).alias("part")
-    return joined.select(head, part).mapInArrow(spell, schema).withColumn("text", text_of())
+    return joined.select("head", part).mapInArrow(spell, schema).withColumn("text", text_of())

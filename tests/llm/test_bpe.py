@@ -1,13 +1,15 @@
 """Encoding by the table of words, and decoding, against the tokenizer on whole texts."""
 
 import random
+import zlib
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from meterworks.llm import bpe
 from meterworks.llm.queries import tokenizer_file
-from meterworks.session import settings_in_force
+from meterworks.session import checkpointed, settings_in_force
 from tests.frames import tuples
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
@@ -50,6 +52,17 @@ def test_any_ids_decode_as_in_the_tokenizer(spark, name):
     assert tuples(decoded) == [*expected, (300, ""), (301, "a")]
 
 
+@pytest.mark.parametrize("generated_code", ["true", "false"])
+def test_millions_of_ids_in_one_row_decode_in_order_with_or_without_generated_code(spark, generated_code):
+    vocabulary, lengths = bpe.Vocabulary.load(tokenizer_file(FILES[1])), [512, 513, 32_769, 2_200_000]
+    # The ids 0 to 88 of this vocabulary spell the characters from "!" on.
+    ids = F.transform(F.sequence(F.lit(0), F.col("doc_id") - 1), lambda place: (place % 89).cast("int"))
+    encoded = checkpointed(spark.createDataFrame([(n,) for n in lengths], "doc_id long").withColumn("ids", ids))
+    with settings_in_force(spark, {"spark.sql.codegen.wholeStage": generated_code}):
+        decoded = tuples(bpe.decode(encoded, vocabulary).select("doc_id", F.crc32("text")))
+    assert decoded == [(n, zlib.crc32(bytes(33 + place % 89 for place in range(n)))) for n in lengths]
+
+
 def test_each_word_is_encoded_once_and_no_text_is_shuffled(spark):
     vocabulary = bpe.Vocabulary.load(tokenizer_file(FILES[0]))
     corpus = documents(spark, [(1, "to be, or not to be"), (2, "be")])
