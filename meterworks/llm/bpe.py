@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from meterworks.llm.duplex import map_batches
 from meterworks.llm.texts import (
     WHITE_SPACE,
     Words,
@@ -136,7 +137,7 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode_once(words: pa.Array) -> pa.StructArray:
         return pa.StructArray.from_arrays([_ids_of(shared.value, words.to_pylist())], ["packed_ids"])
 
-    counts = documents.select(text_of()).mapInArrow(count, "word string, n long")
+    counts = map_batches(documents.select(text_of()), count, "word string, n long")
     counted = counts.groupBy("word").agg(F.sum("n").alias("n"))
     return with_fields(counted, F.col("word"), "packed_ids binary", encode_once)
 
@@ -250,11 +251,11 @@ def encode(
             ids = pa.ListArray.from_arrays((ends // _ID.itemsize).astype(np.int32), data.view("<i4"))
             yield pa.record_batch([*rows["kept"].flatten(), ids, from_bytes(data, ends)], schema.names)
 
-    asked = texts.select("row", "text").mapInArrow(open_positions, "row long, position long, word string")
+    asked = map_batches(texts.select("row", "text"), open_positions, "row long, position long, word string")
     answered = asked.join(words.where(F.col("n") < least), "word").select("row", "position", "packed_ids")
     in_order = F.array_sort(F.collect_list(F.struct("position", "packed_ids")))["packed_ids"].alias("rare")
     rare = answered.withColumn("block", _block()).repartition(n_buckets, "block").groupBy("block", "row").agg(in_order)
-    return texts.join(rare.hint("merge"), ["block", "row"], "left").mapInArrow(assemble, schema)
+    return map_batches(texts.join(rare.hint("merge"), ["block", "row"], "left"), assemble, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -284,4 +285,4 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("d
         joined = joined.withColumn("id", F.get("ids", F.col("first") + n))
         joined = joined.join(pieces, "id", "left").withColumnRenamed("piece", f"piece_{n}")
     part = F.concat(*(F.coalesce(f"piece_{n}", F.lit(b"")) for n in range(_IDS_PER_ROW))).alias("part")
-    return joined.select("head", part).mapInArrow(spell, schema).withColumn("text", text_of())
+    return map_batches(joined.select("head", part), spell, schema).withColumn("text", text_of())
