@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.filesystem import HadoopPath
 from meterworks.functions.clock import to_interval_day
 from meterworks.functions.dates import OBJECT_SUFFIX
 from meterworks.operators import landing
@@ -21,9 +22,11 @@ from meterworks.session import briefly_checkpointed
 from meterworks.sinks import folders
 from meterworks.sinks.partitions import Layout
 from meterworks.sinks.tables import READINGS_BY_DAY, REVISIONS_BY_MONTH, Table
+from meterworks.sources.footers import VERDICTS
 from meterworks.sources.landing import LandingFiles, scan_landing
 
 _BY_MONTH = Layout("landing_month", f"coalesce(date_format(to_date({TIME}), 'yyyy-MM'), 'unknown')", (METER, TIME))
+_PASSED_FILES = "passed_files"
 
 
 class RowCountMismatch(RuntimeError):
@@ -78,14 +81,16 @@ def land_staged_history(readings: DataFrame, landing_folder: str) -> None:
     land_objects(landing.enforce_schema(readings, STAGING).withColumn(OBJECT, name), landing_folder)
 
 
-def _settled_files(spark: SparkSession, landing_folder: str) -> LandingFiles:
+def _settled_files(spark: SparkSession, landing_folder: str, audit_folder: str) -> LandingFiles:
     folders.landing_folder(spark, landing_folder).recover(spark)
-    return LandingFiles(spark, landing_folder)
+    path = folders.audit_path(audit_folder, _PASSED_FILES)
+    passed = spark.read.schema(VERDICTS).parquet(path) if HadoopPath(spark, path).exists() else None
+    return LandingFiles(spark, landing_folder, passed=passed)
 
 
 def audit_files(spark: SparkSession, landing_folder: str) -> DataFrame:
     """What a reload makes of each file that another tool has put into the landing folder, and of its rows."""
-    files = _settled_files(spark, landing_folder)
+    files = _settled_files(spark, landing_folder, landing_folder)
     return landing.file_audit(files.other_tools_files(), files.uploaded_rows())
 
 
@@ -95,9 +100,13 @@ def loadable_readings(spark: SparkSession, landing_folder: str, audit_folder: st
 
     Before the block starts, what is set aside is filed under ``audit_folder`` or else the landing folder: the uploads
     that cannot be read as ``unreadable_files``, and the objects that break the staging schema as ``rejected_objects``.
+    Uploads whose footers fit are added to ``passed_files``, so that later loads check only what is new or changed.
     """
-    files, audit_folder = _settled_files(spark, landing_folder), audit_folder or landing_folder
+    audit_folder = audit_folder or landing_folder
+    files = _settled_files(spark, landing_folder, audit_folder)
     landed = files.rows()
+    if (passed := files.newly_passed()) is not None:
+        passed.coalesce(1).write.parquet(folders.audit_path(audit_folder, _PASSED_FILES), mode="append")
     with briefly_checkpointed(landing.rejected_objects(landed)) as rejected:
         folders.record(files.unreadable_files(), audit_folder, "unreadable_files", "latest")
         folders.record(rejected, audit_folder, "rejected_objects", "latest")

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from meterworks.schemas import FILE_PATH
 
 WHOLE_FILE_BYTES = 64 << 20
+VERDICTS = f"{FILE_PATH} STRING, version BIGINT, reason STRING, has_integers BOOLEAN"
 
 # For each declared type, the stored types that can be read as it.
 _READABLE = {
@@ -33,12 +34,18 @@ _READABLE = {
 _MAGIC = b"PAR1"
 
 
+def file_version(schema: str) -> Column:
+    """A number that changes with a scanned file's size or time, and with the ``schema`` that it is judged by."""
+    return F.xxhash64("_metadata.file_size", "_metadata.file_modification_time", F.lit(schema)).alias("version")
+
+
 def check_footers(
     files: DataFrame, schema: str, required: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """For each file of a ``binaryFile`` scan: ``file_path``, and the ``reason`` why it does not fit ``schema``, if any.
 
-    ``has_integers`` marks a file that keeps a declared double as 64-bit integers, which needs a scan of its own.
+    ``has_integers`` marks a file that keeps a declared double as 64-bit integers, which needs a scan of its own. The
+    verdict holds for as long as the file's ``file_version`` equals ``version``.
 
     Spark can fetch a file only whole. So one of over ``whole_file_bytes`` has just its end read, by Arrow's file
     systems. If they do not know its storage, it passes unchecked, and a fault in it fails the scan as usual.
@@ -54,14 +61,14 @@ def check_footers(
         return _misfit(stored, declared, required), has_integers
 
     def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for paths, tails in (batch.columns for batch in batches if len(batch)):
+        for paths, versions, tails in (batch.columns for batch in batches if len(batch)):
             reasons, has_integers = zip(*map(judge, paths.to_pylist(), tails.to_pylist()))
-            columns = [paths, pa.array(reasons, pa.string()), pa.array(has_integers)]
-            yield pa.record_batch(columns, [FILE_PATH, "reason", "has_integers"])
+            columns = [paths, versions, pa.array(reasons, pa.string()), pa.array(has_integers)]
+            yield pa.record_batch(columns, [FILE_PATH, "version", "reason", "has_integers"])
 
-    path, is_small = F.col("_metadata.file_path"), F.col("_metadata.file_size") <= whole_file_bytes
-    tails = files.where(is_small).select(path, _tail()).union(files.where(~is_small).select(path, F.lit(None)))
-    return tails.mapInArrow(judge_all, f"{FILE_PATH} STRING, reason STRING, has_integers BOOLEAN")
+    file, is_small = ("_metadata.file_path", file_version(schema)), F.col("_metadata.file_size") <= whole_file_bytes
+    tails = files.where(is_small).select(*file, _tail()).union(files.where(~is_small).select(*file, F.lit(None)))
+    return tails.mapInArrow(judge_all, VERDICTS)
 
 
 def _tail() -> Column:

@@ -23,7 +23,7 @@ from functools import cached_property
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.filesystem import HadoopPath, listed_paths
@@ -32,7 +32,7 @@ from meterworks.operators.skew import lookup
 from meterworks.schemas import FILE_PATH, HOUSEHOLD_METER, KWH, LANDING, METER, METER_BUCKET, OBJECT, TIME
 from meterworks.session import no_rows
 from meterworks.sources.drop_folder import modified_at
-from meterworks.sources.footers import check_footers
+from meterworks.sources.footers import VERDICTS, check_footers, file_version
 
 _BY_NAME = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{OBJECT_SUFFIX}"}
 _LANDED_MARK = f"/{METER_BUCKET}="
@@ -43,10 +43,15 @@ class LandingFiles:
     """The landing folder as it is now. A folder that does not exist is an error.
 
     Files are told apart by their paths, which Spark's driver holds for any scan. No row passes through it.
+
+    ``passed`` may hold what ``newly_passed`` gave at earlier times. Those uploads are not fetched for their footers
+    again, unless their size or time has changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, meter_id: int = HOUSEHOLD_METER):
-        self._spark, self._folder, self._meter_id = spark, folder, meter_id
+    def __init__(
+        self, spark: SparkSession, folder: str, meter_id: int = HOUSEHOLD_METER, passed: DataFrame | None = None
+    ):
+        self._spark, self._folder, self._meter_id, self._passed = spark, folder, meter_id, passed
         # The listing is fixed here. Footers are listed later, so a file that arrives meanwhile is never read unchecked.
         self._scan = self._scan_as(LANDING)
         paths = listed_paths(self._scan)
@@ -78,13 +83,33 @@ class LandingFiles:
         strays = {path: "other_name" for path in everything if not path.endswith(OBJECT_SUFFIX)}
         return self._listing(strays | {path: reason for path, (reason, _) in self._verdicts.items()})
 
+    def newly_passed(self) -> DataFrame | None:
+        """The verdicts on the uploads whose footers had to be read and were found fit, or None if there are none.
+
+        A refusal is not worth keeping: if it went stale, readings would stay out of every load without a sign.
+        """
+        fit = [row.asDict() for row in self._footers[1] if not row.reason]
+        return self._spark.createDataFrame(pa.Table.from_pylist(fit), VERDICTS) if fit else None
+
     @cached_property
-    def _verdicts(self) -> dict[str, tuple[str | None, bool]]:
-        """For each upload, why it cannot be read, and whether its kWh are integers."""
+    def _footers(self) -> tuple[list[Row], list[Row]]:
+        """The earlier verdicts that still hold, and new ones on all other uploads."""
         if not self._uploads:
-            return {}
+            return [], []
         files = self._spark.read.load(self._folder, "binaryFile", **_BY_NAME).where(~_path().contains(_LANDED_MARK))
-        checked = {path: tuple(verdict) for path, *verdict in check_footers(files, LANDING, (TIME, KWH)).collect()}
+        known = []
+        if self._passed is not None:
+            versions = files.select(_path().alias(FILE_PATH), file_version(LANDING))
+            known = self._passed.join(versions, [FILE_PATH, "version"], "left_semi").collect()
+        if not (unknown := set(self._uploads) - {row[FILE_PATH] for row in known}):
+            return known, []
+        files = files.where(_path().isin(sorted(unknown))) if known else files
+        return known, check_footers(files, LANDING, (TIME, KWH)).collect()
+
+    @cached_property
+    def _verdicts(self) -> dict[str, tuple[str | None, bool]]:
+        """For each upload, why it cannot be read, and whether its kWh are integers."""
+        checked = {row[FILE_PATH]: (row.reason, row.has_integers) for rows in self._footers for row in rows}
         # Spark lists a file of no bytes, but gives no row for it.
         return {path: checked.get(path, ("no_footer", False)) for path in self._uploads}
 

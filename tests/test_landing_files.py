@@ -136,6 +136,32 @@ def test_files_that_do_not_fit_are_named_with_the_reason_and_all_others_load(spa
     assert fetched_whole == by_their_ends
 
 
+def test_a_reload_reads_the_footers_of_only_new_changed_and_refused_uploads(spark, space, folder, monkeypatch):
+    opened = []
+
+    def watched(files, *how):
+        verdicts = check_footers(files, *how)
+        opened.extend(local(path).stem for path, *_ in tuples(verdicts))
+        return verdicts
+
+    def opened_and_staged():
+        opened.clear()
+        landing.reload_staging(spark, folder, space.table("staging"))
+        return opened, [kwh for (kwh,) in tuples(space.read("staging"), KWH)]
+
+    monkeypatch.setattr("meterworks.sources.landing.check_footers", watched)
+    for name, kwh in {"a": 1.0, "b": 2, "c": "3"}.items():
+        upload(folder, f"{name}.parquet", kwh)
+    assert opened_and_staged() == (["a", "b", "c"], [1, 2])
+    upload(folder, "d.parquet", 4.0)
+    upload(folder, "a.parquet", "1")
+    assert opened_and_staged() == (["a", "c", "d"], [2, 4])
+    upload(folder, "a.parquet", 5)
+    upload(folder, "c.parquet", 3.0)
+    assert opened_and_staged() == (["a", "c"], [2, 3, 4, 5])
+    assert opened_and_staged() == ([], [2, 3, 4, 5])
+
+
 def test_a_rerun_for_one_meter_rewrites_only_its_bucket_and_keeps_the_others_rejections(spark, space, folder):
     for meter in range(30):
         export(space.path("all"), f"meter_id={meter}/a.csv", HISTORY[1:2] if meter > 1 else [("junk", "1")])
