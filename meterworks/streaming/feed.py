@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,12 +10,15 @@ from meterworks.functions.clock import hour_start
 from meterworks.operators import feed
 from meterworks.operators.demand import HOURS_PER_WEEK, high_levels
 from meterworks.operators.skew import lookup
-from meterworks.schemas import ACCOUNT, DAY, HOUR, METER, TIME
+from meterworks.operators.versions import latest_row
+from meterworks.schemas import ACCOUNT, DAY, HOUR, METER, METER_BUCKET, TIME
 from meterworks.session import briefly_checkpointed, checkpointed
 from meterworks.sinks.partitions import Layout
 from meterworks.sinks.tables import READINGS_BY_DAY, Table
+from meterworks.sources.tables import scan_table
 from meterworks.streaming.runner import StreamRun
 
+_BATCH = "batch_id"
 _HOURS_BY_DAY = Layout(DAY, f"to_date({HOUR})", (METER, HOUR))
 _WINDOWS_BY_DAY = Layout(DAY, "to_date(window_start)", (ACCOUNT, "window_start"))
 # An open silence grows with every batch. A closed one changes only if a backlog lands inside it.
@@ -27,7 +30,7 @@ _SPANS_BY_END = Layout("end_day", _END_DAY, (METER, "heard_from"))
 
 def _by_meter(n_buckets: int) -> Layout:
     """A batch rewrites the buckets of its meters. Choose enough to keep each small, and keep the number for good."""
-    return Layout("meter_bucket", f"pmod(hash({METER}), {n_buckets})", (METER,))
+    return Layout(METER_BUCKET, f"pmod(hash({METER}), {n_buckets})", (METER,))
 
 
 def _keep_latest_intervals(table: Table, messages: DataFrame) -> None:
@@ -83,12 +86,61 @@ def stream_rolling_demand(
     return run.start(messages, refresh_windows)
 
 
+def _changes_of(latest_table: str) -> Table:
+    """Beside the table of latest readings, the changed rows of the batches that are not merged into it yet."""
+    return Table(f"{latest_table}__changes", Layout(_BATCH, sort_by=(METER,)))
+
+
+def _newest_changes(changes: DataFrame) -> DataFrame:
+    return latest_row(changes, [METER], [_BATCH], changes.drop(METER, _BATCH).columns).drop(_BATCH)
+
+
+def _overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
+    return older.select(*newer.columns).join(newer, METER, "left_anti").unionByName(newer)
+
+
+def current_readings(spark: SparkSession, latest_table: str) -> DataFrame:
+    """The table of ``stream_latest_reading`` as of its last batch, with the changes that wait to be merged."""
+    merged, changes = scan_table(spark, latest_table).drop(METER_BUCKET), _changes_of(latest_table)
+    return _overlaid(merged, _newest_changes(changes.read(spark))) if changes.exists(spark) else merged
+
+
 def stream_latest_reading(
-    messages: DataFrame, latest_table: str, run: StreamRun, n_buckets: int = 32
+    messages: DataFrame, latest_table: str, run: StreamRun, n_buckets: int = 32, merge_every: int = 1
 ) -> StreamingQuery:
-    """Keep one row per meter: when it was last heard, and its usable reading for the newest interval."""
-    table = Table(latest_table, _by_meter(n_buckets))
-    return run.start(feed.latest_readings(messages), lambda changed, _: table.upsert(changed, [METER]), "update")
+    """Keep one row per meter: when it was last heard, and its usable reading for the newest interval.
+
+    One batch in ``merge_every`` changes the table. The others only append their changed rows beside it, which costs
+    the same for any size of fleet, and ``current_readings`` shows them at once. Raise it for short intervals.
+
+    Single buckets are written twice, as they go through the journal. So a merge that reaches into more than half of
+    them replaces the table instead.
+    """
+    if merge_every < 1:
+        raise ValueError("merge_every must be at least 1")
+    table, changes = Table(latest_table, _by_meter(n_buckets)), _changes_of(latest_table)
+
+    def merge(changed: DataFrame) -> None:
+        if 2 * len(table.layout.values_in(table.layout.with_partition(changed))) > n_buckets:
+            table.replace(_overlaid(table.read_where(changed.sparkSession, F.lit(True)), changed))
+        else:
+            table.merge(changed, _overlaid)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not table.exists(spark):
+            table.replace(batch)
+        elif batch_id % merge_every:
+            changes.append_new(batch.withColumn(_BATCH, F.lit(batch_id).cast("long")), [METER])
+            return
+        else:
+            with briefly_checkpointed(batch) as changed:
+                merge(_overlaid(_newest_changes(changes.read(spark)), changed) if changes.exists(spark) else changed)
+        # This comes last, so that a stop before it only merges the same rows again.
+        if changes.exists(spark) and not (merged := changes.read(spark)).isEmpty():
+            changes.replace(merged.limit(0))
+
+    return run.start(feed.latest_readings(messages), keep, "update")
 
 
 def _ending_from(first_day: str | None) -> Column:

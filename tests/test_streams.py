@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterworks.plans import streams_sql
-from meterworks.schemas import TABLES
+from meterworks.schemas import KWH, METER, TABLES
 from meterworks.sources.streams import file_stream
 from meterworks.sources.tables import load_table, table_path
 from meterworks.streaming import exports, feed, readings
@@ -103,6 +103,33 @@ def test_a_batch_of_one_meter_leaves_older_files_alone(spark, space, job, names)
     assert len(before) > 1 and len(before - files_after([7], "2021-01-05")) <= 1
 
 
+def test_between_merges_batches_only_append_and_readers_still_see_them(spark, space):
+    name, run, expected = space.table("latest"), space.stream_run(), {}
+
+    def catch_up(run):
+        stream = file_stream(spark, space.path("inbox"), TABLES["meter_feed"])
+        feed.stream_latest_reading(stream, name, run, n_buckets=4, merge_every=3).awaitTermination()
+
+    def files_after(day, meters, is_replayed=False):
+        time = f"2021-01-0{day}"
+        deliver(space.path("inbox"), arrow_table("meter_feed", [(day, m, 1, time, float(day), time) for m in meters]))
+        if is_replayed:
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                catch_up(StopsAfterWriting(run.checkpoint_folder))
+        catch_up(run)
+        expected.update(dict.fromkeys(meters, day))
+        assert tuples(feed.current_readings(spark, name), METER, KWH) == sorted(expected.items())
+        return set(space.read("latest").inputFiles())
+
+    assert files_after(1, range(40)) == files_after(2, range(30), is_replayed=True) == files_after(3, [1, 2, 99])
+    files_after(4, [2, 3], is_replayed=True)
+    assert tuples(space.read("latest"), METER, KWH) == sorted(expected.items())
+    assert space.read("latest__changes").isEmpty()
+    # The merge reached into all buckets, so it replaced the table and left the one before it whole.
+    assert tuples(space.read("latest__previous"), KWH) == [(1.0,)] * 40
+    files_after(5, [2])
+
+
 def test_a_backlog_splits_a_silence_without_opening_earlier_days(spark, space):
     def hear(meter, *times):
         deliver(space.path("inbox"), arrow_table("meter_feed", [(1, meter, 1, t, 1.0, t) for t in times]))
