@@ -68,6 +68,7 @@ _OPTIONS = {
     "--requests": {"required": True, "help": "Parquet path of the date ranges that were requested"},
     "--audit": {"required": True, "help": "folder under which the verdicts are filed"},
     "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "for the connector; may repeat"},
+    "--restore": {"action": "store_true", "help": "copy a connector's table first, and put it back if the write fails"},
     "--all-meters": {"action": "store_true", "help": "one row per day instead of one per meter and day"},
     "--interval": {"help": "keep running and look for input this often, such as '15 minutes'"},
     "--data": {"required": True, "help": "data folder"},
@@ -75,7 +76,7 @@ _OPTIONS = {
     "statement": {"help": "SQL in which 'readings' stands for the staging table"},
     "plan": {"choices": sorted(plans.catalogue()), "metavar": "plan", "help": "one of: %(choices)s"},
 }
-_CONNECTOR_OPTIONS = "--connector", "--table-option", "--option"
+_CONNECTOR_OPTIONS = "--connector", "--table-option", "--option", "--restore"
 _DELIVERY_OPTIONS = "--staged-history", "--corrections", "--register"
 _DASHBOARD_OPTIONS = "--series-table", "--kept-beside", *_CONNECTOR_OPTIONS
 _DAILY_OPTIONS = "--run-date", "--drop", "--bundled", "--meter", "--landing"
@@ -127,7 +128,7 @@ def _household(args: Arguments) -> int:
 def _warehouse(args: Arguments) -> Warehouse:
     if not args.connector:
         raise SystemExit(f"{args.command} needs --connector")
-    return Warehouse(args.connector, dict(map(_setting, args.option)), args.table_option)
+    return Warehouse(args.connector, dict(map(_setting, args.option)), args.table_option, args.restore)
 
 
 @_command("daily-ingest", *_DAILY_OPTIONS, "--staging", "--register", "--impute")

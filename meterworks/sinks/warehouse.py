@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.catalog import names_plugged_catalog
 from meterworks.operators.landing import conform
+from meterworks.session import briefly_checkpointed
 from meterworks.sinks.partitions import columns_as_ddl
 from meterworks.sinks.tables import overwrite_connector, replace_in_catalog
 from meterworks.sources.tables import scan_connector, scan_table
@@ -23,11 +26,15 @@ class Warehouse:
 
     Without a ``table_option``, and for a name like ``lake.energy.daily`` whose first part is a catalog that the session
     has plugged in, tables are replaced through the catalog instead, which is atomic where the catalog can stage them.
+
+    Any other table is emptied before it is filled. With ``restores``, it is first copied to the shared folder, and a
+    write that fails puts the copy back. That does not help if the application dies, or if the warehouse stays down.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
     table_option: str | None = "path"
+    restores: bool = False
 
     def _options_for(self, table: str) -> dict[str, str]:
         return {**self.options, self.table_option: table}
@@ -49,6 +56,27 @@ class Warehouse:
         """Overwrite the table once the rows are computed in full, and return it as it is read back."""
         if self._is_in_catalog(rows.sparkSession, table):
             replace_in_catalog(rows, table, self.format, **self.options)
+        elif self.restores and (old := self._present_rows(rows.sparkSession, table)) is not None:
+            self._overwrite_or_restore(table, rows, old)
         else:
             overwrite_connector(rows, self.format, **self._options_for(table))
         return self.read(rows.sparkSession, table, columns_as_ddl(rows))
+
+    def _present_rows(self, spark: SparkSession, table: str) -> DataFrame | None:
+        """None if the table cannot be opened, as connectors share no way to say that it does not exist."""
+        try:
+            rows = self.read(spark, table)
+        except (AnalysisException, Py4JJavaError):
+            return None
+        return rows if rows.columns else None
+
+    def _overwrite_or_restore(self, table: str, rows: DataFrame, old: DataFrame) -> None:
+        def overwrite(content: DataFrame) -> None:
+            content.write.format(self.format).options(**self._options_for(table)).mode("overwrite").save()
+
+        with briefly_checkpointed(rows) as computed, briefly_checkpointed(old) as copy:
+            try:
+                overwrite(computed)
+            except Exception:
+                overwrite(copy)
+                raise

@@ -9,7 +9,7 @@ from pyspark.find_spark_home import _find_spark_home
 
 from meterworks import cli
 from meterworks.jobs import landing, revisions, rollups
-from meterworks.schemas import ACCOUNT, KWH, METER
+from meterworks.schemas import ACCOUNT, KWH, METER, TABLES
 from meterworks.session import settings_in_force
 from meterworks.sinks.warehouse import Warehouse
 from tests.frames import frame, tuples
@@ -58,6 +58,19 @@ def test_staging_corrections_and_rollups_live_in_the_callers_catalog(spark, spac
     assert tables - {"result"} == {"staging", "staging__accounts", "staging__revisions", "daily_avg", "daily_sum"}
 
 
+def test_a_plain_connector_gets_its_old_table_back_after_a_write_that_breaks_off(spark, space):
+    readings, table = frame(spark, "readings", ROWS), space.path("staging")
+    working = Warehouse("csv", restores=True)
+    for rows in (readings.limit(0), readings.limit(1), readings):
+        assert tuples(working.replace(table, rows)) == tuples(rows)
+
+    # A wall-clock time has no offset to print, so the tasks fail once the table has been emptied.
+    for restores, left in (True, tuples(readings)), (False, []):
+        with pytest.raises(Exception, match="TASK_WRITE_FAILED"):
+            Warehouse("csv", {"timestampNTZFormat": "XXX"}, restores=restores).replace(table, readings.limit(1))
+        assert tuples(working.read(spark, table, TABLES["readings"])) == left
+
+
 def test_a_catalog_that_does_not_offer_replacement_is_overwritten_instead(spark, space):
     warehouse, readings = Warehouse("orc", table_option=None), frame(spark, "readings", ROWS)
     warehouse.replace(space.table("staging"), readings)
