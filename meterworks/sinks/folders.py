@@ -18,7 +18,7 @@ DEFAULT_METER_BUCKETS = 16
 
 _IS_DAY = f"{OBJECT} RLIKE '^[0-9]{{8}}[.]parquet$'"
 # An object's name is free text, so it names no folder. Each day has a partition, and all other names share sixteen.
-_OBJECT_GROUP = f"if({_IS_DAY}, 'day-' || left({OBJECT}, 8), 'other-' || pmod(hash({OBJECT}), 16))"
+OBJECT_GROUP = f"if({_IS_DAY}, 'day-' || left({OBJECT}, 8), 'other-' || pmod(hash({OBJECT}), 16))"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -94,7 +94,7 @@ def landing_folder(spark: SparkSession, path: str) -> Folder:
     wanted = spark.conf.get(METER_BUCKETS, str(DEFAULT_METER_BUCKETS))
     n_buckets = int(in_use[0].rpartition("-")[2] if in_use else wanted)
     bucket = f"if({_IS_DAY}, 'all', pmod(hash({METER}), {n_buckets}) || '-of-{n_buckets}')"
-    layout = Layout("object_group", _OBJECT_GROUP, (OBJECT, METER, TIME), split_by=(METER_BUCKET, bucket))
+    layout = Layout("object_group", OBJECT_GROUP, (OBJECT, METER, TIME), split_by=(METER_BUCKET, bucket))
     return Folder(path, f"{LANDING}, object_group STRING, {METER_BUCKET} STRING", layout)
 
 

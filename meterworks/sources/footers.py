@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from meterworks.schemas import FILE_PATH
 
 WHOLE_FILE_BYTES = 64 << 20
-VERDICTS = f"{FILE_PATH} STRING, version BIGINT, reason STRING, has_integers BOOLEAN"
+VERDICTS = f"{FILE_PATH} STRING, version BIGINT, reason STRING, has_integers BOOLEAN, has_optional BOOLEAN"
 
 # For each declared type, the stored types that can be read as it.
 _READABLE = {
@@ -44,7 +44,8 @@ def check_footers(
 ) -> DataFrame:
     """For each file of a ``binaryFile`` scan: ``file_path``, and the ``reason`` why it does not fit ``schema``, if any.
 
-    ``has_integers`` marks a file that keeps a declared double as 64-bit integers, which needs a scan of its own. The
+    ``has_integers`` marks a file that keeps a declared double as 64-bit integers, which needs a scan of its own.
+    ``has_optional`` is false only if the file is known to have no declared column but the ``required`` ones. The
     verdict holds for as long as the file's ``file_version`` equals ``version``.
 
     Spark can fetch a file only whole. So one of over ``whole_file_bytes`` has just its end read, by Arrow's file
@@ -52,19 +53,20 @@ def check_footers(
     """
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 
-    def judge(path: str, tail: bytes | None) -> tuple[str | None, bool]:
+    def judge(path: str, tail: bytes | None) -> tuple[str | None, bool, bool]:
         if tail is None and (tail := _fetched_tail(path)) is None:
-            return None, False
+            return None, False, True
         if (stored := _stored_types(tail)) is None:
-            return "no_footer", False
+            return "no_footer", False, True
         has_integers = any(kind == "double" and stored.get(name) == "int64" for name, kind in declared.items())
-        return _misfit(stored, declared, required), has_integers
+        has_optional = any(name in stored and name not in required for name in declared)
+        return _misfit(stored, declared, required), has_integers, has_optional
 
     def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for paths, versions, tails in (batch.columns for batch in batches if len(batch)):
-            reasons, has_integers = zip(*map(judge, paths.to_pylist(), tails.to_pylist()))
-            columns = [paths, versions, pa.array(reasons, pa.string()), pa.array(has_integers)]
-            yield pa.record_batch(columns, [FILE_PATH, "version", "reason", "has_integers"])
+            reasons, *marks = zip(*map(judge, paths.to_pylist(), tails.to_pylist()))
+            columns = [paths, versions, pa.array(reasons, pa.string()), *map(pa.array, marks)]
+            yield pa.record_batch(columns, [FILE_PATH, "version", "reason", "has_integers", "has_optional"])
 
     file, is_small = ("_metadata.file_path", file_version(schema)), F.col("_metadata.file_size") <= whole_file_bytes
     tails = files.where(is_small).select(*file, _tail()).union(files.where(~is_small).select(*file, F.lit(None)))

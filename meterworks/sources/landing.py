@@ -8,18 +8,25 @@
 Three steps decide what is read, and none of them changes a file:
 
 1. *By name.* Only ``*.parquet`` counts. As everywhere in Spark, a name that starts with ``_`` or ``.`` is hidden.
-2. *By footer.* An upload that does not fit the declared schema is set aside. The jobs' own files are not checked:
-   each holds many meters, so a damaged one should stop the load.
+2. *By footer.* An upload that does not fit the declared schema is set aside, with all its parts, since the rest would
+   pass for a whole day. The jobs' own files are not checked: each holds many meters, so a damaged one should stop
+   the load.
 3. *By key.* An object that a job has landed hides an upload of the same meter and name, which it thereby replaces.
 
-An upload needs just a timestamp and kWh. It is then one object, named as its file, or as the ``*.parquet`` folder of
-which it is a part, and uploaded when it was last changed. It belongs to the meter of a ``meter_id=`` folder above it,
-or else to the household. An upload may also bring the other columns of ``LANDING``, and hold many objects.
+A *plain* upload has just a timestamp and kWh. It is one object, named as its file, or as the ``*.parquet`` folder of
+which it is a part, and uploaded when it was last changed. It belongs to the meter of the nearest ``meter_id=`` folder
+above it, or else to the household. Its path thus settles the third step: a hidden one is not scanned, and the rows of
+the others pass through no join.
+
+An upload may also bring the other columns of ``LANDING``, and hold many objects. Those are hidden row by row. For
+either kind, keys are sought only in the landed partitions that an uploaded name leads to.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Collection
+from functools import cached_property, reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -31,14 +38,23 @@ from meterworks.functions.dates import OBJECT_SUFFIX
 from meterworks.operators.skew import lookup
 from meterworks.schemas import FILE_PATH, HOUSEHOLD_METER, KWH, LANDING, METER, METER_BUCKET, OBJECT, TIME
 from meterworks.session import no_rows
+from meterworks.sinks.folders import OBJECT_GROUP
 from meterworks.sources.drop_folder import modified_at
 from meterworks.sources.footers import VERDICTS, check_footers, file_version
 
 _BY_NAME = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{OBJECT_SUFFIX}"}
-_LANDED_MARK = f"/{METER_BUCKET}="
+_LANDED_IN = f"{METER_BUCKET}="
 _KEY = [METER, OBJECT]
 
 
+class _Verdict(NamedTuple):
+    """What ``check_footers`` has found out about an upload."""
+
+    reason: str | None
+    has_integers: bool = False
+    is_plain: bool = False
+
+
 class LandingFiles:
     """The landing folder as it is now. A folder that does not exist is an error.
 
@@ -55,33 +71,40 @@ class LandingFiles:
         # The listing is fixed here. Footers are listed later, so a file that arrives meanwhile is never read unchecked.
         self._scan = self._scan_as(LANDING)
         paths = listed_paths(self._scan)
-        self._uploads = [path for path in paths if _LANDED_MARK not in path]
+        self._uploads = [path for path in paths if not path.split("/")[-2].startswith(_LANDED_IN)]
         self._has_landed = len(self._uploads) < len(paths)
 
     def rows(self) -> DataFrame:
         """Every row that the three steps leave, under the declared schema."""
         if not self._uploads:
             return self._scan
-        uploaded = self._uploaded().drop(FILE_PATH)
         if not self._has_landed:
-            return uploaded
-        return self._landed().unionByName(lookup(uploaded, self._landed().select(_KEY).distinct(), _KEY, "left_anti"))
+            return self._uploaded(self._readable).drop(FILE_PATH)
+        plain = {path for path in self._readable if self._verdicts[path].is_plain}
+        parts = [self._landed()]
+        if shown := plain - self._superseded(plain):
+            parts.append(self._uploaded(shown))
+        if keyed := self._readable - plain:
+            uploaded = self._uploaded(keyed)
+            parts.append(lookup(uploaded, self._landed_keys(uploaded), _KEY, "left_anti"))
+        return reduce(DataFrame.unionByName, (part.drop(FILE_PATH) for part in parts))
 
     def uploaded_rows(self) -> DataFrame:
         """The rows of the readable uploads, with their ``file`` and whether a landed object has ``superseded`` them."""
-        landed = self._landed().select(_KEY).distinct().withColumn("superseded", F.lit(True))
-        marked = lookup(self._uploaded(), landed, _KEY, "left").fillna(False, ["superseded"])
+        uploaded = self._uploaded(self._readable)
+        landed = self._landed_keys(uploaded).withColumn("superseded", F.lit(True))
+        marked = lookup(uploaded, landed, _KEY, "left").fillna(False, ["superseded"])
         return marked.withColumn("file", self._relative(F.col(FILE_PATH))).drop(FILE_PATH)
 
     def unreadable_files(self) -> DataFrame:
-        """The uploads that their footers set aside: ``file``, its path within the folder, and the ``reason``."""
-        return self._listing({path: reason for path, (reason, _) in self._verdicts.items() if reason})
+        """The uploads that footers set aside: ``file``, its path within the folder, and the ``reason``."""
+        return self._listing({path: verdict.reason for path, verdict in self._verdicts.items() if verdict.reason})
 
     def other_tools_files(self) -> DataFrame:
-        """Every ``file`` that no job wrote, with the ``reason`` if it is not read: its footer's, or ``other_name``."""
+        """Every ``file`` that no job wrote, with the ``reason`` if it is not read: a footer's, or ``other_name``."""
         everything = listed_paths(self._spark.read.load(self._folder, "binaryFile", recursiveFileLookup=True))
         strays = {path: "other_name" for path in everything if not path.endswith(OBJECT_SUFFIX)}
-        return self._listing(strays | {path: reason for path, (reason, _) in self._verdicts.items()})
+        return self._listing(strays | {path: verdict.reason for path, verdict in self._verdicts.items()})
 
     def newly_passed(self) -> DataFrame | None:
         """The verdicts on the uploads whose footers had to be read and were found fit, or None if there are none.
@@ -96,7 +119,7 @@ class LandingFiles:
         """The earlier verdicts that still hold, and new ones on all other uploads."""
         if not self._uploads:
             return [], []
-        files = self._spark.read.load(self._folder, "binaryFile", **_BY_NAME).where(~_path().contains(_LANDED_MARK))
+        files = self._spark.read.load(self._folder, "binaryFile", **_BY_NAME).where(~_is_landed())
         known = []
         if self._passed is not None:
             versions = files.select(_path().alias(FILE_PATH), file_version(LANDING))
@@ -107,11 +130,22 @@ class LandingFiles:
         return known, check_footers(files, LANDING, (TIME, KWH)).collect()
 
     @cached_property
-    def _verdicts(self) -> dict[str, tuple[str | None, bool]]:
-        """For each upload, why it cannot be read, and whether its kWh are integers."""
-        checked = {row[FILE_PATH]: (row.reason, row.has_integers) for rows in self._footers for row in rows}
+    def _verdicts(self) -> dict[str, _Verdict]:
+        """The verdict on each upload. A part that fits is refused as well if another part does not."""
+        checked = {
+            row[FILE_PATH]: _Verdict(row.reason, row.has_integers, row.has_optional is False)
+            for rows in self._footers
+            for row in rows
+        }
         # Spark lists a file of no bytes, but gives no row for it.
-        return {path: checked.get(path, ("no_footer", False)) for path in self._uploads}
+        verdicts = {path: checked.get(path, _Verdict("no_footer")) for path in self._uploads}
+        damaged = {self._whole_of(path) for path, verdict in verdicts.items() if verdict.reason}
+        fit = (path for path, verdict in verdicts.items() if not verdict.reason)
+        return verdicts | {path: _Verdict("other_part_unreadable") for path in fit if self._whole_of(path) in damaged}
+
+    @cached_property
+    def _readable(self) -> set[str]:
+        return {path for path, verdict in self._verdicts.items() if not verdict.reason}
 
     @cached_property
     def _depth(self) -> int:
@@ -122,27 +156,53 @@ class LandingFiles:
     def _scan_as(self, schema: str) -> DataFrame:
         return self._spark.read.schema(schema).options(**_BY_NAME).parquet(self._folder)
 
+    def _whole_of(self, path: str) -> str:
+        """Within the landing folder, the ``*.parquet`` folder of which a file is a part, or else the file itself."""
+        return f"{path.split('/', self._depth)[-1]}/".partition(f"{OBJECT_SUFFIX}/")[0]
+
     def _landed(self) -> DataFrame:
-        return self._scan.where(_path().contains(_LANDED_MARK))
-
-    def _uploaded(self) -> DataFrame:
-        """Spark applies a filter on the path to its listing, so a file that is left out here is not opened."""
-        unusual = [path for path, verdict in self._verdicts.items() if any(verdict)]
-        usual = self._scan.where(~_path().contains(_LANDED_MARK)) if self._has_landed else self._scan
-        rows = self._attributed(usual.where(~_path().isin(unusual)) if unusual else usual)
-        if with_integers := [path for path in unusual if self._verdicts[path] == (None, True)]:
-            scan = self._scan_as(LANDING.replace(f"{KWH} DOUBLE", f"{KWH} BIGINT")).where(_path().isin(with_integers))
+        return self._scan.where(_is_landed())
+
+    def _landed_keys(self, objects: DataFrame) -> DataFrame:
+        """The keys in the landed partitions where ``objects`` would lie: one for each day, and sixteen more."""
+        groups = objects.select(F.expr(OBJECT_GROUP)).distinct().collect() if self._has_landed else []
+        partition = F.substring_index(F.substring_index(_path(), "/", -3), "/", 1)
+        nearby = self._landed().where(partition.isin([f"object_group={group}" for (group,) in groups]))
+        return nearby.select(_KEY).distinct()
+
+    def _superseded(self, plain: Collection[str]) -> set[str]:
+        """Those of the plain uploads whose meter and name a job has landed."""
+        if not plain:
+            return set()
+        files = self._spark.createDataFrame(pa.table({FILE_PATH: sorted(plain)}))
+        files = files.withColumns(self._key_of(F.col(FILE_PATH)))
+        return {row[FILE_PATH] for row in files.join(self._landed_keys(files), _KEY, "left_semi").collect()}
+
+    def _uploaded(self, paths: set[str]) -> DataFrame:
+        """Spark applies a filter on the path to its listing, so no file is opened but these."""
+        with_integers = {path for path in paths if self._verdicts[path].has_integers}
+        rows = self._attributed(self._scan.where(self._is_among(paths - with_integers)))
+        if with_integers:
+            scan = self._scan_as(LANDING.replace(f"{KWH} DOUBLE", f"{KWH} BIGINT")).where(self._is_among(with_integers))
             rows = rows.unionByName(self._attributed(scan).withColumn(KWH, F.col(KWH).cast("double")))
         return rows
 
+    def _is_among(self, uploads: set[str]) -> Column:
+        """True for these files. The plan lists them or the other uploads, whichever are fewer."""
+        if 2 * len(uploads) <= len(self._uploads):
+            return _path().isin(sorted(uploads))
+        is_upload = ~_is_landed() if self._has_landed else F.lit(True)
+        return is_upload & ~_path().isin(sorted(set(self._uploads) - uploads))
+
+    def _key_of(self, path: Column) -> dict[str, Column]:
+        """The meter and name of the object that a file stands for."""
+        labelled = F.regexp_extract(path, rf"\A.*/{METER}=(-?\d+)/", 1).try_cast("long")
+        name = F.regexp_extract(self._relative(path), rf"([^/]*\{OBJECT_SUFFIX})(?:/|\z)", 1)
+        return {METER: F.coalesce(labelled, F.lit(self._meter_id)), OBJECT: name}
+
     def _attributed(self, scan: DataFrame) -> DataFrame:
         """Give rows that name no object the one that their file stands for."""
-        labelled = F.regexp_extract(_path(), rf"/{METER}=(-?\d+)/", 1).try_cast("long")
-        of_file = {
-            METER: F.coalesce(labelled, F.lit(self._meter_id)),
-            OBJECT: F.regexp_extract(self._relative(_path()), rf"([^/]*\{OBJECT_SUFFIX})(?:/|\z)", 1),
-            "uploaded_at": modified_at(F.col("_metadata.file_modification_time")),
-        }
+        of_file = {**self._key_of(_path()), "uploaded_at": modified_at(F.col("_metadata.file_modification_time"))}
         filled = {name: F.coalesce(name, F.when(F.isnull(OBJECT), value)) for name, value in of_file.items()}
         return scan.withColumns({**filled, FILE_PATH: _path()})
 
@@ -161,6 +221,11 @@ def _path() -> Column:
     return F.col("_metadata.file_path")
 
 
+def _is_landed() -> Column:
+    """Only a file's own folder tells, so the folders above the landing folder may have any name."""
+    return F.substring_index(_path(), "/", -2).startswith(_LANDED_IN)
+
+
 def scan_landing(spark: SparkSession, landing_folder: str, meter_id: int = HOUSEHOLD_METER) -> DataFrame:
     """The rows of the landing folder. Uploads that name no meter belong to ``meter_id``."""
     return LandingFiles(spark, landing_folder, meter_id).rows()

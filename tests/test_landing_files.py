@@ -99,6 +99,74 @@ def test_a_landed_object_hides_only_its_own_rows_of_a_file_that_holds_many(spark
     assert tuples(scan_landing(spark, folder), METER, KWH) == [(1, 1.0), (2, 3.0)]
 
 
+def spoil_rows(path):
+    """Overwrite the start of a file's rows and leave its footer, so that only a scan of it fails."""
+    content = path.read_bytes()
+    path.write_bytes(content[:4] + b"\xff" * 40 + content[44:])
+
+
+def test_a_hidden_plain_upload_is_not_scanned_and_the_others_pass_through_no_join(spark, folder):
+    spoil_rows(upload(folder, "meter_id=1/20210101.parquet"))
+    spoil_rows(upload(folder, "meter_id=1/history.parquet", 1))
+    upload(folder, "meter_id=2/20210101.parquet", 2.0)
+    upload(folder, "meter_id=1/20210102.parquet", 3)
+    land(spark, folder, 1, "20210101.parquet", 4.0)
+    land(spark, folder, 1, "history.parquet", 5.0)
+
+    rows = scan_landing(spark, folder)
+    assert tuples(rows, METER, TIME, KWH) == [(1, SKIPPED, 3), (1, SKIPPED, 4), (1, SKIPPED, 5), (2, SKIPPED, 2)]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_keys_are_sought_only_in_the_partitions_that_uploaded_names_lead_to(spark, folder):
+    upload(folder, "meter_id=1/20210101.parquet", 1.0)
+    upload(folder, "20210101.parquet", 2.0, columns={METER: [1]})
+    upload(folder, "many.parquet", 3.0, columns={METER: [2], OBJECT: ["20210102.parquet"]})
+    days = [(1, f"2021010{day}.parquet", "2021-01-04", SKIPPED, 9.0) for day in (1, 2, 3)]
+    landing.land_objects(frame(spark, "landing_rows", days), folder)
+    assert tuples(scan_landing(spark, folder), METER, KWH) == [(1, 9.0)] * 3 + [(2, 3.0)]
+
+    (other_day,) = data_files(f"{folder}/object_group=day-20210103")
+    other_day.write_bytes(b"spoiled")
+    marked = LandingFiles(spark, folder).uploaded_rows()
+    assert tuples(marked, KWH, "superseded") == [(1.0, True), (2.0, True), (3.0, False)]
+
+
+def test_a_kept_verdict_that_says_nothing_of_columns_does_not_make_an_upload_plain(spark, folder):
+    upload(folder, "20210101.parquet", 1.0, columns={METER: [1]})
+    land(spark, folder, 1, "20210101.parquet", 2.0)
+    passed = LandingFiles(spark, folder).newly_passed().withColumn("has_optional", F.lit(None).cast("boolean"))
+    assert tuples(LandingFiles(spark, folder, passed=passed).rows(), METER, KWH) == [(1, 2.0)]
+
+
+def test_an_upload_in_parts_is_staged_whole_or_not_at_all(spark, space, folder):
+    def staged():
+        landing.reload_staging(spark, folder, space.table("staging"))
+        return [kwh for (kwh,) in tuples(space.read("staging"), KWH)]
+
+    upload(folder, "20210101.parquet/part-0.parquet", 1.0)
+    upload(folder, "20210101.parquet/part-1.parquet").write_bytes(b"PAR1")
+    upload(folder, "meter_id=7/20210101.parquet/part-0.parquet", 7.0)
+    assert staged() == [7.0]
+    assert report(spark, folder, "unreadable_files", "file", "reason") == [
+        ("20210101.parquet/part-0.parquet", "other_part_unreadable"),
+        ("20210101.parquet/part-1.parquet", "no_footer"),
+    ]
+    upload(folder, "20210101.parquet/part-1.parquet", 2.0)
+    assert staged() == [1.0, 2.0, 7.0]
+
+
+def test_labels_above_the_landing_folder_yield_to_those_within(spark, space):
+    folder = space.path("meter_bucket=3/meter_id=5/landing")
+    upload(folder, "20210101.parquet", 1.0)
+    upload(folder, "meter_id=7/20210101.parquet", 2.0)
+    upload(folder, "meter_id=8/20210101.parquet", 3.0)
+    upload(folder, "text.parquet", "4")
+    land(spark, folder, 8, "20210101.parquet", 5.0)
+    assert tuples(scan_landing(spark, folder), METER, KWH) == [(5, 1.0), (7, 2.0), (8, 5.0)]
+
+
 def test_files_that_do_not_fit_are_named_with_the_reason_and_all_others_load(spark, folder):
     def time_as(*kind):
         return {TIME: pa.array([SKIPPED], pa.timestamp(*kind))}
