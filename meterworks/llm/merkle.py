@@ -212,27 +212,45 @@ class Manifest:
             leaves = checkpointed(lookup(leaves, wanted.select("doc_id").distinct(), ["doc_id"], "left_semi"))
         return self._with_proofs(leaves)
 
+    def differences(self, documents: DataFrame) -> DataFrame:
+        """The rows that a copy holds more or less often than listed: ``doc_id``, ``leaf``, ``n_listed``, ``n_found``.
+
+        No rows mean that the copy is the dataset, in any order. A changed row shows as one lost and one added leaf.
+        Only digests are shuffled, once, and equal rows are counted before that. Odd rows count as in ``build``.
+        """
+        listed = self._leaves().select("doc_id", "leaf", F.lit(True).alias("is_listed"))
+        both = listed.union(documents.select("doc_id", leaf_of(self._fields), F.lit(False)))
+        counts = [F.count_if("is_listed").alias("n_listed"), F.count_if(~F.col("is_listed")).alias("n_found")]
+        return both.groupBy("doc_id", "leaf").agg(*counts).where(F.col("n_listed") != F.col("n_found"))
+
     def verify(self, documents: DataFrame) -> DataFrame:
-        """Hold a copy of the dataset against the manifest: ``proofs``, with ``folded_root`` and ``verified``.
+        """Hold a copy against the manifest: ``proofs``, with ``folded_root``, ``miscounted`` and ``verified``.
+
+        ``folded_root`` is what the copy's row and the original siblings lead to, and null for a row that the copy
+        lacks. ``miscounted`` marks a row that is there unchanged, but too often or too seldom, as when a write was
+        done twice. A row is ``verified`` if it leads to the root and is not miscounted.
 
-        ``folded_root`` is what the copy's row and the original siblings lead to, and ``verified`` says whether that is
-        the root. It is null for a row that the copy lacks. An id that the manifest does not list, or whose listed rows
-        are all there beside one more, gives one unverified row without a leaf. Where an id has several changed rows,
-        the least leaf stands for them. Equal rows vouch for one another, so their number is not checked.
+        An id that the manifest does not list, or whose listed rows are all there beside other ones, gives one
+        unverified row without a leaf. Where an id has several changed rows, the least leaf stands for them;
+        ``differences`` has them all.
         """
-        found = checkpointed(documents.select("doc_id", leaf_of(self._fields).alias("leaf")).distinct())
+        differing, is_listed = checkpointed(self.differences(documents)), F.col("n_listed") > 0
+        strangers = checkpointed(differing.where(~is_listed).groupBy("doc_id").agg(F.min("leaf").alias("changed")))
         leaves = self._leaves()
-        strangers = lookup(found, leaves.select("leaf").distinct(), ["leaf"], "left_anti")
-        strangers = checkpointed(strangers.groupBy("doc_id").agg(F.min("leaf").alias("changed")))
-        claims = lookup(leaves, found.select("leaf", F.lit(True).alias("intact")), ["leaf"], "left")
-        claimed = F.when(F.col("intact"), F.col("leaf")).otherwise(F.col("changed")).alias("claimed")
-        claims = checkpointed(lookup(claims, strangers, ["doc_id"], "left").select(*leaves.columns, claimed))
+        claims = lookup(leaves, differing.where(is_listed).select("leaf", "n_found"), ["leaf"], "left")
+        claims = lookup(claims, strangers, ["doc_id"], "left").select(
+            *leaves.columns,
+            F.when(F.col("n_found") == 0, F.col("changed")).otherwise(F.col("leaf")).alias("claimed"),
+            (F.col("n_found") > 0).alias("miscounted"),
+        )
+        claims = checkpointed(claims)
 
         folded = self._with_proofs(claims).withColumn("folded_root", fold(F.col("claimed"), F.col("proof")))
         explained = claims.where(F.col("claimed") != F.col("leaf")).select("doc_id").distinct()
         added = lookup(strangers.select("doc_id"), explained, ["doc_id"], "left_anti")
-        judged = folded.drop("claimed").unionByName(added, allowMissingColumns=True)
-        return judged.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
+        judged = folded.drop("claimed").unionByName(added, allowMissingColumns=True).fillna(False, ["miscounted"])
+        leads_to_root = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
+        return judged.withColumn("verified", leads_to_root & ~F.col("miscounted"))
 
     def _leaves(self) -> DataFrame:
         return self._rows.level(0).select("tree", "position", "doc_id", F.col("node").alias("leaf"))

@@ -1,7 +1,7 @@
 """The manifest, against trees that are held whole. All documents are made up for the tests."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +98,21 @@ def test_changed_lost_and_added_rows_fail_and_all_others_pass(spark):
     ]
 
 
+def test_rows_that_a_copy_holds_too_often_or_too_seldom_fail(spark):
+    once, thrice, lost, changed = ((number, "web", "en", 1, "a") for number in (900, 901, 902, 903))
+    rows = [once, *[thrice] * 3, lost, changed, *ODD]
+    copied = [*[once] * 500, *[thrice] * 2, (*changed[:4], "b"), (*changed[:4], "c"), *reversed(ODD)]
+    manifest = Manifest.build(frame(spark, DOCUMENTS, rows))
+    copy = frame(spark, DOCUMENTS, copied).withColumns({"is_listed": F.lit("junk"), "n_found": F.lit("junk")})
+
+    before, after = Counter(rows), Counter(copied)
+    expected = [(row[0], leaf(row), before[row], after[row]) for row in before | after if before[row] != after[row]]
+    assert tuples(manifest.differences(copy)) == in_order(expected)
+    assert tuples(manifest.differences(frame(spark, DOCUMENTS, rows[::-1]))) == []
+    failed = manifest.verify(copy).where("NOT verified")
+    assert tuples(failed, "doc_id", "miscounted") == [(900, True), *[(901, True)] * 3, (902, False), (903, False)]
+
+
 def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark):
     lone = Manifest.build(frame(spark, DOCUMENTS, [(None,) * 5]))
     assert listed(lone.proofs()) == [(None, *[digest("-----")] * 3, [], digest("-----"))]
