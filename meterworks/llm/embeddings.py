@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.llm.components import merge_roots, smallest_ids
@@ -21,6 +21,14 @@ from meterworks.llm.tiles import LEFT, RIGHT, deal_into_tiles, map_tiles
 from meterworks.operators.skew import lookup
 from meterworks.session import checkpointed
 
+LEAST_BITS, MOST_BITS = 20, 31
+BUCKETS_PER_VECTOR = 16
+
+
+def bits_needed(n_vectors: int) -> int:
+    """The bits of a key under which most of so many unrelated vectors are alone in their bucket."""
+    return min(max((BUCKETS_PER_VECTOR * n_vectors).bit_length(), LEAST_BITS), MOST_BITS)
+
 
 def tables_needed(threshold: float, bits: int, miss_rate: float) -> int:
     """The tables in which a pair right at the threshold meets at least once, but for ``miss_rate``."""
@@ -72,10 +80,15 @@ def _verified_links(rows: pa.RecordBatch, starts: np.ndarray, threshold: float,
     return pa.record_batch([nodes[linked], nodes[roots[linked]], n_links[linked]], ["a", "b", "n_links"])
 
 
+def _digest() -> Column:
+    """128 bits that stand for a label and a vector, so that rows find their results without their vectors."""
+    return F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")))
+
+
 def near_duplicates(
     vectors: DataFrame,
     threshold: float = 0.98,
-    bits: int = 20,
+    bits: int | None = None,
     miss_rate: float = 1e-5,
     block_rows: int = 1024,
     seed: int = 0,
@@ -84,22 +97,27 @@ def near_duplicates(
 
     Vectors of one label and length link if their cosine, in double precision, reaches ``threshold``. No other pair
     links, and a true link is missed with a chance of at most ``miss_rate``. ``component_id`` is the least id that
-    links lead to, and the row with that id is kept.
+    links lead to, and the row with that id is kept. Unless ``bits`` is given, keys grow with the largest label's
+    number of rows, and the tables with them: that keeps both the buckets small and the ``miss_rate``.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or not all finite. Repeated rows
     stay and link with one another. A null id is never a component's id, unless the component has no other. An empty
     table gives no rows. Other columns are ignored. ``block_rows`` changes only the size of tasks.
     """
-    if not (0 < threshold < 1 and 0 < bits < 32):
-        raise ValueError("threshold must lie between 0 and 1, and bits be from 1 to 31")
+    if bits is None:
+        per_label = vectors.select("label").dropna().groupBy("label").count()
+        bits = bits_needed(per_label.agg(F.max("count")).first()[0] or 0)
+    if not (0 < threshold < 1 and 0 < bits <= MOST_BITS):
+        raise ValueError(f"threshold must lie between 0 and 1, and bits be from 1 to {MOST_BITS}")
     n_tables = tables_needed(threshold, bits, miss_rate)
-    rows = vectors.select("vec_id", "label", "embedding")
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = rows.where(F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
+    is_usable = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
+    rows = vectors.select("vec_id", F.when(is_usable, _digest()).alias("digest"))
+    usable = vectors.select("vec_id", "label", "embedding").where(is_usable)
 
     distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     keyed = with_fields(distinct, F.col("embedding"), "keys array<int>", lambda v: _sign_keys(v, n_tables, bits, seed))
-    nodes = checkpointed(keyed.withColumn("node", F.monotonically_increasing_id()))
+    nodes = checkpointed(keyed.withColumns({"node": F.monotonically_increasing_id(), "digest": _digest()}))
 
     members = nodes.select("node", "label", F.size("embedding").alias("width"), F.posexplode("keys"))
     bucket = F.xxhash64("label", "width", "pos", "col")
@@ -112,9 +130,9 @@ def near_duplicates(
     links = checkpointed(map_tiles(tiles, lambda *run: _verified_links(*run, threshold, n_tables), schema))
 
     counted = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("to_others"))
-    grouped = smallest_ids(nodes.drop("keys"), links).join(counted, "node", "left")
+    grouped = smallest_ids(nodes.drop("keys", "label", "embedding"), links).join(counted, "node", "left")
     component_id = F.coalesce("component_id", "vec_id")
-    return rows.join(grouped, ["label", "embedding"], "left").select(
+    return lookup(rows, grouped, ["digest"], "left").select(
         "vec_id",
         (F.coalesce("to_others", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component_id.alias("component_id"),

@@ -100,8 +100,8 @@ def vectors(spark, rows):
     return spark.createDataFrame(pa.table(columns)).withColumns({"keys": F.lit(1), "n_links": F.lit("junk")})
 
 
-@pytest.mark.parametrize("block_rows", [8, 1024])
-def test_embedding_links_equal_comparing_all_pairs(spark, block_rows):
+@pytest.mark.parametrize("block_rows, bits", [(8, None), (1024, None), (1024, embeddings.MOST_BITS)])
+def test_embedding_links_equal_comparing_all_pairs(spark, block_rows, bits):
     draw, rows = np.random.default_rng(0), []
     for centre in draw.normal(size=(6, 16)):
         rows += [(len(rows) + n, list(centre + draw.normal(size=16) * 0.16), n % 2) for n in range(40)]
@@ -120,10 +120,17 @@ def test_embedding_links_equal_comparing_all_pairs(spark, block_rows):
     n_links = [sum(bool(is_linked(i, j)) for j in range(len(rows))) for i in range(len(rows))]
     expected = [(row[0], n, first, row[0] == first) for row, n, first in zip(rows, n_links, least)]
     odd = [(600 + n, *row) for n, row in enumerate(unusable * 2)]
-    found = embeddings.near_duplicates(vectors(spark, rows + odd), block_rows=block_rows)
+    found = embeddings.near_duplicates(vectors(spark, rows + odd), bits=bits, block_rows=block_rows)
     assert tuples(found) == in_order(expected + [(row[0], 0, row[0], True) for row in odd])
     assert 500 < sum(n_links) < 6 * 2 * 20 * 19
 
 
+@pytest.mark.parametrize("n_vectors", [0, 1_000, 10**6, 10**8])
+def test_keys_grow_with_the_vectors_and_the_tables_keep_the_miss_rate(n_vectors):
+    bits = embeddings.bits_needed(n_vectors)
+    meets = (1 - np.arccos(0.98) / np.pi) ** bits
+    assert 2**bits >= 16 * n_vectors and (1 - meets) ** embeddings.tables_needed(0.98, bits, 1e-5) <= 1e-5
+
+
 def test_no_vectors_give_no_rows(spark):
     assert tuples(embeddings.near_duplicates(vectors(spark, []))) == []
