@@ -124,6 +124,14 @@ def test_many_long_urls_that_are_alike_do_not_explode_the_search(spark):
     assert urls.mine_rules(labelled).count() == 62
 
 
+def test_weak_tokens_that_all_urls_share_join_no_rule(spark):
+    shared = "/".join(f"w{n}x" for n in range(120))
+    sites = ["free.org/bets", "free.org/maps", "news.org/bets", "news.org/maps"]
+    rows = [(f"http://{site}/{shared}/{n}", site == sites[0]) for site in sites for n in range(15)]
+    mined = urls.mine_rules(frame(spark, "url STRING, blocked BOOLEAN", rows))
+    assert tuples(mined, "rule_tokens", "support") == [(["host:free", "path:bets"], 15)]
+
+
 def test_no_urls_give_no_rows_and_no_labels_block_nothing(spark):
     assert tuples(urls.filter_urls(frame(spark, "url STRING", []), SITE_RULES)) == []
     assert tuples(urls.filter_urls(frame(spark, "url STRING", [("http://a.org/",)]), []), "verdict") == [("allow",)]
