@@ -22,7 +22,13 @@ from meterworks.schemas import EXPORT, HOUSEHOLD_METER, LINE, METER, TABLES
 from meterworks.session import build_session
 from meterworks.sinks.warehouse import Warehouse
 from meterworks.sources.bundles import read_daily_bundles, read_history_bundles
-from meterworks.sources.drop_folder import LISTING_COLUMNS, list_drop_folder, read_daily_exports, read_history_exports
+from meterworks.sources.drop_folder import (
+    LISTING_COLUMNS,
+    Household,
+    list_drop_folder,
+    read_daily_exports,
+    read_history_exports,
+)
 from meterworks.sources.landing import scan_landing
 from meterworks.sources.tables import scan_table
 from meterworks.streaming.exports import incremental_ingest
@@ -55,6 +61,7 @@ _OPTIONS = {
     "--impute": {"action": "store_true", "help": "fill missing kWh with the mean of the meter's batch"},
     "--bundled": {"action": "store_true", "help": "each CSV file holds many exports, with columns that label them"},
     "--meter": {"type": int, "help": "the folder holds plain *.csv downloads, all of this meter"},
+    "--time-zone": {"default": "UTC", "help": "with --meter, a download is of the run of the day it came in this zone"},
     "--register": {"help": "Parquet path of the meter register; without it the last one given stays in force"},
     "--connector": {"help": "Spark format through which the tables are read and written, such as jdbc or orc"},
     "--table-option": {
@@ -79,6 +86,7 @@ _OPTIONS = {
 _CONNECTOR_OPTIONS = "--connector", "--table-option", "--option", "--restore"
 _DELIVERY_OPTIONS = "--staged-history", "--corrections", "--register"
 _DASHBOARD_OPTIONS = "--series-table", "--kept-beside", *_CONNECTOR_OPTIONS
+_ARRIVAL_OPTIONS = "--drop", "--bundled", "--meter", "--time-zone", "--landing"
 _DAILY_OPTIONS = "--run-date", "--drop", "--bundled", "--meter", "--landing"
 _TABLE_OPTIONS = "--staging", "--avg-table", "--sum-table"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {}
@@ -121,6 +129,11 @@ def _deliveries(spark: SparkSession, args: Arguments) -> dict[str, DataFrame | N
     }
 
 
+def _arrivals(args: Arguments) -> dict:
+    household = None if args.meter is None else Household(args.meter, args.time_zone)
+    return {"bundled": args.bundled, "household": household}
+
+
 def _household(args: Arguments) -> int:
     return HOUSEHOLD_METER if args.meter is None else args.meter
 
@@ -146,11 +159,11 @@ def _daily_dashboard(spark: SparkSession, args: Arguments) -> None:
     chains.daily_run_to_dashboard(spark, args.run_date, *places, args.kept_beside, **_deliveries(spark, args), **layout)
 
 
-@_command("catch-up", "--drop", "--bundled", "--landing", *_TABLE_OPTIONS, *_DELIVERY_OPTIONS)
+@_command("catch-up", *_ARRIVAL_OPTIONS, *_TABLE_OPTIONS, *_DELIVERY_OPTIONS)
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
     """Do every outstanding daily run of the drop folder, then reload staging and refresh the rollups."""
     places = args.drop, args.landing, args.staging, args.avg_table, args.sum_table
-    chains.catch_up(spark, *places, bundled=args.bundled, **_deliveries(spark, args))
+    chains.catch_up(spark, *places, **_arrivals(args), **_deliveries(spark, args))
 
 
 @_command("ingest-household", "--downloads", "--meter", "--landing", *_TABLE_OPTIONS)
@@ -175,11 +188,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     print(ingest.backfill(spark, args.history, args.landing, *dates, args.impute, **layout))
 
 
-@_command("incremental-ingest", "--drop", "--bundled", "--landing", "--checkpoint", "--interval")
+@_command("incremental-ingest", *_ARRIVAL_OPTIONS, "--checkpoint", "--interval")
 def _incremental_ingest(spark: SparkSession, args: Arguments) -> None:
     """Land every export that has not been seen before."""
     run = StreamRun(args.checkpoint, args.interval)
-    incremental_ingest(spark, args.drop, args.landing, run, bundled=args.bundled).awaitTermination()
+    incremental_ingest(spark, args.drop, args.landing, run, **_arrivals(args)).awaitTermination()
 
 
 @_command("ledger", "--landing", "--output")

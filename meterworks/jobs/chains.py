@@ -25,7 +25,7 @@ from meterworks.schemas import ACCOUNT, DAY, EXPORT, HOUSEHOLD_METER, LINE, METE
 from meterworks.session import briefly_checkpointed
 from meterworks.sinks.folders import record
 from meterworks.sinks.warehouse import Warehouse
-from meterworks.sources.drop_folder import read_household_exports
+from meterworks.sources.drop_folder import Household, read_household_exports
 
 
 def ingest_downloads(files: DataFrame, landing_folder: str, staging_table: str, avg_table: str, sum_table: str) -> None:
@@ -79,6 +79,7 @@ def catch_up(
     revisions: DataFrame | None = None,
     bundled: bool = False,
     meters: DataFrame | None = None,
+    household: Household | None = None,
 ) -> None:
     """Do every outstanding daily run in one pass, then reload staging once and overwrite both rollups.
 
@@ -87,7 +88,7 @@ def catch_up(
     ``land_outstanding`` says which runs are done, and why their order does not matter.
     """
     _take_deliveries(spark, landing_folder, staging_table, history, revisions)
-    land_outstanding(spark, drop_folder, landing_folder, bundled)
+    land_outstanding(spark, drop_folder, landing_folder, bundled, household)
     reload_staging(spark, landing_folder, staging_table, meters=meters)
     refresh_rollups(spark, staging_table, avg_table, sum_table)
 

@@ -29,6 +29,7 @@ from meterworks.session import briefly_checkpointed, settings_in_force
 from meterworks.sinks.folders import daily_runs, record
 from meterworks.sources.bundles import read_history_bundles
 from meterworks.sources.drop_folder import (
+    Household,
     list_files,
     read_history_exports,
     read_household_exports,
@@ -119,18 +120,25 @@ def clean_daily(
         log.warning("No export found in %s", folder)
 
 
-def land_outstanding(spark: SparkSession, drop_folder: str, landing_folder: str, bundled: bool = False) -> int:
+def land_outstanding(
+    spark: SparkSession,
+    drop_folder: str,
+    landing_folder: str,
+    bundled: bool = False,
+    household: Household | None = None,
+) -> int:
     """Do the daily run of every meter for which a file has come or changed since the last call, and count the files.
 
     Old files are listed but not opened, and other runs' days are not rewritten. The landed days depend only on what has
     been delivered, not on its order: if a run's newest export is rejected, the day that an older one landed is taken
-    back. A drop folder that is empty or does not exist yet has nothing outstanding.
+    back. A drop folder that is empty or does not exist yet has nothing outstanding. With ``household``, the files
+    need no labels and no special name.
     """
     if not HadoopPath(spark, drop_folder).exists():
         log.warning("%s does not exist yet", drop_folder)
         return 0
-    ledger = Ledger(spark, landing_folder, bundled)
-    with briefly_checkpointed(ledger.outstanding(list_files(spark, drop_folder), CAUGHT_UP)) as files:
+    ledger = Ledger(spark, landing_folder, bundled, household)
+    with briefly_checkpointed(ledger.outstanding(list_files(spark, drop_folder, household), CAUGHT_UP)) as files:
         # The batch is named after its files, so a retry replaces its own findings and no others.
         n_files, name = files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()
         if n_files:

@@ -3,7 +3,7 @@
 Whichever job meets a file first parses it, and keeps its typed lines, without personal data, under
 ``<landing folder>/_ledger``. The daily run, the catch-up and the stream each judge exports by their own rules, but all
 from these lines. A file whose size or time has changed is a new version, and its lines take the place of the old ones.
-One that its owner has since deleted still counts.
+One that its owner has since deleted still counts, as does a household's download that a later run's has overwritten.
 
 The ledger is only appended to. An *intake* writes its lines to a folder of its own and then enters its files, so the
 lines of one that was stopped halfway are never referred to, and its files are simply read again.
@@ -29,7 +29,7 @@ from meterworks.session import briefly_checkpointed, settings_in_force
 from meterworks.sinks.folders import Folder
 from meterworks.sinks.partitions import Layout
 from meterworks.sources.bundles import read_bundle_files
-from meterworks.sources.drop_folder import read_listed_exports, small_file_settings
+from meterworks.sources.drop_folder import Household, read_listed_exports, small_file_settings
 
 # What an entry says of a file: that its lines are kept, or that a catch-up has landed the runs that they belong to.
 PARSED, CAUGHT_UP = "parsed", "caught_up"
@@ -44,10 +44,14 @@ def _file_id() -> Column:
 
 
 class Ledger:
-    """The ledger of one landing folder. ``files`` are rows of ``drop_folder.list_files``."""
-
-    def __init__(self, spark: SparkSession, landing_folder: str, bundled: bool = False):
-        self._spark, self._bundled = spark, bundled
+    """The ledger of one landing folder. ``files`` are rows of ``drop_folder.list_files``, for the same household."""
+
+    def __init__(
+        self, spark: SparkSession, landing_folder: str, bundled: bool = False, household: Household | None = None
+    ):
+        if bundled and household:
+            raise ValueError("A drop folder holds either bundles or a household's plain downloads")
+        self._spark, self._bundled, self._household = spark, bundled, household
         self._folder = f"{landing_folder.rstrip('/')}/_ledger"
         self._entries = Folder(f"{self._folder}/files", LEDGER_FILES, _BY_RUN)
 
@@ -99,7 +103,7 @@ class Ledger:
 
     def _read(self, files: DataFrame) -> DataFrame:
         if not self._bundled:
-            return read_listed_exports(files)
+            return read_listed_exports(files, self._household)
         bundles = files.where(F.col("file_name").endswith(CSV_SUFFIX)).select(FILE_PATH).collect()
         return read_bundle_files(self._spark, exact_patterns(path for (path,) in bundles), other_files=True)
 
@@ -109,7 +113,7 @@ class Ledger:
 
 
 def _newest(entries: DataFrame) -> DataFrame:
-    return latest_row(entries, [FILE_PATH], ["intake"], ["length", "modified_at"])
+    return latest_row(entries, [FILE_PATH, RUN_DATE], ["intake"], ["length", "modified_at"])
 
 
 @contextmanager

@@ -9,7 +9,7 @@ a folder or a prefix of the file name that ends in a comma::
 One flat folder per run is listed far faster than one per meter. For a large fleet, see ``bundles``.
 
 ``meter_id``    required, unless the job is told that all files are one meter's.
-``run_date``    required for daily exports.
+``run_date``    required for daily exports, unless they are a ``Household``'s.
 ``export_id``   defaults to a hash of the path. Files that share one are parts of the same export.
 ``created_at``  as ``yyyyMMddTHHmmss[.SSSSSS]``; defaults to the file's modification time in UTC.
 ``first_line``  the number of a part's first line; defaults to 1.
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from meterworks.filesystem import HadoopPath, exact_patterns
 from meterworks.operators.csv_exports import CSV_TEXT, FILE_PROBLEM, RECORD, export_records
 from meterworks.operators.exports import CSV_SUFFIX, EXPORT_PREFIX, is_export
-from meterworks.schemas import EXPORT, FILE_PATH, LINE, METER, RUN_DATE
+from meterworks.schemas import EXPORT, FILE_PATH, HOUSEHOLD_METER, LINE, METER, RUN_DATE
 from meterworks.session import no_rows
 from meterworks.sources.streams import file_stream
 
@@ -40,6 +41,23 @@ _HISTORY_PATTERN = f"*{CSV_SUFFIX}"
 _MAY_VANISH = {"ignoreMissingFiles": "true"}
 
 
+@dataclass(frozen=True)
+class Household:
+    """Stands in for the labels where a drop folder holds the plain ``*.csv`` downloads of one meter.
+
+    A download outside any ``run_date=`` folder belongs to the run of the day on which it came, in ``time_zone``.
+    """
+
+    meter_id: int = HOUSEHOLD_METER
+    time_zone: str = "UTC"
+
+    def label(self, described: DataFrame) -> DataFrame:
+        """Give files their meter and run. A name that is used again on another day is another export."""
+        came_on = F.convert_timezone(F.lit("UTC"), F.lit(self.time_zone), "created_at").cast("date")
+        labels = {METER: F.lit(self.meter_id).cast("long"), RUN_DATE: F.coalesce(RUN_DATE, came_on)}
+        return described.withColumns(labels).withColumn(EXPORT, F.xxhash64(EXPORT, RUN_DATE))
+
+
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings under which to read exports, which are a few kilobytes each.
 
@@ -92,9 +110,10 @@ def _describe(files: DataFrame, *kept: Column | str) -> DataFrame:
     )
 
 
-def _listing(files: DataFrame) -> DataFrame:
+def _listing(files: DataFrame, household: Household | None) -> DataFrame:
     modified = modified_at(F.col("modificationTime")).alias("modified_at")
     described = _describe(_located(files), FILE_PATH, "length", modified)
+    described = household.label(described) if household else described
     return described.select(FILE_PATH, "length", "modified_at", METER, RUN_DATE, "file_name")
 
 
@@ -121,15 +140,17 @@ def list_drop_folder(spark: SparkSession, drop_folder: str) -> DataFrame:
     return _read_files(spark, drop_folder, "*").select(*LISTING_COLUMNS)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, household: Household | None = None) -> DataFrame:
     """Each file's ``file_path``, ``length`` and ``modified_at``, with its meter, run and name. None is opened."""
-    return _listing(_scan(spark, folder, **_MAY_VANISH))
+    return _listing(_scan(spark, folder, **_MAY_VANISH), household)
 
 
-def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, folder: str, max_files_per_batch: int | None = None, household: Household | None = None
+) -> DataFrame:
     """``list_files`` as a stream, in which each path appears once."""
     options = {"recursiveFileLookup": "true", **_MAY_VANISH}
-    return _listing(file_stream(spark, folder, _FILE_SCHEMA, "binaryFile", max_files_per_batch, **options))
+    return _listing(file_stream(spark, folder, _FILE_SCHEMA, "binaryFile", max_files_per_batch, **options), household)
 
 
 def run_folder(drop_folder: str, run_date: datetime.date | None) -> str:
@@ -146,16 +167,18 @@ def read_daily_exports(spark: SparkSession, drop_folder: str, run_date: datetime
     return _lines(files.where(is_export("file_name")), (METER, RUN_DATE))
 
 
-def read_listed_exports(files: DataFrame) -> DataFrame:
+def read_listed_exports(files: DataFrame, household: Household | None = None) -> DataFrame:
     """``read_daily_exports`` for some rows of ``list_files``, with each line's ``file_path``.
 
     What is no export is not opened. It gives a row of only its meter and run date, so that a run without one shows.
     """
-    spark, real = files.sparkSession, is_export("file_name")
+    spark, real = files.sparkSession, F.col("file_name").endswith(CSV_SUFFIX) if household else is_export("file_name")
     paths = exact_patterns(path for (path,) in files.where(real).select(FILE_PATH).collect())
     opened = _located(_scan(spark, paths)) if paths else no_rows(spark, f"{_FILE_SCHEMA}, {FILE_PATH} STRING")
     others = files.where(~real).select(METER, RUN_DATE, FILE_PATH).dropna()
-    return _lines(_describe(opened, FILE_PATH), (METER, RUN_DATE)).unionByName(others, allowMissingColumns=True)
+    described = _describe(opened, FILE_PATH)
+    lines = _lines(household.label(described) if household else described, (METER, RUN_DATE))
+    return lines.unionByName(others, allowMissingColumns=True)
 
 
 def read_history_exports(spark: SparkSession, history_folder: str) -> DataFrame:

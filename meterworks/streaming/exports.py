@@ -21,7 +21,7 @@ from meterworks.session import briefly_checkpointed, session_with
 from meterworks.sinks import folders
 from meterworks.sinks.partitions import Layout
 from meterworks.sinks.tables import Table
-from meterworks.sources.drop_folder import small_file_settings, stream_files
+from meterworks.sources.drop_folder import Household, small_file_settings, stream_files
 from meterworks.streaming.runner import StreamRun
 
 _QUALITY_COUNTS = ("n_lines", "n_bad_timestamp", "n_without_kwh")
@@ -34,6 +34,7 @@ def incremental_ingest(
     run: StreamRun,
     max_files_per_batch: int | None = None,
     bundled: bool = False,
+    household: Household | None = None,
 ) -> StreamingQuery:
     """Land each export that appears in the drop folder once, without deleting it.
 
@@ -43,6 +44,8 @@ def incremental_ingest(
     A meter's day holds its newest accepted export that has lines for it, in whatever order exports arrive. An export
     may come in parts, in any batches, and is judged anew from all of them. If a later part spoils it, the meter's day
     falls back on the export before it.
+
+    With ``household``, the files need no labels. A stream sees each path once, so every download needs a new name.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +54,7 @@ def incremental_ingest(
             if files.isEmpty():
                 return
             with (
-                Ledger(session, landing_folder, bundled).runs_of(files) as lines,
+                Ledger(session, landing_folder, bundled, household).runs_of(files) as lines,
                 briefly_checkpointed(daily_verdicts(lines).where(has_export())) as verdicts,
             ):
                 _land_newest(lines, verdicts, folders.landing_folder(session, landing_folder))
@@ -59,7 +62,7 @@ def incremental_ingest(
                 record_daily_verdicts(touched, landing_folder, f"stream-{batch_id}")
 
     listing = session_with(spark, small_file_settings(spark))
-    return run.start(stream_files(listing, drop_folder, max_files_per_batch), land)
+    return run.start(stream_files(listing, drop_folder, max_files_per_batch, household), land)
 
 
 def _land_newest(lines: DataFrame, verdicts: DataFrame, landing: folders.Folder) -> None:

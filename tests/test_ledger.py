@@ -1,5 +1,6 @@
 """Jobs that share a drop folder open each file once. The personal data in the files is made up for the tests."""
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -8,12 +9,13 @@ import pytest
 from meterworks import cli
 from meterworks.jobs import ingest
 from meterworks.jobs.ledger import CAUGHT_UP, PARSED, Ledger
-from meterworks.schemas import KWH, METER
+from meterworks.schemas import KWH, METER, RUN_DATE
 from meterworks.session import settings_in_force
 from meterworks.sinks.folders import daily_runs
+from meterworks.sources.drop_folder import Household
 from meterworks.sources.landing import scan_landing
 from meterworks.streaming.exports import incremental_ingest
-from tests.frames import data_files, local, tuples
+from tests.frames import data_files, local, on, tuples
 from tests.test_bundles import bundle, line, on_one_line
 from tests.test_ingest import HOLDER, RUN, daily, export, report
 
@@ -80,6 +82,41 @@ def test_the_daily_run_the_stream_and_the_catch_up_share_files_but_keep_their_ow
     assert landed(spark, folders) == [(1, 1.0)]
 
 
+def download(folders, name, hour, kwh, came):
+    return export(folders[0], name, [(hour, kwh)], modified=datetime.datetime.fromisoformat(came).timestamp())
+
+
+def test_a_households_downloads_are_consumed_once_by_the_day_they_came_in_its_zone(spark, space, folders):
+    places = ["--drop", folders[0], "--landing", folders[1], "--meter", "7", "--time-zone", "Asia/Tokyo"]
+    tables = [word for name in ("staging", "avg-table", "sum-table") for word in (f"--{name}", space.table(name[:3]))]
+    first = download(folders, "download.csv", HOUR, "1", "2021-01-12 00:30+09:00")
+    download(folders, "download.csv.part", HOUR, "9", "2021-01-12 08:00+09:00")
+    cli.main(["incremental-ingest", *places, "--checkpoint", space.path("checkpoint")])
+    assert landed(spark, folders) == [(7, 1.0)]
+
+    spoil_unnoticed(first)
+    download(folders, f"run_date={NEXT_RUN}/late.csv", NEXT_HOUR, "2", "2021-02-01 12:00+09:00")
+    cli.main(["catch-up", *places, *tables])
+    assert tuples(space.read("sum"), METER, "sum_kwh") == [(7, 1.0), (7, 2.0)]
+    assert ingest.land_outstanding(spark, *folders, household=Household(7, "Asia/Tokyo")) == 0
+
+
+def test_a_download_that_overwrites_an_earlier_days_is_another_export(spark, folders):
+    def caught_up():
+        ingest.land_outstanding(spark, *folders, household=Household())
+        return landed(spark, folders)
+
+    download(folders, "download.csv", HOUR, "1", "2021-01-12 16:00+00:00")
+    assert caught_up() == [(0, 1.0)]
+    came = datetime.datetime.fromisoformat("2021-01-13 16:00+00:00").timestamp()
+    export(folders[0], "download.csv", [(NEXT_HOUR, "2"), ("", "2")], modified=came)
+    download(folders, "older.csv", HOUR, "9", "2021-01-12 08:00+00:00")
+    assert caught_up() == [(0, 1.0)]
+    assert tuples(daily_runs(folders[1]).read(spark), RUN_DATE, "status") == [(RUN, "ok"), (on(NEXT_RUN), "rejected")]
+    with pytest.raises(ValueError, match="either bundles or"):
+        ingest.land_outstanding(spark, *folders, bundled=True, household=Household())
+
+
 @pytest.mark.parametrize("stopped_before", [PARSED, CAUGHT_UP])
 def test_a_stop_before_an_entry_loses_and_repeats_nothing(spark, folders, monkeypatch, stopped_before):
     enter = Ledger.enter
