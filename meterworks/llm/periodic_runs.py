@@ -27,22 +27,31 @@ RUNS = "array<struct<start: long, length: long, period: long>>"
 LEAST_REPEATS = 3
 
 
-def _successors(words: Words) -> Iterator[tuple[int, np.ndarray]]:
-    """For each power-of-two length, how far on each position's factor occurs next in its text, or 0.
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of keys from 0 up. Where a key leaves room for its place, sorting the two is far faster."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + place_bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << place_bits | np.arange(len(keys))) & ((1 << place_bits) - 1)
+
+
+def _successors(words: Words, shortest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each power-of-two length from ``shortest``, how far on each position's factor occurs next in its text, or 0.
 
     Every text must end in a mark that is no word, so that no repeated factor reaches into the next text.
     """
     size, length = len(words.codes), 1
     places, keys = np.arange(size), words.owners() * len(words.distinct) + words.codes
     while len(places):
-        order = np.argsort(keys, kind="stable")
+        order = stable_order(keys)
         places, keys = places[order], keys[order]
         again = keys[1:] == keys[:-1]
-        gaps, names = np.zeros((2, size), np.int64)
-        gaps[places[:-1][again]] = np.diff(places)[again]
-        yield length, gaps
+        if length >= shortest:
+            gaps = np.zeros(size, np.int64)
+            gaps[places[:-1][again]] = np.diff(places)[again]
+            yield length, gaps
 
-        is_repeated = np.append(again, False) | np.append(False, again)
+        names, is_repeated = np.zeros(size, np.int64), np.append(again, False) | np.append(False, again)
         names[places[is_repeated]] = np.append(True, ~again).cumsum()[is_repeated]
         places = np.flatnonzero((names[:-length] > 0) & (names[length:] > 0))
         keys = names[places] * (size + 1) + names[places + length]
@@ -64,9 +73,11 @@ def _extended(length: int, gaps: np.ndarray) -> np.ndarray:
 
 def _runs_and_rest(texts: pa.Array, min_words: int, min_repeats: int) -> pa.StructArray:
     words = split_words(texts).closed_with(b"")
-    proposed = (_extended(length, gaps) for length, gaps in _successors(words))
+    # A run is proposed by the longest factor that fits beyond its first period, which fills over half of that rest.
+    shortest = min_words * (min_repeats - 1) // (2 * min_repeats) + 1
+    proposed = (_extended(length, gaps) for length, gaps in _successors(words, shortest))
     long_enough = [runs[runs[:, 2] >= np.maximum(min_words, min_repeats * runs[:, 1])] for runs in proposed]
-    starts, periods, lengths = np.unique(np.concatenate(long_enough), axis=0).T
+    starts, periods, lengths = np.unique(np.concatenate([np.empty((0, 3), np.int64), *long_enough]), axis=0).T
 
     firsts = np.searchsorted(starts, words.offsets)
     in_text = starts - np.repeat(words.offsets[:-1], np.diff(firsts))

@@ -3,9 +3,10 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
-from meterworks.llm.periodic_runs import find_runs, strongest_run
+from meterworks.llm.periodic_runs import find_runs, stable_order, strongest_run
 from tests.frames import tuples
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
@@ -46,7 +47,7 @@ def found_in(spark, texts, **settings):
     return [([tuple(run) for run in row.runs], row.collapsed_text, row.best and tuple(row.best)) for row in rows]
 
 
-@pytest.mark.parametrize("settings", [{}, {"min_words": 1}, {"min_words": 10, "min_repeats": 5}])
+@pytest.mark.parametrize("settings", [{}, {"min_words": 1}, {"min_words": 12}, {"min_words": 10, "min_repeats": 5}])
 def test_runs_equal_trying_every_period(spark, settings):
     draw, fibonacci = random.Random(0), ["a", "ab"]
     while len(fibonacci[-1]) < 600:
@@ -59,6 +60,12 @@ def test_runs_equal_trying_every_period(spark, settings):
     ]
 
 
+@pytest.mark.parametrize("largest", [5, 2**53 - 1, 2**53, 2**63 - 1])
+def test_equal_keys_stay_in_order_whether_or_not_they_leave_room_for_their_places(largest):
+    keys = np.random.default_rng(0).choice([0, 1, largest - 1, largest], 1_000)
+    assert stable_order(keys).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
 def test_the_bounds_of_a_run_and_ties(spark):
     nine = "a b c d e f g h i "
     texts = ["x " * 23, "x " * 23, "go " + "x\n" * 24, nine * 3, (nine * 3)[:-2], "a b " * 24 + "c " * 24]
