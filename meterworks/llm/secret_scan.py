@@ -21,12 +21,12 @@ from meterworks.llm.guesses import MIN_WORD, Guesser
 from meterworks.llm.texts import frequent_from, slices, split_words, text_of, with_fields
 from meterworks.session import briefly_checkpointed
 
-Span = tuple[int, int, str, float]
+Span = tuple[int, int, str, float, int]
 
 PATTERN_KINDS = ("assign", "access", "hex")
 GUESSED_KIND = "credential"
 KINDS = (*PATTERN_KINDS, GUESSED_KIND)
-SPANS = "array<struct<start: long, end: long, kind: string, guess_bits: double>>"
+SPANS = "array<struct<start: long, end: long, kind: string, guess_bits: double, match_start: long>>"
 MASK = "[REDACTED]"
 # A longer run of letters is taken for no word of a language. This also bounds the dictionary's broadcast.
 LONGEST_WORD = 24
@@ -82,7 +82,7 @@ def common_words(documents: DataFrame, most: int = 50_000) -> list[str]:
 def spans_in(text: str, guesser: Guesser, min_bits: float) -> list[Span]:
     """The secrets of one text, by start and then by kind. A value inside a pattern's span is not listed again."""
     found = [
-        (*match.span(1), kind, guesser.bits(match[1]))
+        (*match.span(1), kind, guesser.bits(match[1]), match.start())
         for kind, (pattern, least) in zip(PATTERN_KINDS, _PATTERNS)
         for match in pattern.finditer(text)
         if len(match[1]) >= least
@@ -93,7 +93,7 @@ def spans_in(text: str, guesser: Guesser, min_bits: float) -> list[Span]:
         if before and end <= ends[before - 1]:
             continue
         if (bits := _hardest_part(text[start:end], guesser)) >= min_bits:
-            found.append((start, end, GUESSED_KIND, bits))
+            found.append((start, end, GUESSED_KIND, bits, start))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 
@@ -120,7 +120,10 @@ def _masked(text: str, spans: Sequence[Span]) -> str:
 
 
 def find_secrets(documents: DataFrame, min_bits: float = 32.0, words: Sequence[str] | None = None) -> DataFrame:
-    """Add ``secrets``, an array of ``(start, end, kind, guess_bits)``, and ``masked_text``, which is null without any.
+    """Add ``secrets``, an array of ``(start, end, kind, guess_bits, match_start)``, and ``masked_text``, null without any.
+
+    ``start`` and ``end`` enclose the secret itself, which is what gets masked. ``match_start`` is where its pattern's
+    match begins: at the name for an ``assign``, as in ``token=...``, and at ``start`` for every other kind.
 
     Positions count code points from 0, and ``end`` is exclusive. A value in a credential's place is a secret from
     ``min_bits`` of guessing on. ``words`` is the guesser's list, by default ``common_words`` of the documents.

@@ -140,7 +140,7 @@ def test_secret_spans(spark, data_dir, texts):
     found = tuples(queries.secret_spans(spark, data_dir))
     for row, (doc_id, text) in zip(found, texts, strict=True):
         by_kind = [
-            [(*match.span(1), kind) for match in re.finditer(pattern, text or "") if len(match[1]) >= least]
+            [(*match.span(), kind) for match in re.finditer(pattern, text or "") if len(match[1]) >= least]
             for kind, (pattern, least) in SECRETS.items()
         ]
         spans = [f"{kind}:{start}:{end}" for start, end, kind in sorted(sum(by_kind, []), key=lambda span: span[0])]
@@ -148,6 +148,15 @@ def test_secret_spans(spark, data_dir, texts):
         assert [span for span in row[5].split(",") if span.startswith(tuple(SECRETS))] == spans
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # Credentials that are made up for the test.
+    rows = [(1, f"é Token = '{'0a' * 12}' secret=abc"), (2, f"{'f' * 24}api_key:abcdef")]
+    pq.write_table(arrow_table("doc_id BIGINT, text STRING", rows), table_path(str(tmp_path), "documents"))
+    expected = ["assign:2:35,hex:11:35", "hex:0:25,assign:24:38"]
+    found = tuples(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    assert [row[1:] for row in found] == [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected]
+
+
 def test_piece_ids(spark, data_dir, texts):
     library = sentencepiece.SentencePieceProcessor(model_file=queries.tokenizer_file("piece_bpe_32k.model"))
     expected = [(doc_id, ids := library.encode(text or ""), len(ids), True) for doc_id, text in texts]
