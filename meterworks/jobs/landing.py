@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,9 +77,12 @@ def land_staged_history(readings: DataFrame, landing_folder: str) -> None:
     """Land readings that were staged by other means, so that reloads keep them: an object for each meter and month.
 
     They must keep the staging schema. Otherwise a reload would set them aside, and drop them from staging.
+    They are not shuffled on the way, since every reload arranges them anew: each task writes its own files.
     """
     name = F.concat(F.lit("staged-"), F.date_format(to_interval_day(TIME), "yyyyMM"), F.lit(OBJECT_SUFFIX))
-    land_objects(landing.enforce_schema(readings, STAGING).withColumn(OBJECT, name), landing_folder)
+    objects = landing.conform(landing.enforce_schema(readings, STAGING).withColumn(OBJECT, name), LANDING)
+    folder = folders.landing_folder(readings.sparkSession, landing_folder)
+    replace(folder, layout=replace(folder.layout, gather=False, sort_by=())).upsert(objects, landing.OBJECT_KEY)
 
 
 def _settled_files(spark: SparkSession, landing_folder: str, audit_folder: str) -> LandingFiles:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from meterworks.filesystem import exact_patterns
 from meterworks.operators.cleaning import type_daily_lines
-from meterworks.operators.exports import CSV_SUFFIX
 from meterworks.operators.landing import conform
 from meterworks.operators.skew import lookup
 from meterworks.operators.versions import latest_row, newest_version
@@ -28,7 +27,7 @@ from meterworks.schemas import EXPORT, FILE_PATH, LEDGER_FILES, LEDGER_LINES, LI
 from meterworks.session import briefly_checkpointed, settings_in_force
 from meterworks.sinks.folders import Folder
 from meterworks.sinks.partitions import Layout
-from meterworks.sources.bundles import read_bundle_files
+from meterworks.sources.bundles import is_bundle, read_bundle_files
 from meterworks.sources.drop_folder import Household, read_listed_exports, small_file_settings
 
 # What an entry says of a file: that its lines are kept, or that a catch-up has landed the runs that they belong to.
@@ -104,7 +103,7 @@ class Ledger:
     def _read(self, files: DataFrame) -> DataFrame:
         if not self._bundled:
             return read_listed_exports(files, self._household)
-        bundles = files.where(F.col("file_name").endswith(CSV_SUFFIX)).select(FILE_PATH).collect()
+        bundles = files.where(is_bundle("file_name")).select(FILE_PATH).collect()
         return read_bundle_files(self._spark, exact_patterns(path for (path,) in bundles), other_files=True)
 
     def _lines(self, intakes: Iterable[int]) -> DataFrame:

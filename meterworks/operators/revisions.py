@@ -10,7 +10,7 @@ from meterworks.functions.kwh import finite
 from meterworks.operators.ordering import with_neighbour
 from meterworks.operators.readings import nulled_readings
 from meterworks.operators.rollups import daily_rollups
-from meterworks.operators.skew import lookup
+from meterworks.operators.skew import lookup, sieve
 from meterworks.operators.versions import latest_row
 from meterworks.schemas import DAY, KWH, METER, TIME
 
@@ -29,8 +29,12 @@ def revised_rows(winners: DataFrame) -> DataFrame:
 
 
 def revised(readings: DataFrame, winners: DataFrame) -> DataFrame:
-    """The readings with the winning revisions applied. Applying them again changes nothing."""
-    untouched = lookup(readings, winners, READING_KEY, "left_anti")
+    """The readings with the winning revisions applied. Applying them again changes nothing.
+
+    Few readings are ever revised, so only those that may be are shuffled to meet the revisions.
+    """
+    near, far = sieve(readings, winners, READING_KEY)
+    untouched = far.unionByName(lookup(near, winners, READING_KEY, "left_anti"))
     return untouched.unionByName(revised_rows(winners), allowMissingColumns=True)
 
 

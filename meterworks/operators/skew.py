@@ -1,7 +1,7 @@
 """Joins and group-wise work that stay balanced when one key holds much of the data.
 
 Aggregations need no help, because Spark combines rows before it shuffles them. Nor do windows over rows that
-were first reduced to one per hour or day, because the calendar bounds them. The two tools here cover the rest.
+were first reduced to one per hour or day, because the calendar bounds them. The tools here cover the rest.
 """
 
 from __future__ import annotations
@@ -9,8 +9,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.session import checkpointed
@@ -18,6 +19,8 @@ from meterworks.session import checkpointed
 GROUP_ROW_LIMIT = "spark.meterworks.groupRowLimit"
 DEFAULT_GROUP_ROW_LIMIT = 50_000
 MAX_BROADCAST_KEYS = 100_000
+# Of 64 bits each. Ten million keys let about one in fifteen other rows through.
+SIEVE_WORDS = 1 << 20
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -38,6 +41,25 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(packed, F.struct(*keys) == F.col(key), how).drop(key)
 
 
+def sieve(rows: DataFrame, others: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that may share their keys with ``others``, and the rest.
+
+    The first part holds every row that does and a few that don't, so only it needs an exact join. The keys of
+    ``others`` are broadcast as a Bloom filter, which has at most ``SIEVE_WORDS`` rows however many they are.
+    """
+    word, mask = (f"_{name}_{uuid.uuid4().hex}" for name in ("word", "mask"))
+    kinds = [field.dataType for field in rows.select(*keys).schema]
+    columns = [F.col(key) if isinstance(key, str) else key for key in keys]
+    digest = F.xxhash64(*(column.try_cast(kind) for column, kind in zip(columns, kinds)))
+    place, one = F.pmod(digest, F.lit(SIEVE_WORDS)), F.lit(1).cast("long")
+    picks = [F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, pick) for pick in picks))
+    masks = others.groupBy(place.alias(word)).agg(F.bit_or(bits).alias(mask))
+    marked = rows.join(F.broadcast(masks), place == F.col(word), "left")
+    may_match = F.coalesce(mask, F.lit(0)).bitwiseAND(bits) == bits
+    return marked.where(may_match).drop(word, mask), marked.where(~may_match).drop(word, mask)
+
+
 @dataclass(frozen=True)
 class HotGroups:
     """The groups that are too large for one task: those above ``spark.meterworks.groupRowLimit`` rows."""

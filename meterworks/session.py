@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# A task writes to this many partitions side by side, and sorts its rows by partition only if it meets more.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 def build_session(

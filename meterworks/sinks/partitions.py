@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterworks.filesystem import HadoopPath, ScratchFolder
 from meterworks.operators.skew import lookup
-from meterworks.session import briefly_checkpointed, settings_in_force
+from meterworks.session import UNSORTED_WRITES, briefly_checkpointed, settings_in_force
 
 
 def columns_as_ddl(rows: DataFrame) -> str:
@@ -58,8 +58,13 @@ class Layout:
 
         Rebalancing splits a large partition over many tasks. Small ones would all go to a single task, although
         their cost lies in creating the files, so Spark's floor on the size of a task is lowered meanwhile.
+        With neither ``gather`` nor ``sort_by``, each task writes its rows as they come.
         """
         rows = self.with_partition(rows)
+        if not self.gather and not self.sort_by:
+            with settings_in_force(rows.sparkSession, UNSORTED_WRITES):
+                yield rows
+            return
         gathered = rows.hint("rebalance", *self.columns) if self.gather else rows
         with settings_in_force(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}):
             yield gathered.sortWithinPartitions(*self.columns, *self.sort_by)

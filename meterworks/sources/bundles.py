@@ -11,6 +11,8 @@ in which five more columns say where the line came from::
 An export may be spread over any number of bundles. One without lines is a record with an empty ``line_no``.
 Bundles of history need only ``meter_id`` and ``line_no``.
 
+A bundle repeats its labels on every record, so it pays to keep it as ``*.csv.gz``. One task reads such a file whole.
+
 Spark's CSV reader binds columns by position, and either splits all its files or none. So a first pass over the plain
 lines finds each bundle's *layout*: its header, and whether a record spans lines. Each layout then gets a CSV scan of
 its own. Columns may thus be reordered, added or doubled from one bundle to the next. Where one is absent, the exports
@@ -24,6 +26,7 @@ import datetime
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +46,8 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "charToEsca
 PROVIDER_HEADER = ("Account Number", "Account Holder", "Service Address", TIME_HEADER, KWH_HEADER)
 DAILY_HEADER = (METER, EXPORT, "file_name", "created_at", LINE, *PROVIDER_HEADER)
 
+BUNDLE_SUFFIXES = (CSV_SUFFIX, f"{CSV_SUFFIX}.gz")
+
 _DAILY_COLUMNS = (METER, EXPORT, "file_name", "created_at", LINE, TIME_HEADER, KWH_HEADER)
 _HISTORY_COLUMNS = (METER, LINE, TIME_HEADER, KWH_HEADER)
 _DAILY_LABELS = (METER, EXPORT, RUN_DATE, "created_at")
@@ -56,13 +61,18 @@ class BundleLayout(NamedTuple):
     multi_line: bool
 
 
+def is_bundle(file_name: str) -> Column:
+    """True for the name of a plain or a compressed bundle."""
+    return reduce(or_, map(F.col(file_name).endswith, BUNDLE_SUFFIXES))
+
+
 def find_layouts(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> dict[BundleLayout, list[str]]:
-    """The ``*.csv`` files in or among ``paths``, by layout. Of equal names in a header the first counts.
+    """The bundles in or among ``paths``, by layout. Of equal names in a header the first counts.
 
     A line break inside quotes shows as a line with an odd number of them. Only lines that may be a header leave their
     task, and only a header and a flag for each file reach Spark's driver, which has listed the files already.
     """
-    text = spark.read.text(list(paths), pathGlobFilter=f"*{CSV_SUFFIX}", recursiveFileLookup=True)
+    text = spark.read.text(list(paths), pathGlobFilter=f"*{{{','.join(BUNDLE_SUFFIXES)}}}", recursiveFileLookup=True)
     is_leading = (F.col("_metadata.file_block_start") == 0) & (F.trim("value") != "")
     lines = text.select(
         F.col("_metadata.file_path").alias(FILE_PATH),

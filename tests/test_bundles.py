@@ -1,6 +1,7 @@
 """The jobs on files that hold many exports. The personal data in them is made up for the tests."""
 
 import csv
+import gzip
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,3 +132,12 @@ def test_a_large_bundle_is_split_among_tasks_unless_a_record_spans_lines(spark,
         lines = read_daily_bundles(spark, space.path("drop")).withColumn("task", F.spark_partition_id())
         (_, n_split, tasks), whole = tuples(lines.groupBy(METER).agg(F.count(LINE), F.count_distinct("task")))
     assert n_split == 5_000 and tasks > 3 and whole == (2, 5_000, 1)
+
+
+def test_compressed_bundles_are_read_beside_plain_ones(spark, space, run_folder):
+    bundle(f"{run_folder}/plain.csv", [line(1, 1, 1)])
+    for name, record in {"a": line(2, 2, 1, kwh="2"), "b": on_one_line(line(3, 3, 1, kwh="3"))}.items():
+        bundle(space.path(name), [record])
+        local(f"{run_folder}/{name}.csv.gz").write_bytes(gzip.compress(local(space.path(name)).read_bytes()))
+    ingest.clean_daily(spark, space.path("drop"), space.path("landing"), bundled=True)
+    assert landed(spark, space) == [(meter, "20210111.parquet", float(meter)) for meter in (1, 2, 3)]
