@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,20 +14,27 @@ from meterworks.operators.audits import validate_lines
 from meterworks.operators.cleaning import one_source_per_day, salvage_lines
 from meterworks.operators.exports import merge_exports, readable_lines
 from meterworks.schemas import EXPORT, LINE, METER, OBJECT, RUN_DATE, TIME
-from meterworks.session import briefly_checkpointed
+from meterworks.session import briefly_checkpointed, settings_in_force
 from meterworks.sinks import folders
 from meterworks.sinks.tables import READINGS_BY_DAY, Table
 from meterworks.sources.landing import scan_landing
 
+# Readings take some twenty times as much room while they are sorted as in a file or a shuffle.
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 
 def merge_overlapping_exports(listing: DataFrame, lines: DataFrame, readings_table: str) -> None:
     """Upsert both days of every export into one table, one run date after the other.
 
     The overlap between consecutive exports fills missed runs and brings restated values. Each run date is
     committed on its own and rewrites only the days it covers, so a stopped job can simply be started again.
+    Most rows of those days are read from the table and already lie together, so they are not gathered again.
     """
-    table = Table(readings_table, READINGS_BY_DAY)
-    with briefly_checkpointed(readable_lines(listing, lines), partition=RUN_DATE) as readings:
+    table = Table(readings_table, replace(READINGS_BY_DAY, gather=False))
+    with (
+        settings_in_force(lines.sparkSession, _SMALL_TASKS),
+        briefly_checkpointed(readable_lines(listing, lines), partition=RUN_DATE) as readings,
+    ):
         for run_date in sorted(row.run_date for row in readings.select(RUN_DATE).distinct().collect()):
             table.merge(readings.where(F.col(RUN_DATE) == run_date), merge_exports)
         if not table.exists(lines.sparkSession):

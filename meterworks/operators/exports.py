@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.clock import parse_timestamp
+from meterworks.functions.clock import parse_timestamp, to_interval_day
 from meterworks.functions.kwh import coerce_kwh
 from meterworks.functions.text import evaluated_once
 from meterworks.operators.ordering import with_neighbour
-from meterworks.operators.skew import HotGroups, lookup
+from meterworks.operators.skew import HotGroups, lookup, sieve
 from meterworks.operators.versions import latest_row, merge_versions
 from meterworks.schemas import EXPORT, KWH, LINE, METER, RAW_KWH, RAW_TIME, RUN_DATE, TIME
 
@@ -68,8 +68,12 @@ def merge_exports(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 
     So a restated value replaces a provisional one, but a later placeholder never erases a number. The order
     in which exports are merged, and merging one twice, make no difference.
+
+    ``stored`` is the result of earlier merges. Its meter days for which nothing arrives are passed on unshuffled.
     """
-    return merge_versions(stored, arriving, [METER, TIME], EXPORT_ORDER, prefer=F.isnotnull(KWH))
+    near, far = sieve(stored, arriving, [METER, to_interval_day(TIME)])
+    hot = HotGroups.find(stored.select(METER).union(arriving.select(METER)), [METER])
+    return merge_versions(near, arriving, [METER, TIME], EXPORT_ORDER, F.isnotnull(KWH), hot).unionByName(far)
 
 
 def export_restatements(listing: DataFrame, lines: DataFrame) -> DataFrame:

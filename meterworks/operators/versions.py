@@ -1,13 +1,13 @@
-"""Last-writer-wins, by aggregation and not by window, so that copies are combined before the shuffle."""
+"""Last-writer-wins, by aggregation wherever a key may have many rows, so that they are combined before the shuffle."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.operators.skew import lookup
+from meterworks.operators.skew import HotGroups, lookup
 
 
 def latest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -16,20 +16,41 @@ def latest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
 
 
 def newest_version(
-    rows: DataFrame, keys: Sequence[str], version: Sequence[str], prefer: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    prefer: Column | None = None,
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """Per key, all rows of the greatest ``version``; nulls are least.
 
     With ``prefer``, versions that have a row for which it is true beat all those that have none.
+
+    Where most keys have only a row or two, the winners are as many as the rows, and joining them back costs three
+    shuffles. Pass the ``hot`` groups then: all others are settled in one.
     """
-    ranked = rows.withColumn("_preferred", F.lit(True) if prefer is None else prefer)
-    winners = latest_row(ranked, keys, ["_preferred", *version], [])
-    return lookup(rows, winners, [*keys, *version], "left_semi")
+    preferred = F.lit(True) if prefer is None else prefer
+
+    def by_join(large: DataFrame) -> DataFrame:
+        winners = latest_row(large.withColumn("_preferred", preferred), keys, ["_preferred", *version], [])
+        return lookup(large, winners, [*keys, *version], "left_semi")
+
+    def by_window(ordinary: DataFrame) -> DataFrame:
+        own = F.struct(*version)
+        best = F.max(F.struct(preferred, own.alias("version"))).over(Window.partitionBy(*keys))
+        return ordinary.withColumn("_best", best).where(F.col("_best.version") == own).drop("_best")
+
+    return hot.route(rows, by_window, by_join) if hot else by_join(rows)
 
 
 def merge_versions(
-    stored: DataFrame, arriving: DataFrame, keys: Sequence[str], version: Sequence[str], prefer: Column | None = None
+    stored: DataFrame,
+    arriving: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    prefer: Column | None = None,
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """``newest_version`` of both sides. A version that is delivered again replaces its stored copy."""
     both = stored.withColumn("_arriving", F.lit(False)).unionByName(arriving.withColumn("_arriving", F.lit(True)))
-    return newest_version(both, keys, [*version, "_arriving"], prefer).drop("_arriving")
+    return newest_version(both, keys, [*version, "_arriving"], prefer, hot).drop("_arriving")

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterworks.jobs import landing
-from meterworks.operators import revisions
-from meterworks.operators.skew import sieve
-from meterworks.schemas import ACCOUNT, KWH, METER, TIME
+from meterworks.operators import exports, revisions
+from meterworks.operators.skew import GROUP_ROW_LIMIT, sieve
+from meterworks.schemas import ACCOUNT, EXPORT, KWH, METER, TIME
 from meterworks.session import settings_in_force
 from meterworks.sources.landing import scan_landing
 from tests.costs import costs
@@ -43,3 +43,22 @@ def test_history_is_landed_without_a_shuffle(spark, space, readings):
         landing.land_staged_history(readings, space.path("landing"))
     assert spent["shuffleWriteRecords"] < 100
     assert tuples(scan_landing(spark, space.path("landing")), METER, TIME, KWH) == tuples(readings, METER, TIME, KWH)
+
+
+def test_a_merge_shuffles_only_the_meter_days_that_arrive(spark, readings):
+    stored = readings.withColumns({EXPORT: F.lit(1), "created_at": F.lit(0)})
+    arriving = stored.where(F.col(METER) == 7).withColumns({EXPORT: F.lit(2), KWH: F.lit(2.0)})
+    with settings_in_force(spark, NO_BROADCASTS), costs(spark) as spent:
+        assert tuples(exports.merge_exports(stored, arriving).groupBy(KWH).count()) == [(1.0, 23_760), (2.0, 240)]
+    assert spent["shuffleWriteRecords"] < 1_000
+
+
+@pytest.mark.parametrize("group_limit", ["2", "100"])
+def test_busy_and_ordinary_meters_are_merged_alike(spark, group_limit):
+    schema = f"{METER} BIGINT, {TIME} TIMESTAMP_NTZ, created_at INT, {EXPORT} BIGINT, {KWH} DOUBLE"
+    day = "2021-01-01"
+    stored = [(1, day, None, 1, 1.0), (1, day, None, 1, None), (None, day, 1, 2, 2.0), (3, day, 1, 3, None)]
+    arriving = [(1, day, 2, 4, None), (None, day, 1, 2, 5.0), (3, day, None, 6, None)]
+    with settings_in_force(spark, {GROUP_ROW_LIMIT: group_limit}):
+        merged = exports.merge_exports(frame(spark, schema, stored), frame(spark, schema, arriving))
+        assert tuples(merged, EXPORT, KWH) == [(1, None), (1, 1.0), (2, 5.0), (3, None)]
