@@ -69,6 +69,11 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which to list a folder for each meter: in a few tasks, and without each file's block locations."""
+    return {**small_file_settings(spark), "spark.sql.sources.ignoreDataLocality": "true"}
+
+
 def _label(name: str) -> Column:
     return F.nullif(F.regexp_extract("path", rf"[/,]{name}=([^/,]*)[/,]", 1), F.lit(""))
 

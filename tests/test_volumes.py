@@ -1,5 +1,6 @@
 """How much the jobs shuffle, list and hold in one task."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,9 +9,9 @@ from meterworks.operators import exports, revisions
 from meterworks.operators.skew import GROUP_ROW_LIMIT, sieve
 from meterworks.schemas import ACCOUNT, EXPORT, KWH, METER, TIME
 from meterworks.session import settings_in_force
-from meterworks.sources.landing import scan_landing
+from meterworks.sources.landing import LandingFiles, scan_landing
 from tests.costs import costs
-from tests.frames import frame, tuples
+from tests.frames import arrow_table, frame, local, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -62,3 +63,16 @@ def test_busy_and_ordinary_meters_are_merged_alike(spark, group_limit):
     with settings_in_force(spark, {GROUP_ROW_LIMIT: group_limit}):
         merged = exports.merge_exports(frame(spark, schema, stored), frame(spark, schema, arriving))
         assert tuples(merged, EXPORT, KWH) == [(1, None), (1, 1.0), (2, 5.0), (3, None)]
+
+
+def test_footers_and_strays_share_one_listing_in_a_few_tasks(spark, space):
+    n_tasks = 4 * spark.sparkContext.defaultParallelism
+    day = arrow_table(f"{TIME} TIMESTAMP_NTZ, {KWH} DOUBLE", [("2021-01-01", 1.0)])
+    for meter in range(2 * n_tasks):
+        (folder := local(space.path(f"landing/{METER}={meter}"))).mkdir(parents=True)
+        pq.write_table(day, folder / ("20210101.tmp" if meter else "20210101.parquet"))
+    with settings_in_force(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2"}):
+        with costs(spark) as spent:
+            files = LandingFiles(spark, space.path("landing")).other_tools_files()
+    assert tuples(files.groupBy("reason").count()) == [(None, 1), ("other_name", 2 * n_tasks - 1)]
+    assert spent["numCompleteTasks"] < 3 * n_tasks
