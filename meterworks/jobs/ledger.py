@@ -93,10 +93,13 @@ class Ledger:
         kept = self._lines(intakes).where(_BY_RUN.within(run_dates))
 
         asked = files.select(_file_id().alias("file_id"), F.lit(True).alias("is_asked"))
-        runs = lookup(kept.select(*_RUN, "file_id").distinct(), asked, ["file_id"], "left_semi").select(_RUN)
         versions = _newest(parsed).select(_file_id().alias("file_id"), "intake", "modified_at")
         versions = versions.join(asked, "file_id", "left").fillna(False, ["is_asked"])
-        lines = lookup(lookup(kept, runs, _RUN, "left_semi"), versions, ["file_id", "intake"])
+        # Only other files of the same dates can hold other runs. Without any, the lines need no join to be picked.
+        if not versions.where(~F.col("is_asked")).isEmpty():
+            runs = lookup(kept.select(*_RUN, "file_id").distinct(), asked, ["file_id"], "left_semi").select(_RUN)
+            kept = lookup(kept, runs, _RUN, "left_semi")
+        lines = lookup(kept, F.broadcast(versions) if self._bundled else versions, ["file_id", "intake"])
         with briefly_checkpointed(lines) as lines, _reunited(lines) as lines:
             yield lines
 
@@ -127,6 +130,8 @@ def _reunited(lines: DataFrame) -> Iterator[DataFrame]:
             yield lines
             return
         parts = lookup(lines, spread, export).withColumn("created_at", F.col("newest_part")).drop("newest_part")
-        once = newest_version(parts, [*export, LINE], ["modified_at", "intake", "file_id"])
-        with briefly_checkpointed(lookup(lines, spread, export, "left_anti").unionByName(once)) as reunited:
-            yield reunited
+        # Without this cut, Spark would move the choice of versions before the join above, and shuffle all lines.
+        with briefly_checkpointed(parts) as parts:
+            once = newest_version(parts, [*export, LINE], ["modified_at", "intake", "file_id"])
+            with briefly_checkpointed(lookup(lines, spread, export, "left_anti").unionByName(once)) as reunited:
+                yield reunited

@@ -5,13 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterworks.jobs import landing
+from meterworks.jobs.ledger import Ledger
 from meterworks.operators import exports, revisions
 from meterworks.operators.skew import GROUP_ROW_LIMIT, sieve
 from meterworks.schemas import ACCOUNT, EXPORT, KWH, METER, TIME
 from meterworks.session import settings_in_force
+from meterworks.sources.drop_folder import list_files
 from meterworks.sources.landing import LandingFiles, scan_landing
 from tests.costs import costs
 from tests.frames import arrow_table, frame, local, tuples
+from tests.test_bundles import RUN, bundle, line
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -76,3 +79,11 @@ def test_footers_and_strays_share_one_listing_in_a_few_tasks(spark, space):
             files = LandingFiles(spark, space.path("landing")).other_tools_files()
     assert tuples(files.groupBy("reason").count()) == [(None, 1), ("other_name", 2 * n_tasks - 1)]
     assert spent["numCompleteTasks"] < 3 * n_tasks
+
+
+def test_the_lines_of_a_whole_delivery_are_not_shuffled_to_find_their_runs(spark, space):
+    bundle(space.path(f"drop/run_date={RUN}/a.csv"), [line(1, 1, number) for number in range(2_000)])
+    ledger, files = Ledger(spark, space.path("landing"), bundled=True), list_files(spark, space.path("drop"))
+    with settings_in_force(spark, NO_BROADCASTS), costs(spark) as spent, ledger.runs_of(files) as lines:
+        assert lines.where("is_asked").count() == 2_000
+    assert spent["shuffleWriteRecords"] < 100
