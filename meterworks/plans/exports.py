@@ -14,6 +14,7 @@ from meterworks.jobs.rollups import read_rollups
 from meterworks.operators import audits, cleaning, csv_exports, downloads, exports
 from meterworks.plans.workspace import Workspace
 from meterworks.schemas import DAY, EXPORT, KWH, LINE, METER, RAW_KWH, RAW_TIME, RUN_DATE, TIME
+from meterworks.session import session_sized_for
 from meterworks.sources.landing import scan_landing
 from meterworks.sources.tables import load_table
 
@@ -111,7 +112,8 @@ def wall_clock_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that the provider filled in, blanked or changed from one export to the next."""
-    return exports.export_restatements(*_daily_exports(spark, data_dir))
+    sized = session_sized_for(load_table(spark, data_dir, "export_rows"))
+    return exports.export_restatements(*_daily_exports(sized, data_dir))
 
 
 def merge_overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from meterworks.filesystem import ScratchFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+TASK_ROWS = "spark.meterworks.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
 
 # Results never depend on these settings; they only make runs faster or quieter.
 RECOMMENDED_SETTINGS = {
@@ -61,6 +63,25 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return sibling
 
 
+def session_sized_for(rows: DataFrame) -> SparkSession:
+    """A session whose scans and shuffles give a task about ``spark.meterworks.taskRows`` of this table's rows.
+
+    Spark sizes tasks by compressed bytes. Readings compress so well that a sort of one such task can take gigabytes.
+    """
+    spark = rows.sparkSession
+    n_tasks = -(-rows.count() // int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS))))
+    if n_tasks <= 1:
+        return spark
+    n_tasks = str(max(n_tasks, spark.sparkContext.defaultParallelism))
+    settings = {
+        "spark.sql.files.minPartitionNum": n_tasks,
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.shuffle.partitions": n_tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return session_with(spark, settings)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the planner knows to be empty, and that needs no Python worker."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]

@@ -4,16 +4,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from meterworks import plans
 from meterworks.jobs import landing
 from meterworks.jobs.ledger import Ledger
 from meterworks.operators import exports, revisions
 from meterworks.operators.skew import GROUP_ROW_LIMIT, sieve
 from meterworks.schemas import ACCOUNT, EXPORT, KWH, METER, TIME
-from meterworks.session import settings_in_force
+from meterworks.session import TASK_ROWS, settings_in_force
 from meterworks.sources.drop_folder import list_files
 from meterworks.sources.landing import LandingFiles, scan_landing
+from meterworks.sources.tables import table_path
 from tests.costs import costs
-from tests.frames import arrow_table, frame, local, tuples
+from tests.frames import arrow_table, deliver, frame, local, tuples
 from tests.test_bundles import RUN, bundle, line
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -87,3 +89,17 @@ def test_the_lines_of_a_whole_delivery_are_not_shuffled_to_find_their_runs(spark
     with settings_in_force(spark, NO_BROADCASTS), costs(spark) as spent, ledger.runs_of(files) as lines:
         assert lines.where("is_asked").count() == 2_000
     assert spent["shuffleWriteRecords"] < 100
+
+
+def rows_by_task(rows):
+    return [n_rows for _, n_rows in tuples(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+
+
+def test_more_export_lines_make_more_tasks_and_not_larger_ones(spark, space):
+    listing = [(n, n // 2, "2021-01-12", "usage_export.csv", "2021-01-12") for n in range(2_000)]
+    lines = [(n, 1, None, None, None, "2021-01-11 00:00", str(n)) for n in range(2_000)]
+    for name, rows in {"export_files": listing, "export_rows": lines}.items():
+        deliver(table_path(space.root, name), arrow_table(name, rows))
+    with settings_in_force(spark, {TASK_ROWS: "100"}):
+        sizes = rows_by_task(plans.catalogue()["export_restatements"](spark, space.root))
+    assert sum(sizes) == 1_000 and max(sizes) < 100
