@@ -24,7 +24,7 @@ from meterworks.operators.landing import conform
 from meterworks.operators.skew import lookup
 from meterworks.operators.versions import latest_row, newest_version
 from meterworks.schemas import EXPORT, FILE_PATH, LEDGER_FILES, LEDGER_LINES, LINE, METER, RUN_DATE
-from meterworks.session import briefly_checkpointed, settings_in_force
+from meterworks.session import UNSORTED_WRITES, briefly_checkpointed, settings_in_force
 from meterworks.sinks.folders import Folder
 from meterworks.sinks.partitions import Layout
 from meterworks.sources.bundles import is_bundle, read_bundle_files
@@ -71,7 +71,7 @@ class Ledger:
     def take_in(self, files: DataFrame) -> DataFrame:
         """Parse the files, known or not, and return their typed lines. What is no export gives a row without any."""
         intake = time.time_ns()
-        with settings_in_force(self._spark, small_file_settings(self._spark)):
+        with settings_in_force(self._spark, {**small_file_settings(self._spark), **UNSORTED_WRITES}):
             lines = type_daily_lines(self._read(files).withColumn("file_id", _file_id()), "file_id")
             lines.write.parquet(f"{self._folder}/lines/intake={intake}", partitionBy=RUN_DATE)
             self.enter(files, PARSED, intake)

@@ -103,3 +103,15 @@ def test_more_export_lines_make_more_tasks_and_not_larger_ones(spark, space):
     with settings_in_force(spark, {TASK_ROWS: "100"}):
         sizes = rows_by_task(plans.catalogue()["export_restatements"](spark, space.root))
     assert sum(sizes) == 1_000 and max(sizes) < 100
+
+
+def test_parsed_lines_are_kept_without_sorting_them(spark, space, monkeypatch):
+    for run in (RUN, "2021-01-13"):
+        bundle(space.path(f"drop/run_date={run}/a.csv"), [line(1, 1, 1)])
+    ledger, files = Ledger(spark, space.path("landing"), bundled=True), list_files(spark, space.path("drop"))
+    records = ledger._read(files)
+    monkeypatch.setattr(ledger, "_read", lambda _: records)
+    monkeypatch.setattr(ledger, "enter", lambda *_: None)
+    with costs(spark) as spent:
+        lines = ledger.take_in(files)
+    assert spent["peakExecutionMemory"] == 0 and lines.select("run_date").distinct().count() == 2
