@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.operators import demand, register
+from meterworks.session import session_sized_for
 from meterworks.sources.tables import load_table
 
 
 def account_month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's running consumption through the month."""
-    return demand.account_month_to_date(load_table(spark, data_dir, "readings"))
+    sized = session_sized_for(load_table(spark, data_dir, "readings"))
+    return demand.account_month_to_date(load_table(sized, data_dir, "readings"))
 
 
 def account_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,3 +115,10 @@ def test_parsed_lines_are_kept_without_sorting_them(spark, space, monkeypatch):
     with costs(spark) as spent:
         lines = ledger.take_in(files)
     assert spent["peakExecutionMemory"] == 0 and lines.select("run_date").distinct().count() == 2
+
+
+def test_more_readings_make_more_tasks_for_the_running_totals(spark, space, readings):
+    readings.write.parquet(table_path(space.root, "readings"))
+    with settings_in_force(spark, {TASK_ROWS: "1000"}):
+        sizes = rows_by_task(plans.catalogue()["account_month_to_date"](spark, space.root))
+    assert sum(sizes) == 24_000 and max(sizes) < 3_000
