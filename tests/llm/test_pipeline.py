@@ -51,7 +51,7 @@ def test_no_documents_give_no_rows(spark, tmp_path):
 
 
 def test_spans_are_listed_and_digested(spark, data_dir):
-    listed = f"assign:{LEAK.index('made-up-1')}:{LEAK.index('made-up-1') + 9}"
+    listed = f"assign:{LEAK.index('password=')}:{LEAK.index('made-up-1') + 9}"
     found = queries.secret_spans(spark, data_dir).where("doc_id IN (300, 500)").drop("max_guess_bits")
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in ("", listed)]
     assert tuples(found) == [(300, 0, 0, 0, digests[0], ""), (500, 1, 0, 0, digests[1], listed)]
