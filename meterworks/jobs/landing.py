@@ -17,6 +17,7 @@ from meterworks.functions.dates import OBJECT_SUFFIX
 from meterworks.operators import landing
 from meterworks.operators.date_ranges import between_days
 from meterworks.operators.revisions import revised
+from meterworks.operators.skew import hashed
 from meterworks.operators.versions import merge_versions
 from meterworks.schemas import ACCOUNT, DAY, EXPORT, LANDING, METER, OBJECT, STAGING, TIME
 from meterworks.session import briefly_checkpointed, checkpointed, settings_in_force
@@ -117,7 +118,7 @@ def loadable_readings(spark: SparkSession, landing_folder: str, audit_folder: st
     with briefly_checkpointed(landing.rejected_objects(landed)) as rejected:
         folders.record(files.unreadable_files(), audit_folder, "unreadable_files", "latest")
         folders.record(rejected, audit_folder, "rejected_objects", "latest")
-        yield landing.accepted_objects(landed, rejected)
+        yield landing.accepted_objects(landed, hashed(rejected))
 
 
 def as_staged(readings: DataFrame, kept_beside: str | None, meters: DataFrame | None = None) -> DataFrame:
@@ -133,7 +134,7 @@ def as_staged(readings: DataFrame, kept_beside: str | None, meters: DataFrame |
             readings = revised(readings, corrections.read(spark))
         if meters is not None:
             accounts.replace(meters.select(METER, ACCOUNT))
-        meters = accounts.read(spark) if accounts.exists(spark) else None
+        meters = hashed(accounts.read(spark)) if accounts.exists(spark) else None
     return landing.conform(landing.with_accounts(readings, meters), STAGING)
 
 

@@ -19,6 +19,8 @@ from meterworks.session import checkpointed
 GROUP_ROW_LIMIT = "spark.meterworks.groupRowLimit"
 DEFAULT_GROUP_ROW_LIMIT = 50_000
 MAX_BROADCAST_KEYS = 100_000
+BROADCAST_ROW_LIMIT = "spark.meterworks.broadcastRowLimit"
+DEFAULT_BROADCAST_ROW_LIMIT = 2_000_000
 # Of 64 bits each. Ten million keys let about one in fifteen other rows through.
 SIEVE_WORDS = 1 << 20
 
@@ -41,6 +43,17 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(packed, F.struct(*keys) == F.col(key), how).drop(key)
 
 
+def hashed(facts: DataFrame) -> DataFrame:
+    """Mark stored, narrow ``facts`` for a ``lookup`` by far more rows, which are then never sorted.
+
+    Spark's own size check ignores the other side, and would shuffle and sort billions of readings to spare a broadcast
+    of some megabytes. So the facts are counted now, and broadcast up to ``spark.meterworks.broadcastRowLimit`` rows.
+    Beyond that, both sides are shuffled and each task hashes its share of the facts.
+    """
+    limit = int(facts.sparkSession.conf.get(BROADCAST_ROW_LIMIT, str(DEFAULT_BROADCAST_ROW_LIMIT)))
+    return facts.hint("broadcast" if facts.count() <= limit else "shuffle_hash")
+
+
 def sieve(rows: DataFrame, others: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without shuffling them, into those that may share their keys with ``others``, and the rest.
 

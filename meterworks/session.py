@@ -27,7 +27,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 # A task writes to this many partitions side by side, and sorts its rows by partition only if it meets more.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+OPEN_PARTITIONS = 64
+# Spark starts to sort on reaching its limit, not on passing it.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_PARTITIONS + 1)}
 
 
 def build_session(

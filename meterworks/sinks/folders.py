@@ -59,7 +59,8 @@ class Folder(PartitionedData):
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         with self.layout.arranged(rows) as arranged:
-            arranged.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, self.layout.columns)
+            for portion in self.layout.portions(arranged):
+                portion.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, self.layout.columns)
 
     def _pattern(self, partitions: Collection[tuple] | None = None) -> str:
         """Matches the folders of all partitions, or of those that share their first value with one of these."""

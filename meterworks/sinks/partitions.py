@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterworks.filesystem import HadoopPath, ScratchFolder
 from meterworks.operators.skew import lookup
-from meterworks.session import UNSORTED_WRITES, briefly_checkpointed, settings_in_force
+from meterworks.session import OPEN_PARTITIONS, UNSORTED_WRITES, briefly_checkpointed, settings_in_force
 
 
 def columns_as_ddl(rows: DataFrame) -> str:
@@ -69,6 +69,18 @@ class Layout:
         with settings_in_force(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}):
             yield gathered.sortWithinPartitions(*self.columns, *self.sort_by)
 
+    def portions(self, arranged: DataFrame) -> list[DataFrame]:
+        """The arranged rows in parts that share no partition, and are to be written one after the other.
+
+        Rows that are written as they come would be sorted after all, and on disk, by a task that met too many
+        partitions. They are read once for every ``OPEN_PARTITIONS`` instead. All other rows make a single part.
+        """
+        partitions = [] if self.gather or self.sort_by else sorted(self.values_in(arranged), key=str)
+        if len(partitions) <= OPEN_PARTITIONS:
+            return [arranged]
+        starts = range(0, len(partitions), OPEN_PARTITIONS)
+        return [arranged.where(self.within(partitions[start : start + OPEN_PARTITIONS])) for start in starts]
+
     def values_in(self, rows: DataFrame) -> set[tuple]:
         """The partitions that hold ``rows``, each as its values of ``columns``. They are few enough to collect."""
         return {tuple(row) for row in rows.select(self.columns).distinct().collect()}

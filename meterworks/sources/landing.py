@@ -86,7 +86,8 @@ class LandingFiles:
             parts.append(self._uploaded(shown))
         if keyed := self._readable - plain:
             uploaded = self._uploaded(keyed)
-            parts.append(lookup(uploaded, self._landed_keys(uploaded), _KEY, "left_anti"))
+            # Hashing the keys, one for each object, saves sorting the rows.
+            parts.append(lookup(uploaded, self._landed_keys(uploaded).hint("shuffle_hash"), _KEY, "left_anti"))
         return reduce(DataFrame.unionByName, (part.drop(FILE_PATH) for part in parts))
 
     def uploaded_rows(self) -> DataFrame:

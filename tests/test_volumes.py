@@ -3,13 +3,14 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from meterworks import plans
 from meterworks.jobs import landing
 from meterworks.jobs.ledger import Ledger
 from meterworks.operators import exports, revisions
 from meterworks.operators.skew import GROUP_ROW_LIMIT, sieve
-from meterworks.schemas import ACCOUNT, EXPORT, KWH, METER, TIME
+from meterworks.schemas import ACCOUNT, EXPORT, KWH, METER, OBJECT, TIME
 from meterworks.session import TASK_ROWS, settings_in_force
 from meterworks.sources.drop_folder import list_files
 from meterworks.sources.landing import LandingFiles, scan_landing
@@ -51,6 +52,42 @@ def test_history_is_landed_without_a_shuffle(spark, space, readings):
     assert tuples(scan_landing(spark, space.path("landing")), METER, TIME, KWH) == tuples(readings, METER, TIME, KWH)
 
 
+def test_a_long_history_is_landed_without_falling_back_on_a_sort(spark, space, readings, monkeypatch):
+    months = readings.withColumn(TIME, F.expr(f"{TIME} + INTERVAL 1 MONTH * (day({TIME}) - 1)")).coalesce(1)
+    write, spare_writers = DataFrameWriter.parquet, []
+
+    def watched(writer, path, mode, partitions):
+        limit = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        spare_writers.append(limit - writer._df.select(partitions).distinct().count())
+        write(writer, path, mode, partitions)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    landing.land_staged_history(months, space.path("landing"))
+    assert min(spare_writers) > 0 and len(spare_writers) > 1
+    assert tuples(scan_landing(spark, space.path("landing")), METER, TIME, KWH) == tuples(months, METER, TIME, KWH)
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("row_limit, is_shuffled", [("100", False), ("0", True)])
+def test_readings_meet_their_accounts_and_rejections_unsorted(spark, space, readings, row_limit, is_shuffled):
+    landing.land_objects(readings.withColumn(OBJECT, F.lit("20210101.parquet")), space.path("landing"))
+    uploads = [(1, "20210101.parquet", None, "2021-01-01", 9.0), (2, "broken.parquet", None, None, 9.0)]
+    deliver(space.path("landing/bulk"), arrow_table("landing_rows", uploads))
+    meters = frame(spark, f"{METER} BIGINT, {ACCOUNT} BIGINT", [(1, 8), (1, 7), (None, 9)])
+    with (
+        settings_in_force(spark, {**NO_BROADCASTS, "spark.meterworks.broadcastRowLimit": row_limit}),
+        landing.loadable_readings(spark, space.path("landing")) as loadable,
+    ):
+        totals = landing.as_staged(loadable, space.table("staging"), meters).groupBy(ACCOUNT).sum(KWH)
+        assert "SortMergeJoin" not in plan_of(totals)
+        with costs(spark) as spent:
+            assert tuples(totals) == [(None, 23_760.0), (7, 240.0)]
+    assert (spent["shuffleWriteRecords"] > 1_000) == is_shuffled
+
+
 def test_a_merge_shuffles_only_the_meter_days_that_arrive(spark, readings):
     stored = readings.withColumns({EXPORT: F.lit(1), "created_at": F.lit(0)})
     arriving = stored.where(F.col(METER) == 7).withColumns({EXPORT: F.lit(2), KWH: F.lit(2.0)})
