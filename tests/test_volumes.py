@@ -8,9 +8,9 @@ from pyspark.sql.readwriter import DataFrameWriter
 from meterworks import plans
 from meterworks.jobs import landing
 from meterworks.jobs.ledger import Ledger
-from meterworks.operators import exports, revisions
+from meterworks.operators import cleaning, exports, revisions
 from meterworks.operators.skew import GROUP_ROW_LIMIT, sieve
-from meterworks.schemas import ACCOUNT, EXPORT, KWH, METER, OBJECT, TIME
+from meterworks.schemas import ACCOUNT, EXPORT, KWH, LEDGER_LINES, METER, OBJECT, TIME
 from meterworks.session import TASK_ROWS, settings_in_force
 from meterworks.sources.drop_folder import list_files
 from meterworks.sources.landing import LandingFiles, scan_landing
@@ -154,6 +154,39 @@ def test_parsed_lines_are_kept_without_sorting_them(spark, space, monkeypatch):
     assert spent["peakExecutionMemory"] == 0 and lines.select("run_date").distinct().count() == 2
 
 
+@pytest.fixture
+def typed_lines(spark):
+    """A clean export, one with several problems and one without lines, each of a meter of its own."""
+    day = "2021-01-11"
+    lines = [
+        *[(1, day, 1.0, "valid", None)] * 2,
+        (1, None, 5.0, None, None),
+        (2, day, None, "missing", None),
+        (2, None, None, None, "no_timestamp"),
+        (2, None, None, "invalid", "bad_timestamp"),
+        (3, None, None, None, None),
+    ]
+    return frame(spark, LEDGER_LINES, [(export, day, export, 1, *rest, 1, 1, RUN) for export, *rest in lines])
+
+
+def test_lines_are_counted_before_anything_is_sorted_for_their_verdicts(typed_lines):
+    verdicts = cleaning.daily_verdicts(typed_lines)
+    assert "Sort" not in plan_of(verdicts).rpartition("Exchange")[2]
+    assert tuples(verdicts, EXPORT, "reason", "n_rows", "n_missing", "n_invalid", "is_numeric") == [
+        (1, None, 2, 0, 0, True),
+        (2, "bad_timestamp", 2, 1, 1, False),
+        (3, None, 0, 0, 0, True),
+    ]
+
+
+def test_lines_meet_their_verdicts_unsorted(spark, typed_lines):
+    verdicts = frame(spark, f"{EXPORT} BIGINT, reason STRING", [(1, None), (2, "bad_timestamp"), (3, None)])
+    with settings_in_force(spark, NO_BROADCASTS):
+        objects = cleaning.daily_objects(typed_lines, verdicts)
+        assert "Sort" not in plan_of(objects)
+        assert tuples(objects, METER, OBJECT, KWH) == [(1, "20210111.parquet", 1.0)] * 2
+
+
 def test_more_readings_make_more_tasks_for_the_running_totals(spark, space, readings):
     readings.write.parquet(table_path(space.root, "readings"))
     with settings_in_force(spark, {TASK_ROWS: "1000"}):
